@@ -7,6 +7,8 @@ from isotach.functions import as_column
 
 # Where NOAA publishes Local Climatological Data: one folder per year.
 NOAA_BASE_URL = "https://www.ncei.noaa.gov/data/local-climatological-data/access/"
+# A leading slash, a backslash or a .. segment.
+UNSAFE_NAME = r"\A/|\\|(?<![^/])\.\.(?![^/])"
 
 
 def source_url(base: Column | str, year: Column | str, name: Column | str | None = None) -> Column:
@@ -16,8 +18,8 @@ def source_url(base: Column | str, year: Column | str, name: Column | str | None
 
 
 def is_unsafe_name(name: Column | str) -> Column:
-    """Whether a relative path could leave its folder: a leading /, a backslash or a .. segment."""
-    return as_column(name).rlike(r"\A/|\\|(?:\A|/)\.\.(?:/|\z)")
+    """Whether a relative path could leave its folder."""
+    return as_column(name).rlike(UNSAFE_NAME)
 
 
 def is_station_name(name: Column | str) -> Column:

@@ -26,6 +26,7 @@ def homogenise_series(observations: DataFrame, min_shift: float = 1.5) -> DataFr
     cancels weather and season. Where it steps by at least ``min_shift`` degrees, the first month
     after has that ``shift``. ``adjusted_temperature`` brings all earlier months to today's level.
     """
+    mean = F.sum(F.col("value") * F.col("readings")) / F.sum("readings")
     month = F.struct("month", "mean_temperature", "difference")
     find = F.udf(lambda values: _shifts(values, min_shift), "array<double>", useArrow=True)
     later = Window.partitionBy("station").orderBy(F.desc("month"))
@@ -33,7 +34,7 @@ def homogenise_series(observations: DataFrame, min_shift: float = 1.5) -> DataFr
     return (
         _with_differences(_station_days(observations))
         .groupBy("station", "month")
-        .agg(F.avg("value").alias("mean_temperature"), F.avg("difference").alias("difference"))
+        .agg(mean.alias("mean_temperature"), F.avg("difference").alias("difference"))
         .groupBy("station")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
         .withColumn("shift", find("months.difference"))
@@ -57,6 +58,7 @@ def _station_days(observations: DataFrame) -> DataFrame:
         with_point(by_location)
         .groupBy("station", "month", "day")
         .agg(
+            F.sum("readings").alias("readings"),
             (F.sum(value) / F.sum("readings")).alias("value"),
             F.max(F.when(is_on_globe(), F.struct("readings", "x", "y"))).alias("site"),
         )

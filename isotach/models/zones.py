@@ -66,7 +66,8 @@ def _scaling(climates: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, zones: int, seeds: range) -> list[list[float]]:
     """Prefer the run that leaves the fewest zones empty, then the tightest."""
-    runs = [KMeans(k=zones, seed=seed, initSteps=zones, maxIter=100).fit(points) for seed in seeds]
+    kmeans = KMeans(k=zones, initSteps=zones, maxIter=100, solver="row")
+    runs = [kmeans.setSeed(seed).fit(points) for seed in seeds]
     best = max(
         runs, key=lambda run: (sum(map(bool, run.summary.clusterSizes)), -run.summary.trainingCost)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.functions.clock import month_of, to_seconds
+from isotach.functions.clock import month_of
 from isotach.functions.measures import measure_label
 from isotach.functions.numbers import is_flagged, is_number, to_number
 from isotach.operators.observations import dated_readings, drop_header_rows, station_readings
@@ -133,10 +133,11 @@ def arrival_delays(observations: DataFrame, grace_days: int = 2) -> DataFrame:
     """Per location and month, the reports that came after its grace days and their effect."""
     dated = dated_readings(observations, wind=to_number(WIND_SPEED), arrived_at="arrived_at")
     late = F.col("arrived_at").cast("date") > F.date_add(F.last_day("day"), grace_days)
+    longest = F.max(F.col("arrived_at") - F.col("observed_at")).cast("decimal(20, 6)")
     return dated.groupBy(*LOCATION, "month").agg(
         F.count("*").alias("reports"),
         F.count_if(late).alias("late_reports"),
-        F.max(to_seconds("arrived_at") - to_seconds("observed_at")).alias("max_delay_seconds"),
+        F.floor(longest).cast("long").alias("max_delay_seconds"),
         F.avg(F.when(~late, F.col("wind"))).alias("first_mean"),
         F.avg("wind").alias("final_mean"),
     )

@@ -17,7 +17,7 @@ from isotach.workspace import task_count
 
 
 def render_maps(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One PNG (``name``, ``content``) per ``measure`` and ``by``, from a ``value`` per location.
+    """One PNG (``path``, ``content``) per ``measure`` and ``by``, from a ``value`` per location.
 
     Spark first averages the locations that share a pixel, so the task that paints a map gets at
     most one row per pixel, whatever the size of the network. Each map has its own colour scale,
@@ -52,9 +52,9 @@ def render_maps(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     title = F.concat_ws(" ", heatmap_title("measure"), *by)
-    name = F.concat(F.concat_ws("/", *map(escape_name, keys)), F.lit(".png"))
+    path = F.concat(F.concat_ws("/", *map(escape_name, keys)), F.lit(".png"))
     content = F.arrow_udf(_paint, "binary")(title, "markers", "vmin", "vmax")
-    return maps.withColumns({"title": title, "name": name, "content": content}).drop("markers")
+    return maps.withColumns({"title": title, "path": path, "content": content}).drop("markers")
 
 
 def _paint(titles: pa.Array, markers: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:

@@ -1,15 +1,18 @@
 """Getting station files: the daily random draw, and a mirror of everything listed."""
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.names import NOAA_BASE_URL, source_url
+from isotach.joins import top_rows
 from isotach.operators.sampling import draw_from_pages
 from isotach.sources.archives import unpack_archives, zip_bundles
 from isotach.sources.downloads import OK, Source, fetch_urls
-from isotach.sources.files import fingerprints, list_files, load_files, write_files
+from isotach.sources.files import SharedFolder, fingerprints, list_files, load_files, write_files
 from isotach.sources.listings import listed_names, listing_entries
 from isotach.sources.store import Store, publish
 from isotach.workspace import checkpoint, spool
@@ -86,32 +89,39 @@ def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFr
     """
     spark = pages.sparkSession
     folder = f"{output}/files"
-    digest = F.sha2("file_url", 256)
-    parts = F.split(F.substring_index("name", "/", -1), "-")
-    present = (
-        list_files(spark, folder)
-        .groupBy(parts[0].alias("digest"))
-        .agg(F.min("name").alias("name"))
-        .withColumn("attempts", F.get(parts, 1).try_cast("int"))
-    )
-    urls = listing_entries(pages).select("file_url").distinct().withColumn("digest", digest)
-    urls = checkpoint(urls.join(present, "digest", "left").drop("digest"))
-    done = urls.dropna(subset="name").withColumns({"status": F.lit(OK), "outcome": F.lit("stored")})
+    shared = SharedFolder(spark, folder)
+
+    def save(url: str, attempts: int, body: bytes) -> None:
+        digest = hashlib.sha256(url.encode()).hexdigest()
+        readable = re.sub(r"[^A-Za-z0-9.]", "_", url.rsplit("/", 1)[-1])[-100:]
+        shared.write(f"{digest[:2]}/{digest}-{attempts}-{readable}", body)
+
+    urls = listing_entries(pages).select("file_url").distinct()
+    urls = checkpoint(urls.withColumn("digest", F.sha2("file_url", 256)))
+    missing = urls.join(_mirrored(spark, folder), "digest", "left_anti")
+    failed = checkpoint(failures(fetch_urls(missing, source, save)))
 
-    readable = F.regexp_extract("file_url", r"[\w.]{0,100}\z", 0)
-    name = F.format_string("%.2s/%s-%d-%s", digest, digest, "attempts", readable)
-    answers = fetch_urls(urls.where(F.col("name").isNull()), source)
-    answers = answers.withColumn("name", F.when(F.col("outcome") == "stored", name))
-    outcomes = write_files(answers, folder).drop("refusal").unionByName(done)
-    return publish(fingerprints(load_files(outcomes, folder)).drop("name"), output, "log")
+    present = fingerprints(load_files(_mirrored(spark, folder), folder))
+    stored = urls.join(present, "digest").drop("digest", "path")
+    stored = stored.withColumns({"status": F.lit(OK), "outcome": F.lit("stored")})
+    # A task that was run twice may have stored a file once and failed on it once.
+    log = top_rows(failed.unionByName(stored, True), ["file_url"], [F.desc("size")])
+    return publish(log.drop("rank"), output, "log")
 
 
 def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write archives as files, and describe each ``member`` as read back from them."""
-    written = write_files(archives.withColumn("name", F.col("archive_name")), folder)
-    return fingerprints(unpack_archives(load_files(written.drop("refusal"), folder).drop("name")))
+    written = write_files(archives.withColumn("path", F.col("archive_name")), folder)
+    return fingerprints(unpack_archives(load_files(written.drop("refusal"), folder).drop("path")))
 
 
 def failures(downloads: DataFrame) -> DataFrame:
     """The downloads that gave no file."""
     return downloads.where(F.col("outcome") != "stored").drop("content")
+
+
+def _mirrored(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``digest``, ``path`` and ``attempts`` of the files that the mirror holds now."""
+    parts = F.split(F.substring_index("path", "/", -1), "-")
+    attempts = F.get(parts, 1).try_cast("int").alias("attempts")
+    return list_files(spark, folder).select(parts[0].alias("digest"), "path", attempts)

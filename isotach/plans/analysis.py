@@ -160,5 +160,5 @@ def build_heatmap(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _parse_folder(spark: SparkSession, folder: str, measures: list[str]) -> DataFrame:
     """Parse the files once, keeping only the few fields that the outputs need."""
-    files = read_folder(spark, folder, ".csv").withColumnRenamed("name", "file")
+    files = read_folder(spark, folder, ".csv").withColumnRenamed("path", "file")
     return spool(parse_station_files(files, KEPT_FIELDS + measures))

@@ -58,8 +58,8 @@ def _archive(store: Store, year: int, max_bytes: int) -> None:
     fetched = store.read("downloads").where(F.col("outcome") == "stored")
     files = fetched.select(escape_name("file_url").alias("member"), "content")
     archives = pack_archives(files, [], max_bytes)
-    name = F.concat(F.lit(f"{year}-"), "archive_name").alias("name")
-    write_files(archives.select(name, "content"), store.new_folder("archives"))
+    path = F.concat(F.lit(f"{year}-"), "archive_name").alias("path")
+    write_files(archives.select(path, "content"), store.new_folder("archives"))
     store.commit()
 
 

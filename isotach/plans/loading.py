@@ -42,12 +42,12 @@ def extract_archives(
         .where(F.col("problem").isNotNull() | ~(F.col("superseded") | member.endswith("/")))
         .withColumn("problem", problem)
         .withColumn("content", F.when(F.col("problem").isNull(), F.col("content")))
-        .withColumn("name", F.concat_ws("/", "archive_name", member))
+        .withColumn("path", F.concat_ws("/", "archive_name", member))
     )
     refused = write_files(files, folder, strict=False).select(
         "archive_name", member, F.coalesce("problem", "refusal").alias("problem")
     )
-    path = F.split("name", "/", 2)
+    path = F.split("path", "/", 2)
     found = fingerprints(load_files(list_files(spark, folder), folder)).select(
         path[0].alias("archive_name"), F.get(path, 1).alias("name"), "size", "md5"
     )

@@ -11,14 +11,14 @@ from isotach.workspace import new_folder
 def export_station_files(files: DataFrame, folder: str | None = None) -> str:
     """Write each download as a CSV file of its own, and return the folder."""
     folder = folder or new_folder(files.sparkSession, "station-files")
-    write_files(files.select(F.format_string("%d.csv", "file_id").alias("name"), "content"), folder)
+    write_files(files.select(F.format_string("%d.csv", "file_id").alias("path"), "content"), folder)
     return folder
 
 
 def land_archives(archives: DataFrame, folder: str | None = None) -> str:
     """Write each archive under its name, escaped if no file can have it, and return the folder."""
     folder = folder or new_folder(archives.sparkSession, "landing")
-    write_files(archives.select(escape_name("archive_name").alias("name"), "content"), folder)
+    write_files(archives.select(escape_name("archive_name").alias("path"), "content"), folder)
     return folder
 
 

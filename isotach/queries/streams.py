@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotach.functions.clock import to_seconds
 from isotach.operators.heatmaps import SCALE_COLUMNS
+from isotach.plans.analysis import KEPT_FIELDS
 from isotach.queries.sql_fragments import OBSERVATIONS
 from isotach.queries.staging import land_archives, with_table_names
 from isotach.schema import LOCATION, TEMPERATURE, WIND_SPEED
@@ -17,7 +18,7 @@ from isotach.streaming import deliveries, observations
 from isotach.streaming.runner import replay_table
 from isotach.workspace import new_folder
 
-STREAMED_FIELDS = ["STATION", "DATE", "LATITUDE", "LONGITUDE", "REPORT_TYPE", WIND_SPEED]
+STREAMED_FIELDS = [*KEPT_FIELDS, "REPORT_TYPE", WIND_SPEED, TEMPERATURE, "arrived_at"]
 
 
 def ingest_arrivals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def ingest_arrivals(spark: SparkSession, tables: str, output: str | None = None)
 
 def stream_heatmap(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One wind heatmap kept current over all archives, without counting redeliveries twice."""
-    store = _drain(deliveries.keep_heatmap, replay_table(spark, tables, "zip_archives"), output)
+    store = _drain(deliveries.keep_heatmap, spark, tables, output, "zip_archives")
     return store.read("heatmap").select(*LOCATION, *SCALE_COLUMNS)
 
 
@@ -51,14 +52,13 @@ def replace_refetched_files(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Monthly mean winds kept current as each new download of a file replaces the older one."""
-    downloads = replay_table(spark, tables, "station_files")
-    return _drain(deliveries.keep_current_downloads, downloads, output).read("means")
+    store = _drain(deliveries.keep_current_downloads, spark, tables, output, "station_files")
+    return store.read("means")
 
 
 def stream_monthly_means(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Monthly means per location kept up to date, however late the reports come."""
-    stream = _observations(spark, tables, TEMPERATURE)
-    return _drain(observations.keep_monthly_means, stream, output).read("monthly_means")
+    return _drain(observations.keep_monthly_means, spark, tables, output).read("monthly_means")
 
 
 STREAM_MONTHLY_MEANS_SQL = f"""{OBSERVATIONS}
@@ -70,8 +70,7 @@ FROM dated GROUP BY ALL
 
 def stream_latest_wind(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A live table of every station's most recent wind reading, from an unordered stream."""
-    stream = _observations(spark, tables, "arrived_at")
-    return _drain(observations.keep_latest_wind, stream, output).read("latest_wind")
+    return _drain(observations.keep_latest_wind, spark, tables, output).read("latest_wind")
 
 
 STREAM_LATEST_WIND_SQL = f"""{OBSERVATIONS}
@@ -84,13 +83,13 @@ def stream_distinct_reports(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Each report passed on exactly once, from a stream that repeats and resends rows."""
-    store = _drain(observations.keep_distinct_reports, _observations(spark, tables), output)
+    store = _drain(observations.keep_distinct_reports, spark, tables, output)
     return store.read("reports").drop("day")
 
 
 def stream_wind_windows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Wind over sliding six-hour windows, with an alert for sustained strong wind."""
-    store = _drain(observations.keep_wind_windows, _observations(spark, tables), output)
+    store = _drain(observations.keep_wind_windows, spark, tables, output)
     return store.read("windows").select(
         *LOCATION, "window_start", "readings", "mean_wind", "peak_wind", "alert"
     )
@@ -108,7 +107,7 @@ def stream_reporting_sessions(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Each station's unbroken reporting periods, joined up when late reports fill a gap."""
-    return _drain(observations.keep_sessions, _observations(spark, tables), output).read("sessions")
+    return _drain(observations.keep_sessions, spark, tables, output).read("sessions")
 
 
 STREAM_REPORTING_SESSIONS_SQL = f"""{OBSERVATIONS},
@@ -122,13 +121,14 @@ GROUP BY station, run
 """
 
 
-def _observations(spark: SparkSession, tables: str, *further: str) -> DataFrame:
-    return replay_table(spark, tables, "observations", [*STREAMED_FIELDS, *further])
-
-
 def _drain(
-    job: Callable[[DataFrame, str], StreamingQuery], stream: DataFrame, output: str | None
+    job: Callable[[DataFrame, str], StreamingQuery],
+    spark: SparkSession,
+    tables: str,
+    output: str | None,
+    name: str = "observations",
 ) -> Store:
-    output = output or new_folder(stream.sparkSession, "stream")
-    job(stream, output).awaitTermination()
-    return Store(stream.sparkSession, output)
+    output = output or new_folder(spark, "stream")
+    columns = STREAMED_FIELDS if name == "observations" else ["*"]
+    job(replay_table(spark, tables, name, output, columns), output).awaitTermination()
+    return Store(spark, output)

@@ -38,7 +38,7 @@ ZIP_ERRORS = (
 
 def read_archives(spark: SparkSession, folder: str, suffix: str = ".zip") -> DataFrame:
     """The archives in a folder, under their file names."""
-    return read_folder(spark, folder, suffix).withColumnRenamed("name", "archive_name")
+    return read_folder(spark, folder, suffix).withColumnRenamed("path", "archive_name")
 
 
 def pack_archives(

@@ -1,6 +1,5 @@
 """Downloading a table of URLs, from the network or from recorded answers."""
 
-import functools
 import http.client
 import time
 import urllib.error
@@ -13,39 +12,43 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on
-from isotach.sources.tasks import map_files
+from isotach.sources.tasks import Rows, map_files
 
 OK = 200
+ANSWER = "attempts int, status int, content binary"
 
 # Takes a URL and a timeout in seconds; gives the status and the body, both None without an answer.
 Transport = Callable[[str, float], tuple[int | None, bytes | None]]
+# Takes a URL, the attempts it needed and its body.
+Sink = Callable[[str, int, bytes], None]
 
 
 class Source(Protocol):
     """Where downloads come from."""
 
-    def answer(self, urls: DataFrame) -> DataFrame:
+    def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
         """For distinct values of ``file_url``, add ``attempts``, ``status`` and ``content``."""
 
 
-def fetch_urls(urls: DataFrame, source: Source) -> DataFrame:
+def fetch_urls(urls: DataFrame, source: Source, sink: Sink | None = None) -> DataFrame:
     """Download each distinct ``file_url`` once.
 
     ``status`` is that of the last attempt and null for a timeout. ``outcome`` is ``stored``,
     ``http_error`` or ``timeout``, and only ``stored`` has ``content``, so an error page is never
-    mistaken for a file. Every action on the result downloads anew: write it once and reread that.
+    mistaken for a file. Given a ``sink``, each body goes there as soon as it is in, and there is no
+    ``content``. Every action on the result downloads anew: write it once and reread that.
     """
-    answers = source.answer(urls.select("file_url").distinct())
+    answers = source.answer(urls.select("file_url").distinct(), sink)
     status = F.col("status")
     outcome = F.when(status == OK, "stored").when(status.isNull(), "timeout")
-    return answers.select(
+    downloads = answers.select(
         "file_url",
         "attempts",
         "status",
         outcome.otherwise("http_error").alias("outcome"),
         F.when(status == OK, F.coalesce("content", F.lit(b""))).alias("content"),
     )
+    return downloads.drop("content") if sink else downloads
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int | None, bytes | None]:
@@ -70,10 +73,12 @@ class HttpSource:
     retry_delay: float = 5.0
     transport: Transport = urllib_transport
 
-    def answer(self, urls: DataFrame) -> DataFrame:
+    def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
+        def download(rows: Rows) -> Rows:
+            return _hand_over(map(self._download, rows), sink)
+
         spread = urls.repartition(self.concurrency, "file_url")
-        task = functools.partial(map, self._download)
-        return map_files(spread, task, ["file_url"], "attempts int, status int, content binary")
+        return map_files(spread, download, ["file_url"], ANSWER)
 
     def _download(self, row: dict) -> dict:
         for attempt in range(1, self.max_attempts + 1):
@@ -97,7 +102,7 @@ class RecordedSource:
     responses: DataFrame
     max_attempts: int = 2
 
-    def answer(self, urls: DataFrame) -> DataFrame:
+    def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
         in_order = Window.partitionBy("file_url").orderBy("response_id")
         attempt = F.col("attempts")
         deciding = (
@@ -110,4 +115,14 @@ class RecordedSource:
         )
         asked = urls.join(deciding, "file_url", "left").fillna({"attempts": self.max_attempts})
         bodies = self.responses.withColumnsRenamed({"url": "file_url", "body": "content"})
-        return join_on(asked, bodies, ["file_url", "response_id"], "left").drop("response_id")
+        answers = asked.join(bodies, ["file_url", "response_id"], "left").drop("response_id")
+        if sink is None:
+            return answers
+        return map_files(answers, lambda rows: _hand_over(rows, sink), ["file_url"], ANSWER)
+
+
+def _hand_over(answers: Rows, sink: Sink | None) -> Rows:
+    for row in answers:
+        if sink and row["status"] == OK:
+            sink(row["file_url"], row["attempts"], row.pop("content") or b"")
+        yield row

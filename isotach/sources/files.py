@@ -1,6 +1,7 @@
-"""Whole files in a shared folder, as rows of ``name`` (a relative path) and ``content``."""
+"""Whole files in a shared folder, as rows of ``path`` (relative to it) and ``content``."""
 
 import errno
+import functools
 import posixpath
 import re
 import uuid
@@ -9,76 +10,119 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotach.functions.names import is_unsafe_name
+from isotach.functions.names import UNSAFE_NAME
 from isotach.sources import paths
 from isotach.sources.tasks import Rows, columns_except, map_files
 from isotach.workspace import checkpoint, task_count
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = "path string, size bigint"
 # Files being written carry this prefix, which hides them from every reader.
 DRAFT_PREFIX = ".draft-"
 # Errors that say the file system cannot hold a name, as opposed to being unwell.
 NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 
+class RefusedName(ValueError):
+    """A path would escape its folder (``unsafe_name``) or cannot be a file (``impossible_name``)."""
+
+
+class SharedFolder:
+    """A folder as tasks reach it, on any file system that Arrow supports."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.uri = re.sub(r"\As3[an]:", "s3:", paths.qualified_uri(spark, folder)).rstrip("/")
+
+    @functools.cached_property
+    def _opened(self) -> tuple[arrow_fs.FileSystem, str]:
+        return arrow_fs.FileSystem.from_uri(self.uri)
+
+    def read(self, path: str) -> bytes:
+        """The content of a file."""
+        filesystem, root = self._opened
+        with filesystem.open_input_file(f"{root}/{path}") as file:
+            return file.read()
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write a draft and rename it into place, so that the file appears whole or not at all."""
+        if re.search(UNSAFE_NAME, path):
+            raise RefusedName("unsafe_name", path)
+        if posixpath.basename(path) in ("", ".") or "\0" in path:
+            raise RefusedName("impossible_name", path)
+        filesystem, root = self._opened
+        draft = f"{root}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
+        target = f"{root}/{posixpath.normpath(path)}"
+        try:
+            filesystem.create_dir(posixpath.dirname(target))
+            with filesystem.open_output_stream(draft, compression=None) as file:
+                file.write(content)
+            filesystem.move(draft, target)
+        except OSError as error:
+            if filesystem.get_file_info(draft).is_file:
+                filesystem.delete_file(draft)
+            if error.errno in NAME_ERRORS:
+                raise RefusedName("impossible_name", path) from error
+            raise
+
+    def entries(self, subfolder: str | None = None) -> Rows:
+        """What lies at the top, or anywhere under one subfolder. Folders have no ``size``."""
+        filesystem, root = self._opened
+        base = root if subfolder is None else f"{root}/{subfolder}"
+        selector = arrow_fs.FileSelector(base, allow_not_found=True, recursive=bool(subfolder))
+        for info in filesystem.get_file_info(selector):
+            path = info.path[len(root) + 1 :]
+            if not path.startswith(DRAFT_PREFIX):
+                yield {"path": path, "size": info.size if info.is_file else None}
+
+
 def write_files(files: DataFrame, folder: str, strict: bool = True) -> DataFrame:
-    """Write every non-null ``content`` to ``folder/name``, from the executors.
+    """Write every non-null ``content`` to its ``path`` in a folder, from the executors.
 
-    A file appears whole or not at all, so a repeated task or run leaves the same files. A name
-    that would escape the folder, or that no file can have there, fails the job if ``strict``.
+    A repeated task or run leaves the same files. A refused name fails the job if ``strict``.
     Returns the other columns with ``refusal``: why the file was not written, or null.
     """
-    uri = paths.qualified_uri(files.sparkSession, folder)
+    shared = SharedFolder(files.sparkSession, folder)
     paths.create_folder(files.sparkSession, folder)
 
     def write(rows: Rows) -> Rows:
-        filesystem, root = _open(uri)
         for row in rows:
-            refusal, content = None, row.pop("content")
-            if content is not None:
-                refusal = row["refusal"] or _publish(filesystem, root, row["name"], content)
-            if refusal and strict:
-                raise ValueError(f"cannot write {row['name']!r}: {refusal}")
-            yield {**row, "refusal": refusal}
-
-    refusal = F.when(is_unsafe_name("name"), "unsafe_name").when(
-        F.col("name").isNull() | F.col("name").rlike(r"(?:\A|/)\.?\z|\x00"), "impossible_name"
-    )
-    checked = files.withColumn("refusal", refusal)
-    return checkpoint(map_files(checked, write, columns_except(files, "content"), "refusal string"))
+            try:
+                if (content := row.pop("content")) is not None:
+                    shared.write(row["path"], content)
+            except RefusedName as refusal:
+                if strict:
+                    raise
+                row["refusal"] = refusal.args[0]
+            yield row
+
+    return checkpoint(map_files(files, write, columns_except(files, "content"), "refusal string"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``name`` and ``size`` of every finished file under a folder, empty and hidden ones included.
+    """``path`` and ``size`` of every finished file under a folder, empty and hidden ones included.
 
     The subfolders are spread over tasks and walked in parallel.
     """
-    uri = paths.qualified_uri(spark, folder)
+    shared = SharedFolder(spark, folder)
 
     def walk(rows: Rows) -> Rows:
-        filesystem, root = _open(uri)
         for row in rows:
-            found = _entries(filesystem, root, row["name"]) if row["size"] is None else [row]
+            found = shared.entries(row["path"]) if row["size"] is None else [row]
             yield from (entry for entry in found if entry["size"] is not None)
 
-    top = _top_level(spark, uri).repartition(task_count(spark), "name")
-    return map_files(top, walk, [], "name string, size bigint")
+    top = _top_level(spark, shared).repartition(task_count(spark), "path")
+    return map_files(top, walk, [], LISTING_SCHEMA)
 
 
-def load_files(names: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of ``folder/name`` to every row that has a name."""
-    uri = paths.qualified_uri(names.sparkSession, folder)
+def load_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Add its file's ``content`` to every row that has a ``path``."""
+    shared = SharedFolder(listed.sparkSession, folder)
 
     def load(rows: Rows) -> Rows:
-        filesystem, root = _open(uri)
         for row in rows:
-            if row["name"] is None:
-                yield row
-                continue
-            with filesystem.open_input_file(f"{root}/{row['name']}") as file:
-                yield {**row, "content": file.read()}
+            yield {**row, "content": row["path"] and shared.read(row["path"])}
 
-    return map_files(names, load, names.columns, "content binary")
+    return map_files(listed, load, listed.columns, "content binary")
 
 
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -88,13 +132,13 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
     of zero bytes is reported like any other faulty one.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    name = F.col("name")
+    path = F.col("path")
     empty = (
-        _top_level(spark, paths.qualified_uri(spark, folder))
-        .where((F.col("size") == 0) & name.endswith(suffix) & ~name.rlike(r"\A[._]"))
-        .select("name", F.lit(b"").alias("content"))
+        _top_level(spark, SharedFolder(spark, folder))
+        .where((F.col("size") == 0) & path.endswith(suffix) & ~path.rlike(r"\A[._]"))
+        .select(path, F.lit(b"").alias("content"))
     )
-    return _named(scan).unionByName(empty)
+    return _relative(scan).unionByName(empty)
 
 
 def watch_folder(
@@ -103,7 +147,7 @@ def watch_folder(
     """A stream of the non-empty files that arrive in a folder, each name once."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=f"*{suffix}", maxFilesPerTrigger=files_per_batch)
-    return _named(reader.load(folder))
+    return _relative(reader.load(folder))
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
@@ -112,45 +156,10 @@ def fingerprints(files: DataFrame) -> DataFrame:
     return files.withColumns(described).drop("content")
 
 
-def _named(scan: DataFrame) -> DataFrame:
-    return scan.select(F.substring_index("path", "/", -1).alias("name"), "content")
-
+def _relative(scan: DataFrame) -> DataFrame:
+    return scan.select(F.substring_index("path", "/", -1).alias("path"), "content")
 
-def _top_level(spark: SparkSession, uri: str) -> DataFrame:
-    def scan(_: Rows) -> Rows:
-        return _entries(*_open(uri))
 
-    return map_files(spark.range(1, numPartitions=1), scan, [], "name string, size bigint")
-
-
-def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    filesystem, root = arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-    return filesystem, root.rstrip("/")
-
-
-def _entries(filesystem: arrow_fs.FileSystem, root: str, subfolder: str | None = None) -> Rows:
-    """What lies at the top of ``root``, or anywhere under one subfolder. Folders have no size."""
-    base = root if subfolder is None else f"{root}/{subfolder}"
-    selector = arrow_fs.FileSelector(base, allow_not_found=True, recursive=subfolder is not None)
-    for info in filesystem.get_file_info(selector):
-        name = info.path[len(root) + 1 :]
-        if not name.startswith(DRAFT_PREFIX):
-            yield {"name": name, "size": info.size if info.is_file else None}
-
-
-def _publish(filesystem: arrow_fs.FileSystem, root: str, name: str, content: bytes) -> str | None:
-    """Write a draft and rename it into place. Returns the reason if the name is impossible."""
-    draft = f"{root}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
-    target = f"{root}/{posixpath.normpath(name)}"
-    try:
-        filesystem.create_dir(posixpath.dirname(target))
-        with filesystem.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        filesystem.move(draft, target)
-    except OSError as error:
-        if filesystem.get_file_info(draft).is_file:
-            filesystem.delete_file(draft)
-        if error.errno not in NAME_ERRORS:
-            raise
-        return "impossible_name"
-    return None
+def _top_level(spark: SparkSession, shared: SharedFolder) -> DataFrame:
+    one_task = spark.range(1, numPartitions=1)
+    return map_files(one_task, lambda _: shared.entries(), [], LISTING_SCHEMA)

@@ -13,7 +13,8 @@ from isotach.functions.clock import is_time
 from isotach.schema import FIELDS, text_schema
 from isotach.sources.tasks import columns_except
 
-CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+# No line holds a line feed, so that character switches off an escape that is otherwise NUL.
+CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 QUOTED_NAME = r'(?<![^,])"(\w+)(?:"(?![^,])|\z)'
 

@@ -30,7 +30,7 @@ def ingest_arrivals(
     Archives are remembered by name and must be moved into the folder whole. A bad archive or
     member becomes a quarantined row and stops nothing. :func:`read_ingested` reads the result.
     """
-    archives = watch_folder(spark, landing, suffix).withColumnRenamed("name", "archive_name")
+    archives = watch_folder(spark, landing, suffix).withColumnRenamed("path", "archive_name")
     writer = with_status(parse_archives(archives)).writeStream.partitionBy("status")
     return triggered(writer, output, every).start(f"{output}/observations", format="parquet")
 

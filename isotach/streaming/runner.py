@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table, table_path
-from isotach.workspace import new_folder, task_count
+from isotach.workspace import task_count
 
 MAX_LISTED_DAYS = 500
+MAX_FILES_PER_BATCH = 10_000
 
 
 def triggered(writer: DataStreamWriter, output: str, every: str | None) -> DataStreamWriter:
@@ -55,19 +56,24 @@ def on_days_of(batch: DataFrame) -> Column:
 
 
 def replay_table(
-    spark: SparkSession, tables: str, name: str, columns: Sequence[str] = ("*",), batches: int = 2
+    spark: SparkSession, tables: str, name: str, output: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """A stored table as a stream of at least ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of at least two batches, to backfill the job that writes ``output``.
 
-    A table of several files is streamed where it lies. A single file is first cut into pieces.
+    A table of several files is streamed where it lies. A single file is cut into pieces, once, and
+    these are kept in ``output`` so that a resumed job meets the same ones.
     """
     folder = table_path(tables, name)
     rows = load_table(spark, tables, name).select(*columns)
-    files = len(rows.inputFiles())
-    if files < batches:
-        folder = new_folder(spark, "replay")
-        piece = math.ceil(rows.count() / (batches * task_count(spark)))
-        rows.write.option("maxRecordsPerFile", piece).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    per_batch = max(1, min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1)))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    if len(rows.inputFiles()) < 2:
+        pieces = Store(spark, f"{output}/replay")
+        if name not in pieces:
+            size = math.ceil(rows.count() / task_count(spark) / 2)
+            rows.write.option("maxRecordsPerFile", size).parquet(pieces.new_folder(name))
+            pieces.commit()
+        [folder] = pieces.folders(name)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    per_batch = min(math.ceil(len(rows.inputFiles()) / 2), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+    # Left alone, the source ignores files a week older than the newest that it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
