@@ -1,4 +1,4 @@
-"""Which texts count as numbers."""
+"""Which texts count as numbers: finite decimal or exponent notation, outer spaces ignored."""
 
 import math
 
@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 
 from isotach.functions import as_column
 
-# Decimal or exponent notation. A bare cast would also take 5d, 5f, NaN and inf.
-NUMBER = r"[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+# A bare cast would also take 5d, 0x1p3, NaN, inf and tabs. Without these characters it cannot.
+FOREIGN_CHARACTER = "[^0-9.eE +-]"
 
 
 def is_number(text: Column | str) -> Column:
-    """Whether the text, outer spaces ignored, is a finite number; null for null."""
+    """Whether the text is a number; null for null. This is the form to use in a filter."""
     text = as_column(text)
-    return text.rlike(rf"\A *{NUMBER} *\z") & (F.abs(text.try_cast("double")) < math.inf)
+    finite = (F.abs(text.try_cast("double")) < math.inf).eqNullSafe(True)
+    return F.when(text.isNotNull(), ~text.rlike(FOREIGN_CHARACTER) & finite)
 
 
 def to_number(text: Column | str) -> Column:
     """The text as a double, or null. Flags and codes such as 7s, T and VRB are not repaired."""
-    return F.when(is_number(text), as_column(text).try_cast("double"))
+    text = as_column(text)
+    number = F.when(~text.rlike(FOREIGN_CHARACTER), text.try_cast("double"))
+    # Only a finite number leaves zero. Naming it twice in the test makes Spark parse it once.
+    return F.when(number - number == 0, number)
 
 
 def number_within(text: Column | str, low: float, high: float) -> Column:
     """:func:`to_number`, but also null outside the bounds."""
-    number = as_column(text).try_cast("double")
-    return F.when(is_number(text) & number.between(low, high), number)
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when(~text.rlike(FOREIGN_CHARACTER) & number.between(low, high), number)
 
 
 def is_flagged(text: Column | str) -> Column:
     """Whether the text is a number marked as suspect (7s) or as variable (2.50V)."""
-    return is_number(F.regexp_extract(text, rf"\A *({NUMBER})[sV] *\z", 1))
+    text = as_column(text)
+    marked = text.contains("s") | text.contains("V")
+    return marked & is_number(F.regexp_extract(text, r"\A *+([0-9.eE+-]++)[sV] *\z", 1))
 
 
 def is_trace(text: Column | str) -> Column:

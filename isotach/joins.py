@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null equals null, as it does for coordinates.
 
     Spark shuffles both sides afresh for such a join, even one already grouped by ``keys``. That is
@@ -17,6 +19,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def salted(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
+    """Add ``part``, which splits each group into parts of about ``size`` rows, and its ``total``.
+
+    A small group stays whole. Parts go by a hash of ``by``, so a retried task makes the same ones.
+    """
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("total"))
+    counted = join_on(rows, totals, keys) if keys else rows.withColumn("total", totals.scalar())
+    return counted.withColumn("part", F.pmod(F.xxhash64(*by), F.ceil(F.col("total") / size)))
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:

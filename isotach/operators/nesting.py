@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on
+from isotach.joins import salted
 from isotach.operators.observations import drop_header_rows, readings
 from isotach.schema import LOCATION
 from isotach.workspace import checkpoint
@@ -42,12 +42,9 @@ def nest(rows: DataFrame, keys: Sequence[str], name: str, part_size: int = PART_
 
     ``total`` is the number of rows in all the key's parts.
     """
-    rows = checkpoint(rows)
     values = [column for column in rows.columns if column not in keys]
-    totals = rows.groupBy(*keys).agg(F.count("*").alias("total"))
-    part = F.pmod(F.xxhash64(*values), F.ceil(F.col("total") / part_size))
     return (
-        join_on(rows, totals, keys)
-        .groupBy(*keys, "total", part.alias("part"))
+        salted(checkpoint(rows), keys, values, part_size)
+        .groupBy(*keys, "total", "part")
         .agg(F.sort_array(F.collect_list(F.struct(*values))).alias(name))
     )

@@ -14,12 +14,7 @@ from isotach.functions.clock import is_time, month_key
 from isotach.functions.geo import is_on_globe, position, to_point
 from isotach.functions.measures import resolve_measures
 from isotach.functions.numbers import to_number
-from isotach.schema import LOCATION
-
-
-def is_header() -> Column:
-    """Whether a row is a header line that was loaded as data."""
-    return F.col("LATITUDE").eqNullSafe("LATITUDE")
+from isotach.schema import LOCATION, is_header
 
 
 def drop_header_rows(observations: DataFrame) -> DataFrame:

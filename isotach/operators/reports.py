@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
-from isotach.operators.observations import is_header
+from isotach.schema import is_header
 
 # A valid DATE has only one spelling, so its text identifies the time.
 REPORT_KEY = ["STATION", "DATE", "REPORT_TYPE"]

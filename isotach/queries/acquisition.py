@@ -10,7 +10,7 @@ from isotach.plans.analysis import POINT_COLUMNS
 from isotach.plans.backfill import backfill_year
 from isotach.sources import downloads, listings
 from isotach.sources.files import fingerprints
-from isotach.sources.tables import load_table
+from isotach.sources.tables import load_for_parsing, load_table
 from isotach.workspace import new_folder
 
 
@@ -75,7 +75,7 @@ def year_listing_to_heatmap(
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, "listing_pages")
+    return load_for_parsing(spark, tables, "listing_pages")
 
 
 def _recorded(spark: SparkSession, tables: str) -> downloads.RecordedSource:

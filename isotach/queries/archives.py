@@ -7,7 +7,7 @@ from isotach.plans import analysis, loading
 from isotach.queries.staging import land_archives, with_table_names
 from isotach.sources import archives
 from isotach.sources.files import fingerprints
-from isotach.sources.tables import load_table
+from isotach.sources.tables import load_for_parsing, load_table
 from isotach.workspace import new_folder
 
 
@@ -49,4 +49,4 @@ def analyse_archives(spark: SparkSession, tables: str, output: str | None = None
 
 
 def _archives(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, "zip_archives")
+    return load_for_parsing(spark, tables, "zip_archives")

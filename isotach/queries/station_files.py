@@ -14,7 +14,7 @@ from isotach.queries.staging import export_station_files
 from isotach.schema import FIELDS, LOCATION, WIND_SPEED
 from isotach.sources.files import fingerprints, read_folder
 from isotach.sources.station_csv import audit_station_files
-from isotach.sources.tables import load_observations, load_table
+from isotach.sources.tables import load_for_parsing, load_observations
 from isotach.workspace import new_folder
 
 
@@ -83,4 +83,4 @@ def merge_downloaded_reports(
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, "station_files")
+    return load_for_parsing(spark, tables, "station_files")

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The header of a NOAA Local Climatological Data file, group by group in file order.
@@ -72,3 +74,8 @@ LOCATION = ["lat", "lon"]
 def text_schema(fields: Iterable[str] = FIELDS) -> StructType:
     """The given fields as nullable strings, which is how they are loaded and stored."""
     return StructType([StructField(field, StringType()) for field in fields])
+
+
+def is_header() -> Column:
+    """Whether a row is a header line that was read as data."""
+    return F.col("LATITUDE").eqNullSafe("LATITUDE")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.names import escape_name, is_station_name, is_unsafe_name
-from isotach.joins import join_on
+from isotach.joins import salted
 from isotach.schema import FIELDS
 from isotach.sources.files import read_folder
 from isotach.sources.station_csv import header_verdict, parse_station_files
@@ -53,13 +53,11 @@ def pack_archives(
     parallel. The same files always give the same archives. Returns ``by``, ``archive_name`` and
     ``content``.
     """
-    shares = files.groupBy(*by).agg(F.ceil(F.count("*") / files_per_bundle).alias("shares"))
     values = [F.coalesce(escape_name(F.col(name).cast("string")), F.lit("")) for name in by]
     labels = [F.replace(value, F.lit("_"), F.lit("%5F")) for value in values]
-    share = F.pmod(F.xxhash64("member"), "shares").cast("string")
-    bundle = F.concat_ws("_", *labels, share).alias("bundle")
-    shared = join_on(files, shares, by) if by else files.withColumn("shares", shares.scalar())
-    return zip_bundles(shared.select(*by, bundle, "member", "content"), max_bytes)
+    bundle = F.concat_ws("_", *labels, F.col("part").cast("string")).alias("bundle")
+    parts = salted(files, by, ["member"], files_per_bundle)
+    return zip_bundles(parts.select(*by, bundle, "member", "content"), max_bytes)
 
 
 def zip_bundles(files: DataFrame, max_bytes: int | None = None) -> DataFrame:

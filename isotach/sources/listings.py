@@ -18,7 +18,8 @@ def listed_names(pages: DataFrame, skip_head: int = 2, skip_tail: int = 2) -> Da
     table's first two rows (heading, parent link) and last two (rule, footer) are left out.
     """
     rows = F.regexp_extract_all(_first("table", F.col("html")), F.lit(_element("tr")))
-    body = F.slice("rows", skip_head + 1, F.greatest(F.size("rows") - skip_head - skip_tail, F.lit(0)))
+    kept = F.greatest(F.size("rows") - skip_head - skip_tail, F.lit(0))
+    body = F.slice("rows", skip_head + 1, kept)
     texts = F.transform(body, lambda row: F.regexp_replace(_first("td", row), f"<{TAG_REST}", ""))
     decode = F.udf(_decode_names, "array<array<string>>", useArrow=True)
     # Unlike a filter on the names, a generator drops empty pages without parsing them twice.
@@ -39,8 +40,13 @@ def listing_entries(pages: DataFrame, skip_head: int = 2, skip_tail: int = 2) ->
 
 
 def _element(tag: str) -> str:
-    """An element runs to its next end tag, and does not count without one."""
-    return rf"(?is)<{tag}(?=[\s/>]){TAG_REST}(.*?)</{tag}\s*>"
+    """An element runs to its next end tag, and does not count without one.
+
+    Each match starts where the last ended and never backtracks, so a page of unclosed rows is read
+    once, not once per row.
+    """
+    start, end = rf"{tag}(?=[\s/>])", rf"/{tag}\s*>"
+    return rf"(?i)\G(?:[^<]++|<(?!{start}))*+<{start}{TAG_REST}((?:[^<]++|<(?!{end}))*+)<{end}"
 
 
 def _first(tag: str, markup: Column) -> Column:

@@ -10,13 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
-from isotach.schema import FIELDS, text_schema
+from isotach.schema import FIELDS, is_header, text_schema
 from isotach.sources.tasks import columns_except
 
-# No line holds a line feed, so that character switches off an escape that is otherwise NUL.
-CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
+CSV_OPTIONS = {
+    "escape": '"',
+    "lineSep": "\n",
+    # No line holds a line feed, so this switches off an escape character that is otherwise NUL.
+    "charToEscapeQuoteEscaping": "\n",
+    "columnNameOfCorruptRecord": "misfit",
+}
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 QUOTED_NAME = r'(?<![^,])"(\w+)(?:"(?![^,])|\z)'
+# How nearly all files spell their first line. Comparing with these spares them the patterns.
+USUAL_HEADERS = [
+    ",".join(quote + field + quote for field in FIELDS) + end
+    for quote in ('"', "")
+    for end in ("", "\r")
+]
 
 
 def header_verdict() -> Column:
@@ -25,11 +36,13 @@ def header_verdict() -> Column:
     Otherwise ``empty``, ``reordered`` or ``no_header``. Fields are read by position, so nothing
     is taken from such a file.
     """
-    line = F.make_valid_utf8(F.substring_index(F.col("content").cast("string"), "\n", 1))
-    names = F.regexp_replace(F.regexp_replace(line, r"\A\uFEFF|\r\z", ""), QUOTED_NAME, "$1")
+    line = F.substring_index(F.col("content").cast("string"), "\n", 1)
+    bare_line = F.regexp_replace(F.make_valid_utf8(line), r"\A\uFEFF|\r\z", "")
+    names = F.regexp_replace(bare_line, QUOTED_NAME, "$1")
     sorted_names = F.array_join(F.sort_array(F.split(names, ",")), ",")
     return (
-        F.when(F.length("content") == 0, "empty")
+        F.when(line.isin(USUAL_HEADERS), "accepted")
+        .when(F.length("content") == 0, "empty")
         .when(names == ",".join(FIELDS), "accepted")
         .when(sorted_names == ",".join(sorted(FIELDS)), "reordered")
         .otherwise("no_header")
@@ -49,9 +62,10 @@ def parse_station_files(files: DataFrame, fields: Sequence[str] = FIELDS) -> Dat
     Empty and missing fields are null, surplus ones are ignored and repeated headers are dropped.
     """
     origin = columns_except(files, "content", "problem")
-    lines = _lines(files, origin)
-    parsed = _with_fields(lines, fields if "LATITUDE" in fields else [*fields, "LATITUDE"])
-    parsed = parsed.where(~F.col("LATITUDE").eqNullSafe("LATITUDE")).drop("line")
+    lines = _lines(files, origin).where(~F.col("line").eqNullSafe(""))
+    needed = fields if "LATITUDE" in fields else [*fields, "LATITUDE"]
+    leading = FIELDS[: max(map(FIELDS.index, needed)) + 1]
+    parsed = _with_fields(lines, leading, needed).where(~is_header()).drop("line")
     return parsed if "LATITUDE" in fields else parsed.drop("LATITUDE")
 
 
@@ -88,9 +102,11 @@ def audit_station_files(files: DataFrame) -> DataFrame:
     The columns other than ``content`` must identify the file.
     """
     origin = columns_except(files, "content")
-    width = F.size(F.split(F.regexp_replace("line", QUOTED_FIELD, ""), ","))
-    lines = _with_fields(_lines(files, origin), ["DATE", "LATITUDE"], keep_blank=True)
-    header = F.col("LATITUDE").eqNullSafe("LATITUDE")
+    # The parser repeats a line here if its fields are too few or too many. Only those are counted.
+    declared, needed = [*FIELDS, "misfit"], ["DATE", "LATITUDE", "misfit"]
+    lines = _with_fields(_lines(files, origin), declared, needed)
+    width = F.array_size(F.split(F.regexp_replace("misfit", QUOTED_FIELD, ""), ","))
+    header = is_header()
     record = (F.col("line") != "") & ~header
     counted = {
         "records": record,
@@ -122,16 +138,16 @@ def _lines(files: DataFrame, origin: list[str]) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame, fields: Sequence[str], keep_blank: bool = False) -> DataFrame:
+def _with_fields(lines: DataFrame, declared: Sequence[str], needed: Sequence[str]) -> DataFrame:
+    """Read each line's first fields as the ``declared`` ones, and add the ``needed`` of those."""
     line = F.col("line")
-    if not keep_blank:
-        lines = lines.where(~line.eqNullSafe(""))
     # A line cut off just after an opening quote ends in an empty field, not in a quote character.
     just_opened = (line.endswith(',"') | (line == '"')) & (F.size(F.split(line, '"')) % 2 == 0)
     closed = F.when(just_opened, F.concat(line, F.lit('"'))).otherwise(line)
-    parsed = lines.withColumn("record", F.from_csv(closed, text_schema().toDDL(), CSV_OPTIONS))
+    schema = text_schema(declared).toDDL()
+    parsed = lines.withColumn("record", F.from_csv(closed, schema, CSV_OPTIONS))
     record = F.col("record")
-    if list(fields) != FIELDS:
-        record = F.struct(*[record[name].alias(name) for name in fields])
+    if list(needed) != list(declared):
+        record = F.struct(*[record[name].alias(name) for name in needed])
     # Behind a generator the line is parsed once, whatever filters are pushed towards it.
     return parsed.select(*lines.columns, F.inline_outer(F.array(record)))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.schema import FIELDS
+from isotach.workspace import task_count
 
+# In all but the observations, the first column identifies the row.
 SCHEMAS = {
     "observations": ", ".join(f"{field} string" for field in FIELDS) + ", arrived_at timestamp_ntz",
     "station_files": (
@@ -28,6 +30,18 @@ def load_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def load_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Scan a table of whole files or pages so that every core gets some to parse.
+
+    Such text compresses about twentyfold, so Spark gives a modest table too few tasks for the work
+    in it. A table that is large enough to fill the cores is not shuffled.
+    """
+    rows = load_table(spark, tables, name)
+    if rows.rdd.getNumPartitions() * 2 > task_count(spark):
+        return rows
+    return rows.repartition(task_count(spark), rows.columns[0])
+
+
 def load_observations(spark: SparkSession, tables: str) -> DataFrame:
     """Scan the loaded CSV lines: the 125 source fields as text, and ``arrived_at``."""
     return load_table(spark, tables, "observations")

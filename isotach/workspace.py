@@ -1,10 +1,18 @@
-"""Intermediate results, kept in shared storage so that they outlive any executor."""
+"""Reusing intermediate results in ways that survive the loss of any executor.
+
+:func:`cached` keeps the lineage, so a lost block is computed again. :func:`checkpoint` and
+:func:`spool` cut it, and therefore write to storage that all executors share.
+"""
 
 import atexit
+import contextlib
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +38,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let the outputs written inside the block share one computation of ``rows``."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once and cut its lineage, with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -43,6 +61,16 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    One action's last tasks then overlap with the others' work instead of leaving cores idle.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost the size of its input does not show."""
     return spark.sparkContext.defaultParallelism
