@@ -13,15 +13,15 @@ from isotach.functions import as_column
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The one accepted spelling of a time: yyyy-MM-ddTHH:mm:ss.
-TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# The one accepted spelling of a time: yyyy-MM-ddTHH:mm:ss. Only the date is left to check.
+TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def is_time(text: Column | str) -> Column:
     """Whether the text is a real time in the accepted spelling; false for null."""
     text = as_column(text)
-    return text.rlike(TIME_SHAPE) & text.try_cast("timestamp_ntz").isNotNull()
+    return text.rlike(TIME_SHAPE) & text.try_cast("date").isNotNull()
 
 
 def month_key(text: Column | str, strict: bool = False) -> Column:

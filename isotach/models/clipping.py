@@ -21,12 +21,13 @@ BIN_LIMIT = 1000.0
 BINS_PER_UNIT = 10
 SLACK = 1e-9
 OUTCOME = (
-    "settled boolean, rounds int, kept bigint, mean double, deviation double, low double, high double"
+    "settled boolean, rounds int, kept bigint,"
+    " mean double, deviation double, low double, high double"
 )
 
 
 def clipped_means(values: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Per location, drop every ``value`` beyond ``sigmas`` deviations until none is left to drop."""
+    """Per location, drop every ``value`` beyond ``sigmas`` deviations until none is left there."""
     value = F.col("value")
     clip = F.udf(lambda bins: _clip(bins, sigmas), OUTCOME, useArrow=True)
     bounded = F.least(F.greatest(value, F.lit(-BIN_LIMIT)), F.lit(BIN_LIMIT))

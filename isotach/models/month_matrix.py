@@ -53,7 +53,8 @@ class MonthMatrix:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 arrays = map(from_matrix, derive(_dense(batch, months)))
-                yield pa.record_batch([*batch.select(LOCATION).columns, *arrays], [*LOCATION, *names])
+                location = batch.select(LOCATION).columns
+                yield pa.record_batch([*location, *arrays], [*LOCATION, *names])
 
         added = ", ".join(f"{name} array<double>" for name in names)
         return self.rows.mapInArrow(apply, f"lat string, lon string, {added}")

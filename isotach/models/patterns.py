@@ -83,9 +83,8 @@ def _moments(block: np.ndarray, amplitudes: np.ndarray, noise: float) -> np.ndar
     squares = covariance + np.einsum("li,lj->lij", loadings, loadings)
     present, filled = ~np.isnan(block), np.nan_to_num(block)
     flat_squares = squares.reshape(len(block), amplitudes.shape[1] ** 2)
-    return np.column_stack(
-        [present.sum(axis=0), (filled**2).sum(axis=0), filled.T @ loadings, present.T @ flat_squares]
-    )
+    observed, energy = present.sum(axis=0), (filled**2).sum(axis=0)
+    return np.column_stack([observed, energy, filled.T @ loadings, present.T @ flat_squares])
 
 
 def _refit(matrix: MonthMatrix, amplitudes: np.ndarray, noise: float) -> tuple[np.ndarray, float]:

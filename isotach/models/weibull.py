@@ -63,6 +63,7 @@ def _newton_step(logs: DataFrame, fits: DataFrame) -> DataFrame:
     score = tilted_mean - F.sum(n * log) / F.sum(n) - 1 / shape
     step = F.col("step")
     proposal = shape + step
+    bracketed = (low < proposal) & (proposal < high)
     settled = F.abs(step) <= LAST_STEP * shape
     log_mean_power = F.col("log_mean_power") + step * F.col("tilted_mean")
     return (
@@ -79,9 +80,7 @@ def _newton_step(logs: DataFrame, fits: DataFrame) -> DataFrame:
             {
                 "settled": settled,
                 "scale": F.exp(F.col("top") + F.try_divide(log_mean_power, proposal)),
-                "shape": F.when(settled | ((low < proposal) & (proposal < high)), proposal).otherwise(
-                    (low + high) / 2
-                ),
+                "shape": F.when(settled | bracketed, proposal).otherwise((low + high) / 2),
             }
         )
         .drop("step", "tilted_mean", "log_mean_power")

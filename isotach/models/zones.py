@@ -1,5 +1,6 @@
 """Climate zones: k-means over each location's typical temperature, humidity and wind."""
 
+import functools
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from isotach.operators.means import location_means, monthly_means
 from isotach.schema import HUMIDITY, LOCATION, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
-from isotach.workspace import checkpoint
+from isotach.workspace import checkpoint, side_by_side
 
 FEATURES = {TEMPERATURE: "temperature", HUMIDITY: "humidity", WIND_SPEED: "wind"}
 NAMES = list(FEATURES.values())
@@ -66,8 +67,9 @@ def _scaling(climates: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, zones: int, seeds: range) -> list[list[float]]:
     """Prefer the run that leaves the fewest zones empty, then the tightest."""
-    kmeans = KMeans(k=zones, initSteps=zones, maxIter=100, solver="row")
-    runs = [kmeans.setSeed(seed).fit(points) for seed in seeds]
+    starts = [KMeans(k=zones, initSteps=zones, maxIter=100, seed=seed) for seed in seeds]
+    fits = [functools.partial(kmeans.fit, points) for kmeans in starts]
+    runs = side_by_side(points.sparkSession, *fits)
     best = max(
         runs, key=lambda run: (sum(map(bool, run.summary.clusterSizes)), -run.summary.trainingCost)
     )

@@ -52,7 +52,7 @@ def implausible_readings(observations: DataFrame) -> DataFrame:
 def temperature_spikes(
     observations: DataFrame, jump: float = 20.0, max_step: int = 3 * HOUR
 ) -> DataFrame:
-    """Temperatures more than ``jump`` above, or below, both the reading before and the one after."""
+    """Temperatures more than ``jump`` above, or below, both the previous reading and the next."""
     series = with_adjacent(_temperature_series(observations), ["station"], max_step)
     rise, fall = F.col("value") - F.col("previous.value"), F.col("value") - F.col("following.value")
     spikes = series.where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))

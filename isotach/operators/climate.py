@@ -49,7 +49,8 @@ def diurnal_cycle(observations: DataFrame) -> DataFrame:
 
 def monthly_weather(observations: DataFrame) -> DataFrame:
     """Mean wind and temperature per location and month. Works on a stream as well."""
-    return _wind_and_temperature(observations).groupBy(*LOCATION, "month").agg(*_reports_and_means())
+    weather = _wind_and_temperature(observations)
+    return weather.groupBy(*LOCATION, "month").agg(*_reports_and_means())
 
 
 def with_anomalies(monthly: DataFrame, keys: Sequence[str] = LOCATION) -> DataFrame:
@@ -104,7 +105,7 @@ def temperature_trends(observations: DataFrame) -> DataFrame:
 
 
 def monthly_degree_days(observations: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFrame:
-    """How far the days' mid-range temperatures lie below and above ``base``, by month and to date."""
+    """How far daily mid-range temperatures lie below and above ``base``, by month and to date."""
     excess = (F.min("temperature") + F.max("temperature")) / 2 - base
     year_so_far = Window.partitionBy(*LOCATION, F.substring("month", 1, 4)).orderBy("month")
     return (
@@ -128,7 +129,7 @@ def monthly_precipitation(observations: DataFrame) -> DataFrame:
     """Monthly totals from each clock hour's greatest report, since an hour's reports overlap."""
     amount, trace = F.col("amount"), F.col("trace")
     usable = F.when(amount >= 0, amount).when(trace, 0.0)
-    counts = ["hours", "total", "wet_hours", "trace_hours"]
+    sums = [F.sum(name).alias(name) for name in ("hours", "total", "wet_hours", "trace_hours")]
     return (
         dated_readings(observations, amount=to_number(PRECIPITATION), trace=is_trace(PRECIPITATION))
         .groupBy(*LOCATION, "month", "day", F.hour("observed_at"))
@@ -143,7 +144,7 @@ def monthly_precipitation(observations: DataFrame) -> DataFrame:
             F.count_if((amount == 0) & trace).alias("trace_hours"),
         )
         .groupBy(*LOCATION, "month")
-        .agg(*[F.sum(name).alias(name) for name in counts], F.max("total").alias("wettest_day_total"))
+        .agg(*sums, F.max("total").alias("wettest_day_total"))
     )
 
 
@@ -158,7 +159,12 @@ def measure_correlations(
 
 
 def _correlation(a: str, b: str) -> Column:
-    """Built from the regression sums, because ``corr`` fails the job on a constant measure."""
+    """Built from the regression sums, because ``corr`` fails the job on a constant measure.
+
+    Constancy is judged by the extremes: merging partial sums can leave a trace of variance.
+    """
+    paired = [F.when(F.isnotnull(other), F.col(one)) for one, other in ((a, b), (b, a))]
+    a_varies, b_varies = (F.min(values) < F.max(values) for values in paired)
     count = F.regr_count(a, b)
     spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
     bounded = F.least(F.greatest(F.regr_sxy(a, b) / spread, F.lit(-1.0)), F.lit(1.0))
@@ -166,7 +172,7 @@ def _correlation(a: str, b: str) -> Column:
         measure_label(F.lit(a)).alias("measure_a"),
         measure_label(F.lit(b)).alias("measure_b"),
         count.alias("readings"),
-        F.when((count >= 3) & (spread > 0), bounded).alias("correlation"),
+        F.when((count >= 3) & a_varies & b_varies & (spread > 0), bounded).alias("correlation"),
     )
 
 

@@ -40,7 +40,8 @@ def label_groups(
     members: DataFrame, node: str, edges: DataFrame, name: Sequence[str]
 ) -> DataFrame:
     """Add to each member the ``size`` of its component and the ``least`` ``name`` in it."""
-    grouped = _relabel(members.withColumn("group", F.col(node)), "group", connected_components(edges))
+    components = connected_components(edges)
+    grouped = _relabel(members.withColumn("group", F.col(node)), "group", components)
     groups = grouped.groupBy("group").agg(
         F.min(F.struct(*name)).alias("least"), F.count("*").alias("size")
     )

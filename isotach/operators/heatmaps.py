@@ -45,9 +45,8 @@ def heatmaps_per_request(observations: DataFrame, requests: DataFrame) -> DataFr
     wanted = selections.agg(F.collect_set("measure")).first()[0]
     measures = [name for name in HOURLY_MEASURES if name in wanted] or [WIND_SPEED]
     points = heatmap_points(mapped_values(observations, measures))
-    return points.join(selections.withColumn("measure", measure_label("measure")), "measure").select(
-        "request_id", "measure", "pos", *LOCATION, "value", "intensity"
-    )
+    served = points.join(selections.withColumn("measure", measure_label("measure")), "measure")
+    return served.select("request_id", "measure", "pos", *LOCATION, "value", "intensity")
 
 
 def monthly_frames(observations: DataFrame, measure: str = WIND_SPEED) -> DataFrame:

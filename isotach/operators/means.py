@@ -6,13 +6,13 @@ shuffle however many readings it has. Everything after that is bounded by the ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.measures import measure_label
 from isotach.functions.numbers import to_number
 from isotach.joins import top_rows
-from isotach.operators.observations import dated_readings, on_globe
+from isotach.operators.observations import dated_readings, locate_readings, on_globe
 from isotach.schema import LOCATION, WIND_SPEED
 
 
@@ -36,6 +36,21 @@ def monthly_series(
     return monthly.groupBy(*by, *LOCATION).agg(F.sort_array(entries).alias("series"))
 
 
+def counted_series(observations: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per location, its count of ``readings`` whatever their DATE, and the dated ones' ``series``.
+
+    Undated rows are counted in a null month, which then stays out of the series.
+    """
+    entry = F.when(F.col("month").isNotNull(), F.struct("month", *measures))
+    return (
+        locate_readings(observations, measures)
+        .groupBy(*LOCATION, "month")
+        .agg(F.count("*").alias("rows"), *_means(measures))
+        .groupBy(*LOCATION)
+        .agg(F.sum("rows").alias("readings"), F.sort_array(F.collect_list(entry)).alias("series"))
+    )
+
+
 def series_measures(series: DataFrame) -> list[str]:
     """The measures that the entries of ``series`` hold."""
     return [name for name in series.schema["series"].dataType.elementType.names if name != "month"]
@@ -156,5 +171,5 @@ def windiest_locations(
     return ranked.select("month", "rank", *LOCATION, "readings", F.col("mean").alias("mean_wind"))
 
 
-def _means(measures: Sequence[str]) -> list:
+def _means(measures: Sequence[str]) -> list[Column]:
     return [F.avg(measure).alias(measure) for measure in measures]

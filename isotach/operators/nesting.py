@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from isotach.joins import salted
 from isotach.operators.observations import drop_header_rows, readings
-from isotach.schema import LOCATION
+from isotach.schema import COORDINATES, LOCATION
 from isotach.workspace import checkpoint
 
 PART_SIZE = 10_000
 
 
-def cluster_by_location(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cluster_by_location(observations: DataFrame) -> DataFrame:
     """Lay raw rows out for storage so that each location's lie together, repeats and all.
 
     A location too large for one file is split over several by adaptive execution. Sorted files
     let a reader who wants one location skip the rest by Parquet's statistics.
     """
-    keys = [*by, "LATITUDE", "LONGITUDE"]
-    return drop_header_rows(observations).hint("rebalance", *keys).sortWithinPartitions(*keys)
+    balanced = drop_header_rows(observations).hint("rebalance", *COORDINATES)
+    return balanced.sortWithinPartitions(*COORDINATES)
 
 
 def location_readings(
     observations: DataFrame, measures: Sequence[str], part_size: int = PART_SIZE
 ) -> DataFrame:
-    """Each location's raw texts as ``readings`` arrays; equal ones share an entry that counts them."""
+    """Each location's raw texts as ``readings`` arrays; equal ones share a counted entry."""
     texts = readings(observations, **{measure: measure for measure in measures})
     tally = texts.groupBy(*LOCATION, *measures).agg(F.count("*").alias("occurrences"))
     return nest(tally, LOCATION, "readings", part_size)
@@ -38,9 +38,9 @@ def measure_layers(values: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
 
 
 def nest(rows: DataFrame, keys: Sequence[str], name: str, part_size: int = PART_SIZE) -> DataFrame:
-    """Collect distinct rows per key into sorted arrays of about ``part_size``, numbered by ``part``.
+    """Collect distinct rows per key into sorted arrays of about ``part_size``.
 
-    ``total`` is the number of rows in all the key's parts.
+    ``part`` numbers a key's arrays, and ``total`` is the number of rows in all of them.
     """
     values = [column for column in rows.columns if column not in keys]
     return (

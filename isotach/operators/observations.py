@@ -47,12 +47,10 @@ def station_readings(observations: DataFrame, **columns: Column | str) -> DataFr
     return dated_readings(named, station="STATION", **columns)
 
 
-def locate_readings(
-    observations: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def locate_readings(observations: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per row its location, ``month`` (null without a valid DATE) and the measures as numbers."""
     numbers = {measure: to_number(measure) for measure in measures}
-    return readings(observations, **{name: name for name in by}, month=month_key("DATE"), **numbers)
+    return readings(observations, month=month_key("DATE"), **numbers)
 
 
 def with_point(located: DataFrame) -> DataFrame:
@@ -72,8 +70,13 @@ def places(observations: DataFrame) -> DataFrame:
 
 
 def _calendar() -> dict[str, Column]:
-    time = F.col("DATE").try_cast("timestamp_ntz")
-    return {"observed_at": time, "day": time.cast("date"), "month": F.substring("DATE", 1, 7)}
+    """Each is read straight from the text, so an analysis by day never parses the time of day."""
+    text = F.col("DATE")
+    return {
+        "observed_at": text.try_cast("timestamp_ntz"),
+        "day": text.try_cast("date"),
+        "month": F.substring(text, 1, 7),
+    }
 
 
 def _project(rows: DataFrame, **columns: Column | str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the observation table holds: how full, how numeric, how complete and how punctual."""
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import month_of
@@ -11,6 +13,9 @@ from isotach.schema import FIELDS, HOURLY_MEASURES, LOCATION, WIND_SPEED
 
 # 2**14 registers: about 8 KB per sketch and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
+# Spark compiles a narrow scan into one loop, but goes through a very wide one row by row.
+FIELDS_PER_SCAN = 25
+VALUE_KINDS = ["blank", "numbers", "flagged", "other"]
 
 
 def column_profile(observations: DataFrame) -> DataFrame:
@@ -18,81 +23,59 @@ def column_profile(observations: DataFrame) -> DataFrame:
 
     Texts are counted first, so each distinct one is shuffled and examined once.
     """
-    values = drop_header_rows(observations).select(
-        F.posexplode(F.array(FIELDS)).alias("pos", "text")
-    )
-    # The first field keeps its nulls, which makes its count the number of rows.
-    tally = values.where(F.col("text").isNotNull() | (F.col("pos") == 0))
-    tally = tally.groupBy("pos", "text").count()
-    every_field = observations.sparkSession.range(len(FIELDS), numPartitions=1).select(
-        F.col("id").cast("int").alias("pos"), F.lit(0).alias("count")
-    )
-    count = F.col("count")
-    profile = (
-        tally.unionByName(every_field, allowMissingColumns=True)
+    rows = drop_header_rows(observations)
+    scans = [_text_counts(rows, first) for first in range(0, len(FIELDS), FIELDS_PER_SCAN)]
+    profiles = (
+        functools.reduce(DataFrame.union, scans)
         .groupBy("pos")
         .agg(
-            F.sum(count).alias("seen"),
-            F.sum(F.when(F.col("text").isNotNull(), count).otherwise(0)).alias("filled"),
+            F.sum("count").alias("filled"),
             F.count("text").alias("distinct_values"),
-            F.sum(F.when(is_number("text"), count).otherwise(0)).alias("numbers"),
+            F.sum(F.when(is_number("text"), F.col("count"))).alias("numbers"),
             F.max(F.length("text")).alias("max_length"),
         )
     )
-    # From here on there is one row per field.
-    together = profile.agg(F.max("seen").alias("rows"), F.collect_list(F.struct("*")).alias("all"))
-    return together.select("rows", F.inline("all")).select(
-        F.get(F.split(F.lit(",".join(FIELDS)), ","), "pos").alias("field"),
-        "pos",
-        "filled",
-        (F.col("rows") - F.col("filled")).alias("missing"),
-        "distinct_values",
-        "numbers",
-        "max_length",
+    fields = rows.agg(F.count("*").alias("rows")).select(
+        "rows", F.posexplode(F.lit(FIELDS)).alias("pos", "field")
+    )
+    return (
+        fields.join(profiles, "pos", "left")
+        .fillna(0, ["filled", "distinct_values", "numbers"])
+        .withColumn("missing", F.col("rows") - F.col("filled"))
+        .select("field", "pos", "filled", "missing", "distinct_values", "numbers", "max_length")
     )
 
 
 def measure_quality(observations: DataFrame) -> DataFrame:
     """Per station and hourly measure, its blank, numeric, flagged and other values."""
-    counts = [
-        F.struct(
-            measure_label(F.lit(measure)).alias("measure"),
-            F.count_if(F.trim(measure) != "").alias("filled"),
-            F.count_if(is_number(measure)).alias("numbers"),
-            F.count_if(is_flagged(measure)).alias("flagged"),
-        )
-        for measure in HOURLY_MEASURES
-    ]
-    stations = (
-        drop_header_rows(observations)
-        .groupBy(F.col("STATION").alias("station"))
-        .agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
+    text = F.col("text")
+    kind = (
+        F.when(text.isNull() | (F.trim(text) == ""), "blank")
+        .when(is_number(text), "numbers")
+        .when(is_flagged(text), "flagged")
+        .otherwise("other")
     )
-    return stations.select("station", "rows", F.inline("counts")).select(
-        "station",
-        "measure",
-        (F.col("rows") - F.col("filled")).alias("blank"),
-        "numbers",
-        "flagged",
-        (F.col("filled") - F.col("numbers") - F.col("flagged")).alias("other"),
+    return (
+        _hourly_texts(observations)
+        .withColumn("kind", kind)
+        .groupBy("station", "pos")
+        .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in VALUE_KINDS])
+        .select("station", _measure_at("pos"), *VALUE_KINDS)
     )
 
 
 def frequent_unparsed_values(observations: DataFrame, percent: float = 2.0) -> DataFrame:
-    """The texts that make up at least ``percent`` of a measure's non-numeric values, counted exactly."""
-    values = drop_header_rows(observations).select(
-        F.posexplode(F.array(HOURLY_MEASURES)).alias("pos", "token")
-    )
+    """The texts that make up at least ``percent`` of a measure's non-numeric values."""
+    texts = _hourly_texts(observations).dropna(subset="text")
     # As part of the aggregate, the number test runs per distinct text and not per row.
-    occurrences = F.when(~is_number("token"), F.count("*")).alias("occurrences")
-    tally = values.dropna().groupBy("pos", "token").agg(occurrences).dropna(subset="occurrences")
+    occurrences = F.when(~is_number("text"), F.count("*")).alias("occurrences")
+    tally = texts.groupBy("pos", "text").agg(occurrences).dropna(subset="occurrences")
     # One row for each of the 16 hourly measures at most.
     totals = F.broadcast(tally.groupBy("pos").agg(F.sum("occurrences").alias("unparsed")))
-    measure = measure_label(F.get(F.lit(HOURLY_MEASURES), "pos")).alias("measure")
     return (
         tally.join(totals, "pos")
         .where(F.col("occurrences") * 100 >= F.col("unparsed") * percent)
-        .select(measure, "token", "occurrences", "unparsed")
+        .select(_measure_at("pos"), F.col("text").alias("token"), "occurrences", "unparsed")
     )
 
 
@@ -165,3 +148,22 @@ def network_coverage(sketches: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(F.sum("reports").alias("reports"), *estimates)
     )
+
+
+def _hourly_texts(observations: DataFrame) -> DataFrame:
+    """One row per report and hourly measure: ``station``, the measure's ``pos`` and ``text``."""
+    return drop_header_rows(observations).select(
+        F.col("STATION").alias("station"),
+        F.posexplode(F.array(HOURLY_MEASURES)).alias("pos", "text"),
+    )
+
+
+def _measure_at(pos: str) -> Column:
+    return measure_label(F.get(F.lit(HOURLY_MEASURES), pos)).alias("measure")
+
+
+def _text_counts(rows: DataFrame, first: int) -> DataFrame:
+    """The ``count`` of every non-null ``text`` in a few adjacent fields, by their ``pos``."""
+    texts = F.posexplode(F.array(FIELDS[first : first + FIELDS_PER_SCAN])).alias("offset", "text")
+    filled = rows.select(texts).dropna(subset="text")
+    return filled.groupBy((F.col("offset") + first).alias("pos"), "text").count()

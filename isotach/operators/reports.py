@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
+from isotach.joins import newest_rows
 from isotach.schema import is_header
 
 # A valid DATE has only one spelling, so its text identifies the time.
@@ -34,18 +35,15 @@ def unusable_rows(observations: DataFrame) -> DataFrame:
 def latest_reports(observations: DataFrame, version: Sequence[str]) -> DataFrame:
     """Per report, the whole row that is greatest by ``version``, and the count of ``versions``.
 
-    This is an aggregate, not a window, so each task ships one row per report however many copies
-    it holds.
+    Each task ships one row per report, however many copies it holds. The copies are counted on
+    the key columns alone, and Spark skips that if ``versions`` is not used.
     """
-    others = [name for name in observations.columns if name not in REPORT_KEY]
-    latest = F.max_by(F.struct(others), F.struct(*version))
-    return (
-        usable_reports(observations)
-        .groupBy(*REPORT_KEY)
-        .agg(latest.alias("row"), F.count("*").alias("versions"))
-        .select(*REPORT_KEY, "row.*", "versions")
-        .select(*observations.columns, "versions")
-    )
+    # In an array a null type equals itself, so the join can keep the ranking's partitions.
+    key = ["STATION", "DATE", "boxed_type"]
+    reports = usable_reports(observations).withColumn("boxed_type", F.array("REPORT_TYPE"))
+    repeated = reports.groupBy(key).count().where(F.col("count") > 1)
+    counted = newest_rows(reports, key, version).join(repeated, key, "left")
+    return counted.select(*observations.columns, F.coalesce("count", F.lit(1)).alias("versions"))
 
 
 def report_identity() -> list[Column]:

@@ -106,7 +106,8 @@ def find_runs(
     # Only a block's first and last fragment can continue elsewhere. They leave their block to meet
     # those of the key's other blocks; the rest are final and stay where they are.
     at_edge = F.col("opens") | F.col("closes")
-    regrouped = fragments.where(at_edge | keep).withColumn("block", F.when(~at_edge, F.col("block")))
+    own_block = F.when(~at_edge, F.col("block"))
+    regrouped = fragments.where(at_edge | keep).withColumn("block", own_block)
     runs = _merge_runs(regrouped, [*keys, "block"], max_step, F.col("opens")).where(keep)
     peak = [F.col("top.value").alias("peak"), (-F.col("top.earliness")).alias("peak_second")]
     return runs.select(*keys, "state", "start", "end", "readings", *peak)

@@ -15,7 +15,7 @@ from isotach.sources.downloads import OK, Source, fetch_urls
 from isotach.sources.files import SharedFolder, fingerprints, list_files, load_files, write_files
 from isotach.sources.listings import listed_names, listing_entries
 from isotach.sources.store import Store, publish
-from isotach.workspace import checkpoint, spool
+from isotach.workspace import checkpoint, spool, spooled
 
 
 def fetch_listings(
@@ -56,29 +56,19 @@ def acquire_station_archives(
     if years is not None:
         pages = pages.where(F.col("data_year").isin(list(years)))
     drawn = checkpoint(draw_from_pages(listed_names(pages), draws, seed))
-    downloads = spool(fetch_urls(drawn, source))
-
-    members = (
-        drawn.select("page_id", F.col("name").alias("member"), "file_url")
-        .distinct()
-        .join(downloads, "file_url")
-        .withColumn("bundle", F.format_string("page-%d", "page_id"))
-        .select("page_id", "bundle", "member", "content")
-    )
-    packed = write_archives(zip_bundles(members), f"{output}/archives")
-    packed = packed.select("page_id", F.col("member").alias("name"), "member", "size", "md5")
-    in_archive = F.size(F.collect_set("member").over(Window.partitionBy("page_id")))
-    report = (
-        drawn.join(downloads.select("file_url", "outcome"), "file_url")
-        .join(packed, ["page_id", "name"], "left")
-        .withColumns({"fetched": F.col("outcome") == "stored", "members": in_archive})
-        .select("page_id", "draw", "name", "file_url", "fetched", "size", "md5", "members")
-    )
     store = Store(pages.sparkSession, output)
-    store.replace("failed_downloads", failures(downloads))
-    report = store.replace("draws", report)
+    with spooled(fetch_urls(drawn, source)) as downloads:
+        members = (
+            drawn.select("page_id", F.col("name").alias("member"), "file_url")
+            .distinct()
+            .join(downloads, "file_url")
+            .withColumn("bundle", F.format_string("page-%d", "page_id"))
+            .select("page_id", "bundle", "member", "content")
+        )
+        packed = write_archives(zip_bundles(members), f"{output}/archives")
+        store.replace_all(draws=_describe(drawn, packed), failed_downloads=failures(downloads))
     store.commit()
-    return report
+    return store.read("draws")
 
 
 def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFrame:
@@ -120,6 +110,17 @@ def failures(downloads: DataFrame) -> DataFrame:
     return downloads.where(F.col("outcome") != "stored").drop("content")
 
 
+def _describe(drawn: DataFrame, packed: DataFrame) -> DataFrame:
+    """Each draw with its member. A page has only as many rows here as it has draws."""
+    found = packed.select("page_id", F.col("member").alias("name"), "member", "size", "md5")
+    in_archive = F.size(F.collect_set("member").over(Window.partitionBy("page_id")))
+    return (
+        drawn.join(found, ["page_id", "name"], "left")
+        .withColumns({"fetched": F.col("member").isNotNull(), "members": in_archive})
+        .select("page_id", "draw", "name", "file_url", "fetched", "size", "md5", "members")
+    )
+
+
 def _mirrored(spark: SparkSession, folder: str) -> DataFrame:
     """The ``digest``, ``path`` and ``attempts`` of the files that the mirror holds now."""
     parts = F.split(F.substring_index("path", "/", -1), "-")

@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
 from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
-from isotach.joins import join_on
 from isotach.operators import means
 from isotach.operators.heatmaps import SCALE_COLUMNS, heatmap_points
 from isotach.operators.nesting import cluster_by_location
-from isotach.operators.observations import readings, select_measures
+from isotach.operators.observations import select_measures
 from isotach.operators.rendering import render_maps
-from isotach.schema import LOCATION
+from isotach.schema import COORDINATES, LOCATION
 from isotach.sources.archives import parse_archives, read_archives
 from isotach.sources.files import read_folder, write_files
 from isotach.sources.series import read_series, write_series
 from isotach.sources.station_csv import flag_undated, parse_station_files, problems, records
 from isotach.sources.store import Store, publish
-from isotach.workspace import spool
+from isotach.workspace import cached, side_by_side, spooled
 
-KEPT_FIELDS = ["STATION", "DATE", "LATITUDE", "LONGITUDE"]
+KEPT_FIELDS = ["STATION", "DATE", *COORDINATES]
 POINT_COLUMNS = [*LOCATION, "x", "y", *SCALE_COLUMNS]
 
 
@@ -46,16 +45,15 @@ def analyse_observations(
     selected = select_measures(observations, patterns, keep=KEPT_FIELDS)
     raw = store.replace("readings", cluster_by_location(selected))
     undated = raw.where(~is_time("DATE")).withColumn("problem", F.lit("invalid_date"))
-    store.replace("quarantine", undated)
-    series = write_series(store, build_series(raw, measures))
-
-    counts = readings(raw).groupBy(*LOCATION).agg(F.count("*").alias("readings"))
-    values = means.series_means(series.withColumn("months", F.size("series").cast("long")))
-    values = join_on(counts, values, LOCATION, "left").fillna({"months": 0})
-    points = heatmap_points(means.unpivot_measures(values, measures)).select(
-        "measure", "title", *LOCATION, "readings", "months", "x", "y", *SCALE_COLUMNS
-    )
-    heatmap = store.replace("heatmap", points)
+
+    with cached(means.counted_series(raw, measures)) as locations:
+        series = locations.where(F.size("series") > 0).drop("readings")
+        store.replace_all(series=series, quarantine=undated)
+        values = means.series_means(locations.withColumn("months", F.size("series").cast("long")))
+        points = heatmap_points(means.unpivot_measures(values, measures)).select(
+            "measure", "title", *LOCATION, "readings", "months", "x", "y", *SCALE_COLUMNS
+        )
+        heatmap = store.replace("heatmap", points)
     store.commit()
     return heatmap
 
@@ -76,15 +74,20 @@ def analyse_archives(
     measures = resolve_measures(patterns)
     by = ["archive_name"]
     archives = read_archives(spark, landing, suffix)
-    parsed = spool(parse_archives(archives, KEPT_FIELDS + measures))
     store = Store(spark, output)
 
     def put(name: str, rows: DataFrame) -> DataFrame:
         return store.upsert(name, rows, by, remove=archives)
 
-    put("readings", cluster_by_location(records(parsed), by))
-    put("quarantine", problems(flag_undated(parsed)))
-    series = put("series", build_series(records(parsed), measures, by))
+    with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as parsed:
+        accepted = records(parsed)
+        series, *_ = side_by_side(
+            spark,
+            lambda: put("series", build_series(accepted, measures, by)),
+            # An archive's rows lie together already, so grouping them takes no shuffle.
+            lambda: put("readings", accepted.sortWithinPartitions(*by, *COORDINATES)),
+            lambda: put("quarantine", problems(flag_undated(parsed))),
+        )
     heatmap = put("heatmap", build_heatmap(series, by))
     store.commit()
     return heatmap
@@ -97,12 +100,14 @@ def collect_location_readings(
 
     Files with a wrong header go to the table ``quarantine``.
     """
-    parsed = _parse_folder(spark, folder, resolve_measures(patterns))
     store = Store(spark, output)
-    store.replace("quarantine", problems(parsed).select("file", "problem"))
-    stored = store.replace("readings", cluster_by_location(records(parsed)))
+    with spooled(_parse_folder(spark, folder, resolve_measures(patterns))) as parsed:
+        store.replace_all(
+            readings=cluster_by_location(records(parsed)),
+            quarantine=problems(parsed).select("file", "problem"),
+        )
     store.commit()
-    return stored
+    return store.read("readings")
 
 
 def store_monthly_series(
@@ -119,28 +124,28 @@ def store_monthly_series(
     :class:`RejectedInput` instead and nothing is stored.
     """
     measures = resolve_measures(patterns)
-    parsed = _parse_folder(spark, folder, measures)
-    faulty = problems(flag_undated(parsed))
-    if strict and (example := faulty.first()):
-        raise RejectedInput(f"{example.file}: {example.problem}")
     store = Store(spark, output)
-    store.replace("quarantine", faulty)
-    series = write_series(store, build_series(records(parsed), measures), format)
+    with spooled(_parse_folder(spark, folder, measures)) as parsed:
+        faulty = problems(flag_undated(parsed))
+        if strict and (example := faulty.first()):
+            raise RejectedInput(f"{example.file}: {example.problem}")
+        series, _ = side_by_side(
+            spark,
+            lambda: write_series(store, build_series(records(parsed), measures), format),
+            lambda: store.replace("quarantine", faulty),
+        )
     store.commit()
     return series
 
 
 def heatmap_from_series(spark: SparkSession, series_folder: str, output: str) -> DataFrame:
     """Store and return the ``heatmap`` of the series that an earlier job stored, by measure."""
-    store = Store(spark, output)
     points = build_heatmap(read_series(spark, series_folder))
-    heatmap = store.replace("heatmap", points, partition_by=["measure"])
-    store.commit()
-    return heatmap
+    return publish(points, output, "heatmap", partition_by=["measure"])
 
 
 def draw_maps(values: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Write one PNG per measure and ``by`` under ``output/images``; returns their index, ``maps``."""
+    """Write one PNG per measure and ``by`` under ``output/images``; returns the index ``maps``."""
     images = render_maps(values, by).withColumn("size", F.length("content").cast("long"))
     return publish(write_files(images, f"{output}/images").drop("refusal"), output, "maps")
 
@@ -159,6 +164,6 @@ def build_heatmap(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _parse_folder(spark: SparkSession, folder: str, measures: list[str]) -> DataFrame:
-    """Parse the files once, keeping only the few fields that the outputs need."""
+    """Parse the files, keeping only the few fields that the outputs need."""
     files = read_folder(spark, folder, ".csv").withColumnRenamed("path", "file")
-    return spool(parse_station_files(files, KEPT_FIELDS + measures))
+    return parse_station_files(files, KEPT_FIELDS + measures)

@@ -11,14 +11,13 @@ from isotach.joins import newest_rows
 from isotach.operators.deliveries import PAGE_ORDER
 from isotach.plans.acquisition import failures
 from isotach.plans.analysis import KEPT_FIELDS, build_heatmap, build_series
-from isotach.sources.archives import MAX_ARCHIVE_BYTES, pack_archives, read_archives, unpack_archives
+from isotach.sources import archives
 from isotach.sources.downloads import Source, fetch_urls
 from isotach.sources.files import write_files
 from isotach.sources.listings import listed_names, name_entries
-from isotach.sources.series import write_series
 from isotach.sources.station_csv import flag_undated, parse_station_files, problems, records
 from isotach.sources.store import Store
-from isotach.workspace import spool
+from isotach.workspace import side_by_side, spooled
 
 
 def backfill_year(
@@ -27,7 +26,7 @@ def backfill_year(
     output: str,
     year: int,
     patterns: Iterable[str] = DEFAULT_PATTERNS,
-    max_archive_bytes: int = MAX_ARCHIVE_BYTES,
+    max_archive_bytes: int = archives.MAX_ARCHIVE_BYTES,
 ) -> DataFrame:
     """Download all that the year's latest listings name, archive it, and analyse the archives.
 
@@ -48,26 +47,33 @@ def backfill_year(
 
 def _download(store: Store, pages: DataFrame, source: Source) -> None:
     latest = newest_rows(listed_names(pages), ["url"], PAGE_ORDER)
-    downloads = store.replace("downloads", fetch_urls(name_entries(latest), source))
-    store.replace("failed_downloads", failures(downloads))
+    store.replace("downloads", fetch_urls(name_entries(latest), source))
     store.commit()
 
 
 def _archive(store: Store, year: int, max_bytes: int) -> None:
     """Members are named after their URLs, because different sites use the same file names."""
-    fetched = store.read("downloads").where(F.col("outcome") == "stored")
+    downloads = store.read("downloads")
+    fetched = downloads.where(F.col("outcome") == "stored")
     files = fetched.select(escape_name("file_url").alias("member"), "content")
-    archives = pack_archives(files, [], max_bytes)
     path = F.concat(F.lit(f"{year}-"), "archive_name").alias("path")
-    write_files(archives.select(path, "content"), store.new_folder("archives"))
+    packed = archives.pack_archives(files, [], max_bytes).select(path, "content")
+    side_by_side(
+        store.spark,
+        lambda: write_files(packed, store.new_folder("archives")),
+        lambda: store.replace("failed_downloads", failures(downloads)),
+    )
     store.commit()
 
 
 def _analyse(store: Store, measures: list[str]) -> None:
-    members = unpack_archives(read_archives(store.spark, store.folders("archives")[0]))
-    parsed = spool(parse_station_files(members.drop("superseded"), KEPT_FIELDS + measures))
-    store.replace("quarantine", problems(flag_undated(parsed)))
-    series = write_series(store, build_series(records(parsed), measures))
-    store.replace("heatmap", build_heatmap(series))
+    [folder] = store.folders("archives")
+    members = archives.unpack_archives(archives.read_archives(store.spark, folder))
+    with spooled(parse_station_files(members.drop("superseded"), KEPT_FIELDS + measures)) as parsed:
+        store.replace_all(
+            series=build_series(records(parsed), measures),
+            quarantine=problems(flag_undated(parsed)),
+        )
+    store.replace("heatmap", build_heatmap(store.read("series")))
     store.notes["measures"] = measures
     store.commit()

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from isotach.functions.names import is_unsafe_name
 from isotach.operators.deliveries import newest_downloads
 from isotach.plans.acquisition import write_archives
-from isotach.sources.archives import MAX_ARCHIVE_BYTES, pack_archives, read_archives, unpack_archives
+from isotach.sources.archives import (
+    MAX_ARCHIVE_BYTES,
+    pack_archives,
+    read_archives,
+    unpack_archives,
+)
 from isotach.sources.files import fingerprints, list_files, load_files, write_files
 from isotach.sources.station_csv import parse_station_files, with_status
 from isotach.sources.store import Store, publish
@@ -52,10 +57,9 @@ def extract_archives(
         path[0].alias("archive_name"), F.get(path, 1).alias("name"), "size", "md5"
     )
     store = Store(spark, output)
-    store.replace("quarantine", refused.dropna(subset="problem"))
-    found = store.replace("extracted", found)
+    store.replace_all(extracted=found, quarantine=refused.dropna(subset="problem"))
     store.commit()
-    return found
+    return store.read("extracted")
 
 
 def load_station_files(files: DataFrame, output: str) -> DataFrame:

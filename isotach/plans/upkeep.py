@@ -22,11 +22,12 @@ def compact_reports(observations: DataFrame, output: str) -> DataFrame:
     no report go to the table ``quarantine``.
     """
     store = Store(observations.sparkSession, output)
-    store.replace("quarantine", unusable_rows(observations))
-    latest = latest_reports(observations, ["arrived_at", WIND_SPEED, TEMPERATURE])
-    reports = store.replace("reports", latest)
+    store.replace_all(
+        reports=latest_reports(observations, ["arrived_at", WIND_SPEED, TEMPERATURE]),
+        quarantine=unusable_rows(observations),
+    )
     store.commit()
-    return reports
+    return store.read("reports")
 
 
 def create_report_table(observations: DataFrame, output: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.operators import deliveries
 from isotach.plans import analysis, loading
-from isotach.queries.staging import land_archives, with_table_names
+from isotach.queries.staging import as_zip_files, staged, with_table_names
 from isotach.sources import archives
 from isotach.sources.files import fingerprints
 from isotach.sources.tables import load_for_parsing, load_table
@@ -29,22 +29,22 @@ def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def redelivered_members(spark: SparkSession, tables: str) -> DataFrame:
-    """Station files delivered unchanged in several archives, which one analysis would count twice."""
+    """Station files delivered unchanged in several archives, which could be counted twice."""
     return deliveries.redelivered_members(_archives(spark, tables))
 
 
 def extract_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every safe member of every readable archive, extracted as a file."""
-    landing = land_archives(_archives(spark, tables))
     output = output or new_folder(spark, "extracted")
-    return with_table_names(loading.extract_archives(spark, landing, output, suffix=""))
+    with staged(as_zip_files(load_table(spark, tables, "zip_archives"))) as landing:
+        return with_table_names(loading.extract_archives(spark, landing, output, suffix=""))
 
 
 def analyse_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The daily analysis: readings, monthly series and a wind heatmap for each archive alone."""
-    landing = land_archives(_archives(spark, tables))
     output = output or new_folder(spark, "analysis")
-    heatmaps = analysis.analyse_archives(spark, landing, output, suffix="")
+    with staged(as_zip_files(load_table(spark, tables, "zip_archives"))) as landing:
+        heatmaps = analysis.analyse_archives(spark, landing, output, suffix="")
     return with_table_names(heatmaps.drop("measure"))
 
 

@@ -105,7 +105,7 @@ GROUP BY ALL
 
 
 def weather_type_frequencies(spark: SparkSession, tables: str) -> DataFrame:
-    """Hours and days of rain, snow, fog and other weather, decoded from the present-weather text."""
+    """Hours and days of rain, snow, fog and other weather, from the present-weather codes."""
     return sky.weather_type_frequencies(load_observations(spark, tables))
 
 

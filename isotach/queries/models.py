@@ -28,7 +28,7 @@ def clipped_wind_means(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weibull_wind_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """A Weibull distribution of each location's wind, the usual basis for judging wind resources."""
+    """A Weibull distribution of each location's wind, the usual way to judge wind resources."""
     return fit_weibull(wind_tally(load_observations(spark, tables)))
 
 
@@ -43,7 +43,7 @@ def network_month_effects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def series_breakpoints(spark: SparkSession, tables: str) -> DataFrame:
-    """Shifts in each station's monthly temperatures against its neighbours, and the adjusted series."""
+    """Each station's monthly temperatures, adjusted for shifts that its neighbours don't share."""
     return homogenise_series(load_observations(spark, tables))
 
 
@@ -51,8 +51,7 @@ def anomaly_patterns(spark: SparkSession, tables: str, output: str | None = None
     """Monthly anomaly maps completed from their leading patterns, which are stored with them."""
     patterns = fit_patterns(monthly_anomalies(load_observations(spark, tables)))
     store = Store(spark, output or new_folder(spark, "patterns"))
-    for name, table in patterns._asdict().items():
-        store.replace(name, table)
+    store.replace_all(**patterns._asdict())
     store.commit()
     return store.read("maps")
 

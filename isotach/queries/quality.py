@@ -97,7 +97,8 @@ def monthly_completeness(spark: SparkSession, tables: str) -> DataFrame:
 MONTHLY_COMPLETENESS_SQL = f"""{OBSERVATIONS},
 spans AS (
     SELECT lat, lon,
-           unnest(generate_series(date_trunc('month', min(day)), max(day), INTERVAL 1 MONTH)) AS first
+           unnest(generate_series(date_trunc('month', min(day)), max(day), INTERVAL 1 MONTH))
+               AS first
     FROM dated GROUP BY lat, lon
 )
 SELECT s.lat, s.lon, strftime(first, '%Y-%m') AS month, count(day) AS reports,

@@ -75,9 +75,10 @@ TO_POINT_SQL = f"{OBSERVATIONS} SELECT DISTINCT lat, lon, x, y FROM typed"
 def measure_label(spark: SparkSession, tables: str) -> DataFrame:
     """The maps on offer: each hourly measure's label and title, and how many numbers it has."""
     rows = observations.drop_header_rows(load_observations(spark, tables))
-    counts = rows.agg(*[F.count_if(numbers.is_number(name)).alias(name) for name in HOURLY_MEASURES])
+    counts = [F.count_if(numbers.is_number(name)).alias(name) for name in HOURLY_MEASURES]
     label = measures.measure_label("field")
-    return counts.unpivot([], HOURLY_MEASURES, "field", "numbers").select(
+    fields = rows.agg(*counts).unpivot([], HOURLY_MEASURES, "field", "numbers")
+    return fields.select(
         "field", label.alias("measure"), measures.heatmap_title(label).alias("title"), "numbers"
     )
 
@@ -90,7 +91,11 @@ FROM texts GROUP BY ALL
 
 def locate_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Every row as typed wind readings with its location, month and point."""
-    names = {WIND_DIRECTION: "wind_direction", WIND_GUST: "wind_gust_speed", WIND_SPEED: "wind_speed"}
+    names = {
+        WIND_DIRECTION: "wind_direction",
+        WIND_GUST: "wind_gust_speed",
+        WIND_SPEED: "wind_speed",
+    }
     located = observations.locate_readings(
         load_observations(spark, tables), measures.resolve_measures(["wind"])
     )

@@ -1,27 +1,34 @@
 """Tables of files written out unchanged as folders, for the jobs that read a folder."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.names import escape_name, unescape_name
 from isotach.sources.files import write_files
-from isotach.workspace import new_folder
+from isotach.workspace import scratch_folder
 
 
-def export_station_files(files: DataFrame, folder: str | None = None) -> str:
-    """Write each download as a CSV file of its own, and return the folder."""
-    folder = folder or new_folder(files.sparkSession, "station-files")
-    write_files(files.select(F.format_string("%d.csv", "file_id").alias("path"), "content"), folder)
-    return folder
+def as_csv_files(downloads: DataFrame) -> DataFrame:
+    """Each download as a file of its own, named after its id."""
+    return downloads.select(F.format_string("%d.csv", "file_id").alias("path"), "content")
 
 
-def land_archives(archives: DataFrame, folder: str | None = None) -> str:
-    """Write each archive under its name, escaped if no file can have it, and return the folder."""
-    folder = folder or new_folder(archives.sparkSession, "landing")
-    write_files(archives.select(escape_name("archive_name").alias("path"), "content"), folder)
-    return folder
+def as_zip_files(archives: DataFrame) -> DataFrame:
+    """Each archive as a file under its name, escaped if no file can have it."""
+    return archives.select(escape_name("archive_name").alias("path"), "content")
 
 
 def with_table_names(rows: DataFrame) -> DataFrame:
-    """Turn the file names given by :func:`land_archives` back into the table's names."""
+    """Turn the file names given by :func:`as_zip_files` back into the table's names."""
     return rows.withColumn("archive_name", unescape_name("archive_name"))
+
+
+@contextlib.contextmanager
+def staged(files: DataFrame) -> Iterator[str]:
+    """A shared folder that holds the files for as long as the block lasts."""
+    with scratch_folder(files.sparkSession, "staged") as folder:
+        write_files(files, folder)
+        yield folder

@@ -10,17 +10,19 @@ from isotach.operators.observations import readings
 from isotach.operators.reports import report_identity
 from isotach.plans import analysis, upkeep
 from isotach.plans.loading import load_station_files
-from isotach.queries.staging import export_station_files
+from isotach.queries.staging import as_csv_files, staged
 from isotach.schema import FIELDS, LOCATION, WIND_SPEED
-from isotach.sources.files import fingerprints, read_folder
+from isotach.sources import files
 from isotach.sources.station_csv import audit_station_files
-from isotach.sources.tables import load_for_parsing, load_observations
+from isotach.sources.tables import load_for_parsing, load_observations, load_table
 from isotach.workspace import new_folder
 
 
 def write_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every download written to a folder as a file, and described as it is read back."""
-    return fingerprints(read_folder(spark, export_station_files(_files(spark, tables), output)))
+    folder = f"{output or new_folder(spark, 'export')}/files"
+    files.write_files(_csv_files(spark, tables), folder)
+    return files.fingerprints(files.read_folder(spark, folder))
 
 
 def station_file_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,8 +32,8 @@ def station_file_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_observations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The files loaded into a table of 125 fields; shows the main ones and how many are filled."""
-    files = _files(spark, tables).select("file_id", "content")
-    return load_station_files(files, output or new_folder(spark, "loaded")).select(
+    downloads = _files(spark, tables).select("file_id", "content")
+    return load_station_files(downloads, output or new_folder(spark, "loaded")).select(
         "file_id",
         F.col("STATION").alias("station"),
         F.col("DATE").alias("date_text"),
@@ -53,8 +55,9 @@ def collect_location_readings(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Every raw wind reading of a folder of files, stored by location; shows each text's count."""
-    folder = export_station_files(_files(spark, tables))
-    stored = analysis.collect_location_readings(spark, folder, output or new_folder(spark, "raw"))
+    output = output or new_folder(spark, "readings")
+    with staged(_csv_files(spark, tables)) as folder:
+        stored = analysis.collect_location_readings(spark, folder, output)
     tally = (
         readings(stored, reading=WIND_SPEED)
         .groupBy(*LOCATION, "reading")
@@ -66,8 +69,8 @@ def collect_location_readings(
 
 def store_monthly_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each location's monthly mean winds from a folder of files, stored as JSON lines."""
-    folder = export_station_files(_files(spark, tables))
-    series = analysis.store_monthly_series(spark, folder, output or new_folder(spark, "series"))
+    with staged(_csv_files(spark, tables)) as folder:
+        series = analysis.store_monthly_series(spark, folder, output or new_folder(spark, "series"))
     return series_months(series).withColumnRenamed(WIND_SPEED, "mean_wind")
 
 
@@ -84,3 +87,7 @@ def merge_downloaded_reports(
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
     return load_for_parsing(spark, tables, "station_files")
+
+
+def _csv_files(spark: SparkSession, tables: str) -> DataFrame:
+    return as_csv_files(load_table(spark, tables, "station_files"))

@@ -10,8 +10,9 @@ from isotach.functions.clock import to_seconds
 from isotach.operators.heatmaps import SCALE_COLUMNS
 from isotach.plans.analysis import KEPT_FIELDS
 from isotach.queries.sql_fragments import OBSERVATIONS
-from isotach.queries.staging import land_archives, with_table_names
+from isotach.queries.staging import as_zip_files, with_table_names
 from isotach.schema import LOCATION, TEMPERATURE, WIND_SPEED
+from isotach.sources.files import write_files
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table
 from isotach.streaming import deliveries, observations
@@ -22,14 +23,15 @@ STREAMED_FIELDS = [*KEPT_FIELDS, "REPORT_TYPE", WIND_SPEED, TEMPERATURE, "arrive
 
 
 def ingest_arrivals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each archive's records appended once, as archives land in two waves with a restart between."""
+    """Each archive's records appended once, from two waves of arrivals with a restart between."""
     output = output or new_folder(spark, "ingested")
-    landing = new_folder(spark, "landing")
     archives = load_table(spark, tables, "zip_archives")
     arrival = to_seconds("arrived_at")
     halfway = archives.agg((F.min(arrival) + F.max(arrival)) / 2).first()[0]
+    # The stream remembers archives by path, so a resumed run must find them in the same folder.
+    landing = f"{output}/landing"
     for wave in (arrival <= halfway, arrival > halfway):
-        land_archives(archives.where(wave), landing)
+        write_files(as_zip_files(archives.where(wave)), landing)
         deliveries.ingest_arrivals(spark, landing, output, suffix="").awaitTermination()
     return with_table_names(deliveries.read_ingested(spark, output)).select(
         "archive_name",

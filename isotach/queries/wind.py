@@ -26,7 +26,7 @@ WINDOW w AS (PARTITION BY month ORDER BY round(mean, 6) DESC, lat, lon) QUALIFY
 
 
 def period_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Wind by location, by year, by both and overall, with months weighing the same as on the map."""
+    """Wind by location, by year, by both and overall, with months weighing the same."""
     return means.period_rollup(load_observations(spark, tables))
 
 
@@ -102,7 +102,7 @@ classed AS (
     SELECT lat, lon, {number(WIND_DIRECTION)} AS direction,
            CASE WHEN wind = 0 THEN 'CALM'
                 WHEN direction BETWEEN 0 AND 360
-                THEN ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][round(direction / 45)::INT + 1]
+                THEN string_split('N NE E SE S SW W NW N', ' ')[round(direction / 45)::INT + 1]
                 ELSE 'UNKNOWN' END AS sector,
            list_max([b FOR b IN [0, 5, 10, 20, 30] IF b <= wind]) AS band
     FROM typed WHERE wind >= 0

@@ -68,6 +68,7 @@ WIND_GUST = "HourlyWindGustSpeed"
 WIND_SPEED = "HourlyWindSpeed"
 
 # A location is the exact text of its coordinates, nulls included: 10.5 and 10.50 differ.
+COORDINATES = ["LATITUDE", "LONGITUDE"]
 LOCATION = ["lat", "lon"]
 
 

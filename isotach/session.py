@@ -27,6 +27,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # A few megabytes of these tables are already worth splitting over the cores.
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -21,10 +21,12 @@ LISTING_SCHEMA = "path string, size bigint"
 DRAFT_PREFIX = ".draft-"
 # Errors that say the file system cannot hold a name, as opposed to being unwell.
 NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+# Left alone, a file stream ignores files a week older than the newest that it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 class RefusedName(ValueError):
-    """A path would escape its folder (``unsafe_name``) or cannot be a file (``impossible_name``)."""
+    """A path escapes its folder (``unsafe_name``) or cannot be a file (``impossible_name``)."""
 
 
 class SharedFolder:
@@ -146,7 +148,9 @@ def watch_folder(
 ) -> DataFrame:
     """A stream of the non-empty files that arrive in a folder, each name once."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter=f"*{suffix}", maxFilesPerTrigger=files_per_batch)
+    reader = reader.options(
+        pathGlobFilter=f"*{suffix}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
     return _relative(reader.load(folder))
 
 

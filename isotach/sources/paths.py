@@ -1,6 +1,8 @@
 """Small bookkeeping files, on any file system that the session is set up to reach."""
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,18 @@ def create_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove that folder after the block."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

@@ -11,6 +11,7 @@ replaces results without deleting anything::
 One job at a time may write to a folder.
 """
 
+import functools
 import json
 import uuid
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotach.sources import paths
+from isotach.workspace import side_by_side
 
 # Upserts are stored as sets of changes and applied on reading; this many are folded into the table.
 MAX_CHANGE_SETS = 16
@@ -66,7 +68,7 @@ class Store:
     def read(self, name: str, keys: Column | None = None) -> DataFrame:
         """The current rows of a table, scanned with the schema declared when it was written.
 
-        ``keys`` is a condition on the upsert key, which is pushed into the scans of the changes too.
+        ``keys`` is a condition on the upsert key, which reaches the scans of the changes too.
         """
         if name not in self:
             raise KeyError(f"no finished table {name!r} in {self.root}")
@@ -87,6 +89,11 @@ class Store:
         self._entries[name] = _Entry([folder], rows.schema.jsonValue(), format)
         return self.read(name)
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """:meth:`replace` several tables, writing them at the same time."""
+        writes = [functools.partial(self.replace, name, rows) for name, rows in tables.items()]
+        side_by_side(self.spark, *writes)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that only ever grows."""
         entry = self._entries.setdefault(name, _Entry([], rows.schema.jsonValue()))
@@ -96,7 +103,7 @@ class Store:
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
     ) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with their keys, and return them as stored.
+        """Let ``rows`` take the place of all stored rows with their keys; return them as stored.
 
         Keys found in ``remove`` but not in ``rows`` vanish. Only the changes are written.
         """

@@ -10,13 +10,13 @@ from isotach.operators.heatmaps import heatmap_points
 from isotach.operators.means import location_means, unpivot_measures
 from isotach.operators.observations import dated_readings
 from isotach.plans.upkeep import apply_downloads
-from isotach.schema import FIELDS, LOCATION, WIND_SPEED, text_schema
+from isotach.schema import COORDINATES, FIELDS, LOCATION, WIND_SPEED, text_schema
 from isotach.sources.archives import parse_archives
 from isotach.sources.files import watch_folder
 from isotach.sources.station_csv import flag_undated, problems, records, with_status
 from isotach.sources.store import Store
 from isotach.streaming.runner import commit_batches, triggered
-from isotach.workspace import spool
+from isotach.workspace import side_by_side, spooled
 
 MEMBER_MONTH = ["member", "month"]
 ARRIVAL_ORDER = ["arrived_at", "archive_name"]
@@ -59,13 +59,15 @@ def keep_current_downloads(
 
 
 def _update_heatmap(store: Store, archives: DataFrame) -> None:
-    parsed = spool(parse_archives(archives, ["DATE", "LATITUDE", "LONGITUDE", WIND_SPEED]))
-    store.append("quarantine", problems(flag_undated(parsed)))
-    offered = newest_rows(_member_sums(records(parsed)), MEMBER_MONTH, ARRIVAL_ORDER)
-    if "sums" in store:
-        offered = newer_than(offered, store.read("sums"), MEMBER_MONTH, ARRIVAL_ORDER)
-    store.upsert("sums", offered, MEMBER_MONTH)
-
+    with spooled(parse_archives(archives, ["DATE", *COORDINATES, WIND_SPEED])) as parsed:
+        offered = newest_rows(_member_sums(records(parsed)), MEMBER_MONTH, ARRIVAL_ORDER)
+        if "sums" in store:
+            offered = newer_than(offered, store.read("sums"), MEMBER_MONTH, ARRIVAL_ORDER)
+        side_by_side(
+            store.spark,
+            lambda: store.upsert("sums", offered, MEMBER_MONTH),
+            lambda: store.append("quarantine", problems(flag_undated(parsed))),
+        )
     monthly = (
         store.read("sums")
         .select("month", F.inline("sums"))

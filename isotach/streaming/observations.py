@@ -53,7 +53,7 @@ def keep_distinct_reports(
 
 
 def keep_wind_windows(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """``windows``: wind over six hours from every third hour, with an ``alert`` if it stays strong."""
+    """``windows``: six hours of wind from each third hour, with an ``alert`` if all is strong."""
     return commit_batches(stream, output, _merge_windows, every)
 
 

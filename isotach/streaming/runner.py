@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from isotach.sources.files import ANY_FILE_AGE
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table, table_path
 from isotach.workspace import task_count
@@ -55,10 +57,21 @@ def on_days_of(batch: DataFrame) -> Column:
     return F.col("day").isin(days) if len(days) <= MAX_LISTED_DAYS else F.lit(True)
 
 
+def watch_table(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+) -> DataFrame:
+    """A stream of the Parquet files that are in a folder or arrive there later."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
+
+
 def replay_table(
     spark: SparkSession, tables: str, name: str, output: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """A stored table as a stream of at least two batches, to backfill the job that writes ``output``.
+    """A stored table as a stream of two or more batches, to backfill the job writing ``output``.
 
     A table of several files is streamed where it lies. A single file is cut into pieces, once, and
     these are kept in ``output`` so that a resumed job meets the same ones.
@@ -74,6 +87,4 @@ def replay_table(
         [folder] = pieces.folders(name)
         rows = spark.read.schema(rows.schema).parquet(folder)
     per_batch = min(math.ceil(len(rows.inputFiles()) / 2), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-    # Left alone, the source ignores files a week older than the newest that it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return watch_table(spark, folder, rows.schema, per_batch)

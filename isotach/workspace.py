@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from isotach.sources.paths import temporary_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,6 +40,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> contextlib.AbstractContextManager[str]:
+    """A new folder in the shared one that lasts as long as a ``with`` block."""
+    return temporary_folder(spark, shared_folder(spark), purpose)
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Let the outputs written inside the block share one computation of ``rows``."""
@@ -56,9 +63,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: compact, prunable and of a size Spark can see."""
-    folder = new_folder(rows.sparkSession, "spool")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _through_parquet(rows, new_folder(rows.sparkSession, "spool"))
+
+
+@contextlib.contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`spool` for the outputs written inside the block, which leaves nothing behind."""
+    with scratch_folder(rows.sparkSession, "spool") as folder:
+        yield _through_parquet(rows, f"{folder}/rows")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -74,3 +86,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost the size of its input does not show."""
     return spark.sparkContext.defaultParallelism
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
