@@ -1,19 +1,18 @@
 """Getting station files: the daily random draw, and a mirror of everything listed."""
 
-import hashlib
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.names import NOAA_BASE_URL, source_url
-from isotach.joins import top_rows
+from isotach.joins import newest_rows
 from isotach.operators.sampling import draw_from_pages
 from isotach.sources.archives import unpack_archives, zip_bundles
 from isotach.sources.downloads import OK, Source, fetch_urls
-from isotach.sources.files import SharedFolder, fingerprints, list_files, load_files, write_files
+from isotach.sources.files import fingerprints, load_files, write_files
 from isotach.sources.listings import listed_names, listing_entries
+from isotach.sources.mirror import Mirror, mirrored_files, with_digest
 from isotach.sources.store import Store, publish
 from isotach.workspace import checkpoint, spool, spooled
 
@@ -74,29 +73,21 @@ def acquire_station_archives(
 def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFrame:
     """Download every listed URL to a file under ``output/files``, and return the stored ``log``.
 
-    A file's name holds its URL's digest and the attempts it took. So the folder alone tells a
-    resumed run what is done, even if the earlier run never got to write its log.
+    URLs that have their file already are not requested again, so a stopped run can be resumed.
+    The log describes each file as it was read back, and each failure by its last answer.
     """
     spark = pages.sparkSession
     folder = f"{output}/files"
-    shared = SharedFolder(spark, folder)
+    urls = checkpoint(with_digest(listing_entries(pages).select("file_url").distinct()))
+    missing = urls.join(mirrored_files(spark, folder), "digest", "left_anti")
+    failed = checkpoint(failures(fetch_urls(missing, source, Mirror(spark, folder))))
 
-    def save(url: str, attempts: int, body: bytes) -> None:
-        digest = hashlib.sha256(url.encode()).hexdigest()
-        readable = re.sub(r"[^A-Za-z0-9.]", "_", url.rsplit("/", 1)[-1])[-100:]
-        shared.write(f"{digest[:2]}/{digest}-{attempts}-{readable}", body)
-
-    urls = listing_entries(pages).select("file_url").distinct()
-    urls = checkpoint(urls.withColumn("digest", F.sha2("file_url", 256)))
-    missing = urls.join(_mirrored(spark, folder), "digest", "left_anti")
-    failed = checkpoint(failures(fetch_urls(missing, source, save)))
-
-    present = fingerprints(load_files(_mirrored(spark, folder), folder))
+    present = fingerprints(load_files(mirrored_files(spark, folder), folder))
     stored = urls.join(present, "digest").drop("digest", "path")
     stored = stored.withColumns({"status": F.lit(OK), "outcome": F.lit("stored")})
-    # A task that was run twice may have stored a file once and failed on it once.
-    log = top_rows(failed.unionByName(stored, True), ["file_url"], [F.desc("size")])
-    return publish(log.drop("rank"), output, "log")
+    # Two copies of a task that ran at once may have stored a file in one and failed in the other.
+    outcomes = failed.unionByName(stored, allowMissingColumns=True)
+    return publish(newest_rows(outcomes, ["file_url"], ["size"]), output, "log")
 
 
 def write_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -119,10 +110,3 @@ def _describe(drawn: DataFrame, packed: DataFrame) -> DataFrame:
         .withColumns({"fetched": F.col("member").isNotNull(), "members": in_archive})
         .select("page_id", "draw", "name", "file_url", "fetched", "size", "md5", "members")
     )
-
-
-def _mirrored(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``digest``, ``path`` and ``attempts`` of the files that the mirror holds now."""
-    parts = F.split(F.substring_index("path", "/", -1), "-")
-    attempts = F.get(parts, 1).try_cast("int").alias("attempts")
-    return list_files(spark, folder).select(parts[0].alias("digest"), "path", attempts)

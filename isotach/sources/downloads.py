@@ -19,8 +19,16 @@ ANSWER = "attempts int, status int, content binary"
 
 # Takes a URL and a timeout in seconds; gives the status and the body, both None without an answer.
 Transport = Callable[[str, float], tuple[int | None, bytes | None]]
-# Takes a URL, the attempts it needed and its body.
-Sink = Callable[[str, int, bytes], None]
+
+
+class Sink(Protocol):
+    """Where tasks put each body as soon as it is in."""
+
+    def store(self, url: str, attempts: int, body: bytes) -> None:
+        """Keep a body, with the number of attempts that it took."""
+
+    def holds(self, url: str, attempts: int) -> bool:
+        """Whether :meth:`store` has finished for these arguments."""
 
 
 class Source(Protocol):
@@ -75,11 +83,19 @@ class HttpSource:
 
     def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
         def download(rows: Rows) -> Rows:
-            return _hand_over(map(self._download, rows), sink)
+            for row in rows:
+                yield self._held(row, sink) or _hand_over(self._download(row), sink)
 
         spread = urls.repartition(self.concurrency, "file_url")
         return map_files(spread, download, ["file_url"], ANSWER)
 
+    def _held(self, row: dict, sink: Sink | None) -> dict | None:
+        """A task that has to run again does not ask for what it stored the first time."""
+        for attempt in range(1, self.max_attempts + 1):
+            if sink and sink.holds(row["file_url"], attempt):
+                return {**row, "attempts": attempt, "status": OK}
+        return None
+
     def _download(self, row: dict) -> dict:
         for attempt in range(1, self.max_attempts + 1):
             if attempt > 1:
@@ -116,13 +132,14 @@ class RecordedSource:
         asked = urls.join(deciding, "file_url", "left").fillna({"attempts": self.max_attempts})
         bodies = self.responses.withColumnsRenamed({"url": "file_url", "body": "content"})
         answers = asked.join(bodies, ["file_url", "response_id"], "left").drop("response_id")
-        if sink is None:
-            return answers
-        return map_files(answers, lambda rows: _hand_over(rows, sink), ["file_url"], ANSWER)
+
+        def hand_over(rows: Rows) -> Rows:
+            return (_hand_over(row, sink) for row in rows)
+
+        return map_files(answers, hand_over, ["file_url"], ANSWER) if sink else answers
 
 
-def _hand_over(answers: Rows, sink: Sink | None) -> Rows:
-    for row in answers:
-        if sink and row["status"] == OK:
-            sink(row["file_url"], row["attempts"], row.pop("content") or b"")
-        yield row
+def _hand_over(answer: dict, sink: Sink | None) -> dict:
+    if sink and answer["status"] == OK:
+        sink.store(answer["file_url"], answer["attempts"], answer.pop("content") or b"")
+    return answer

@@ -17,6 +17,7 @@ from isotach.workspace import checkpoint, task_count
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_SCHEMA = "path string, size bigint"
+BYTES_PER_TASK = 64 << 20
 # Files being written carry this prefix, which hides them from every reader.
 DRAFT_PREFIX = ".draft-"
 # Errors that say the file system cannot hold a name, as opposed to being unwell.
@@ -39,6 +40,11 @@ class SharedFolder:
     def _opened(self) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.FileSystem.from_uri(self.uri)
 
+    def has(self, path: str) -> bool:
+        """Whether a finished file is there."""
+        filesystem, root = self._opened
+        return filesystem.get_file_info(f"{root}/{path}").is_file
+
     def read(self, path: str) -> bytes:
         """The content of a file."""
         filesystem, root = self._opened
@@ -130,28 +136,33 @@ def load_files(listed: DataFrame, folder: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The visible files at the top of a folder whose names end in ``suffix``.
 
-    Spark's file scan passes over empty files. They are added from a listing, so that a delivery
-    of zero bytes is reported like any other faulty one.
+    Spark's file scan gives tiny files a task for every few dozen, and passes over empty ones. A
+    listing makes up for both, so that a delivery of zero bytes is reported like any faulty one.
     """
+    path, size = F.col("path"), F.col("size")
+    listed = _top_level(spark, SharedFolder(spark, folder))
+    listed = listed.where(path.endswith(suffix) & ~path.rlike(r"\A[._]"))
+    total_bytes, empty_files = listed.agg(F.sum(size), F.count_if(size == 0)).first()
+
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    path = F.col("path")
-    empty = (
-        _top_level(spark, SharedFolder(spark, folder))
-        .where((F.col("size") == 0) & path.endswith(suffix) & ~path.rlike(r"\A[._]"))
-        .select(path, F.lit(b"").alias("content"))
-    )
-    return _relative(scan).unionByName(empty)
+    files = _relative(scan).coalesce(max(task_count(spark), (total_bytes or 0) // BYTES_PER_TASK))
+    if empty_files:
+        return files.unionByName(listed.where(size == 0).select(path, F.lit(b"").alias("content")))
+    return files
 
 
 def watch_folder(
     spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int = 10_000
 ) -> DataFrame:
-    """A stream of the non-empty files that arrive in a folder, each name once."""
+    """A stream of the non-empty files that arrive in a folder, each name once.
+
+    A batch is bounded, and gets one task per core so that it writes no more files than that.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(
         pathGlobFilter=f"*{suffix}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    return _relative(reader.load(folder))
+    return _relative(reader.load(folder)).coalesce(task_count(spark))
 
 
 def fingerprints(files: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def site(log: Path, stop_after: int | None = None) -> HttpSource:
 def test_listing_markup_and_trim(spark):
     html = listing('<td title="a > b"><img alt=\'>\'>A.csv</td>', "<tdx>no</tdx><td>B.csv</td>")
     page = spark.createDataFrame([(SITE, html)], "url string, html string")
-    assert_same_rows(listings.listing_entries(page).select("pos", "name"), enumerate(["A.csv", "B.csv"]))
+    entries = listings.listing_entries(page).select("pos", "name")
+    assert_same_rows(entries, enumerate(["A.csv", "B.csv"]))
     assert listings.listed_names(page, 0, 0).first().names == ["Parent", "A.csv", "B.csv", "Footer"]
 
 
@@ -70,7 +71,8 @@ def test_each_url_is_asked_once_and_retried_once(spark, tmp_path):
 def test_the_real_transport_on_file_urls(spark, tmp_path):
     (tmp_path / "é 1.csv").write_bytes(b"data")
     urls = [(f"{tmp_path.as_uri()}/{name}",) for name in ("é 1.csv", "missing")] + [("no url",)]
-    fetched = fetch_urls(spark.createDataFrame(urls, "file_url string"), HttpSource(2, retry_delay=0))
+    source = HttpSource(2, retry_delay=0)
+    fetched = fetch_urls(spark.createDataFrame(urls, "file_url string"), source)
     assert_same_rows(fetched.select("status", "content"), [(200, b"data"), *[(None, None)] * 2])
 
 
@@ -88,7 +90,8 @@ def test_manifest_draws_are_uniform_independent_and_repeatable(spark):
 
     def draw(ordered, seed):
         manifest = spark.createDataFrame(ordered, "data_year int, file_url string")
-        return [row.file_url for row in sorted(sampling.sample_files(manifest, 4000, seed).collect())]
+        draws = sampling.sample_files(manifest, 4000, seed)
+        return [row.file_url for row in sorted(draws.collect())]
 
     drawn = draw(rows, 1)
     assert drawn == draw(rows[::-1], 1) != draw(rows, 2)
@@ -128,6 +131,8 @@ def test_a_stopped_mirror_resumes_without_asking_again(spark, tmp_path, output):
     resumed = acquisition.mirror_listed_files(listed, site(tmp_path / "resumed"), output)
     before, after = (set((tmp_path / log).read_text().split()) for log in ("stopped", "resumed"))
     assert len(before) == 4 and after == set(names) - before
+    asked = Counter((tmp_path / "stopped").read_text().split())
+    assert asked == {name: 1 + name.startswith("flaky") for name in before}
 
     unbroken = acquisition.mirror_listed_files(listed, site(tmp_path / "whole"), f"{output}2")
     assert_same_rows(resumed, unbroken)
