@@ -9,22 +9,25 @@ from isotach.models.month_matrix import MonthMatrix
 from isotach.operators.means import measured_months
 from isotach.schema import LOCATION, WIND_SPEED
 
+# Iteration ends once the equations are off by no more than this share.
+TOLERANCE = 1e-11
+
 
 def fit_month_effects(observations: DataFrame) -> DataFrame:
     """The least-squares fit of mean wind as ``location_level`` plus ``month_effect``.
 
-    A location's best level is its mean residual. Substituting that leaves one equation per month,
-    which a single pass sums up, so the fit is exact and needs no iteration. The effects of months
-    that are connected through shared locations sum to zero.
+    A location's best level is its mean residual. Substituting that leaves one equation per month.
+    A single pass sums those up, unless the record is so long that they have to be solved by
+    iteration. The effects of months that are connected through shared locations sum to zero.
     """
     monthly = measured_months(observations, WIND_SPEED).withColumnRenamed("mean", "value")
     matrix = MonthMatrix(monthly)
-    solution = _solve(matrix.total(_equations))
+    solution = _solve(matrix.total(_equations)) if matrix.is_narrow else _iterate(matrix)
     effects = observations.sparkSession.createDataFrame(
         pa.table({"month": pa.array(matrix.months, pa.string()), "month_effect": solution})
     )
     level = F.avg(F.col("value") - F.col("month_effect")).over(Window.partitionBy(*LOCATION))
-    # The matrix has checked the number of months.
+    # One row per month, and a four-digit year allows fewer than 120,000 of those.
     fitted = matrix.rows.select(*LOCATION, F.inline("entries")).join(F.broadcast(effects), "month")
     return fitted.select(
         *LOCATION,
@@ -35,13 +38,17 @@ def fit_month_effects(observations: DataFrame) -> DataFrame:
     )
 
 
+def _departures(block: np.ndarray) -> np.ndarray:
+    """Per month, the sum of the locations' departures from their own means."""
+    return np.nansum(block - np.nanmean(block, axis=1, keepdims=True), axis=0)
+
+
 def _equations(block: np.ndarray) -> np.ndarray:
     """These locations' share of the month equations; the last column is the right-hand side."""
     present = (~np.isnan(block)).astype(float)
     months = present.sum(axis=1, keepdims=True)
-    centred = block - np.nansum(block, axis=1, keepdims=True) / months
     coupling = np.diag(present.sum(axis=0)) - (present / months).T @ present
-    return np.column_stack([coupling, np.nansum(centred, axis=0)])
+    return np.column_stack([coupling, _departures(block)])
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:
@@ -51,3 +58,20 @@ def _solve(equations: np.ndarray) -> np.ndarray:
     for _ in range(len(coupling).bit_length()):
         connected = np.sign(connected @ connected)
     return np.linalg.solve(coupling + connected, targets)
+
+
+def _iterate(matrix: MonthMatrix) -> np.ndarray:
+    """Conjugate gradients, one pass per step. No step changes the sum of a connected set."""
+
+    def response(effects: np.ndarray) -> np.ndarray:
+        return matrix.total(lambda block: _departures(np.where(np.isnan(block), np.nan, effects)))
+
+    residual = direction = matrix.total(_departures)
+    effects = np.zeros_like(residual)
+    small_enough = TOLERANCE**2 * max(residual @ residual, 1.0)
+    while (error := residual @ residual) > small_enough:
+        change = response(direction)
+        step = error / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        direction = residual + (residual @ residual) / error * direction
+    return effects

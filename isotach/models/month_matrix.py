@@ -1,7 +1,7 @@
 """The matrix of locations by months, with gaps: as tall as the network, as wide as the calendar.
 
-Its rows stay distributed. Only sums over all of them, of the size of months by months at most,
-are collected.
+Its rows stay distributed. Only sums over all of them are collected: a few numbers per month, of
+which four-digit years allow fewer than 120,000, or months by months where the matrix is narrow.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,8 +16,10 @@ from isotach.arrays import from_matrix
 from isotach.schema import LOCATION
 from isotach.workspace import checkpoint
 
-# Three centuries. A square matrix of that many months takes about 100 MB.
-MAX_MONTHS = 3600
+# A century and a half. A square matrix of that many months takes 26 MB.
+NARROW_MONTHS = 1800
+# The most cells that a task lays out at a time.
+BLOCK_CELLS = 4_000_000
 
 
 class MonthMatrix:
@@ -27,43 +29,53 @@ class MonthMatrix:
         entries = F.collect_list(F.struct("month", "value")).alias("entries")
         self.rows = checkpoint(monthly.groupBy(*LOCATION).agg(entries))
         months = self.rows.select(F.inline("entries")).agg(F.collect_set("month")).first()[0]
-        if len(months) > MAX_MONTHS:
-            raise ValueError(f"{len(months)} different months are more than {MAX_MONTHS}")
         self.months = sorted(months)
 
+    @property
+    def is_narrow(self) -> bool:
+        """Whether a sum of the size of months by months may be collected."""
+        return len(self.months) <= NARROW_MONTHS
+
     def total(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up ``summarise(block)`` over blocks of rows, in which gaps are NaN."""
         months = self.months
         nothing = summarise(np.empty((0, len(months))))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(summarise(_dense(batch, months)) for batch in batches)
-            yield pa.record_batch({"cell": np.arange(np.size(total)), "sum": np.ravel(total + 0.0)})
+            total = np.ravel(sum((summarise(block) for _, block in _blocks(batches, months)), 0.0))
+            cells = np.flatnonzero(total)
+            yield pa.record_batch({"cell": cells, "sum": total[cells]})
 
         partial = self.rows.mapInArrow(add_up, "cell bigint, sum double")
         sums = partial.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
-        total = np.zeros(max(nothing.size, 1))
+        total = np.zeros(nothing.size)
         total[sums["cell"].to_numpy()] = sums["sum"].to_numpy()
-        return total[: nothing.size].reshape(nothing.shape)
+        return total.reshape(nothing.shape)
 
     def with_arrays(self, derive: Callable[[np.ndarray], tuple], *names: str) -> DataFrame:
         """Each location with the named arrays: its rows of the matrices ``derive(block)``."""
         months = self.months
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                arrays = map(from_matrix, derive(_dense(batch, months)))
-                location = batch.select(LOCATION).columns
-                yield pa.record_batch([*location, *arrays], [*LOCATION, *names])
+            for locations, block in _blocks(batches, months):
+                arrays = map(from_matrix, derive(block))
+                yield pa.record_batch([*locations.columns, *arrays], [*LOCATION, *names])
 
         added = ", ".join(f"{name} array<double>" for name in names)
         return self.rows.mapInArrow(apply, f"lat string, lon string, {added}")
 
 
-def _dense(batch: pa.RecordBatch, months: list[str]) -> np.ndarray:
-    entries = pc.list_flatten(batch["entries"])
-    rows = pc.list_parent_indices(batch["entries"]).to_numpy()
-    columns = pc.index_in(entries.field("month"), pa.array(months)).to_numpy()
-    block = np.full((batch.num_rows, len(months)), np.nan)
-    block[rows, columns] = entries.field("value").to_numpy()
-    return block
+def _blocks(
+    batches: Iterator[pa.RecordBatch], months: list[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of locations, each with its rows of the matrix."""
+    height, names = BLOCK_CELLS // max(len(months), 1), pa.array(months, pa.string())
+    for batch in batches:
+        for first in range(0, batch.num_rows, height):
+            part = batch.slice(first, height)
+            entries = pc.list_flatten(part["entries"])
+            rows = np.arange(part.num_rows).repeat(pc.list_value_length(part["entries"]))
+            columns = pc.index_in(entries.field("month"), names).to_numpy()
+            block = np.full((part.num_rows, len(months)), np.nan)
+            block[rows, columns] = entries.field("value").to_numpy()
+            yield part.select(LOCATION), block

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from isotach.models.month_matrix import MonthMatrix
 
 MIN_NOISE = 1e-6
+BLIND_PASSES = 12
 
 
 class Patterns(NamedTuple):
@@ -33,7 +34,7 @@ def fit_patterns(anomalies: DataFrame, count: int = 3, passes: int = 6) -> Patte
     """
     known = anomalies.dropna(subset="anomaly").withColumnRenamed("anomaly", "value")
     matrix = MonthMatrix(known)
-    amplitudes, noise = _first_guess(matrix, count)
+    amplitudes, noise = (_first_guess if matrix.is_narrow else _blind_guess)(matrix, count)
     for _ in range(passes):
         amplitudes, noise = _refit(matrix, amplitudes, noise)
     amplitudes = _principal(amplitudes)
@@ -68,6 +69,14 @@ def _first_guess(matrix: MonthMatrix, count: int) -> tuple[np.ndarray, float]:
     return np.pad(leading, ((0, 0), (0, count - leading.shape[1]))), max(noise, MIN_NOISE)
 
 
+def _blind_guess(matrix: MonthMatrix, count: int) -> tuple[np.ndarray, float]:
+    """For too many months to hold their covariance: a fixed random start, and further passes."""
+    guess = np.random.default_rng(0).normal(size=(len(matrix.months), count)), 1.0
+    for _ in range(BLIND_PASSES):
+        guess = _refit(matrix, *guess)
+    return guess
+
+
 def _loadings(block: np.ndarray, amplitudes: np.ndarray, noise: float) -> tuple:
     """Each location's expected loadings given its observed months, and their covariance."""
     count = amplitudes.shape[1]

@@ -67,8 +67,9 @@ def _scaling(climates: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, zones: int, seeds: range) -> list[list[float]]:
     """Prefer the run that leaves the fewest zones empty, then the tightest."""
-    starts = [KMeans(k=zones, initSteps=zones, maxIter=100, seed=seed) for seed in seeds]
-    fits = [functools.partial(kmeans.fit, points) for kmeans in starts]
+    # The default solver fails where there are fewer distinct points than zones.
+    kmeans = KMeans(k=zones, initSteps=zones, maxIter=100, solver="row")
+    fits = [functools.partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in seeds]
     runs = side_by_side(points.sparkSession, *fits)
     best = max(
         runs, key=lambda run: (sum(map(bool, run.summary.clusterSizes)), -run.summary.trainingCost)
