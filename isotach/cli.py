@@ -15,13 +15,24 @@ from isotach.session import build_session
 from isotach.sources.downloads import HttpSource, RecordedSource, Source
 from isotach.sources.series import FORMATS
 from isotach.sources.store import Store, publish
-from isotach.sources.tables import load_table
-from isotach.streaming.deliveries import ingest_arrivals
-
+from isotach.sources.tables import SCHEMAS, load_table
+from isotach.streaming import deliveries, observations
+from isotach.streaming.runner import watch_table
+
+# What the watch command can keep current, and the table whose loads each job takes.
+WATCHERS = {
+    "monthly-means": (observations.keep_monthly_means, "observations"),
+    "latest-wind": (observations.keep_latest_wind, "observations"),
+    "distinct-reports": (observations.keep_distinct_reports, "observations"),
+    "wind-windows": (observations.keep_wind_windows, "observations"),
+    "sessions": (observations.keep_sessions, "observations"),
+    "heatmap": (deliveries.keep_heatmap, "zip_archives"),
+    "downloads": (deliveries.keep_current_downloads, "station_files"),
+}
 OPTIONS = {
     "input": {"required": True, "help": "the folder or table to read"},
     "output": {"required": True, "help": "the folder that receives the results"},
-    "fields": {"nargs": "+", "default": DEFAULT_PATTERNS, "help": "parts of hourly measures' names"},
+    "fields": {"nargs": "+", "default": DEFAULT_PATTERNS, "help": "parts of measures' names"},
     "years": {"nargs": "+", "type": int, "required": True, "help": "the data years to fetch"},
     "base-url": {"default": NOAA_BASE_URL, "help": "the site's folder of yearly folders"},
     "recorded": {"help": "use the listings and answers in this folder of tables, not the network"},
@@ -32,6 +43,7 @@ OPTIONS = {
     "format": {"choices": FORMATS, "default": "json", "help": "how the series are stored"},
     "strict": {"action": "store_true", "help": "fail on input that would be quarantined"},
     "draw": {"action": "store_true", "help": "also write each heatmap as a PNG file"},
+    "keep": {"required": True, "choices": WATCHERS, "help": "what to keep current"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "name": {"required": True, "help": "one of the names that 'list' shows"},
     "tables": {"required": True, "help": "the folder of input tables"},
@@ -67,12 +79,19 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of newly landed archives to a table."""
-    ingest_arrivals(spark, args.input, args.output, args.every).awaitTermination()
+    deliveries.ingest_arrivals(spark, args.input, args.output, args.every).awaitTermination()
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a result current from a folder in which Parquet loads arrive."""
+    keep, table = WATCHERS[args.keep]
+    keep(watch_table(spark, args.input, SCHEMAS[table]), args.output, args.every).awaitTermination()
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a Parquet table of observations into readings, monthly series and heatmaps."""
-    heatmap = analysis.analyse_observations(spark.read.parquet(args.input), args.output, args.fields)
+    rows = spark.read.parquet(args.input)
+    heatmap = analysis.analyse_observations(rows, args.output, args.fields)
     if args.draw:
         analysis.draw_maps(heatmap, args.output)
 
@@ -117,6 +136,7 @@ COMMANDS = {
     backfill: f"{SOURCE_OPTIONS} output fields draw",
     extract: "input output",
     ingest: "input output every",
+    watch: "keep input output every",
     analyse: "input output fields draw",
     analyse_archives: "input output fields draw",
     readings: "input output fields",

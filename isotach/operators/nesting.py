@@ -14,12 +14,13 @@ PART_SIZE = 10_000
 
 
 def cluster_by_location(observations: DataFrame) -> DataFrame:
-    """Lay raw rows out for storage so that each location's lie together, repeats and all.
+    """Lay raw rows out for storage in files that are sorted by location, repeats and all.
 
-    A location too large for one file is split over several by adaptive execution. Sorted files
-    let a reader who wants one location skip the rest by Parquet's statistics.
+    A location's months are spread over the tasks, and adaptive execution splits a month that is
+    still too large, so no task gets a busy location whole.
     """
-    balanced = drop_header_rows(observations).hint("rebalance", *COORDINATES)
+    dated = drop_header_rows(observations).withColumn("month", F.substring("DATE", 1, 7))
+    balanced = dated.hint("rebalance", *COORDINATES, "month").drop("month")
     return balanced.sortWithinPartitions(*COORDINATES)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
-from isotach.joins import newest_rows
 from isotach.schema import is_header
+from isotach.sources.tasks import columns_except
 
 # A valid DATE has only one spelling, so its text identifies the time.
 REPORT_KEY = ["STATION", "DATE", "REPORT_TYPE"]
@@ -35,15 +35,24 @@ def unusable_rows(observations: DataFrame) -> DataFrame:
 def latest_reports(observations: DataFrame, version: Sequence[str]) -> DataFrame:
     """Per report, the whole row that is greatest by ``version``, and the count of ``versions``.
 
-    Each task ships one row per report, however many copies it holds. The copies are counted on
-    the key columns alone, and Spark skips that if ``versions`` is not used.
+    This is an aggregate, not a window, so each task ships one row per report however many copies
+    it holds. The other columns must be text: they travel as one array, which is much cheaper to
+    carry through an aggregate than a hundred fields.
     """
-    # In an array a null type equals itself, so the join can keep the ranking's partitions.
-    key = ["STATION", "DATE", "boxed_type"]
-    reports = usable_reports(observations).withColumn("boxed_type", F.array("REPORT_TYPE"))
-    repeated = reports.groupBy(key).count().where(F.col("count") > 1)
-    counted = newest_rows(reports, key, version).join(repeated, key, "left")
-    return counted.select(*observations.columns, F.coalesce("count", F.lit(1)).alias("versions"))
+    others = columns_except(observations, *REPORT_KEY, *version)
+    order = F.struct(*version)
+    unpacked = [f"others[{index}] AS `{name}`" for index, name in enumerate(others)]
+    return (
+        usable_reports(observations)
+        .groupBy(*REPORT_KEY)
+        .agg(
+            F.max(order).alias("version"),
+            F.max_by(F.array(others), order).alias("others"),
+            F.count("*").alias("versions"),
+        )
+        .selectExpr(*REPORT_KEY, "version.*", *unpacked, "versions")
+        .selectExpr(*observations.columns, "versions")
+    )
 
 
 def report_identity() -> list[Column]:

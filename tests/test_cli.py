@@ -8,6 +8,7 @@ from isotach.cli import main
 from isotach.queries import catalog
 from isotach.sources.store import Store
 from isotach.streaming.deliveries import read_ingested
+from tests.support import assert_same_rows, observations, report
 
 
 def test_from_recorded_listings_to_images(spark, sample_tables, tmp_path, capsys):
@@ -27,6 +28,15 @@ def test_from_recorded_listings_to_images(spark, sample_tables, tmp_path, capsys
     assert "failed_downloads" in capsys.readouterr().out
 
 
+def test_watching_a_folder_takes_in_each_load_once(spark, tmp_path, output):
+    loads = str(tmp_path / "loads")
+    for wind in (2, 6):
+        observations(spark, [report(wind=wind)]).write.mode("append").parquet(loads)
+        main(["watch", "--keep", "monthly-means", "--input", loads, "--output", output], spark)
+    means = Store(spark, output).read("monthly_means")
+    assert_same_rows(means.select("reports", "mean_wind"), [(2, 4)])
+
+
 @pytest.mark.parametrize("name", ["to_point", "approx_network_coverage"])
 def test_a_named_query_is_stored(spark, awkward_tables, output, name):
     main(["query", "--name", name, "--tables", awkward_tables, "--output", output], spark)
