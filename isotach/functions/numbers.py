@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isotach.functions import as_column
+from isotach.schema import POSSIBLE_RANGES
 
 # A bare cast would also take 5d, 0x1p3, NaN, inf and tabs. Without these characters it cannot.
 FOREIGN_CHARACTER = "[^0-9.eE +-]"
@@ -33,6 +34,11 @@ def number_within(text: Column | str, low: float, high: float) -> Column:
     return F.when(~text.rlike(FOREIGN_CHARACTER) & number.between(low, high), number)
 
 
+def possible_number(measure: str) -> Column:
+    """An hourly measure's number, or null if it is none or is physically impossible."""
+    return number_within(measure, *POSSIBLE_RANGES[measure])
+
+
 def is_flagged(text: Column | str) -> Column:
     """Whether the text is a number marked as suspect (7s) or as variable (2.50V)."""
     text = as_column(text)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.geo import is_on_globe, position
-from isotach.functions.numbers import number_within
+from isotach.functions.numbers import possible_number
 from isotach.operators.grid import with_surroundings
 from isotach.operators.observations import station_readings, with_point
 from isotach.schema import LOCATION, TEMPERATURE
@@ -49,7 +49,7 @@ def _station_days(observations: DataFrame) -> DataFrame:
     """Per station and day, the mean temperature and where most of its readings were taken."""
     value = F.col("value")
     by_location = (
-        station_readings(observations, value=number_within(TEMPERATURE, -130, 135))
+        station_readings(observations, value=possible_number(TEMPERATURE))
         .groupBy("station", "month", "day", *LOCATION)
         .agg(F.count(value).alias("readings"), F.sum(value).alias("value"))
         .where(F.col("readings") > 0)

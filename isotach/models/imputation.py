@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.geo import is_on_globe, position
-from isotach.functions.numbers import number_within, to_number
+from isotach.functions.numbers import possible_number, to_number
 from isotach.models.wind_regression import fit_speed, mean_absolute_errors, root_speed
 from isotach.operators.grid import with_surroundings
 from isotach.operators.observations import dated_readings, with_point
@@ -52,8 +52,8 @@ def _daily_weather(observations: DataFrame) -> DataFrame:
         dated_readings(
             observations,
             wind=to_number(WIND_SPEED),
-            humidity=number_within(HUMIDITY, 0, 100),
-            pressure=number_within(PRESSURE, 25, 33),
+            humidity=possible_number(HUMIDITY),
+            pressure=possible_number(PRESSURE),
         )
         .groupBy(*LOCATION, "day")
         .agg(

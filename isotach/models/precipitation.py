@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.functions.numbers import is_trace, number_within, to_number
+from isotach.functions.numbers import is_trace, possible_number, to_number
 from isotach.operators.observations import dated_readings
 from isotach.schema import DEW_POINT, HUMIDITY, PRECIPITATION, PRESSURE, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
@@ -30,11 +30,11 @@ def classify_precipitation(
         observations,
         station="STATION",
         wet=F.when(is_trace(PRECIPITATION), True).when(amount >= 0, amount > 0),
-        humidity=number_within(HUMIDITY, 0, 100),
-        temperature=number_within(TEMPERATURE, -130, 135),
-        dew_point=number_within(DEW_POINT, -130, 135),
-        pressure=number_within(PRESSURE, 25, 33),
-        wind=number_within(WIND_SPEED, 0, 100),
+        humidity=possible_number(HUMIDITY),
+        temperature=possible_number(TEMPERATURE),
+        dew_point=possible_number(DEW_POINT),
+        pressure=possible_number(PRESSURE),
+        wind=possible_number(WIND_SPEED),
     )
     reports = spool(reports.drop("lat", "lon", "month"))
     store = Store(observations.sparkSession, output)

@@ -12,41 +12,38 @@ from isotach.schema import (
     DEW_POINT,
     HUMIDITY,
     LOCATION,
+    POSSIBLE_RANGES,
     TEMPERATURE,
     WIND_DIRECTION,
     WIND_GUST,
     WIND_SPEED,
 )
 
-# What is physically possible, in degrees Fahrenheit, percent, degrees and miles per hour.
-POSSIBLE_RANGES = {
-    "temperature": (-130, 135),
-    "humidity": (0, 100),
-    "direction": (0, 360),
-    "wind": (0, 200),
+RANGE_RULES = {
+    "temperature": TEMPERATURE,
+    "humidity": HUMIDITY,
+    "direction": WIND_DIRECTION,
+    "wind": WIND_SPEED,
 }
 
 
 def implausible_readings(observations: DataFrame) -> DataFrame:
     """One row per report and rule it breaks: a range, dew point over air or gust under wind."""
-    numbers = readings(
-        observations,
-        station="STATION",
-        date_text="DATE",
-        temperature=to_number(TEMPERATURE),
-        humidity=to_number(HUMIDITY),
-        direction=to_number(WIND_DIRECTION),
-        wind=to_number(WIND_SPEED),
-        dew_point=to_number(DEW_POINT),
-        gust=to_number(WIND_GUST),
-    )
-    rules = {name: ~F.col(name).between(*bounds) for name, bounds in POSSIBLE_RANGES.items()}
-    rules["dew_point"] = F.col("dew_point") > F.col("temperature")
-    rules["gust"] = F.col("gust") < F.col("wind")
-    pairs = [(F.lit(name), F.when(broken, F.col(name))) for name, broken in rules.items()]
+    measures = {**RANGE_RULES, "dew_point": DEW_POINT, "gust": WIND_GUST}
+    numbers = {rule: to_number(measure) for rule, measure in measures.items()}
+    broken = {
+        rule: ~F.col(rule).between(*POSSIBLE_RANGES[measure])
+        for rule, measure in RANGE_RULES.items()
+    }
+    broken["dew_point"] = F.col("dew_point") > F.col("temperature")
+    broken["gust"] = F.col("gust") < F.col("wind")
+    pairs = [(F.lit(rule), F.when(test, F.col(rule))) for rule, test in broken.items()]
     findings = F.stack(F.lit(len(pairs)), *[column for pair in pairs for column in pair])
-    checked = numbers.select("station", "date_text", findings.alias("rule", "value"))
-    return checked.where(F.col("value").isNotNull())
+    return (
+        readings(observations, station="STATION", date_text="DATE", **numbers)
+        .select("station", "date_text", findings.alias("rule", "value"))
+        .where(F.col("value").isNotNull())
+    )
 
 
 def temperature_spikes(
@@ -128,6 +125,31 @@ def daily_summary_check(observations: DataFrame, tolerance: float = 2.0) -> Data
     )
 
 
+def monthly_summary_check(observations: DataFrame) -> DataFrame:
+    """The monthly means that a station published, against the means of its own hourly readings.
+
+    A ``bias`` is the computed mean minus the published one. Where it is large, the readings behind
+    the map do not represent the month. Differing published versions are averaged.
+    """
+    fields = {
+        "published_wind": "AWND",
+        "mean_wind": WIND_SPEED,
+        "published_temperature": "MonthlyMeanTemperature",
+        "mean_temperature": TEMPERATURE,
+    }
+    biases = {
+        f"{name}_bias": F.col(f"mean_{name}") - F.col(f"published_{name}")
+        for name in ("wind", "temperature")
+    }
+    return (
+        station_readings(observations, **{name: to_number(field) for name, field in fields.items()})
+        .groupBy("station", "month")
+        .agg(F.count("*").alias("reports"), *[F.avg(name).alias(name) for name in fields])
+        .dropna(how="all", subset=["published_wind", "published_temperature"])
+        .withColumns(biases)
+    )
+
+
 def _temperature_series(observations: DataFrame) -> DataFrame:
     """Per station and second, the greatest temperature reported."""
     return (

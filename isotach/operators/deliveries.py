@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotach.functions.names import is_station_name
 from isotach.joins import newest_rows
 from isotach.operators.timeline import even_blocks, link_rows
 from isotach.schema import HOURLY_MEASURES
 from isotach.sources.archives import station_members, unpack_archives
 from isotach.sources.files import fingerprints
-from isotach.sources.listings import listed_names
-from isotach.sources.station_csv import accepted_files, read_observations, records
+from isotach.sources.listings import listed_names, name_entries
+from isotach.sources.station_csv import accepted_files, header_verdict, read_observations, records
 from isotach.workspace import checkpoint, spool
 
 STATION_FILE = ["file_name", "data_year"]
@@ -23,6 +24,31 @@ def newest_downloads(files: DataFrame, by: list[str]) -> DataFrame:
     return files.join(newest.select("file_id"), "file_id", "left_semi")
 
 
+def current_entries(pages: DataFrame) -> DataFrame:
+    """The entries of each folder's latest listing that has any."""
+    return name_entries(newest_rows(listed_names(pages), ["url"], PAGE_ORDER))
+
+
+def download_backlog(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """The station files now listed for which there is no accepted download of that name and year.
+
+    ``rejected_downloads`` counts the useless ones, and ``last_tried_at`` is the latest of those.
+    """
+    listed = current_entries(pages).where(is_station_name("name"))
+    wanted = listed.select("file_url", F.col("name").alias("file_name"), "data_year").distinct()
+    history = files.groupBy(*STATION_FILE).agg(
+        F.bool_or(header_verdict() == "accepted").alias("done"),
+        F.count("*").alias("rejected_downloads"),
+        F.max("fetched_at").alias("last_tried_at"),
+    )
+    return (
+        wanted.join(history, STATION_FILE, "left")
+        .fillna({"done": False, "rejected_downloads": 0})
+        .where(~F.col("done"))
+        .select("file_url", *STATION_FILE, "rejected_downloads", "last_tried_at")
+    )
+
+
 def listing_changes(pages: DataFrame) -> DataFrame:
     """The names added to or removed from each folder since its previous listing.
 

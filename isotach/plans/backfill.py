@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
 from isotach.functions.names import escape_name
-from isotach.joins import newest_rows
-from isotach.operators.deliveries import PAGE_ORDER
+from isotach.operators.deliveries import current_entries
 from isotach.plans.acquisition import failures
 from isotach.plans.analysis import KEPT_FIELDS, build_heatmap, build_series
 from isotach.sources import archives
 from isotach.sources.downloads import Source, fetch_urls
 from isotach.sources.files import write_files
-from isotach.sources.listings import listed_names, name_entries
 from isotach.sources.station_csv import flag_undated, parse_station_files, problems, records
 from isotach.sources.store import Store
 from isotach.workspace import side_by_side, spooled
@@ -46,8 +44,7 @@ def backfill_year(
 
 
 def _download(store: Store, pages: DataFrame, source: Source) -> None:
-    latest = newest_rows(listed_names(pages), ["url"], PAGE_ORDER)
-    store.replace("downloads", fetch_urls(name_entries(latest), source))
+    store.replace("downloads", fetch_urls(current_entries(pages), source))
     store.commit()
 
 

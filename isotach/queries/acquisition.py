@@ -39,6 +39,12 @@ def listing_changes(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.listing_changes(_pages(spark, tables))
 
 
+def download_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """The listed station files that have never been downloaded in usable form."""
+    files = load_table(spark, tables, "station_files")
+    return deliveries.download_backlog(_pages(spark, tables), files)
+
+
 def sample_files(spark: SparkSession, tables: str) -> DataFrame:
     """Ten uniform draws with replacement per year, from the files of all sites."""
     return sampling.sample_files(listings.listing_entries(_pages(spark, tables)))

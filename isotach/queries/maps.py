@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.measures import resolve_measures
-from isotach.operators import heatmaps, means, nesting
+from isotach.operators import contours, heatmaps, means, nesting
 from isotach.plans import analysis
 from isotach.queries.sql_fragments import OBSERVATIONS, distance_km
 from isotach.schema import HOURLY_MEASURES, WIND_SPEED
@@ -142,6 +142,11 @@ WHERE km <= 50 GROUP BY ALL
 """
 
 
+def wind_contours(spark: SparkSession, tables: str) -> DataFrame:
+    """Isotachs: the lines on the wind surface along which one Beaufort force meets the next."""
+    return contours.contour_segments(interpolated_wind_surface(spark, tables))
+
+
 def render_measure_maps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A PNG map with title and legend of each hourly measure over the whole record."""
     return analysis.draw_maps(_all_values(spark, tables), output or new_folder(spark, "maps"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.functions.numbers import to_number
-from isotach.models import zones
+from isotach.models import extremes, zones
 from isotach.models.breakpoints import homogenise_series
 from isotach.models.clipping import clipped_means
 from isotach.models.forecast import forecast_next_day
@@ -16,7 +16,8 @@ from isotach.models.weibull import fit_weibull
 from isotach.operators.climate import monthly_anomalies
 from isotach.operators.observations import readings
 from isotach.operators.wind import wind_tally
-from isotach.schema import WIND_SPEED
+from isotach.queries.sql_fragments import OBSERVATIONS, number
+from isotach.schema import WIND_GUST, WIND_SPEED
 from isotach.sources.store import Store
 from isotach.sources.tables import load_observations
 from isotach.workspace import new_folder
@@ -32,6 +33,31 @@ def weibull_wind_fit(spark: SparkSession, tables: str) -> DataFrame:
     return fit_weibull(wind_tally(load_observations(spark, tables)))
 
 
+def wind_return_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """The wind to expect at each location once in one, ten and fifty years."""
+    return extremes.wind_return_levels(load_observations(spark, tables))
+
+
+WIND_RETURN_LEVELS_SQL = f"""{OBSERVATIONS},
+peaks AS (
+    SELECT lat, lon, month, max(speed) AS peak
+    FROM (SELECT *, unnest([wind, {number(WIND_GUST)}]) AS speed FROM dated)
+    WHERE speed BETWEEN 0 AND 200 GROUP BY ALL
+),
+moments AS (
+    SELECT a.lat, a.lon, count(DISTINCT a.month) AS months, max(a.peak) AS record,
+           avg(a.peak) AS mean, avg(abs(a.peak - b.peak)) / 2 / ln(2) AS spread
+    FROM peaks a JOIN peaks b ON [a.lat, a.lon] = [b.lat, b.lon] AND a.month <> b.month
+    GROUP BY ALL HAVING months >= 6
+)
+SELECT lat, lon, months, record, mean - 0.5772156649015329 * spread AS mode, spread,
+       mode - spread * ln(-ln(1 - 1 / 12)) AS level_1y,
+       mode - spread * ln(-ln(1 - 1 / 120)) AS level_10y,
+       mode - spread * ln(-ln(1 - 1 / 600)) AS level_50y
+FROM moments
+"""
+
+
 def seasonal_temperature_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Each location's yearly and daily temperature cycle, unbiased by uneven reporting."""
     return fit_seasonal_cycles(load_observations(spark, tables))

@@ -210,3 +210,19 @@ SELECT station, day, max({number("DailyMaximumDryBulbTemperature")}) AS publishe
        coalesce(hourly_max - published_max > 2 OR published_min - hourly_min > 2, false) AS conflict
 FROM reported GROUP BY station, day HAVING coalesce(published_max, published_min) IS NOT NULL
 """
+
+
+def monthly_summary_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The computed monthly means beside those that stations publish, to show their bias."""
+    return checks.monthly_summary_check(load_observations(spark, tables))
+
+
+MONTHLY_SUMMARY_CHECK_SQL = f"""{OBSERVATIONS}
+SELECT station, month, count(*) AS reports,
+       avg({number("AWND")}) AS published_wind, avg(wind) AS mean_wind,
+       avg({number("MonthlyMeanTemperature")}) AS published_temperature,
+       avg(temperature) AS mean_temperature, mean_wind - published_wind AS wind_bias,
+       mean_temperature - published_temperature AS temperature_bias
+FROM reported GROUP BY station, month
+HAVING coalesce(published_wind, published_temperature) IS NOT NULL
+"""

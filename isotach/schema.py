@@ -67,6 +67,17 @@ WIND_DIRECTION = "HourlyWindDirection"
 WIND_GUST = "HourlyWindGustSpeed"
 WIND_SPEED = "HourlyWindSpeed"
 
+# What is physically possible, in degrees Fahrenheit, percent, inches of mercury, degrees and mph.
+POSSIBLE_RANGES = {
+    TEMPERATURE: (-130, 135),
+    DEW_POINT: (-130, 135),
+    HUMIDITY: (0, 100),
+    PRESSURE: (25, 33),
+    WIND_DIRECTION: (0, 360),
+    WIND_GUST: (0, 200),
+    WIND_SPEED: (0, 200),
+}
+
 # A location is the exact text of its coordinates, nulls included: 10.5 and 10.50 differ.
 COORDINATES = ["LATITUDE", "LONGITUDE"]
 LOCATION = ["lat", "lon"]

@@ -83,9 +83,12 @@ def members(content: bytes) -> list[tuple[str, bytes]] | None:
         return None
 
 
+def station_name(name: str) -> bool:
+    return name.endswith(".csv") and "/" not in name and "\\" not in name
+
+
 def station_members(content: bytes) -> dict[str, bytes]:
-    found = members(content) or []
-    return {name: data for name, data in found if name.endswith(".csv") and not {*"/\\"} & {*name}}
+    return {name: data for name, data in members(content) or [] if station_name(name)}
 
 
 def unsafe(name: str) -> bool:
@@ -103,7 +106,8 @@ def entries(page: dict) -> list[str]:
 
 def download(responses: list[dict], url: str) -> tuple[int, int | None, bytes | None]:
     """Attempts, last status and body."""
-    answers = sorted((row for row in responses if row["url"] == url), key=lambda r: r["response_id"])
+    answers = [row for row in responses if row["url"] == url]
+    answers.sort(key=lambda row: row["response_id"])
     for attempt, answer in enumerate(answers[:2], start=1):
         if answer["status"] == 200:
             return attempt, 200, answer["body"] or b""

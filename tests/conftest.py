@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from isotach.session import local_session
@@ -10,6 +11,11 @@ from tests import odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[8,2]",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving exposes any step that shifts wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",
@@ -30,6 +36,14 @@ def awkward_tables(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory, awkward_tables) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_tables).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def tables(request) -> str:
     return request.getfixturevalue(f"{request.param}_tables")

@@ -6,6 +6,7 @@ Everything here is made up for the tests, including the deliberately corrupted f
 import csv
 import random
 import zipfile
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -98,6 +99,9 @@ def _observations() -> list[dict]:
         rows.append(report(station="stuck", lat="-5", lon="5", date=time, temperature=50, wind=30))
     rows += chance.sample(rows, 200)
     chance.shuffle(rows)
+    summaries = [("A", "7.5", None), ("A", "8s", 41), ("A", 9, 40), ("7", "M", ""), (None, 1, 1)]
+    for station, wind, temperature in summaries:
+        rows.append(report(station=station, AWND=wind, MonthlyMeanTemperature=temperature))
     return rows
 
 
@@ -139,15 +143,16 @@ def _contents() -> list[bytes]:
 
     line = record_line(day(1, name='A "B", C', REM="x" * 30_000))
     swapped = [*FIELDS[:2], FIELDS[3], FIELDS[2], *FIELDS[4:]]
+    undated = [report(date=date, lon="4") for date in BAD_DATES[:8]]
     bare = [record_line(day(n, name="a, b"), csv.QUOTE_MINIMAL) for n in (1, 2)]
     return [
         station_csv(day(0), day(1), day(1), day(2), day(3, type=None)),
         station_csv(day(1), day(2, wind="7s"), day(2), day(3, type=None), day(40), end="\r\n"),
-        b"\xef\xbb\xbf" + station_csv(day(5, lat="10.50"), HEADER, "", " ", ",,,", day(6, lat=None)),
+        BOM_UTF8 + station_csv(day(5, lat="10.50"), HEADER, "", " ", ",,,", day(6, lat=None)),
         station_csv(line, line + ',"surplus","more"', *[line[:cut] for cut in range(1, 75)]),
         station_csv(*bare, header=",".join(FIELDS))[:-1],
         station_csv(day(7, name="H?GVEL", wind=" 5 ", lon="9")).replace(b"?", b"\xd6"),
-        station_csv(day(1, wind="M", lon="3"), *[report(date=date, lon="4") for date in BAD_DATES[:8]]),
+        station_csv(day(1, wind="M", lon="3"), *undated),
         station_csv(),
         station_csv()[:-2],
         station_csv(day(1), header=csv_line(swapped)),
@@ -155,7 +160,7 @@ def _contents() -> list[bytes]:
         station_csv(day(1), header=HEADER.lower()),
         station_csv(HEADER, day(1), header=""),
         b"<html>Busy</html>",
-        b"\xef\xbb\xbf",
+        BOM_UTF8,
         b"",
     ]
 
@@ -254,5 +259,5 @@ def _responses() -> list[tuple]:
 
 
 def _requests() -> list[tuple]:
-    lists = [["wind", "speed"], ["PRESSURE", None], [""], [" wind"], ["W.nd", "%"], [None], [], None]
-    return list(enumerate(lists))
+    lists = [["wind", "speed"], ["PRESSURE", None], [""], [" wind"], ["W.nd", "%"]]
+    return list(enumerate([*lists, [None], [], None]))

@@ -164,7 +164,9 @@ def test_json_series_spell_out_their_nulls(spark, folder, output):
 
 
 @pytest.mark.parametrize(
-    "content, problem", [(station_csv(UNDATED), "invalid_date"), (b"x", "no_header")], ids=["a", "b"]
+    "content, problem",
+    [(station_csv(UNDATED), "invalid_date"), (b"x", "no_header")],
+    ids=["undated record", "rejected file"],
 )
 def test_strict_series_fail_where_lenient_ones_quarantine(spark, folder, output, content, problem):
     (folder / "bad.csv").write_bytes(content)

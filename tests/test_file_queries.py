@@ -3,7 +3,7 @@
 from collections import Counter
 
 from isotach.queries import acquisition, archives, station_files, streams
-from isotach.schema import FIELDS, HOURLY_MEASURES, WIND_SPEED
+from isotach.schema import COORDINATES, FIELDS, HOURLY_MEASURES, WIND_SPEED
 from tests import brute_force as slow
 from tests.support import assert_same_rows
 
@@ -72,13 +72,25 @@ def test_listing_changes(spark, tables):
     assert_same_rows(acquisition.listing_changes(spark, tables), expected)
 
 
+def test_download_backlog(spark, tables):
+    files = slow.table(tables, "station_files")
+    downloads = slow.grouped(files, lambda file: (file["file_name"], file["data_year"]))
+    expected = []
+    for page in {page["url"]: page for page in pages_in_order(tables)}.values():
+        for name in filter(slow.station_name, set(slow.entries(page))):
+            tried = downloads[name, page["data_year"]]
+            if not any(slow.accepted(file["content"]) for file in tried):
+                last = max((file["fetched_at"] for file in tried), default=None)
+                expected.append((page["url"] + name, name, page["data_year"], len(tried), last))
+    assert expected
+    assert_same_rows(acquisition.download_backlog(spark, tables), expected)
+
+
 def test_sample_files(spark, tables):
     years = slow.grouped(pages_in_order(tables), lambda page: page["data_year"])
     drawn = acquisition.sample_files(spark, tables).collect()
-    assert_same_rows(
-        [row[:3] for row in drawn],
-        [(year, draw, len(file_urls(pages))) for year, pages in years.items() for draw in range(10)],
-    )
+    expected = [(year, draw, len(file_urls(years[year]))) for year in years for draw in range(10)]
+    assert_same_rows([row[:3] for row in drawn], expected)
     assert all(row.file_url in file_urls(years[row.data_year]) for row in drawn)
 
 
@@ -228,7 +240,7 @@ def test_station_file_audit(spark, tables):
 
 
 def test_read_observations(spark, tables):
-    shown = ["file_id", "STATION", "DATE", "LATITUDE", "LONGITUDE", "NAME", "REPORT_TYPE", WIND_SPEED]
+    shown = ["file_id", "STATION", "DATE", *COORDINATES, "NAME", "REPORT_TYPE", WIND_SPEED]
     expected = [
         (*[row[name] for name in shown], sum(row[field] is not None for field in FIELDS))
         for row in all_records(tables)

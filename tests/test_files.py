@@ -52,7 +52,8 @@ def test_extraction_reports_what_it_cannot_write(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "a.zip").write_bytes(zip_of([(name, b"x") for name in members]))
-    (landing / "b.zip").write_bytes(zip_of([("fine", b"1"), ("bad", b"abc")]).replace(b"abc", b"abd"))
+    damaged = zip_of([("fine", b"1"), ("bad", b"abc")]).replace(b"abc", b"abd")
+    (landing / "b.zip").write_bytes(damaged)
     for _ in range(2):
         loading.extract_archives(spark, str(landing), output)
         assert set(on_disk(tmp_path / "output/files")) == {"a.zip/ok", "a.zip/dir/a", "a.zip/dir/b"}

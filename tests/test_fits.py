@@ -5,9 +5,19 @@ import math
 import numpy as np
 import pytest
 
-from isotach.models import breakpoints, clipping, month_effects, patterns, seasonal, weibull
+from isotach.models import (
+    breakpoints,
+    clipping,
+    extremes,
+    month_effects,
+    month_matrix,
+    patterns,
+    seasonal,
+    weibull,
+)
+from isotach.operators.climate import measure_correlations
 from isotach.queries import models
-from isotach.schema import TEMPERATURE
+from isotach.schema import PRESSURE, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
 from tests import brute_force as slow
 from tests.support import assert_same_rows, at, observations, report
@@ -25,9 +35,10 @@ def fit_weibull(values) -> tuple | None:
     if len(speeds) < 30 or speeds.min() == speeds.max():
         return None
     shares, low, high = speeds / speeds.max(), 1e-4, 1e9
+    logs = np.log(shares)
     for _ in range(100):
         shape = math.sqrt(low * high)
-        score = np.average(np.log(shares), weights=shares**shape) - np.log(shares).mean() - 1 / shape
+        score = np.average(logs, weights=shares**shape) - logs.mean() - 1 / shape
         low, high = (shape, high) if score < 0 else (low, shape)
     scale = speeds.max() * np.mean(shares**shape) ** (1 / shape)
     return len(speeds), list(values).count(0), shape, scale
@@ -55,6 +66,14 @@ def as_values(spark, samples: dict):
     return spark.createDataFrame(rows, "lat string, lon string, value double")
 
 
+def test_a_constant_measure_has_no_correlation_however_the_rows_are_divided(spark):
+    rows = [
+        report(lat=size, pressure=29.92, wind=n % 7) for size in range(3, 40) for n in range(size)
+    ]
+    found = measure_correlations(observations(spark, rows).repartition(5), [PRESSURE, WIND_SPEED])
+    assert_same_rows(found.select("readings", "correlation"), [(n, None) for n in range(3, 40)])
+
+
 def test_clipped_wind_means(spark, tables):
     expected = [(*place, *clip(values)) for place, values in slow.winds_by_location(tables).items()]
     assert_same_rows(models.clipped_wind_means(spark, tables), expected)
@@ -95,6 +114,17 @@ def test_weibull_converges_on_lopsided_samples(spark):
     assert_same_rows(fits, expected, tolerance=1e-8)
 
 
+def test_return_levels_recover_a_planted_distribution(spark):
+    peaks = np.random.default_rng(5).gumbel(30, 6, 3000)
+    rows = [
+        report(date=f"{1700 + n // 12}-{n % 12 + 1:02d}-01T00:00:00", wind=peak / 2, gust=peak)
+        for n, peak in enumerate(peaks)
+    ]
+    [fit] = extremes.wind_return_levels(observations(spark, [*rows, report(wind=999)])).collect()
+    assert (fit.months, fit.mode, fit.spread) == pytest.approx((3000, 30, 6), abs=0.3)
+    assert np.mean(peaks > fit.level_1y) == pytest.approx(1 / 12, abs=0.01)
+
+
 def test_seasonal_temperature_fit(spark, sample_tables):
     expected = fit_cycles(slow.table(sample_tables, "observations"))
     assert_same_rows(models.seasonal_temperature_fit(spark, sample_tables), expected, 1e-7)
@@ -133,15 +163,24 @@ def test_month_effects_leave_no_residual_by_location_or_month(spark, tables):
     assert abs(sum({row.month: row.month_effect for row in fitted}.values())) < 1e-8
 
 
-def test_unconnected_months_are_centred_apart(spark):
-    winds = [("a", 1, 1), ("a", 2, 3), ("b", 2, 10), ("b", 3, 12), (None, 7, 5), (None, 8, 9), ("d", 9, 4)]
+@pytest.fixture(params=["narrow", "wide"])
+def any_width(request, monkeypatch):
+    """Runs a test also in the way that is meant for records of many centuries."""
+    if request.param == "wide":
+        monkeypatch.setattr(month_matrix, "NARROW_MONTHS", 0)
+        monkeypatch.setattr(month_matrix, "BLOCK_CELLS", 500)
+
+
+def test_unconnected_months_are_centred_apart(spark, any_width):
+    winds = [("a", 1, 1), ("a", 2, 3), ("b", 2, 10), ("b", 3, 12)]
+    winds += [(None, 7, 5), (None, 8, 9), ("d", 9, 4)]
     rows = [report(lat=lat, date=f"2023-{m:02d}-01T00:00:00", wind=wind) for lat, m, wind in winds]
     fitted = month_effects.fit_month_effects(observations(spark, rows))
     expected = [(1, 3, -2), (3, 3, 0), (10, 10, 0), (12, 10, 2), (5, 7, -2), (9, 7, 2), (4, 4, 0)]
     assert_same_rows(fitted.select("mean_wind", "location_level", "month_effect"), expected)
 
 
-def test_patterns_complete_hidden_months(spark):
+def test_patterns_complete_hidden_months(spark, any_width):
     chance = np.random.default_rng(3)
     loadings = chance.normal(size=(150, 2)) * [3, 1]
     truth = loadings @ chance.normal(size=(2, 36)) + chance.normal(0, 0.2, (150, 36))
@@ -183,7 +222,8 @@ def test_planted_shifts_are_found_and_removed(spark):
                 value += sum(shift for month, shift in shifts.items() if f"{time:%Y-%m}" >= month)
             # The coldest station closes half-way, which must not look like a shift in the others.
             if station < 8 or day < 500:
-                rows.append(report(station=station, date=time, lat=50 + station / 20, temperature=value))
+                lat = 50 + station / 20
+                rows.append(report(station=station, date=time, lat=lat, temperature=value))
         rows.append(report(station="lost", date=time, lat=None, temperature=weather + day / 50))
     series = breakpoints.homogenise_series(observations(spark, rows)).collect()
     found = {(row.station, row.month): row.shift for row in series if row.breakpoint}

@@ -1,6 +1,7 @@
 """Column expressions on the texts that trip up a plain cast."""
 
 import datetime
+import itertools
 import math
 
 import pytest
@@ -32,7 +33,7 @@ def test_numbers(spark):
 
 def test_every_short_text_is_read_as_python_would(spark):
     alphabet = ["", *"09+-.eE dfx\t,"]
-    texts = sorted({a + b + c + d for a in alphabet for b in alphabet for c in alphabet for d in alphabet})
+    texts = sorted({"".join(letters) for letters in itertools.product(alphabet, repeat=4)})
     assert evaluate(spark, numbers.to_number("text"), texts) == list(map(slow.number, texts))
 
 
@@ -44,16 +45,18 @@ def test_flags_and_bounds(spark):
 
 
 def test_month_key(spark):
-    good = ["2023-01-31T23:59:59", "2024-02-29T00:00:00", "2023-03-12T02:30:00", "0001-01-01T00:00:00"]
+    good = ["2023-01-31T23:59:59", "2024-02-29T00:00:00"]
+    good += ["2023-03-12T02:30:00", "0001-01-01T00:00:00"]
     assert evaluate(spark, clock.month_key("text", strict=True), good) == [d[:7] for d in good]
     assert set(evaluate(spark, clock.month_key("text"), BAD_DATES)) == {None}
     assert set(evaluate(spark, clock.is_time("text"), BAD_DATES)) == {False}
 
 
 def test_the_calendar_is_gregorian(spark):
-    days = [f"{y}-{m:02d}-{d:02d}" for y in (1900, 2000, 2023, 2024) for m in range(14) for d in range(33)]
-    times = [f"{h:02d}:{m:02d}:{s:02d}" for h in range(26) for m in (0, 59, 60) for s in (0, 59, 60)]
-    texts = [f"{day}T12:00:00" for day in days] + [f"2023-06-15T{time}" for time in times]
+    days = itertools.product((1900, 2000, 2023, 2024), range(14), range(33))
+    times = itertools.product(range(26), (0, 59, 60), (0, 59, 60))
+    texts = [f"{year}-{month:02d}-{day:02d}T12:00:00" for year, month, day in days]
+    texts += [f"2023-06-15T{hour:02d}:{minute:02d}:{second:02d}" for hour, minute, second in times]
     assert evaluate(spark, clock.is_time("text"), texts) == [bool(slow.time(t)) for t in texts]
 
 
@@ -67,7 +70,8 @@ def test_seconds_ignore_the_session_zone(spark):
     in_the_gap = datetime.datetime(2023, 3, 12, 2, 30, 1)
     seconds = clock.to_seconds("text")
     assert evaluate(spark, seconds, [in_the_gap], "timestamp_ntz") == [1678588201]
-    assert evaluate(spark, clock.from_seconds(seconds), [in_the_gap], "timestamp_ntz") == [in_the_gap]
+    round_trip = clock.from_seconds(seconds)
+    assert evaluate(spark, round_trip, [in_the_gap], "timestamp_ntz") == [in_the_gap]
 
 
 @pytest.mark.parametrize(

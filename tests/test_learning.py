@@ -20,11 +20,13 @@ from isotach.sources.tables import load_observations
 from tests import brute_force as slow
 from tests.support import assert_same_rows, at, observations, report, run_sql
 
-DAILY = f"{OBSERVATIONS}, daily AS (SELECT lat, lon, day, avg(wind) AS actual FROM dated GROUP BY ALL)"
+DAILY = f"""{OBSERVATIONS},
+daily AS (SELECT lat, lon, day, avg(wind) AS actual FROM dated GROUP BY ALL)"""
 
 
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def assert_tight_zones(rows):
@@ -60,8 +62,8 @@ def test_zones_along_a_single_varying_feature(spark, output):
 @pytest.mark.parametrize("temperatures", [[7], [1, 1, 2], [0] * 40 + [1, 2, 3, 1000]], ids=len)
 def test_every_distinct_climate_gets_a_zone_while_there_are_enough(spark, output, temperatures):
     rows = [report(lat=n, temperature=t, humidity=50, wind=0.1) for n, t in enumerate(temperatures)]
-    zones = climate_zones(observations(spark, rows), output).select("zone", "temperature").distinct()
-    assert_same_rows(zones, enumerate(sorted(set(temperatures))))
+    zones = climate_zones(observations(spark, rows), output).select("zone", "temperature")
+    assert_same_rows(zones.distinct(), enumerate(sorted(set(temperatures))))
 
 
 def test_forecast_rows(spark, tables):
@@ -86,13 +88,15 @@ def test_the_forecast_beats_persistence_and_never_looks_ahead(spark, sample_tabl
 
     cut = sorted(row.day for row in forecasts.collect())[len(actual) // 2]
     storm = F.when(F.col("DATE") >= str(cut), "60").otherwise(F.col(WIND_SPEED))
-    altered = forecast_next_day(load_observations(spark, sample_tables).withColumn(WIND_SPEED, storm), output)
+    stormy = load_observations(spark, sample_tables).withColumn(WIND_SPEED, storm)
+    altered = forecast_next_day(stormy, output)
     before, after = ({row[:3]: row.forecast for row in df.collect()} for df in (forecasts, altered))
     assert all(after[key] == pytest.approx(before[key]) for key in before if key[2] <= cut)
 
 
 HIDDEN = f"""{DAILY}, marked AS (
-    SELECT lat, lon, day, (day(day) + count(*) OVER (PARTITION BY lat, lon)) % 5 = 0 AS hidden, actual
+    SELECT lat, lon, day,
+           (day(day) + count(*) OVER (PARTITION BY lat, lon)) % 5 = 0 AS hidden, actual
     FROM daily
 )"""
 
@@ -109,7 +113,8 @@ def test_imputation_beats_the_mean_and_never_sees_hidden_wind(spark, sample_tabl
     error = slow.mean(abs(row.imputed - row.actual) for row in rows if row.actual is not None)
     baseline = f"""{HIDDEN} SELECT count(actual), avg(abs(actual - guess)) FROM (
         SELECT *, coalesce(avg(actual) FILTER (NOT hidden) OVER (PARTITION BY lat, lon),
-                           avg(actual) FILTER (NOT hidden) OVER ()) AS guess FROM marked) WHERE hidden"""
+                           avg(actual) FILTER (NOT hidden) OVER ()) AS guess FROM marked)
+        WHERE hidden"""
     days, baseline_error = run_sql(sample_tables, baseline).to_pylist()[0].values()
     assert error < 0.8 * baseline_error
     assert_same_rows(Store(spark, output).read("errors"), [(days, error, baseline_error)])

@@ -75,15 +75,18 @@ def test_neighbour_medians(spark, locations_per_task):
     chance = np.random.default_rng(7)
     near = (distances_km(NETWORK) <= 100) & ~np.eye(len(NETWORK), dtype=bool)
     rows, expected = [], []
-    for day, share in [("2023-01-01", 1.0), ("2023-01-31", 0.5), ("2023-01-09", 0.02), ("2023-02-28", 0.9)]:
+    shares = {"2023-01-01": 1.0, "2023-01-31": 0.5, "2023-01-09": 0.02, "2023-02-28": 0.9}
+    for day, share in shares.items():
         values = chance.normal(50, 9, len(NETWORK)).round(int(share < 1) * 3)
         present = chance.random(len(NETWORK)) < share
         for index in np.flatnonzero(present):
             known = *NETWORK[index], datetime.date.fromisoformat(day), float(values[index])
             others = values[near[index] & present]
             rows.append((*known, day[:7]))
-            expected.append((*known, len(others), float(np.median(others)) if len(others) else None))
-    daily = spark.createDataFrame(rows, "lat string, lon string, day date, value double, month string")
+            median = float(np.median(others)) if len(others) else None
+            expected.append((*known, len(others), median))
+    schema = "lat string, lon string, day date, value double, month string"
+    daily = spark.createDataFrame(rows, schema)
     assert_same_rows(neighbour_medians(daily, 100, locations_per_task), expected)
 
 
@@ -91,7 +94,8 @@ def test_surroundings_leave_out_the_row_itself_and_whatever_is_far(spark):
     rows = [("0", "179.9", 1, 1.0), ("0", "-179.9", 1, 10.0), ("0.1", "180", 1, None)]
     rows += [("0", "170", 1, 100.0), ("0", "180", 2, 1000.0)]
     points = on_globe(spark.createDataFrame(rows, "lat string, lon string, day int, value double"))
-    found = with_surroundings(points, "value", ["day"], 50).select("value", "others", "others_total")
+    found = with_surroundings(points, "value", ["day"], 50)
+    found = found.select("value", "others", "others_total")
     assert_same_rows(found, [(1, 1, 10), (10, 1, 1), (None, 2, 11), (100, 0, 0), (1000, 0, 0)])
 
 

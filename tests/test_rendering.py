@@ -39,7 +39,11 @@ def test_markers_title_and_legend(spark, output):
     values = spark.createDataFrame(rows, "measure string, lat string, lon string, value double")
     assert_same_rows(
         draw_maps(values, output).select("title", "points", "vmin", "vmax"),
-        [("WindSpeed Heatmap", 3, 2, 10), ("Flat Heatmap", 1, 3, 3), ("Nowhere Heatmap", 0, None, None)],
+        [
+            ("WindSpeed Heatmap", 3, 2, 10),
+            ("Flat Heatmap", 1, 3, 3),
+            ("Nowhere Heatmap", 0, None, None),
+        ],
     )
     wind, flat, nowhere = (
         decode(Path(output, "images", f"{name}.png")) for name in ("WindSpeed", "Flat", "Nowhere")

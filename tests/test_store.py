@@ -2,8 +2,10 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from isotach import workspace
@@ -36,7 +38,8 @@ def test_a_reader_keeps_its_version_while_a_table_is_replaced(spark, rows, outpu
 
 
 def test_partitioned_tables_keep_their_columns_even_if_empty(rows, output):
-    assert_same_rows(publish(rows(("01", 1), (None, 2)), output, "a", ["key"]), [("01", 1), (None, 2)])
+    pairs = [("01", 1), (None, 2)]
+    assert_same_rows(publish(rows(*pairs), output, "a", ["key"]), pairs)
     assert publish(rows(), output, "a", ["key"]).columns == ["key", "value"]
 
 
@@ -91,6 +94,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark, rows):
     assert_same_rows(kept, [("x", 1)])
 
 
+def test_a_spool_is_gone_after_its_block_even_if_that_fails(rows):
+    with pytest.raises(RuntimeError, match="stopped"), workspace.spooled(rows(("x", 1))) as kept:
+        [file] = [Path(urlparse(file).path) for file in kept.inputFiles()]
+        assert file.exists()
+        raise RuntimeError("stopped")
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
+def test_no_table_appears_if_one_of_several_fails(spark, rows, output):
+    failing = rows(("x", 1)).select(F.raise_error("broken").cast("int").alias("value"))
+    with pytest.raises(PySparkException, match="broken"):
+        Store(spark, output).replace_all(good=rows(("x", 1)), bad=failing)
+    assert Store(spark, output).tables() == []
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

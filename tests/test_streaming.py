@@ -1,5 +1,6 @@
 """Incremental jobs across batches, stops and restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -40,7 +41,7 @@ def stopping(real, first: bool):
 
 
 def run_with_stops(spark, job, rows, folder: Path, monkeypatch) -> Store:
-    """Deliver the rows in three shuffled loads. The second is stopped twice before it gets through."""
+    """Deliver the rows in three shuffled loads. The second is stopped twice on its way."""
     rows = random.Random(3).sample(rows, len(rows))
     (folder / "loads").mkdir()
 
@@ -68,7 +69,9 @@ def run_with_stops(spark, job, rows, folder: Path, monkeypatch) -> Store:
     ],
     ids=["means", "latest", "windows", "sessions"],
 )
-def test_stops_lose_and_double_nothing(spark, awkward_tables, tmp_path, monkeypatch, job, table, sql):
+def test_stops_lose_and_double_nothing(
+    spark, awkward_tables, tmp_path, monkeypatch, job, table, sql
+):
     rows = slow.table(awkward_tables, "observations")
     stored = run_with_stops(spark, job, rows, tmp_path, monkeypatch).read(table)
     expected = run_sql(awkward_tables, sql)
@@ -95,7 +98,7 @@ def test_distinct_reports_of_a_replayed_table(spark, sample_tables, output):
     assert Store(spark, output).notes["batch"] >= 1
 
 
-def test_replaying_a_table_into_the_same_output_again_doubles_nothing(spark, awkward_tables, output):
+def test_replaying_a_table_again_doubles_nothing(spark, awkward_tables, output):
     expected = run_sql(awkward_tables, streams.STREAM_MONTHLY_MEANS_SQL)
     for _ in range(2):
         assert_same_rows(streams.stream_monthly_means(spark, awkward_tables, output), expected)
@@ -107,7 +110,8 @@ def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path, out
     batches = []
     stream = replay_table(spark, str(tmp_path), "observations", output)
     stream = stream.selectExpr("input_file_name() AS file")
-    commit_batches(stream, output, lambda _, batch: batches.append(batch.collect())).awaitTermination()
+    query = commit_batches(stream, output, lambda _, batch: batches.append(batch.collect()))
+    query.awaitTermination()
     assert len(batches) == 2 and sum(map(len, batches)) == 30
     assert all("observations.parquet" in row.file for batch in batches for row in batch)
 
@@ -131,6 +135,17 @@ def test_archives_are_ingested_once(spark, tmp_path, output):
     )
 
 
+def test_an_archive_that_lands_with_an_old_time_stamp_is_ingested(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, modified in (("new.zip", at("2024-06-01")), ("late.zip", at("2023-01-01"))):
+        (landing / name).write_bytes(zip_of([("A.csv", station_csv(report()))]))
+        os.utime(landing / name, (modified.timestamp(),) * 2)
+        deliveries.ingest_arrivals(spark, str(landing), output).awaitTermination()
+    ingested = deliveries.read_ingested(spark, output).select("archive_name")
+    assert_same_rows(ingested, [("new.zip",), ("late.zip",)])
+
+
 def test_the_heatmap_is_whole_after_every_batch(spark, tmp_path, output):
     def deliver(name: str, day: int, content: bytes):
         row = name, at("2024-01-01", days=day), content
@@ -165,7 +180,10 @@ def test_newer_downloads_replace_older_ones(spark, output):
         return Store(spark, output).read("means").select("month", "records", "mean_wind")
 
     february = report(date="2023-02-01T00:00:00", wind=8)
-    first = (5, "A.csv", station_csv(report(wind=2), february)), (6, "B.csv", station_csv(report(wind=4)))
+    first = [
+        (5, "A.csv", station_csv(report(wind=2), february)),
+        (6, "B.csv", station_csv(report(wind=4))),
+    ]
     both = [("2023-01", 2, 3), ("2023-02", 1, 8)]
     assert_same_rows(apply(*first), both)
     assert_same_rows(apply(first[1], (1, "A.csv", station_csv()), (9, "B.csv", b"<html>")), both)

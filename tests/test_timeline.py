@@ -9,8 +9,9 @@ from isotach.operators import timeline
 from tests.support import assert_same_rows
 
 CHANCE = random.Random(4)
+SECONDS = range(-150, 150)
 SERIES = {
-    key: [(second, CHANCE.choice(values)) for second in sorted(CHANCE.sample(range(-150, 150), size))]
+    key: [(second, CHANCE.choice(values)) for second in sorted(CHANCE.sample(SECONDS, size))]
     for key, size, values in [
         ("dense", 280, [1.0, 1.0, 2.0, 3.0]),
         ("steady", 200, [2.0] * 30 + [1.0]),
