@@ -150,21 +150,25 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, then print the tables in its output folder with their row counts."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if "name" in args and args.name not in catalog():
+        parser.error(f"no query is named {args.name!r}")
     if args.command == "list":
         for name, run in catalog().items():
-            print(f"{name:30}{inspect.getdoc(run)}")
-        return
-    if args.command == "query" and args.name not in catalog():
-        parser.error(f"no query is named {args.name!r}")
-    spark = spark or build_session()
-    args.run(spark, args)
-    _report(Store(spark, args.output))
+            print(f"{name:30}{inspect.getdoc(run).splitlines()[0]}")
+    elif args.command == "describe":
+        print(inspect.getdoc(catalog()[args.name]))
+    else:
+        spark = spark or build_session()
+        args.run(spark, args)
+        _report(Store(spark, args.output))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="isotach", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="Show the named queries.")
+    describe = commands.add_parser("describe", help="Show what a named query returns.")
+    describe.add_argument("--name", **OPTIONS["name"])
     for run, options in COMMANDS.items():
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

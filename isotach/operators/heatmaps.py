@@ -106,7 +106,8 @@ def interpolate_surface(
     spread = points.repartition(task_count(points.sparkSession), *LOCATION)
     return (
         _cells_in_reach(spread, radius_km / EARTH_RADIUS_KM, cells_per_degree)
-        .withColumn("distance", great_circle_km("position", centre))
+        .withColumn("centre", centre)
+        .withColumn("distance", great_circle_km("position", "centre"))
         .where(distance <= radius_km)
         .groupBy("cell_x", "cell_y")
         .agg(

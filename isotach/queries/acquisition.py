@@ -15,13 +15,21 @@ from isotach.workspace import new_folder
 
 
 def listing_entries(spark: SparkSession, tables: str) -> DataFrame:
-    """The manifest of file names and download URLs on all listing pages."""
+    """The manifest of file names and download URLs on all listing pages.
+
+    One row per entry, with its ``pos`` on the page from 0. Repeated names and names that are no
+    station files stay; a failed fetch or an error page gives nothing.
+    """
     entries = listings.listing_entries(_pages(spark, tables))
     return entries.select("page_id", "data_year", "pos", "name", "file_url")
 
 
 def source_url(spark: SparkSession, tables: str) -> DataFrame:
-    """Each listed file's URL as built from its site, year and name, and whether it is listed so."""
+    """Each listed file's URL as built from its site, year and name, and whether it is listed so.
+
+    One row per distinct URL. ``as_listed`` is false for a site that does not keep its files in one
+    folder per year, whose listings therefore cannot be found by year.
+    """
     site = F.regexp_replace("url", r"[^/]*/\z", "")
     built = names.source_url(site, "data_year", "name")
     entries = listings.listing_entries(_pages(spark, tables))
@@ -35,23 +43,38 @@ def source_url(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def listing_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """The files that appeared in or vanished from each folder, for planning further downloads."""
+    """The files that appeared in or vanished from each folder, for planning further downloads.
+
+    One row per page and name that was ``added`` or ``removed`` since the folder's previous page
+    with entries. On a folder's first page every name is added.
+    """
     return deliveries.listing_changes(_pages(spark, tables))
 
 
 def download_backlog(spark: SparkSession, tables: str) -> DataFrame:
-    """The listed station files that have never been downloaded in usable form."""
+    """The listed station files that have never been downloaded in usable form.
+
+    One row per URL on each folder's latest listing for which no download of that name and year has
+    the right header, with the number and the latest time of the useless ones.
+    """
     files = load_table(spark, tables, "station_files")
     return deliveries.download_backlog(_pages(spark, tables), files)
 
 
 def sample_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Ten uniform draws with replacement per year, from the files of all sites."""
+    """Ten uniform draws with replacement per year, from the files of all sites.
+
+    One row per year and ``draw``. Each distinct URL is equally likely however often it is listed,
+    and ``population`` is their number.
+    """
     return sampling.sample_files(listings.listing_entries(_pages(spark, tables)))
 
 
 def fetch_urls(spark: SparkSession, tables: str) -> DataFrame:
-    """A dry run of downloading every listed file: attempts, outcome and digest, nothing kept."""
+    """A dry run of downloading every listed file: attempts, outcome and digest, nothing kept.
+
+    One row per distinct URL. A request that does not end in status 200 is tried once more.
+    """
     entries = listings.listing_entries(_pages(spark, tables))
     return fingerprints(downloads.fetch_urls(entries, _recorded(spark, tables)))
 
@@ -59,14 +82,22 @@ def fetch_urls(spark: SparkSession, tables: str) -> DataFrame:
 def acquire_station_archives(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """The daily acquisition: ten files drawn from each listing, downloaded and zipped."""
+    """The daily acquisition: ten files drawn from each listing, downloaded and zipped.
+
+    One row per page and ``draw``, describing the member as it was read back from the page's
+    archive. A name drawn twice gives two rows but one member.
+    """
     output = output or new_folder(spark, "acquisition")
     pages, source = _pages(spark, tables), _recorded(spark, tables)
     return acquisition.acquire_station_archives(pages, source, output)
 
 
 def mirror_listed_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A resumable download of every listed file into a folder, with the log of outcomes."""
+    """A resumable download of every listed file into a folder, with the log of outcomes.
+
+    One row per distinct URL, with its ``attempts``, last ``status`` and ``outcome``. Only a stored
+    file has a ``size`` and an ``md5``.
+    """
     output = output or new_folder(spark, "mirror")
     return acquisition.mirror_listed_files(_pages(spark, tables), _recorded(spark, tables), output)
 
@@ -74,7 +105,11 @@ def mirror_listed_files(spark: SparkSession, tables: str, output: str | None = N
 def year_listing_to_heatmap(
     spark: SparkSession, tables: str, output: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """One year's wind heatmap, backfilled from its listings by way of downloads and archives."""
+    """One year's wind heatmap, backfilled from its listings by way of downloads and archives.
+
+    One row per location in the files that each folder's latest listing names. Given the same
+    ``output``, a restart skips the stages that are finished.
+    """
     output = output or new_folder(spark, "backfill")
     heatmap = backfill_year(_pages(spark, tables), _recorded(spark, tables), output, year)
     return heatmap.select(POINT_COLUMNS)

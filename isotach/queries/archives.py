@@ -12,36 +12,59 @@ from isotach.workspace import new_folder
 
 
 def pack_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Many small downloads bundled into ZIP files, by data year and day of download."""
+    """Many small downloads bundled into ZIP files, by data year and day of download.
+
+    One row per member as it was read back. Of a name downloaded several times on one day, only the
+    newest download is packed.
+    """
     files = load_table(spark, tables, "station_files")
     return loading.pack_downloads(files, output or new_folder(spark, "packed"))
 
 
 def unpack_archives(spark: SparkSession, tables: str) -> DataFrame:
-    """The size and digest of every entry of every readable archive."""
+    """The size and digest of every entry of every readable archive.
+
+    One row per directory entry. ``superseded`` tells that a later entry has the same name.
+    """
     entries = fingerprints(archives.unpack_archives(_archives(spark, tables).drop("arrived_at")))
     return entries.dropna(subset="member").drop("problem")
 
 
 def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each archive is readable, and how many of its members are usable station files."""
+    """Whether each archive is readable, and how many of its members are usable station files.
+
+    One row per archive. It is readable if its directory and every member can be read with the right
+    checksum; otherwise its counts are null.
+    """
     return archives.audit_archives(_archives(spark, tables))
 
 
 def redelivered_members(spark: SparkSession, tables: str) -> DataFrame:
-    """Station files delivered unchanged in several archives, which could be counted twice."""
+    """Station files delivered unchanged in several archives, which could be counted twice.
+
+    One row per member name and content found in at least two readable archives, with the first and
+    the last of them by time of arrival.
+    """
     return deliveries.redelivered_members(_archives(spark, tables))
 
 
 def extract_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every safe member of every readable archive, extracted as a file."""
+    """Every safe member of every readable archive, extracted as a file.
+
+    One row per file found afterwards. Each archive gets a folder of its own, and of several members
+    with one name the last wins.
+    """
     output = output or new_folder(spark, "extracted")
     with staged(as_zip_files(load_table(spark, tables, "zip_archives"))) as landing:
         return with_table_names(loading.extract_archives(spark, landing, output, suffix=""))
 
 
 def analyse_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The daily analysis: readings, monthly series and a wind heatmap for each archive alone."""
+    """The daily analysis: readings, monthly series and a wind heatmap for each archive alone.
+
+    One row per archive and location. Every archive has its own colour scale, so no delivery changes
+    the rows of another.
+    """
     output = output or new_folder(spark, "analysis")
     with staged(as_zip_files(load_table(spark, tables, "zip_archives"))) as landing:
         heatmaps = analysis.analyse_archives(spark, landing, output, suffix="")

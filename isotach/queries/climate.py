@@ -9,7 +9,11 @@ from isotach.sources.tables import load_observations
 
 
 def daily_summaries(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly reports condensed into one weather summary per location and day."""
+    """Hourly reports condensed into one weather summary per location and day.
+
+    ``peak_at`` is the first time of the day's strongest wind. The stations' own daily fields are
+    not used.
+    """
     return climate.daily_summaries(load_observations(spark, tables))
 
 
@@ -23,7 +27,11 @@ FROM dated GROUP BY ALL
 
 
 def diurnal_cycle(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's typical day in each season: wind and temperature by hour."""
+    """Each location's typical day in each season: wind and temperature by hour.
+
+    One row per location, season and clock hour. Seasons are named by their months, such as DJF, and
+    all years are pooled.
+    """
     return climate.diurnal_cycle(load_observations(spark, tables))
 
 
@@ -36,7 +44,10 @@ FROM dated GROUP BY ALL
 
 
 def monthly_anomalies(spark: SparkSession, tables: str) -> DataFrame:
-    """Each monthly mean temperature as a departure from the location's normal for that month."""
+    """Each monthly mean temperature as a departure from the location's normal for that month.
+
+    The normal is the mean of that calendar month over all years. With one year there is no anomaly.
+    """
     return climate.monthly_anomalies(load_observations(spark, tables))
 
 
@@ -49,7 +60,11 @@ WINDOW w AS (PARTITION BY lat, lon, month[6:])
 
 
 def temperature_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """A robust warming trend per location, free of the seasonal cycle."""
+    """A robust warming trend per location, free of the seasonal cycle.
+
+    The median change per year between any two means of the same calendar month. A location with no
+    such pair has no row.
+    """
     return climate.temperature_trends(load_observations(spark, tables))
 
 
@@ -67,7 +82,11 @@ GROUP BY ALL
 
 
 def monthly_degree_days(spark: SparkSession, tables: str) -> DataFrame:
-    """Heating and cooling degree days per location and month, with running yearly totals."""
+    """Heating and cooling degree days per location and month, with running yearly totals.
+
+    A day's temperature is halfway between its extremes, and the base is 65 degrees Fahrenheit.
+    Missing days are not estimated.
+    """
     return climate.monthly_degree_days(load_observations(spark, tables))
 
 
@@ -85,7 +104,11 @@ WINDOW w AS (PARTITION BY lat, lon, month[:4] ORDER BY month)
 
 
 def monthly_precipitation(spark: SparkSession, tables: str) -> DataFrame:
-    """Precipitation per location and month, overlapping reports once and traces apart."""
+    """Precipitation per location and month, overlapping reports once and traces apart.
+
+    An hour's amount is its greatest report. A trace adds nothing, but is counted in
+    ``trace_hours``.
+    """
     return climate.monthly_precipitation(load_observations(spark, tables))
 
 
@@ -105,7 +128,10 @@ GROUP BY ALL
 
 
 def weather_type_frequencies(spark: SparkSession, tables: str) -> DataFrame:
-    """Hours and days of rain, snow, fog and other weather, from the present-weather codes."""
+    """Hours and days of rain, snow, fog and other weather, from the present-weather codes.
+
+    One row per location, month and two-letter ``code``. ``heavy_hours`` are those with a plus sign.
+    """
     return sky.weather_type_frequencies(load_observations(spark, tables))
 
 
@@ -119,7 +145,10 @@ WHERE regexp_full_match(piece, '[+-]?[A-Z][A-Z]:[0-9]+') GROUP BY ALL
 
 
 def cloud_ceilings(spark: SparkSession, tables: str) -> DataFrame:
-    """Low-ceiling reports per location and month, decoded from the cloud layers."""
+    """Low-ceiling reports per location and month, decoded from the cloud layers.
+
+    A ceiling is the lowest broken, overcast or obscured layer, and it is low under 1,000 feet.
+    """
     return sky.cloud_ceilings(load_observations(spark, tables))
 
 
@@ -138,7 +167,11 @@ FROM ceilings GROUP BY ALL
 
 
 def measure_correlations(spark: SparkSession, tables: str) -> DataFrame:
-    """How temperature, humidity, pressure and wind move together at each location."""
+    """How temperature, humidity, pressure and wind move together at each location.
+
+    Six rows per location, one per pair. There is no correlation with fewer than three readings or
+    with a constant measure.
+    """
     return climate.measure_correlations(load_observations(spark, tables))
 
 

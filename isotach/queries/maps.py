@@ -15,7 +15,11 @@ from isotach.workspace import new_folder
 
 
 def analyse_observations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The whole analysis: stores readings and monthly series, and returns the wind heatmap."""
+    """The whole analysis: stores readings and monthly series, and returns the wind heatmap.
+
+    One row per location. Its ``value`` is the mean of its monthly means, and ``intensity`` places
+    that between the least value on the map (0) and the greatest (1).
+    """
     output = output or new_folder(spark, "analysis")
     return analysis.analyse_observations(load_observations(spark, tables), output).drop("measure")
 
@@ -33,7 +37,10 @@ FROM (SELECT lat, lon, CAST(sum(readings) AS BIGINT) AS readings, count(month) A
 
 
 def heatmap_points(spark: SparkSession, tables: str) -> DataFrame:
-    """The coloured points of the wind heatmap in one pass, with nothing stored."""
+    """The coloured points of the wind heatmap in one pass, with nothing stored.
+
+    One row per location with dated reports, also if it has no value or no usable coordinates.
+    """
     values = means.mapped_values(load_observations(spark, tables), [WIND_SPEED])
     return heatmaps.heatmap_points(values).select("measure", "title", *analysis.POINT_COLUMNS)
 
@@ -47,7 +54,11 @@ FROM mapped WHERE measure = 'WindSpeed'
 def heatmap_from_stored_series(
     spark: SparkSession, tables: str, output: str | None = None, format: str = "parquet"
 ) -> DataFrame:
-    """Temperature and wind series are stored, and a second job maps them from that folder alone."""
+    """Temperature and wind series are stored, and a second job maps them from that folder alone.
+
+    One row per measure and location, each measure on a colour scale of its own. The series are kept
+    as ``parquet`` or ``json``.
+    """
     output = output or new_folder(spark, "series")
     measures = resolve_measures(["WindSpeed", "temperature"])
     store = Store(spark, output)
@@ -60,7 +71,10 @@ HEATMAP_FROM_STORED_SERIES_SQL = f"{HEATMAP_POINTS_SQL} OR measure LIKE '%Temper
 
 
 def measure_layers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """One stored map layer per hourly measure, each in a folder of its own, point by point."""
+    """One stored map layer per hourly measure, each in a folder of its own, point by point.
+
+    One row per measure and location. Every layer lists every location, with or without a value.
+    """
     layers = nesting.measure_layers(_all_values(spark, tables))
     stored = publish(layers, output or new_folder(spark, "layers"), "layers", ["measure"])
     return stored.select("measure", F.inline("points"), F.col("total").alias("layer_points"))
@@ -72,7 +86,11 @@ SELECT measure, lat, lon, value, count(*) OVER (PARTITION BY measure) AS layer_p
 
 
 def heatmaps_per_request(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Many users' field lists served in one run. Lists that match nothing are stored apart."""
+    """Many users' field lists served in one run. Lists that match nothing are stored apart.
+
+    One row per request, selected measure and location. ``pos`` is the measure's place among the
+    request's, in the order of the file.
+    """
     requests = load_table(spark, tables, "measure_requests")
     unmatched = heatmaps.resolve_requests(requests).where(F.size("measures") == 0)
     publish(unmatched.drop("measures"), output or new_folder(spark, "requests"), "unmatched")
@@ -95,7 +113,10 @@ FROM selected JOIN mapped USING (field)
 def monthly_heatmap_frames(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """One stored wind map per month on a common colour scale, for an animation."""
+    """One stored wind map per month on a common colour scale, for an animation.
+
+    One row per month and location on the globe. ``frame`` numbers the months from 0.
+    """
     frames = heatmaps.monthly_frames(load_observations(spark, tables)).hint("rebalance", "month")
     return publish(frames, output or new_folder(spark, "frames"), "frames", ["month"])
 
@@ -109,7 +130,10 @@ FROM monthly WHERE measure = 'WindSpeed' AND on_globe
 
 
 def grid_heatmap_levels(spark: SparkSession, tables: str) -> DataFrame:
-    """The wind map in grid cells at four zoom levels, for networks too dense to draw as points."""
+    """The wind map in grid cells at four zoom levels, for networks too dense to draw as points.
+
+    One row per occupied cell of 16, 4, 1 and 0.25 degrees. Every location weighs the same.
+    """
     return heatmaps.grid_levels(heatmaps.drawable_values(load_observations(spark, tables)))
 
 
@@ -123,7 +147,11 @@ WHERE measure = 'WindSpeed' AND on_globe AND value IS NOT NULL GROUP BY ALL
 
 
 def interpolated_wind_surface(spark: SparkSession, tables: str) -> DataFrame:
-    """A continuous wind surface on a quarter-degree grid, by inverse-distance weighting."""
+    """A continuous wind surface on a quarter-degree grid, by inverse-distance weighting.
+
+    One row per cell with a location within 50 km of its centre. A location weighs by the inverse
+    square of its distance, taken as at least 1 km.
+    """
     return heatmaps.interpolate_surface(heatmaps.drawable_values(load_observations(spark, tables)))
 
 
@@ -143,17 +171,27 @@ WHERE km <= 50 GROUP BY ALL
 
 
 def wind_contours(spark: SparkSession, tables: str) -> DataFrame:
-    """Isotachs: the lines on the wind surface along which one Beaufort force meets the next."""
+    """Isotachs: the lines on the wind surface along which one Beaufort force meets the next.
+
+    One row per straight piece of a line, with its speed as ``level`` and its two ends in degrees.
+    """
     return contours.contour_segments(interpolated_wind_surface(spark, tables))
 
 
 def render_measure_maps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A PNG map with title and legend of each hourly measure over the whole record."""
+    """A PNG map with title and legend of each hourly measure over the whole record.
+
+    One row per image, with its ``path`` under ``output/images`` and its colour scale.
+    """
     return analysis.draw_maps(_all_values(spark, tables), output or new_folder(spark, "maps"))
 
 
 def render_heatmap_images(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A PNG map with title and legend of each hourly measure in each month."""
+    """A PNG map with title and legend of each hourly measure in each month.
+
+    One row per image, with its ``path`` under ``output/images``, its colour scale and the number of
+    ``points`` on it. A location without a value is drawn in grey.
+    """
     monthly = means.monthly_means(load_observations(spark, tables), HOURLY_MEASURES)
     values = means.unpivot_measures(monthly, HOURLY_MEASURES)
     return analysis.draw_maps(values, output or new_folder(spark, "maps"), by=["month"])

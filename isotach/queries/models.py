@@ -24,17 +24,29 @@ from isotach.workspace import new_folder
 
 
 def clipped_wind_means(spark: SparkSession, tables: str) -> DataFrame:
-    """Outlier-resistant mean winds per location, by repeated three-sigma clipping."""
+    """Outlier-resistant mean winds per location, by repeated three-sigma clipping.
+
+    One row per location with speeds. Clipping repeats until nothing more is dropped; ``kept``
+    counts what is left.
+    """
     return clipped_means(readings(load_observations(spark, tables), value=to_number(WIND_SPEED)))
 
 
 def weibull_wind_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """A Weibull distribution of each location's wind, the usual way to judge wind resources."""
+    """A Weibull distribution of each location's wind, the usual way to judge wind resources.
+
+    The maximum-likelihood ``shape`` and ``scale`` of speeds above 0 and up to 200 mph, for
+    locations with at least 30 that are not all equal.
+    """
     return fit_weibull(wind_tally(load_observations(spark, tables)))
 
 
 def wind_return_levels(spark: SparkSession, tables: str) -> DataFrame:
-    """The wind to expect at each location once in one, ten and fifty years."""
+    """The wind to expect at each location once in one, ten and fifty years.
+
+    One row per location with peaks in at least six months. Levels far beyond the length of the
+    record are extrapolations.
+    """
     return extremes.wind_return_levels(load_observations(spark, tables))
 
 
@@ -59,22 +71,37 @@ FROM moments
 
 
 def seasonal_temperature_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's yearly and daily temperature cycle, unbiased by uneven reporting."""
+    """Each location's yearly and daily temperature cycle, unbiased by uneven reporting.
+
+    The least-squares coefficients of one yearly and one daily wave, for locations with readings in
+    at least six calendar months and four clock hours.
+    """
     return fit_seasonal_cycles(load_observations(spark, tables))
 
 
 def network_month_effects(spark: SparkSession, tables: str) -> DataFrame:
-    """Wind as location level plus month effect, so that a changing network fakes no trend."""
+    """Wind as location level plus month effect, so that a changing network fakes no trend.
+
+    One row per location and month with speeds. The two parts are fitted together by least squares.
+    """
     return fit_month_effects(load_observations(spark, tables))
 
 
 def series_breakpoints(spark: SparkSession, tables: str) -> DataFrame:
-    """Each station's monthly temperatures, adjusted for shifts that its neighbours don't share."""
+    """Each station's monthly temperatures, adjusted for shifts that its neighbours don't share.
+
+    One row per station and month. The first month after a move or a new instrument is marked as a
+    ``breakpoint``, and earlier months are brought to the present level.
+    """
     return homogenise_series(load_observations(spark, tables))
 
 
 def anomaly_patterns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Monthly anomaly maps completed from their leading patterns, which are stored with them."""
+    """Monthly anomaly maps completed from their leading patterns, which are stored with them.
+
+    One row for every location in every month that has anomalies anywhere. ``completed`` is the
+    observed anomaly or, failing that, the ``estimate`` from three patterns.
+    """
     patterns = fit_patterns(monthly_anomalies(load_observations(spark, tables)))
     store = Store(spark, output or new_folder(spark, "patterns"))
     store.replace_all(**patterns._asdict())
@@ -83,7 +110,10 @@ def anomaly_patterns(spark: SparkSession, tables: str, output: str | None = None
 
 
 def climate_zones(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The locations in five climate zones by temperature, humidity and wind."""
+    """The locations in five climate zones by temperature, humidity and wind.
+
+    One row per location that has all three. The scaling and the zones' centres are stored.
+    """
     output = output or new_folder(spark, "zones")
     return zones.climate_zones(load_observations(spark, tables), output)
 
@@ -91,13 +121,21 @@ def climate_zones(spark: SparkSession, tables: str, output: str | None = None) -
 def next_day_wind_forecast(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Next-day mean wind from 2024 on, by a model trained on the years before."""
+    """Next-day mean wind from 2024 on, by a model trained on the years before.
+
+    One row per location and day that follows a known day. The model is stored, and so is its error
+    beside that of repeating the ``previous`` day.
+    """
     output = output or new_folder(spark, "forecast")
     return forecast_next_day(load_observations(spark, tables), output)
 
 
 def impute_wind_speed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Missing daily winds filled in by a model that is checked on hidden days."""
+    """Missing daily winds filled in by a model that is checked on hidden days.
+
+    One row per location and day that has no speed or is ``hidden``. The model is stored, and so is
+    its error beside that of the location's mean.
+    """
     output = output or new_folder(spark, "imputation")
     return impute_daily_wind(load_observations(spark, tables), output)
 
@@ -105,6 +143,10 @@ def impute_wind_speed(spark: SparkSession, tables: str, output: str | None = Non
 def precipitation_classifier(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """The chance of precipitation for each report from 2024 on, judged without the gauge."""
+    """The chance of precipitation for each report from 2024 on, judged without the gauge.
+
+    One row per report, with ``wet`` as the gauge saw it. The model is stored, and so is its area
+    under the ROC curve.
+    """
     output = output or new_folder(spark, "precipitation")
     return classify_precipitation(load_observations(spark, tables), output)

@@ -27,7 +27,10 @@ series AS (
 
 
 def column_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """How full, varied and numeric each of the 125 source fields is."""
+    """How full, varied and numeric each of the 125 source fields is.
+
+    One row per field, also if it is always null. Distinct values are counted exactly.
+    """
     return profiling.column_profile(load_observations(spark, tables))
 
 
@@ -42,7 +45,11 @@ GROUP BY field
 
 
 def measure_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Per station and measure, how many values the averages use and how many they pass over."""
+    """Per station and measure, how many values the averages use and how many they pass over.
+
+    Each value counts once: as ``blank``, among the ``numbers``, as a ``flagged`` number such as 7s,
+    or as ``other``.
+    """
     return profiling.measure_quality(load_observations(spark, tables))
 
 
@@ -56,7 +63,11 @@ FROM (SELECT *, trim(text, ' ') AS bare FROM texts) GROUP BY STATION, measure
 
 
 def frequent_unparsed_values(spark: SparkSession, tables: str) -> DataFrame:
-    """The commonest codes and flags in each hourly measure, which the averages pass over."""
+    """The commonest codes and flags in each hourly measure, which the averages pass over.
+
+    One row per measure and text that makes up at least 2 percent of the measure's ``unparsed``
+    values. The counts are exact.
+    """
     return profiling.frequent_unparsed_values(load_observations(spark, tables))
 
 
@@ -69,7 +80,11 @@ QUALIFY occurrences * 50 >= unparsed
 
 
 def latest_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The table compacted to one current row per report, without repeats or superseded values."""
+    """The table compacted to one current row per report, without repeats or superseded values.
+
+    A report is a station, time and report type. The row that arrived last is stored whole, and
+    ``versions`` counts all the report's rows.
+    """
     output = output or new_folder(spark, "reports")
     return compact_reports(load_observations(spark, tables), output).select(
         *report_identity(),
@@ -90,7 +105,11 @@ QUALIFY row_number() OVER (report ORDER BY arrived_at DESC, {WIND_SPEED} DESC NU
 
 
 def monthly_completeness(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each month stands behind a location's mean wind, empty months included."""
+    """How much of each month stands behind a location's mean wind, empty months included.
+
+    One row per location and month from its first to its last. ``coverage`` is the share of the
+    month's clock hours that have a wind speed.
+    """
     return profiling.monthly_completeness(load_observations(spark, tables))
 
 
@@ -112,7 +131,11 @@ GROUP BY s.lat, s.lon, first
 
 
 def arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
-    """How late reports arrive, and how far they move a monthly mean after its first publication."""
+    """How late reports arrive, and how far they move a monthly mean after its first publication.
+
+    One row per location and month. A report is late from the third day of the next month;
+    ``first_mean`` leaves those out and ``final_mean`` does not.
+    """
     return profiling.arrival_delays(load_observations(spark, tables))
 
 
@@ -127,7 +150,10 @@ GROUP BY ALL
 
 
 def implausible_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Numbers that are physically impossible or contradict their own report."""
+    """Numbers that are physically impossible or contradict their own report.
+
+    One row per report and broken ``rule``, with the offending ``value``. A bound itself passes.
+    """
     return checks.implausible_readings(load_observations(spark, tables))
 
 
@@ -145,7 +171,11 @@ FROM texts WHERE rule IS NOT NULL
 
 
 def temperature_spikes(spark: SparkSession, tables: str) -> DataFrame:
-    """Single temperatures that jump away from both the previous and the next reading."""
+    """Single temperatures that jump away from both the previous and the next reading.
+
+    A spike lies more than 20 degrees above both or below both, each at most three hours away. Of
+    several temperatures at one time the greatest counts.
+    """
     return checks.temperature_spikes(load_observations(spark, tables))
 
 
@@ -161,7 +191,10 @@ QUALIFY lag(observed_at) OVER w >= observed_at - INTERVAL 3 HOUR
 
 
 def stuck_sensor_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Stretches of at least 18 hours in which a thermometer reports one unchanging value."""
+    """Stretches of at least 18 hours in which a thermometer reports one unchanging value.
+
+    One row per run of at least four times with no step longer than six hours.
+    """
     return checks.stuck_sensor_runs(load_observations(spark, tables))
 
 
@@ -180,7 +213,11 @@ HAVING readings >= 4 AND ended_at >= started_at + INTERVAL 18 HOUR
 
 
 def neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily mean temperatures against the neighbours', to find faulty or misplaced stations."""
+    """Daily mean temperatures against the neighbours', to find faulty or misplaced stations.
+
+    One row per location and day with at least two others within 100 km. It is ``suspect`` if it
+    lies more than 15 degrees from their exact median.
+    """
     return checks.neighbour_check(load_observations(spark, tables))
 
 
@@ -199,7 +236,11 @@ GROUP BY a.lat, a.lon, day, a.temperature HAVING neighbours >= 2
 
 
 def daily_summary_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily extremes that stations publish, reconciled with their hourly temperatures."""
+    """The daily extremes that stations publish, reconciled with their hourly temperatures.
+
+    One row per station and day with a published extreme. There is a ``conflict`` if an hourly
+    reading lies more than 2 degrees beyond it.
+    """
     return checks.daily_summary_check(load_observations(spark, tables))
 
 
@@ -213,7 +254,10 @@ FROM reported GROUP BY station, day HAVING coalesce(published_max, published_min
 
 
 def monthly_summary_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The computed monthly means beside those that stations publish, to show their bias."""
+    """The computed monthly means beside those that stations publish, to show their bias.
+
+    One row per station and month with a published mean wind or temperature.
+    """
     return checks.monthly_summary_check(load_observations(spark, tables))
 
 

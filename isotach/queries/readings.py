@@ -25,7 +25,10 @@ TEMPERATURE_AND_WIND = [TEMPERATURE, WIND_SPEED]
 
 
 def drop_header_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The identifying fields of every row that is not a header line loaded as data."""
+    """The identifying fields of every row that is not a header line loaded as data.
+
+    A header line is known by the word LATITUDE in that field. Rows without coordinates stay.
+    """
     return observations.drop_header_rows(load_observations(spark, tables)).select(IDENTITY_FIELDS)
 
 
@@ -33,7 +36,10 @@ DROP_HEADER_ROWS_SQL = f"{OBSERVATIONS} SELECT {', '.join(IDENTITY_FIELDS)} FROM
 
 
 def select_measures(spark: SparkSession, tables: str) -> DataFrame:
-    """Time, coordinates and the hourly measures whose names contain "wind"."""
+    """Time, coordinates and the hourly measures whose names contain "wind".
+
+    One row per input row. Names match ignoring case, and measures come in the order of the file.
+    """
     return observations.select_measures(load_observations(spark, tables), ["wind"])
 
 
@@ -43,7 +49,10 @@ SELECT "DATE", LATITUDE, LONGITUDE, {WIND_DIRECTION}, {WIND_GUST}, {WIND_SPEED}
 
 
 def month_key(spark: SparkSession, tables: str) -> DataFrame:
-    """The number of reports in each month; the null month counts those without a valid DATE."""
+    """The number of reports in each month; the null month counts those without a valid DATE.
+
+    A valid DATE is a real time spelled exactly yyyy-MM-ddTHH:mm:ss. It is never shifted by zone.
+    """
     months = observations.readings(load_observations(spark, tables), month=clock.month_key("DATE"))
     return months.groupBy("month").agg(F.count("*").alias("reports"))
 
@@ -52,7 +61,10 @@ MONTH_KEY_SQL = f"{OBSERVATIONS} SELECT month, count(*) AS reports FROM typed GR
 
 
 def to_number(spark: SparkSession, tables: str) -> DataFrame:
-    """Every distinct wind speed text, how often it occurs and the number it is read as."""
+    """Every distinct wind speed text, how often it occurs and the number it is read as.
+
+    Flags, codes and anything but finite decimal or exponent notation are read as null.
+    """
     texts = observations.readings(load_observations(spark, tables), text=WIND_SPEED)
     counted = texts.groupBy("text").agg(F.count("*").alias("occurrences"))
     return counted.withColumn("number", numbers.to_number("text"))
@@ -64,7 +76,10 @@ SELECT {WIND_SPEED} AS text, count(*) AS occurrences, wind AS number FROM typed
 
 
 def to_point(spark: SparkSession, tables: str) -> DataFrame:
-    """Every location with the map point that its coordinate texts are read as."""
+    """Every location with the map point that its coordinate texts are read as.
+
+    ``x`` is the longitude and ``y`` the latitude. Ranges are not checked.
+    """
     locations = observations.readings(load_observations(spark, tables)).distinct()
     return observations.with_point(locations)
 
@@ -73,7 +88,10 @@ TO_POINT_SQL = f"{OBSERVATIONS} SELECT DISTINCT lat, lon, x, y FROM typed"
 
 
 def measure_label(spark: SparkSession, tables: str) -> DataFrame:
-    """The maps on offer: each hourly measure's label and title, and how many numbers it has."""
+    """The maps on offer: each hourly measure's label and title, and how many numbers it has.
+
+    One row per measure. A coded measure has no numbers, so its map would be blank.
+    """
     rows = observations.drop_header_rows(load_observations(spark, tables))
     counts = [F.count_if(numbers.is_number(name)).alias(name) for name in HOURLY_MEASURES]
     label = measures.measure_label("field")
@@ -90,7 +108,11 @@ FROM texts GROUP BY ALL
 
 
 def locate_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Every row as typed wind readings with its location, month and point."""
+    """Every row as typed wind readings with its location, month and point.
+
+    Only header lines are dropped. A bad DATE, coordinate or measure makes that column null and
+    leaves the rest of the row as it is.
+    """
     names = {
         WIND_DIRECTION: "wind_direction",
         WIND_GUST: "wind_gust_speed",
@@ -111,7 +133,10 @@ FROM typed
 
 
 def location_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's raw temperature and wind texts, gathered in arrays and shown one by one."""
+    """Each location's raw temperature and wind texts, gathered in arrays and shown one by one.
+
+    One row per location and distinct pair of texts, with its ``occurrences``.
+    """
     nested = nesting.location_readings(load_observations(spark, tables), TEMPERATURE_AND_WIND)
     return nested.select(*LOCATION, F.inline("readings"))
 
@@ -122,7 +147,11 @@ SELECT lat, lon, {TEMPERATURE}, {WIND_SPEED}, count(*) AS occurrences FROM typed
 
 
 def monthly_means(spark: SparkSession, tables: str) -> DataFrame:
-    """The mean of each of the sixteen hourly measures per location and month."""
+    """The mean of each of the sixteen hourly measures per location and month.
+
+    One row per location, month and measure. ``readings`` counts the measure's own numbers, so a bad
+    value in one measure does not affect the others.
+    """
     return means.monthly_statistics(load_observations(spark, tables), HOURLY_MEASURES)
 
 
@@ -130,7 +159,10 @@ MONTHLY_MEANS_SQL = f"{OBSERVATIONS} SELECT lat, lon, month, measure, readings,
 
 
 def monthly_series(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's series of monthly mean temperatures and winds, month by month."""
+    """Each location's series of monthly mean temperatures and winds, month by month.
+
+    ``pos`` is the month's place in its series. Months without any report are not filled in.
+    """
     return means.series_months(_series(spark, tables))
 
 
@@ -142,7 +174,10 @@ FROM dated GROUP BY lat, lon, month
 
 
 def write_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Those series stored as JSON lines; shows the span of each line written."""
+    """Those series stored as JSON lines; shows the span of each line written.
+
+    One row per location. Nulls are spelled out and coordinates stay text.
+    """
     store = Store(spark, output or new_folder(spark, "series"))
     stored = series.write_series(store, _series(spark, tables), "json")
     store.commit()
@@ -162,7 +197,10 @@ FROM dated GROUP BY ALL
 
 
 def read_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The stored series loaded again, and reduced to each location's means of its months."""
+    """The stored series loaded again, and reduced to each location's means of its months.
+
+    One row per location. Months without a mean do not count.
+    """
     output = output or new_folder(spark, "series")
     write_series(spark, tables, output)
     return means.series_means(series.read_series(spark, output))
@@ -175,7 +213,11 @@ FROM ({MONTHLY_SERIES_SQL}) GROUP BY ALL
 
 
 def location_means(spark: SparkSession, tables: str) -> DataFrame:
-    """The mapped value beside the mean of all readings, to expose uneven sampling."""
+    """The mapped value beside the mean of all readings, to expose uneven sampling.
+
+    One row per location for temperature and one for wind. ``mean_of_months`` gives every month the
+    same weight, and ``pooled_mean`` every reading.
+    """
     return means.compare_location_means(load_observations(spark, tables), TEMPERATURE_AND_WIND)
 
 
@@ -188,7 +230,10 @@ FROM monthly WHERE field IN ('{TEMPERATURE}', '{WIND_SPEED}') GROUP BY lat, lon,
 
 
 def unpivot_measures(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's mapped value for each of the four pressure measures, one per row."""
+    """Each location's mapped value for each of the four pressure measures, one per row.
+
+    A location without numbers for a measure keeps its row, with a null value.
+    """
     pressures = measures.resolve_measures(["pressure"])
     return means.mapped_values(load_observations(spark, tables), pressures)
 

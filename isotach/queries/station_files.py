@@ -19,19 +19,30 @@ from isotach.workspace import new_folder
 
 
 def write_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every download written to a folder as a file, and described as it is read back."""
+    """Every download written to a folder as a file, and described as it is read back.
+
+    One row per file, with its size and digest. Empty files are written and read back too.
+    """
     folder = f"{output or new_folder(spark, 'export')}/files"
     files.write_files(_csv_files(spark, tables), folder)
     return files.fingerprints(files.read_folder(spark, folder))
 
 
 def station_file_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each file's header is right, and how many of its lines are malformed."""
+    """Whether each file's header is right, and how many of its lines are malformed.
+
+    One row per file. The ``verdict`` is ``accepted``, ``empty``, ``reordered`` or ``no_header``,
+    and only an accepted file has counts.
+    """
     return audit_station_files(_files(spark, tables).select("file_id", "content"))
 
 
 def read_observations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The files loaded into a table of 125 fields; shows the main ones and how many are filled."""
+    """The files loaded into a table of 125 fields; shows the main ones and how many are filled.
+
+    One row per record of a file with the right header. Nothing is trimmed, converted or
+    deduplicated. The other files are quarantined with the reason.
+    """
     downloads = _files(spark, tables).select("file_id", "content")
     return load_station_files(downloads, output or new_folder(spark, "loaded")).select(
         "file_id",
@@ -47,14 +58,22 @@ def read_observations(spark: SparkSession, tables: str, output: str | None = Non
 
 
 def file_revision_diff(spark: SparkSession, tables: str) -> DataFrame:
-    """What the source added, withdrew or corrected between successive downloads of a file."""
+    """What the source added, withdrew or corrected between successive downloads of a file.
+
+    One row per accepted download that follows another of its name and year. The order of lines,
+    repeated lines, quoting and line ends make no difference.
+    """
     return file_revisions(_files(spark, tables))
 
 
 def collect_location_readings(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Every raw wind reading of a folder of files, stored by location; shows each text's count."""
+    """Every raw wind reading of a folder of files, stored by location; shows each text's count.
+
+    One row per location and distinct text, null and flagged ones included, with the number of all
+    that location's readings.
+    """
     output = output or new_folder(spark, "readings")
     with staged(_csv_files(spark, tables)) as folder:
         stored = analysis.collect_location_readings(spark, folder, output)
@@ -68,7 +87,11 @@ def collect_location_readings(
 
 
 def store_monthly_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each location's monthly mean winds from a folder of files, stored as JSON lines."""
+    """Each location's monthly mean winds from a folder of files, stored as JSON lines.
+
+    One row per location and month, with its ``pos`` in the stored series. A month that has records
+    but no usable speed stays, with a null mean.
+    """
     with staged(_csv_files(spark, tables)) as folder:
         series = analysis.store_monthly_series(spark, folder, output or new_folder(spark, "series"))
     return series_months(series).withColumnRenamed(WIND_SPEED, "mean_wind")
@@ -77,7 +100,11 @@ def store_monthly_series(spark: SparkSession, tables: str, output: str | None =
 def merge_downloaded_reports(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """The downloaded reports upserted into the stored ones, with what happened to each."""
+    """The downloaded reports upserted into the stored ones, with what happened to each.
+
+    One row per station, time and report type. The ``action`` is ``inserted``, ``updated`` if the
+    download is strictly newer than the stored row, or ``kept``.
+    """
     output = output or new_folder(spark, "reports")
     upkeep.create_report_table(load_observations(spark, tables), output)
     return upkeep.merge_downloads(_files(spark, tables), output).select(

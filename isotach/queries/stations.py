@@ -11,7 +11,10 @@ from isotach.workspace import new_folder
 
 
 def station_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """A station directory: current name and place, period of record and activity."""
+    """A station directory: current name and place, period of record and activity.
+
+    One row per station. Name and place each come from the latest report that has them.
+    """
     return stations.station_catalog(load_observations(spark, tables))
 
 
@@ -26,7 +29,11 @@ FROM reported GROUP BY station
 
 
 def station_location_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Each station's locations with their periods, since a move splits its series on the map."""
+    """Each station's locations with their periods, since a move splits its series on the map.
+
+    One row per unbroken stay. A new spelling is a move, a return starts a new ``period``, and the
+    current one has no ``valid_to``.
+    """
     return stations.station_location_history(load_observations(spark, tables))
 
 
@@ -43,7 +50,10 @@ FROM moves WINDOW w AS (PARTITION BY station ORDER BY observed_at)
 
 
 def shared_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Map points that merge several stations, or that are split by several spellings."""
+    """Map points that merge several stations, or that are split by several spellings.
+
+    One row per point, compared as numbers, with its counts of spellings, stations and reports.
+    """
     return stations.shared_points(load_observations(spark, tables))
 
 
@@ -55,7 +65,10 @@ FROM typed WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL HAVING spellings >
 
 
 def reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Every outage in which a station sent no report for more than a day."""
+    """Every outage in which a station sent no report for more than a day.
+
+    One row per gap between two successive reports, measured on the station's own clock.
+    """
     return stations.reporting_gaps(load_observations(spark, tables))
 
 
@@ -69,14 +82,22 @@ FROM reported QUALIFY gap_seconds > 86400
 def approx_network_coverage(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Distinct stations and station-hours by month, year and overall, from stored sketches."""
+    """Distinct stations and station-hours by month, year and overall, from stored sketches.
+
+    One row per ``period``. Reports are counted exactly; the estimates have a standard error of 0.8
+    percent.
+    """
     sketches = profiling.monthly_sketches(load_observations(spark, tables))
     stored = publish(sketches, output or new_folder(spark, "coverage"), "monthly_sketches")
     return profiling.network_coverage(stored)
 
 
 def nearest_locations(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's five nearest neighbours, anywhere on the globe."""
+    """Each location's five nearest neighbours, anywhere on the globe.
+
+    Ranked by great-circle distance in whole metres, then by coordinate text. Another spelling of
+    the same point is a neighbour at distance 0.
+    """
     return proximity.nearest_locations(places(load_observations(spark, tables)))
 
 
@@ -93,7 +114,10 @@ QUALIFY rank <= 5
 
 
 def location_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Sites of locations chained within 25 km, so that a dense area can be weighted once."""
+    """Sites of locations chained within 25 km, so that a dense area can be weighted once.
+
+    One row per location on the globe. A cluster is named after its least location by text.
+    """
     return proximity.location_clusters(places(load_observations(spark, tables)))
 
 
@@ -112,7 +136,10 @@ FROM chains GROUP BY member
 
 
 def station_lineages(spark: SparkSession, tables: str) -> DataFrame:
-    """Station ids linked by shared coordinates, so that a renumbered station forms one record."""
+    """Station ids linked by shared coordinates, so that a renumbered station forms one record.
+
+    One row per station. A lineage is named after its least station id.
+    """
     return stations.station_lineages(load_observations(spark, tables))
 
 

@@ -23,7 +23,11 @@ STREAMED_FIELDS = [*KEPT_FIELDS, "REPORT_TYPE", WIND_SPEED, TEMPERATURE, "arrive
 
 
 def ingest_arrivals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each archive's records appended once, from two waves of arrivals with a restart between."""
+    """Each archive's records appended once, from two waves of arrivals with a restart between.
+
+    One row per record, with the archive and member it came in. A file that is delivered in two
+    archives appears under both.
+    """
     output = output or new_folder(spark, "ingested")
     archives = load_table(spark, tables, "zip_archives")
     arrival = to_seconds("arrived_at")
@@ -45,7 +49,11 @@ def ingest_arrivals(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def stream_heatmap(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """One wind heatmap kept current over all archives, without counting redeliveries twice."""
+    """One wind heatmap kept current over all archives, without counting redeliveries twice.
+
+    One row per location. For each member name and month, only the newest archive with such records
+    counts.
+    """
     store = _drain(deliveries.keep_heatmap, spark, tables, output, "zip_archives")
     return store.read("heatmap").select(*LOCATION, *SCALE_COLUMNS)
 
@@ -53,13 +61,20 @@ def stream_heatmap(spark: SparkSession, tables: str, output: str | None = None)
 def replace_refetched_files(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Monthly mean winds kept current as each new download of a file replaces the older one."""
+    """Monthly mean winds kept current as each new download of a file replaces the older one.
+
+    One row per location and month with current records. A rejected download replaces nothing, and
+    an accepted one without records withdraws everything.
+    """
     store = _drain(deliveries.keep_current_downloads, spark, tables, output, "station_files")
     return store.read("means")
 
 
 def stream_monthly_means(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Monthly means per location kept up to date, however late the reports come."""
+    """Monthly means per location kept up to date, however late the reports come.
+
+    One row per location and month, with the mean wind and temperature of all its reports.
+    """
     return _drain(observations.keep_monthly_means, spark, tables, output).read("monthly_means")
 
 
@@ -71,7 +86,10 @@ FROM dated GROUP BY ALL
 
 
 def stream_latest_wind(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A live table of every station's most recent wind reading, from an unordered stream."""
+    """A live table of every station's most recent wind reading, from an unordered stream.
+
+    One row per station. A correction of the latest reading replaces it; a late older one does not.
+    """
     return _drain(observations.keep_latest_wind, spark, tables, output).read("latest_wind")
 
 
@@ -84,13 +102,20 @@ FROM reported WHERE wind IS NOT NULL ORDER BY observed_at DESC, arrived_at DESC,
 def stream_distinct_reports(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Each report passed on exactly once, from a stream that repeats and resends rows."""
+    """Each report passed on exactly once, from a stream that repeats and resends rows.
+
+    One row per station, time and report type. A row once passed on is never changed.
+    """
     store = _drain(observations.keep_distinct_reports, spark, tables, output)
     return store.read("reports").drop("day")
 
 
 def stream_wind_windows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Wind over sliding six-hour windows, with an alert for sustained strong wind."""
+    """Wind over sliding six-hour windows, with an alert for sustained strong wind.
+
+    One row per location and window; they start every three hours. ``alert`` is set where there are
+    at least two speeds and none is under 25 mph.
+    """
     store = _drain(observations.keep_wind_windows, spark, tables, output)
     return store.read("windows").select(
         *LOCATION, "window_start", "readings", "mean_wind", "peak_wind", "alert"
@@ -108,7 +133,10 @@ FROM (SELECT *, unnest([0, 3]) AS back FROM dated WHERE wind IS NOT NULL) GROUP
 def stream_reporting_sessions(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Each station's unbroken reporting periods, joined up when late reports fill a gap."""
+    """Each station's unbroken reporting periods, joined up when late reports fill a gap.
+
+    One row per period without a silence of more than six hours.
+    """
     return _drain(observations.keep_sessions, spark, tables, output).read("sessions")
 
 

@@ -14,7 +14,11 @@ from isotach.workspace import checkpoint, new_folder
 
 
 def windiest_locations_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten windiest locations of every month."""
+    """The ten windiest locations of every month.
+
+    Only locations on the globe with at least ten speeds that month compete. Equal means are ranked
+    by coordinate text.
+    """
     return means.windiest_locations(load_observations(spark, tables))
 
 
@@ -26,7 +30,10 @@ WINDOW w AS (PARTITION BY month ORDER BY round(mean, 6) DESC, lat, lon) QUALIFY
 
 
 def period_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Wind by location, by year, by both and overall, with months weighing the same."""
+    """Wind by location, by year, by both and overall, with months weighing the same.
+
+    ``level`` tells which columns a row is grouped by, and so a null coordinate from a total.
+    """
     return means.period_rollup(load_observations(spark, tables))
 
 
@@ -41,7 +48,11 @@ GROUP BY CUBE ((lat, lon), year) HAVING months > 0
 
 
 def hourly_series_filled(spark: SparkSession, tables: str) -> DataFrame:
-    """Irregular wind reports as a regular hourly series, with short gaps interpolated."""
+    """Irregular wind reports as a regular hourly series, with short gaps interpolated.
+
+    An observed hour has the mean of its speeds. Observed hours at most six apart are joined by a
+    straight line; longer gaps stay empty.
+    """
     return wind.hourly_series(load_observations(spark, tables))
 
 
@@ -60,7 +71,10 @@ FROM (SELECT *, unnest(range(steps)) AS step FROM spans)
 
 
 def rolling_wind_24h(spark: SparkSession, tables: str) -> DataFrame:
-    """The trailing 24-hour mean and peak wind at every reporting time of every location."""
+    """The trailing 24-hour mean and peak wind at every reporting time of every location.
+
+    The span is wall-clock time to the second. It includes its end but not its start.
+    """
     return wind.rolling_wind(load_observations(spark, tables))
 
 
@@ -73,7 +87,11 @@ WINDOW w AS (PARTITION BY lat, lon ORDER BY observed_at RANGE INTERVAL 86399 SEC
 
 
 def high_wind_episodes(spark: SparkSession, tables: str) -> DataFrame:
-    """Each location's episodes of strong wind, with their length and peak."""
+    """Each location's episodes of strong wind, with their length and peak.
+
+    An episode lasts while the speed is at least 25 mph and no step is longer than three hours. Of
+    several speeds at one time the greatest counts.
+    """
     return wind.high_wind_episodes(load_observations(spark, tables))
 
 
@@ -93,7 +111,11 @@ WHERE wind >= 25 GROUP BY lat, lon, run
 
 
 def wind_rose(spark: SparkSession, tables: str) -> DataFrame:
-    """How often each location's wind blows from each compass sector at each strength."""
+    """How often each location's wind blows from each compass sector at each strength.
+
+    One row per location, ``sector`` and speed ``band`` that occurs. Beside the eight compass points
+    there are the sectors CALM and UNKNOWN.
+    """
     return wind.wind_rose(load_observations(spark, tables))
 
 
@@ -114,7 +136,11 @@ FROM classed GROUP BY lat, lon, sector, band
 
 
 def monthly_wind_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly wind averaged as a vector, since an arithmetic mean of directions misleads."""
+    """Monthly wind averaged as a vector, since an arithmetic mean of directions misleads.
+
+    One row per location and month. ``steadiness`` runs from 0, where the winds cancel, to 1, where
+    all blow the same way.
+    """
     return wind.monthly_wind_vectors(load_observations(spark, tables))
 
 
@@ -128,14 +154,21 @@ WHERE wind >= 0 AND direction BETWEEN 0 AND 360 GROUP BY lat, lon, month
 
 
 def approx_wind_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    """The median and high percentiles of each location's wind, from sketches of bounded size."""
+    """The median and high percentiles of each location's wind, from sketches of bounded size.
+
+    One row per location with speeds. Each estimate is off by at most 0.05 percent in rank.
+    """
     return wind.wind_percentiles(load_observations(spark, tables))
 
 
 def sampled_location_means(
     spark: SparkSession, tables: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """A preview of the wind map from a stored random sample of 200 readings per location."""
+    """A preview of the wind map from a stored random sample of 200 readings per location.
+
+    Readings are drawn without replacement, so a location with no more than 200 gets its exact mean.
+    The ``seed`` alone decides the sample.
+    """
     tally = checkpoint(wind.wind_tally(load_observations(spark, tables)))
     sample = sample_readings(tally, seed=seed)
     stored = publish(sample, output or new_folder(spark, "sample"), "sampled_readings")

@@ -1,9 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
+from isotach.queries import catalog
 from isotach.session import local_session
 from tests import odd_tables
 
@@ -52,3 +57,33 @@ def tables(request) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+class Result(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+
+
+def query_of(test: pytest.Function) -> str:
+    return test.callspec.params.get("name", test.originalname.removeprefix("test_"))
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, tables):
+    """Runs the queries of a module's selected tests a few at a time, as each leaves cores idle."""
+
+    def run(name: str) -> Result:
+        frame = catalog()[name](spark, tables)
+        return Result(frame, frame.toArrow())
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(query_of(test) for test in tests if "result" in test.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries) -> Result:
+    """The result on ``tables`` of the query that the test is named after or has as ``name``."""
+    return started_queries[query_of(request.node)].result()

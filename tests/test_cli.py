@@ -46,3 +46,16 @@ def test_a_named_query_is_stored(spark, awkward_tables, output, name):
 def test_the_list_gives_every_query_one_line(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
+
+
+def test_a_query_is_described_and_an_unknown_one_refused(capsys):
+    main(["describe", "--name", "wind_rose"])
+    assert "One row per location" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["describe", "--name", "wind_tulip"])
+    assert "no query is named 'wind_tulip'" in capsys.readouterr().err
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in catalog() if f"`{name}`" not in readme] == []

@@ -1,8 +1,10 @@
-"""The queries on pages, downloads, files and archives, against brute force."""
+"""The queries on pages, downloads, files and archives, against brute force.
+
+Each test is named after the query whose ``result`` it gets.
+"""
 
 from collections import Counter
 
-from isotach.queries import acquisition, archives, station_files, streams
 from isotach.schema import COORDINATES, FIELDS, HOURLY_MEASURES, WIND_SPEED
 from tests import brute_force as slow
 from tests.support import assert_same_rows
@@ -45,21 +47,21 @@ def download_log(tables):
         yield url, attempts, status, outcome, *slow.fingerprint(body)
 
 
-def test_listing_entries(spark, tables):
+def test_listing_entries(tables, result):
     expected = [
         (page["page_id"], page["data_year"], pos, name, page["url"] + name)
         for page in pages_in_order(tables)
         for pos, name in enumerate(slow.entries(page))
     ]
-    assert_same_rows(acquisition.listing_entries(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_source_url(spark, tables):
-    built = acquisition.source_url(spark, tables).select("file_url", "as_listed")
+def test_source_url(tables, result):
+    built = result.frame.select("file_url", "as_listed")
     assert_same_rows(built, [(url, True) for url in file_urls(pages_in_order(tables))])
 
 
-def test_listing_changes(spark, tables):
+def test_listing_changes(tables, result):
     expected = []
     for url, pages in slow.grouped(pages_in_order(tables), lambda page: page["url"]).items():
         previous, before = None, set()
@@ -69,10 +71,10 @@ def test_listing_changes(spark, tables):
                 change = "added" if name in names else "removed"
                 expected.append((url, page["page_id"], previous, name, change))
             previous, before = page["page_id"], names
-    assert_same_rows(acquisition.listing_changes(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_download_backlog(spark, tables):
+def test_download_backlog(tables, result):
     files = slow.table(tables, "station_files")
     downloads = slow.grouped(files, lambda file: (file["file_name"], file["data_year"]))
     expected = []
@@ -83,28 +85,28 @@ def test_download_backlog(spark, tables):
                 last = max((file["fetched_at"] for file in tried), default=None)
                 expected.append((page["url"] + name, name, page["data_year"], len(tried), last))
     assert expected
-    assert_same_rows(acquisition.download_backlog(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_sample_files(spark, tables):
+def test_sample_files(tables, result):
     years = slow.grouped(pages_in_order(tables), lambda page: page["data_year"])
-    drawn = acquisition.sample_files(spark, tables).collect()
+    drawn = result.frame.collect()
     expected = [(year, draw, len(file_urls(years[year]))) for year in years for draw in range(10)]
     assert_same_rows([row[:3] for row in drawn], expected)
     assert all(row.file_url in file_urls(years[row.data_year]) for row in drawn)
 
 
-def test_fetch_urls(spark, tables):
-    assert_same_rows(acquisition.fetch_urls(spark, tables), download_log(tables))
+def test_fetch_urls(tables, result):
+    assert_same_rows(result.rows, download_log(tables))
 
 
-def test_mirror_listed_files(spark, tables):
-    assert_same_rows(acquisition.mirror_listed_files(spark, tables), download_log(tables))
+def test_mirror_listed_files(tables, result):
+    assert_same_rows(result.rows, download_log(tables))
 
 
-def test_acquire_station_archives(spark, tables):
+def test_acquire_station_archives(tables, result):
     responses = slow.table(tables, "http_responses")
-    actual = acquisition.acquire_station_archives(spark, tables).collect()
+    actual = result.frame.collect()
     drawn = {(row.page_id, row.draw): row.name for row in actual}
     expected = []
     for page in pages_in_order(tables):
@@ -118,38 +120,38 @@ def test_acquire_station_archives(spark, tables):
     assert_same_rows(actual, expected)
 
 
-def test_year_listing_to_heatmap(spark, tables):
+def test_year_listing_to_heatmap(tables, result):
     responses = slow.table(tables, "http_responses")
     latest = {page["url"]: page for page in pages_in_order(tables) if page["data_year"] == 2023}
     bodies = [slow.download(responses, url)[2] or b"" for url in file_urls(latest.values())]
     expected = slow.heatmap(record for body in bodies for record in slow.records(body))
-    assert_same_rows(acquisition.year_listing_to_heatmap(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_pack_archives(spark, tables):
+def test_pack_archives(tables, result):
     files = slow.table(tables, "station_files")
     newest = {
         (file["data_year"], file["fetched_at"].date(), file["file_name"]): file["content"]
         for file in sorted(files, key=lambda file: (file["fetched_at"], file["file_id"]))
     }
-    packed = archives.pack_archives(spark, tables)
+    packed = result.frame
     expected = [(*key, *slow.fingerprint(content)) for key, content in newest.items()]
     assert_same_rows(packed.drop("archive_name"), expected)
     groups = packed.select("archive_name", "data_year", "fetch_day").distinct().collect()
     assert len({row.archive_name for row in groups}) == len(groups)
 
 
-def test_unpack_archives(spark, tables):
+def test_unpack_archives(tables, result):
     expected = []
     for archive in slow.table(tables, "zip_archives"):
         members = slow.members(archive["content"]) or []
         for index, (name, content) in enumerate(members):
             superseded = name in dict(members[index + 1 :])
             expected.append((archive["archive_name"], name, superseded, *slow.fingerprint(content)))
-    assert_same_rows(archives.unpack_archives(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_archive_audit(spark, tables):
+def test_archive_audit(tables, result):
     expected = []
     for archive in slow.table(tables, "zip_archives"):
         content, counts = archive["content"], [None] * 5
@@ -159,10 +161,10 @@ def test_archive_audit(spark, tables):
             counts = [len(names), len(names) - len(set(names)), sum(map(slow.unsafe, names))]
             counts += [len(stations), sum(map(slow.accepted, stations.values()))]
         expected.append((archive["archive_name"], len(content), members is not None, *counts))
-    assert_same_rows(archives.archive_audit(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_redelivered_members(spark, tables):
+def test_redelivered_members(tables, result):
     deliveries = sorted(
         (archive["arrived_at"], archive["archive_name"], member)
         for archive in slow.table(tables, "zip_archives")
@@ -173,52 +175,52 @@ def test_redelivered_members(spark, tables):
         for (name, content), same in slow.grouped(deliveries, lambda delivery: delivery[2]).items()
         if len(same) > 1
     ]
-    assert_same_rows(archives.redelivered_members(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_extract_archives(spark, tables):
+def test_extract_archives(tables, result):
     expected = [
         (archive["archive_name"], name, *slow.fingerprint(content))
         for archive in slow.table(tables, "zip_archives")
         for name, content in dict(slow.members(archive["content"]) or []).items()
         if not name.endswith("/") and not slow.unsafe(name)
     ]
-    assert_same_rows(archives.extract_archives(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_analyse_archives(spark, tables):
+def test_analyse_archives(tables, result):
     by_archive = slow.grouped(archived_records(tables), lambda row: row["archive_name"])
     expected = [
         (name, "WindSpeed Heatmap", *point)
         for name, rows in by_archive.items()
         for point in slow.heatmap(rows)
     ]
-    assert_same_rows(archives.analyse_archives(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_ingest_arrivals(spark, tables):
+def test_ingest_arrivals(tables, result):
     shown = ["archive_name", "member", "STATION", "DATE", "LATITUDE", "LONGITUDE", WIND_SPEED]
     expected = [[row[name] for name in shown] for row in archived_records(tables)]
-    assert_same_rows(streams.ingest_arrivals(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_stream_heatmap(spark, tables):
+def test_stream_heatmap(tables, result):
     dated = [row for row in archived_records(tables) if slow.time(row["DATE"])]
     counted = []
     for rows in slow.grouped(dated, lambda row: (row["member"], row["DATE"][:7])).values():
         deliveries = slow.grouped(rows, lambda row: (row["arrived_at"], row["archive_name"]))
         counted += deliveries[max(deliveries)]
     expected = [point[:2] + point[4:] for point in slow.heatmap(counted)]
-    assert_same_rows(streams.stream_heatmap(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_write_files(spark, tables):
+def test_write_files(tables, result):
     files = slow.table(tables, "station_files")
     expected = [(f"{file['file_id']}.csv", *slow.fingerprint(file["content"])) for file in files]
-    assert_same_rows(station_files.write_files(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_station_file_audit(spark, tables):
+def test_station_file_audit(tables, result):
     expected = []
     for file in slow.table(tables, "station_files"):
         header, *rest = slow.lines(file["content"])
@@ -236,19 +238,19 @@ def test_station_file_audit(spark, tables):
             verdict = "reordered" if sorted(header) == sorted(FIELDS) else "no_header"
             found = [verdict if file["content"] else "empty", *[None] * 5]
         expected.append((file["file_id"], *found))
-    assert_same_rows(station_files.station_file_audit(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_read_observations(spark, tables):
+def test_read_observations(tables, result):
     shown = ["file_id", "STATION", "DATE", *COORDINATES, "NAME", "REPORT_TYPE", WIND_SPEED]
     expected = [
         (*[row[name] for name in shown], sum(row[field] is not None for field in FIELDS))
         for row in all_records(tables)
     ]
-    assert_same_rows(station_files.read_observations(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_file_revision_diff(spark, tables):
+def test_file_revision_diff(tables, result):
     def reports(file):
         rows = slow.grouped(slow.records(file["content"]), lambda r: (r["DATE"], r["REPORT_TYPE"]))
         return {key: {tuple(map(row.get, HOURLY_MEASURES)) for row in rows[key]} for key in rows}
@@ -260,35 +262,35 @@ def test_file_revision_diff(spark, tables):
             same = [old[key] == new[key] for key in old.keys() & new.keys()]
             counts = len(new) - len(same), len(old) - len(same), same.count(False), sum(same)
             expected.append((later["file_id"], earlier["file_id"], *counts))
-    assert_same_rows(station_files.file_revision_diff(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_collect_location_readings(spark, tables):
+def test_collect_location_readings(tables, result):
     rows = all_records(tables)
     totals = Counter(map(slow.location, rows))
     counts = Counter((*slow.location(row), row[WIND_SPEED]) for row in rows)
     expected = [(*key, count, totals[key[:2]]) for key, count in counts.items()]
-    assert_same_rows(station_files.collect_location_readings(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_store_monthly_series(spark, tables):
+def test_store_monthly_series(tables, result):
     winds = slow.monthly_winds(all_records(tables))
     expected = [
         (*place, pos, month, slow.mean(winds[(*place, month)]))
         for place, keys in slow.grouped(winds, lambda key: key[:2]).items()
         for pos, month in enumerate(sorted(key[2] for key in keys))
     ]
-    assert_same_rows(station_files.store_monthly_series(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_replace_refetched_files(spark, tables):
+def test_replace_refetched_files(tables, result):
     current = [versions[-1]["content"] for versions in versions_by_file(tables)]
     winds = slow.monthly_winds(record for content in current for record in slow.records(content))
     expected = [(*key, len(values), slow.mean(values)) for key, values in winds.items()]
-    assert_same_rows(streams.replace_refetched_files(spark, tables), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_merge_downloaded_reports(spark, tables):
+def test_merge_downloaded_reports(tables, result):
     def newest(rows, version):
         usable = [row for row in rows if row["STATION"] is not None and slow.time(row["DATE"])]
         usable.sort(key=lambda row: (row[version], row[WIND_SPEED] is not None, row[WIND_SPEED]))
@@ -307,4 +309,4 @@ def test_merge_downloaded_reports(spark, tables):
         elif offer[0] > stored[key][0]:
             merged[key] = ("updated", *offer)
     expected = [(*key, *outcome) for key, outcome in merged.items()]
-    assert_same_rows(station_files.merge_downloaded_reports(spark, tables), expected)
+    assert_same_rows(result.rows, expected)

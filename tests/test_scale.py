@@ -30,10 +30,10 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", catalog())
-def test_every_query_runs_on_empty_tables_with_a_sound_plan(spark, empty_tables, plan_of, name):
-    result = catalog()[name](spark, empty_tables)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("tables", ["empty"], indirect=True)
+def test_every_query_runs_on_empty_tables_with_a_sound_plan(tables, result, plan_of, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result.frame))
+    assert result.rows.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_the_heatmap_reads_four_columns_and_stays_in_the_jvm(spark, awkward_tables, plan_of):

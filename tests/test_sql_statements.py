@@ -8,16 +8,15 @@ from isotach.queries import catalog
 from tests.support import assert_same_rows, run_sql
 
 STATED = {
-    name: (query, sql)
+    name: sql
     for name, query in catalog().items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, tables, name):
-    query, sql = STATED[name]
-    actual, expected = query(spark, tables).toArrow(), run_sql(tables, sql)
+def test_query_matches_its_sql(tables, result, name):
+    actual, expected = result.rows, run_sql(tables, STATED[name])
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
