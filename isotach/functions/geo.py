@@ -13,7 +13,8 @@ from isotach.functions import as_column
 from isotach.functions.numbers import to_number
 
 EARTH_RADIUS_KM = 6371.0
-AXES = range(3)
+# Towards longitude 0 and longitude 90 on the equator, and towards the North Pole.
+AXES = ("front", "side", "up")
 
 
 def to_point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
@@ -27,15 +28,20 @@ def is_on_globe(x: Column | str = "x", y: Column | str = "y") -> Column:
 
 
 def position(x: Column | str = "x", y: Column | str = "y") -> Column:
-    """The point as an array of three distances from the Earth's centre, in km.
+    """The point as a struct of its distances from the Earth's centre along the axes, in km.
 
-    Coordinates that name the same point (-180 and 180, any longitude at a pole) give equal arrays.
+    Coordinates that name the same point (-180 and 180, any longitude at a pole) give equal results.
     """
     x, y = as_column(x), as_column(y)
     east = F.radians(F.when(F.abs(y) == 90, 0.0).when(x == -180, 180.0).otherwise(x))
     north = F.radians(y)
     ring = F.cos(north) * EARTH_RADIUS_KM
-    return F.array(ring * F.cos(east), ring * F.sin(east), F.sin(north) * EARTH_RADIUS_KM)
+    return vector([ring * F.cos(east), ring * F.sin(east), F.sin(north) * EARTH_RADIUS_KM])
+
+
+def vector(sides: list[Column]) -> Column:
+    """Three sides as a struct with one field per axis."""
+    return F.struct(*[side.alias(axis) for axis, side in zip(AXES, sides)])
 
 
 def length(sides: list[Column]) -> Column:

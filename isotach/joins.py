@@ -1,22 +1,53 @@
-"""Joins and selections on keys that may be null or very unevenly used."""
+"""Joins and selections on keys that may be null or very unevenly used.
+
+Left alone, Spark broadcasts a side by its estimated size. For a few columns of a wide and
+well-compressed table, or after an explode, that estimate can be a hundred times too low. So these
+joins broadcast only rows that have been counted, and otherwise shuffle.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotach.workspace import checkpoint
+
+# About 30 MB of keys and a few numbers.
+BROADCAST_ROWS = 200_000
+
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    right_rows: int | None = None,
 ) -> DataFrame:
     """An equi-join in which null equals null, as it does for coordinates.
 
-    Spark shuffles both sides afresh for such a join, even one already grouped by ``keys``. That is
-    the shape adaptive execution needs to split a hot key over many tasks.
+    A narrow ``right`` is broadcast if ``right_rows``, a bound on its rows, is small. Otherwise
+    Spark shuffles both sides afresh, even one already grouped by ``keys``. That is the shape
+    adaptive execution needs to split a hot key over many tasks.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    small = right_rows is not None and right_rows <= BROADCAST_ROWS
+    other = right.withColumnsRenamed(renamed).hint("broadcast" if small else "merge")
+    return left.join(other, same, how).drop(*renamed.values())
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join on keys that are never null. It keeps and reuses a partitioning by them."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
+def join_files(
+    rows: DataFrame, files: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`shuffle_join` of narrow rows with whole files, which spares sorting the files."""
+    return rows.hint("shuffle_hash").join(files, list(keys), how)
 
 
 def salted(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
@@ -24,8 +55,11 @@ def salted(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -
 
     A small group stays whole. Parts go by a hash of ``by``, so a retried task makes the same ones.
     """
-    totals = rows.groupBy(*keys).agg(F.count("*").alias("total"))
-    counted = join_on(rows, totals, keys) if keys else rows.withColumn("total", totals.scalar())
+    if keys:
+        totals = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("total")))
+        counted = join_on(rows, totals, keys, right_rows=totals.count())
+    else:
+        counted = rows.withColumn("total", F.lit(rows.count()))
     return counted.withColumn("part", F.pmod(F.xxhash64(*by), F.ceil(F.col("total") / size)))
 
 

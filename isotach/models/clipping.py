@@ -49,10 +49,10 @@ def clipped_means(values: DataFrame, sigmas: float = 3.0) -> DataFrame:
         )
         passes.append(outcome.where("settled"))
         unsettled = outcome.where(~F.col("settled"))
-        if unsettled.isEmpty():
+        if not (count := unsettled.count()):
             break
         pending = spool(
-            join_on(pending.select(*LOCATION, value), unsettled, LOCATION)
+            join_on(pending.select(*LOCATION, value), unsettled, LOCATION, right_rows=count)
             .where(value.between(F.col("low"), F.col("high")))
             .where(F.abs(value - F.col("mean")) <= sigmas * F.col("deviation") + SLACK)
             .select(*LOCATION, value, "readings", F.col("rounds").alias("earlier_rounds"))

@@ -23,10 +23,10 @@ def fit_weibull(tally: DataFrame, min_readings: int = 30, max_speed: float = 200
     tally = spool(tally.where(F.col("value").between(0, max_speed)))
     weighted = tally.select(*LOCATION, F.col("readings").alias("n"), F.log("value").alias("log"))
     logs = weighted.dropna(subset="log")
-    pending = _first_guess(weighted).where(F.col("readings") >= min_readings)
+    pending = checkpoint(_first_guess(weighted).where(F.col("readings") >= min_readings))
     passes = []
-    while not passes or not pending.isEmpty():
-        stepped = checkpoint(_newton_step(logs, pending))
+    while (count := pending.count()) or not passes:
+        stepped = checkpoint(_newton_step(logs, pending, count))
         passes.append(stepped.where("settled"))
         pending = stepped.where(~F.col("settled")).drop("settled", "scale")
     fits = functools.reduce(DataFrame.union, passes)
@@ -52,7 +52,7 @@ def _first_guess(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _newton_step(logs: DataFrame, fits: DataFrame) -> DataFrame:
+def _newton_step(logs: DataFrame, fits: DataFrame, count: int) -> DataFrame:
     """The likelihood's score rises with the shape, so ``low`` and ``high`` bracket its root."""
     n, shape, low, high = F.col("n"), F.col("shape"), F.col("low"), F.col("high")
     # Relative to the top speed, no power can overflow.
@@ -67,7 +67,7 @@ def _newton_step(logs: DataFrame, fits: DataFrame) -> DataFrame:
     settled = F.abs(step) <= LAST_STEP * shape
     log_mean_power = F.col("log_mean_power") + step * F.col("tilted_mean")
     return (
-        join_on(logs, fits, LOCATION)
+        join_on(logs, fits, LOCATION, right_rows=count)
         .groupBy(fits.columns)
         .agg(
             (-score / (tilted_variance + 1 / (shape * shape))).alias("step"),

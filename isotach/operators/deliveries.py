@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.names import is_station_name
-from isotach.joins import newest_rows
+from isotach.joins import join_files, join_on, newest_rows, shuffle_join
 from isotach.operators.timeline import even_blocks, link_rows
 from isotach.schema import HOURLY_MEASURES
 from isotach.sources.archives import station_members, unpack_archives
@@ -21,7 +21,8 @@ PAGE_ORDER = ["fetched_at", "page_id"]
 def newest_downloads(files: DataFrame, by: list[str]) -> DataFrame:
     """The newest download per ``by``, chosen on the narrow columns before any content moves."""
     newest = newest_rows(files.select(*by, *DOWNLOAD_ORDER), by, DOWNLOAD_ORDER)
-    return files.join(newest.select("file_id"), "file_id", "left_semi")
+    chosen = checkpoint(newest.select("file_id"))
+    return join_on(files, chosen, ["file_id"], "left_semi", chosen.count())
 
 
 def current_entries(pages: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def download_backlog(pages: DataFrame, files: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_tried_at"),
     )
     return (
-        wanted.join(history, STATION_FILE, "left")
+        shuffle_join(wanted, history, STATION_FILE, "left")
         .fillna({"done": False, "rejected_downloads": 0})
         .where(~F.col("done"))
         .select("file_url", *STATION_FILE, "rejected_downloads", "last_tried_at")
@@ -104,7 +105,8 @@ def file_revisions(files: DataFrame) -> DataFrame:
     # A file is the later side of its own comparison and the earlier side of its successor's.
     own = F.when(F.col("previous").isNotNull(), F.col("file_id"))
     roles = linked.select("file_id", F.array_compact(F.array(own, "following")).alias("roles"))
-    compared = files.select("file_id", "content").join(roles.where(F.size("roles") > 0), "file_id")
+    contents = files.select("file_id", "content")
+    compared = join_files(roles.where(F.size("roles") > 0), contents, ["file_id"])
     report = ["comparison", "DATE", "REPORT_TYPE"]
     later, earlier, differs = F.col("later"), F.col("earlier"), F.col("differs")
     counts = (
@@ -130,4 +132,4 @@ def file_revisions(files: DataFrame) -> DataFrame:
         )
     )
     revised = linked.select("file_id", F.col("previous").alias("previous_file_id")).dropna()
-    return revised.join(counts, "file_id", "left").fillna(0)
+    return shuffle_join(revised, counts, ["file_id"], "left").fillna(0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.geo import AXES
+from isotach.functions.geo import AXES, vector
 from isotach.joins import join_on
 
 # The edge of one cube that holds the whole Earth. Grids are counted from its corner.
@@ -33,7 +33,7 @@ def in_cells_around(points: DataFrame, size: Column | float, reach: Column | flo
 def bounding_box() -> list[Column]:
     """Aggregates for the ``low`` and ``high`` corner of the box around a group's positions."""
     return [
-        F.array(*[extreme(F.col("position")[axis]) for axis in AXES]).alias(name)
+        vector([extreme(F.col("position")[axis]) for axis in AXES]).alias(name)
         for name, extreme in (("low", F.min), ("high", F.max))
     ]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isotach.functions.geo import EARTH_RADIUS_KM, great_circle_km, position
 from isotach.functions.measures import heatmap_title, matching_measures, measure_label
+from isotach.joins import join_on
 from isotach.operators.means import mapped_values, monthly_means, unpivot_measures
 from isotach.operators.observations import on_globe, with_point
 from isotach.schema import HOURLY_MEASURES, LOCATION, WIND_SPEED
@@ -25,8 +26,7 @@ def heatmap_points(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = [*by, "measure"]
     scales = values.groupBy(*keys).agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    # Without further keys there is at most one scale for each of the 16 hourly measures.
-    scaled = values.join(scales if by else F.broadcast(scales), keys, "left")
+    scaled = join_on(values, scales, keys, "left", right_rows=None if by else len(HOURLY_MEASURES))
     return with_point(scaled).withColumns(
         {"title": heatmap_title("measure"), "intensity": _intensity()}
     )
@@ -42,10 +42,11 @@ def heatmaps_per_request(observations: DataFrame, requests: DataFrame) -> DataFr
     selections = resolve_requests(requests).select(
         "request_id", F.posexplode("measures").alias("pos", "measure")
     )
-    wanted = selections.agg(F.collect_set("measure")).first()[0]
+    wanted, count = selections.agg(F.collect_set("measure"), F.count("*")).first()
     measures = [name for name in HOURLY_MEASURES if name in wanted] or [WIND_SPEED]
     points = heatmap_points(mapped_values(observations, measures))
-    served = points.join(selections.withColumn("measure", measure_label("measure")), "measure")
+    labelled = selections.withColumn("measure", measure_label("measure"))
+    served = join_on(points, labelled, ["measure"], right_rows=count)
     return served.select("request_id", "measure", "pos", *LOCATION, "value", "intensity")
 
 
@@ -100,20 +101,22 @@ def interpolate_surface(
     ever meet, so a crowded area costs no more per point than an empty one.
     """
     distance = F.col("distance")
-    weight = 1 / F.pow(F.greatest(distance, F.lit(1.0)), 2)
-    estimate = F.sum(weight * F.col("value")) / F.sum(weight)
+    # Points out of reach are blanked, because a filter would work each distance out afresh.
+    value = F.when(distance <= radius_km, F.col("value"))
+    weight = F.when(distance <= radius_km, 1 / F.pow(F.greatest(distance, F.lit(1.0)), 2))
+    estimate = F.sum(weight * value) / F.sum(weight)
     centre = position(*[(F.col(name) + 0.5) / cells_per_degree for name in ("cell_x", "cell_y")])
     spread = points.repartition(task_count(points.sparkSession), *LOCATION)
     return (
         _cells_in_reach(spread, radius_km / EARTH_RADIUS_KM, cells_per_degree)
         .withColumn("centre", centre)
         .withColumn("distance", great_circle_km("position", "centre"))
-        .where(distance <= radius_km)
         .groupBy("cell_x", "cell_y")
         .agg(
-            F.count("*").alias("sources"),
-            F.least(F.greatest(estimate, F.min("value")), F.max("value")).alias("estimate"),
+            F.count(value).alias("sources"),
+            F.least(F.greatest(estimate, F.min(value)), F.max(value)).alias("estimate"),
         )
+        .where(F.col("sources") > 0)
     )
 
 

@@ -72,7 +72,7 @@ def neighbour_medians(
 
 
 def _answer_tile(rows: pa.Table, reach: float) -> pa.Table:
-    positions, values = to_matrix(rows["position"]), to_matrix(rows["value"])
+    positions, values = np.column_stack(rows["position"].flatten()), to_matrix(rows["value"])
     asks = rows["asks"].to_numpy()
     counts, medians = _medians(positions[asks], values[asks], positions, values, values[:0], reach)
     answers = rows.select([*LOCATION, "month", "value"]).filter(asks)

@@ -38,8 +38,9 @@ def column_profile(observations: DataFrame) -> DataFrame:
     fields = rows.agg(F.count("*").alias("rows")).select(
         "rows", F.posexplode(F.lit(FIELDS)).alias("pos", "field")
     )
+    # There is at most one profile for each of the 125 fields.
     return (
-        fields.join(profiles, "pos", "left")
+        fields.join(F.broadcast(profiles), "pos", "left")
         .fillna(0, ["filled", "distinct_values", "numbers"])
         .withColumn("missing", F.col("rows") - F.col("filled"))
         .select("field", "pos", "filled", "missing", "distinct_values", "numbers", "max_length")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.geo import AXES, chord_km, great_circle_km, length, straight_km
-from isotach.joins import join_on, top_rows
+from isotach.joins import join_on, shuffle_join, top_rows
 from isotach.operators.components import label_groups
 from isotach.operators.grid import (
     CELL,
@@ -68,8 +68,7 @@ def nearest_locations(places: DataFrame, count: int = 5) -> DataFrame:
     neighbour = ["neighbour_lat", "neighbour_lon"]
     found = filed.withColumnsRenamed({**dict(zip(LOCATION, neighbour)), "position": "there"})
     pairs = (
-        in_cells_around(searches, size, reach)
-        .join(found, cell)
+        shuffle_join(in_cells_around(searches, size, reach), found, cell)
         .where((F.col("lat") != F.col("neighbour_lat")) | (F.col("lon") != F.col("neighbour_lon")))
         .where(straight_km(here, "there") <= reach)
         .withColumn("distance_m", F.floor(great_circle_km(here, "there") * 1000 + 0.5))
@@ -103,11 +102,12 @@ def _linked_cells(places: DataFrame, size: float, reach: float) -> DataFrame:
     Two boxes of locations are linked if one sample from each is in reach, and cannot be if the
     boxes themselves are not. Where neither holds they are split and tried again.
     """
-    cells = _boxes(places, size)
-    corners = cells.withColumn("position", F.col("box.low"))
-    around = in_cells_around(corners, size, reach + size).select(*CELL, F.col("box").alias("a"))
-    pairs = around.join(in_cell(corners, size).select(*CELL, F.col("box").alias("b")), CELL)
-    pairs = pairs.where(F.col("a.home") < F.col("b.home"))
+    corners = checkpoint(_boxes(places, size)).withColumn("position", F.col("box.low"))
+    # Cells meet on a coarser grid, where each has a fixed number of others around it at most.
+    district = 2 * (reach + size)
+    around = in_cells_around(corners, district, reach + size).select(*CELL, F.col("box").alias("a"))
+    inside = in_cell(corners, district).select(*CELL, F.col("box").alias("b"))
+    pairs = shuffle_join(around, inside, CELL).where(F.col("a.home") < F.col("b.home"))
 
     a, b = F.col("a"), F.col("b")
     gap = length(
@@ -124,12 +124,12 @@ def _linked_cells(places: DataFrame, size: float, reach: float) -> DataFrame:
         )
         tried = checkpoint(tried)
         links.append(tried.where("linked").select("a", "b").distinct())
-        pairs = tried.join(links[-1], ["a", "b"], "left_anti").select("a_box", "b_box")
+        pairs = shuffle_join(tried, links[-1], ["a", "b"], "left_anti").select("a_box", "b_box")
         if pairs.isEmpty():
             return functools.reduce(DataFrame.union, links)
         finer = _boxes(places, size / BOX_SPLIT**depth)
         for side in ("a", "b"):
-            pairs = pairs.join(finer.toDF(f"{side}_box", side), f"{side}_box")
+            pairs = shuffle_join(pairs, finer.toDF(f"{side}_box", side), [f"{side}_box"])
 
 
 def _boxes(places: DataFrame, size: float) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import DAY
+from isotach.joins import shuffle_join
 from isotach.workspace import checkpoint
 
 BLOCK_SECONDS = 7 * DAY
@@ -56,7 +57,7 @@ def link_rows(
         "previous": F.coalesce(F.lag(value).over(within), "previous"),
         "following": F.coalesce(F.lead(value).over(within), "following"),
     }
-    return blocked.join(edges, [*keys, "block"]).withColumns(links).drop("block")
+    return shuffle_join(blocked, edges, [*keys, "block"]).withColumns(links).drop("block")
 
 
 def with_adjacent(series: DataFrame, keys: Sequence[str], max_step: int) -> DataFrame:

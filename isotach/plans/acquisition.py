@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.names import NOAA_BASE_URL, source_url
-from isotach.joins import newest_rows
+from isotach.joins import join_files, newest_rows, salted, shuffle_join
 from isotach.operators.sampling import draw_from_pages
 from isotach.sources.archives import unpack_archives, zip_bundles
 from isotach.sources.downloads import OK, Source, fetch_urls
@@ -16,6 +16,8 @@ from isotach.sources.mirror import Mirror, mirrored_files, with_digest
 from isotach.sources.store import Store, publish
 from isotach.workspace import checkpoint, spool, spooled
 
+PAGES_PER_COPY = 64
+
 
 def fetch_listings(
     spark: SparkSession, years: Sequence[int], source: Source, base_url: str = NOAA_BASE_URL
@@ -28,7 +30,7 @@ def fetch_listings(
     folders = folders.withColumn("file_url", source_url(F.lit(base_url), "data_year"))
     now = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
     today = (F.year(now) * 100 + F.month(now)) * 100 + F.dayofmonth(now)
-    pages = folders.join(fetch_urls(folders, source), "file_url").select(
+    pages = join_files(folders, fetch_urls(folders, source), ["file_url"]).select(
         (today.cast("long") * 10_000 + F.col("data_year")).alias("page_id"),
         F.col("file_url").alias("url"),
         "data_year",
@@ -57,14 +59,7 @@ def acquire_station_archives(
     drawn = checkpoint(draw_from_pages(listed_names(pages), draws, seed))
     store = Store(pages.sparkSession, output)
     with spooled(fetch_urls(drawn, source)) as downloads:
-        members = (
-            drawn.select("page_id", F.col("name").alias("member"), "file_url")
-            .distinct()
-            .join(downloads, "file_url")
-            .withColumn("bundle", F.format_string("page-%d", "page_id"))
-            .select("page_id", "bundle", "member", "content")
-        )
-        packed = write_archives(zip_bundles(members), f"{output}/archives")
+        packed = write_archives(zip_bundles(_members(drawn, downloads)), f"{output}/archives")
         store.replace_all(draws=_describe(drawn, packed), failed_downloads=failures(downloads))
     store.commit()
     return store.read("draws")
@@ -79,11 +74,11 @@ def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFr
     spark = pages.sparkSession
     folder = f"{output}/files"
     urls = checkpoint(with_digest(listing_entries(pages).select("file_url").distinct()))
-    missing = urls.join(mirrored_files(spark, folder), "digest", "left_anti")
+    missing = shuffle_join(urls, mirrored_files(spark, folder), ["digest"], "left_anti")
     failed = checkpoint(failures(fetch_urls(missing, source, Mirror(spark, folder))))
 
     present = fingerprints(load_files(mirrored_files(spark, folder), folder))
-    stored = urls.join(present, "digest").drop("digest", "path")
+    stored = shuffle_join(urls, present, ["digest"]).drop("digest", "path")
     stored = stored.withColumns({"status": F.lit(OK), "outcome": F.lit("stored")})
     # Two copies of a task that ran at once may have stored a file in one and failed in the other.
     outcomes = failed.unionByName(stored, allowMissingColumns=True)
@@ -101,12 +96,25 @@ def failures(downloads: DataFrame) -> DataFrame:
     return downloads.where(F.col("outcome") != "stored").drop("content")
 
 
+def _members(drawn: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each page's distinct files with their content, as one bundle.
+
+    A file that very many pages drew is first copied a few times, so that no task serves them all.
+    """
+    wanted = drawn.select("page_id", F.col("name").alias("member"), "file_url").distinct()
+    wanted = salted(wanted, ["file_url"], ["page_id"], PAGES_PER_COPY)
+    copies = join_files(wanted.select("file_url", "part").distinct(), downloads, ["file_url"])
+    return join_files(wanted, copies, ["file_url", "part"]).select(
+        "page_id", F.format_string("page-%d", "page_id").alias("bundle"), "member", "content"
+    )
+
+
 def _describe(drawn: DataFrame, packed: DataFrame) -> DataFrame:
     """Each draw with its member. A page has only as many rows here as it has draws."""
     found = packed.select("page_id", F.col("member").alias("name"), "member", "size", "md5")
     in_archive = F.size(F.collect_set("member").over(Window.partitionBy("page_id")))
     return (
-        drawn.join(found, ["page_id", "name"], "left")
+        shuffle_join(drawn, found, ["page_id", "name"], "left")
         .withColumns({"fetched": F.col("member").isNotNull(), "members": in_archive})
         .select("page_id", "draw", "name", "file_url", "fetched", "size", "md5", "members")
     )

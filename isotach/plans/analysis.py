@@ -17,9 +17,9 @@ from isotach.operators.observations import select_measures
 from isotach.operators.rendering import render_maps
 from isotach.schema import COORDINATES, LOCATION
 from isotach.sources.archives import parse_archives, read_archives
-from isotach.sources.files import read_folder, write_files
+from isotach.sources.files import write_files
 from isotach.sources.series import read_series, write_series
-from isotach.sources.station_csv import flag_undated, parse_station_files, problems, records
+from isotach.sources.station_csv import flag_undated, parse_station_folder, problems, records
 from isotach.sources.store import Store, publish
 from isotach.workspace import cached, side_by_side, spooled
 
@@ -100,8 +100,9 @@ def collect_location_readings(
 
     Files with a wrong header go to the table ``quarantine``.
     """
+    measures = resolve_measures(patterns)
     store = Store(spark, output)
-    with spooled(_parse_folder(spark, folder, resolve_measures(patterns))) as parsed:
+    with spooled(parse_station_folder(spark, folder, KEPT_FIELDS + measures)) as parsed:
         store.replace_all(
             readings=cluster_by_location(records(parsed)),
             quarantine=problems(parsed).select("file", "problem"),
@@ -125,7 +126,7 @@ def store_monthly_series(
     """
     measures = resolve_measures(patterns)
     store = Store(spark, output)
-    with spooled(_parse_folder(spark, folder, measures)) as parsed:
+    with spooled(parse_station_folder(spark, folder, KEPT_FIELDS + measures)) as parsed:
         faulty = problems(flag_undated(parsed))
         if strict and (example := faulty.first()):
             raise RejectedInput(f"{example.file}: {example.problem}")
@@ -161,9 +162,3 @@ def build_heatmap(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From series to the points of one map per measure."""
     values = means.unpivot_measures(means.series_means(series), means.series_measures(series))
     return heatmap_points(values, by).select(*by, "measure", "title", *POINT_COLUMNS)
-
-
-def _parse_folder(spark: SparkSession, folder: str, measures: list[str]) -> DataFrame:
-    """Parse the files, keeping only the few fields that the outputs need."""
-    files = read_folder(spark, folder, ".csv").withColumnRenamed("path", "file")
-    return parse_station_files(files, KEPT_FIELDS + measures)

@@ -70,10 +70,14 @@ def apply_downloads(store: Store, files: DataFrame) -> None:
     if "files" in store:
         winners = newer_than(winners, store.read("files"), STATION_FILE, DOWNLOAD_ORDER)
     winners = store.upsert("files", winners, STATION_FILE)
+    count = winners.count()
 
-    contents = files.join(winners, "file_id", "left_semi").select(*STATION_FILE, "content")
+    def of_winners(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return join_on(rows, winners, keys, "left_semi", count)
+
+    contents = of_winners(files, ["file_id"]).select(*STATION_FILE, "content")
     records = store.upsert("records", read_observations(contents), STATION_FILE, remove=winners)
-    replaced = store.read("sums").join(winners, STATION_FILE) if "sums" in store else None
+    replaced = of_winners(store.read("sums"), STATION_FILE) if "sums" in store else None
     sums = store.upsert("sums", _monthly_sums(records), STATION_FILE, remove=winners)
 
     touched = sums.select(LOCATION_MONTH)

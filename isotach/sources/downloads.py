@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotach.joins import join_files, shuffle_join
 from isotach.sources.tasks import Rows, map_files
 
 OK = 200
@@ -129,9 +130,10 @@ class RecordedSource:
             .groupBy("file_url")
             .agg(F.min("attempts").alias("attempts"), F.min("response_id").alias("response_id"))
         )
-        asked = urls.join(deciding, "file_url", "left").fillna({"attempts": self.max_attempts})
+        asked = shuffle_join(urls, deciding, ["file_url"], "left")
+        asked = asked.fillna({"attempts": self.max_attempts})
         bodies = self.responses.withColumnsRenamed({"url": "file_url", "body": "content"})
-        answers = asked.join(bodies, ["file_url", "response_id"], "left").drop("response_id")
+        answers = join_files(asked, bodies, ["file_url", "response_id"], "left").drop("response_id")
 
         def hand_over(rows: Rows) -> Rows:
             return (_hand_over(row, sink) for row in rows)

@@ -2,6 +2,7 @@
 
 import errno
 import functools
+import io
 import posixpath
 import re
 import uuid
@@ -51,6 +52,12 @@ class SharedFolder:
         with filesystem.open_input_file(f"{root}/{path}") as file:
             return file.read()
 
+    def first_line(self, path: str) -> bytes:
+        """A file's first line with its end, found without reading the rest."""
+        filesystem, root = self._opened
+        with io.BufferedReader(filesystem.open_input_file(f"{root}/{path}")) as file:
+            return file.readline()
+
     def write(self, path: str, content: bytes) -> None:
         """Write a draft and rename it into place, so that the file appears whole or not at all."""
         if re.search(UNSAFE_NAME, path):
@@ -133,24 +140,53 @@ def load_files(listed: DataFrame, folder: str) -> DataFrame:
     return map_files(listed, load, listed.columns, "content binary")
 
 
+def load_first_lines(listed: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`load_files`, with each file's first line alone as its ``content``."""
+    shared = SharedFolder(listed.sparkSession, folder)
+
+    def load(rows: Rows) -> Rows:
+        for row in rows:
+            yield {**row, "content": shared.first_line(row["path"])}
+
+    spread = listed.repartition(task_count(listed.sparkSession), "path")
+    return map_files(spread, load, listed.columns, "content binary")
+
+
+def visible_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """``path`` and ``size`` of the files at the top of a folder that Spark would not hide."""
+    path = F.col("path")
+    listed = _top_level(spark, SharedFolder(spark, folder)).dropna(subset="size")
+    return listed.where(path.endswith(suffix) & ~path.rlike(r"\A[._]"))
+
+
+def scan_tasks(spark: SparkSession, total_bytes: int | None) -> int:
+    """The tasks that a scan deserves. Spark itself starts one per few dozen files, however tiny."""
+    return max(task_count(spark), (total_bytes or 0) // BYTES_PER_TASK)
+
+
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The visible files at the top of a folder whose names end in ``suffix``.
+    """The :func:`visible_files` of a folder, whole.
 
-    Spark's file scan gives tiny files a task for every few dozen, and passes over empty ones. A
-    listing makes up for both, so that a delivery of zero bytes is reported like any faulty one.
+    Spark's file scan passes over empty files. They are added from a listing, so that a delivery
+    of zero bytes is reported like any other faulty one.
     """
-    path, size = F.col("path"), F.col("size")
-    listed = _top_level(spark, SharedFolder(spark, folder))
-    listed = listed.where(path.endswith(suffix) & ~path.rlike(r"\A[._]"))
-    total_bytes, empty_files = listed.agg(F.sum(size), F.count_if(size == 0)).first()
-
+    listed, empty = visible_files(spark, folder, suffix), F.col("size") == 0
+    total_bytes, empty_files = listed.agg(F.sum("size"), F.count_if(empty)).first()
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    files = _relative(scan).coalesce(max(task_count(spark), (total_bytes or 0) // BYTES_PER_TASK))
+    files = _relative(scan).coalesce(scan_tasks(spark, total_bytes))
     if empty_files:
-        return files.unionByName(listed.where(size == 0).select(path, F.lit(b"").alias("content")))
+        return files.unionByName(listed.where(empty).select("path", F.lit(b"").alias("content")))
     return files
 
 
+def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Every ``line`` of the :func:`visible_files`, up to its line feed, with its ``file``."""
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
+    # Spark gives the name as part of a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return scan.select(name.alias("file"), F.col("value").alias("line"))
+
+
 def watch_folder(
     spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int = 10_000
 ) -> DataFrame:

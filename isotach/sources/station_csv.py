@@ -1,17 +1,20 @@
-"""Station CSV held in a binary ``content`` column, parsed by Spark's own CSV reader.
+"""Station CSV, from a folder or from a binary ``content`` column, parsed by Spark's CSV reader.
 
-Downloads, archive members and files from a folder all take this one path. The text is UTF-8 with
-an optional byte-order mark, lines end in LF or CRLF, and no field spans lines.
+The text is UTF-8 with an optional byte-order mark, lines end in LF or CRLF, and no field spans
+lines. So files are first cut into lines, and a broken quote can spoil no line but its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
+from isotach.joins import join_on
 from isotach.schema import FIELDS, is_header, text_schema
+from isotach.sources.files import load_first_lines, read_lines, scan_tasks, visible_files
 from isotach.sources.tasks import columns_except
+from isotach.workspace import checkpoint
 
 CSV_OPTIONS = {
     "escape": '"',
@@ -62,11 +65,26 @@ def parse_station_files(files: DataFrame, fields: Sequence[str] = FIELDS) -> Dat
     Empty and missing fields are null, surplus ones are ignored and repeated headers are dropped.
     """
     origin = columns_except(files, "content", "problem")
-    lines = _lines(files, origin).where(~F.col("line").eqNullSafe(""))
-    needed = fields if "LATITUDE" in fields else [*fields, "LATITUDE"]
-    leading = FIELDS[: max(map(FIELDS.index, needed)) + 1]
-    parsed = _with_fields(lines, leading, needed).where(~is_header()).drop("line")
-    return parsed if "LATITUDE" in fields else parsed.drop("LATITUDE")
+    return _parse_lines(_lines(files, origin), fields)
+
+
+def parse_station_folder(
+    spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """:func:`parse_station_files` for the ``.csv`` files in a folder, each named by ``file``.
+
+    The headers are checked first. The files are then scanned line by line, so a large one is split
+    over many tasks and none has to fit in memory.
+    """
+    headers = load_first_lines(visible_files(spark, folder, ".csv"), folder)
+    checked = checkpoint(headers.select(F.col("path").alias("file"), "size", _header_problem()))
+    total_bytes, rejections = checked.agg(F.sum("size"), F.count("problem")).first()
+    rejected = problems(checked).drop("size")
+
+    lines = read_lines(spark, folder, ".csv").coalesce(scan_tasks(spark, total_bytes))
+    lines = join_on(lines, rejected.select("file"), ["file"], "left_anti", rejections)
+    lines = lines.withColumn("line", _without_return(F.make_valid_utf8("line")))
+    return rejected.unionByName(_parse_lines(lines, fields), allowMissingColumns=True)
 
 
 def read_observations(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -123,21 +141,37 @@ def audit_station_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _header_problem() -> Column:
+    return F.nullif(header_verdict(), F.lit("accepted")).alias("problem")
+
+
 def _lines(files: DataFrame, origin: list[str]) -> DataFrame:
-    """One row per line after the header; a file with a problem gives one row with a null line."""
-    problem = F.nullif(header_verdict(), F.lit("accepted"))
+    """One row per line, the header blanked; a file with a problem gives one with a null line."""
+    problem = _header_problem()
     if "problem" in files.columns:
         problem = F.coalesce("problem", problem)
-    text = F.concat(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\n"))
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n")
+    line = F.when(F.col("pos") == 0, "").otherwise(_without_return(F.col("col")))
     return (
         files.withColumn("problem", problem)
         .select(*origin, "problem", F.posexplode_outer(F.when(F.col("problem").isNull(), lines)))
-        .where(~F.col("pos").eqNullSafe(0))
-        .select(*origin, "problem", F.col("col").alias("line"))
+        .select(*origin, "problem", line.alias("line"))
     )
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace ``line`` by its ``fields``, dropping blank lines and headers."""
+    needed = fields if "LATITUDE" in fields else [*fields, "LATITUDE"]
+    leading = FIELDS[: max(map(FIELDS.index, needed)) + 1]
+    filled = lines.where(~F.col("line").eqNullSafe(""))
+    parsed = _with_fields(filled, leading, needed).where(~is_header()).drop("line")
+    return parsed if "LATITUDE" in fields else parsed.drop("LATITUDE")
+
+
 def _with_fields(lines: DataFrame, declared: Sequence[str], needed: Sequence[str]) -> DataFrame:
     """Read each line's first fields as the ``declared`` ones, and add the ``needed`` of those."""
     line = F.col("line")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isotach.joins import join_on
 from isotach.sources import paths
 from isotach.workspace import side_by_side
 
@@ -35,6 +36,7 @@ class _Entry:
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    changed_rows: int = 0
 
 
 class Store:
@@ -79,7 +81,7 @@ class Store:
             scans.append(self._scan(entry.changes, schema.add("_set", "integer"), "parquet"))
         if keys is not None:
             scans = [scan.where(keys) for scan in scans]
-        return _apply_changes(*scans, entry.key) if entry.changes else scans[0]
+        return _apply_changes(*scans, entry) if entry.changes else scans[0]
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
@@ -122,6 +124,7 @@ class Store:
         entry.key = list(key)
         entry.changes.append(folder)
         written = self._scan([folder], changes.schema, "parquet")
+        entry.changed_rows += written.count()
         return written.where(~F.col("_removed")).drop("_removed", "_set")
 
     def new_folder(self, name: str) -> str:
@@ -179,12 +182,11 @@ def publish(rows: DataFrame, output: str, name: str, partition_by: Sequence[str]
     return stored
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+def _apply_changes(rows: DataFrame, changes: DataFrame, entry: _Entry) -> DataFrame:
     """Drop every row whose key a later set of changes mentions."""
-    newest = changes.groupBy(key).agg(F.max("_set").alias("_set")).alias("newest")
+    newest = changes.groupBy(entry.key).agg(F.max("_set").alias("_newest"))
     candidates = rows.withColumn("_set", F.lit(0)).unionByName(
         changes.where(~F.col("_removed")).drop("_removed")
     )
-    superseded = [F.col(f"row.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
-    superseded.append(F.col("row._set") < F.col("newest._set"))
-    return candidates.alias("row").join(newest, superseded, "left_anti").drop("_set")
+    marked = join_on(candidates, newest, entry.key, "left", entry.changed_rows)
+    return marked.where(F.col("_set") == F.coalesce("_newest", F.lit(0))).drop("_set", "_newest")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotach.functions.clock import HOUR, from_seconds, slot, to_seconds
 from isotach.functions.numbers import to_number
-from isotach.joins import join_on
+from isotach.joins import join_on, shuffle_join
 from isotach.operators.climate import monthly_weather
 from isotach.operators.observations import dated_readings, station_readings
 from isotach.operators.wind import STRONG_WIND
@@ -114,7 +114,8 @@ def _merge_sessions(store: Store, batch: DataFrame) -> None:
     )
     if "sessions" in store:
         pieces = checkpoint(pieces)
-        stored = store.read("sessions").join(pieces.select("station").distinct(), "station")
+        stations = pieces.select("station").distinct()
+        stored = shuffle_join(store.read("sessions"), stations, ["station"])
         pieces = pieces.unionByName(stored.withColumn("fresh", F.lit(False)))
 
     in_order = Window.partitionBy("station").orderBy("started_at", "fresh")

@@ -123,6 +123,16 @@ def test_acquisition_is_repeatable_and_keeps_failures_out(spark, tmp_path, outpu
     assert_same_rows(failed, [(SITE + "gone", 2, 404, "http_error")])
 
 
+def test_a_file_that_every_page_draws_is_fetched_once_for_all(spark, tmp_path, output):
+    count = 3 * acquisition.PAGES_PER_COPY
+    ids = F.explode(F.sequence(F.lit(1), F.lit(count)))
+    listed = pages(spark, "a.csv").withColumn("page_id", ids)
+    draws = acquisition.acquire_station_archives(listed, site(tmp_path / "log"), output, draws=1)
+    expected = [(page_id + 1, True, 1) for page_id in range(count)]
+    assert_same_rows(draws.select("page_id", "fetched", "members"), expected)
+    assert (tmp_path / "log").read_text() == "a.csv"
+
+
 def test_a_stopped_mirror_resumes_without_asking_again(spark, tmp_path, output):
     names = [f"flaky-{n}" for n in range(3)] + ["a", "b", "c"]
     listed = pages(spark, *names)

@@ -106,6 +106,17 @@ def test_rejected_files_are_quarantined_in_the_same_pass(spark, output):
     assert_same_rows(stored, [("good", "accepted", None), ("bad", "quarantined", "no_header")])
 
 
+def test_a_folder_is_parsed_like_its_files_whatever_their_names(spark, tmp_path, awkward_tables):
+    downloads = slow.table(awkward_tables, "station_files")
+    contents = {f"é {file['file_id']}+%41#.csv": file["content"] for file in downloads}
+    for name, content in {**contents, "_hidden.csv": b"x", "other.CSV": b"x"}.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(
+        station_csv.parse_station_folder(spark, str(tmp_path)),
+        station_csv.parse_station_files(named(spark, list(contents.items()))),
+    )
+
+
 def assert_parsed_as_by_python(spark, lines):
     content = support.station_csv(*lines)
     parsed = station_csv.read_observations(named(spark, [("a", content)]), FIELDS[:6]).drop("path")

@@ -7,14 +7,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotach.joins import BROADCAST_ROWS, join_on
 from isotach.operators import checks, stations, wind
 from isotach.operators.nesting import cluster_by_location
 from isotach.plans import analysis, loading
 from isotach.queries import catalog, maps
 from isotach.schema import WIND_SPEED
+from isotach.sources.station_csv import parse_station_folder, records
 from isotach.sources.store import Store
 from isotach.sources.tables import load_observations, load_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, report, run_sql, station_csv
 
 # The queries that describe the schema, and so have rows even without any data.
 ROWS_WITHOUT_DATA = {"column_profile": 125, "measure_label": 16}
@@ -36,6 +38,17 @@ def test_every_query_runs_on_empty_tables_with_a_sound_plan(tables, result, plan
     assert result.rows.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    "right_rows, strategy",
+    [(None, "SortMergeJoin"), (BROADCAST_ROWS + 1, "SortMergeJoin"), (2, "BroadcastHashJoin")],
+)
+def test_only_a_side_counted_as_small_is_broadcast(spark, plan_of, right_rows, strategy):
+    rows = spark.range(2).selectExpr("nullif(id, 0) AS key", "id")
+    joined = join_on(rows, rows.toDF("key", "other"), ["key"], right_rows=right_rows)
+    assert strategy in plan_of(joined)
+    assert_same_rows(joined, [(None, 0, 0), (1, 1, 1)])
+
+
 def test_the_heatmap_reads_four_columns_and_stays_in_the_jvm(spark, awkward_tables, plan_of):
     plan = plan_of(maps.heatmap_points(spark, awkward_tables))
     read = "DATE:string,LATITUDE:string,LONGITUDE:string,HourlyWindSpeed:string"
@@ -63,10 +76,23 @@ def test_no_window_takes_a_whole_series_of_readings(spark, awkward_tables, plan_
 
 @pytest.fixture
 def small_partitions(spark):
-    """Lets a few megabytes stand for a group that is too large for one task."""
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    """Lets a few megabytes stand for a file or group that is too large for one task."""
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    for setting in sizes:
+        spark.conf.set(setting, "1m")
     yield
-    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    for setting in sizes:
+        spark.conf.unset(setting)
+
+
+def test_one_large_file_is_parsed_by_many_tasks(spark, small_partitions, tmp_path):
+    lines = [report(wind=n) for n in range(20_000)]
+    (tmp_path / "good.csv").write_bytes(station_csv(*lines, end="\r\n"))
+    (tmp_path / "bad.csv").write_bytes(station_csv(*lines, header="no header"))
+    parsed = records(parse_station_folder(spark, str(tmp_path), [WIND_SPEED]))
+    found = parsed.select(WIND_SPEED, F.spark_partition_id()).collect()
+    assert sorted(int(speed) for speed, _ in found) == list(range(20_000))
+    assert len({task for _, task in found}) >= 4
 
 
 @pytest.mark.parametrize("months", [12, 1])
