@@ -12,26 +12,23 @@ from isotach.schema import POSSIBLE_RANGES
 FOREIGN_CHARACTER = "[^0-9.eE +-]"
 
 
-def is_number(text: Column | str) -> Column:
-    """Whether the text is a number; null for null. This is the form to use in a filter."""
-    text = as_column(text)
-    finite = (F.abs(text.try_cast("double")) < math.inf).eqNullSafe(True)
-    return F.when(text.isNotNull(), ~text.rlike(FOREIGN_CHARACTER) & finite)
-
-
 def to_number(text: Column | str) -> Column:
     """The text as a double, or null. Flags and codes such as 7s, T and VRB are not repaired."""
     text = as_column(text)
     number = F.when(~text.rlike(FOREIGN_CHARACTER), text.try_cast("double"))
-    # Only a finite number leaves zero. Naming it twice in the test makes Spark parse it once.
-    return F.when(number - number == 0, number)
+    # This remainder is the number itself, or NaN for an overflow. A test would parse it again.
+    return F.nanvl(number % math.inf, F.lit(None))
+
+
+def is_number(text: Column | str) -> Column:
+    """Whether the text is a number; false for null."""
+    return to_number(text).isNotNull()
 
 
 def number_within(text: Column | str, low: float, high: float) -> Column:
     """:func:`to_number`, but also null outside the bounds."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(~text.rlike(FOREIGN_CHARACTER) & number.between(low, high), number)
+    number = to_number(text)
+    return F.when(number.between(low, high), number)
 
 
 def possible_number(measure: str) -> Column:

@@ -1,7 +1,6 @@
 """Monthly means split into a level per location and an effect per month."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +22,7 @@ def fit_month_effects(observations: DataFrame) -> DataFrame:
     monthly = measured_months(observations, WIND_SPEED).withColumnRenamed("mean", "value")
     matrix = MonthMatrix(monthly)
     solution = _solve(matrix.total(_equations)) if matrix.is_narrow else _iterate(matrix)
-    effects = observations.sparkSession.createDataFrame(
-        pa.table({"month": pa.array(matrix.months, pa.string()), "month_effect": solution})
-    )
+    effects = matrix.per_month(month_effect=solution)
     level = F.avg(F.col("value") - F.col("month_effect")).over(Window.partitionBy(*LOCATION))
     # One row per month, and a four-digit year allows fewer than 120,000 of those.
     fitted = matrix.rows.select(*LOCATION, F.inline("entries")).join(F.broadcast(effects), "month")

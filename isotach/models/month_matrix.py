@@ -52,6 +52,11 @@ class MonthMatrix:
         total[sums["cell"].to_numpy()] = sums["sum"].to_numpy()
         return total.reshape(nothing.shape)
 
+    def per_month(self, **columns: np.ndarray | pa.Array) -> DataFrame:
+        """A table of the given columns, which have one entry per ``month``."""
+        table = pa.table({"month": pa.array(self.months, pa.string()), **columns})
+        return self.rows.sparkSession.createDataFrame(table)
+
     def with_arrays(self, derive: Callable[[np.ndarray], tuple], *names: str) -> DataFrame:
         """Each location with the named arrays: its rows of the matrices ``derive(block)``."""
         months = self.months

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotach.arrays import from_matrix
 from isotach.models.month_matrix import MonthMatrix
 
 MIN_NOISE = 1e-6
@@ -46,11 +47,11 @@ def fit_patterns(anomalies: DataFrame, count: int = 3, passes: int = 6) -> Patte
     fitted = matrix.with_arrays(complete, "loadings", "anomaly", "estimate")
     months = F.split(F.lit(",".join(matrix.months)), ",").alias("month")
     maps = fitted.select("lat", "lon", F.inline(F.arrays_zip(months, "anomaly", "estimate")))
-    by_month = [(matrix.months[i], k, float(value)) for (i, k), value in np.ndenumerate(amplitudes)]
+    by_month = matrix.per_month(amplitudes=from_matrix(amplitudes))
     return Patterns(
         maps.withColumn("completed", F.coalesce("anomaly", "estimate")),
         fitted.select("lat", "lon", F.posexplode("loadings").alias("pattern", "loading")),
-        known.sparkSession.createDataFrame(by_month, "month string, pattern int, amplitude double"),
+        by_month.select("month", F.posexplode("amplitudes").alias("pattern", "amplitude")),
     )
 
 

@@ -3,9 +3,11 @@
 import functools
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.operators.means import location_means, monthly_means
@@ -32,28 +34,18 @@ def climate_zones(
 
     store = Store(observations.sparkSession, output)
     scaling = {row.feature: row for row in store.replace("scaling", _scaling(climates)).collect()}
-    scaled = [
-        (F.col(name) - scaling[name].mean) / scaling[name].deviation
-        if name in scaling and scaling[name].deviation
-        else F.lit(0.0)
-        for name in NAMES
-    ]
+    point = [_standardised(name, scaling.get(name)) for name in NAMES]
     centres = []
     if scaling:
-        tasks = math.ceil(scaling[NAMES[0]].locations / LOCATIONS_PER_TASK)
-        # The starts are sampled by position, so a layout fixed by the data makes the seed decisive.
-        laid_out = climates.repartition(tasks, *LOCATION).sortWithinPartitions(*LOCATION)
-        points = checkpoint(laid_out.select(array_to_vector(F.array(*scaled)).alias("features")))
+        points = _laid_out(climates, point, scaling[NAMES[0]].locations)
         centres = _best_centres(points, zones, range(seed * starts, (seed + 1) * starts))
-
-    schema = "zone int, " + ", ".join(f"{name} double" for name in NAMES)
-    numbered = [(zone, *centre) for zone, centre in enumerate(centres)]
-    store.replace("centres", store.spark.createDataFrame(numbered, schema).repartition(1))
+    store.replace("centres", _centre_table(store.spark, centres))
     store.commit()
-    return climates.withColumn("zone", _nearest(scaled, centres))
+    return climates.withColumn("zone", _nearest(point, centres))
 
 
 def _scaling(climates: DataFrame) -> DataFrame:
+    """One row per feature, or none without locations."""
     return (
         climates.unpivot([], NAMES, "feature", "value")
         .groupBy("feature")
@@ -65,6 +57,24 @@ def _scaling(climates: DataFrame) -> DataFrame:
     )
 
 
+def _standardised(name: str, scale: Row | None) -> Column:
+    """A constant feature is zero everywhere."""
+    return (F.col(name) - scale.mean) / scale.deviation if scale and scale.deviation else F.lit(0.0)
+
+
+def _laid_out(climates: DataFrame, point: list[Column], locations: int) -> DataFrame:
+    """The starts are sampled by position, so a layout fixed by the data makes the seed decisive."""
+    tasks = math.ceil(locations / LOCATIONS_PER_TASK)
+    ordered = climates.repartition(tasks, *LOCATION).sortWithinPartitions(*LOCATION)
+    return checkpoint(ordered.select(array_to_vector(F.array(*point)).alias("features")))
+
+
+def _centre_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
+    columns = dict(zip(NAMES, np.reshape(centres, (-1, len(NAMES))).T))
+    zones = np.arange(len(centres), dtype=np.int32)
+    return spark.createDataFrame(pa.table({"zone": zones, **columns}))
+
+
 def _best_centres(points: DataFrame, zones: int, seeds: range) -> list[list[float]]:
     """Prefer the run that leaves the fewest zones empty, then the tightest."""
     # The default solver fails where there are fewer distinct points than zones.

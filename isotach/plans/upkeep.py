@@ -10,7 +10,7 @@ from isotach.operators.observations import dated_readings
 from isotach.operators.reports import REPORT_KEY, latest_reports, unusable_rows
 from isotach.schema import LOCATION, TEMPERATURE, WIND_SPEED
 from isotach.sources.station_csv import accepted_files, read_observations
-from isotach.sources.store import Store
+from isotach.sources.store import Store, publish
 
 LOCATION_MONTH = [*LOCATION, "month"]
 
@@ -32,29 +32,31 @@ def compact_reports(observations: DataFrame, output: str) -> DataFrame:
 
 def create_report_table(observations: DataFrame, output: str) -> None:
     """Start the table ``reports`` for :func:`merge_downloads`, versioned by time of arrival."""
-    store = Store(observations.sparkSession, output)
-    store.replace("reports", _newest_versions(observations, "arrived_at"))
-    store.commit()
+    reports = _newest_versions(observations, "arrived_at")
+    nothing = F.lit(None).cast("timestamp_ntz")
+    publish(reports.withColumn("replaced_version_at", nothing), output, "reports")
 
 
 def merge_downloads(files: DataFrame, output: str) -> DataFrame:
     """Upsert the files' records into ``reports`` where they are new or strictly newer.
 
-    Only those rows are written, and only the stored keys and versions are read to find them.
-    Returns the table with the ``action`` that this merge took on each row.
+    Only those rows are written, each with the ``replaced_version_at`` of the row it displaces, and
+    only the stored keys and versions are read to find them. Returns the table with the ``action``
+    that this merge took on each row.
     """
     store = Store(files.sparkSession, output)
     downloaded = read_observations(files.select("fetched_at", "content"))
-    incoming = _newest_versions(downloaded, "fetched_at")
-    before = store.read("reports")
-    store.upsert("reports", newer_than(incoming, before, REPORT_KEY, ["version_at"]), REPORT_KEY)
+    version, replaced = F.col("version_at"), F.col("replaced_version_at")
+    known = store.read("reports").select(*REPORT_KEY, version.alias("replaced_version_at"))
+    offered = join_on(_newest_versions(downloaded, "fetched_at"), known, REPORT_KEY, "left")
+    newer = offered.where(replaced.isNull() | (replaced < version))
+    written = store.upsert("reports", newer, REPORT_KEY)
     store.commit()
 
-    earlier = F.col("earlier")
-    action = F.when(earlier.isNull(), "inserted").when(earlier < F.col("version_at"), "updated")
-    versions = before.select(*REPORT_KEY, F.col("version_at").alias("earlier"))
-    merged = join_on(store.read("reports"), versions, REPORT_KEY, "left")
-    return merged.withColumn("action", action.otherwise("kept")).drop("earlier")
+    action = F.when(replaced.isNull(), "inserted").otherwise("updated")
+    actions = written.select(*REPORT_KEY, action.alias("action"))
+    merged = join_on(store.read("reports"), actions, REPORT_KEY, "left", actions.count())
+    return merged.withColumn("action", F.coalesce("action", F.lit("kept")))
 
 
 def apply_downloads(store: Store, files: DataFrame) -> None:

@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     # No line holds a line feed, so this switches off an escape character that is otherwise NUL.
     "charToEscapeQuoteEscaping": "\n",
     "columnNameOfCorruptRecord": "misfit",
+    # A line with more fields than this would fail the job, and garbled text can hold very many.
+    "maxColumns": str(1 << 21),
 }
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 QUOTED_NAME = r'(?<![^,])"(\w+)(?:"(?![^,])|\z)'

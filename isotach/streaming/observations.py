@@ -74,29 +74,37 @@ def _append_new_reports(store: Store, batch: DataFrame) -> None:
 
 
 def _merge_windows(store: Store, batch: DataFrame) -> None:
+    """A reading is a window of one, so the same aggregate adds readings and stored windows."""
     key = ["day", *LOCATION, "window_start"]
-    combine = {"readings": F.sum, "total": F.sum, "least_wind": F.min, "peak_wind": F.max}
-    combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-    start = from_seconds((slot("observed_at", WINDOW_SLIDE) - F.col("back")) * WINDOW_SLIDE)
+    combined = [
+        F.sum("readings").alias("readings"),
+        F.sum("total").alias("total"),
+        F.min("least_wind").alias("least_wind"),
+        F.max("peak_wind").alias("peak_wind"),
+        F.max("fresh").alias("fresh"),
+    ]
+    start = from_seconds((F.col("slot") - F.col("back")) * WINDOW_SLIDE)
     windows = (
         dated_readings(batch, wind=to_number(WIND_SPEED))
         .dropna(subset="wind")
+        .withColumn("slot", slot("observed_at", WINDOW_SLIDE))
         .withColumn("back", F.explode(F.lit([0, 1])))
-        .withColumns({"window_start": start, "day": start.cast("date"), "readings": F.lit(1)})
+        .withColumns({"window_start": start, "day": start.cast("date")})
         .withColumns({name: F.col("wind") for name in ("total", "least_wind", "peak_wind")})
+        .withColumns({"readings": F.lit(1), "fresh": F.lit(True)})
         .groupBy(*key)
         .agg(*combined)
     )
     if "windows" in store:
         windows = checkpoint(windows)
-        stored = store.read("windows", on_days_of(windows)).select(windows.columns)
-        touched = join_on(stored, windows.select(key), key, "left_semi")
-        windows = windows.union(touched).groupBy(*key).agg(*combined)
+        stored = store.read("windows", on_days_of(windows)).withColumn("fresh", F.lit(False))
+        windows = windows.union(stored.select(windows.columns)).groupBy(*key).agg(*combined)
     derived = {
         "mean_wind": F.col("total") / F.col("readings"),
         "alert": (F.col("readings") >= 2) & (F.col("least_wind") >= STRONG_WIND),
     }
-    store.upsert("windows", windows.withColumns(derived).sortWithinPartitions("day"), key)
+    changed = windows.where("fresh").drop("fresh").withColumns(derived)
+    store.upsert("windows", changed.sortWithinPartitions("day"), key)
 
 
 def _merge_sessions(store: Store, batch: DataFrame) -> None:

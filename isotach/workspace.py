@@ -62,7 +62,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: compact, prunable and of a size Spark can see."""
+    """Like :func:`checkpoint`, but as Parquet: compact, and read by column. For larger results."""
     return _through_parquet(rows, new_folder(rows.sparkSession, "spool"))
 
 

@@ -134,6 +134,10 @@ def test_lines_cut_off_anywhere(spark):
     assert_parsed_as_by_python(spark, lines)
 
 
+def test_any_number_of_surplus_fields_is_ignored(spark):
+    assert_parsed_as_by_python(spark, ["a,b" + ",x" * 50_000, '"c"'])
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text(st.characters(codec="utf-8", exclude_characters="\r\n")))))
 def test_any_text_survives_csv(spark, rows):
