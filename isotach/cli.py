@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotach.functions.measures import DEFAULT_PATTERNS
+from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
 from isotach.functions.names import NOAA_BASE_URL
 from isotach.plans import acquisition, analysis, loading
 from isotach.plans.backfill import backfill_year
@@ -150,8 +150,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, then print the tables in its output folder with their row counts."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "name" in args and args.name not in catalog():
-        parser.error(f"no query is named {args.name!r}")
+    try:
+        _check(args)
+    except ValueError as mistake:
+        parser.error(str(mistake))
     if args.command == "list":
         for name, run in catalog().items():
             print(f"{name:30}{inspect.getdoc(run).splitlines()[0]}")
@@ -178,6 +180,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check(args: argparse.Namespace) -> None:
+    """Catch what is wrong with the arguments before Spark is started."""
+    if "fields" in args:
+        resolve_measures(args.fields)
+    if "name" in args and args.name not in catalog():
+        raise ValueError(f"no query is named {args.name!r}")
+
+
 def _listings(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Source]:
     if args.recorded:
         pages = load_table(spark, args.recorded, "listing_pages")

@@ -1,8 +1,8 @@
 """The leading spatial patterns of monthly temperature anomalies, and maps completed from them.
 
 This is probabilistic principal component analysis (Tipping and Bishop, 1999), which takes gaps as
-they are: an anomaly is the sum over patterns of the location's loading times the month's amplitude,
-plus noise. A location with few months gets loadings near zero rather than wild ones.
+they are: an anomaly is the sum over patterns of the place's loading times the month's amplitude,
+plus noise. A place with few months gets loadings near zero rather than wild ones.
 """
 
 import functools
@@ -13,20 +13,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.arrays import from_matrix
+from isotach.functions.numbers import possible_number
+from isotach.joins import join_on
 from isotach.models.month_matrix import MonthMatrix
+from isotach.operators.climate import with_anomalies
+from isotach.operators.observations import dated_readings, on_globe
+from isotach.schema import LOCATION, TEMPERATURE
+from isotach.workspace import checkpoint
 
+REGION = ["region_lat", "region_lon"]
 MIN_NOISE = 1e-6
 BLIND_PASSES = 12
 
 
 class Patterns(NamedTuple):
-    """The completed maps, each location's loading per pattern, and each month's amplitudes."""
+    """The completed maps, each place's loading per pattern, and each month's amplitudes."""
 
     maps: DataFrame
     loadings: DataFrame
     amplitudes: DataFrame
 
 
+def complete_anomaly_maps(
+    observations: DataFrame, count: int = 12, region_degrees: float = 5.0
+) -> Patterns:
+    """Learn ``count`` patterns over regions, and give each location its region's estimates.
+
+    One station's few months are too noisy to place it in a pattern, so anomalies are first
+    averaged over the cells of a grid. That also keeps dense areas from shaping all the patterns.
+    ``loadings`` go by the regions' centres, and ``maps`` has every location in a region that has
+    anomalies.
+    """
+    monthly = (
+        dated_readings(observations, value=possible_number(TEMPERATURE))
+        .groupBy(*LOCATION, "month")
+        .agg(F.avg("value").alias("mean"))
+        .dropna(subset="mean")
+    )
+    centres = {
+        name: ((F.floor(F.col(axis) / region_degrees) + 0.5) * region_degrees).cast("string")
+        for name, axis in zip(REGION, ["y", "x"])
+    }
+    placed = on_globe(with_anomalies(monthly)).withColumns(centres)
+    placed = checkpoint(placed.select(*LOCATION, *REGION, "month", "anomaly"))
+    regional = placed.groupBy(*REGION, "month").agg(F.avg("anomaly"))
+    patterns = fit_patterns(regional.toDF(*LOCATION, "month", "anomaly"), count)
+
+    estimates = patterns.maps.select(*LOCATION, "month", "estimate")
+    estimates = checkpoint(estimates.toDF(*REGION, "month", "estimate"))
+    locations = placed.select(*LOCATION, *REGION).distinct()
+    expected = join_on(locations, estimates, REGION, right_rows=estimates.count())
+    maps = join_on(expected, placed.drop(*REGION), [*LOCATION, "month"], "left")
+    return patterns._replace(maps=_completed(maps))
+
+
 def fit_patterns(anomalies: DataFrame, count: int = 3, passes: int = 6) -> Patterns:
     """Fit ``count`` patterns to one ``anomaly`` per location and ``month``, strongest first.
 
@@ -46,15 +86,20 @@ def fit_patterns(anomalies: DataFrame, count: int = 3, passes: int = 6) -> Patte
 
     fitted = matrix.with_arrays(complete, "loadings", "anomaly", "estimate")
     months = F.split(F.lit(",".join(matrix.months)), ",").alias("month")
-    maps = fitted.select("lat", "lon", F.inline(F.arrays_zip(months, "anomaly", "estimate")))
+    maps = fitted.select(*LOCATION, F.inline(F.arrays_zip(months, "anomaly", "estimate")))
     by_month = matrix.per_month(amplitudes=from_matrix(amplitudes))
     return Patterns(
-        maps.withColumn("completed", F.coalesce("anomaly", "estimate")),
-        fitted.select("lat", "lon", F.posexplode("loadings").alias("pattern", "loading")),
+        _completed(maps),
+        fitted.select(*LOCATION, F.posexplode("loadings").alias("pattern", "loading")),
         by_month.select("month", F.posexplode("amplitudes").alias("pattern", "amplitude")),
     )
 
 
+def _completed(maps: DataFrame) -> DataFrame:
+    completed = F.coalesce("anomaly", "estimate").alias("completed")
+    return maps.select(*LOCATION, "month", "anomaly", "estimate", completed)
+
+
 def _first_guess(matrix: MonthMatrix, count: int) -> tuple[np.ndarray, float]:
     """The leading eigenvectors of the months' covariance, with gaps read as zero."""
 

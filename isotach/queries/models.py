@@ -9,11 +9,10 @@ from isotach.models.clipping import clipped_means
 from isotach.models.forecast import forecast_next_day
 from isotach.models.imputation import impute_daily_wind
 from isotach.models.month_effects import fit_month_effects
-from isotach.models.patterns import fit_patterns
+from isotach.models.patterns import complete_anomaly_maps
 from isotach.models.precipitation import classify_precipitation
 from isotach.models.seasonal import fit_seasonal_cycles
 from isotach.models.weibull import fit_weibull
-from isotach.operators.climate import monthly_anomalies
 from isotach.operators.observations import readings
 from isotach.operators.wind import wind_tally
 from isotach.queries.sql_fragments import OBSERVATIONS, number
@@ -99,10 +98,10 @@ def series_breakpoints(spark: SparkSession, tables: str) -> DataFrame:
 def anomaly_patterns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Monthly anomaly maps completed from their leading patterns, which are stored with them.
 
-    One row for every location in every month that has anomalies anywhere. ``completed`` is the
-    observed anomaly or, failing that, the ``estimate`` from three patterns.
+    One row per location on the map and month that has anomalies anywhere. ``completed`` is the
+    observed anomaly or, failing that, the ``estimate`` that twelve patterns give for its region.
     """
-    patterns = fit_patterns(monthly_anomalies(load_observations(spark, tables)))
+    patterns = complete_anomaly_maps(load_observations(spark, tables))
     store = Store(spark, output or new_folder(spark, "patterns"))
     store.replace_all(**patterns._asdict())
     store.commit()

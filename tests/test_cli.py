@@ -56,6 +56,12 @@ def test_a_query_is_described_and_an_unknown_one_refused(capsys):
     assert "no query is named 'wind_tulip'" in capsys.readouterr().err
 
 
+def test_a_field_list_without_a_match_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["analyse", "--input", "in", "--output", "out", "--fields", "snow"])
+    assert "matches no hourly measure" in capsys.readouterr().err
+
+
 def test_the_readme_names_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in catalog() if f"`{name}`" not in readme] == []

@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from isotach.functions.numbers import possible_number
 from isotach.models import (
     breakpoints,
     clipping,
@@ -15,10 +17,11 @@ from isotach.models import (
     seasonal,
     weibull,
 )
-from isotach.operators.climate import measure_correlations
+from isotach.operators.climate import measure_correlations, monthly_anomalies
 from isotach.queries import models
-from isotach.schema import PRESSURE, TEMPERATURE, WIND_SPEED
+from isotach.schema import COORDINATES, PRESSURE, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
+from isotach.sources.tables import load_observations
 from tests import brute_force as slow
 from tests.support import assert_same_rows, at, observations, report
 
@@ -206,7 +209,26 @@ def test_anomaly_patterns_fill_every_map(spark, tables, output):
     assert all(math.isfinite(row.completed) for row in maps)
     known = np.array([(row.anomaly, row.estimate) for row in maps if row.anomaly is not None])
     assert np.std(known[:, 0] - known[:, 1]) < np.std(known[:, 0])
-    assert Store(spark, output).read("loadings").count() == 3 * len(locations)
+    regions = {(float(lat) // 5, float(lon) // 5) for lat, lon in locations}
+    assert Store(spark, output).read("loadings").count() == 12 * len(regions)
+
+
+def test_completed_maps_beat_the_normals_on_months_withheld_from_both(spark, sample_tables):
+    rows = load_observations(spark, sample_tables).where(possible_number(TEMPERATURE).isNotNull())
+    withheld = F.xxhash64(*COORDINATES, F.substring("DATE", 1, 7)) % 4 == 0
+    maps = patterns.complete_anomaly_maps(rows.where(~withheld)).maps
+    estimates = {row[:3]: row.estimate for row in maps.collect()}
+    known, truth = (monthly_anomalies(rows.where(part)).collect() for part in (~withheld, withheld))
+    normals = {(row.lat, row.lon, row.month[5:]): row.normal for row in known}
+    anomaly, estimate = np.array(
+        [
+            (row.mean_temperature - normals[key], estimates[row[:3]])
+            for row in truth
+            if (key := (row.lat, row.lon, row.month[5:])) in normals and row[:3] in estimates
+        ]
+    ).T
+    assert len(anomaly) > 50
+    assert np.mean((anomaly - estimate) ** 2) < np.mean(anomaly**2)
 
 
 def test_planted_shifts_are_found_and_removed(spark):
