@@ -94,8 +94,8 @@ def apply_downloads(store: Store, files: DataFrame) -> None:
 
 
 def _newest_versions(rows: DataFrame, time: str) -> DataFrame:
-    versioned = rows.withColumnRenamed(time, "version_at")
-    return latest_reports(versioned, ["version_at", WIND_SPEED]).drop("versions")
+    latest = latest_reports(rows, [time, WIND_SPEED])
+    return latest.withColumnRenamed(time, "version_at").drop("versions")
 
 
 def _monthly_sums(records: DataFrame) -> DataFrame:

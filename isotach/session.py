@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Station files are small and the tables compress well, so tasks are sized more by their bytes.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,8 +29,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        # A few megabytes of these tables are already worth splitting over the cores.
-        "spark.sql.files.openCostInBytes": "512k",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -18,7 +18,6 @@ from isotach.workspace import checkpoint, task_count
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_SCHEMA = "path string, size bigint"
-BYTES_PER_TASK = 64 << 20
 # Files being written carry this prefix, which hides them from every reader.
 DRAFT_PREFIX = ".draft-"
 # Errors that say the file system cannot hold a name, as opposed to being unwell.
@@ -159,24 +158,15 @@ def visible_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFra
     return listed.where(path.endswith(suffix) & ~path.rlike(r"\A[._]"))
 
 
-def scan_tasks(spark: SparkSession, total_bytes: int | None) -> int:
-    """The tasks that a scan deserves. Spark itself starts one per few dozen files, however tiny."""
-    return max(task_count(spark), (total_bytes or 0) // BYTES_PER_TASK)
-
-
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The :func:`visible_files` of a folder, whole.
 
     Spark's file scan passes over empty files. They are added from a listing, so that a delivery
     of zero bytes is reported like any other faulty one.
     """
-    listed, empty = visible_files(spark, folder, suffix), F.col("size") == 0
-    total_bytes, empty_files = listed.agg(F.sum("size"), F.count_if(empty)).first()
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    files = _relative(scan).coalesce(scan_tasks(spark, total_bytes))
-    if empty_files:
-        return files.unionByName(listed.where(empty).select("path", F.lit(b"").alias("content")))
-    return files
+    empty = visible_files(spark, folder, suffix).where(F.col("size") == 0)
+    return _relative(scan).unionByName(empty.select("path", F.lit(b"").alias("content")))
 
 
 def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -190,15 +180,12 @@ def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
 def watch_folder(
     spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int = 10_000
 ) -> DataFrame:
-    """A stream of the non-empty files that arrive in a folder, each name once.
-
-    A batch is bounded, and gets one task per core so that it writes no more files than that.
-    """
+    """A stream of the non-empty files that arrive in a folder, each name once."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(
         pathGlobFilter=f"*{suffix}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    return _relative(reader.load(folder)).coalesce(task_count(spark))
+    return _relative(reader.load(folder))
 
 
 def fingerprints(files: DataFrame) -> DataFrame:

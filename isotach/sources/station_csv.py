@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from isotach.functions.clock import is_time
 from isotach.joins import join_on
 from isotach.schema import FIELDS, is_header, text_schema
-from isotach.sources.files import load_first_lines, read_lines, scan_tasks, visible_files
+from isotach.sources.files import load_first_lines, read_lines, visible_files
 from isotach.sources.tasks import columns_except
 from isotach.workspace import checkpoint
 
@@ -79,12 +79,9 @@ def parse_station_folder(
     over many tasks and none has to fit in memory.
     """
     headers = load_first_lines(visible_files(spark, folder, ".csv"), folder)
-    checked = checkpoint(headers.select(F.col("path").alias("file"), "size", _header_problem()))
-    total_bytes, rejections = checked.agg(F.sum("size"), F.count("problem")).first()
-    rejected = problems(checked).drop("size")
-
-    lines = read_lines(spark, folder, ".csv").coalesce(scan_tasks(spark, total_bytes))
-    lines = join_on(lines, rejected.select("file"), ["file"], "left_anti", rejections)
+    rejected = checkpoint(problems(headers.select(F.col("path").alias("file"), _header_problem())))
+    lines = read_lines(spark, folder, ".csv")
+    lines = join_on(lines, rejected, ["file"], "left_anti", rejected.count())
     lines = lines.withColumn("line", _without_return(F.make_valid_utf8("line")))
     return rejected.unionByName(_parse_lines(lines, fields), allowMissingColumns=True)
 

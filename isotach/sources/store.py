@@ -25,8 +25,10 @@ from isotach.joins import join_on
 from isotach.sources import paths
 from isotach.workspace import side_by_side
 
-# Upserts are stored as sets of changes and applied on reading; this many are folded into the table.
+# Upserts are stored as sets of changes and applied on reading. This many are merged into one, or
+# into the table if they have reached a share of its rows that makes rewriting it worth while.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.1
 
 
 @dataclass
@@ -75,13 +77,13 @@ class Store:
         if name not in self:
             raise KeyError(f"no finished table {name!r} in {self.root}")
         entry = self._entries[name]
-        scans = [self._scan(entry.folders, StructType.fromJson(entry.schema), entry.format)]
-        if entry.changes:
-            schema = StructType.fromJson(entry.schema).add("_removed", "boolean")
-            scans.append(self._scan(entry.changes, schema.add("_set", "integer"), "parquet"))
-        if keys is not None:
-            scans = [scan.where(keys) for scan in scans]
-        return _apply_changes(*scans, entry) if entry.changes else scans[0]
+        wanted = F.lit(True) if keys is None else keys
+        rows = self._rows(entry).where(wanted)
+        if not entry.changes:
+            return rows
+        changes = self._changes(entry).where(wanted)
+        added = changes.where(~F.col("_removed")).drop("_removed")
+        return _current(rows.withColumn("_set", F.lit(0)).unionByName(added), changes, entry)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
@@ -113,7 +115,7 @@ class Store:
             return self.replace(name, rows)
         self._check_columns(name, rows)
         if len(self._entries[name].changes) >= MAX_CHANGE_SETS:
-            self.replace(name, self.read(name))
+            self._consolidate(name)
         entry = self._entries[name]
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
@@ -139,6 +141,22 @@ class Store:
         paths.create_text(self.spark, self._commit_path(self._version + 1), state)
         self._version += 1
 
+    def _consolidate(self, name: str) -> None:
+        entry = self._entries[name]
+        if entry.changed_rows >= REWRITE_SHARE * self._rows(entry).count():
+            self.replace(name, self.read(name))
+        else:
+            changes = self._changes(entry)
+            merged = _current(changes, changes, entry).withColumn("_set", F.lit(1))
+            entry.changes = [self._write(name, merged)]
+
+    def _rows(self, entry: _Entry) -> DataFrame:
+        return self._scan(entry.folders, StructType.fromJson(entry.schema), entry.format)
+
+    def _changes(self, entry: _Entry) -> DataFrame:
+        schema = StructType.fromJson(entry.schema).add("_removed", "boolean").add("_set", "integer")
+        return self._scan(entry.changes, schema, "parquet")
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
@@ -182,11 +200,8 @@ def publish(rows: DataFrame, output: str, name: str, partition_by: Sequence[str]
     return stored
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, entry: _Entry) -> DataFrame:
-    """Drop every row whose key a later set of changes mentions."""
+def _current(rows: DataFrame, changes: DataFrame, entry: _Entry) -> DataFrame:
+    """Drop every row whose key a later ``_set`` of changes mentions."""
     newest = changes.groupBy(entry.key).agg(F.max("_set").alias("_newest"))
-    candidates = rows.withColumn("_set", F.lit(0)).unionByName(
-        changes.where(~F.col("_removed")).drop("_removed")
-    )
-    marked = join_on(candidates, newest, entry.key, "left", entry.changed_rows)
+    marked = join_on(rows, newest, entry.key, "left", entry.changed_rows)
     return marked.where(F.col("_set") == F.coalesce("_newest", F.lit(0))).drop("_set", "_newest")

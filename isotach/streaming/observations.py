@@ -1,6 +1,6 @@
 """Jobs on a stream of observations. Each starts a query that keeps one table in ``output``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from isotach.operators.observations import dated_readings, station_readings
 from isotach.operators.wind import STRONG_WIND
 from isotach.schema import LOCATION, WIND_SPEED
 from isotach.sources.store import Store
-from isotach.streaming.runner import commit_batches, on_days_of
+from isotach.streaming.runner import commit_batches, stored_beside
 from isotach.workspace import checkpoint
 
 WINDOW_SLIDE = 3 * HOUR
@@ -68,43 +68,58 @@ def _append_new_reports(store: Store, batch: DataFrame) -> None:
     reports = reports.groupBy(*key).agg(F.max("wind_speed").alias("wind_speed"))
     if "reports" in store:
         reports = checkpoint(reports)
-        known = store.read("reports", on_days_of(reports)).select(key)
+        known = stored_beside(reports, store, "reports", ["station"]).select(key)
         reports = join_on(reports, known, key, "left_anti")
     store.append("reports", reports.sortWithinPartitions("day"))
 
 
 def _merge_windows(store: Store, batch: DataFrame) -> None:
-    """A reading is a window of one, so the same aggregate adds readings and stored windows."""
     key = ["day", *LOCATION, "window_start"]
-    combined = [
-        F.sum("readings").alias("readings"),
-        F.sum("total").alias("total"),
-        F.min("least_wind").alias("least_wind"),
-        F.max("peak_wind").alias("peak_wind"),
-        F.max("fresh").alias("fresh"),
-    ]
-    start = from_seconds((F.col("slot") - F.col("back")) * WINDOW_SLIDE)
-    windows = (
-        dated_readings(batch, wind=to_number(WIND_SPEED))
-        .dropna(subset="wind")
-        .withColumn("slot", slot("observed_at", WINDOW_SLIDE))
-        .withColumn("back", F.explode(F.lit([0, 1])))
-        .withColumns({"window_start": start, "day": start.cast("date")})
-        .withColumns({name: F.col("wind") for name in ("total", "least_wind", "peak_wind")})
-        .withColumns({"readings": F.lit(1), "fresh": F.lit(True)})
-        .groupBy(*key)
-        .agg(*combined)
-    )
+    windows = _wind_windows(batch)
     if "windows" in store:
         windows = checkpoint(windows)
-        stored = store.read("windows", on_days_of(windows)).withColumn("fresh", F.lit(False))
-        windows = windows.union(stored.select(windows.columns)).groupBy(*key).agg(*combined)
+        stored = stored_beside(windows, store, "windows", LOCATION).select(windows.columns)
+        windows = (
+            windows.withColumn("fresh", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.max("fresh").alias("fresh"), *_window_totals())
+            .where("fresh")
+            .drop("fresh")
+        )
     derived = {
         "mean_wind": F.col("total") / F.col("readings"),
         "alert": (F.col("readings") >= 2) & (F.col("least_wind") >= STRONG_WIND),
     }
-    changed = windows.where("fresh").drop("fresh").withColumns(derived)
-    store.upsert("windows", changed.sortWithinPartitions("day"), key)
+    store.upsert("windows", windows.withColumns(derived).sortWithinPartitions("day"), key)
+
+
+def _wind_windows(batch: DataFrame) -> DataFrame:
+    """A reading lies in the window that starts with its slot, and in the one before."""
+    own_slot = F.col("slot")
+    return (
+        dated_readings(batch, wind=to_number(WIND_SPEED))
+        .withColumn("slot", slot("observed_at", WINDOW_SLIDE))
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+        .withColumn("readings", F.col("wind").isNotNull().cast("int"))
+        .withColumns({name: F.col("wind") for name in ("total", "least_wind", "peak_wind")})
+        .groupBy(*LOCATION, "slot")
+        .agg(*_window_totals())
+        .where(F.col("readings") > 0)
+        .withColumn("window_start", from_seconds(own_slot * WINDOW_SLIDE))
+        .withColumn("day", F.col("window_start").cast("date"))
+        .drop("slot")
+    )
+
+
+def _window_totals() -> list[Column]:
+    """Adds up parts of a window, be they single readings or stored totals."""
+    return [
+        F.sum("readings").alias("readings"),
+        F.sum("total").alias("total"),
+        F.min("least_wind").alias("least_wind"),
+        F.max("peak_wind").alias("peak_wind"),
+    ]
 
 
 def _merge_sessions(store: Store, batch: DataFrame) -> None:

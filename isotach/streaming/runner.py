@@ -3,17 +3,17 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from isotach.joins import join_on
 from isotach.sources.files import ANY_FILE_AGE
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table, table_path
-from isotach.workspace import task_count
+from isotach.workspace import checkpoint, task_count
 
-MAX_LISTED_DAYS = 500
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -51,10 +51,17 @@ def commit_batches(
     return triggered(writer, output, every).start()
 
 
-def on_days_of(batch: DataFrame) -> Column:
-    """A condition on ``day`` that lets Parquet skip the stored rows a batch cannot concern."""
-    days = [row.day for row in batch.select("day").distinct().take(MAX_LISTED_DAYS + 1)]
-    return F.col("day").isin(days) if len(days) <= MAX_LISTED_DAYS else F.lit(True)
+def stored_beside(batch: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stored table that share their ``day`` and ``keys`` with a row of the batch.
+
+    Parquet skips the days outside the batch's range. One station's late rows widen that range, but
+    the other stations' rows in it are dropped where they are read.
+    """
+    touched = checkpoint(batch.select("day", *keys).distinct())
+    ends = [end("day").cast("string") for end in (F.min, F.max)]
+    first, last, count = touched.agg(*ends, F.count("*")).first()
+    in_range = store.read(name, F.col("day").between(first, last))
+    return join_on(in_range, touched, touched.columns, "left_semi", count)
 
 
 def watch_table(

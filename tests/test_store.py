@@ -43,12 +43,14 @@ def test_partitioned_tables_keep_their_columns_even_if_empty(rows, output):
     assert publish(rows(), output, "a", ["key"]).columns == ["key", "value"]
 
 
-def test_upserts_replace_and_remove_whole_keys(spark, rows, output, monkeypatch):
+@pytest.mark.parametrize("share, rewritten", [(0.1, True), (100, False)])
+def test_upserts_replace_and_remove_whole_keys(spark, rows, output, monkeypatch, share, rewritten):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", share)
     expected = []
     for changes, gone in [
-        ([("a", 1), ("a", 2), ("b", 1), (None, 1)], []),
-        ([("a", 3), ("c", 1)], ["a", "b"]),
+        ([("a", 1), ("a", 2), ("b", 1), ("d", 1), (None, 1)], []),
+        ([("a", 3), ("c", 1)], ["a", "b", "d"]),
         ([("b", 2), (None, 2), (None, 3)], ["c"]),
         ([], [None]),
         ([("c", 2)], []),
@@ -61,6 +63,7 @@ def test_upserts_replace_and_remove_whole_keys(spark, rows, output, monkeypatch)
         assert_same_rows(Store(spark, output).read("t"), expected)
         assert len(store.folders("t")) <= 3
     assert_same_rows(store.read("t", F.col("key") == "b"), [("b", 2)])
+    assert ("/v00000001-" not in store.folders("t")[0]) == rewritten
 
 
 def test_changes_must_have_the_columns_of_the_table(spark, rows, output):
