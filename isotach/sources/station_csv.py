@@ -78,9 +78,10 @@ def parse_station_folder(
     The headers are checked first. The files are then scanned line by line, so a large one is split
     over many tasks and none has to fit in memory.
     """
+    # The scan fixes its files first, so one that arrives meanwhile cannot be read unchecked.
+    lines = read_lines(spark, folder, ".csv")
     headers = load_first_lines(visible_files(spark, folder, ".csv"), folder)
     rejected = checkpoint(problems(headers.select(F.col("path").alias("file"), _header_problem())))
-    lines = read_lines(spark, folder, ".csv")
     lines = join_on(lines, rejected, ["file"], "left_anti", rejected.count())
     lines = lines.withColumn("line", _without_return(F.make_valid_utf8("line")))
     return rejected.unionByName(_parse_lines(lines, fields), allowMissingColumns=True)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from isotach.joins import join_on
 from isotach.sources import paths
-from isotach.workspace import side_by_side
+from isotach.workspace import side_by_side, writer_for
 
 # Upserts are stored as sets of changes and applied on reading. This many are merged into one, or
 # into the table if they have reached a share of its rows that makes rewriting it worth while.
@@ -182,7 +182,7 @@ class Store:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
     ) -> str:
         folder = self._unused(name)
-        writer = rows.write.format(format).option("ignoreNullFields", False)
+        writer = writer_for(rows).format(format).option("ignoreNullFields", False)
         writer.partitionBy(list(partition_by)).save(f"{self.root}/{folder}")
         return folder
 

@@ -12,7 +12,7 @@ from isotach.joins import join_on
 from isotach.sources.files import ANY_FILE_AGE
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table, table_path
-from isotach.workspace import checkpoint, task_count
+from isotach.workspace import checkpoint, task_count, writer_for
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -89,7 +89,7 @@ def replay_table(
         pieces = Store(spark, f"{output}/replay")
         if name not in pieces:
             size = math.ceil(rows.count() / task_count(spark) / 2)
-            rows.write.option("maxRecordsPerFile", size).parquet(pieces.new_folder(name))
+            writer_for(rows).option("maxRecordsPerFile", size).parquet(pieces.new_folder(name))
             pieces.commit()
         [folder] = pieces.folders(name)
         rows = spark.read.schema(rows.schema).parquet(folder)

@@ -13,10 +13,18 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from isotach.sources.paths import temporary_folder
 
+# Parquet looks at its sizes only every hundred rows, and Spark unpacks thousands of rows at once.
+# Where each row holds a whole file, row groups have to be closed much sooner.
+WHOLE_FILE_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -73,6 +81,11 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_parquet(rows, f"{folder}/rows")
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, set up for whole files if the rows have a ``content``."""
+    return rows.write.options(**WHOLE_FILE_OPTIONS) if "content" in rows.columns else rows.write
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, and return their results in order.
 
@@ -89,5 +102,5 @@ def task_count(spark: SparkSession) -> int:
 
 
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    writer_for(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,9 +1,12 @@
 """Output folders and the shared workspace."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -105,6 +108,15 @@ def test_a_spool_is_gone_after_its_block_even_if_that_fails(rows):
     assert not file.parents[1].exists() and file.parents[2].exists()
 
 
+def test_whole_files_are_stored_in_small_row_groups(spark, output):
+    chance = random.Random(0)
+    files = pa.table({"content": [chance.randbytes(1 << 20) for _ in range(60)]})
+    stored = publish(spark.createDataFrame(files).coalesce(1), output, "files")
+    [layout] = [pq.read_metadata(urlparse(file).path) for file in stored.inputFiles()]
+    sizes = [layout.row_group(index).num_rows for index in range(layout.num_row_groups)]
+    assert sum(sizes) == 60 and max(sizes) <= 20
+
+
 def test_no_table_appears_if_one_of_several_fails(spark, rows, output):
     failing = rows(("x", 1)).select(F.raise_error("broken").cast("int").alias("value"))
     with pytest.raises(PySparkException, match="broken"):
