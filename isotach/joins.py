@@ -54,6 +54,7 @@ def salted(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -
     """Add ``part``, which splits each group into parts of about ``size`` rows, and its ``total``.
 
     A small group stays whole. Parts go by a hash of ``by``, so a retried task makes the same ones.
+    The groups are counted at once, in a pass over the key columns.
     """
     if keys:
         totals = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("total")))

@@ -3,7 +3,8 @@
 Joining locations to their neighbours would shuffle one row per pair and day, which a dense network
 cannot afford. Instead Spark cuts the globe into tiles and time into months. It sends each
 location-month to the few tiles it can reach, deals the locations of a crowded tile over several
-tasks, and each task works its share out on arrays.
+tasks, and each task works its share out on arrays. For that it holds one month of daily means of
+every location around its tile, about 300 bytes each, however many readings lie behind them.
 """
 
 import functools

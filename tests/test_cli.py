@@ -28,6 +28,19 @@ def test_from_recorded_listings_to_images(spark, sample_tables, tmp_path, capsys
     assert "failed_downloads" in capsys.readouterr().out
 
 
+def test_a_year_is_backfilled_and_drawn(spark, awkward_tables, output):
+    source = ["--recorded", awkward_tables, "--years", "2023"]
+    main(["backfill", *source, "--output", output, "--draw"], spark)
+    assert Path(output, "2023/images/WindSpeed.png").exists()
+
+
+def test_a_table_is_analysed_for_a_field_list(spark, awkward_tables, output):
+    table = f"{awkward_tables}/observations.parquet"
+    main(["analyse", "--input", table, "--output", output, "--fields", "wind", "--draw"], spark)
+    drawn = sorted(path.stem for path in Path(output, "images").iterdir())
+    assert drawn == ["WindDirection", "WindGustSpeed", "WindSpeed"]
+
+
 def test_watching_a_folder_takes_in_each_load_once(spark, tmp_path, output):
     loads = str(tmp_path / "loads")
     for wind in (2, 6):
