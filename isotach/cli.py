@@ -84,6 +84,11 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a result current from a folder in which Parquet loads arrive."""
+    store = Store(spark, args.output)
+    # Another job would take over this one's progress, and so miss every load that it has seen.
+    if store.notes.setdefault("keeps", args.keep) != args.keep:
+        raise ValueError(f"{args.output} already keeps {store.notes['keeps']}")
+    store.commit()
     keep, table = WATCHERS[args.keep]
     keep(watch_table(spark, args.input, SCHEMAS[table]), args.output, args.every).awaitTermination()
 

@@ -17,6 +17,7 @@ from isotach.workspace import checkpoint
 
 WINDOW_SLIDE = 3 * HOUR
 SESSION_GAP = 6 * HOUR
+REPORT = ["day", "station", "observed_at", "report_type"]
 
 
 def keep_monthly_means(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -49,27 +50,28 @@ def keep_distinct_reports(
     stream: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """``reports``: each report once, as first seen, however late its copies come."""
-    return commit_batches(stream, output, _append_new_reports, every)
+    reports = station_readings(stream, report_type="REPORT_TYPE", wind_speed=WIND_SPEED)
+    return commit_batches(reports.select(*REPORT, "wind_speed"), output, _append_new_reports, every)
 
 
 def keep_wind_windows(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """``windows``: six hours of wind from each third hour, with an ``alert`` if all is strong."""
-    return commit_batches(stream, output, _merge_windows, every)
+    speeds = dated_readings(stream, wind=to_number(WIND_SPEED)).drop("day", "month")
+    return commit_batches(speeds, output, _merge_windows, every)
 
 
 def keep_sessions(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """``sessions``: each station's periods without a silence of more than six hours."""
-    return commit_batches(stream, output, _merge_sessions, every)
+    times = station_readings(stream).select("station", "observed_at")
+    return commit_batches(times, output, _merge_sessions, every)
 
 
 def _append_new_reports(store: Store, batch: DataFrame) -> None:
-    key = ["day", "station", "observed_at", "report_type"]
-    reports = station_readings(batch, report_type="REPORT_TYPE", wind_speed=WIND_SPEED)
-    reports = reports.groupBy(*key).agg(F.max("wind_speed").alias("wind_speed"))
+    reports = batch.groupBy(*REPORT).agg(F.max("wind_speed").alias("wind_speed"))
     if "reports" in store:
         reports = checkpoint(reports)
-        known = stored_beside(reports, store, "reports", ["station"]).select(key)
-        reports = join_on(reports, known, key, "left_anti")
+        known = stored_beside(reports, store, "reports", ["station"]).select(REPORT)
+        reports = join_on(reports, known, REPORT, "left_anti")
     store.append("reports", reports.sortWithinPartitions("day"))
 
 
@@ -98,8 +100,7 @@ def _wind_windows(batch: DataFrame) -> DataFrame:
     """A reading lies in the window that starts with its slot, and in the one before."""
     own_slot = F.col("slot")
     return (
-        dated_readings(batch, wind=to_number(WIND_SPEED))
-        .withColumn("slot", slot("observed_at", WINDOW_SLIDE))
+        batch.withColumn("slot", slot("observed_at", WINDOW_SLIDE))
         .withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
         .withColumn("readings", F.col("wind").isNotNull().cast("int"))
         .withColumns({name: F.col("wind") for name in ("total", "least_wind", "peak_wind")})
@@ -125,8 +126,7 @@ def _window_totals() -> list[Column]:
 def _merge_sessions(store: Store, batch: DataFrame) -> None:
     """No gap fits inside a slot of its length, so a station has at most four pieces a day."""
     pieces = (
-        station_readings(batch)
-        .groupBy("station", slot("observed_at", SESSION_GAP).alias("slot"))
+        batch.groupBy("station", slot("observed_at", SESSION_GAP).alias("slot"))
         .agg(
             F.min("observed_at").alias("started_at"),
             F.max("observed_at").alias("ended_at"),

@@ -35,6 +35,7 @@ def commit_batches(
     """Start calling ``apply`` for each batch, committing what it wrote with the batch's number.
 
     After a stop Spark offers the last batch again, and the number tells whether it is already in.
+    Spark prunes no columns for ``apply``, so narrow the stream to what that needs.
     """
 
     def run(batch: DataFrame, number: int) -> None:

@@ -48,6 +48,8 @@ def test_watching_a_folder_takes_in_each_load_once(spark, tmp_path, output):
         main(["watch", "--keep", "monthly-means", "--input", loads, "--output", output], spark)
     means = Store(spark, output).read("monthly_means")
     assert_same_rows(means.select("reports", "mean_wind"), [(2, 4)])
+    with pytest.raises(ValueError, match="already keeps monthly-means"):
+        main(["watch", "--keep", "sessions", "--input", loads, "--output", output], spark)
 
 
 @pytest.mark.parametrize("name", ["to_point", "approx_network_coverage"])

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from isotach.plans import upkeep
 from isotach.queries import streams
@@ -15,7 +16,7 @@ from isotach.sources.store import Store
 from isotach.sources.tables import SCHEMAS
 from isotach.streaming import deliveries
 from isotach.streaming import observations as live
-from isotach.streaming.runner import commit_batches, replay_table
+from isotach.streaming.runner import commit_batches, replay_table, watch_table
 from tests import brute_force as slow
 from tests.support import (
     assert_same_rows,
@@ -78,6 +79,20 @@ def test_stops_lose_and_double_nothing(
     assert_same_rows(stored.select(expected.schema.names), expected)
 
 
+@pytest.mark.parametrize(
+    "job, rows",
+    [(live.keep_distinct_reports, 1), (live.keep_wind_windows, 2), (live.keep_sessions, 1)],
+)
+def test_a_stream_reads_only_the_columns_that_its_job_needs(spark, tmp_path, output, job, rows):
+    # Reading this column as the text that it is declared to be would fail.
+    load = observations(spark, [report(wind=5)]).withColumn("REM", F.lit(1))
+    load.write.parquet(str(tmp_path / "loads"))
+    stream = watch_table(spark, str(tmp_path / "loads"), SCHEMAS["observations"])
+    job(stream, output).awaitTermination()
+    store = Store(spark, output)
+    assert [store.read(table).count() for table in store.tables()] == [rows]
+
+
 def assert_each_report_once(passed, rows):
     usable = [row for row in rows if row["STATION"] is not None and row["LATITUDE"] != "LATITUDE"]
     copies = slow.grouped(usable, lambda r: (r["STATION"], slow.time(r["DATE"]), r["REPORT_TYPE"]))
