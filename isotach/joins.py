@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.workspace import checkpoint
+from isotach.workspace import checkpoint, shuffle_width
 
 # About 30 MB of keys and a few numbers.
 BROADCAST_ROWS = 200_000
@@ -50,6 +50,20 @@ def join_files(
     return rows.hint("shuffle_hash").join(files, list(keys), how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` with a large ``table`` of one row per key, however many rows share a key.
+
+    The rows of a key are spread over lanes by a hash of ``by``. Only the distinct keys and lanes
+    meet the table, so its rows are copied to just the lanes that ask for them. ``rows`` is read
+    twice and should be stored.
+    """
+    lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*by), shuffle_width(rows.sparkSession)))
+    copies = join_on(lanes.select(*keys, "_lane").distinct(), table, keys)
+    return join_on(lanes, copies, [*keys, "_lane"], how).drop("_lane")
+
+
 def salted(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
     """Add ``part``, which splits each group into parts of about ``size`` rows, and its ``total``.
 

@@ -24,6 +24,7 @@ WHOLE_FILE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 16,
 }
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -101,6 +102,27 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as that action ends.
+
+    Spark otherwise keeps them until a garbage collection. A job of several spooled steps then
+    needs the disk of its largest step, not that of all its steps.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     writer_for(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
