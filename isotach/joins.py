@@ -16,6 +16,11 @@ from isotach.workspace import checkpoint, shuffle_width
 BROADCAST_ROWS = 200_000
 
 
+def sized(side: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow side of a join for broadcast if ``rows``, a bound on its rows, is small."""
+    return side.hint("broadcast" if rows is not None and rows <= limit else "merge")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -31,8 +36,7 @@ def join_on(
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    small = right_rows is not None and right_rows <= BROADCAST_ROWS
-    other = right.withColumnsRenamed(renamed).hint("broadcast" if small else "merge")
+    other = sized(right.withColumnsRenamed(renamed), right_rows)
     return left.join(other, same, how).drop(*renamed.values())
 
 

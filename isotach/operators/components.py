@@ -1,56 +1,57 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on
-from isotach.workspace import checkpoint, spool
+from isotach.joins import join_on, salted_lookup
+from isotach.workspace import checkpoint, spools
 
-# A graph with no more edges than this is finished in one task.
-SMALL_GRAPH_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by the edges (``a``, ``b``), a ``component`` label.
 
-    The label is one of the component's nodes. While the graph is large, every node merges into
+    The label is one of the component's nodes. Until no edge is left, every node merges into
     whichever of itself and its neighbours comes first in a fresh pseudo-random order (randomised
     contraction; Boegeholz, Brand and Todor, 2020). That shrinks even a long chain by a constant
     factor per pass, and takes only an aggregate and joins, so a hub is no burden on any one task.
     """
-    merges = []
-    edges = _simplified(edges)
-    while edges.count() > small_graph:
-        leaders = spool(_leaders(edges, len(merges)))
-        merges.append(leaders)
-        edges = _simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+    with spools() as stored:
+        merges = []
+        edges = stored(_simplified(edges))
+        while ends := 2 * edges.count():
+            leaders = stored(_leaders(edges, len(merges)))
+            merges.append((leaders, ends))
+            merged = _relabel(_relabel(edges, "a", leaders, ends), "b", leaders, ends)
+            edges = stored(_simplified(merged))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    schema = f"node {node_type}, component {node_type}"
-    labels = checkpoint(edges.coalesce(1).mapInArrow(_union_find, schema))
-    for leaders in reversed(merges):
-        labels = spool(_relabel(leaders, "component", labels))
-    return labels
+        labels, labelled = edges.toDF("node", "component"), 0
+        for leaders, ends in reversed(merges):
+            labels, labelled = _relabel(leaders, "component", labels, labelled), ends
+        return checkpoint(labels)
 
 
 def label_groups(
     members: DataFrame, node: str, edges: DataFrame, name: Sequence[str]
 ) -> DataFrame:
     """Add to each member the ``size`` of its component and the ``least`` ``name`` in it."""
-    components = connected_components(edges)
-    grouped = _relabel(members.withColumn("group", F.col(node)), "group", components)
-    groups = grouped.groupBy("group").agg(
+    grouped = checkpoint(with_component(members, node, edges))
+    groups = grouped.groupBy("component").agg(
         F.min(F.struct(*name)).alias("least"), F.count("*").alias("size")
     )
-    return join_on(grouped, groups, ["group"]).drop("group")
+    return salted_lookup(grouped, groups, ["component"], [node]).drop("component")
+
+
+def with_component(members: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add each member's ``component``; a member without an edge is a component of its own."""
+    alone = members.withColumn("component", F.col(node))
+    return _relabel(alone, "component", connected_components(edges))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return spool(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -62,26 +63,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, label_rows: int | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without one stays itself."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    found = join_on(rows, lookup, [column], "left")
+    found = join_on(rows, lookup, [column], "left", label_rows)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        columns = {"node": list(parents), "component": [root(node) for node in list(parents)]}
-        yield pa.record_batch({name: pa.array(nodes, node_type) for name, nodes in columns.items()})

@@ -138,7 +138,7 @@ class Store:
         """Show everything written so far to readers, at once."""
         entries = {name: asdict(entry) for name, entry in self._entries.items()}
         state = json.dumps({"notes": self.notes, "entries": entries})
-        paths.create_text(self.spark, self._commit_path(self._version + 1), state)
+        paths.create_file(self.spark, self._commit_path(self._version + 1), state.encode())
         self._version += 1
 
     def _consolidate(self, name: str) -> None:

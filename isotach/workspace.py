@@ -82,6 +82,13 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_parquet(rows, f"{folder}/rows")
 
 
+@contextlib.contextmanager
+def spools() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that is :func:`spooled` for any number of steps, until the block ends."""
+    with contextlib.ExitStack() as folders:
+        yield lambda rows: folders.enter_context(spooled(rows))
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
     """``rows.write``, set up for whole files if the rows have a ``content``."""
     return rows.write.options(**WHOLE_FILE_OPTIONS) if "content" in rows.columns else rows.write

@@ -137,3 +137,13 @@ def winds_by_location(tables: str) -> dict[tuple, list[float]]:
     rows = [row for row in table(tables, "observations") if row["LATITUDE"] != "LATITUDE"]
     measured = grouped((row for row in rows if number(row[WIND_SPEED]) is not None), location)
     return {place: [number(row[WIND_SPEED]) for row in group] for place, group in measured.items()}
+
+
+def groups_of(edges) -> dict:
+    groups = {}
+    for a, b in edges:
+        first, second = groups.setdefault(a, {a}), groups.setdefault(b, {b})
+        if first is not second:
+            first |= second
+            groups.update(dict.fromkeys(second, first))
+    return groups

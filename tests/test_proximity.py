@@ -11,7 +11,7 @@ from isotach.operators.components import connected_components
 from isotach.operators.grid import with_surroundings
 from isotach.operators.neighbours import neighbour_medians
 from isotach.operators.observations import on_globe
-from tests.brute_force import grouped
+from tests.brute_force import grouped, groups_of
 from tests.support import assert_same_rows
 
 
@@ -39,16 +39,6 @@ def distances_km(network: list[tuple[str, str]]) -> np.ndarray:
     return 2 * 6371 * np.arcsin(np.sqrt(np.sin((y[:, None] - y) / 2) ** 2 + across))
 
 
-def groups_of(edges) -> dict:
-    groups = {}
-    for a, b in edges:
-        first, second = groups.setdefault(a, {a}), groups.setdefault(b, {b})
-        if first is not second:
-            first |= second
-            groups.update(dict.fromkeys(second, first))
-    return groups
-
-
 def places(spark, network):
     return on_globe(spark.createDataFrame(network, "lat string, lon string")).drop("x", "y")
 
@@ -99,12 +89,11 @@ def test_surroundings_leave_out_the_row_itself_and_whatever_is_far(spark):
     assert_same_rows(found, [(1, 1, 10), (10, 1, 1), (None, 2, 11), (100, 0, 0), (1000, 0, 0)])
 
 
-@pytest.mark.parametrize("small_graph", [0, 100, 10_000])
-def test_connected_components_of_a_chain_a_hub_and_scraps(spark, small_graph):
+def test_connected_components_of_a_chain_a_hub_and_scraps(spark):
     chance = random.Random(8)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)]
     edges += [tuple(chance.sample(range(2000, 2300), 2)) for _ in range(130)] + [(1, 0)]
     graph = spark.createDataFrame([*edges, (9999, 9999)], "a long, b long")
-    found = grouped(connected_components(graph, small_graph).collect(), lambda row: row.component)
+    found = grouped(connected_components(graph).collect(), lambda row: row.component)
     expected = {tuple(sorted(group)) for group in groups_of(edges).values()}
     assert {tuple(sorted(row.node for row in rows)) for rows in found.values()} == expected
