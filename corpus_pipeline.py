@@ -1,9 +1,18 @@
 """From raw documents to the token ids of a clean training corpus.
 
 Every stage takes the session, the documents that the stage before it kept and the folder of input
-tables. All but the last return those documents' own columns.
+tables. All but the last return those documents' own columns, whichever those are.
+
+An empty table stays empty, and a text may have any length. One that is null or empty has no
+language, so the first stage drops it; on their own, the later stages take it for a text without
+words. Of repeated rows either deduplication keeps one, and the other stages treat them all alike. A
+null ``lang`` only keeps a document out of the training, and a null ``doc_id`` comes last.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.llm.corpus import held_out, load
@@ -12,7 +21,9 @@ from isotach.llm.exact_dedup import drop_exact_duplicates
 from isotach.llm.language_id import fit_language_model, keep_identified
 from isotach.llm.queries import tokenized
 from isotach.llm.simhash import drop_near_duplicates
-from isotach.workspace import spool, spools
+from isotach.session import build_session
+from isotach.sources.store import publish
+from isotach.workspace import new_folder, spools
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +60,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet that the one before it wrote.
 
-    These tables lie in the session's shared folder, and only the last outlives the run.
+    Those tables lie in the session's shared folder until the run ends. The last stage's is kept as
+    ``tokens`` in ``output``, by default a new folder there.
     """
     *filters, (_, last) = STAGES
     docs = load(spark, sf_dir, "documents")
     with spools() as stored:
         for _, stage in filters:
             docs = stored(stage(spark, docs, sf_dir))
-        return spool(last(spark, docs, sf_dir))
+        return publish(last(spark, docs, sf_dir), output or new_folder(spark, "corpus"), "tokens")
+
+
+if __name__ == "__main__":
+    print(f"{run(build_session(), *sys.argv[1:]).count():,} documents encoded")
