@@ -1,19 +1,20 @@
 """Shifts in a station's temperature record that its neighbours do not share, and their repair."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.geo import is_on_globe, position
 from isotach.functions.numbers import possible_number
-from isotach.operators.grid import with_surroundings
+from isotach.operators.grid import with_summaries_around, with_surroundings
 from isotach.operators.observations import station_readings, with_point
 from isotach.schema import LOCATION, TEMPERATURE
 from isotach.workspace import checkpoint
 
 NEARBY_KM = 120.0
-# With a single neighbour there is no telling which of the two has shifted.
-MIN_NEIGHBOURS = 2
+# Of only two stations there is no telling which has shifted.
+MIN_STATIONS = 3
 MIN_SEGMENT_MONTHS = 4
 # The t statistic a shift must reach. It is high because the best of all possible months is tested.
 CRITICAL_T = 5.0
@@ -22,29 +23,72 @@ CRITICAL_T = 5.0
 def homogenise_series(observations: DataFrame, min_shift: float = 1.5) -> DataFrame:
     """Each station's monthly mean temperatures, with their breakpoints and adjusted for them.
 
-    ``difference`` is the month's mean departure from the neighbours on the same days, which
-    cancels weather and season. Where it steps by at least ``min_shift`` degrees, the first month
-    after has that ``shift``. ``adjusted_temperature`` brings all earlier months to today's level.
+    ``difference`` is the month's departure from the stations around on the same days, which cancels
+    weather and season. It is taken from their median, so a few shifted ones cannot drag it along.
+    It is then taken again from the stations that showed no shift or, for want of those, from all of
+    them as adjusted. Where it steps by at least ``min_shift`` degrees, the first month after has
+    that ``shift``. ``adjusted_temperature`` brings all earlier months to today's level.
     """
     mean = F.sum(F.col("value") * F.col("readings")) / F.sum("readings")
-    month = F.struct("month", "mean_temperature", "difference")
-    find = F.udf(lambda values: _shifts(values, min_shift), "array<double>", useArrow=True)
+    compared = F.when(F.col("departure").isNotNull(), F.col("day"))
+    months = _with_departures(_station_days(observations)).groupBy("station", "month")
+    series = months.agg(
+        mean.alias("mean_temperature"),
+        F.avg("departure").alias("departure"),
+        F.max_by("position", compared).alias("position"),
+    )
+    first = _segmented(series, F.col("departure"), F.lit(True), min_shift)
+    repaired, station = F.col("departure") + F.col("adjustment"), Window.partitionBy("station")
+    unbroken = F.count("shift").over(station) == 0
+    second = _segmented(first, repaired - F.avg(repaired).over(station), unbroken, min_shift)
+    return second.select(
+        "station",
+        "month",
+        "mean_temperature",
+        "difference",
+        F.col("shift").isNotNull().alias("breakpoint"),
+        "shift",
+        "adjustment",
+        (F.col("mean_temperature") + F.col("adjustment")).alias("adjusted_temperature"),
+    )
+
+
+def _segmented(
+    series: DataFrame, reference: Column, trusted: Column, min_shift: float
+) -> DataFrame:
+    """Add the ``difference`` from the median ``reference``, ``shift`` and ``adjustment``."""
+
+    def find(differences: pa.Array) -> pa.Array:
+        shifts = [_shifts(values, min_shift) for values in differences.to_pylist()]
+        return pa.array(shifts, pa.list_(pa.float64()))
+
+    series = checkpoint(series.withColumns({"reference": reference, "trusted": trusted}))
+    sound = F.when(F.col("trusted"), F.col("reference"))
+    median = F.when(F.count(sound) >= MIN_STATIONS - 1, _median(sound))
+    median = median.otherwise(_median(F.col("reference"))).alias("median")
+    summaries = [F.count("reference").alias("around"), median]
+    compared = with_summaries_around(series, summaries, ["month"], NEARBY_KM)
+    difference = F.when(F.col("around") >= MIN_STATIONS, F.col("departure") - F.col("median"))
+    month = F.struct("month", "mean_temperature", "departure", "position", "difference")
     later = Window.partitionBy("station").orderBy(F.desc("month"))
     adjustment = F.sum("shift").over(later.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _with_differences(_station_days(observations))
-        .groupBy("station", "month")
-        .agg(mean.alias("mean_temperature"), F.avg("difference").alias("difference"))
+        compared.withColumn("difference", difference)
         .groupBy("station")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .withColumn("shift", find("months.difference"))
+        .withColumn("shift", F.arrow_udf(find, "array<double>")("months.difference"))
         .select("station", F.inline(F.arrays_zip("months", "shift")))
-        .select("station", "months.*", F.col("shift").isNotNull().alias("breakpoint"), "shift")
+        .select("station", "months.*", "shift")
         .withColumn("adjustment", F.coalesce(adjustment, F.lit(0.0)))
-        .withColumn("adjusted_temperature", F.col("mean_temperature") + F.col("adjustment"))
     )
 
 
+def _median(value: Column) -> Column:
+    """From a sketch of bounded size, which is exact for up to some hundred stations."""
+    middle = F.percentile_approx(value, [0.499, 0.501])
+    return (middle[0] + middle[1]) / 2
+
+
 def _station_days(observations: DataFrame) -> DataFrame:
     """Per station and day, the mean temperature and where most of its readings were taken."""
     value = F.col("value")
@@ -67,17 +111,19 @@ def _station_days(observations: DataFrame) -> DataFrame:
     return checkpoint(daily.withColumn("position", site).drop("site"))
 
 
-def _with_differences(days: DataFrame) -> DataFrame:
-    """Compare levelled values, or a cold neighbour's outage would look like a shift."""
-    others, total, value = F.col("others"), F.col("others_total"), F.col("value")
-    above_area = F.when(others > 0, value - (total + value) / (others + 1))
+def _with_departures(days: DataFrame) -> DataFrame:
+    """Each day against its area's mean. Stations are levelled first, or outages would move that."""
+    others, total = F.col("others"), F.col("others_total")
+
+    def above_area(name: str, stations: int) -> Column:
+        return F.when(others + 1 >= stations, F.col(name) - (total + F.col(name)) / (others + 1))
+
+    level = F.avg(above_area("value", 2)).over(Window.partitionBy("station"))
     levelled = with_surroundings(days, "value", ["day"], NEARBY_KM).select(
-        *days.columns,
-        (value - F.avg(above_area).over(Window.partitionBy("station"))).alias("levelled"),
+        *days.columns, (F.col("value") - level).alias("levelled")
     )
     compared = with_surroundings(checkpoint(levelled), "levelled", ["day"], NEARBY_KM)
-    difference = F.when(others >= MIN_NEIGHBOURS, F.col("levelled") - total / others)
-    return compared.withColumn("difference", difference)
+    return compared.withColumn("departure", above_area("levelled", MIN_STATIONS))
 
 
 def _shifts(differences: list[float | None], min_shift: float) -> list[float | None]:

@@ -9,12 +9,16 @@ exact, and whole-numbered speeds are done in one.
 import functools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from isotach.arrays import to_matrix
 from isotach.joins import join_on
 from isotach.schema import LOCATION
-from isotach.workspace import checkpoint, spool
+from isotach.workspace import checkpoint
 
 # Bins are a tenth wide. Everything beyond the limit shares the outermost one.
 BIN_LIMIT = 1000.0
@@ -28,8 +32,13 @@ OUTCOME = (
 
 def clipped_means(values: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per location, drop every ``value`` beyond ``sigmas`` deviations until none is left there."""
+    outcome_type = to_arrow_type(StructType.fromDDL(OUTCOME))
+
+    @F.arrow_udf(OUTCOME)
+    def clip(locations: pa.Array) -> pa.Array:
+        return pa.array([_clip(to_matrix(bins.values), sigmas) for bins in locations], outcome_type)
+
     value = F.col("value")
-    clip = F.udf(lambda bins: _clip(bins, sigmas), OUTCOME, useArrow=True)
     bounded = F.least(F.greatest(value, F.lit(-BIN_LIMIT)), F.lit(BIN_LIMIT))
     summary = F.array(F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value))
     progress = [*LOCATION, "readings", "earlier_rounds"]
@@ -51,7 +60,7 @@ def clipped_means(values: DataFrame, sigmas: float = 3.0) -> DataFrame:
         unsettled = outcome.where(~F.col("settled"))
         if not (count := unsettled.count()):
             break
-        pending = spool(
+        pending = checkpoint(
             join_on(pending.select(*LOCATION, value), unsettled, LOCATION, right_rows=count)
             .where(value.between(F.col("low"), F.col("high")))
             .where(F.abs(value - F.col("mean")) <= sigmas * F.col("deviation") + SLACK)
@@ -67,9 +76,9 @@ def clipped_means(values: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def _clip(bins: list[list[float]], sigmas: float) -> tuple:
+def _clip(bins: np.ndarray, sigmas: float) -> tuple:
     """Clip whole bins until nothing drops, or until a cut has to be made on the values."""
-    bins, rounds = np.array(list(bins)), 0
+    rounds = 0
     while True:
         sizes, means, variances, lows, highs = bins.T
         mean = np.average(means, weights=sizes)

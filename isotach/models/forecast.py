@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.functions.numbers import to_number
+from isotach.functions.numbers import possible_number, to_number
 from isotach.models.wind_regression import fit_speed, mean_absolute_errors, root_speed
 from isotach.operators.observations import dated_readings
 from isotach.schema import LOCATION, WIND_SPEED
@@ -25,19 +25,23 @@ def forecast_next_day(
     the previous day.
     """
     days = checkpoint(_with_history(_daily_wind(observations)))
-    level = F.col("level")
-    departure = F.col("yesterday") - level
+    training = days.where(F.col("day") < test_from).dropna(subset=["root", "level"])
+    # A location that has had nothing but impossible readings is taken to be like the others.
+    level = F.coalesce("level", F.lit(training.agg(F.avg("root")).first()[0] or 0.0))
+    history = F.greatest("history", F.lit(1))
+    departure, evening, day_before = (
+        F.zeroifnull(F.col(name) - level) for name in ("yesterday", "evening", "day_before")
+    )
     features = {
         "level": level,
-        "young_level": level / F.col("history"),
-        "youth": 1 / F.col("history"),
+        "young_level": level / history,
+        "youth": 1 / history,
         "yesterday": departure,
         "thin_yesterday": departure / F.col("readings"),
-        "last_evening": F.col("evening") - level,
-        "day_before": F.coalesce(F.col("day_before") - level, F.lit(0.0)),
+        "last_evening": evening,
+        "day_before": day_before,
     }
     store = Store(observations.sparkSession, output)
-    training = days.where(F.col("day") < test_from)
     forecast = fit_speed(store, training, features, fallback=level + departure / 2)
     tested = days.where(F.col("day") >= test_from).select(
         *LOCATION, "day", "actual", "previous", forecast.alias("forecast")
@@ -48,18 +52,19 @@ def forecast_next_day(
 
 
 def _daily_wind(observations: DataFrame) -> DataFrame:
-    wind = F.col("wind")
-    lateness = F.when(wind.isNotNull(), F.exp(F.hour("observed_at") / 6))
+    """``actual`` is the mean of all speeds; the model sees only the possible ones."""
+    sound = F.col("sound")
+    lateness = F.when(sound.isNotNull(), F.exp(F.hour("observed_at") / 6))
     return (
-        dated_readings(observations, wind=to_number(WIND_SPEED))
+        dated_readings(observations, wind=to_number(WIND_SPEED), sound=possible_number(WIND_SPEED))
         .groupBy(*LOCATION, "day")
         .agg(
-            F.count(wind).alias("readings"),
-            F.avg(wind).alias("actual"),
-            (F.sum(lateness * root_speed(wind)) / F.sum(lateness)).alias("evening"),
+            F.count("wind").alias("readings"),
+            F.avg("wind").alias("actual"),
+            root_speed(F.avg(sound)).alias("root"),
+            (F.sum(lateness * root_speed(sound)) / F.sum(lateness)).alias("evening"),
         )
         .where(F.col("readings") > 0)
-        .withColumn("root", root_speed("actual"))
     )
 
 

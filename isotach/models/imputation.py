@@ -52,12 +52,14 @@ def _daily_weather(observations: DataFrame) -> DataFrame:
         dated_readings(
             observations,
             wind=to_number(WIND_SPEED),
+            sound=possible_number(WIND_SPEED),
             humidity=possible_number(HUMIDITY),
             pressure=possible_number(PRESSURE),
         )
         .groupBy(*LOCATION, "day")
         .agg(
             F.avg("wind").alias("actual"),
+            root_speed(F.avg("sound")).alias("root"),
             F.avg("humidity").alias("humidity"),
             F.avg("pressure").alias("pressure"),
             F.avg(-F.cos(angle)).alias("daytime"),
@@ -65,7 +67,7 @@ def _daily_weather(observations: DataFrame) -> DataFrame:
         )
         .withColumn("hidden", cycle % HIDE_ONE_IN == 0)
         .withColumn("visible", F.when(~F.col("hidden"), F.col("actual")))
-        .withColumn("root", root_speed("visible"))
+        .withColumn("root", F.when(~F.col("hidden"), F.col("root")))
     )
 
 

@@ -15,14 +15,13 @@ TOLERANCE = 1e-11
 def fit_month_effects(observations: DataFrame) -> DataFrame:
     """The least-squares fit of mean wind as ``location_level`` plus ``month_effect``.
 
-    A location's best level is its mean residual. Substituting that leaves one equation per month.
-    A single pass sums those up, unless the record is so long that they have to be solved by
-    iteration. The effects of months that are connected through shared locations sum to zero.
+    A location's best level is its mean residual. Substituting that leaves one equation per month,
+    which are solved without ever forming them, so a record of any length takes a few numbers per
+    month. The effects of months that are connected through shared locations sum to zero.
     """
     monthly = measured_months(observations, WIND_SPEED).withColumnRenamed("mean", "value")
     matrix = MonthMatrix(monthly)
-    solution = _solve(matrix.total(_equations)) if matrix.is_narrow else _iterate(matrix)
-    effects = matrix.per_month(month_effect=solution)
+    effects = matrix.per_month(month_effect=_solve(matrix))
     level = F.avg(F.col("value") - F.col("month_effect")).over(Window.partitionBy(*LOCATION))
     # One row per month, and a four-digit year allows fewer than 120,000 of those.
     fitted = matrix.rows.select(*LOCATION, F.inline("entries")).join(F.broadcast(effects), "month")
@@ -40,24 +39,7 @@ def _departures(block: np.ndarray) -> np.ndarray:
     return np.nansum(block - np.nanmean(block, axis=1, keepdims=True), axis=0)
 
 
-def _equations(block: np.ndarray) -> np.ndarray:
-    """These locations' share of the month equations; the last column is the right-hand side."""
-    present = (~np.isnan(block)).astype(float)
-    months = present.sum(axis=1, keepdims=True)
-    coupling = np.diag(present.sum(axis=0)) - (present / months).T @ present
-    return np.column_stack([coupling, _departures(block)])
-
-
-def _solve(equations: np.ndarray) -> np.ndarray:
-    """Adding each connected set's sum to its equations pins that sum at zero."""
-    coupling, targets = equations[:, :-1], equations[:, -1]
-    connected = np.sign(np.abs(coupling) + np.eye(len(coupling)))
-    for _ in range(len(coupling).bit_length()):
-        connected = np.sign(connected @ connected)
-    return np.linalg.solve(coupling + connected, targets)
-
-
-def _iterate(matrix: MonthMatrix) -> np.ndarray:
+def _solve(matrix: MonthMatrix) -> np.ndarray:
     """Conjugate gradients, one pass per step. No step changes the sum of a connected set."""
 
     def response(effects: np.ndarray) -> np.ndarray:

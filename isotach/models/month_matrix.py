@@ -1,10 +1,10 @@
 """The matrix of locations by months, with gaps: as tall as the network, as wide as the calendar.
 
 Its rows stay distributed. Only sums over all of them are collected: a few numbers per month, of
-which four-digit years allow fewer than 120,000, or months by months where the matrix is narrow.
+which four-digit years allow fewer than 120,000.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.arrays import from_matrix
+from isotach.arrays import from_matrix, to_matrix
 from isotach.schema import LOCATION
 from isotach.workspace import checkpoint
 
-# A century and a half. A square matrix of that many months takes 26 MB.
-NARROW_MONTHS = 1800
 # The most cells that a task lays out at a time.
 BLOCK_CELLS = 4_000_000
 
@@ -31,11 +29,6 @@ class MonthMatrix:
         months = self.rows.select(F.inline("entries")).agg(F.collect_set("month")).first()[0]
         self.months = sorted(months)
 
-    @property
-    def is_narrow(self) -> bool:
-        """Whether a sum of the size of months by months may be collected."""
-        return len(self.months) <= NARROW_MONTHS
-
     def total(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up ``summarise(block)`` over blocks of rows, in which gaps are NaN."""
         months = self.months
@@ -57,17 +50,25 @@ class MonthMatrix:
         table = pa.table({"month": pa.array(self.months, pa.string()), **columns})
         return self.rows.sparkSession.createDataFrame(table)
 
-    def with_arrays(self, derive: Callable[[np.ndarray], tuple], *names: str) -> DataFrame:
-        """Each location with the named arrays: its rows of the matrices ``derive(block)``."""
-        months = self.months
+    def with_arrays(
+        self, derive: Callable[..., Sequence], *names: str, rows: DataFrame | None = None
+    ) -> DataFrame:
+        """Each location with the named arrays: its rows of the matrices ``derive(block)``.
+
+        Other ``rows`` over the same months may stand in. Any arrays that follow their ``entries``
+        go to ``derive`` as further matrices.
+        """
+        months, rows = self.months, self.rows if rows is None else rows
+        given = rows.columns[rows.columns.index("entries") + 1 :]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for locations, block in _blocks(batches, months):
-                arrays = map(from_matrix, derive(block))
-                yield pa.record_batch([*locations.columns, *arrays], [*LOCATION, *names])
+            for part, block in _blocks(batches, months):
+                arrays = map(from_matrix, derive(block, *[to_matrix(part[name]) for name in given]))
+                locations = part.select(LOCATION).columns
+                yield pa.record_batch([*locations, *arrays], [*LOCATION, *names])
 
         added = ", ".join(f"{name} array<double>" for name in names)
-        return self.rows.mapInArrow(apply, f"lat string, lon string, {added}")
+        return rows.mapInArrow(apply, f"lat string, lon string, {added}")
 
 
 def _blocks(
@@ -83,4 +84,4 @@ def _blocks(
             columns = pc.index_in(entries.field("month"), names).to_numpy()
             block = np.full((part.num_rows, len(months)), np.nan)
             block[rows, columns] = entries.field("value").to_numpy()
-            yield part.select(LOCATION), block
+            yield part, block

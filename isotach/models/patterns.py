@@ -1,8 +1,9 @@
 """The leading spatial patterns of monthly temperature anomalies, and maps completed from them.
 
-This is probabilistic principal component analysis (Tipping and Bishop, 1999), which takes gaps as
-they are: an anomaly is the sum over patterns of the place's loading times the month's amplitude,
-plus noise. A place with few months gets loadings near zero rather than wild ones.
+An anomaly is the sum over patterns of the place's loading times the month's amplitude. Both are
+fitted to the observed months by alternating ridge regressions until they stand still, which solves
+matrix completion under a nuclear-norm penalty (Hastie, Mazumder, Lee and Zadeh, 2015). The penalty
+switches off the patterns that only explain noise, so the result does not depend on when it stops.
 """
 
 import functools
@@ -13,17 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.arrays import from_matrix
+from isotach.functions.clock import month_key
 from isotach.functions.numbers import possible_number
 from isotach.joins import join_on
 from isotach.models.month_matrix import MonthMatrix
 from isotach.operators.climate import with_anomalies
-from isotach.operators.observations import dated_readings, on_globe
+from isotach.operators.observations import on_globe, readings
 from isotach.schema import LOCATION, TEMPERATURE
 from isotach.workspace import checkpoint
 
 REGION = ["region_lat", "region_lon"]
-MIN_NOISE = 1e-6
-BLIND_PASSES = 12
+TOLERANCE = 1e-3
+# One station's few months are noisy, so they move it from its region's loadings only reluctantly.
+LOCAL_PENALTY = 6.0
 
 
 class Patterns(NamedTuple):
@@ -35,125 +38,120 @@ class Patterns(NamedTuple):
 
 
 def complete_anomaly_maps(
-    observations: DataFrame, count: int = 12, region_degrees: float = 5.0
+    observations: DataFrame, count: int = 24, shrinkage: float = 0.2, region_degrees: float = 5.0
 ) -> Patterns:
-    """Learn ``count`` patterns over regions, and give each location its region's estimates.
+    """Learn up to ``count`` patterns, and complete the record of every location on the globe.
 
-    One station's few months are too noisy to place it in a pattern, so anomalies are first
-    averaged over the cells of a grid. That also keeps dense areas from shaping all the patterns.
-    ``loadings`` go by the regions' centres, and ``maps`` has every location in a region that has
-    anomalies.
+    For the amplitudes, the anomalies of all locations are averaged over the cells of a grid, which
+    keeps dense areas from shaping every pattern. A location's loadings then start from its cell's
+    and are corrected by its own anomalies. Where neither has any, the estimate is zero: the normal.
     """
-    monthly = (
-        dated_readings(observations, value=possible_number(TEMPERATURE))
-        .groupBy(*LOCATION, "month")
-        .agg(F.avg("value").alias("mean"))
-        .dropna(subset="mean")
-    )
-    centres = {
-        name: ((F.floor(F.col(axis) / region_degrees) + 0.5) * region_degrees).cast("string")
+    located = readings(observations, month=month_key("DATE"), value=possible_number(TEMPERATURE))
+    monthly = located.groupBy(*LOCATION, "month").agg(F.avg("value").alias("mean"))
+    cells = {
+        name: F.floor(F.col(axis) / region_degrees).cast("string")
         for name, axis in zip(REGION, ["y", "x"])
     }
-    placed = on_globe(with_anomalies(monthly)).withColumns(centres)
-    placed = checkpoint(placed.select(*LOCATION, *REGION, "month", "anomaly"))
-    regional = placed.groupBy(*REGION, "month").agg(F.avg("anomaly"))
-    patterns = fit_patterns(regional.toDF(*LOCATION, "month", "anomaly"), count)
-
-    estimates = patterns.maps.select(*LOCATION, "month", "estimate")
-    estimates = checkpoint(estimates.toDF(*REGION, "month", "estimate"))
-    locations = placed.select(*LOCATION, *REGION).distinct()
-    expected = join_on(locations, estimates, REGION, right_rows=estimates.count())
-    maps = join_on(expected, placed.drop(*REGION), [*LOCATION, "month"], "left")
-    return patterns._replace(maps=_completed(maps))
+    placed = checkpoint(on_globe(monthly).withColumns(cells).drop("x", "y", "position"))
+    anomalies = with_anomalies(placed.dropna(subset=["month", "mean"])).dropna(subset="anomaly")
+    regional = anomalies.groupBy(*REGION, "month").agg(F.avg("anomaly"))
+    matrix = MonthMatrix(regional.toDF(*LOCATION, "month", "value"))
+    amplitudes, penalty = _learn(matrix, count, shrinkage)
+
+    starts = matrix.with_arrays(lambda block: [_loadings(block, amplitudes, penalty)], "start")
+    starts = checkpoint(starts.toDF(*REGION, "start"))
+    entry = F.struct("month", F.col("anomaly").alias("value"))
+    own = anomalies.groupBy(*LOCATION).agg(F.collect_list(entry).alias("entries"))
+    locations = join_on(placed.select(*LOCATION, *REGION).distinct(), own, LOCATION, "left")
+    rows = join_on(locations, starts, REGION, "left", starts.count()).select(
+        *LOCATION,
+        F.coalesce("entries", F.array()).alias("entries"),
+        F.coalesce("start", F.array_repeat(F.lit(0.0), count)).alias("start"),
+    )
+    return _completed(matrix, rows, amplitudes, LOCAL_PENALTY * penalty)
 
 
-def fit_patterns(anomalies: DataFrame, count: int = 3, passes: int = 6) -> Patterns:
-    """Fit ``count`` patterns to one ``anomaly`` per location and ``month``, strongest first.
+def fit_patterns(anomalies: DataFrame, count: int = 3, shrinkage: float = 0.1) -> Patterns:
+    """Fit up to ``count`` patterns to one ``anomaly`` per location and ``month``, strongest first.
 
     ``maps`` has every location in every month: the ``anomaly`` if observed, the patterns'
     ``estimate``, and ``completed``, which is the former where it exists and else the latter.
+    ``shrinkage`` is the penalty as a share of the strongest pattern that pure noise would show.
+    It also flattens true patterns, so a fit of only a few, which cannot follow noise, takes less.
     """
-    known = anomalies.dropna(subset="anomaly").withColumnRenamed("anomaly", "value")
-    matrix = MonthMatrix(known)
-    amplitudes, noise = (_first_guess if matrix.is_narrow else _blind_guess)(matrix, count)
-    for _ in range(passes):
-        amplitudes, noise = _refit(matrix, amplitudes, noise)
-    amplitudes = _principal(amplitudes)
-
-    def complete(block: np.ndarray) -> tuple:
-        loadings, _ = _loadings(block, amplitudes, noise)
+    matrix = MonthMatrix(anomalies.dropna(subset="anomaly").withColumnRenamed("anomaly", "value"))
+    rows = matrix.rows.withColumn("start", F.array_repeat(F.lit(0.0), count))
+    return _completed(matrix, rows, *_learn(matrix, count, shrinkage))
+
+
+def _completed(
+    matrix: MonthMatrix, rows: DataFrame, amplitudes: np.ndarray, penalty: float
+) -> Patterns:
+    def complete(block: np.ndarray, start: np.ndarray) -> tuple:
+        loadings = start + _loadings(block - start @ amplitudes.T, amplitudes, penalty)
         return loadings, block, loadings @ amplitudes.T
 
-    fitted = matrix.with_arrays(complete, "loadings", "anomaly", "estimate")
-    months = F.split(F.lit(",".join(matrix.months)), ",").alias("month")
+    fitted = checkpoint(matrix.with_arrays(complete, "loadings", "anomaly", "estimate", rows=rows))
+    months = F.regexp_extract_all(F.lit(" ".join(matrix.months)), F.lit(r"\S+"), 0).alias("month")
     maps = fitted.select(*LOCATION, F.inline(F.arrays_zip(months, "anomaly", "estimate")))
     by_month = matrix.per_month(amplitudes=from_matrix(amplitudes))
     return Patterns(
-        _completed(maps),
+        maps.withColumn("completed", F.coalesce("anomaly", "estimate")),
         fitted.select(*LOCATION, F.posexplode("loadings").alias("pattern", "loading")),
         by_month.select("month", F.posexplode("amplitudes").alias("pattern", "amplitude")),
     )
 
 
-def _completed(maps: DataFrame) -> DataFrame:
-    completed = F.coalesce("anomaly", "estimate").alias("completed")
-    return maps.select(*LOCATION, "month", "anomaly", "estimate", completed)
-
-
-def _first_guess(matrix: MonthMatrix, count: int) -> tuple[np.ndarray, float]:
-    """The leading eigenvectors of the months' covariance, with gaps read as zero."""
+def _learn(matrix: MonthMatrix, count: int, shrinkage: float) -> tuple[np.ndarray, float]:
+    """The amplitudes, and the penalty under which they are optimal. Each step is one pass."""
+    places, known, energy = matrix.total(
+        lambda block: np.array([len(block), np.isfinite(block).sum(), np.nansum(block**2)])
+    )
+    months = len(matrix.months)
+    if not energy:
+        return np.zeros((months, count)), 1.0
+    penalty = shrinkage * (np.sqrt(energy / places) + np.sqrt(energy / months))
+    amplitudes = np.random.default_rng(0).normal(0, np.sqrt(penalty), (months, count))
+    while True:
+        previous, amplitudes = amplitudes, _refit(matrix, amplitudes, penalty)
+        now, before, shared = (
+            np.sum((a.T @ b) ** 2)
+            for a, b in ((amplitudes, amplitudes), (previous, previous), (amplitudes, previous))
+        )
+        # How far the months' covariance moved, which no rotation of the patterns affects.
+        if now + before - 2 * shared <= TOLERANCE**2 * (now + penalty**2):
+            flipped = amplitudes.max(axis=0) < -amplitudes.min(axis=0)
+            return np.where(flipped, -amplitudes, amplitudes), penalty
 
-    def products(block: np.ndarray) -> np.ndarray:
-        filled = np.nan_to_num(block)
-        return np.column_stack([filled.T @ filled, np.count_nonzero(~np.isnan(block), axis=0)])
 
-    sums = matrix.total(products)
-    covariance = sums[:, :-1] / np.sqrt(np.outer(sums[:, -1], sums[:, -1]))
-    variances, axes = np.linalg.eigh(covariance)
-    leading = (axes * np.sqrt(variances.clip(min=0)))[:, ::-1][:, :count]
-    noise = variances[:-count].sum() / max(len(variances) - count, 1)
-    return np.pad(leading, ((0, 0), (0, count - leading.shape[1]))), max(noise, MIN_NOISE)
+def _loadings(block: np.ndarray, amplitudes: np.ndarray, penalty: float) -> np.ndarray:
+    """Each row's ridge regression on the amplitudes of its observed months."""
+    products = np.nan_to_num(block) @ amplitudes
+    return _ridge(_squares(~np.isnan(block), amplitudes), products, penalty)
 
 
-def _blind_guess(matrix: MonthMatrix, count: int) -> tuple[np.ndarray, float]:
-    """For too many months to hold their covariance: a fixed random start, and further passes."""
-    guess = np.random.default_rng(0).normal(size=(len(matrix.months), count)), 1.0
-    for _ in range(BLIND_PASSES):
-        guess = _refit(matrix, *guess)
-    return guess
+def _squares(present: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return present @ np.einsum("ni,nj->nij", factors, factors).reshape(-1, factors.shape[1] ** 2)
 
 
-def _loadings(block: np.ndarray, amplitudes: np.ndarray, noise: float) -> tuple:
-    """Each location's expected loadings given its observed months, and their covariance."""
-    count = amplitudes.shape[1]
-    squares = np.einsum("mi,mj->mij", amplitudes, amplitudes)
-    evidence = np.tensordot(~np.isnan(block), squares, axes=1)
-    inverse = np.linalg.inv(evidence + noise * np.eye(count))
-    return np.einsum("lij,lj->li", inverse, np.nan_to_num(block) @ amplitudes), noise * inverse
+def _ridge(squares: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray:
+    count = products.shape[1]
+    systems = squares.reshape(-1, count, count) + penalty * np.eye(count)
+    return np.linalg.solve(systems, products[:, :, None])[:, :, 0]
 
 
-def _moments(block: np.ndarray, amplitudes: np.ndarray, noise: float) -> np.ndarray:
-    """Per month, the sums over its locations that the next amplitudes and noise depend on."""
-    loadings, covariance = _loadings(block, amplitudes, noise)
-    squares = covariance + np.einsum("li,lj->lij", loadings, loadings)
-    present, filled = ~np.isnan(block), np.nan_to_num(block)
-    flat_squares = squares.reshape(len(block), amplitudes.shape[1] ** 2)
-    observed, energy = present.sum(axis=0), (filled**2).sum(axis=0)
-    return np.column_stack([observed, energy, filled.T @ loadings, present.T @ flat_squares])
+def _moments(block: np.ndarray, amplitudes: np.ndarray, penalty: float) -> np.ndarray:
+    """Per month, the sums for its regression on the loadings; a last row sums over all places."""
+    loadings, padded = _loadings(block, amplitudes, penalty), np.pad(block, ((0, 0), (0, 1))).T
+    return np.hstack([np.nan_to_num(padded) @ loadings, _squares(~np.isnan(padded), loadings)])
 
 
-def _refit(matrix: MonthMatrix, amplitudes: np.ndarray, noise: float) -> tuple[np.ndarray, float]:
-    """One pass of expectation maximisation."""
+def _refit(matrix: MonthMatrix, amplitudes: np.ndarray, penalty: float) -> np.ndarray:
+    """New amplitudes, uncorrelated and strongest first, each as large as its loadings."""
     count = amplitudes.shape[1]
-    sums = matrix.total(functools.partial(_moments, amplitudes=amplitudes, noise=noise))
-    observed, energy, crossed, squares = np.split(sums, [1, 2, 2 + count], axis=1)
-    amplitudes = np.linalg.solve(squares.reshape(-1, count, count), crossed[:, :, None])[:, :, 0]
-    unexplained = energy.sum() - (amplitudes * crossed).sum()
-    return amplitudes, max(unexplained / max(observed.sum(), 1), MIN_NOISE)
-
-
-def _principal(amplitudes: np.ndarray) -> np.ndarray:
-    """Rotate to uncorrelated patterns, strongest first, each with its greatest swing positive."""
-    rotated = amplitudes @ np.linalg.eigh(amplitudes.T @ amplitudes)[1][:, ::-1]
-    flipped = rotated.max(axis=0, initial=0) < -rotated.min(axis=0, initial=0)
-    return np.where(flipped, -rotated, rotated)
+    sums = matrix.total(functools.partial(_moments, amplitudes=amplitudes, penalty=penalty))
+    products, squares = np.hsplit(sums, [count])
+    sizes, axes = np.linalg.eigh(squares[-1].reshape(count, count))
+    scaled = _ridge(squares[:-1], products[:-1], penalty) @ (axes * np.sqrt(sizes.clip(min=0)))
+    shapes, strengths, _ = np.linalg.svd(scaled, full_matrices=False)
+    return np.pad(shapes * np.sqrt(strengths), ((0, 0), (0, count - len(strengths))))

@@ -11,7 +11,7 @@ from isotach.functions.numbers import is_trace, possible_number, to_number
 from isotach.operators.observations import dated_readings
 from isotach.schema import DEW_POINT, HUMIDITY, PRECIPITATION, PRESSURE, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
-from isotach.workspace import spool
+from isotach.workspace import spooled
 
 TEST_FROM = datetime.date(2024, 1, 1)
 ROC_STEPS = 10_000
@@ -23,7 +23,7 @@ def classify_precipitation(
     """Train on gauged reports before ``test_from``; give every later report its ``probability``.
 
     ``wet`` is what the gauge said, if anything. An impossible input counts as a missing one.
-    ``output`` receives the logistic ``model`` and its ``accuracy`` on the later reports.
+    ``output`` receives the logistic ``model``, these ``scores`` and their ``accuracy``.
     """
     amount = to_number(PRECIPITATION)
     reports = dated_readings(
@@ -36,12 +36,12 @@ def classify_precipitation(
         pressure=possible_number(PRESSURE),
         wind=possible_number(WIND_SPEED),
     )
-    reports = spool(reports.drop("lat", "lon", "month"))
     store = Store(observations.sparkSession, output)
-    probability = _fit(store, reports.where(F.col("day") < test_from).dropna(subset="wet"))
-    scored = reports.where(F.col("day") >= test_from).select(
-        "station", "observed_at", "wet", probability.alias("probability")
-    )
+    with spooled(reports.drop("lat", "lon", "month")) as inputs:
+        probability = _fit(store, inputs.where(F.col("day") < test_from).dropna(subset="wet"))
+        later = inputs.where(F.col("day") >= test_from)
+        scored = later.select("station", "observed_at", "wet", probability.alias("probability"))
+        scored = store.replace("scores", scored)
     store.replace("accuracy", area_under_curve(scored))
     store.commit()
     return scored

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isotach.joins import join_on
 from isotach.schema import LOCATION
-from isotach.workspace import checkpoint, spool
+from isotach.workspace import checkpoint
 
 # Newton's method doubles its correct digits, so a step this small leaves about ten of them.
 LAST_STEP = 1e-5
@@ -20,7 +20,7 @@ def fit_weibull(tally: DataFrame, min_readings: int = 30, max_speed: float = 200
     Calms are counted but not fitted. A location needs ``min_readings`` speeds, not all equal. Each
     Newton step is one aggregate over the tallies of the locations that have not yet converged.
     """
-    tally = spool(tally.where(F.col("value").between(0, max_speed)))
+    tally = checkpoint(tally.where(F.col("value").between(0, max_speed)))
     weighted = tally.select(*LOCATION, F.col("readings").alias("n"), F.log("value").alias("log"))
     logs = weighted.dropna(subset="log")
     pending = checkpoint(_first_guess(weighted).where(F.col("readings") >= min_readings))

@@ -5,21 +5,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions import as_column
 from isotach.sources.store import Store
 
-# As a model input, no speed counts for more than this many miles per hour.
-WIND_CEILING = 75.0
-
 
 def root_speed(speed: Column | str) -> Column:
-    """The square root of a speed kept within bounds.
+    """The square root of a speed. Errors are close to symmetric on this scale.
 
-    Errors are close to symmetric on this scale, so least squares aims at the median, and a faulty
-    spike has little pull.
+    Least squares then aims at the median. The models treat impossible readings as missing.
     """
-    speed = as_column(speed)
-    return F.sqrt(F.when(speed < 0, 0.0).when(speed > WIND_CEILING, WIND_CEILING).otherwise(speed))
+    return F.sqrt(speed)
 
 
 def fit_speed(

@@ -1,23 +1,31 @@
-"""Climate zones: k-means over each location's typical temperature, humidity and wind."""
+"""Climate zones: k-means over each location's typical temperature, humidity and wind.
 
-import functools
+Every step of all runs together is one aggregate over the locations. Starting points are drawn as in
+k-means++, but by a hash of the location, so they do not depend on how rows are partitioned. One
+more run per feature starts from equal bands of it, so the zones are never looser than such bands.
+"""
+
+import itertools
+import json
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.operators.means import location_means, monthly_means
 from isotach.schema import HUMIDITY, LOCATION, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
-from isotach.workspace import checkpoint, side_by_side
+from isotach.workspace import checkpoint
 
 FEATURES = {TEMPERATURE: "temperature", HUMIDITY: "humidity", WIND_SPEED: "wind"}
 NAMES = list(FEATURES.values())
-LOCATIONS_PER_TASK = 100_000
+# A run has converged once a step takes less than this share off its squared distances.
+TOLERANCE = 1e-6
+BAND_STEPS = 10_000
+
+Centres = list[list[float]]
 
 
 def climate_zones(
@@ -34,14 +42,12 @@ def climate_zones(
 
     store = Store(observations.sparkSession, output)
     scaling = {row.feature: row for row in store.replace("scaling", _scaling(climates)).collect()}
-    point = [_standardised(name, scaling.get(name)) for name in NAMES]
-    centres = []
-    if scaling:
-        points = _laid_out(climates, point, scaling[NAMES[0]].locations)
-        centres = _best_centres(points, zones, range(seed * starts, (seed + 1) * starts))
+    point = F.array(*[_standardised(name, scaling.get(name)) for name in NAMES])
+    points = climates.withColumn("point", point)
+    centres = _best_centres(points, zones, seed, starts) if scaling else []
     store.replace("centres", _centre_table(store.spark, centres))
     store.commit()
-    return climates.withColumn("zone", _nearest(point, centres))
+    return _assigned(points, _literal(centres)).select(*climates.columns, "zone")
 
 
 def _scaling(climates: DataFrame) -> DataFrame:
@@ -62,32 +68,78 @@ def _standardised(name: str, scale: Row | None) -> Column:
     return (F.col(name) - scale.mean) / scale.deviation if scale and scale.deviation else F.lit(0.0)
 
 
-def _laid_out(climates: DataFrame, point: list[Column], locations: int) -> DataFrame:
-    """The starts are sampled by position, so a layout fixed by the data makes the seed decisive."""
-    tasks = math.ceil(locations / LOCATIONS_PER_TASK)
-    ordered = climates.repartition(tasks, *LOCATION).sortWithinPartitions(*LOCATION)
-    return checkpoint(ordered.select(array_to_vector(F.array(*point)).alias("features")))
-
-
-def _centre_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
+def _centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
     columns = dict(zip(NAMES, np.reshape(centres, (-1, len(NAMES))).T))
     zones = np.arange(len(centres), dtype=np.int32)
     return spark.createDataFrame(pa.table({"zone": zones, **columns}))
 
 
-def _best_centres(points: DataFrame, zones: int, seeds: range) -> list[list[float]]:
-    """Prefer the run that leaves the fewest zones empty, then the tightest."""
-    # The default solver fails where there are fewer distinct points than zones.
-    kmeans = KMeans(k=zones, initSteps=zones, maxIter=100, solver="row")
-    fits = [functools.partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in seeds]
-    runs = side_by_side(points.sparkSession, *fits)
-    best = max(
-        runs, key=lambda run: (sum(map(bool, run.summary.clusterSizes)), -run.summary.trainingCost)
+def _best_centres(points: DataFrame, zones: int, seed: int, starts: int) -> Centres:
+    """A run that lacks a zone draws one more centre. Otherwise it moves them to their means."""
+    beginnings = [[[0.0] * len(NAMES)]] * starts + _bands(points, zones)
+    runs, finished = [(math.inf, centres) for centres in beginnings], []
+    for step in itertools.count():
+        if not runs:
+            return sorted(min(finished)[1])
+        summaries = _summarise(points, [centres for _, centres in runs], f"{seed}:{step}")
+        previous, runs = runs, []
+        for run, (cost_before, centres) in enumerate(previous):
+            occupied = [zone for zone in summaries if zone.run == run]
+            centres = [centres[zone.zone] for zone in occupied]
+            draws = [zone.draw for zone in occupied if zone.mixed and zone.draw]
+            cost = round(sum(zone.cost for zone in occupied), 9)
+            if len(centres) < zones and draws:
+                runs.append((math.inf, [*centres, min(draws).point]))
+            elif cost < cost_before * (1 - TOLERANCE):
+                runs.append((cost, [zone.mean for zone in occupied]))
+            else:
+                finished.append((cost, centres))
+
+
+def _bands(points: DataFrame, zones: int) -> list[Centres]:
+    """Per feature, the means of the groups between its quantiles."""
+    along = points.select("point", F.posexplode("point").alias("axis", "value"))
+    # Steps of the arc tangent cover every value, so one window can climb all that there are.
+    step = F.floor(F.atan("value") * BAND_STEPS).alias("step")
+    steps = along.groupBy("axis", step).agg(F.count("*").alias("size"), _mean_point())
+    size, feature = F.col("size"), Window.partitionBy("axis")
+    rank = F.sum(size).over(feature.orderBy("step")) - size / 2
+    banded = steps.withColumn("band", F.floor(zones * rank / F.sum(size).over(feature)))
+    mean = F.array(*[F.sum(size * F.col("mean")[n]) / F.sum(size) for n in range(len(NAMES))])
+    means = sorted(banded.groupBy("axis", "band").agg(mean.alias("mean")).collect())
+    return [[row.mean for row in means if row.axis == axis] for axis in range(len(NAMES))]
+
+
+def _mean_point() -> Column:
+    return F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(NAMES))]).alias("mean")
+
+
+def _summarise(points: DataFrame, runs: list[Centres], salt: str) -> list[Row]:
+    """One row per run and occupied zone. The least ``draw`` is a pick by squared distance."""
+    tried = points.select("*", F.posexplode(F.array(*map(_literal, runs))).alias("run", "centres"))
+    uniform = (F.pmod(F.xxhash64(F.lit(salt), "run", *LOCATION), 2**52) + 0.5) / 2**52
+    wait = F.try_divide(-F.log(uniform), F.col("distance"))
+    zones = _assigned(tried, F.col("centres")).groupBy("run", "zone")
+    summaries = zones.agg(
+        _mean_point(),
+        F.sum("distance").alias("cost"),
+        (F.min("point") != F.max("point")).alias("mixed"),
+        F.min(F.when(wait.isNotNull(), F.struct(wait, "point"))).alias("draw"),
     )
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return sorted(summaries.collect())
+
+
+def _literal(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
+
+def _assigned(points: DataFrame, centres: Column) -> DataFrame:
+    """Add the nearest centre's number ``zone``, and the squared ``distance`` to it."""
 
+    def distance(centre: Column) -> Column:
+        return sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(NAMES)))
 
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
-    distances = distances.cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    least = F.array_min("distances")
+    zone = (F.array_position("distances", least) - 1).cast("int")
+    measured = points.withColumn("distances", F.transform(centres, distance))
+    return measured.withColumns({"distance": least, "zone": zone})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.geo import AXES, vector
+from isotach.functions.geo import AXES, length, vector
 from isotach.joins import join_on
 
 # The edge of one cube that holds the whole Earth. Grids are counted from its corner.
@@ -38,25 +38,37 @@ def bounding_box() -> list[Column]:
     ]
 
 
+def box_gap(a: Column, b: Column) -> Column:
+    """The least distance between two boxes."""
+    sides = [F.greatest(a["low"][i] - b["high"][i], b["low"][i] - a["high"][i]) for i in AXES]
+    return length([F.greatest(side, F.lit(0)) for side in sides])
+
+
 def with_surroundings(
     points: DataFrame, value: str, by: Sequence[str], reach_km: float
 ) -> DataFrame:
     """Add ``others``, how many other rows nearby have a ``value``, and their sum ``others_total``.
 
-    Only rows that agree on ``by`` count. Nearby is within ``reach_km`` of the row's cell, which is
-    twice that wide. Values are summed per cell and the row's own is taken out again, so no pairs
-    of rows are formed. A row without a position has no surroundings.
+    This is :func:`with_summaries_around` with the row's own value taken out again.
     """
-    size = 2 * reach_km
-    sums = (
-        in_cells_around(points.dropna(subset=[value, "position"]), size, reach_km)
-        .groupBy(*CELL, *by)
-        .agg(F.count(value).alias("others"), F.sum(value).alias("others_total"))
-    )
+    sums = [F.count(value).alias("others"), F.sum(value).alias("others_total")]
     own = F.col(value)
     without_own = {
         "others": F.coalesce(F.col("others") - own.isNotNull().cast("long"), F.lit(0)),
         "others_total": F.coalesce(F.col("others_total") - F.coalesce(own, F.lit(0)), F.lit(0.0)),
     }
-    found = join_on(in_cell(points, size), sums, [*CELL, *by], "left")
-    return found.withColumns(without_own).drop(*CELL)
+    return with_summaries_around(points, sums, by, reach_km).withColumns(without_own)
+
+
+def with_summaries_around(
+    points: DataFrame, summaries: Sequence[Column], by: Sequence[str], reach_km: float
+) -> DataFrame:
+    """Add aggregates over the rows nearby that agree on ``by``, the row itself included.
+
+    Nearby is within ``reach_km`` of the row's cell, which is twice that wide. The aggregates are
+    taken per cell, so no pairs of rows are formed. They are null for a row without a position.
+    """
+    size = 2 * reach_km
+    around = in_cells_around(points.dropna(subset="position"), size, reach_km)
+    cells = around.groupBy(*CELL, *by).agg(*summaries)
+    return join_on(in_cell(points, size), cells, [*CELL, *by], "left").drop(*CELL)

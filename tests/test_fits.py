@@ -19,11 +19,12 @@ from isotach.models import (
 )
 from isotach.operators.climate import measure_correlations, monthly_anomalies
 from isotach.queries import models
+from isotach.queries.sql_fragments import OBSERVATIONS
 from isotach.schema import COORDINATES, PRESSURE, TEMPERATURE, WIND_SPEED
 from isotach.sources.store import Store
 from isotach.sources.tables import load_observations
 from tests import brute_force as slow
-from tests.support import assert_same_rows, at, observations, report
+from tests.support import assert_same_rows, at, observations, report, run_sql
 
 
 def clip(values) -> tuple:
@@ -166,15 +167,13 @@ def test_month_effects_leave_no_residual_by_location_or_month(spark, tables):
     assert abs(sum({row.month: row.month_effect for row in fitted}.values())) < 1e-8
 
 
-@pytest.fixture(params=["narrow", "wide"])
-def any_width(request, monkeypatch):
-    """Runs a test also in the way that is meant for records of many centuries."""
-    if request.param == "wide":
-        monkeypatch.setattr(month_matrix, "NARROW_MONTHS", 0)
-        monkeypatch.setattr(month_matrix, "BLOCK_CELLS", 500)
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Makes a task lay out its locations a few at a time, as it would for many centuries."""
+    monkeypatch.setattr(month_matrix, "BLOCK_CELLS", 500)
 
 
-def test_unconnected_months_are_centred_apart(spark, any_width):
+def test_unconnected_months_are_centred_apart(spark, small_blocks):
     winds = [("a", 1, 1), ("a", 2, 3), ("b", 2, 10), ("b", 3, 12)]
     winds += [(None, 7, 5), (None, 8, 9), ("d", 9, 4)]
     rows = [report(lat=lat, date=f"2023-{m:02d}-01T00:00:00", wind=wind) for lat, m, wind in winds]
@@ -183,7 +182,7 @@ def test_unconnected_months_are_centred_apart(spark, any_width):
     assert_same_rows(fitted.select("mean_wind", "location_level", "month_effect"), expected)
 
 
-def test_patterns_complete_hidden_months(spark, any_width):
+def test_patterns_complete_hidden_months(spark, small_blocks):
     chance = np.random.default_rng(3)
     loadings = chance.normal(size=(150, 2)) * [3, 1]
     truth = loadings @ chance.normal(size=(2, 36)) + chance.normal(0, 0.2, (150, 36))
@@ -209,8 +208,20 @@ def test_anomaly_patterns_fill_every_map(spark, tables, output):
     assert all(math.isfinite(row.completed) for row in maps)
     known = np.array([(row.anomaly, row.estimate) for row in maps if row.anomaly is not None])
     assert np.std(known[:, 0] - known[:, 1]) < np.std(known[:, 0])
-    regions = {(float(lat) // 5, float(lon) // 5) for lat, lon in locations}
-    assert Store(spark, output).read("loadings").count() == 12 * len(regions)
+    assert_same_rows(locations, run_sql(tables, f"{OBSERVATIONS} SELECT lat, lon FROM places"))
+    assert Store(spark, output).read("loadings").count() == 24 * len(locations)
+
+
+def test_the_patterns_have_converged_and_differ_within_a_region(spark, sample_tables, monkeypatch):
+    def estimates() -> dict:
+        maps = patterns.complete_anomaly_maps(load_observations(spark, sample_tables)).maps
+        return {row[:3]: row.estimate for row in maps.collect()}
+
+    usual = estimates()
+    monkeypatch.setattr(patterns, "TOLERANCE", patterns.TOLERANCE / 10)
+    assert estimates() == pytest.approx(usual, abs=0.3)
+    regions = slow.grouped(usual, lambda key: (float(key[0]) // 5, float(key[1]) // 5, key[2]))
+    assert max(np.ptp([usual[key] for key in keys]) for keys in regions.values()) > 0.3
 
 
 def test_completed_maps_beat_the_normals_on_months_withheld_from_both(spark, sample_tables):
@@ -255,6 +266,19 @@ def test_planted_shifts_are_found_and_removed(spark):
     assert {row.adjustment for row in series if row.station != "0" or row.month >= "2024-03"} == {0}
 
 
+def test_neighbours_that_shift_together_leave_the_others_unbroken(spark):
+    chance, rows = np.random.default_rng(6), []
+    for day in range(0, 1095, 3):
+        time, weather = at("2022-01-01T12:00:00", days=day), chance.normal(55, 9)
+        for station in range(9):
+            value = weather + chance.normal(0, 2) + 6 * (station < 4 and time >= at("2023-07-01"))
+            lat = 50 + station / 20
+            rows.append(report(station=station, date=time, lat=lat, temperature=value))
+    found = breakpoints.homogenise_series(observations(spark, rows)).where("breakpoint").collect()
+    expected = pytest.approx({(str(station), "2023-07"): 6 for station in range(4)}, abs=0.7)
+    assert {(row.station, row.month): row.shift for row in found} == expected
+
+
 def test_series_breakpoints_keep_every_station_month(spark, tables):
     rows = [
         (row["STATION"], row["DATE"][:7], value)

@@ -94,6 +94,18 @@ def test_the_forecast_beats_persistence_and_never_looks_ahead(spark, sample_tabl
     assert all(after[key] == pytest.approx(before[key]) for key in before if key[2] <= cut)
 
 
+def test_hurricane_winds_are_learned_and_impossible_ones_ignored(spark, output):
+    rows = [
+        report(lat=wind, date=at("2023-11-01", days=day), wind=999 if day % 9 == 0 else wind)
+        for wind in (9, 49, 144)
+        for day in range(70)
+    ]
+    forecasts = forecast_next_day(observations(spark, rows), output).select("lat", "forecast")
+    imputed = impute_daily_wind(observations(spark, rows), output).select("lat", "imputed")
+    for wind, estimate in forecasts.union(imputed).collect():
+        assert estimate == pytest.approx(int(wind), rel=0.1)
+
+
 HIDDEN = f"""{DAILY}, marked AS (
     SELECT lat, lon, day,
            (day(day) + count(*) OVER (PARTITION BY lat, lon)) % 5 = 0 AS hidden, actual
