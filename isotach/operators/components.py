@@ -40,7 +40,7 @@ def label_groups(
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(*name)).alias("least"), F.count("*").alias("size")
     )
-    return salted_lookup(grouped, groups, ["component"], [node]).drop("component")
+    return salted_lookup(grouped, groups, ["component"], name).drop("component")
 
 
 def with_component(members: DataFrame, node: str, edges: DataFrame) -> DataFrame:

@@ -1,31 +1,36 @@
 """The exact median of each location's neighbours, day by day, without a table of pairs.
 
 Joining locations to their neighbours would shuffle one row per pair and day, which a dense network
-cannot afford. Instead Spark cuts the globe into tiles and time into months. It sends each
-location-month to the few tiles it can reach, deals the locations of a crowded tile over several
-tasks, and each task works its share out on arrays. For that it holds one month of daily means of
-every location around its tile, about 300 bytes each, however many readings lie behind them.
+cannot afford. Instead a task answers one month for a share of the locations of one tile. It is sent
+the few locations that only some of those reach. Of the locations that all of them reach, it gets
+just the values near each day's middle, and how many lie below and above.
 """
 
 import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.arrays import from_matrix, to_matrix
 from isotach.functions.clock import month_start
 from isotach.functions.geo import chord_km
 from isotach.joins import join_on
-from isotach.operators.grid import CELL, cell_indices, in_cell, in_cells_around
 from isotach.operators.observations import on_globe
+from isotach.operators.tiles import cell_at, tile_links
 from isotach.schema import LOCATION
 from isotach.workspace import checkpoint, task_count
 
-LOCATIONS_PER_TASK = 10_000
+LOCATIONS_PER_TASK = 50_000
 # Up to this many combinations of location and candidate are simply all tested.
 DIRECT_PAIRS = 8192
+# Beyond one rank per unsure neighbour, this many more are kept around a day's middle.
+SPARE_RANKS = 6
+# The middle is found in bins of a tenth. Everything beyond the limit shares the outermost one.
+BINS_PER_UNIT, BIN_LIMIT = 10, 1000.0
+DAYS = 31
+TASK = ["tile", "month", "lane"]
 
 
 def neighbour_medians(
@@ -37,28 +42,15 @@ def neighbour_medians(
     have a value that day, and their ``median``, which is null if there are none.
     """
     reach = chord_km(radius_km)
-    size = 2 * reach
-    tile = [*CELL, "month"]
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), "value")))
-    slots = F.transform(F.sequence(F.lit(1), F.lit(31)), lambda day: F.try_element_at("days", day))
-    months = daily.groupBy(*LOCATION, "month").agg(by_day.alias("days"))
-    months = on_globe(months).select(*LOCATION, "month", "position", slots.alias("value"))
-    months = checkpoint(months)
-
-    lanes = F.ceil(F.count("*") / locations_per_task).alias("lanes")
-    tiles = in_cell(months, size).groupBy(*tile).agg(lanes)
-    at_home = F.array(*CELL) == F.array(*cell_indices(size))
-    members = (
-        join_on(in_cells_around(months, size, reach), tiles, tile)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .withColumn("asks", at_home & (F.col("lane") == F.pmod(F.xxhash64(*LOCATION), "lanes")))
-        .repartition(task_count(daily.sparkSession), *tile, "lane")
+    members, middles = (
+        rows.repartition(task_count(daily.sparkSession), *TASK).groupBy(*TASK)
+        for rows in task_inputs(daily, reach, locations_per_task)
     )
 
-    def answer(rows: pa.Table) -> pa.Table:
-        return _answer_tile(rows, reach)
+    def answer(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        return _answer_tile(rows, counts, reach)
 
-    answers = members.groupBy(*tile, "lane").applyInArrow(
+    answers = members.cogroup(middles).applyInArrow(
         answer,
         "lat string, lon string, month string,"
         " value array<double>, neighbours array<bigint>, median array<double>",
@@ -72,15 +64,84 @@ def neighbour_medians(
     )
 
 
-def _answer_tile(rows: pa.Table, reach: float) -> pa.Table:
-    positions, values = np.column_stack(rows["position"].flatten()), to_matrix(rows["value"])
+def task_inputs(daily: DataFrame, reach: float, limit: int) -> tuple[DataFrame, DataFrame]:
+    """What each ``TASK`` gets: location-months that ask or are unsure, and middle counts."""
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), "value")))
+    slots = F.transform(F.sequence(F.lit(1), F.lit(DAYS)), lambda n: F.try_element_at("days", n))
+    months = daily.groupBy(*LOCATION, "month").agg(by_day.alias("days"))
+    months = on_globe(months).select(*LOCATION, "month", "position", slots.alias("value"))
+    months = checkpoint(months)
+    links, levels = tile_links(months.select(*LOCATION, "position").distinct(), reach, limit)
+    links, count = links.withColumn("lanes", F.ceil(F.col("size") / limit)), links.count()
+
+    cells = F.explode(F.array(*[cell_at(level, reach) for level in range(levels)]))
+    sources, tiles = months.withColumn("source", cells), links.select("tile", "lanes").distinct()
+    asking = join_on(months.withColumn("tile", cells), tiles, ["tile"], right_rows=count)
+    unsure = join_on(sources, links.where("NOT whole"), ["source"], right_rows=count)
+    own_lane = F.pmod(F.xxhash64(*LOCATION), "lanes")
+    all_lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    asking, unsure = (
+        rows.select(*months.columns, "tile", lane.alias("lane"), F.lit(asks).alias("asks"))
+        for rows, lane, asks in ((asking, own_lane, True), (unsure, all_lanes, False))
+    )
+    middles = _middle_counts(sources, links.where("whole"), count).withColumn("lane", all_lanes)
+    # Spark can cogroup two relatives only if their columns are named afresh.
+    return asking.union(unsure), checkpoint(middles.toDF(*middles.columns))
+
+
+def _middle_counts(sources: DataFrame, links: DataFrame, link_rows: int) -> DataFrame:
+    """Per tile and day, the ``count`` of each ``value`` in its whole sources.
+
+    A value too far from the middle to be anyone's median is counted as an infinite one.
+    """
+    wanted = join_on(sources, links.select("source"), ["source"], "left_semi", link_rows)
+    values = wanted.select("source", "month", F.posexplode("value").alias("day", "value")).dropna()
+    bounded = F.least(F.greatest("value", F.lit(-BIN_LIMIT)), F.lit(BIN_LIMIT))
+    values = values.withColumn("bin", F.floor(bounded * BINS_PER_UNIT))
+    source_bin, tile_day = ["source", "month", "day", "bin"], ["tile", "lanes", "month", "day"]
+
+    day = Window.partitionBy(*tile_day)
+    below, above = (
+        F.sum("count").over(day.orderBy(order)) for order in (F.asc("bin"), F.desc("bin"))
+    )
+    spare = (F.sum("count").over(day) - F.col("unsure") - SPARE_RANKS) / 2
+    outside = F.when(below <= spare, -np.inf).when(above <= spare, np.inf)
+    bins = join_on(values.groupBy(source_bin).count(), links, ["source"], right_rows=link_rows)
+    bins = bins.withColumn("value", outside)
+    middle = bins.where(F.isnull("value")).drop("value", "count")
+    exact = join_on(middle, values.groupBy(*source_bin, "value").count(), source_bin)
+    counted = bins.where(F.isnotnull("value")).unionByName(exact).groupBy(*tile_day, "value")
+    return counted.agg(F.sum("count").alias("count"))
+
+
+def _answer_tile(rows: pa.Table, counts: pa.Table, reach: float) -> pa.Table:
     asks = rows["asks"].to_numpy()
-    counts, medians = _medians(positions[asks], values[asks], positions, values, values[:0], reach)
+    if not asks.any():
+        return pa.table({})
+    positions, values = np.column_stack(rows["position"].flatten()), to_matrix(rows["value"])
+    common, dropped = _spelled_out(counts, np.count_nonzero(~asks) + SPARE_RANKS)
+    found, medians = _medians(
+        positions[asks], values[asks], positions[~asks], values[~asks], common, reach
+    )
     answers = rows.select([*LOCATION, "month", "value"]).filter(asks)
-    answers = answers.append_column("neighbours", from_matrix(counts))
+    answers = answers.append_column("neighbours", from_matrix(found + dropped))
     return answers.append_column("median", from_matrix(medians))
 
 
+def _spelled_out(counts: pa.Table, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_middle` would give for the counted values."""
+    days, values, sizes = (counts.sort_by("value")[n].to_numpy() for n in ("day", "value", "count"))
+    common = np.full((min(keep + 1, sizes.sum()), DAYS), np.nan)
+    dropped = np.zeros(DAYS, np.int64)
+    for day in np.unique(days):
+        ends = np.cumsum(sizes[days == day])
+        cut = max(ends[-1] - keep, 0) // 2
+        ranks = np.arange(cut, ends[-1] - cut)
+        common[: len(ranks), day] = values[days == day][np.searchsorted(ends, ranks, "right")]
+        dropped[day] = 2 * cut
+    return common, dropped
+
+
 def _medians(
     here: np.ndarray,
     own: np.ndarray,
@@ -105,7 +166,8 @@ def _medians(
     spread = np.linalg.norm(here - centre, axis=1).max() + 1e-9
     beyond = np.linalg.norm(there - centre, axis=1) - reach
     unsure = np.abs(beyond) <= spread
-    common, dropped = _middle(np.vstack([common, values[beyond < -spread]]), unsure.sum() + 6)
+    common = np.vstack([common, values[beyond < -spread]])
+    common, dropped = _middle(common, unsure.sum() + SPARE_RANKS)
     solve = functools.partial(
         _medians, there=there[unsure], values=values[unsure], common=common, reach=reach
     )

@@ -3,24 +3,14 @@
 Both take ``places``: distinct locations with their ``position``.
 """
 
-import functools
-import itertools
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.geo import AXES, chord_km, great_circle_km, length, straight_km
+from isotach.functions.geo import AXES, great_circle_km, length, straight_km
 from isotach.joins import join_on, shuffle_join, top_rows
+from isotach.operators.chains import link_cells
 from isotach.operators.components import label_groups
-from isotach.operators.grid import (
-    CELL,
-    WORLD_KM,
-    bounding_box,
-    cell_indices,
-    in_cell,
-    in_cells_around,
-)
+from isotach.operators.grid import CELL, WORLD_KM, bounding_box, in_cell, in_cells_around
 from isotach.schema import LOCATION
 from isotach.workspace import checkpoint
 
@@ -28,9 +18,6 @@ from isotach.workspace import checkpoint
 FINEST_LEVEL = 23
 # Distances tie when they round to the same metre, so a search goes that much further.
 TIE_KM = 0.0011
-# Below a micrometre, a distance is rounding noise.
-NOISE_KM = 1e-9
-BOX_SPLIT = 8
 
 
 def nearest_locations(places: DataFrame, count: int = 5) -> DataFrame:
@@ -79,67 +66,11 @@ def nearest_locations(places: DataFrame, count: int = 5) -> DataFrame:
 
 
 def location_clusters(places: DataFrame, link_km: float = 25.0) -> DataFrame:
-    """Group the locations that chain together in steps of at most ``link_km``.
-
-    Cells are so small that all locations in one are linked without being compared. Only the
-    cells are then joined up, so a crowd of any size is a single node of the graph.
-    """
-    reach = chord_km(link_km)
-    size = reach / math.sqrt(3)
-    places = checkpoint(places.withColumn("home", F.concat_ws(":", *cell_indices(size))))
-    clustered = label_groups(places, "home", _linked_cells(places, size, reach), LOCATION)
-    return clustered.select(
+    """Group the locations that chain together in steps of at most ``link_km``."""
+    filed, links = link_cells(places.withColumn("second", F.lit(0)), link_km, link_seconds=1)
+    return label_groups(filed, "home", links, LOCATION).select(
         *LOCATION,
         F.col("least.lat").alias("cluster_lat"),
         F.col("least.lon").alias("cluster_lon"),
         F.col("size").alias("cluster_size"),
     )
-
-
-def _linked_cells(places: DataFrame, size: float, reach: float) -> DataFrame:
-    """The pairs of cells (``a``, ``b``) with two locations at most ``reach`` apart.
-
-    Two boxes of locations are linked if one sample from each is in reach, and cannot be if the
-    boxes themselves are not. Where neither holds they are split and tried again.
-    """
-    corners = checkpoint(_boxes(places, size)).withColumn("position", F.col("box.low"))
-    # Cells meet on a coarser grid, where each has a fixed number of others around it at most.
-    district = 2 * (reach + size)
-    around = in_cells_around(corners, district, reach + size).select(*CELL, F.col("box").alias("a"))
-    inside = in_cell(corners, district).select(*CELL, F.col("box").alias("b"))
-    pairs = shuffle_join(around, inside, CELL).where(F.col("a.home") < F.col("b.home"))
-
-    a, b = F.col("a"), F.col("b")
-    gap = length(
-        [F.greatest(a["low"][i] - b["high"][i], b["low"][i] - a["high"][i], F.lit(0)) for i in AXES]
-    )
-    links = []
-    for depth in itertools.count(1):
-        tried = pairs.where(gap <= reach).select(
-            (straight_km(a["sample"], b["sample"]) <= reach + NOISE_KM).alias("linked"),
-            a["id"].alias("a_box"),
-            b["id"].alias("b_box"),
-            a["home"].alias("a"),
-            b["home"].alias("b"),
-        )
-        tried = checkpoint(tried)
-        links.append(tried.where("linked").select("a", "b").distinct())
-        pairs = shuffle_join(tried, links[-1], ["a", "b"], "left_anti").select("a_box", "b_box")
-        if pairs.isEmpty():
-            return functools.reduce(DataFrame.union, links)
-        finer = _boxes(places, size / BOX_SPLIT**depth)
-        for side in ("a", "b"):
-            pairs = shuffle_join(pairs, finer.toDF(f"{side}_box", side), [f"{side}_box"])
-
-
-def _boxes(places: DataFrame, size: float) -> DataFrame:
-    """The occupied cubes of one size, each as a ``box`` with the id of its ``parent``."""
-    return (
-        places.groupBy(
-            "home",
-            F.array(*cell_indices(size * BOX_SPLIT)).alias("parent"),
-            F.array(*cell_indices(size)).alias("id"),
-        )
-        .agg(F.min("position").alias("sample"), *bounding_box())
-        .select("parent", F.struct("home", "id", "sample", "low", "high").alias("box"))
-    )

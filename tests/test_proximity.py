@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from isotach.operators import proximity
-from isotach.operators.components import connected_components
+from isotach.operators.chains import link_cells
+from isotach.operators.components import connected_components, with_component
 from isotach.operators.grid import with_surroundings
-from isotach.operators.neighbours import neighbour_medians
+from isotach.operators.neighbours import TASK, neighbour_medians, task_inputs
 from isotach.operators.observations import on_globe
 from tests.brute_force import grouped, groups_of
 from tests.support import assert_same_rows
@@ -80,6 +81,29 @@ def test_neighbour_medians(spark, locations_per_task):
     assert_same_rows(neighbour_medians(daily, 100, locations_per_task), expected)
 
 
+def test_no_task_receives_a_whole_town(spark):
+    network = [*crowd(1, 3000, 48, 11, 0.02), *crowd(2, 30, 48, 11, 0.4)]
+    values = np.random.default_rng(9).normal(50, 5, len(network)).tolist()
+    rows = [(*place, datetime.date(2023, 1, 1), v, "2023-01") for place, v in zip(network, values)]
+    schema = "lat string, lon string, day date, value double, month string"
+    members, middles = task_inputs(spark.createDataFrame(rows, schema), 100, limit=200)
+    received = members.select(TASK).union(middles.select(TASK)).groupBy(TASK).count()
+    sizes = [row["count"] for row in received.collect()]
+    assert max(sizes) < 400 and sum(sizes) < 2 * len(network)
+
+
+def test_chains_in_space_and_time_equal_brute_force(spark):
+    network = [*crowd(1, 150, 48, 11, 0.01), *crowd(2, 150, 48.9, 11, 0.01), *NETWORK[370:770:2]]
+    seconds = np.random.default_rng(10).integers(-400_000, 400_000, len(network)) // 600 * 600
+    linked = (distances_km(network) <= 100) & (np.abs(seconds[:, None] - seconds) <= 10_800)
+    expected = {frozenset(group) for group in groups_of(np.argwhere(linked).tolist()).values()}
+    rows = [(n, *place, int(seconds[n])) for n, place in enumerate(network)]
+    points = on_globe(spark.createDataFrame(rows, "id int, lat string, lon string, second long"))
+    filed, links = link_cells(points, 100, 10_800)
+    found = grouped(with_component(filed, "home", links).collect(), lambda row: row.component)
+    assert {frozenset(row.id for row in rows) for rows in found.values()} == expected
+
+
 def test_surroundings_leave_out_the_row_itself_and_whatever_is_far(spark):
     rows = [("0", "179.9", 1, 1.0), ("0", "-179.9", 1, 10.0), ("0.1", "180", 1, None)]
     rows += [("0", "170", 1, 100.0), ("0", "180", 2, 1000.0)]
