@@ -1,13 +1,14 @@
 """Quality control: readings that are numbers, but cannot be believed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import HOUR, from_seconds, to_seconds
 from isotach.functions.numbers import to_number
+from isotach.joins import join_on
 from isotach.operators.neighbours import neighbour_medians
 from isotach.operators.observations import dated_readings, readings, station_readings
-from isotach.operators.timeline import find_runs, with_adjacent
+from isotach.operators.timeline import blocks_between, find_runs, time_blocks, with_adjacent
 from isotach.schema import (
     DEW_POINT,
     HUMIDITY,
@@ -18,6 +19,7 @@ from isotach.schema import (
     WIND_GUST,
     WIND_SPEED,
 )
+from isotach.workspace import checkpoint
 
 RANGE_RULES = {
     "temperature": TEMPERATURE,
@@ -25,6 +27,8 @@ RANGE_RULES = {
     "direction": WIND_DIRECTION,
     "wind": WIND_SPEED,
 }
+SPIKE_JUMP, SPIKE_STEP = 20.0, 3 * HOUR
+STUCK_READINGS, STUCK_SPAN, STUCK_STEP = 4, 18 * HOUR, 6 * HOUR
 
 
 def implausible_readings(observations: DataFrame) -> DataFrame:
@@ -47,13 +51,11 @@ def implausible_readings(observations: DataFrame) -> DataFrame:
 
 
 def temperature_spikes(
-    observations: DataFrame, jump: float = 20.0, max_step: int = 3 * HOUR
+    observations: DataFrame, jump: float = SPIKE_JUMP, max_step: int = SPIKE_STEP
 ) -> DataFrame:
     """Temperatures more than ``jump`` above, or below, both the previous reading and the next."""
     series = with_adjacent(_temperature_series(observations), ["station"], max_step)
-    rise, fall = F.col("value") - F.col("previous.value"), F.col("value") - F.col("following.value")
-    spikes = series.where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))
-    return spikes.select(
+    return series.where(_is_spike(jump)).select(
         "station",
         from_seconds("second").alias("observed_at"),
         F.col("value").alias("temperature"),
@@ -64,14 +66,12 @@ def temperature_spikes(
 
 def stuck_sensor_runs(
     observations: DataFrame,
-    min_readings: int = 4,
-    min_span: int = 18 * HOUR,
-    max_step: int = 6 * HOUR,
+    min_readings: int = STUCK_READINGS,
+    min_span: int = STUCK_SPAN,
+    max_step: int = STUCK_STEP,
 ) -> DataFrame:
     """Long stretches in which a station's thermometer does not move."""
-    long_enough = (F.col("readings") >= min_readings) & (F.col("end") - F.col("start") >= min_span)
-    series = _temperature_series(observations)
-    return find_runs(series, ["station"], F.col("value"), max_step, long_enough).select(
+    return _stuck_runs(_temperature_series(observations), min_readings, min_span, max_step).select(
         "station",
         from_seconds("start").alias("started_at"),
         from_seconds("end").alias("ended_at"),
@@ -80,6 +80,22 @@ def stuck_sensor_runs(
     )
 
 
+def with_faults(series: DataFrame) -> DataFrame:
+    """Give one temperature ``value`` per ``station`` and ``second`` its ``fault``, if it has one.
+
+    That is ``spike`` or ``stuck``, by the usual limits of the two checks above. A reading meets
+    only the stuck runs of its own week.
+    """
+    runs = _stuck_runs(series, STUCK_READINGS, STUCK_SPAN, STUCK_STEP)
+    by_block = blocks_between(runs, "start", "end").groupBy("station", "block")
+    spans = checkpoint(by_block.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    linked = time_blocks(with_adjacent(series, ["station"], SPIKE_STEP))
+    stuck = F.exists("spans", lambda span: F.col("second").between(span["start"], span["end"]))
+    fault = F.when(_is_spike(SPIKE_JUMP), "spike").when(stuck, "stuck").alias("fault")
+    marked = join_on(linked, spans, ["station", "block"], "left", spans.count())
+    return marked.select(*series.columns, fault)
+
+
 def neighbour_check(
     observations: DataFrame, radius_km: float = 100.0, tolerance: float = 15.0
 ) -> DataFrame:
@@ -129,7 +145,8 @@ def monthly_summary_check(observations: DataFrame) -> DataFrame:
     """The monthly means that a station published, against the means of its own hourly readings.
 
     A ``bias`` is the computed mean minus the published one. Where it is large, the readings behind
-    the map do not represent the month. Differing published versions are averaged.
+    the map do not represent the month. Of several published values the last to arrive counts, and
+    within one load the greatest.
     """
     fields = {
         "published_wind": "AWND",
@@ -137,19 +154,35 @@ def monthly_summary_check(observations: DataFrame) -> DataFrame:
         "published_temperature": "MonthlyMeanTemperature",
         "mean_temperature": TEMPERATURE,
     }
+
+    def summary(name: str) -> Column:
+        newest = F.max(F.when(F.isnotnull(name), F.struct("arrived_at", name)))[name]
+        return (newest if name.startswith("published") else F.avg(name)).alias(name)
+
+    numbers = {name: to_number(field) for name, field in fields.items()}
     biases = {
         f"{name}_bias": F.col(f"mean_{name}") - F.col(f"published_{name}")
         for name in ("wind", "temperature")
     }
     return (
-        station_readings(observations, **{name: to_number(field) for name, field in fields.items()})
+        station_readings(observations, arrived_at="arrived_at", **numbers)
         .groupBy("station", "month")
-        .agg(F.count("*").alias("reports"), *[F.avg(name).alias(name) for name in fields])
+        .agg(F.count("*").alias("reports"), *map(summary, fields))
         .dropna(how="all", subset=["published_wind", "published_temperature"])
         .withColumns(biases)
     )
 
 
+def _is_spike(jump: float) -> Column:
+    rise, fall = F.col("value") - F.col("previous.value"), F.col("value") - F.col("following.value")
+    return ((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump))
+
+
+def _stuck_runs(series: DataFrame, min_readings: int, min_span: int, max_step: int) -> DataFrame:
+    long_enough = (F.col("readings") >= min_readings) & (F.col("end") - F.col("start") >= min_span)
+    return find_runs(series, ["station"], F.col("value"), max_step, long_enough)
+
+
 def _temperature_series(observations: DataFrame) -> DataFrame:
     """Per station and second, the greatest temperature reported."""
     return (

@@ -22,6 +22,12 @@ def time_blocks(series: DataFrame) -> DataFrame:
     return series.withColumn("block", _block(F.col("second")))
 
 
+def blocks_between(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """Repeat each row for every ``block`` from its ``start`` second to its ``end``."""
+    blocks = F.sequence(_block(F.col(start)), _block(F.col(end)))
+    return spans.withColumn("block", F.explode(blocks))
+
+
 def even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``block``: ranges of similar size, for rows that may crowd into a single instant."""
     return checkpoint(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))

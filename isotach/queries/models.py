@@ -99,7 +99,7 @@ def anomaly_patterns(spark: SparkSession, tables: str, output: str | None = None
     """Monthly anomaly maps completed from their leading patterns, which are stored with them.
 
     One row per location on the map and month that has anomalies anywhere. ``completed`` is the
-    observed anomaly or, failing that, the ``estimate`` that twelve patterns give for its region.
+    observed anomaly or, failing that, the ``estimate`` that the patterns give for the location.
     """
     patterns = complete_anomaly_maps(load_observations(spark, tables))
     store = Store(spark, output or new_folder(spark, "patterns"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotach.operators import checks, profiling
 from isotach.operators.reports import report_identity
+from isotach.plans import cleaning
 from isotach.plans.upkeep import compact_reports
 from isotach.queries.sql_fragments import OBSERVATIONS, distance_km, number
 from isotach.schema import (
@@ -256,17 +257,71 @@ FROM reported GROUP BY station, day HAVING coalesce(published_max, published_min
 def monthly_summary_check(spark: SparkSession, tables: str) -> DataFrame:
     """The computed monthly means beside those that stations publish, to show their bias.
 
-    One row per station and month with a published mean wind or temperature.
+    One row per station and month with a published mean wind or temperature. A correction replaces
+    the value that was published before.
     """
     return checks.monthly_summary_check(load_observations(spark, tables))
 
 
 MONTHLY_SUMMARY_CHECK_SQL = f"""{OBSERVATIONS}
 SELECT station, month, count(*) AS reports,
-       avg({number("AWND")}) AS published_wind, avg(wind) AS mean_wind,
-       avg({number("MonthlyMeanTemperature")}) AS published_temperature,
+       arg_max(speed, (arrived_at, speed)) AS published_wind, avg(wind) AS mean_wind,
+       arg_max(warmth, (arrived_at, warmth)) AS published_temperature,
        avg(temperature) AS mean_temperature, mean_wind - published_wind AS wind_bias,
        mean_temperature - published_temperature AS temperature_bias
-FROM reported GROUP BY station, month
+FROM (SELECT *, {number("AWND")} AS speed, {number("MonthlyMeanTemperature")} AS warmth
+      FROM reported)
+GROUP BY station, month
 HAVING coalesce(published_wind, published_temperature) IS NOT NULL
 """
+
+
+def publish_clean_temperatures(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """A quality-controlled temperature record, and what cleaning did to each monthly mean.
+
+    One row per station and month. Its readings are counted as ``superseded`` by a correction or a
+    repeat, ``impossible``, ``spikes``, ``stuck`` or ``kept``.
+    """
+    output = output or new_folder(spark, "temperatures")
+    return cleaning.publish_clean_temperatures(load_observations(spark, tables), output)
+
+
+PUBLISH_CLEAN_TEMPERATURES_SQL = f"""{OBSERVATIONS},
+ranked AS (
+    SELECT station, month, epoch(observed_at) AS second, temperature AS value,
+           row_number() OVER (
+               PARTITION BY station, observed_at ORDER BY arrived_at DESC, temperature DESC) AS rank
+    FROM reported WHERE temperature IS NOT NULL
+),
+steps AS (
+    SELECT *, second - lag(second) OVER series AS since, lead(second) OVER series - second AS until,
+           value - lag(value) OVER series AS rise, value - lead(value) OVER series AS fall
+    FROM ranked WHERE rank = 1 AND value BETWEEN -130 AND 135
+    WINDOW series AS (PARTITION BY station ORDER BY second)
+),
+runs AS (
+    SELECT *, sum(if(rise = 0 AND since <= 21600, 0, 1))
+              OVER (PARTITION BY station ORDER BY second) AS run
+    FROM steps
+),
+fates AS (
+    SELECT station, month, value, if(rank > 1, 'superseded', 'impossible') AS fate
+    FROM ranked WHERE rank > 1 OR value NOT BETWEEN -130 AND 135
+    UNION ALL
+    SELECT station, month, value, CASE
+        WHEN since <= 10800 AND until <= 10800
+            AND (least(rise, fall) > 20 OR greatest(rise, fall) < -20) THEN 'spike'
+        WHEN count(*) OVER run >= 4 AND max(second) OVER run - min(second) OVER run >= 64800
+            THEN 'stuck'
+        ELSE 'kept' END
+    FROM runs WINDOW run AS (PARTITION BY station, run)
+)
+SELECT station, month, count(*) FILTER (fate = 'superseded') AS superseded,
+       count(*) FILTER (fate = 'impossible') AS impossible,
+       count(*) FILTER (fate = 'spike') AS spikes, count(*) FILTER (fate = 'stuck') AS stuck,
+       count(*) FILTER (fate = 'kept') AS kept,
+       avg(value) AS raw_mean, avg(value) FILTER (fate = 'kept') AS clean_mean
+FROM fates GROUP BY ALL
+"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.joins import join_on
-from isotach.operators import means, wind
+from isotach.operators import means, storms, wind
 from isotach.operators.sampling import sample_readings
-from isotach.queries.sql_fragments import OBSERVATIONS, number
+from isotach.queries.sql_fragments import OBSERVATIONS, distance_km, number
 from isotach.schema import LOCATION, WIND_DIRECTION
 from isotach.sources.store import publish
 from isotach.sources.tables import load_observations
@@ -177,3 +177,34 @@ def sampled_location_means(
         F.count("*").alias("sampled"), F.avg("value").alias("sample_mean")
     )
     return join_on(totals, estimates, LOCATION)
+
+
+def storm_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Regional storms: winds of 25 mph or more that chain together within 100 km and three hours.
+
+    One row per storm that reached at least two locations, with its duration, reach and peak.
+    """
+    return storms.storm_catalog(load_observations(spark, tables))
+
+
+STORM_CATALOG_SQL = f"""{OBSERVATIONS},
+sightings AS (
+    SELECT *, row_number() OVER (ORDER BY observed_at, lat, lon) AS id
+    FROM (SELECT observed_at, lat, lon, x, y, max(wind) AS speed
+          FROM dated WHERE on_globe AND wind BETWEEN 25 AND 200 GROUP BY ALL)
+),
+links AS (
+    SELECT a.id, b.id AS other FROM sightings a JOIN sightings b
+    ON b.observed_at BETWEEN a.observed_at - INTERVAL 3 HOURS AND a.observed_at + INTERVAL 3 HOURS
+    WHERE {distance_km("a", "b")} <= 100
+),
+reached(id, origin) AS (
+    SELECT id, id FROM links GROUP BY id HAVING min(other) = id
+    UNION SELECT other, origin FROM reached JOIN links USING (id)
+)
+SELECT min(observed_at) AS started_at, arg_min(lat, id) AS first_lat, arg_min(lon, id) AS first_lon,
+       max(observed_at) AS ended_at, count(*) AS sightings,
+       count(DISTINCT (lat, lon)) AS locations, max(speed) AS peak_wind
+FROM sightings JOIN (SELECT id, min(origin) AS storm FROM reached GROUP BY id) USING (id)
+GROUP BY storm HAVING locations > 1
+"""
