@@ -6,7 +6,7 @@ shuffle however many readings it has. Everything after that is bounded by the ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.measures import measure_label
@@ -56,12 +56,45 @@ def series_measures(series: DataFrame) -> list[str]:
     return [name for name in series.schema["series"].dataType.elementType.names if name != "month"]
 
 
+def with_measures(series: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Give the entries of ``series`` exactly these measures; one that they lack is null."""
+    held, nothing = series_measures(series), F.lit(None).cast("double")
+
+    def reshaped(entry: Column) -> Column:
+        means = [(entry[name] if name in held else nothing).alias(name) for name in measures]
+        return F.struct(entry["month"].alias("month"), *means)
+
+    return series.withColumn("series", F.transform("series", reshaped))
+
+
 def series_months(series: DataFrame) -> DataFrame:
     """The inverse of :func:`monthly_series`, with each month's ``pos`` in its series."""
     entries = series.select("*", F.posexplode("series").alias("pos", "entry"))
     return entries.select("*", "entry.*").drop("series", "entry")
 
 
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """One row per location and month of many archives' series, with its ``pos`` in time order.
+
+    ``runs`` counts the archives that hold it. Each measure becomes a struct of its newest non-null
+    ``mean`` with that one's ``archive_name``, and the ``lowest`` and ``highest`` of all.
+    """
+
+    def merged(measure: str) -> Column:
+        offer = F.struct("arrived_at", "archive_name", F.col(measure).alias("mean"))
+        newest = F.max(F.when(F.isnotnull(measure), offer))
+        return F.struct(
+            *[newest[name].alias(name) for name in ("mean", "archive_name")],
+            F.min(measure).alias("lowest"),
+            F.max(measure).alias("highest"),
+        ).alias(measure)
+
+    pos = F.row_number().over(Window.partitionBy(*LOCATION).orderBy("month")) - 1
+    months = series_months(runs).groupBy(*LOCATION, "month")
+    archives = F.count_distinct("archive_name").alias("runs")
+    return months.agg(archives, *map(merged, series_measures(runs))).withColumn("pos", pos)
+
+
 def location_means(
     monthly: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,12 +104,17 @@ def location_means(
 
 def series_means(series: DataFrame) -> DataFrame:
     """:func:`location_means` from series, which are grouped already and so need no shuffle."""
+    return series.withColumns(means_of_series(series)).drop("series")
+
+
+def means_of_series(series: DataFrame) -> dict[str, Column]:
+    """Per measure, the mean over the months of ``series`` that have one."""
     means = {}
     for measure in series_measures(series):
         known = F.array_compact(F.col("series")[measure])
         total = F.aggregate(known, F.lit(0.0), lambda so_far, mean: so_far + mean)
         means[measure] = F.try_divide(total, F.size(known))
-    return series.withColumns(means).drop("series")
+    return means
 
 
 def unpivot_measures(means: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
+from isotach.joins import BROADCAST_ROWS
 from isotach.schema import is_header
 from isotach.sources.tasks import columns_except
+from isotach.workspace import checkpoint
 
 # A valid DATE has only one spelling, so its text identifies the time.
 REPORT_KEY = ["STATION", "DATE", "REPORT_TYPE"]
@@ -35,6 +37,21 @@ def unusable_rows(observations: DataFrame) -> DataFrame:
 def latest_reports(observations: DataFrame, version: Sequence[str]) -> DataFrame:
     """Per report, the whole row that is greatest by ``version``, and the count of ``versions``.
 
+    Nearly every report comes once. The others are found on the key columns alone, and only their
+    rows are sorted and compared.
+    """
+    reports = usable_reports(observations)
+    counts = reports.groupBy(F.xxhash64(*REPORT_KEY).alias("repeated")).count()
+    repeated = checkpoint(counts.where(F.col("count") > 1).drop("count"))
+    repeated = repeated.hint("broadcast" if repeated.count() <= BROADCAST_ROWS else "shuffle_hash")
+    same = F.xxhash64(*REPORT_KEY) == F.col("repeated")
+    single = reports.join(repeated, same, "left_anti").withColumn("versions", F.lit(1).cast("long"))
+    return single.union(greatest_versions(reports.join(repeated, same, "left_semi"), version))
+
+
+def greatest_versions(observations: DataFrame, version: Sequence[str]) -> DataFrame:
+    """:func:`latest_reports` in one pass, for rows among which most reports are repeated.
+
     This is an aggregate, not a window, so each task ships one row per report however many copies
     it holds. The other columns must be text: they travel as one array, which is much cheaper to
     carry through an aggregate than a hundred fields.

@@ -7,10 +7,12 @@ from isotach.functions.numbers import to_number
 from isotach.joins import join_on, newer_than, newest_rows
 from isotach.operators.deliveries import DOWNLOAD_ORDER, STATION_FILE
 from isotach.operators.observations import dated_readings
-from isotach.operators.reports import REPORT_KEY, latest_reports, unusable_rows
+from isotach.operators.reports import REPORT_KEY, greatest_versions, latest_reports, unusable_rows
 from isotach.schema import LOCATION, TEMPERATURE, WIND_SPEED
+from isotach.sources.parts import by_year, stored_beside
 from isotach.sources.station_csv import accepted_files, read_observations
-from isotach.sources.store import Store, publish
+from isotach.sources.store import Store
+from isotach.workspace import checkpoint, side_by_side, spooled
 
 LOCATION_MONTH = [*LOCATION, "month"]
 
@@ -32,70 +34,91 @@ def compact_reports(observations: DataFrame, output: str) -> DataFrame:
 
 def create_report_table(observations: DataFrame, output: str) -> None:
     """Start the table ``reports`` for :func:`merge_downloads`, versioned by time of arrival."""
-    reports = _newest_versions(observations, "arrived_at")
-    nothing = F.lit(None).cast("timestamp_ntz")
-    publish(reports.withColumn("replaced_version_at", nothing), output, "reports")
+    reports = _versioned(latest_reports(observations, ["arrived_at", WIND_SPEED]), "arrived_at")
+    reports = reports.withColumn("replaced_version_at", F.lit(None).cast("timestamp_ntz"))
+    store = Store(observations.sparkSession, output)
+    store.create("reports", reports, by_year(store.spark, "DATE", "STATION"))
+    store.commit()
 
 
 def merge_downloads(files: DataFrame, output: str) -> DataFrame:
     """Upsert the files' records into ``reports`` where they are new or strictly newer.
 
-    Only those rows are written, each with the ``replaced_version_at`` of the row it displaces, and
-    only the stored keys and versions are read to find them. Returns the table with the ``action``
-    that this merge took on each row.
+    Only those rows are written, each with the ``replaced_version_at`` of the row it displaces. The
+    table is divided by year and station, as the files are, and only the keys and versions in the
+    files' parts are read. Returns the rows that were written.
     """
     store = Store(files.sparkSession, output)
     downloaded = read_observations(files.select("fetched_at", "content"))
+    newest = _versioned(greatest_versions(downloaded, ["fetched_at", WIND_SPEED]), "fetched_at")
     version, replaced = F.col("version_at"), F.col("replaced_version_at")
-    known = store.read("reports").select(*REPORT_KEY, version.alias("replaced_version_at"))
-    offered = join_on(_newest_versions(downloaded, "fetched_at"), known, REPORT_KEY, "left")
-    newer = offered.where(replaced.isNull() | (replaced < version))
-    written = store.upsert("reports", newer, REPORT_KEY)
+    with spooled(newest) as offered:
+        known = stored_beside(offered, store, "reports", REPORT_KEY)
+        known = checkpoint(known.select(*REPORT_KEY, version.alias("replaced_version_at")))
+        compared = join_on(offered, known, REPORT_KEY, "left", known.count())
+        newer = compared.where(replaced.isNull() | (replaced < version))
+        written = store.upsert("reports", newer, REPORT_KEY)
     store.commit()
+    return written
+
 
-    action = F.when(replaced.isNull(), "inserted").otherwise("updated")
+def reports_with_actions(written: DataFrame, output: str) -> DataFrame:
+    """The whole table, with the ``action`` that the merge which wrote these rows took on each."""
+    action = F.when(F.isnull("replaced_version_at"), "inserted").otherwise("updated")
     actions = written.select(*REPORT_KEY, action.alias("action"))
-    merged = join_on(store.read("reports"), actions, REPORT_KEY, "left", actions.count())
+    reports = Store(written.sparkSession, output).read("reports")
+    merged = join_on(reports, actions, REPORT_KEY, "left", actions.count())
     return merged.withColumn("action", F.coalesce("action", F.lit("kept")))
 
 
 def apply_downloads(store: Store, files: DataFrame) -> None:
     """Let each station file's newest accepted download replace all that came of older ones.
 
-    The store holds the current download per name and year (``files``), their ``records``, each
-    file's ``sums`` per location and month, and the ``means`` over all files. Only the means that a
-    replaced or replacing file touches are computed again. The caller commits, so all four tables
-    change together. Neither the order of batches nor repeating one matters.
+    The store holds the current download per name and year with its ``months`` (``files``), their
+    ``records``, each file's ``sums`` per location and month, and the ``means`` over all files. Only
+    the years and months that a replaced or replacing file touches are read. The caller commits, so
+    all four tables change together. Neither the order of batches nor repeating one matters.
     """
     offered = accepted_files(files).select(*STATION_FILE, *DOWNLOAD_ORDER)
-    winners = newest_rows(offered, STATION_FILE, DOWNLOAD_ORDER)
+    winners, withdrawn = checkpoint(newest_rows(offered, STATION_FILE, DOWNLOAD_ORDER)), None
     if "files" in store:
-        winners = newer_than(winners, store.read("files"), STATION_FILE, DOWNLOAD_ORDER)
-    winners = store.upsert("files", winners, STATION_FILE)
-    count = winners.count()
-
-    def of_winners(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return join_on(rows, winners, keys, "left_semi", count)
-
-    contents = of_winners(files, ["file_id"]).select(*STATION_FILE, "content")
-    records = store.upsert("records", read_observations(contents), STATION_FILE, remove=winners)
-    replaced = of_winners(store.read("sums"), STATION_FILE) if "sums" in store else None
-    sums = store.upsert("sums", _monthly_sums(records), STATION_FILE, remove=winners)
-
-    touched = sums.select(LOCATION_MONTH)
-    if replaced is not None:
-        touched = touched.union(replaced.select(LOCATION_MONTH)).distinct()
-        sums = join_on(store.read("sums"), touched, LOCATION_MONTH, "left_semi")
+        known = stored_beside(winners, store, "files", STATION_FILE)
+        winners = checkpoint(newer_than(winners, known, STATION_FILE, DOWNLOAD_ORDER))
+        replaced = join_on(known, winners, STATION_FILE, "left_semi")
+        withdrawn = checkpoint(replaced.select(*STATION_FILE, F.explode("months").alias("month")))
+
+    contents = join_on(files, winners.select("file_id"), ["file_id"], "left_semi", winners.count())
+    records = read_observations(contents.select(*STATION_FILE, "content"))
+    yearly = by_year(store.spark, "data_year", "file_name")
+    records = store.upsert("records", records, STATION_FILE, winners, yearly)
+    sums = checkpoint(_monthly_sums(records))
+    months = sums.groupBy(*STATION_FILE).agg(F.collect_set("month").alias("months"))
+    current = join_on(winners, months, STATION_FILE, "left")
+    side_by_side(
+        store.spark,
+        lambda: store.upsert("files", current, STATION_FILE, part=yearly),
+        lambda: _update_means(store, sums, withdrawn),
+    )
+
+
+def _update_means(store: Store, sums: DataFrame, withdrawn: DataFrame | None) -> None:
+    """Put ``sums`` in the place of those of the ``withdrawn`` months of files."""
+    file_month, touched = [*STATION_FILE, "month"], None
+    if withdrawn is not None:
+        replaced = stored_beside(withdrawn, store, "sums", file_month)
+        touched = checkpoint(sums.unionByName(replaced).select(LOCATION_MONTH).distinct())
+    store.upsert("sums", sums, file_month, withdrawn, by_year(store.spark, "month"))
+    if touched is not None:
+        sums = stored_beside(touched, store, "sums", LOCATION_MONTH)
     means = sums.groupBy(*LOCATION_MONTH).agg(
         F.sum("records").alias("records"),
         F.try_divide(F.sum("total"), F.sum("readings")).alias("mean_wind"),
     )
-    store.upsert("means", means, LOCATION_MONTH, remove=touched)
+    store.upsert("means", means, LOCATION_MONTH, touched, by_year(store.spark, "month"))
 
 
-def _newest_versions(rows: DataFrame, time: str) -> DataFrame:
-    latest = latest_reports(rows, [time, WIND_SPEED])
-    return latest.withColumnRenamed(time, "version_at").drop("versions")
+def _versioned(reports: DataFrame, time: str) -> DataFrame:
+    return reports.withColumnRenamed(time, "version_at").drop("versions")
 
 
 def _monthly_sums(records: DataFrame) -> DataFrame:

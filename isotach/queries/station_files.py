@@ -107,7 +107,8 @@ def merge_downloaded_reports(
     """
     output = output or new_folder(spark, "reports")
     upkeep.create_report_table(load_observations(spark, tables), output)
-    return upkeep.merge_downloads(_files(spark, tables), output).select(
+    written = upkeep.merge_downloads(_files(spark, tables), output)
+    return upkeep.reports_with_actions(written, output).select(
         *report_identity(), "action", "version_at", F.col(WIND_SPEED).alias("wind_speed")
     )
 

@@ -31,10 +31,12 @@ def ingest_arrivals(spark: SparkSession, tables: str, output: str | None = None)
     output = output or new_folder(spark, "ingested")
     archives = load_table(spark, tables, "zip_archives")
     arrival = to_seconds("arrived_at")
-    halfway = archives.agg((F.min(arrival) + F.max(arrival)) / 2).first()[0]
+    last = F.max(F.struct("arrived_at", "archive_name"))["archive_name"]
+    halfway, last_name = archives.agg((F.min(arrival) + F.max(arrival)) / 2, last).first()
+    late = (arrival > halfway) | (F.col("archive_name") == last_name)
     # The stream remembers archives by path, so a resumed run must find them in the same folder.
     landing = f"{output}/landing"
-    for wave in (arrival <= halfway, arrival > halfway):
+    for wave in (~late, late):
         write_files(as_zip_files(archives.where(wave)), landing)
         deliveries.ingest_arrivals(spark, landing, output, suffix="").awaitTermination()
     return with_table_names(deliveries.read_ingested(spark, output)).select(

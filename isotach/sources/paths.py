@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside one, in order."""
+    filesystem, location = _locate(spark, path)
+    found = filesystem.listStatus(location)
+    return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Make sure that a folder is there."""
     filesystem, location = _locate(spark, path)

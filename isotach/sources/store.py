@@ -8,16 +8,20 @@ replaces results without deleting anything::
     output/series/v00000001-3f9c01ab/part-*.parquet     superseded
     output/series/v00000002-77d04e52/part-*.parquet     current
 
+A table that grows can be partitioned by an SQL expression, its ``part``. A job then reads only the
+parts that it names, and only the parts that were written to are ever compacted.
+
 One job at a time may write to a folder.
 """
 
 import functools
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +29,8 @@ from isotach.joins import join_on
 from isotach.sources import paths
 from isotach.workspace import side_by_side, writer_for
 
-# Upserts are stored as sets of changes and applied on reading. This many are merged into one, or
-# into the table if they have reached a share of its rows that makes rewriting it worth while.
+# Upserts are stored as sets of changes and applied on reading. After this many writes the parts
+# that they touched are rewritten, or, if under a share of those rows changed, just the sets merged.
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.1
 
@@ -39,6 +43,15 @@ class _Entry:
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     changed_rows: int = 0
+    part: str | None = None
+    writes: int = 0
+
+    def only(self, parts: Callable[[str], bool]) -> "_Entry":
+        folders, changes = (
+            [folder for folder in listed if parts(_part_of(folder))]
+            for listed in (self.folders, self.changes)
+        )
+        return replace(self, folders=folders, changes=changes)
 
 
 class Store:
@@ -69,22 +82,22 @@ class Store:
         entry = self._entries[name]
         return [f"{self.root}/{folder}" for folder in entry.folders + entry.changes]
 
-    def read(self, name: str, keys: Column | None = None) -> DataFrame:
-        """The current rows of a table, scanned with the schema declared when it was written.
-
-        ``keys`` is a condition on the upsert key, which reaches the scans of the changes too.
-        """
+    def read(self, name: str, parts: Callable[[str], bool] = lambda part: True) -> DataFrame:
+        """The current rows of a table, or of the parts whose names pass a test."""
         if name not in self:
             raise KeyError(f"no finished table {name!r} in {self.root}")
-        entry = self._entries[name]
-        wanted = F.lit(True) if keys is None else keys
-        rows = self._rows(entry).where(wanted)
+        entry = self._entries[name].only(parts)
+        rows = self._rows(entry)
         if not entry.changes:
             return rows
-        changes = self._changes(entry).where(wanted)
+        changes = self._changes(entry)
         added = changes.where(~F.col("_removed")).drop("_removed")
         return _current(rows.withColumn("_set", F.lit(0)).unionByName(added), changes, entry)
 
+    def part(self, name: str) -> str:
+        """The SQL expression that names the part of a row of this table."""
+        return self._entries[name].part or "''"
+
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
     ) -> DataFrame:
@@ -93,39 +106,50 @@ class Store:
         self._entries[name] = _Entry([folder], rows.schema.jsonValue(), format)
         return self.read(name)
 
+    def create(self, name: str, rows: DataFrame, part: str | None) -> DataFrame:
+        """:meth:`replace` a table by one in parts. A key that is upserted must decide its part."""
+        folders = self._write_parts(name, rows, part)
+        self._entries[name] = _Entry(folders, rows.schema.jsonValue(), part=part)
+        return self.read(name)
+
     def replace_all(self, **tables: DataFrame) -> None:
         """:meth:`replace` several tables, writing them at the same time."""
         writes = [functools.partial(self.replace, name, rows) for name, rows in tables.items()]
         side_by_side(self.spark, *writes)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that only ever grows."""
-        entry = self._entries.setdefault(name, _Entry([], rows.schema.jsonValue()))
-        self._check_columns(name, rows)
-        entry.folders.append(self._write(name, rows))
+    def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Add rows to a table that only grows; return them as stored. A new one gets ``part``."""
+        if name not in self:
+            return self.create(name, rows, part)
+        entry = self._entry_for_writing(name, rows)
+        folders = self._write_parts(name, rows, entry.part)
+        entry.folders += folders
+        return self._scan(folders, rows.schema, "parquet")
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove: DataFrame | None = None,
+        part: str | None = None,
     ) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their keys; return them as stored.
 
         Keys found in ``remove`` but not in ``rows`` vanish. Only the changes are written.
         """
         if name not in self:
-            return self.replace(name, rows)
-        self._check_columns(name, rows)
-        if len(self._entries[name].changes) >= MAX_CHANGE_SETS:
-            self._consolidate(name)
-        entry = self._entries[name]
+            return self.create(name, rows, part)
+        entry = self._entry_for_writing(name, rows)
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             gone = remove.select(*key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_set", F.lit(len(entry.changes) + 1))
-        folder = self._write(name, changes)
+        folders = self._write_parts(name, changes, entry.part)
         entry.key = list(key)
-        entry.changes.append(folder)
-        written = self._scan([folder], changes.schema, "parquet")
+        entry.changes += folders
+        written = self._scan(folders, changes.schema, "parquet")
         entry.changed_rows += written.count()
         return written.where(~F.col("_removed")).drop("_removed", "_set")
 
@@ -141,14 +165,28 @@ class Store:
         paths.create_file(self.spark, self._commit_path(self._version + 1), state.encode())
         self._version += 1
 
-    def _consolidate(self, name: str) -> None:
+    def _entry_for_writing(self, name: str, rows: DataFrame) -> _Entry:
         entry = self._entries[name]
-        if entry.changed_rows >= REWRITE_SHARE * self._rows(entry).count():
-            self.replace(name, self.read(name))
-        else:
+        stored = StructType.fromJson(entry.schema)
+        if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
+            raise ValueError(f"table {name!r} has the columns {stored.toDDL()}, not {rows.dtypes}")
+        if entry.writes >= MAX_CHANGE_SETS:
+            self._consolidate(name, entry)
+        entry.writes += 1
+        return entry
+
+    def _consolidate(self, name: str, entry: _Entry) -> None:
+        pieces = Counter(map(_part_of, entry.folders))
+        parts = {part for part in pieces if pieces[part] > 1} | set(map(_part_of, entry.changes))
+        touched = entry.only(parts.__contains__)
+        if entry.changes and entry.changed_rows < REWRITE_SHARE * self._rows(touched).count():
             changes = self._changes(entry)
             merged = _current(changes, changes, entry).withColumn("_set", F.lit(1))
-            entry.changes = [self._write(name, merged)]
+            entry.changes, entry.writes = self._write_parts(name, merged, entry.part), 1
+        else:
+            rewritten = self._write_parts(name, self.read(name, parts.__contains__), entry.part)
+            entry.folders = entry.only(lambda part: part not in parts).folders + rewritten
+            entry.changes, entry.changed_rows, entry.writes = [], 0, 0
 
     def _rows(self, entry: _Entry) -> DataFrame:
         return self._scan(entry.folders, StructType.fromJson(entry.schema), entry.format)
@@ -170,11 +208,6 @@ class Store:
                 step //= 2
         return found
 
-    def _check_columns(self, name: str, rows: DataFrame) -> None:
-        stored = StructType.fromJson(self._entries[name].schema).names
-        if sorted(stored) != sorted(rows.columns):
-            raise ValueError(f"table {name!r} has the columns {stored}, not {rows.columns}")
-
     def _unused(self, name: str) -> str:
         return f"{name}/v{self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
@@ -186,6 +219,14 @@ class Store:
         writer.partitionBy(list(partition_by)).save(f"{self.root}/{folder}")
         return folder
 
+    def _write_parts(self, name: str, rows: DataFrame, part: str | None) -> list[str]:
+        if not part:
+            return [self._write(name, rows)]
+        gathered = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
+        folder = self._write(name, gathered, ["part"])
+        leaves = paths.subfolders(self.spark, f"{self.root}/{folder}")
+        return [f"{folder}/{leaf}" for leaf in leaves]
+
     def _scan(self, folders: list[str], schema: StructType, format: str) -> DataFrame:
         reader = self.spark.read.format(format).schema(schema)
         rows = reader.load([f"{self.root}/{folder}" for folder in folders])
@@ -200,6 +241,10 @@ def publish(rows: DataFrame, output: str, name: str, partition_by: Sequence[str]
     return stored
 
 
+def _part_of(folder: str) -> str:
+    return folder.partition("/part=")[2]
+
+
 def _current(rows: DataFrame, changes: DataFrame, entry: _Entry) -> DataFrame:
     """Drop every row whose key a later ``_set`` of changes mentions."""
     newest = changes.groupBy(entry.key).agg(F.max("_set").alias("_newest"))

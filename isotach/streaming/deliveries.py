@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotach.functions.numbers import to_number
-from isotach.joins import newer_than, newest_rows
+from isotach.joins import join_on, newer_than, newest_rows
 from isotach.operators.heatmaps import heatmap_points
-from isotach.operators.means import location_means, unpivot_measures
+from isotach.operators.means import means_of_series, monthly_series, unpivot_measures
 from isotach.operators.observations import dated_readings
-from isotach.plans.upkeep import apply_downloads
+from isotach.plans.upkeep import LOCATION_MONTH, apply_downloads
 from isotach.schema import COORDINATES, FIELDS, LOCATION, WIND_SPEED, text_schema
 from isotach.sources.archives import parse_archives
-from isotach.sources.files import watch_folder
+from isotach.sources.files import visible_files, watch_folder
+from isotach.sources.parts import by_year, stored_beside
 from isotach.sources.station_csv import flag_undated, problems, records, with_status
 from isotach.sources.store import Store
-from isotach.streaming.runner import commit_batches, triggered
-from isotach.workspace import side_by_side, spooled
+from isotach.streaming.runner import check_progress, commit_batches, triggered
+from isotach.workspace import checkpoint, side_by_side, spooled
 
 MEMBER_MONTH = ["member", "month"]
 ARRIVAL_ORDER = ["arrived_at", "archive_name"]
@@ -30,23 +31,52 @@ def ingest_arrivals(
     Archives are remembered by name and must be moved into the folder whole. A bad archive or
     member becomes a quarantined row and stops nothing. :func:`read_ingested` reads the result.
     """
+    check_progress(Store(spark, output))
     archives = watch_folder(spark, landing, suffix).withColumnRenamed("path", "archive_name")
     writer = with_status(parse_archives(archives)).writeStream.partitionBy("status")
-    return triggered(writer, output, every).start(f"{output}/observations", format="parquet")
+    query = triggered(writer, output, every).start(f"{output}/observations", format="parquet")
+    quarantine_empty_archives(spark, landing, output, suffix)
+    return query
+
+
+def quarantine_empty_archives(
+    spark: SparkSession, landing: str, output: str, suffix: str = ".zip"
+) -> None:
+    """Quarantine each file of zero bytes in ``landing`` once; a file stream passes over those.
+
+    :func:`ingest_arrivals` does this as it starts. Repeat it while such a job keeps running.
+    """
+    store = Store(spark, output)
+    notes = dict(store.notes)
+    check_progress(store)
+    empty = visible_files(spark, landing, suffix).where(F.col("size") == 0)
+    empty = empty.select(F.col("path").alias("archive_name"))
+    if "empty_archives" in store:
+        empty = empty.subtract(store.read("empty_archives"))
+    if found := not empty.isEmpty():
+        store.append("empty_archives", empty)
+    if found or store.notes != notes:
+        store.commit()
 
 
 def read_ingested(spark: SparkSession, output: str, status: str = "accepted") -> DataFrame:
     """The ingested records with their origin, or with ``status="quarantined"`` the problems."""
     schema = text_schema(["archive_name", "member", "problem", *FIELDS, "status"])
     rows = spark.read.schema(schema).parquet(f"{output}/observations")
-    return rows.where(F.col("status") == status).drop("status")
+    rows = rows.where(F.col("status") == status).drop("status")
+    if status == "quarantined" and "empty_archives" in (store := Store(spark, output)):
+        problem = F.lit("unreadable_archive: the file is empty")
+        empty = store.read("empty_archives").withColumn("problem", problem)
+        return rows.unionByName(empty, allowMissingColumns=True)
+    return rows
 
 
 def keep_heatmap(archives: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Start keeping one wind ``heatmap`` over all archives, each with its ``arrived_at``.
 
     Station files are delivered again as they grow. For each member name and month only the newest
-    archive's ``sums`` are kept, so nothing counts twice and no old archive is ever reopened.
+    archive's ``sums`` are kept, so nothing counts twice and no old archive is ever reopened. A
+    batch reads the sums of its own years, and renews the ``series`` of its own locations.
     """
     return commit_batches(archives, output, _update_heatmap, every)
 
@@ -60,22 +90,43 @@ def keep_current_downloads(
 
 def _update_heatmap(store: Store, archives: DataFrame) -> None:
     with spooled(parse_archives(archives, ["DATE", *COORDINATES, WIND_SPEED])) as parsed:
-        offered = newest_rows(_member_sums(records(parsed)), MEMBER_MONTH, ARRIVAL_ORDER)
-        if "sums" in store:
-            offered = newer_than(offered, store.read("sums"), MEMBER_MONTH, ARRIVAL_ORDER)
-        side_by_side(
+        newest = newest_rows(_member_sums(records(parsed)), MEMBER_MONTH, ARRIVAL_ORDER)
+        faulty = problems(flag_undated(parsed))
+        offered, _ = side_by_side(
             store.spark,
-            lambda: store.upsert("sums", offered, MEMBER_MONTH),
-            lambda: store.append("quarantine", problems(flag_undated(parsed))),
+            lambda: checkpoint(newest),
+            lambda: store.append("quarantine", faulty, by_year(store.spark, "arrived_at")),
         )
-    monthly = (
-        store.read("sums")
-        .select("month", F.inline("sums"))
-        .groupBy(*LOCATION, "month")
-        .agg(F.try_divide(F.sum("total"), F.sum("readings")).alias(WIND_SPEED))
-    )
-    values = unpivot_measures(location_means(monthly, [WIND_SPEED]), [WIND_SPEED])
-    store.replace("heatmap", heatmap_points(values))
+    _update_series(store, *_update_sums(store, offered))
+    values = store.read("series").select(*LOCATION, WIND_SPEED)
+    store.replace("heatmap", heatmap_points(unpivot_measures(values, [WIND_SPEED])))
+
+
+def _update_sums(store: Store, offered: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Gives the current sums of the location-months that changed, and those unless all did."""
+    if "sums" not in store:
+        store.create("sums", offered, by_year(store.spark, "month"))
+        return _by_location(offered), None
+    known = checkpoint(stored_beside(offered, store, "sums", MEMBER_MONTH))
+    store.upsert("sums", newer_than(offered, known, MEMBER_MONTH, ARRIVAL_ORDER), MEMBER_MONTH)
+    touched = checkpoint(_by_location(offered.unionByName(known)).select(LOCATION_MONTH).distinct())
+    sums = _by_location(stored_beside(touched.select("month").distinct(), store, "sums", ["month"]))
+    return join_on(sums, touched, LOCATION_MONTH, "left_semi", touched.count()), touched
+
+
+def _update_series(store: Store, sums: DataFrame, touched: DataFrame | None) -> None:
+    mean = F.try_divide(F.sum("total"), F.sum("readings")).alias(WIND_SPEED)
+    monthly = sums.groupBy(*LOCATION_MONTH).agg(mean)
+    if touched is not None:
+        stored = stored_beside(touched, store, "series", LOCATION)
+        months = stored.select(*LOCATION, F.inline("series"))
+        monthly = monthly.unionByName(join_on(months, touched, LOCATION_MONTH, "left_anti"))
+    series = monthly_series(monthly, [WIND_SPEED])
+    store.upsert("series", series.withColumns(means_of_series(series)), LOCATION, remove=touched)
+
+
+def _by_location(sums: DataFrame) -> DataFrame:
+    return sums.select("month", F.inline("sums"))
 
 
 def _member_sums(observations: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotach.functions.clock import HOUR, from_seconds, slot, to_seconds
 from isotach.functions.numbers import to_number
-from isotach.joins import join_on, shuffle_join
+from isotach.joins import join_on
 from isotach.operators.climate import monthly_weather
 from isotach.operators.observations import dated_readings, station_readings
 from isotach.operators.wind import STRONG_WIND
 from isotach.schema import LOCATION, WIND_SPEED
+from isotach.sources.parts import by_month, by_year, stored_beside
 from isotach.sources.store import Store
-from isotach.streaming.runner import commit_batches, stored_beside
+from isotach.streaming.runner import commit_batches
 from isotach.workspace import checkpoint
 
 WINDOW_SLIDE = 3 * HOUR
@@ -24,7 +25,8 @@ def keep_monthly_means(stream: DataFrame, output: str, every: str | None = None)
     """``monthly_means``: each location's mean wind and temperature per month."""
 
     def upsert(store: Store, changed: DataFrame) -> None:
-        store.upsert("monthly_means", changed, [*LOCATION, "month"])
+        part = by_year(store.spark, "month")
+        store.upsert("monthly_means", changed, [*LOCATION, "month"], part=part)
 
     return commit_batches(monthly_weather(stream), output, upsert, every)
 
@@ -70,9 +72,15 @@ def _append_new_reports(store: Store, batch: DataFrame) -> None:
     reports = batch.groupBy(*REPORT).agg(F.max("wind_speed").alias("wind_speed"))
     if "reports" in store:
         reports = checkpoint(reports)
-        known = stored_beside(reports, store, "reports", ["station"]).select(REPORT)
+        known = _same_days(reports, store, "reports", ["station"]).select(REPORT)
         reports = join_on(reports, known, REPORT, "left_anti")
-    store.append("reports", reports.sortWithinPartitions("day"))
+    store.append("reports", reports, by_month(store.spark, "day", "station"))
+
+
+def _same_days(batch: DataFrame, store: Store, name: str, place: list[str]) -> DataFrame:
+    """The stored rows of the batch's places and days, which are far fewer than its rows."""
+    days = checkpoint(batch.select("day", *place).distinct())
+    return stored_beside(days, store, name, days.columns)
 
 
 def _merge_windows(store: Store, batch: DataFrame) -> None:
@@ -80,7 +88,7 @@ def _merge_windows(store: Store, batch: DataFrame) -> None:
     windows = _wind_windows(batch)
     if "windows" in store:
         windows = checkpoint(windows)
-        stored = stored_beside(windows, store, "windows", LOCATION).select(windows.columns)
+        stored = _same_days(windows, store, "windows", LOCATION).select(windows.columns)
         windows = (
             windows.withColumn("fresh", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)
@@ -93,7 +101,8 @@ def _merge_windows(store: Store, batch: DataFrame) -> None:
         "mean_wind": F.col("total") / F.col("readings"),
         "alert": (F.col("readings") >= 2) & (F.col("least_wind") >= STRONG_WIND),
     }
-    store.upsert("windows", windows.withColumns(derived).sortWithinPartitions("day"), key)
+    part = by_month(store.spark, "day", *LOCATION)
+    store.upsert("windows", windows.withColumns(derived), key, part=part)
 
 
 def _wind_windows(batch: DataFrame) -> DataFrame:
@@ -137,8 +146,10 @@ def _merge_sessions(store: Store, batch: DataFrame) -> None:
     )
     if "sessions" in store:
         pieces = checkpoint(pieces)
-        stations = pieces.select("station").distinct()
-        stored = shuffle_join(store.read("sessions"), stations, ["station"])
+        # Sessions are filed by their end, and one that ended before this cannot be continued.
+        horizon = from_seconds(to_seconds(F.min("started_at")) - SESSION_GAP).alias("ended_at")
+        stations = checkpoint(pieces.groupBy("station").agg(horizon))
+        stored = stored_beside(stations, store, "sessions", ["station"], onwards=True)
         pieces = pieces.unionByName(stored.withColumn("fresh", F.lit(False)))
 
     in_order = Window.partitionBy("station").orderBy("started_at", "fresh")
@@ -156,4 +167,5 @@ def _merge_sessions(store: Store, batch: DataFrame) -> None:
         F.sum("reports").alias("reports"),
     )
     absorbed = changed.where(~F.col("fresh"))
-    store.upsert("sessions", sessions.drop("session"), ["station", "started_at"], remove=absorbed)
+    part = by_month(store.spark, "ended_at", "station")
+    store.upsert("sessions", sessions.drop("session"), ["station", "ended_at"], absorbed, part)

@@ -1,22 +1,39 @@
 """Running a stream into an output folder exactly once, and replaying a stored table as one."""
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from isotach.joins import join_on
+from isotach.sources import paths
 from isotach.sources.files import ANY_FILE_AGE
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table, table_path
-from isotach.workspace import checkpoint, task_count, writer_for
+from isotach.workspace import task_count, writer_for
 
 MAX_FILES_PER_BATCH = 10_000
 
 
+class ProgressReset(RuntimeError):
+    """An output folder's tables were written under other progress than it holds now."""
+
+
+def check_progress(store: Store) -> None:
+    """Note the id of the folder's stream for the next commit, and refuse any but the one noted.
+
+    With new progress, batches would be numbered from 0 again and passed over as already stored.
+    """
+    path = f"{store.root}/_progress/metadata"
+    started = paths.exists(store.spark, path)
+    current = json.loads(paths.read_text(store.spark, path))["id"] if started else None
+    if store.notes.get("stream") not in (None, current):
+        raise ProgressReset(f"restore {store.root}/_progress, or start in a new output folder")
+    store.notes["stream"] = current
+
+
 def triggered(writer: DataStreamWriter, output: str, every: str | None) -> DataStreamWriter:
     """Run a batch ``every`` so often, such as ``"5 minutes"``, or else drain the input and stop.
 
@@ -40,6 +57,7 @@ def commit_batches(
 
     def run(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
+        check_progress(store)
         if number <= store.notes.get("batch", -1):
             # Spark saves a batch's state only once all its rows have been read.
             batch.write.format("noop").mode("append").save()
@@ -48,23 +66,11 @@ def commit_batches(
         store.notes["batch"] = number
         store.commit()
 
+    check_progress(Store(stream.sparkSession, output))
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return triggered(writer, output, every).start()
 
 
-def stored_beside(batch: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
-    """The rows of a stored table that share their ``day`` and ``keys`` with a row of the batch.
-
-    Parquet skips the days outside the batch's range. One station's late rows widen that range, but
-    the other stations' rows in it are dropped where they are read.
-    """
-    touched = checkpoint(batch.select("day", *keys).distinct())
-    ends = [end("day").cast("string") for end in (F.min, F.max)]
-    first, last, count = touched.agg(*ends, F.count("*")).first()
-    in_range = store.read(name, F.col("day").between(first, last))
-    return join_on(in_range, touched, touched.columns, "left_semi", count)
-
-
 def watch_table(
     spark: SparkSession,
     folder: str,

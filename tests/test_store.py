@@ -65,15 +65,31 @@ def test_upserts_replace_and_remove_whole_keys(spark, rows, output, monkeypatch,
         assert_same_rows(written, changes)
         assert_same_rows(Store(spark, output).read("t"), expected)
         assert len(store.folders("t")) <= 3
-    assert_same_rows(store.read("t", F.col("key") == "b"), [("b", 2)])
     assert ("/v00000001-" not in store.folders("t")[0]) == rewritten
 
 
 def test_changes_must_have_the_columns_of_the_table(spark, rows, output):
     store = Store(spark, output)
     store.replace("a", rows(("x", 1)))
-    with pytest.raises(ValueError, match="has the columns"):
-        store.upsert("a", rows(("x", 1)).drop("value"), ["key"])
+    for other in (rows(("x", 1)).drop("value"), rows(("x", 1)).withColumn("value", F.lit("1"))):
+        with pytest.raises(ValueError, match="has the columns"):
+            store.upsert("a", other, ["key"])
+
+
+@pytest.mark.parametrize("appending", [True, False])
+def test_only_written_parts_are_compacted(spark, rows, output, monkeypatch, appending):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    store = Store(spark, output)
+    store.create("t", rows(("old", 0), ("new", 0)), part="left(key, 3)")
+    [untouched] = [folder for folder in store.folders("t") if folder.endswith("=old")]
+    for value in range(1, 6):
+        change = rows(("new", value))
+        written = store.append("t", change) if appending else store.upsert("t", change, ["key"])
+        assert_same_rows(written, change)
+        assert untouched in store.folders("t") and len(store.folders("t")) <= 4
+    expected = [("new", value) for value in range(0 if appending else 5, 6)]
+    assert_same_rows(store.read("t", lambda part: part == "new"), expected)
+    assert_same_rows(store.read("t"), [("old", 0), *expected])
 
 
 def test_the_last_of_many_commits_is_found(spark, output):
@@ -93,7 +109,8 @@ def test_the_second_of_two_writers_fails(spark, output):
 
 def test_intermediate_results_go_to_the_configured_folder(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert all(str(shared) in file for file in workspace.spool(rows(("x", 1))).inputFiles())
+    with workspace.spooled(rows(("x", 1))) as kept:
+        assert all(str(shared) in file for file in kept.inputFiles())
     before = set(shared.glob("*/rdd-*"))
     kept = workspace.checkpoint(rows(("x", 1)))
     assert set(shared.glob("*/rdd-*")) - before

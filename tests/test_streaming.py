@@ -16,7 +16,7 @@ from isotach.sources.store import Store
 from isotach.sources.tables import SCHEMAS
 from isotach.streaming import deliveries
 from isotach.streaming import observations as live
-from isotach.streaming.runner import commit_batches, replay_table, watch_table
+from isotach.streaming.runner import ProgressReset, commit_batches, replay_table, watch_table
 from tests import brute_force as slow
 from tests.support import (
     assert_same_rows,
@@ -150,6 +150,38 @@ def test_archives_are_ingested_once(spark, tmp_path, output):
     )
 
 
+def test_an_empty_archive_is_quarantined_once_across_restarts(spark, tmp_path, output):
+    (tmp_path / "landing").mkdir()
+    for name in ("first.zip", "second.zip", "second.zip"):
+        (tmp_path / "landing" / name).touch()
+        deliveries.ingest_arrivals(spark, str(tmp_path / "landing"), output).awaitTermination()
+    quarantined = deliveries.read_ingested(spark, output, "quarantined")
+    assert_same_rows(quarantined.select("archive_name"), [("first.zip",), ("second.zip",)])
+
+
+def test_archives_that_arrived_together_still_come_in_two_batches(spark, tmp_path, output):
+    rows = [(name, at("2024-01-01"), zip_of([("A.csv", station_csv(report()))])) for name in "ab"]
+    archives = spark.createDataFrame(rows, SCHEMAS["zip_archives"])
+    archives.write.parquet(str(tmp_path / "zip_archives.parquet"))
+    assert streams.ingest_arrivals(spark, str(tmp_path), output).count() == 2
+    assert Path(output, "_progress/commits/1").exists()
+
+
+def test_reset_progress_fails_instead_of_skipping_rows(spark, tmp_path):
+    loads = str(tmp_path / "loads")
+    observations(spark, [report(wind=5)]).write.parquet(loads)
+    stream = watch_table(spark, loads, SCHEMAS["observations"])
+    jobs = {
+        "sessions": lambda to: live.keep_sessions(stream, to),
+        "ingested": lambda to: deliveries.ingest_arrivals(spark, loads, to),
+    }
+    for name, start in jobs.items():
+        start(str(tmp_path / name)).awaitTermination()
+        (tmp_path / name / "_progress").rename(tmp_path / f"progress-of-{name}")
+        with pytest.raises(ProgressReset):
+            start(str(tmp_path / name))
+
+
 def test_an_archive_that_lands_with_an_old_time_stamp_is_ingested(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -222,5 +254,6 @@ def test_merging_takes_whole_rows_and_is_idempotent(spark, output, monkeypatch):
 
     rows = [("same", "stored", "old"), ("older", "fetched", None), ("new", "fetched", None)]
     for actions in (["kept", "updated", "inserted"], ["kept"] * 3):
-        merged = upkeep.merge_downloads(files, output).select("STATION", "NAME", "REM", "action")
+        merged = upkeep.reports_with_actions(upkeep.merge_downloads(files, output), output)
+        merged = merged.select("STATION", "NAME", "REM", "action")
         assert_same_rows(merged, [(*row, action) for row, action in zip(rows, actions)])
