@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
 from isotach.functions.names import NOAA_BASE_URL
-from isotach.plans import acquisition, analysis, loading
+from isotach.plans import acquisition, analysis, cleaning, file_store, loading
 from isotach.plans.backfill import backfill_year
 from isotach.queries import catalog
 from isotach.session import build_session
 from isotach.sources.downloads import HttpSource, RecordedSource, Source
-from isotach.sources.series import FORMATS
+from isotach.sources.series import FORMATS, series_schema
 from isotach.sources.store import Store, publish
 from isotach.sources.tables import SCHEMAS, load_table
 from isotach.streaming import deliveries, observations
@@ -49,6 +49,7 @@ OPTIONS = {
     "tables": {"required": True, "help": "the folder of input tables"},
 }
 SOURCE_OPTIONS = "years base-url recorded concurrency timeout"
+EMPTY_FILE_CHECK_SECONDS = 300
 
 
 def acquire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,6 +63,11 @@ def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
     acquisition.mirror_listed_files(*_listings(spark, args), args.output)
 
 
+def sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Download the listed station files that the output folder lacks, keeping the usable ones."""
+    file_store.sync_station_files(*_listings(spark, args), args.output)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download, archive and analyse whole years."""
     pages, source = _listings(spark, args)
@@ -79,7 +85,9 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of newly landed archives to a table."""
-    deliveries.ingest_arrivals(spark, args.input, args.output, args.every).awaitTermination()
+    running = deliveries.ingest_arrivals(spark, args.input, args.output, args.every)
+    while not running.awaitTermination(EMPTY_FILE_CHECK_SECONDS):
+        deliveries.quarantine_empty_archives(spark, args.input, args.output)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +116,11 @@ def analyse_archives(spark: SparkSession, args: argparse.Namespace) -> None:
         analysis.draw_maps(heatmaps, args.output, by=["archive_name"])
 
 
+def map_archives(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Draw a map of each archive in a folder."""
+    analysis.map_archives(spark, args.input, args.output, args.fields)
+
+
 def readings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the raw readings of a folder of CSV files by location."""
     analysis.collect_location_readings(spark, args.input, args.output, args.fields)
@@ -120,13 +133,24 @@ def series(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def merge_series(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a plain folder of many runs' series into one history per location."""
+    schema = f"{analysis.RUN_COLUMNS}, {series_schema(resolve_measures(args.fields))}"
+    analysis.merge_series_shards(spark, args.input, args.output, schema, args.format)
+
+
 def heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build heatmaps from the series in another job's output folder."""
-    points = analysis.heatmap_from_series(spark, args.input, args.output)
+    """Build heatmaps from the series in another job's output, or in a plain folder of shards."""
+    points = analysis.heatmap_from_series(spark, args.input, args.output, args.fields, args.format)
     if args.draw:
         analysis.draw_maps(points, args.output)
 
 
+def clean_temperatures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the quality-controlled temperatures of a Parquet table of observations."""
+    cleaning.publish_clean_temperatures(spark.read.parquet(args.input), args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on the input tables and store its rows as the table 'result'."""
     run = catalog()[args.name]
@@ -138,15 +162,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 COMMANDS = {
     acquire: f"{SOURCE_OPTIONS} output draws seed",
     mirror: f"{SOURCE_OPTIONS} output",
+    sync: f"{SOURCE_OPTIONS} output",
     backfill: f"{SOURCE_OPTIONS} output fields draw",
     extract: "input output",
     ingest: "input output every",
     watch: "keep input output every",
     analyse: "input output fields draw",
     analyse_archives: "input output fields draw",
+    map_archives: "input output fields",
     readings: "input output fields",
     series: "input output fields format strict",
-    heatmap: "input output draw",
+    merge_series: "input output fields format",
+    heatmap: "input output fields format draw",
+    clean_temperatures: "input output",
     query: "name tables output",
 }
 

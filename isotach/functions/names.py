@@ -7,6 +7,8 @@ from isotach.functions import as_column
 
 # Where NOAA publishes Local Climatological Data: one folder per year.
 NOAA_BASE_URL = "https://www.ncei.noaa.gov/data/local-climatological-data/access/"
+# At the top level, and ending in lower-case .csv.
+STATION_NAME = r"\A[^/\\]*\.csv(?![\s\S])"
 # A leading slash, a backslash or a .. segment.
 UNSAFE_NAME = r"\A/|\\|(?<![^/])\.\.(?![^/])"
 
@@ -23,8 +25,8 @@ def is_unsafe_name(name: Column | str) -> Column:
 
 
 def is_station_name(name: Column | str) -> Column:
-    """Whether an archive member is named like a station file: top level, lower-case .csv."""
-    return as_column(name).rlike(r"\A[^/\\]*\.csv\z")
+    """Whether an archive member is named like a station file."""
+    return as_column(name).rlike(STATION_NAME)
 
 
 def escape_name(text: Column | str) -> Column:

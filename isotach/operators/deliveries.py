@@ -7,11 +7,10 @@ from isotach.functions.names import is_station_name
 from isotach.joins import join_files, join_on, newest_rows, shuffle_join
 from isotach.operators.timeline import even_blocks, link_rows
 from isotach.schema import HOURLY_MEASURES
-from isotach.sources.archives import station_members, unpack_archives
-from isotach.sources.files import fingerprints
+from isotach.sources.archives import describe_members
 from isotach.sources.listings import listed_names, name_entries
-from isotach.sources.station_csv import accepted_files, header_verdict, read_observations, records
-from isotach.workspace import checkpoint, spool
+from isotach.sources.station_csv import accepted_files, header_verdict, read_observations
+from isotach.workspace import checkpoint, spooled
 
 STATION_FILE = ["file_name", "data_year"]
 DOWNLOAD_ORDER = ["fetched_at", "file_id"]
@@ -55,8 +54,8 @@ def listing_changes(pages: DataFrame) -> DataFrame:
 
     Pages without entries are passed over, so a failed fetch removes nothing.
     """
-    listed = spool(listed_names(pages.select("url", *PAGE_ORDER, "html")))
-    blocked = even_blocks(listed, ["url", *PAGE_ORDER])
+    with spooled(listed_names(pages.select("url", *PAGE_ORDER, "html"))) as listed:
+        blocked = even_blocks(listed, ["url", *PAGE_ORDER])
     linked = link_rows(blocked, ["url"], PAGE_ORDER, F.struct("page_id", "names"))
     before = F.coalesce("previous.names", F.array())
     changes = F.create_map(
@@ -75,19 +74,18 @@ def listing_changes(pages: DataFrame) -> DataFrame:
 
 def redelivered_members(archives: DataFrame) -> DataFrame:
     """Station files that several archives hold byte for byte. Only digests are shuffled."""
-    members = records(station_members(unpack_archives(archives)))
-    # Different contents can be made to share an MD5, so identity rests on SHA-256.
-    described = fingerprints(members.withColumn("digest", F.sha2("content", 256)))
+    members = describe_members(archives).where(is_station_name("member") & ~F.col("superseded"))
     delivery = F.struct("arrived_at", "archive_name")
+    # Different contents can be made to share an MD5, so identity rests on SHA-256.
     return (
-        described.groupBy(F.col("member").alias("name"), "md5", "size", "digest")
+        members.groupBy(F.col("member").alias("name"), "md5", "size", "sha256")
         .agg(
             F.count("*").alias("deliveries"),
             F.min(delivery)["archive_name"].alias("first_archive"),
             F.max(delivery)["archive_name"].alias("last_archive"),
         )
         .where(F.col("deliveries") > 1)
-        .drop("digest")
+        .drop("sha256")
     )
 
 
@@ -97,8 +95,8 @@ def file_revisions(files: DataFrame) -> DataFrame:
     A report is a DATE and REPORT_TYPE, and its value the set of its hourly measures' texts. Records
     are shuffled once, by comparison, so a file downloaded very often is spread over many tasks.
     """
-    versions = spool(accepted_files(files).select(*STATION_FILE, *DOWNLOAD_ORDER))
-    blocked = even_blocks(versions, [*STATION_FILE, *DOWNLOAD_ORDER])
+    with spooled(accepted_files(files).select(*STATION_FILE, *DOWNLOAD_ORDER)) as versions:
+        blocked = even_blocks(versions, [*STATION_FILE, *DOWNLOAD_ORDER])
     linked = link_rows(blocked, STATION_FILE, DOWNLOAD_ORDER, F.col("file_id"))
     linked = checkpoint(linked.select("file_id", "previous", "following"))
 

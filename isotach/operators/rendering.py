@@ -1,66 +1,95 @@
-"""Point maps as images, many at a time."""
+"""Point maps as images, many at a time, each fitted to the area that its locations cover."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.arrays import to_matrix
 from isotach.functions.geo import is_on_globe
 from isotach.functions.measures import heatmap_title
 from isotach.functions.names import escape_name
-from isotach.operators.canvas import MAP_HEIGHT, MAP_WIDTH, draw_map
+from isotach.joins import join_on
+from isotach.operators.canvas import CENTRE_X, CENTRE_Y, MAP_HEIGHT, MAP_WIDTH, draw_map
 from isotach.operators.observations import with_point
-from isotach.workspace import task_count
+from isotach.workspace import checkpoint, task_count
 
+EXTENT = ["west", "east", "south", "north"]
+# Degrees per pixel on a map of a single point.
+POINT_SCALE = 0.01
 
-def render_maps(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One PNG (``path``, ``content``) per ``measure`` and ``by``, from a ``value`` per location.
+
+def place_markers(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each map's ``EXTENT`` and ``scale``, and each location's ``pixel_x`` and ``pixel_y``.
+
+    There is a map per ``measure`` and ``by``. A degree is as wide as it is high, and the extent
+    fills the map's width or its height. Locations off the globe get no pixel.
+    """
+    keys = ["measure", *by]
+    points = checkpoint(with_point(values))
+    x, y = (F.when(is_on_globe(), F.col(axis)) for axis in "xy")
+    edges = [F.min(x), F.max(x), F.min(y), F.max(y)]
+    extents = points.groupBy(*keys).agg(*[edge.alias(name) for edge, name in zip(edges, EXTENT)])
+    west, east, south, north = map(F.col, EXTENT)
+    fitting = F.greatest((east - west) / MAP_WIDTH, (north - south) / MAP_HEIGHT)
+    scale = F.when(fitting > 0, fitting).otherwise(POINT_SCALE)
+    extents = checkpoint(extents.withColumn("scale", scale))
+
+    def offset(place: Column, low: Column, high: Column) -> Column:
+        return F.round((place - low - (high - low) / 2) / F.col("scale")).cast("int")
+
+    return join_on(points, extents, keys, right_rows=extents.count()).withColumns(
+        {"pixel_x": CENTRE_X + offset(x, west, east), "pixel_y": CENTRE_Y - offset(y, south, north)}
+    )
+
+
+def render_maps(markers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One PNG (``path``, ``content``) per map of :func:`place_markers`.
 
     Spark first averages the locations that share a pixel, so the task that paints a map gets at
     most one row per pixel, whatever the size of the network. Each map has its own colour scale,
-    ``vmin`` to ``vmax``; ``points`` counts the locations on it. Those off the globe are not drawn.
+    ``vmin`` to ``vmax``; ``points`` counts the locations on it.
     """
     keys = ["measure", *by]
-    shown = is_on_globe()
+    shown = F.col("pixel_x").isNotNull()
     value = F.when(shown, F.col("value"))
-    pixels = (
-        with_point(values)
-        .groupBy(
-            *keys,
-            F.when(shown, F.floor((F.col("x") + 180) * (MAP_WIDTH / 360))).alias("column"),
-            F.when(shown, F.floor((90 - F.col("y")) * (MAP_HEIGHT / 180))).alias("row"),
-        )
-        .agg(
-            F.count_if(shown).alias("points"),
-            F.avg(value).alias("value"),
-            F.min(value).alias("vmin"),
-            F.max(value).alias("vmax"),
-        )
+    pixels = markers.groupBy(*keys, *EXTENT, "scale", "pixel_x", "pixel_y").agg(
+        F.count_if(shown).alias("points"),
+        F.avg(value).alias("value"),
+        F.min(value).alias("vmin"),
+        F.max(value).alias("vmax"),
     )
-    marker = F.when(F.col("points") > 0, F.array("column", "row", "value"))
     maps = (
-        pixels.repartition(task_count(values.sparkSession), *keys)
-        .groupBy(*keys)
+        pixels.repartition(task_count(markers.sparkSession), *keys)
+        .groupBy(*keys, *EXTENT, "scale")
         .agg(
             F.sum("points").alias("points"),
             F.min("vmin").alias("vmin"),
             F.max("vmax").alias("vmax"),
-            F.collect_list(marker).alias("markers"),
+            F.collect_list(F.when(shown, F.array("pixel_x", "pixel_y", "value"))).alias("markers"),
         )
     )
     title = F.concat_ws(" ", heatmap_title("measure"), *by)
     path = F.concat(F.concat_ws("/", *map(escape_name, keys)), F.lit(".png"))
-    content = F.arrow_udf(_paint, "binary")(title, "markers", "vmin", "vmax")
-    return maps.withColumns({"title": title, "path": path, "content": content}).drop("markers")
+    frame = F.expr("array(vmin, vmax, (west + east) / 2, (south + north) / 2, scale)")
+    content = F.arrow_udf(_paint, "binary")(title, "markers", frame)
+    painted = maps.withColumns({"title": title, "path": path, "content": content})
+    return painted.drop("markers", "scale")
+
+
+def image_size() -> dict[str, Column]:
+    """The ``width`` and ``height`` that the header of a PNG ``content`` states."""
+    return {
+        name: F.conv(F.hex(F.substring("content", start, 4)), 16, 10).cast("int")
+        for name, start in (("width", 17), ("height", 21))
+    }
 
 
-def _paint(titles: pa.Array, markers: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-    images = []
-    scales = zip(lows.to_numpy(zero_copy_only=False), highs.to_numpy(zero_copy_only=False))
-    for title, drawn, (low, high) in zip(titles.to_pylist(), markers, scales):
-        columns, rows, values = to_matrix(drawn.values).T if len(drawn) else np.empty((3, 0))
-        images.append(draw_map(title, columns.astype(int), rows.astype(int), values, low, high))
+def _paint(titles: pa.Array, markers: pa.Array, frames: pa.Array) -> pa.Array:
+    images = [
+        draw_map(title, to_matrix(drawn.values) if len(drawn) else np.empty((0, 3)), *frame)
+        for title, drawn, frame in zip(titles.to_pylist(), markers, to_matrix(frames))
+    ]
     return pa.array(images, pa.binary())

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.names import NOAA_BASE_URL, source_url
-from isotach.joins import join_files, newest_rows, salted, shuffle_join
+from isotach.joins import join_files, join_on, newest_rows, salted, shuffle_join
 from isotach.operators.sampling import draw_from_pages
-from isotach.sources.archives import unpack_archives, zip_bundles
-from isotach.sources.downloads import OK, Source, fetch_urls
+from isotach.sources.archives import describe_members, zip_bundles
+from isotach.sources.downloads import Source, fetch_urls
 from isotach.sources.files import fingerprints, load_files, write_files
 from isotach.sources.listings import listed_names, listing_entries
 from isotach.sources.mirror import Mirror, mirrored_files, with_digest
 from isotach.sources.store import Store, publish
-from isotach.workspace import checkpoint, spool, spooled
+from isotach.sources.web import OK
+from isotach.workspace import checkpoint, spooled
 
 PAGES_PER_COPY = 64
 
@@ -37,7 +38,7 @@ def fetch_listings(
         now.alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
-    return spool(pages)
+    return checkpoint(pages)
 
 
 def acquire_station_archives(
@@ -88,7 +89,7 @@ def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFr
 def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write archives as files, and describe each ``member`` as read back from them."""
     written = write_files(archives.withColumn("path", F.col("archive_name")), folder)
-    return fingerprints(unpack_archives(load_files(written.drop("refusal"), folder).drop("path")))
+    return describe_members(load_files(written.drop("refusal"), folder).drop("path"))
 
 
 def failures(downloads: DataFrame) -> DataFrame:
@@ -99,11 +100,14 @@ def failures(downloads: DataFrame) -> DataFrame:
 def _members(drawn: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each page's distinct files with their content, as one bundle.
 
-    A file that very many pages drew is first copied a few times, so that no task serves them all.
+    A file that very many pages drew is first copied a few times where it is read, so that no task
+    serves them all.
     """
     wanted = drawn.select("page_id", F.col("name").alias("member"), "file_url").distinct()
-    wanted = salted(wanted, ["file_url"], ["page_id"], PAGES_PER_COPY)
-    copies = join_files(wanted.select("file_url", "part").distinct(), downloads, ["file_url"])
+    wanted = checkpoint(salted(wanted, ["file_url"], ["page_id"], PAGES_PER_COPY))
+    popular = wanted.where(F.col("part") > 0).groupBy("file_url").agg(F.max("part").alias("last"))
+    copies = join_on(downloads, popular, ["file_url"], "left", wanted.count() // PAGES_PER_COPY)
+    copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0), F.nvl("last", F.lit(0)))))
     return join_files(wanted, copies, ["file_url", "part"]).select(
         "page_id", F.format_string("page-%d", "page_id").alias("bundle"), "member", "content"
     )

@@ -9,22 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
-from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
+from isotach.functions.geo import is_on_globe
+from isotach.functions.measures import DEFAULT_PATTERNS, measure_label, resolve_measures
+from isotach.joins import join_on
 from isotach.operators import means
 from isotach.operators.heatmaps import SCALE_COLUMNS, heatmap_points
 from isotach.operators.nesting import cluster_by_location
-from isotach.operators.observations import select_measures
-from isotach.operators.rendering import render_maps
-from isotach.schema import COORDINATES, LOCATION
+from isotach.operators.observations import select_measures, with_point
+from isotach.operators.rendering import image_size, place_markers, render_maps
+from isotach.schema import COORDINATES, HOURLY_MEASURES, LOCATION
 from isotach.sources.archives import parse_archives, read_archives
-from isotach.sources.files import write_files
-from isotach.sources.series import read_series, write_series
+from isotach.sources.files import load_files, visible_files, write_files
+from isotach.sources.series import read_series, series_schema, write_series
 from isotach.sources.station_csv import flag_undated, parse_station_folder, problems, records
 from isotach.sources.store import Store, publish
-from isotach.workspace import cached, side_by_side, spooled
+from isotach.workspace import cached, checkpoint, side_by_side, spooled
 
 KEPT_FIELDS = ["STATION", "DATE", *COORDINATES]
 POINT_COLUMNS = [*LOCATION, "x", "y", *SCALE_COLUMNS]
+RUN_COLUMNS = "archive_name string, arrived_at timestamp_ntz"
+RUN_SERIES = f"{RUN_COLUMNS}, {series_schema()}"
 
 
 class RejectedInput(ValueError):
@@ -69,26 +73,32 @@ def analyse_archives(
 
     ``output`` receives ``readings``, ``quarantine``, ``series`` and ``heatmap``, all by
     ``archive_name``. An archive analysed again has its rows replaced, and archives that have left
-    the landing folder keep theirs. Returns the heatmaps of this run.
+    the landing folder keep theirs. The field list may change between runs: the tables have room for
+    every hourly measure, and a series names the ``measures`` that were analysed. Returns the
+    heatmaps of this run.
     """
     measures = resolve_measures(patterns)
+    unselected = dict.fromkeys(set(HOURLY_MEASURES) - set(measures), F.lit(None).cast("string"))
     by = ["archive_name"]
-    archives = read_archives(spark, landing, suffix)
     store = Store(spark, output)
+    names = checkpoint(visible_files(spark, landing, suffix).select(F.col("path").alias(*by)))
 
     def put(name: str, rows: DataFrame) -> DataFrame:
-        return store.upsert(name, rows, by, remove=archives)
+        return store.upsert(name, rows, by, remove=names)
 
-    with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as parsed:
-        accepted = records(parsed)
+    archives = read_archives(spark, landing, suffix)
+    with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as narrow:
+        parsed = narrow.withColumns(unselected)
+        parsed = parsed.select(*by, "member", "problem", *KEPT_FIELDS, *HOURLY_MEASURES)
+        series = build_series(records(narrow), measures, by).withColumn("measures", F.lit(measures))
         series, *_ = side_by_side(
             spark,
-            lambda: put("series", build_series(accepted, measures, by)),
+            lambda: put("series", means.with_measures(series, HOURLY_MEASURES)),
             # An archive's rows lie together already, so grouping them takes no shuffle.
-            lambda: put("readings", accepted.sortWithinPartitions(*by, *COORDINATES)),
+            lambda: put("readings", records(parsed).sortWithinPartitions(*by, *COORDINATES)),
             lambda: put("quarantine", problems(flag_undated(parsed))),
         )
-    heatmap = put("heatmap", build_heatmap(series, by))
+    heatmap = put("heatmap", build_heatmap(means.with_measures(series, measures), by))
     store.commit()
     return heatmap
 
@@ -139,18 +149,82 @@ def store_monthly_series(
     return series
 
 
-def heatmap_from_series(spark: SparkSession, series_folder: str, output: str) -> DataFrame:
-    """Store and return the ``heatmap`` of the series that an earlier job stored, by measure."""
-    points = build_heatmap(read_series(spark, series_folder))
-    return publish(points, output, "heatmap", partition_by=["measure"])
+def heatmap_from_series(
+    spark: SparkSession,
+    series_folder: str,
+    output: str,
+    patterns: Iterable[str] = DEFAULT_PATTERNS,
+    format: str = "json",
+) -> DataFrame:
+    """Store and return the ``heatmap`` of stored series, by measure.
+
+    ``patterns`` and ``format`` describe a plain folder of shards; an output folder knows its own.
+    """
+    series = read_series(spark, series_folder, series_schema(resolve_measures(patterns)), format)
+    return publish(build_heatmap(series), output, "heatmap", partition_by=["measure"])
+
+
+def merge_series_shards(
+    spark: SparkSession, folder: str, output: str, schema: str = RUN_SERIES, format: str = "json"
+) -> DataFrame:
+    """Merge the series that many runs left in a plain folder into one history per location.
+
+    Each names its ``archive_name`` and ``arrived_at``. ``output`` receives the ``series`` of the
+    newest means, and ``months``, which is returned: what :func:`~means.merge_runs` tells of each.
+    """
+    runs = read_series(spark, folder, schema, format)
+    store = Store(spark, output)
+    months = store.replace("months", means.merge_runs(runs))
+    measures = means.series_measures(runs)
+    newest = months.withColumns({measure: F.col(measure)["mean"] for measure in measures})
+    write_series(store, means.monthly_series(newest, measures), format)
+    store.commit()
+    return months
 
 
 def draw_maps(values: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
     """Write one PNG per measure and ``by`` under ``output/images``; returns the index ``maps``."""
-    images = render_maps(values, by).withColumn("size", F.length("content").cast("long"))
+    markers = place_markers(values.select("measure", *by, *LOCATION, "value"), by)
+    images = render_maps(markers, by).withColumn("size", F.length("content").cast("long"))
     return publish(write_files(images, f"{output}/images").drop("refusal"), output, "maps")
 
 
+def map_archives(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    patterns: Iterable[str] = DEFAULT_PATTERNS,
+    suffix: str = ".zip",
+) -> DataFrame:
+    """Draw one PNG per archive in ``landing`` and selected measure that has something to show.
+
+    Every run publishes a folder ``images`` of its own, so none of an earlier run is among them.
+    ``output`` also receives ``quarantine``, the ``undrawn`` locations with their ``problem``, and
+    ``markers``, which is returned: each drawn location with its pixel and its image's ``path``.
+    """
+    measures, by = resolve_measures(patterns), ["archive_name"]
+    store = Store(spark, output)
+    archives = read_archives(spark, landing, suffix)
+    with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as parsed:
+        monthly = means.monthly_means(records(parsed), measures, by)
+        values = means.unpivot_measures(means.location_means(monthly, measures, by), measures)
+        values, _ = side_by_side(
+            spark,
+            lambda: checkpoint(with_point(values)),
+            lambda: store.replace("quarantine", problems(flag_undated(parsed))),
+        )
+    problem = F.when(~is_on_globe().eqNullSafe(True), "off_globe")
+    judged = values.withColumn("problem", problem.when(F.isnull("value"), "no_value"))
+    markers = place_markers(records(judged), by)
+    folder, image = store.new_folder("images"), ["measure", *by]
+    written = write_files(render_maps(markers, by), folder).select(*image, "path")
+    sizes = load_files(written, folder).withColumns(image_size()).drop("content")
+    drawn = join_on(markers, sizes, image, right_rows=written.count())
+    store.replace_all(markers=drawn, undrawn=problems(judged))
+    store.commit()
+    return store.read("markers")
+
+
 def build_series(
     observations: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -159,6 +233,9 @@ def build_series(
 
 
 def build_heatmap(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From series to the points of one map per measure."""
+    """From series to the points of one map per measure, or per one that ``measures`` names."""
     values = means.unpivot_measures(means.series_means(series), means.series_measures(series))
+    if "measures" in series.columns:
+        labels = F.transform("measures", measure_label)
+        values = values.where(F.array_contains(labels, F.col("measure")))
     return heatmap_points(values, by).select(*by, "measure", "title", *POINT_COLUMNS)

@@ -13,7 +13,7 @@ from isotach.plans.analysis import KEPT_FIELDS, build_heatmap, build_series
 from isotach.sources import archives
 from isotach.sources.downloads import Source, fetch_urls
 from isotach.sources.files import write_files
-from isotach.sources.station_csv import flag_undated, parse_station_files, problems, records
+from isotach.sources.station_csv import flag_undated, problems, records
 from isotach.sources.store import Store
 from isotach.workspace import side_by_side, spooled
 
@@ -65,8 +65,8 @@ def _archive(store: Store, year: int, max_bytes: int) -> None:
 
 def _analyse(store: Store, measures: list[str]) -> None:
     [folder] = store.folders("archives")
-    members = archives.unpack_archives(archives.read_archives(store.spark, folder))
-    with spooled(parse_station_files(members.drop("superseded"), KEPT_FIELDS + measures)) as parsed:
+    packed = archives.read_archives(store.spark, folder)
+    with spooled(archives.parse_archives(packed, KEPT_FIELDS + measures, names="")) as parsed:
         store.replace_all(
             series=build_series(records(parsed), measures),
             quarantine=problems(flag_undated(parsed)),

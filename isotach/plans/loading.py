@@ -3,61 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotach.functions.names import is_unsafe_name
 from isotach.operators.deliveries import newest_downloads
 from isotach.plans.acquisition import write_archives
+from isotach.sources import paths
 from isotach.sources.archives import (
     MAX_ARCHIVE_BYTES,
+    extract_members,
     pack_archives,
     read_archives,
-    unpack_archives,
 )
-from isotach.sources.files import fingerprints, list_files, load_files, write_files
-from isotach.sources.station_csv import parse_station_files, with_status
+from isotach.sources.files import fingerprint_files, list_files
+from isotach.sources.station_csv import parse_station_files, problems, with_status
 from isotach.sources.store import Store, publish
 
 
 def pack_downloads(files: DataFrame, output: str, max_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
-    """Bundle each day's downloads of each data year into ZIP files under ``output/archives``.
+    """Bundle each day's downloads of each data year into ZIP files.
 
-    Of a name downloaded twice that day, the newer is packed. Returns the table ``members``, which
-    describes each as it was read back.
+    Of a name downloaded twice that day, the newer is packed. Every run publishes a folder
+    ``archives`` of its own, so no archive of an earlier run lies among them. Returns the table
+    ``members``, which describes each member as it was read back.
     """
     group = ["data_year", "fetch_day"]
     dated = files.withColumn("fetch_day", F.col("fetched_at").cast("date"))
     newest = newest_downloads(dated, [*group, "file_name"]).withColumnRenamed("file_name", "member")
-    members = write_archives(pack_archives(newest, group, max_bytes), f"{output}/archives")
+    store = Store(files.sparkSession, output)
+    members = write_archives(pack_archives(newest, group, max_bytes), store.new_folder("archives"))
     members = members.select(*group, F.col("member").alias("name"), "archive_name", "size", "md5")
-    return publish(members, output, "members")
+    store.replace("members", members)
+    store.commit()
+    return store.read("members")
 
 
 def extract_archives(
     spark: SparkSession, landing: str, output: str, suffix: str = ".zip"
 ) -> DataFrame:
-    """Extract each archive in ``landing`` into ``output/files/<archive name>``, keeping paths.
+    """Extract each archive in ``landing`` into a subfolder of its name, keeping paths.
 
-    An unreadable archive leaves no files, and a name that would escape its folder is refused; both
-    go to the table ``quarantine``. Returns the table ``extracted``: the files found afterwards.
+    Every run publishes a folder ``files`` of its own, so a replaced archive leaves nothing old in
+    it. An unreadable archive gives no files, and a name that would escape its folder is refused;
+    both go to the table ``quarantine``. Returns ``extracted``: the files found afterwards.
     """
-    folder = f"{output}/files"
-    member = F.col("member")
-    problem = F.coalesce("problem", F.when(is_unsafe_name(member), "unsafe_name"))
-    files = (
-        unpack_archives(read_archives(spark, landing, suffix))
-        .where(F.col("problem").isNotNull() | ~(F.col("superseded") | member.endswith("/")))
-        .withColumn("problem", problem)
-        .withColumn("content", F.when(F.col("problem").isNull(), F.col("content")))
-        .withColumn("path", F.concat_ws("/", "archive_name", member))
-    )
-    refused = write_files(files, folder, strict=False).select(
-        "archive_name", member, F.coalesce("problem", "refusal").alias("problem")
-    )
+    store = Store(spark, output)
+    folder = store.new_folder("files")
+    paths.create_folder(spark, folder)
+    refused = problems(extract_members(read_archives(spark, landing, suffix), folder))
+    store.replace("quarantine", refused.select("archive_name", "member", "problem"))
     path = F.split("path", "/", 2)
-    found = fingerprints(load_files(list_files(spark, folder), folder)).select(
+    found = fingerprint_files(list_files(spark, folder), folder).select(
         path[0].alias("archive_name"), F.get(path, 1).alias("name"), "size", "md5"
     )
-    store = Store(spark, output)
-    store.replace_all(extracted=found, quarantine=refused.dropna(subset="problem"))
+    store.replace("extracted", found)
     store.commit()
     return store.read("extracted")
 

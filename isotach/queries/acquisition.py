@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotach.functions import names
 from isotach.operators import deliveries, sampling
-from isotach.plans import acquisition
+from isotach.plans import acquisition, file_store
 from isotach.plans.analysis import POINT_COLUMNS
 from isotach.plans.backfill import backfill_year
 from isotach.sources import downloads, listings
@@ -73,7 +73,8 @@ def sample_files(spark: SparkSession, tables: str) -> DataFrame:
 def fetch_urls(spark: SparkSession, tables: str) -> DataFrame:
     """A dry run of downloading every listed file: attempts, outcome and digest, nothing kept.
 
-    One row per distinct URL. A request that does not end in status 200 is tried once more.
+    One row per distinct URL. A request that does not end in status 200 is tried once more, and a
+    failure has its cause as ``error``.
     """
     entries = listings.listing_entries(_pages(spark, tables))
     return fingerprints(downloads.fetch_urls(entries, _recorded(spark, tables)))
@@ -99,7 +100,20 @@ def mirror_listed_files(spark: SparkSession, tables: str, output: str | None = N
     file has a ``size`` and an ``md5``.
     """
     output = output or new_folder(spark, "mirror")
-    return acquisition.mirror_listed_files(_pages(spark, tables), _recorded(spark, tables), output)
+    log = acquisition.mirror_listed_files(_pages(spark, tables), _recorded(spark, tables), output)
+    return log.drop("error", "message")
+
+
+def sync_station_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The store of station files brought up to date, by downloading only what it lacks.
+
+    One row per folder and station file that its latest listing names. ``outcome`` is ``held``,
+    ``added`` or ``failed``. A failure has its cause as ``error``; the others have the ``md5`` and
+    the number of ``records`` of the stored file.
+    """
+    output = output or new_folder(spark, "files")
+    file_store.start_file_store(load_table(spark, tables, "station_files"), output)
+    return file_store.sync_station_files(_pages(spark, tables), _recorded(spark, tables), output)
 
 
 def year_listing_to_heatmap(

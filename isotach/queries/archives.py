@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.operators import deliveries
+from isotach.operators.rendering import EXTENT
 from isotach.plans import analysis, loading
 from isotach.queries.staging import as_zip_files, staged, with_table_names
+from isotach.schema import LOCATION
 from isotach.sources import archives
-from isotach.sources.files import fingerprints
 from isotach.sources.tables import load_for_parsing, load_table
 from isotach.workspace import new_folder
 
@@ -26,8 +27,8 @@ def unpack_archives(spark: SparkSession, tables: str) -> DataFrame:
 
     One row per directory entry. ``superseded`` tells that a later entry has the same name.
     """
-    entries = fingerprints(archives.unpack_archives(_archives(spark, tables).drop("arrived_at")))
-    return entries.dropna(subset="member").drop("problem")
+    entries = archives.describe_members(_archives(spark, tables).drop("arrived_at"))
+    return entries.dropna(subset="member").drop("problem", "sha256")
 
 
 def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,5 +72,18 @@ def analyse_archives(spark: SparkSession, tables: str, output: str | None = None
     return with_table_names(heatmaps.drop("measure"))
 
 
+def render_archive_maps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """A PNG wind map of each archive, fitted to the area that its stations cover.
+
+    One row per archive and marker, with the map's extent in degrees, the size of the image as it
+    was read back, and the marker's centre in pixels from the top left.
+    """
+    output = output or new_folder(spark, "maps")
+    with staged(as_zip_files(load_table(spark, tables, "zip_archives"))) as landing:
+        markers = with_table_names(analysis.map_archives(spark, landing, output, suffix=""))
+    pixels = ["width", "height", "pixel_x", "pixel_y"]
+    return markers.select("archive_name", *LOCATION, "value", *EXTENT, *pixels)
+
+
 def _archives(spark: SparkSession, tables: str) -> DataFrame:
     return load_for_parsing(spark, tables, "zip_archives")

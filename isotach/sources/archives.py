@@ -1,27 +1,35 @@
-"""ZIP archives as rows of ``archive_name`` and ``content``: packing, unpacking and checking."""
+"""ZIP archives as rows of ``archive_name`` and ``content``: packing, unpacking and checking.
 
+An archive is readable if its directory and every member can be read with the right checksum.
+Members are streamed, so they may unpack to any size.
+"""
+
+import hashlib
 import io
 import itertools
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotach.functions.names import escape_name, is_station_name, is_unsafe_name
+from isotach.functions.names import STATION_NAME, escape_name, is_station_name, is_unsafe_name
 from isotach.joins import salted
 from isotach.schema import FIELDS
-from isotach.sources.files import read_folder
+from isotach.sources.files import RefusedName, SharedFolder, read_folder
 from isotach.sources.station_csv import header_verdict, parse_station_files
 from isotach.sources.tasks import Rows, columns_except, map_files
 
 MAX_ARCHIVE_BYTES = 128 << 20
 FILES_PER_BUNDLE = 256
-# Spark holds a binary value in one array, so a larger member cannot become a row.
-MAX_MEMBER_BYTES = (2 << 30) - (16 << 20)
+CHUNK_BYTES = 16 << 20
+# This much of what checking an archive unpacks is kept, so that it need not be unpacked again.
+HELD_BYTES = 64 << 20
 # What the standard library raises for a damaged, encrypted or exotic archive.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -80,32 +88,74 @@ def zip_bundles(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
     return map_files(ordered, pack, kept, "archive_name string, content binary")
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per directory entry, with the archive's other columns.
+def unpack_archives(archives: DataFrame, names: str = "") -> DataFrame:
+    """The content of the directory entries whose names match, with the archive's other columns.
 
-    ``member`` and ``content`` are the entry's; ``superseded`` tells that a later entry has the same
-    name. An archive without entries gives one row with a null member. So does one whose directory
-    or any member cannot be read with the right checksum, with the reason in ``problem``.
+    A ``member`` comes as one or more rows, numbered by ``chunk``, whose ``content`` put together is
+    its own. ``superseded`` tells that a later entry has the same name. An archive without such
+    entries gives one row with a null member. So does an unreadable one, with its ``problem``.
     """
 
-    def unpack(rows: Rows) -> Rows:
-        for row in rows:
-            for entry in _unzip(row.pop("content")):
-                yield {**row, **entry}
+    def read(_: dict, member: BinaryIO) -> Rows:
+        yield {"chunk": 0, "content": member.read(CHUNK_BYTES)}
+        for chunk, content in enumerate(_chunks(member), 1):
+            yield {"chunk": chunk, "content": content}
+
+    return _map_members(archives, read, "chunk int, content binary", names)
+
+
+def describe_members(archives: DataFrame) -> DataFrame:
+    """Like :func:`unpack_archives`, but one row per entry with its ``size`` and two digests."""
+
+    def describe(_: dict, member: BinaryIO) -> Rows:
+        md5, sha256, size = hashlib.md5(usedforsecurity=False), hashlib.sha256(), 0
+        for chunk in _chunks(member):
+            md5.update(chunk)
+            sha256.update(chunk)
+            size += len(chunk)
+        yield {"size": size, "md5": md5.hexdigest(), "sha256": sha256.hexdigest()}
 
-    added = "problem string, member string, superseded boolean, content binary"
-    return map_files(archives, unpack, columns_except(archives, "content"), added)
+    return _map_members(archives, describe, "size bigint, md5 string, sha256 string")
 
 
-def station_members(entries: DataFrame) -> DataFrame:
-    """The entries that are station files, and the rows that stand for unreadable archives."""
-    wanted = F.col("problem").isNotNull() | (is_station_name("member") & ~F.col("superseded"))
-    return entries.where(wanted).drop("superseded")
+def extract_members(archives: DataFrame, folder: str) -> DataFrame:
+    """Copy each current member that is no folder to ``<archive_name>/<member>`` under ``folder``.
 
+    Every action on the result copies anew. A member whose name is refused gets a ``problem``.
+    """
+    shared = SharedFolder(archives.sparkSession, folder)
+
+    def extract(entry: dict, member: BinaryIO) -> Rows:
+        try:
+            if not entry["superseded"]:
+                shared.write(entry["member"], _chunks(member), within=entry["archive_name"])
+        except RefusedName as refusal:
+            yield {"problem": refusal.args[0]}
 
-def parse_archives(archives: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The records of all station members, plus a ``problem`` row per bad archive or member."""
-    return parse_station_files(station_members(unpack_archives(archives)), fields)
+    return _map_members(archives, extract, names=r"(?<!/)\Z")
+
+
+def parse_archives(
+    archives: DataFrame, fields: Sequence[str] = FIELDS, names: str = STATION_NAME
+) -> DataFrame:
+    """The records of all station members, plus a ``problem`` row per bad archive or member.
+
+    A large member is cut between lines into parts that each start with its header.
+    """
+
+    def cut(entry: dict, member: BinaryIO) -> Rows:
+        if entry["superseded"]:
+            return
+        header = member.readline(CHUNK_BYTES)
+        # A first line that lacks a field's name is refused whatever follows, so that is not read.
+        bodies = _chunks(member) if all(name.encode() in header for name in fields) else iter(())
+        whole_lines = (body + member.readline() for body in bodies)
+        yield {"first": True, "content": header + next(whole_lines, b"")}
+        yield from ({"first": False, "content": header + lines} for lines in whole_lines)
+
+    parts = _map_members(archives, cut, "first boolean, content binary", names)
+    wanted = F.col("problem").isNotNull() | F.col("first") | (header_verdict() == "accepted")
+    return parse_station_files(parts.where(wanted).drop("superseded", "first"), fields)
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
@@ -125,7 +175,8 @@ def audit_archives(archives: DataFrame) -> DataFrame:
         F.when(F.col("readable"), F.count_if(test)).cast("int").alias(name)
         for name, test in counted.items()
     ]
-    entries = unpack_archives(sized).withColumn("readable", F.col("problem").isNull())
+    headers = _map_members(sized, _first_line, "content binary")
+    entries = headers.withColumn("readable", F.col("problem").isNull())
     return entries.groupBy("archive_name", "size", "readable").agg(*counts)
 
 
@@ -146,24 +197,50 @@ def _zip(members: Rows, max_bytes: int | None) -> Iterator[bytes]:
     yield buffer.getvalue()
 
 
-def _unzip(content: bytes) -> Rows:
-    """Check the whole archive before handing out any member, holding one member at a time."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
-            if entry.file_size > MAX_MEMBER_BYTES:
-                raise ValueError(f"{entry.filename!r} unpacks to {entry.file_size} bytes")
-            with archive.open(entry) as member:
-                while member.read(1 << 20):
-                    pass
-    except ZIP_ERRORS as error:
-        yield {"problem": f"unreadable_archive: {error}"}
-        return
-    if not archive.infolist():
-        yield {}
-    for entry in archive.infolist():
-        yield {
-            "member": entry.filename,
-            "superseded": archive.getinfo(entry.filename) is not entry,
-            "content": archive.read(entry),
-        }
+def _chunks(member: BinaryIO) -> Iterator[bytes]:
+    return iter(lambda: member.read(CHUNK_BYTES), b"")
+
+
+def _first_line(_: dict, member: BinaryIO) -> Rows:
+    yield {"content": member.readline(CHUNK_BYTES)}
+
+
+def _map_members(
+    archives: DataFrame, task: Callable[[dict, BinaryIO], Rows], add: str = "", names: str = ""
+) -> DataFrame:
+    """Give ``task`` each entry of each readable archive whose name matches, with its content."""
+
+    def visit(row: dict) -> Rows:
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(row.pop("content")))
+            held = _check(archive, names)
+        except ZIP_ERRORS as error:
+            yield {**row, "problem": f"unreadable_archive: {error}"}
+            return
+        if not held:
+            yield row
+        for info, content in held.items():
+            superseded = archive.getinfo(info.filename) is not info
+            entry = {**row, "member": info.filename, "superseded": superseded}
+            with archive.open(info) if content is None else io.BytesIO(content) as member:
+                yield from ({**entry, **result} for result in task(entry, member))
+
+    def run(rows: Rows) -> Rows:
+        return itertools.chain.from_iterable(map(visit, rows))
+
+    added = f"problem string, member string, superseded boolean, {add}".rstrip(", ")
+    return map_files(archives, run, columns_except(archives, "content"), added)
+
+
+def _check(archive: zipfile.ZipFile, names: str) -> dict[zipfile.ZipInfo, bytes | None]:
+    """Read every entry to its checksum. Gives the matching ones, with any content held."""
+    held, room = {}, HELD_BYTES
+    for info in archive.infolist():
+        wanted = re.search(names, info.filename)
+        fits = wanted and info.file_size <= room
+        with archive.open(info) as member:
+            content = b"".join(chunk for chunk in _chunks(member) if fits)
+        room -= len(content)
+        if wanted:
+            held[info] = content if fits else None
+    return held

@@ -1,12 +1,8 @@
 """Downloading a table of URLs, from the network or from recorded answers."""
 
-import http.client
 import time
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
@@ -14,11 +10,13 @@ from pyspark.sql import functions as F
 
 from isotach.joins import join_files, shuffle_join
 from isotach.sources.tasks import Rows, map_files
+from isotach.sources.web import FAILURES, OK, WebTransport, cause_of
 
-OK = 200
-ANSWER = "attempts int, status int, content binary"
+NOT_FOUND, THROTTLED = 404, 429
+ANSWER = "attempts int, status int, cause string, message string, content binary"
 
-# Takes a URL and a timeout in seconds; gives the status and the body, both None without an answer.
+# Takes a URL and a timeout in seconds, and gives the status and the body. Without an answer it
+# raises one of the FAILURES, or gives None twice for a timeout.
 Transport = Callable[[str, float], tuple[int | None, bytes | None]]
 
 
@@ -36,58 +34,68 @@ class Source(Protocol):
     """Where downloads come from."""
 
     def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
-        """For distinct values of ``file_url``, add ``attempts``, ``status`` and ``content``."""
+        """For distinct values of ``file_url``, add the columns of ``ANSWER``."""
 
 
 def fetch_urls(urls: DataFrame, source: Source, sink: Sink | None = None) -> DataFrame:
     """Download each distinct ``file_url`` once.
 
-    ``status`` is that of the last attempt and null for a timeout. ``outcome`` is ``stored``,
-    ``http_error`` or ``timeout``, and only ``stored`` has ``content``, so an error page is never
-    mistaken for a file. Given a ``sink``, each body goes there as soon as it is in, and there is no
-    ``content``. Every action on the result downloads anew: write it once and reread that.
+    ``status`` is that of the last attempt and null without an answer. ``outcome`` is ``stored``,
+    ``http_error``, ``timeout`` or ``unreachable``, and only ``stored`` has ``content``, so an error
+    page is never mistaken for a file. A failure has a ``message`` and its cause as ``error``:
+    ``not_found``, ``throttled``, ``server_error``, ``other_status``, ``timeout``, ``name_lookup``,
+    ``tls``, ``malformed_url`` or ``connection``.
+
+    Given a ``sink``, each body goes there as soon as it is in, and there is no ``content``. Every
+    action on the result downloads anew: write it once and reread that.
     """
     answers = source.answer(urls.select("file_url").distinct(), sink)
     status = F.col("status")
-    outcome = F.when(status == OK, "stored").when(status.isNull(), "timeout")
+    error = (
+        F.when(status.isNull(), F.coalesce("cause", F.lit("timeout")))
+        .when(status == NOT_FOUND, "not_found")
+        .when(status == THROTTLED, "throttled")
+        .when(status.between(500, 599), "server_error")
+        .when(status != OK, "other_status")
+    )
+    outcome = (
+        F.when(status == OK, "stored")
+        .when(status.isNotNull(), "http_error")
+        .when(error == "timeout", "timeout")
+        .otherwise("unreachable")
+    )
+    message = F.coalesce("message", F.concat(F.lit("HTTP status "), status), F.lit("no answer"))
     downloads = answers.select(
         "file_url",
         "attempts",
         "status",
-        outcome.otherwise("http_error").alias("outcome"),
+        outcome.alias("outcome"),
+        error.alias("error"),
+        F.when(error.isNotNull(), message).alias("message"),
         F.when(status == OK, F.coalesce("content", F.lit(b""))).alias("content"),
     )
     return downloads.drop("content") if sink else downloads
 
 
-def urllib_transport(url: str, timeout: float) -> tuple[int | None, bytes | None]:
-    """GET a URL with the standard library."""
-    escaped = urllib.parse.quote(url, safe="%/:?&=@+,;~!$'()*[]")
-    try:
-        with urllib.request.urlopen(escaped, timeout=timeout) as response:
-            return response.status or OK, response.read()
-    except urllib.error.HTTPError as error:
-        return error.code, None
-    except (OSError, ValueError, http.client.HTTPException):
-        return None, None
-
-
 @dataclass(frozen=True)
 class HttpSource:
-    """Live downloads from the executors, with at most ``concurrency`` requests at a time."""
+    """Live downloads from the executors, with at most ``concurrency`` requests at a time.
+
+    A failed request is repeated, after ``retry_delay`` seconds if waiting can help.
+    """
 
     concurrency: int = 16
     timeout: float = 60.0
     max_attempts: int = 2
     retry_delay: float = 5.0
-    transport: Transport = urllib_transport
+    transport: Transport = field(default_factory=WebTransport)
 
     def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
         def download(rows: Rows) -> Rows:
             for row in rows:
                 yield self._held(row, sink) or _hand_over(self._download(row), sink)
 
-        spread = urls.repartition(self.concurrency, "file_url")
+        spread = urls.repartition(self.concurrency, "file_url").sortWithinPartitions("file_url")
         return map_files(spread, download, ["file_url"], ANSWER)
 
     def _held(self, row: dict, sink: Sink | None) -> dict | None:
@@ -99,12 +107,19 @@ class HttpSource:
 
     def _download(self, row: dict) -> dict:
         for attempt in range(1, self.max_attempts + 1):
-            if attempt > 1:
-                time.sleep(self.retry_delay)
-            status, content = self.transport(row["file_url"], self.timeout)
-            if status == OK:
+            answer = {**row, "attempts": attempt, **self._request(row["file_url"])}
+            if answer["status"] == OK:
                 break
-        return {**row, "attempts": attempt, "status": status, "content": content}
+            if attempt < self.max_attempts and _may_pass(answer):
+                time.sleep(self.retry_delay)
+        return answer
+
+    def _request(self, url: str) -> dict:
+        try:
+            status, content = self.transport(url, self.timeout)
+        except FAILURES as failure:
+            return {"status": None, "cause": cause_of(failure), "message": str(failure)}
+        return {"status": status, "content": content}
 
 
 @dataclass(frozen=True)
@@ -134,6 +149,7 @@ class RecordedSource:
         asked = asked.fillna({"attempts": self.max_attempts})
         bodies = self.responses.withColumnsRenamed({"url": "file_url", "body": "content"})
         answers = join_files(asked, bodies, ["file_url", "response_id"], "left").drop("response_id")
+        answers = answers.withColumns(dict.fromkeys(["cause", "message"], F.expr("string(NULL)")))
 
         def hand_over(rows: Rows) -> Rows:
             return (_hand_over(row, sink) for row in rows)
@@ -141,6 +157,12 @@ class RecordedSource:
         return map_files(answers, hand_over, ["file_url"], ANSWER) if sink else answers
 
 
+def _may_pass(answer: dict) -> bool:
+    if answer["status"] is None:
+        return answer.get("cause") not in ("tls", "malformed_url")
+    return answer["status"] == THROTTLED or answer["status"] >= 500
+
+
 def _hand_over(answer: dict, sink: Sink | None) -> dict:
     if sink and answer["status"] == OK:
         sink.store(answer["file_url"], answer["attempts"], answer.pop("content") or b"")

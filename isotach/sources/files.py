@@ -2,10 +2,12 @@
 
 import errno
 import functools
+import hashlib
 import io
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -57,19 +59,31 @@ class SharedFolder:
         with io.BufferedReader(filesystem.open_input_file(f"{root}/{path}")) as file:
             return file.readline()
 
-    def write(self, path: str, content: bytes) -> None:
-        """Write a draft and rename it into place, so that the file appears whole or not at all."""
+    def md5(self, path: str) -> str:
+        """The digest of a file of any size."""
+        filesystem, root = self._opened
+        digest = hashlib.md5(usedforsecurity=False)
+        with filesystem.open_input_stream(f"{root}/{path}", compression=None) as file:
+            while chunk := file.read(1 << 20):
+                digest.update(chunk)
+        return digest.hexdigest()
+
+    def write(self, path: str, chunks: Iterable[bytes], within: str = ".") -> None:
+        """Write a draft and rename it into place, so that the file appears whole or not at all.
+
+        ``path`` may not leave the subfolder ``within``.
+        """
         if re.search(UNSAFE_NAME, path):
             raise RefusedName("unsafe_name", path)
         if posixpath.basename(path) in ("", ".") or "\0" in path:
             raise RefusedName("impossible_name", path)
         filesystem, root = self._opened
         draft = f"{root}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
-        target = f"{root}/{posixpath.normpath(path)}"
+        target = f"{root}/{posixpath.normpath(posixpath.join(within, path))}"
         try:
             filesystem.create_dir(posixpath.dirname(target))
             with filesystem.open_output_stream(draft, compression=None) as file:
-                file.write(content)
+                file.writelines(chunks)
             filesystem.move(draft, target)
         except OSError as error:
             if filesystem.get_file_info(draft).is_file:
@@ -102,7 +116,7 @@ def write_files(files: DataFrame, folder: str, strict: bool = True) -> DataFrame
         for row in rows:
             try:
                 if (content := row.pop("content")) is not None:
-                    shared.write(row["path"], content)
+                    shared.write(row["path"], [content])
             except RefusedName as refusal:
                 if strict:
                     raise
@@ -139,6 +153,16 @@ def load_files(listed: DataFrame, folder: str) -> DataFrame:
     return map_files(listed, load, listed.columns, "content binary")
 
 
+def fingerprint_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``md5`` of the file at each ``path``."""
+    shared = SharedFolder(listed.sparkSession, folder)
+
+    def digest(rows: Rows) -> Rows:
+        return ({**row, "md5": shared.md5(row["path"])} for row in rows)
+
+    return map_files(listed, digest, listed.columns, "md5 string")
+
+
 def load_first_lines(listed: DataFrame, folder: str) -> DataFrame:
     """Like :func:`load_files`, with each file's first line alone as its ``content``."""
     shared = SharedFolder(listed.sparkSession, folder)

@@ -1,10 +1,9 @@
 """Directory listing pages, turned into the names and URLs of the files they offer."""
 
-import html
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotach.functions.markup import decode_entities
 from isotach.sources.tasks import columns_except
 
 # The rest of a tag. A quoted attribute value may hold a closing angle bracket.
@@ -21,11 +20,10 @@ def listed_names(pages: DataFrame, skip_head: int = 2, skip_tail: int = 2) -> Da
     kept = F.greatest(F.size("rows") - skip_head - skip_tail, F.lit(0))
     body = F.slice("rows", skip_head + 1, kept)
     texts = F.transform(body, lambda row: F.regexp_replace(_first("td", row), f"<{TAG_REST}", ""))
-    decode = F.udf(_decode_names, "array<array<string>>", useArrow=True)
+    names = F.array_remove(F.transform(texts, decode_entities), "")
     # Unlike a filter on the names, a generator drops empty pages without parsing them twice.
-    return pages.withColumn("rows", rows).select(
-        *columns_except(pages, "html"), F.explode(decode(texts)).alias("names")
-    )
+    if_any = F.explode(F.filter(F.array(names), lambda found: F.size(found) > 0)).alias("names")
+    return pages.withColumn("rows", rows).select(*columns_except(pages, "html"), if_any)
 
 
 def name_entries(listed: DataFrame) -> DataFrame:
@@ -51,9 +49,3 @@ def _element(tag: str) -> str:
 
 def _first(tag: str, markup: Column) -> Column:
     return F.regexp_extract(markup, _element(tag), 1)
-
-
-def _decode_names(texts: list[str] | None) -> list[list[str]]:
-    """Decode HTML entities, which Spark cannot. Gives one list of names, or none if it is empty."""
-    names = [name for name in map(html.unescape, [] if texts is None else texts) if name]
-    return [names] if names else []

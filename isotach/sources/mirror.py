@@ -22,7 +22,7 @@ class Mirror:
 
     def store(self, url: str, attempts: int, body: bytes) -> None:
         """Write a URL's file, whole or not at all."""
-        self._folder.write(_path(url, attempts), body)
+        self._folder.write(_path(url, attempts), [body])
 
     def holds(self, url: str, attempts: int) -> bool:
         """Whether the URL's file is there, from a download of so many attempts."""

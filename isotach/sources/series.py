@@ -1,19 +1,47 @@
 """Stored monthly series: one location per Parquet row or JSON line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from isotach.schema import WIND_SPEED
 from isotach.sources.store import Store
 
 FORMATS = ("parquet", "json")
 
 
+def series_schema(measures: Sequence[str] = (WIND_SPEED,)) -> str:
+    """The columns of a location's series of these measures."""
+    means = ", ".join(f"{measure} double" for measure in measures)
+    return f"lat string, lon string, series array<struct<month string, {means}>>"
+
+
 def write_series(store: Store, series: DataFrame, format: str = "parquet") -> DataFrame:
     """Store the series as sharded files that keep nulls and coordinate texts; return them."""
-    if format not in FORMATS:
-        raise ValueError(f"the series format must be one of {FORMATS}, not {format!r}")
-    return store.replace("series", series, format=format)
+    return store.replace("series", series, format=_checked(format))
 
 
-def read_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The series last committed to an output folder. Their schema is declared, never inferred."""
-    return Store(spark, folder).read("series")
+def read_series(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str = series_schema(),
+    format: str = "parquet",
+) -> DataFrame:
+    """The series in a folder. Their schema is declared, never inferred, so texts stay texts.
+
+    One of this library's output folders gives its last committed series, as they were declared.
+    Any other folder gives all shards in it and its subfolders, whoever wrote them, read as
+    ``schema`` and ``format``. A line that does not fit fails the job instead of becoming nulls.
+    """
+    store = Store(spark, folder)
+    if store.tables():
+        return store.read("series")
+    reader = spark.read.options(recursiveFileLookup=True, mode="FAILFAST")
+    return reader.load(str(folder), _checked(format), schema)
+
+
+def _checked(format: str) -> str:
+    if format not in FORMATS:
+        raise ValueError(f"the series format must be one of {FORMATS}, not {format!r}")
+    return format

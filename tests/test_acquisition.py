@@ -2,14 +2,16 @@
 
 import zipfile
 from collections import Counter
+from html import entities, unescape
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from isotach.functions.markup import decode_entities
 from isotach.operators import sampling
-from isotach.plans import acquisition, backfill
+from isotach.plans import acquisition, backfill, file_store
 from isotach.sources import listings
 from isotach.sources.downloads import HttpSource, fetch_urls
 from isotach.sources.store import Store
@@ -39,7 +41,7 @@ def site(log: Path, stop_after: int | None = None) -> HttpSource:
         if name.startswith("flaky") and name not in earlier:
             return 503, b"busy"
         answers = {"gone": (404, b"no"), "silent": (None, None), "page": (200, b"<html>")}
-        return answers.get(name, (200, body))
+        return answers.get(name.removesuffix(".csv"), (200, body))
 
     return HttpSource(concurrency=1, retry_delay=0, transport=transport)
 
@@ -52,6 +54,31 @@ def test_listing_markup_and_trim(spark):
     assert listings.listed_names(page, 0, 0).first().names == ["Parent", "A.csv", "B.csv", "Footer"]
 
 
+def test_entities_are_decoded_as_by_the_standard_library(spark):
+    numbers = [*range(300), 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F642, 0x10FFFF, 0x110000, 10**30]
+    texts = [f"a&{name}b" for name in entities.html5] + [f"&#{n};&#X00{n:x}z" for n in numbers]
+    texts += ["", "&", "&&amp;amp;", "&#;", "&#x;", "&notit;", "&nosuch;", "a&b c;", "&AMP\n"]
+    rows = spark.createDataFrame(zip(texts), "text string").coalesce(1)
+    decoded = rows.select("text", decode_entities(F.col("text")))
+    assert_same_rows(decoded, [(text, unescape(text)) for text in texts])
+
+
+def test_a_sync_keeps_only_usable_files_and_never_asks_for_them_again(spark, tmp_path, output):
+    listed = pages(spark, "held.csv", "new.csv", "page.csv", "notes.txt")
+    given = [(1, "held.csv", 2023, ARRIVAL, station_csv())]
+    file_store.start_file_store(spark.createDataFrame(given, SCHEMAS["station_files"]), output)
+    for _ in range(2):
+        found = file_store.sync_station_files(listed, site(tmp_path / "log"), output)
+        assert_same_rows(
+            found.select("outcome", "attempts", "error", "records"),
+            [("held", 0, None, 0), ("added", 1, None, 1), ("failed", 1, "bad_header", None)],
+        )
+    assert (tmp_path / "log").read_text().split() == ["new.csv", "page.csv", "page.csv"]
+    store = Store(spark, output)
+    assert_same_rows(store.read("added").select("file_url"), [(SITE + "new.csv",)])
+    assert ["no_header" in row.message for row in store.read("failures").collect()] == [True] * 2
+
+
 def test_each_url_is_asked_once_and_retried_once(spark, tmp_path):
     names = ["ok", "ok", "flaky", "gone", "silent"]
     urls = spark.createDataFrame([(SITE + name,) for name in names], "file_url string")
@@ -120,7 +147,8 @@ def test_acquisition_is_repeatable_and_keeps_failures_out(spark, tmp_path, outpu
         versions.add(archive.read_bytes())
     assert len(versions) == 1
     failed = Store(spark, output).read("failed_downloads")
-    assert_same_rows(failed, [(SITE + "gone", 2, 404, "http_error")])
+    cause = "http_error", "not_found", "HTTP status 404"
+    assert_same_rows(failed, [(SITE + "gone", 2, 404, *cause)])
 
 
 def test_a_file_that_every_page_draws_is_fetched_once_for_all(spark, tmp_path, output):

@@ -130,6 +130,45 @@ def test_a_rerun_replaces_only_the_archives_it_sees(spark, tmp_path, output):
     assert not list(tmp_path.rglob("*.csv"))
 
 
+def test_a_rerun_may_use_another_field_list(spark, tmp_path, output):
+    for run, names, patterns in (("1", "ab", ["WindSpeed"]), ("2", "b", PATTERNS)):
+        (tmp_path / run).mkdir()
+        for name in names:
+            (tmp_path / run / f"{name}.zip").write_bytes(zip_of([("A.csv", station_csv(*NETWORK))]))
+        analysis.analyse_archives(spark, str(tmp_path / run), output, patterns)
+    expected = [("a.zip", *row) for row in HEATMAP[4:]] + [("b.zip", *row) for row in HEATMAP]
+    store = Store(spark, output)
+    rebuilt = analysis.build_heatmap(store.read("series"), ["archive_name"])
+    for heatmap in (store.read("heatmap"), rebuilt):
+        assert_same_rows(heatmap.select("archive_name", *SHOWN), expected)
+    warm = store.read("readings").dropna(subset=TEMPERATURE).select("archive_name").distinct()
+    assert_same_rows(warm, [("b.zip",)])
+
+
+@pytest.mark.parametrize("format", ["json", "parquet"])
+def test_a_plain_folder_of_shards_is_merged(spark, folder, tmp_path, output, format):
+    runs = [
+        ("b", "2024-01-01", {"2023-02": 3, "2023-01": 9}),
+        ("a", "2024-01-01", {"2023-01": 1}),
+        ("c", "2024-01-02", {"2023-01": None, "2023-03": None}),
+    ]
+    (folder / "nested").mkdir()
+    for (name, day, months), shard in zip(runs, ["averages.txt-00000", "x.json", "nested/y"]):
+        series = [{"month": month, WIND_SPEED: mean} for month, mean in months.items()]
+        line = {"archive_name": name, "arrived_at": f"{day}T00:00:00", "lat": "10.50", "lon": None}
+        (folder / shard).write_text(json.dumps({**line, "series": series}) + "\n")
+    if format == "parquet":
+        loaded, folder = read_series(spark, folder, analysis.RUN_SERIES, "json"), tmp_path / "copy"
+        loaded.write.parquet(str(folder))
+    months = analysis.merge_series_shards(spark, str(folder), output, format=format)
+    assert_same_rows(
+        months.select("pos", "runs", f"{WIND_SPEED}.*"),
+        [(0, 3, 9, "b", 1, 9), (1, 1, 3, "b", 3, 3), (2, 1, None, None, None, None)],
+    )
+    [(lat, lon, series)] = read_series(spark, output).collect()
+    assert (lat, lon, [mean for _, mean in series]) == ("10.50", None, [9, 3, None])
+
+
 def test_readings_of_a_folder(spark, folder, output):
     (folder / "all.csv").write_bytes(station_csv(*NETWORK, UNDATED))
     (folder / "empty.csv").write_bytes(b"")

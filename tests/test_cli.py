@@ -22,7 +22,7 @@ def test_from_recorded_listings_to_images(spark, sample_tables, tmp_path, capsys
     ingested = read_ingested(spark, str(run("ingest", "c", "--input", landing)))
     assert ingested.count() == Store(spark, str(analysed)).read("readings").count() > 0
 
-    folder = min((run("extract", "d", "--input", landing) / "files").iterdir())
+    folder = min(run("extract", "d", "--input", landing).glob("files/*/*"))
     run("heatmap", "f", "--input", run("series", "e", "--input", folder), "--draw")
     assert (tmp_path / "f/images/WindSpeed.png").exists()
     assert "failed_downloads" in capsys.readouterr().out

@@ -5,6 +5,8 @@ Each test is named after the query whose ``result`` it gets.
 
 from collections import Counter
 
+import numpy as np
+
 from isotach.schema import COORDINATES, FIELDS, HOURLY_MEASURES, WIND_SPEED
 from tests import brute_force as slow
 from tests.support import assert_same_rows
@@ -96,8 +98,60 @@ def test_sample_files(tables, result):
     assert all(row.file_url in file_urls(years[row.data_year]) for row in drawn)
 
 
+def error_of(status):
+    causes = {200: None, None: "timeout", 404: "not_found", 429: "throttled"}
+    return causes.get(status, "server_error" if status in range(500, 600) else "other_status")
+
+
 def test_fetch_urls(tables, result):
-    assert_same_rows(result.rows, download_log(tables))
+    expected = [(*row[:4], error_of(row[2]), *row[4:]) for row in download_log(tables)]
+    assert_same_rows(result.rows.drop_columns("message"), expected)
+
+
+def test_sync_station_files(tables, result):
+    held = {(v[0]["file_name"], v[0]["data_year"]): v[-1] for v in versions_by_file(tables)}
+    responses, expected = slow.table(tables, "http_responses"), []
+    for page in {page["url"]: page for page in pages_in_order(tables)}.values():
+        for name in filter(slow.station_name, set(slow.entries(page))):
+            attempts, status, body = slow.download(responses, page["url"] + name)
+            if file := held.get((name, page["data_year"])):
+                attempts, status, body = 0, 200, file["content"]
+            if status == 200 and slow.accepted(body):
+                described = slow.fingerprint(body)[1], len(slow.records(body))
+                row = "added" if attempts else "held", attempts, None, *described
+            else:
+                error = error_of(status) or ("bad_header" if body else "empty")
+                row = "failed", attempts, error, None, None
+            expected.append((page["url"], name, page["data_year"], *row))
+    assert_same_rows(result.rows, expected)
+
+
+def test_render_archive_maps(tables, result):
+    expected = []
+    for name, rows in slow.grouped(archived_records(tables), lambda r: r["archive_name"]).items():
+        points = [
+            (lat, lon, value, slow.number(lon), slow.number(lat))
+            for (lat, lon), months in slow.grouped(slow.monthly_winds(rows).items(), place).items()
+            if (value := slow.mean(slow.mean(winds) for _, winds in months)) is not None
+        ]
+        points = [p for p in points if None not in p and abs(p[3]) <= 180 and abs(p[4]) <= 90]
+        xs, ys = ([point[axis] for point in points] for axis in (3, 4))
+        expected += [(name, *p[:3], min(xs), max(xs), min(ys), max(ys), 1000, 500) for p in points]
+    assert_same_rows(result.rows.drop_columns(["pixel_x", "pixel_y"]), expected)
+
+    for rows in slow.grouped(result.rows.to_pylist(), lambda row: row["archive_name"]).values():
+        shares, spans = [], []
+        for degree, pixel, size, sign in (("lon", "pixel_x", 1000, 1), ("lat", "pixel_y", 500, -1)):
+            degrees, pixels = np.array([(sign * float(r[degree]), r[pixel]) for r in rows]).T
+            line = np.interp(degrees, [degrees.min(), degrees.max()], [pixels.min(), pixels.max()])
+            assert np.abs(pixels - line).max() <= 1 and 0 <= pixels.min() <= pixels.max() < size
+            shares.append(np.ptp(pixels) / size)
+            spans.append(np.ptp(degrees))
+        assert max(shares) >= 0.5 or max(spans) == 0
+
+
+def place(month_with_winds):
+    return month_with_winds[0][:2]
 
 
 def test_mirror_listed_files(tables, result):

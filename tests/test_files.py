@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import zipfile
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from isotach.plans import loading
 from isotach.schema import FIELDS
 from isotach.sources import archives, files, station_csv
 from isotach.sources.store import Store
+from isotach.sources.tables import SCHEMAS
 from tests import brute_force as slow
 from tests import support
 from tests.support import assert_same_rows, zip_of
@@ -28,6 +30,11 @@ def on_disk(folder) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in found}
 
 
+def published(spark, output: str, name: str) -> dict[str, bytes]:
+    [folder] = Store(spark, output).folders(name)
+    return on_disk(Path(folder))
+
+
 def test_files_round_trip_and_a_rerun_leaves_the_same(spark, tmp_path):
     folder = tmp_path / "a folder%20"
     contents = {"a.csv": b"\x00\xff", "empty": b"", "x/.y/_z é:1": b"deep", "raw.gz": b"not gzip"}
@@ -56,7 +63,7 @@ def test_extraction_reports_what_it_cannot_write(spark, tmp_path, output):
     (landing / "b.zip").write_bytes(damaged)
     for _ in range(2):
         loading.extract_archives(spark, str(landing), output)
-        assert set(on_disk(tmp_path / "output/files")) == {"a.zip/ok", "a.zip/dir/a", "a.zip/dir/b"}
+        assert set(published(spark, output, "files")) == {"a.zip/ok", "a.zip/dir/a", "a.zip/dir/b"}
     impossible = ["ok/under-a-file", "dir", "n" * 300, "dir/."]
     assert_same_rows(
         Store(spark, output).read("quarantine").selectExpr("member", "split(problem, ':')[0]"),
@@ -99,6 +106,50 @@ def test_no_damage_to_an_archive_fails_the_job(spark):
     assert {row.content for row in entries} == {None, b"wind" * 9}
 
 
+def test_a_replaced_archive_leaves_none_of_its_old_files(spark, tmp_path, output):
+    (tmp_path / "landing").mkdir()
+    whole = zip_of([("A.csv", b"1"), ("B.csv", b"2")])
+    for content, names in ((whole, "AB"), (zip_of([("B.csv", b"3")]), "B"), (whole[:-9], "")):
+        (tmp_path / "landing/w.zip").write_bytes(content)
+        found = loading.extract_archives(spark, str(tmp_path / "landing"), output)
+        assert_same_rows(found.select("name"), [(f"{name}.csv",) for name in names])
+        assert set(published(spark, output, "files")) == {f"w.zip/{name}.csv" for name in names}
+
+
+def test_packing_with_another_split_leaves_no_old_archives(spark, output):
+    rows = [(n, f"{n}.csv", 2023, support.ARRIVAL, b"x" * 100) for n in range(4)]
+    downloads = spark.createDataFrame(rows, SCHEMAS["station_files"])
+    for max_bytes, count in ((150, 4), (10_000, 1)):
+        assert loading.pack_downloads(downloads, output, max_bytes).count() == 4
+        assert len(published(spark, output, "archives")) == count
+
+
+def test_a_member_too_large_for_a_row_spoils_nothing(spark):
+    content, size = io.BytesIO(), 129 << 24
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("A.csv", support.station_csv(support.report()))
+        with archive.open("notes.txt", "w", force_zip64=True) as member:
+            member.writelines([bytes(1 << 24)] * 129)
+    rows = named(spark, [("big.zip", content.getvalue())]).toDF("archive_name", "content")
+    assert_same_rows(archives.parse_archives(rows).select("member", "problem"), [("A.csv", None)])
+    assert archives.describe_members(rows).collect()[1]["size"] == size > 2**31
+
+
+def test_members_come_whole_however_small_their_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 4000)
+    monkeypatch.setattr(archives, "HELD_BYTES", 0)
+    lines = [support.report(wind=n, REM="é" * 30 * n) for n in range(100)]
+    headers = {"A.csv": support.HEADER, "B.csv": support.csv_line(reversed(FIELDS))}
+    members = {name: support.station_csv(*lines, header=headers[name]) for name in headers}
+    rows = named(spark, [("a", zip_of(members.items()))]).toDF("archive_name", "content")
+    parsed = archives.parse_archives(rows).select("problem", "HourlyWindSpeed")
+    assert_same_rows(parsed, [("reordered", None), *[(None, str(n)) for n in range(100)]])
+    chunks = archives.unpack_archives(rows, "A").orderBy("chunk").collect()
+    assert len(chunks) > 9 and b"".join(row.content for row in chunks) == members["A.csv"]
+    assert archives.extract_members(rows, str(tmp_path)).collect() == []
+    assert on_disk(tmp_path / "a") == members
+
+
 def test_rejected_files_are_quarantined_in_the_same_pass(spark, output):
     rows = named(spark, [("good", support.station_csv(support.report())), ("bad", b"<html>")])
     assert loading.load_station_files(rows, output).columns == ["path", *FIELDS]

@@ -7,10 +7,11 @@ from pathlib import Path
 import numpy as np
 
 from isotach.operators import canvas
-from isotach.plans.analysis import draw_maps
+from isotach.plans.analysis import draw_maps, map_archives
 from isotach.queries import maps
 from isotach.queries.sql_fragments import OBSERVATIONS
-from tests.support import assert_same_rows, run_sql
+from isotach.sources.store import Store
+from tests.support import assert_same_rows, report, run_sql, station_csv, zip_of
 
 
 def decode(path: Path) -> np.ndarray:
@@ -27,8 +28,9 @@ def decode(path: Path) -> np.ndarray:
 
 
 def colour_at(image: np.ndarray, lat: float, lon: float) -> tuple:
-    row = canvas.MAP_TOP + (90 - lat) / 180 * canvas.MAP_HEIGHT
-    column = canvas.MAP_LEFT + (lon + 180) / 360 * canvas.MAP_WIDTH
+    """On a map of the whole world."""
+    row = canvas.CENTRE_Y - lat / 360 * canvas.MAP_WIDTH
+    column = canvas.CENTRE_X + lon / 360 * canvas.MAP_WIDTH
     return tuple(image[int(row), int(column)].tolist())
 
 
@@ -51,7 +53,8 @@ def test_markers_title_and_legend(spark, output):
     lowest, highest = canvas.VIRIDIS[0], canvas.VIRIDIS[-1]
     assert (colour_at(wind, 90, -180), colour_at(wind, -90, 180)) == (lowest, highest)
     paper, _, _, grey = canvas.PLAIN_COLOURS
-    assert [colour_at(image, 10, 100) for image in (wind, flat, nowhere)] == [grey, lowest, paper]
+    assert [colour_at(image, 10, 100) for image in (wind, nowhere)] == [grey, paper]
+    assert tuple(flat[canvas.CENTRE_Y, canvas.CENTRE_X]) == lowest
     assert tuple(wind[canvas.MAP_TOP, canvas.LEGEND_LEFT]) == highest
     assert (wind[:40] != flat[:40]).any() and (wind[:, -100:] != flat[:, -100:]).any()
 
@@ -71,4 +74,24 @@ def test_one_image_per_measure_and_month(spark, tables, output):
 def test_one_image_per_measure(spark, awkward_tables, output):
     names = [row.path for row in maps.render_measure_maps(spark, awkward_tables, output).collect()]
     assert len(names) == 16
-    assert {decode(Path(output, "images", name)).shape for name in names} == {(540, 1100, 3)}
+    assert {decode(Path(output, "images", name)).shape for name in names} == {(500, 1000, 3)}
+
+
+def test_a_regional_archive_fills_its_map_and_a_rerun_leaves_no_old_image(spark, tmp_path, output):
+    (tmp_path / "landing").mkdir()
+    stations = [("48", "11", 2), ("48", "12", 9), ("48.2", "11.5", None), ("95", "11", 5)]
+    rows = [report(lat=lat, lon=lon, wind=wind) for lat, lon, wind in stations]
+    for name in ("a.zip", "b.zip"):
+        (tmp_path / "landing" / name).write_bytes(zip_of([("A.csv", station_csv(*rows))]))
+    assert map_archives(spark, str(tmp_path / "landing"), output).count() == 4
+    (tmp_path / "landing/b.zip").write_bytes(b"cut off")
+    calm, windy = map_archives(spark, str(tmp_path / "landing"), output).orderBy("value").collect()
+
+    store = Store(spark, output)
+    [image] = map(decode, Path(*store.folders("images")).rglob("*.png"))
+    colours = [tuple(image[row.pixel_y, row.pixel_x]) for row in (calm, windy)]
+    assert colours == [canvas.VIRIDIS[0], canvas.VIRIDIS[-1]]
+    assert windy.pixel_x - calm.pixel_x == canvas.MAP_WIDTH
+    undrawn = store.read("undrawn").select("lat", "problem")
+    assert_same_rows(undrawn, [("48.2", "no_value"), ("95", "off_globe")])
+    assert_same_rows(store.read("quarantine").select("archive_name"), [("b.zip",)])
