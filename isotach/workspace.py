@@ -1,7 +1,7 @@
 """Reusing intermediate results in ways that survive the loss of any executor.
 
 :func:`cached` keeps the lineage, so a lost block is computed again. :func:`checkpoint` and
-:func:`spool` cut it, and therefore write to storage that all executors share.
+:func:`spooled` cut it, and therefore write to storage that all executors share.
 """
 
 import atexit
@@ -26,6 +26,9 @@ WHOLE_FILE_OPTIONS = {
 }
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Stores rows for the time being, and gives them back as stored.
+Spool = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -70,20 +73,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: compact, and read by column. For larger results."""
-    return _through_parquet(rows, new_folder(rows.sparkSession, "spool"))
-
-
 @contextlib.contextmanager
 def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """A :func:`spool` for the outputs written inside the block, which leaves nothing behind."""
+    """Like :func:`checkpoint`, but as Parquet, which is compact and read by column.
+
+    The files serve the outputs written inside the block, and are gone after it.
+    """
     with scratch_folder(rows.sparkSession, "spool") as folder:
-        yield _through_parquet(rows, f"{folder}/rows")
+        writer_for(rows).parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextlib.contextmanager
-def spools() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def spools() -> Iterator[Spool]:
     """A function that is :func:`spooled` for any number of steps, until the block ends."""
     with contextlib.ExitStack() as folders:
         yield lambda rows: folders.enter_context(spooled(rows))
@@ -128,8 +130,3 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     finally:
         if before != "true":
             spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
-def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    writer_for(rows).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

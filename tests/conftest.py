@@ -1,4 +1,5 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
@@ -12,6 +13,9 @@ from isotach.queries import catalog
 from isotach.session import local_session
 from tests import odd_tables
 
+# Joins of everything with everything, and Python that is called once per row (type 101 in Arrow).
+UNSOUND_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|ArrowEvalPython .*, 101\n"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -68,12 +74,29 @@ def query_of(test: pytest.Function) -> str:
     return test.callspec.params.get("name", test.originalname.removeprefix("test_"))
 
 
+def sound(rows: DataFrame) -> DataFrame:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search(UNSOUND_STEPS, plan), plan
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_plans(spark):
+    """Checks the plan of everything that a query checkpoints or writes on its way."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(sound(rows)))
+        patch.setattr(frame, "write", property(lambda rows: write(sound(rows))))
+        yield
+
+
 @pytest.fixture(scope="module")
-def started_queries(request, spark, tables):
+def started_queries(request, spark, tables, checked_plans):
     """Runs the queries of a module's selected tests a few at a time, as each leaves cores idle."""
 
     def run(name: str) -> Result:
-        frame = catalog()[name](spark, tables)
+        frame = sound(catalog()[name](spark, tables))
         return Result(frame, frame.toArrow())
 
     tests = [test for test in request.session.items if test.module is request.module]
@@ -81,6 +104,7 @@ def started_queries(request, spark, tables):
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("spool-*"))
 
 
 @pytest.fixture
