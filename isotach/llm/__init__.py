@@ -2,5 +2,6 @@
 
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. They read only the columns
 they name, so any others may be present under any name. They accept empty tables, treat a null text
-as an empty one unless they say otherwise, and always process whole texts.
+as an empty one unless they say otherwise, and always process whole texts. Filters apply their
+verdicts by ``doc_id``, so they take rows that share one, null included, for repeats of a document.
 """

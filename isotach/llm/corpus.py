@@ -51,7 +51,7 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` that ``groups`` has ``kept``."""
+    """One row of ``docs``, with all its columns, per ``doc_id`` that ``groups`` has ``kept``."""
     ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     surplus = checkpoint(ids.where(~F.col("kept") | (F.col("rows") > 1)))
     single, repeated = drop_documents(docs, surplus), surplus.where("kept")

@@ -1,6 +1,5 @@
 """What personal data looks like in text: the patterns and word lists that detect it."""
 
-import functools
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -27,7 +26,9 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Forms of address that announce a surname.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Señor Señora господин госпожа κύριος κυρία"
+TITLES = """
+    Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Señor Señora господин госпожа κύριος κυρία
+""".split()
 # Endings by which a surname shows its bearer's gender.
 SURNAME_ENDINGS = "ski|ska|ová|dóttir|ова|ов|ева|ев|ина|ин|ская|ский|ος|ου|ης|η|ας"
 
@@ -71,7 +72,7 @@ STRUCTURED = {
 }
 ANY_STRUCTURED = "|".join(kind.pattern for kind in STRUCTURED.values())
 GIVEN_NAME = rf"(?=\p{{Lu}})(?:{'|'.join(ALL_GIVEN_NAMES)})"
-TITLE = rf"(?:{'|'.join(TITLES.split())})[.]? "
+TITLE = rf"(?:{'|'.join(TITLES)})[.]? "
 # Its one group is the name without titles. The look ahead spares most words the long lists.
 PERSON = (
     rf"(?=\p{{L}}++[.]? \p{{Lu}})(?:(?:{TITLE}){{1,3}}+|(?={GIVEN_NAME} {SURNAME}))"
@@ -105,10 +106,9 @@ def entity_type(mention: Column) -> Column:
 
 
 def mention_parts(mention: Column, kind: Column) -> list[Column]:
-    """The ``start`` of a mention that stays, its identifying ``stem`` and the ``end`` that stays."""
+    """A mention as its identifying ``stem`` between a ``start`` and an ``end`` that stay."""
     types = {**STRUCTURED, "surname": EntityType(SURNAME, kept_end=SURNAME_ENDINGS)}
-    patterns = [
-        F.when(kind == name, f"^({start}|)(..+?)({end}|)$") for name, (_, start, end) in types.items()
-    ]
-    group = functools.partial(F.regexp_extract_all, mention, F.coalesce(*patterns, F.lit("()(.+)()")))
-    return [group(n)[0].alias(name) for n, name in enumerate(["start", "stem", "end"], 1)]
+    forms = {name: f"^({start}|)(..+?)({end}|)$" for name, (_, start, end) in types.items()}
+    form = F.coalesce(*[F.when(kind == name, forms[name]) for name in forms], F.lit("()(.+)()"))
+    parts = enumerate(["start", "stem", "end"], 1)
+    return [F.regexp_extract_all(mention, form, group)[0].alias(name) for group, name in parts]

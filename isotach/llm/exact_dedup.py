@@ -103,7 +103,8 @@ def _merge_round(entries: DataFrame, fan_in: int, ranges: int) -> DataFrame:
     block = F.floor(prefix / 256**RANGE_BYTES * ranges).alias("block")
     entry = F.struct(F.struct(*IDENTITY).alias("identity"), "first", "copies", "leaves")
     # The JVM's sort finds the ordered pieces that arrive and merges them.
-    blocks = entries.groupBy(receiver, block).agg(F.sort_array(F.collect_list(entry)).alias("merged"))
+    in_order = F.sort_array(F.collect_list(entry))
+    blocks = entries.groupBy(receiver, block).agg(in_order.alias("merged"))
 
     merged, bounds = F.col("merged"), F.col("bounds")
     new_identity = F.filter(

@@ -106,7 +106,7 @@ def fit_language_model(
     the conditional log-likelihood, and is the same for any order or partitioning of the rows.
     """
     sample = _sample_phrases(docs, sample_documents, sample_phrases)
-    languages, language = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    languages, language = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     phrases = pc.split_pattern(sample["phrase"].combine_chunks().cast(pa.large_string()), " ")
     model = LanguageModel(
         languages.tolist(),

@@ -20,7 +20,7 @@ ARCS = pa.schema({"key": pa.int64(), "target": pa.int64(), "ids": pa.list_(pa.in
 
 
 def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
-    """The file of the smallest transducer that maps these words, and the empty one, to their ids."""
+    """The file of the smallest transducer from these words, and the empty one, to their ids."""
     states = {(): 0}
 
     def state_of(words: list[tuple[bytes, tuple]], depth: int, written: int) -> int:

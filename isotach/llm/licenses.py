@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isotach.joins import join_on, salted_lookup, sized, top_rows
 from isotach.llm.license_templates import RESERVED, TEMPLATES
-from isotach.workspace import checkpoint, spools
+from isotach.workspace import Spool, checkpoint, spools
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -133,16 +133,17 @@ def _template_index(wordings: DataFrame, templates: int) -> DataFrame:
 def _best_matches(files: DataFrame, index: DataFrame, templates: int, floor: float) -> DataFrame:
     """Per ``file`` with a recognised notice, its ``license`` and ``similarity``."""
     # One shuffle of the notices serves every grouping below, so no term is ever shuffled.
-    notices = files.select("file", F.posexplode("notices").alias("notice", "text")).repartition("file")
-    terms = _term_frequencies(notices, ["file", "notice"]).join(index, "term", "left")
+    notices = files.select("file", F.posexplode("notices").alias("notice", "text"))
+    terms = _term_frequencies(notices.repartition("file"), ["file", "notice"])
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), templates))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("file", "notice")))
     products = (
-        terms.withColumn("weight", weight)
+        terms.join(index, "term", "left")
+        .withColumn("weight", weight)
         .withColumn("length", length)
         .select("file", "notice", "weight", "length", F.inline("postings"))
-        .groupBy("file", "notice", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("shared"), F.max("length").alias("length"))
+        .groupBy("file", "notice", "length", "template", "license")
+        .agg(F.sum(F.col("weight") * F.col("share")).alias("shared"))
         .withColumn("similarity", F.round(F.col("shared") / F.col("length"), 6))
     )
     close = products.where(F.col("similarity") >= floor)
@@ -157,15 +158,16 @@ def _finding(origin: Column) -> Column:
     return F.struct("license", "similarity", origin.alias("origin"), path)
 
 
-def _inherited(files: DataFrame, stored) -> DataFrame:
-    """Per ``repo`` and ``directory``, the ``finding`` of the nearest licence file at or above it."""
+def _inherited(files: DataFrame, stored: Spool) -> DataFrame:
+    """Per ``repo`` and ``directory``, the ``finding`` of the nearest licence file upwards."""
     order = [F.desc("similarity"), "license", "path"]
     governing = top_rows(files.where("governs"), ["repo", "directory"], order).select(
         "repo", F.col("directory").alias("ancestor"), _finding(F.lit("inherited")).alias("finding")
     )
     folders = F.regexp_extract_all("directory", F.lit("[^/]+/"), 0)
     directories = files.select("repo", "directory").distinct().withColumn("folders", folders)
-    levels = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("folders"))))
+    depths = F.sequence(F.lit(0), F.array_size("folders"))
+    levels = directories.withColumn("depth", F.explode(depths))
     ancestor = F.array_join(F.slice("folders", 1, F.col("depth")), "").alias("ancestor")
     ancestors = stored(levels.select("repo", "directory", "depth", ancestor))
     offers = salted_lookup(ancestors, governing, ["repo", "ancestor"], ["directory"], "inner")

@@ -20,7 +20,7 @@ from isotach.joins import join_on, salted_lookup
 from isotach.llm import batches
 from isotach.llm.batches import Characters, as_unicode, changes, map_texts
 from isotach.llm.corpus import sample_per_class
-from isotach.workspace import checkpoint, spools
+from isotach.workspace import Spool, checkpoint, spools
 
 # A parent counts for at least one document, and for this many where its children do not differ.
 FULL_POOLING = 1e12
@@ -154,7 +154,7 @@ def _judge(measured: DataFrame, model: TextModel) -> DataFrame:
     return measured.select("doc_id", "host", "path", evidence).withColumn("text_score", text_score)
 
 
-def _site_priors(judged: DataFrame, stored) -> DataFrame:
+def _site_priors(judged: DataFrame, stored: Spool) -> DataFrame:
     """Add ``host_prior`` and ``path_prior``, from sums that are aggregated before each shuffle."""
     own = F.col("text_score")
     paths = stored(
@@ -189,7 +189,7 @@ def _site_priors(judged: DataFrame, stored) -> DataFrame:
 
 
 def _prior_strength(groups: DataFrame, level: str, parent: str) -> float:
-    """How many documents a parent's share is worth: the variance within groups over that between."""
+    """What a parent's share is worth in documents: variance within groups over that between."""
     docs, good = F.col(f"{level}_docs"), F.col(f"{level}_good")
     part = docs / F.col(f"{parent}_docs")
     parent_share = F.col(f"{parent}_good") / F.col(f"{parent}_docs")

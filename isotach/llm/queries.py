@@ -46,7 +46,7 @@ WITH split AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
@@ -66,7 +66,8 @@ GROUP BY doc_id
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its group under links of up to 3 bits."""
-    groups = near_duplicate_groups(load(spark, tables, "documents"), shingle_words=3, max_distance=3)
+    docs = load(spark, tables, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return groups.select("doc_id", digits, "component_id", "kept")
 
@@ -146,7 +147,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """The quality of every document. Its host is its ``source``, and its path its ``lang`` section."""
+    """The quality of every document, with ``source`` as its host and ``lang`` as its path."""
     docs, labels = load(spark, tables, "documents"), load(spark, tables, "labels")
     return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 

@@ -81,7 +81,9 @@ def drop_near_duplicates(
     return keep_first_copies(docs, near_duplicate_groups(docs, shingle_words, max_distance))
 
 
-def spanning_links(distinct: DataFrame, max_distance: int, pivots: int, cell_size: int) -> DataFrame:
+def spanning_links(
+    distinct: DataFrame, max_distance: int, pivots: int, cell_size: int
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same distinct fingerprints as all links would.
 
     A cell yields at most one edge per fingerprint, however many pairs in it are linked.
@@ -101,7 +103,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     length = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*[words[offset:] for offset in range(length)]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(SHINGLE_SEED)), "u8")
+    seeds = itertools.repeat(SHINGLE_SEED)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, seeds), np.uint64)
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))

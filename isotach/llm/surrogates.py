@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from isotach.joins import join_on, salted_lookup
 from isotach.llm import entities
-from isotach.workspace import checkpoint, spools
+from isotach.workspace import Spool, checkpoint, spools
 
 # A character is replaced from the alphabet of the first class it is in, and otherwise stays.
 ALPHABETS = {
@@ -95,7 +95,7 @@ def _mentions(marked: DataFrame) -> DataFrame:
     return parts.withColumn("value", value)
 
 
-def _assign(found: DataFrame, key: bytes, stored) -> DataFrame:
+def _assign(found: DataFrame, key: bytes, stored: Spool) -> DataFrame:
     """The ``surrogate`` of each distinct entity. One whose draw collides draws again."""
     given = F.col("type") == "given_name"
     settled = [found.where(given).withColumn("surrogate", _other_given_name(key))]

@@ -114,7 +114,8 @@ class Vocabulary:
             ranks[at - 1] = self._ranks(ids[at - 1], ids[at])
             ranks[at] = self._ranks(ids[at], ids[at + 2])
             staying[at + 1] = False
-            ids, ranks, word, lengths = ids[staying], ranks[staying], word[going], lengths[going] - 1
+            ids, ranks = ids[staying], ranks[staying]
+            word, lengths = word[going], lengths[going] - 1
         word, lengths, ids = map(np.concatenate, zip(*finished))
         bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
         merged = pa.ListArray.from_arrays(bounds, ids[ids != self._gap].astype(np.int32))

@@ -81,7 +81,8 @@ def test_the_transducer_shares_suffixes_and_knows_only_its_words(tmp_path):
     # The start, one state after each of w|t, a, l, k, e, i, n and d|g, and the final one.
     assert lexicon.states == 10
     known, ids = lexicon.look_up(pa.array(["talking", "walk", "walkeds", "walked", "zed"]))
-    assert (known.tolist(), ids.to_pylist()) == ([True, False, False, True, False], [[2, 4], [1, 3]])
+    assert known.tolist() == [True, False, False, True, False]
+    assert ids.to_pylist() == [[2, 4], [1, 3]]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

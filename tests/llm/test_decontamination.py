@@ -55,8 +55,9 @@ def test_hits_equal_brute_force(spark, broadcast, monkeypatch):
 
 
 def test_spans_or_whole_documents_are_removed(spark):
-    rows = [(1, "“Keep, the LEAKED answer! Rest... leaked answer"), (2, "- leaked answer"), (3, "ok.")]
-    docs, items = documents(spark, [*rows, (4, None)]), benchmark(spark, [(1, "Leaked answer?")])
+    rows = [(1, "“Keep, the LEAKED answer! Rest... leaked answer"), (2, "- leaked answer")]
+    docs = documents(spark, [*rows, (3, "ok."), (4, None)])
+    items = benchmark(spark, [(1, "Leaked answer?")])
     trimmed = decontamination.remove_contaminated_spans(docs, items)
     assert_same_rows(trimmed, [(1, "“Keep, the Rest... "), (2, "- "), (3, "ok."), (4, "")])
     clean = decontamination.drop_contaminated(docs, items)

@@ -37,7 +37,7 @@ def test_any_tree_equals_brute_force(spark, corpus, fan_in):
 
 
 def test_the_witness_keeps_colliding_digests_apart(spark, corpus, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.unhex(F.substring(F.md5(text), 1, 2)))
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.unhex(F.md5(text).substr(1, 2)))
     found = duplicate_groups(documents(spark, corpus)).drop("text_sha256")
     assert_same_rows(found, [row[:4] for row in brute_force(corpus)])
 

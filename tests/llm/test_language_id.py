@@ -50,7 +50,7 @@ def test_forward_backward_equals_summing_over_all_labellings(lane_length, monkey
 
 
 def test_code_switched_text_is_cut_at_its_switches(spark, model):
-    parts = [("aa", speak("aa", 20, "x")), ("cc", speak("cc", 8, "x")), ("bb", speak("bb", 12, "x"))]
+    parts = [(lang, speak(lang, n, "x")) for lang, n in (("aa", 20), ("cc", 8), ("bb", 12))]
     text = "... ".join(part for _, part in parts)
     found = identify_languages(documents(spark, [(1, text)]), model).first()
     assert [(lang, text[start:end]) for start, end, lang in found.segments] == parts

@@ -23,7 +23,7 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     bsd = "Copyright (c) 2020 Made Up Ltd.\nAll rights reserved.\n\n" + known.BSD_CLAUSES
     cases = {
         f"{filler}\n{MIT}": "MIT",
-        f"{filler}. This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        f"{filler}. It is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         "Licenced under the GNU GPLv2": "GPL-2.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",

@@ -1,6 +1,7 @@
 import hashlib
 import inspect
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from isotach.llm import queries
 from isotach.sources.tables import table_path
-from tests.llm.support import prose, run_sql
+from tests.llm.support import ODD_TEXTS, documents, prose, run_sql
 from tests.support import assert_same_rows
 
 QUERIES = [
@@ -21,7 +22,9 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", ["repeated_passages", "benchmark_contamination", "exact_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["repeated_passages", "benchmark_contamination", "exact_duplicates"]
+)
 def test_queries_equal_their_sql(spark, sample_tables, name):
     found = getattr(queries, name)(spark, sample_tables)
     expected = run_sql(sample_tables, getattr(queries, f"{name.upper()}_SQL"))
@@ -35,7 +38,8 @@ def test_token_digests_equal_the_library(spark, sample_tables):
     for row in pq.read_table(table_path(sample_tables, "documents")).to_pylist():
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         contents = np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((row["doc_id"], len(ids), *[hashlib.sha256(c).hexdigest() for c in contents]))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(queries.token_digests(spark, sample_tables), expected)
 
 
@@ -57,3 +61,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in clean]
     assert_same_rows(found, enumerate(digests))
+
+
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        ("language_id", [0, 1, 2, 3, 4]),
+        ("exact_dedup", [1, 10]),
+        ("simhash_near_dedup", [1, 2, 10]),
+        ("decontamination", []),
+        ("bpe_encoding", []),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, sample_tables, stage, dropped):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS)]
+    rows += [(10, "sent twice", "en", "web", 10)] * 2 + [(None, "has no id", "en", None, None)]
+    docs = documents(spark, rows, "lang string, source string, n_chars long")
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, sample_tables)
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert ids + Counter(dropped) == Counter(row[0] for row in rows)
+    assert stage == "bpe_encoding" or kept.dtypes == docs.dtypes

@@ -39,7 +39,7 @@ def test_unseen_hosts_are_judged_by_host_and_path(spark, model):
 def test_a_rule_overrides_the_model_and_odd_urls_get_a_verdict(spark, model):
     urls = ["http://casino.test/", "http://casino.example/", None, "", "x://h/" + "ab" * 100_000]
     docs = pages(spark, urls)
-    found = judge_urls(docs.union(docs), model, [Rule("allow", "test")]).orderBy("page_id").collect()
+    found = sorted(judge_urls(docs.union(docs), model, [Rule("allow", "test")]).collect())
     assert [row.verdict for row in found[:4]] == ["allow", "allow", "block", "block"]
     assert len(found) == 10 and all(0 <= row.block_probability <= 1 for row in found)
 
@@ -48,7 +48,7 @@ def test_the_longest_fitting_rule_wins(spark):
     rules = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "com", "/d")]
     rules += [Rule("allow", "a.b", "/"), Rule("block", "b", "/xy")]
     cases = {
-        "https://WWW.Example.ORG/es/1?q=/x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://W.Example.ORG/es/1?q=/x#y": ("w.example.org", "/es/1", "example.org/es/", "block"),
         "https://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
         "https://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "https://example.org?/es/": ("example.org", "", None, "allow"),
