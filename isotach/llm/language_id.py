@@ -1,9 +1,10 @@
 """The language of each word and document, by a linear-chain conditional random field.
 
-A word is a run of letters and marks, lower-cased. Its features are its prefixes and suffixes, its
-character n-grams and its entry in a lexicon, all hashed into one table of weights. Learned
-transitions let a word's neighbours speak for it, and forward-backward gives its probabilities.
-Documents are labelled only as wholes, so training splices their phrases into code-switched text.
+A word is a run of letters, marks and digits with at least one letter, lower-cased. Its features are
+its prefixes and suffixes, its character n-grams and its entry in a lexicon, all hashed into one
+table of weights. Learned transitions let a word's neighbours speak for it, and forward-backward
+gives its probabilities. Documents are labelled only as wholes, so training splices their phrases
+into code-switched text.
 """
 
 from dataclasses import dataclass
@@ -162,7 +163,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, in which one language has at least ``min_score``."""
+    """The documents, with all their columns, in which one language has at least ``min_score``.
+
+    A model that knows no language has no grounds to reject any text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
     return drop_documents(docs, identify_languages(docs, model).where(unclear))
 
@@ -172,7 +178,7 @@ def _words(texts: pa.Array, classes: np.ndarray) -> tuple:
     characters = Characters(texts)
     kinds = characters.kinds(classes)
     letters = kinds == batches.LETTER
-    words, starts, ends = characters.runs(letters | (kinds == batches.MARK))
+    words, starts, ends = characters.runs((kinds != batches.OTHER) & (kinds != batches.SPACE))
     lettered = np.logical_or.reduceat(letters, starts)
     owners = characters.owners(starts[lettered])
     origins = characters.starts[owners]

@@ -79,9 +79,16 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     assert_same_rows(kept.select("doc_id"), [(4,), (6,), (6,), (None,)])
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    docs = documents(spark, [(1, "words", None)], "lang string")
-    assert_same_rows(identify_languages(docs, fit_language_model(docs)), [(1, "und", 0.0, [])])
+def test_a_long_code_counts_as_one_word(spark, model):
+    text = speak("cc", 6) + " " + "7".join(["ka", "ti", "mo"] * 9)
+    assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "cc"
+
+
+def test_without_labels_texts_are_undetermined_but_not_rejected(spark):
+    docs = documents(spark, [(1, "words", None), (2, "12", None)], "lang string")
+    model = fit_language_model(docs)
+    assert_same_rows(identify_languages(docs, model), [(1, "und", 0.0, []), (2, "und", 0.0, [])])
+    assert_same_rows(keep_identified(docs, model).select("doc_id"), [(1,)])
 
 
 def test_held_out_accuracy(spark, sample_tables):
