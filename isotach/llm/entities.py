@@ -56,7 +56,9 @@ STRUCTURED = {
     ),
     "secret": EntityType(
         rf"""(?<=[:=] ?["']?)(?<=(?i:{SECRET_NAMES})["']? ?[:=] ?["']?)[A-Za-z0-9][\w+/-]{{7,}}+"""
-        rf"|(?:{KEY_PREFIXES})[A-Za-z0-9][\w-]{{15,}}+|(?=[a-fA-F]{{0,31}}+\d)[0-9a-fA-F]{{32,}}+",
+        rf"|(?:{KEY_PREFIXES})[A-Za-z0-9][\w-]{{15,}}+"
+        # Without a name or prefix, hexadecimal digits are taken for a key of 128 to 4096 bits.
+        r"|(?=[a-fA-F]{0,31}+\d)[0-9a-fA-F]{32,1024}+",
         kept_start=KEY_PREFIXES,
     ),
     "card": EntityType(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
@@ -76,7 +78,7 @@ TITLE = rf"(?:{'|'.join(TITLES)})[.]? "
 # Its one group is the name without titles. The look ahead spares most words the long lists.
 PERSON = (
     rf"(?=\p{{L}}++[.]? \p{{Lu}})(?:(?:{TITLE}){{1,3}}+|(?={GIVEN_NAME} {SURNAME}))"
-    rf"((?:{GIVEN_NAME} ){{0,3}}{SURNAME})"
+    rf"((?:{GIVEN_NAME} ){{0,3}}{SURNAME}(?: (?!{TITLE}){SURNAME})?)"
 )
 
 
