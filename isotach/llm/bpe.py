@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from isotach.llm.batches import as_unicode, map_texts
 from isotach.llm.corpus import texts_of
 from isotach.llm.lexicon import Lexicon, compile_lexicon
-from isotach.llm.vocabulary import SHORT_WORD_BYTES, Vocabulary, interleave
+from isotach.llm.vocabulary import Vocabulary, interleave
 from isotach.sources.paths import create_file, qualified_uri
 from isotach.workspace import new_folder, spooled
 
+LEXICON_WORD_BYTES = 64
+
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``count`` of each word (``text``) into which the tokenizer splits the documents."""
@@ -38,7 +40,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_
     It holds at most ``max_words`` short words that occur more than once. Words that tie for the
     last places are all left out. The file serves any corpus that uses the same vocabulary.
     """
-    worthwhile = (F.col("count") > 1) & (F.octet_length("text") <= SHORT_WORD_BYTES)
+    worthwhile = (F.col("count") > 1) & (F.octet_length("text") <= LEXICON_WORD_BYTES)
     with spooled(count_words(docs, vocabulary).where(worthwhile)) as counts:
         histogram = counts.groupBy(F.col("count").alias("frequency")).count()
         levels = histogram.orderBy(F.desc("frequency")).limit(max_words + 1).collect()

@@ -1,5 +1,6 @@
 """The rules of a byte-level BPE tokenizer file, applied to many texts or words at once."""
 
+import functools
 import heapq
 import json
 import re
@@ -17,7 +18,7 @@ CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 # The bytes that stand for themselves in a tokenizer file; the others follow from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Merging many words in step takes a pass per byte of the longest, so longer ones use a heap.
-SHORT_WORD_BYTES = 64
+SHORT_WORD_BYTES = 512
 
 
 class Vocabulary:
@@ -126,6 +127,7 @@ class Vocabulary:
         ids, ranks = start.tolist(), self._ranks(start, np.roll(start, -1)).tolist()
         before, after = list(range(-1, len(word))), list(range(1, len(ids) + 1))
         heap = sorted((rank, at) for at, rank in enumerate(ranks))
+        rank_of = functools.cache(lambda left, right: int(self._ranks(left, right)))
         while heap and heap[0][0] < len(self._merged):
             rank, at = heapq.heappop(heap)
             if rank == ranks[at]:
@@ -133,7 +135,7 @@ class Vocabulary:
                 ranks[after[at]], after[at] = None, after[after[at]]
                 before[after[at]] = at
                 for left, right in ((before[at], at), (at, after[at])):
-                    ranks[left] = int(self._ranks(ids[left], ids[right]))
+                    ranks[left] = rank_of(ids[left], ids[right])
                     heapq.heappush(heap, (ranks[left], left))
         return [id for id in ids if id != self._gap]
 
