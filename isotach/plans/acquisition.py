@@ -89,7 +89,7 @@ def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFr
 def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write archives as files, and describe each ``member`` as read back from them."""
     written = write_files(archives.withColumn("path", F.col("archive_name")), folder)
-    return describe_members(load_files(written.drop("refusal"), folder).drop("path"))
+    return describe_members(load_files(written, folder).drop("path"))
 
 
 def failures(downloads: DataFrame) -> DataFrame:

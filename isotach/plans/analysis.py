@@ -186,7 +186,7 @@ def draw_maps(values: DataFrame, output: str, by: Sequence[str] = ()) -> DataFra
     """Write one PNG per measure and ``by`` under ``output/images``; returns the index ``maps``."""
     markers = place_markers(values.select("measure", *by, *LOCATION, "value"), by)
     images = render_maps(markers, by).withColumn("size", F.length("content").cast("long"))
-    return publish(write_files(images, f"{output}/images").drop("refusal"), output, "maps")
+    return publish(write_files(images, f"{output}/images"), output, "maps")
 
 
 def map_archives(

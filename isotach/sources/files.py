@@ -103,27 +103,21 @@ class SharedFolder:
                 yield {"path": path, "size": info.size if info.is_file else None}
 
 
-def write_files(files: DataFrame, folder: str, strict: bool = True) -> DataFrame:
-    """Write every non-null ``content`` to its ``path`` in a folder, from the executors.
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write every non-null ``content`` to its ``path`` in a folder, and return the other columns.
 
-    A repeated task or run leaves the same files. A refused name fails the job if ``strict``.
-    Returns the other columns with ``refusal``: why the file was not written, or null.
+    The executors write. A repeated task or run leaves the same files; a refused name fails the job.
     """
     shared = SharedFolder(files.sparkSession, folder)
     paths.create_folder(files.sparkSession, folder)
 
     def write(rows: Rows) -> Rows:
         for row in rows:
-            try:
-                if (content := row.pop("content")) is not None:
-                    shared.write(row["path"], [content])
-            except RefusedName as refusal:
-                if strict:
-                    raise
-                row["refusal"] = refusal.args[0]
+            if (content := row.pop("content")) is not None:
+                shared.write(row["path"], [content])
             yield row
 
-    return checkpoint(map_files(files, write, columns_except(files, "content"), "refusal string"))
+    return checkpoint(map_files(files, write, columns_except(files, "content")))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

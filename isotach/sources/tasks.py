@@ -14,7 +14,7 @@ BATCH_BYTES = 8 << 20
 
 
 def map_files(
-    rows: DataFrame, task: Callable[[Rows], Rows], keep: list[str], add: str
+    rows: DataFrame, task: Callable[[Rows], Rows], keep: list[str], add: str = ""
 ) -> DataFrame:
     """Stream each partition through ``task``, which takes and yields rows as dictionaries.
 
@@ -22,7 +22,7 @@ def map_files(
     that a yielded row lacks are null. Results go back in batches of bounded size.
     """
     kept = [rows.schema[name] for name in keep]
-    schema = StructType(kept + StructType.fromDDL(add).fields).toNullable()
+    schema = StructType(kept + (StructType.fromDDL(add).fields if add else [])).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,12 +61,18 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_rows_read_stay_level_when_history_grows_tenfold(spark, tmp_path, monkeypatch, job):
+    opened, scan = set(), Store._scan
+
+    def noting(store: Store, folders: list[str], *layout):
+        opened.update(f"{store.root}/{folder}" for folder in folders)
+        return scan(store, folders, *layout)
+
+    monkeypatch.setattr(Store, "_scan", noting)
+
     def rows_opened(years: int) -> int:
-        folder, opened, scan = str(tmp_path / str(years)), set(), Store._scan
-        JOBS[job](spark, folder, 0, history(years))
-        with monkeypatch.context() as patch:
-            patch.setattr(Store, "_scan", lambda *call: opened.update(call[1]) or scan(*call))
-            JOBS[job](spark, folder, 1, BATCH)
+        JOBS[job](spark, str(tmp_path / str(years)), 0, history(years))
+        opened.clear()
+        JOBS[job](spark, str(tmp_path / str(years)), 1, BATCH)
         return sum(arrow_dataset.dataset(path).count_rows() for path in opened)
 
     assert 0 < rows_opened(2) == rows_opened(20)
