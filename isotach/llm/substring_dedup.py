@@ -5,18 +5,18 @@
 2. The other windows are cut out as blocks and compared by 128-bit keys. Those that recur in several
    documents are confirmed, and neighbours that only ever occur together are chained into a passage.
    An occurrence of a confirmed window is therefore always inside an occurrence of its passage.
-3. Documents are dealt into shards. Each shard compiles the passages that may occur in it into
+3. Documents are dealt into shards. Each shard compiles the passages that may recur in it into
    automata and streams all its documents through them. So a document is scanned once, however many
    shards the corpus needs, and only an exact match of the words removes anything.
 """
 
-import hashlib
 import math
 from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
@@ -25,22 +25,22 @@ from pyspark.sql import functions as F
 from isotach.joins import join_on, shuffle_join
 from isotach.llm.batches import arrow_schema, as_bytes, map_texts, run_starts
 from isotach.llm.corpus import texts_of
-from isotach.workspace import checkpoint, releasing_shuffles, shuffle_width, spooled, spools
+from isotach.workspace import Spool, checkpoint, releasing_shuffles, shuffle_width, spooled, spools
 
 # A window's place is the number of its block, followed by this many bits for its offset there.
 OFFSET_BITS = 8
 BLOCK_WINDOWS = 1 << OFFSET_BITS
-# Automata take about a hundred bytes per character, and hold longer words by their digests.
+# Automata take about a hundred bytes per character.
 AUTOMATON_CHARACTERS = 1 << 20
-SPELLED_WORD_BYTES = 64
+# They read a word as two characters, of which the first has only this many values, because a state
+# searches its arcs one by one.
+OPENING_CHARACTERS = 32
 
 RESULT = """
     doc_id long, n_words long, n_removed long, removed array<struct<start long, end long>>,
     text binary
 """
 
-Spool = Callable[[DataFrame], DataFrame]
-
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, shard_bytes: int = 2 << 20
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     result = arrow_schema(RESULT)
 
     def scan(documents: pa.Table, blocks: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_scan_shard(documents, blocks, window), result)
+        return pa.table(_scan_shard(documents, blocks, window), schema=result)
 
     dealt = texts.select(shard, "doc_id", "text").groupBy("shard")
     scanned = dealt.cogroup(patterns.groupBy("shard")).applyInArrow(scan, RESULT)
@@ -76,7 +76,7 @@ def remove_repeated_passages(
 
 
 def _half_hasher(window: int) -> Callable[[list[bytes]], np.ndarray]:
-    """Hashes every half-window of some words. Window ``n`` has halves ``n``, ``n + window // 2``."""
+    """Hashes every half-window. Window ``n`` has the halves ``n`` and ``n + window // 2``."""
     factors = np.random.default_rng(0).integers(0, 2**64, window - window // 2, np.uint64) | 1
 
     def halves(words: list[bytes]) -> np.ndarray:
@@ -123,7 +123,7 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     def task(piece: pa.RecordBatch) -> list:
         owners, excerpts = [], []
         for row in piece.to_pylist():
-            words = _words(row["text"])
+            words = row["text"].split()
             for start, end in _merged([(run["start"], run["end"]) for run in row["runs"]]):
                 end = min(end, len(words) - window + 1)
                 for first in range(start, end, BLOCK_WINDOWS):
@@ -137,7 +137,7 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
 
 
 def _patterns_by_shard(excerpts: DataFrame, shard: Column, window: int, stored: Spool) -> DataFrame:
-    """Per ``shard``, each block's ``text`` and those of its ``passages`` that may occur there."""
+    """Per ``shard``, each block's ``text`` and those of its ``passages`` that may recur there."""
     content = F.xxhash64("text").alias("content")
     distinct = excerpts.groupBy("text").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
@@ -149,9 +149,11 @@ def _patterns_by_shard(excerpts: DataFrame, shard: Column, window: int, stored:
     openings = windows.select("content", F.xxhash64("left", "right").alias("key"))
     contained = join_on(openings, passages, ["key"]).groupBy("content", "block")
     needs = contained.agg(F.collect_set("passage").alias("passages"))
-    wanted = shuffle_join(excerpts.select(content, shard).distinct(), stored(needs), ["content"])
+    users = excerpts.groupBy(content, shard).agg(F.max("doc_id").alias("last_doc"))
     by_shard = (
-        wanted.select("shard", "block", F.explode("passages").alias("passage"))
+        shuffle_join(users, stored(needs), ["content"])
+        .withColumn("passage", F.explode("passages"))
+        .where(F.col("passage.first_doc") < F.col("last_doc"))
         .groupBy("shard", "block")
         .agg(F.collect_set("passage").alias("passages"))
     )
@@ -215,30 +217,67 @@ def _chained(recurring: DataFrame) -> DataFrame:
     return chains.agg(F.min_by("key", "place").alias("key"), passage.alias("passage")).drop("chain")
 
 
-def _scan_shard(documents: pa.Table, blocks: pa.Table, window: int) -> list[dict]:
-    rows = documents.to_pylist()
-    streams = [_stream(_words(row["text"])) for row in rows]
-    matches = [[] for _ in rows]
-    for automaton in _automata(blocks, window):
-        for row, stream, found in zip(rows, streams, matches):
-            if row["doc_id"] is not None:
-                found += _merged(
-                    (end - width, end)
-                    for end, (width, first_doc) in automaton.iter(stream)
-                    if first_doc < row["doc_id"]
-                )
-    return [_without(*scanned) for scanned in zip(rows, streams, matches)]
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
 
 
-def _automata(blocks: pa.Table, window: int) -> Iterator[ahocorasick.Automaton]:
+def _scan_shard(documents: pa.Table, blocks: pa.Table, window: int) -> list:
+    """The columns of the result. Words are numbered across the documents and then the blocks."""
+    words, bounds = _split([*documents["text"].chunks, *blocks["text"].chunks])
+    stream, count = _spelled(words), len(documents)
+    removed = [[] for _ in range(count)]
+    for automaton in _automata(stream, bounds[count:], blocks["passages"], window):
+        for row, doc_id in enumerate(documents["doc_id"].to_pylist()):
+            matches = automaton.iter(stream[2 * bounds[row] : 2 * bounds[row + 1]])
+            repeats = [
+                (last // 2 + 1 - length, last // 2 + 1)
+                for last, (length, first_doc) in matches
+                if doc_id is not None and first_doc < doc_id
+            ]
+            removed[row] = _merged(removed[row] + repeats)
+
+    stays = np.ones(len(words), bool)
+    for origin, spans in zip(bounds, removed):
+        for start, end in spans:
+            stays[origin + start : origin + end] = False
+    bounds = bounds[: count + 1]
+    kept = pa.LargeListArray.from_arrays(np.append(0, stays.cumsum())[bounds], words.filter(stays))
+    sizes, texts = np.diff(bounds), pc.binary_join(kept, pa.scalar(b" ", words.type))
+    return [documents["doc_id"], sizes, sizes - np.diff(kept.offsets), removed, texts]
+
+
+def _split(chunks: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where each text's words start, with the end of the last."""
+    texts = pa.concat_arrays([chunk.cast(pa.large_binary()) for chunk in chunks])
+    pieces = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+    filled = pc.binary_length(pieces.values).to_numpy() > 0
+    words = pieces.values.view(pa.large_binary()).filter(filled)
+    return words, np.append(0, filled.cumsum())[pieces.offsets]
+
+
+def _spelled(words: pa.Array) -> str:
+    """Two characters per word, from two ranges, so that only whole and equal words can match."""
+    high, low = np.divmod(words.dictionary_encode().indices.to_numpy(), OPENING_CHARACTERS)
+    codes = np.column_stack([low, high + OPENING_CHARACTERS]) + 1
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def _automata(
+    stream: str, origins: np.ndarray, passages: pa.ChunkedArray, window: int
+) -> Iterator[ahocorasick.Automaton]:
     """Compile a shard's passages, into several automata if one would grow too large."""
     automaton, size = ahocorasick.Automaton(), 0
-    for text, passages in zip(blocks["text"], blocks["passages"]):
-        words = text.as_py().split(b" ")
-        for offset, windows, first_doc in map(dict.values, passages.as_py()):
-            pattern = _stream(words[offset : offset + windows + window - 1])
-            automaton.add_word(pattern, (len(pattern) - 1, first_doc))
-            size += len(pattern)
+    for origin, in_block in zip(origins.tolist(), passages):
+        for offset, windows, first_doc in map(dict.values, in_block.as_py()):
+            start, length = origin + offset, windows + window - 1
+            automaton.add_word(stream[2 * start : 2 * (start + length)], (length, first_doc))
+            size += 2 * length
             if size >= AUTOMATON_CHARACTERS:
                 automaton.make_automaton()
                 yield automaton
@@ -247,46 +286,3 @@ def _automata(blocks: pa.Table, window: int) -> Iterator[ahocorasick.Automaton]:
     if size:
         automaton.make_automaton()
         yield automaton
-
-
-def _words(text: bytes) -> list[bytes]:
-    """The words as automata hold them. No real word holds the tab that marks a digest."""
-    words = text.split()
-    if max(map(len, words), default=0) <= SPELLED_WORD_BYTES:
-        return words
-    return [
-        word if len(word) <= SPELLED_WORD_BYTES else b"\t" + _sha256(word) for word in words
-    ]
-
-
-def _sha256(word: bytes) -> bytes:
-    return hashlib.sha256(word).hexdigest().encode()
-
-
-def _stream(words: list[bytes]) -> str:
-    """One character per byte, with a space on each side of every word, so only whole ones match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _merged(spans) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _without(row: dict, stream: str, matches: list[tuple[int, int]]) -> dict:
-    """Cut out the matches, each of which runs from one space of the stream to another."""
-    words, kept, removed = row["text"].split(), [], []
-    character = word = 0
-    for opening, closing in _merged(matches):
-        start = word + stream.count(" ", character, opening)
-        kept += words[word:start]
-        character, word = closing, start + stream.count(" ", opening, closing)
-        removed.append({"start": start, "end": word})
-    kept += words[word:]
-    counts = {"n_words": len(words), "n_removed": len(words) - len(kept)}
-    return {"doc_id": row["doc_id"], **counts, "removed": removed, "text": b" ".join(kept)}
