@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from isotach.schema import WIND_SPEED
 from isotach.sources.station_csv import parse_station_folder, records
 from isotach.sources.store import Store
 from isotach.sources.tables import load_observations, load_table
-from tests.support import assert_same_rows, report, run_sql, station_csv
+from tests.support import assert_same_rows, failing_once, report, run_sql, station_csv
 
 # The queries that describe the schema, and so have rows even without any data.
 ROWS_WITHOUT_DATA = {"column_profile": 125, "measure_label": 16}
@@ -111,17 +110,6 @@ def test_the_readings_of_one_busy_location_are_shared_out(spark, small_partition
     assert sum(sizes) == 600_000 and max(sizes) <= 100_000
 
 
-def failing_once(rows: DataFrame) -> DataFrame:
-    """Every task hands on all its rows and then fails, on its first attempt only."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_the_analysis_survives_failing_tasks(spark, awkward_tables, output):
     rows = load_observations(spark, awkward_tables).select(*analysis.KEPT_FIELDS, WIND_SPEED)
     heatmap = analysis.analyse_observations(failing_once(rows), output)
