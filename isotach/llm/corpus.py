@@ -9,6 +9,8 @@ from isotach.joins import join_on, sized, top_rows
 from isotach.sources.tables import table_path
 from isotach.workspace import checkpoint
 
+ROWS_PER_LANE = 10
+
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Scan one of the corpus tables in the folder ``tables``."""
@@ -36,13 +38,16 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` rows of each non-null ``label``, chosen by a hash of ``doc_id``.
 
     A threshold on the hash first thins each class where it lies, so only about twice the sample is
-    ever shuffled.
+    ever shuffled. That is dealt into many lanes, each of which takes its share.
     """
     labelled = rows.where(F.col(label).isNotNull())
     totals = checkpoint(labelled.groupBy(label).agg(F.count("*").alias("_total")))
     draw = F.pmod(F.xxhash64("doc_id"), F.col("_total"))
     thinned = join_on(labelled, totals, [label], right_rows=totals.count()).where(draw < 2 * size)
-    return top_rows(thinned, [label], [draw, *rows.columns], size).select(rows.columns)
+    lanes = max(size // ROWS_PER_LANE, 1)
+    dealt = thinned.withColumn("_lane", F.pmod(F.xxhash64(label, "doc_id"), lanes))
+    chosen = top_rows(dealt, [label, "_lane"], [draw, *rows.columns], size // lanes)
+    return chosen.select(rows.columns)
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
