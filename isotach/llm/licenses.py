@@ -115,7 +115,7 @@ def _rarity(templates_with_term: Column, templates: int) -> Column:
 
 
 def _template_index(wordings: DataFrame, templates: int) -> DataFrame:
-    """Per term, its ``rarity`` among the templates and its weight in each one's unit vector.
+    """Per template and term, the term's ``rarity`` and its ``share`` of the unit vector.
 
     Rarity is not taken from the files, so that a licence is found however common it is there.
     """
@@ -123,11 +123,7 @@ def _template_index(wordings: DataFrame, templates: int) -> DataFrame:
     rarity = _rarity(F.count("*").over(Window.partitionBy("term")), templates)
     weight = F.col("frequency") * F.col("rarity")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    postings = terms.withColumn("rarity", rarity).withColumn("share", weight / length)
-    grouped = postings.groupBy("term", "rarity")
-    posting = F.struct("template", "license", "share")
-    index = checkpoint(grouped.agg(F.collect_list(posting).alias("postings")))
-    return sized(index, index.agg(F.sum(F.size("postings"))).first()[0])
+    return checkpoint(terms.withColumn("rarity", rarity).withColumn("share", weight / length))
 
 
 def _best_matches(files: DataFrame, index: DataFrame, templates: int, floor: float) -> DataFrame:
@@ -137,11 +133,14 @@ def _best_matches(files: DataFrame, index: DataFrame, templates: int, floor: flo
     terms = _term_frequencies(notices.repartition("file"), ["file", "notice"])
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), templates))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("file", "notice")))
+    entries = index.count()
+    rarities = sized(index.select("term", "rarity").distinct(), entries)
+    postings = sized(index.select("term", "template", "license", "share"), entries)
     products = (
-        terms.join(index, "term", "left")
+        terms.join(rarities, "term", "left")
         .withColumn("weight", weight)
         .withColumn("length", length)
-        .select("file", "notice", "weight", "length", F.inline("postings"))
+        .join(postings, "term")
         .groupBy("file", "notice", "length", "template", "license")
         .agg(F.sum(F.col("weight") * F.col("share")).alias("shared"))
         .withColumn("similarity", F.round(F.col("shared") / F.col("length"), 6))
