@@ -18,15 +18,19 @@ def decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
+def _meaning(name: Column) -> Column:
+    """Searches one text of all entities, which weighs far less on a plan than a map of them."""
+    table = F.lit("".join(ITEM_END + key + KEY_END + text for key, text in html5.items()))
+    rest = F.split_part(table, F.concat(F.lit(ITEM_END), name, F.lit(KEY_END)), F.lit(2))
+    return F.get(F.array_remove(F.array(F.substring_index(rest, ITEM_END, 1)), ""), 0)
+
+
 def _decode_start(piece: Column) -> Column:
-    meanings = ITEM_END.join(name + KEY_END + text for name, text in html5.items())
-    table = F.str_to_map(F.lit(meanings), F.lit(ITEM_END), F.lit(KEY_END))
     # The oldest names also count without their semicolon, the longest first.
     old = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
     names = [F.regexp_extract(piece, rf"\A&({form})", 1) for form in (r"\w+;", "|".join(old))]
     readings = F.transform(
-        F.array(*names),
-        lambda name: F.concat(F.try_element_at(table, name), F.substr(piece, F.length(name) + 2)),
+        F.array(*names), lambda name: F.concat(_meaning(name), F.substr(piece, F.length(name) + 2))
     )
     after_number = F.regexp_replace(piece, r"\A&#([0-9]+|[xX][0-9a-fA-F]+);?", "")
     character = F.transform(F.array(_number(piece)), _character)[0]

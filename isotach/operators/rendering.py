@@ -14,6 +14,7 @@ from isotach.functions.names import escape_name
 from isotach.joins import join_on
 from isotach.operators.canvas import CENTRE_X, CENTRE_Y, MAP_HEIGHT, MAP_WIDTH, draw_map
 from isotach.operators.observations import with_point
+from isotach.schema import HOURLY_MEASURES
 from isotach.workspace import checkpoint, task_count
 
 EXTENT = ["west", "east", "south", "north"]
@@ -34,13 +35,13 @@ def place_markers(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     extents = points.groupBy(*keys).agg(*[edge.alias(name) for edge, name in zip(edges, EXTENT)])
     west, east, south, north = map(F.col, EXTENT)
     fitting = F.greatest((east - west) / MAP_WIDTH, (north - south) / MAP_HEIGHT)
-    scale = F.when(fitting > 0, fitting).otherwise(POINT_SCALE)
-    extents = checkpoint(extents.withColumn("scale", scale))
+    extents = extents.withColumn("scale", F.when(fitting > 0, fitting).otherwise(POINT_SCALE))
 
     def offset(place: Column, low: Column, high: Column) -> Column:
         return F.round((place - low - (high - low) / 2) / F.col("scale")).cast("int")
 
-    return join_on(points, extents, keys, right_rows=extents.count()).withColumns(
+    framed = join_on(points, extents, keys, right_rows=None if by else len(HOURLY_MEASURES))
+    return framed.withColumns(
         {"pixel_x": CENTRE_X + offset(x, west, east), "pixel_y": CENTRE_Y - offset(y, south, north)}
     )
 

@@ -81,10 +81,11 @@ def analyse_archives(
     unselected = dict.fromkeys(set(HOURLY_MEASURES) - set(measures), F.lit(None).cast("string"))
     by = ["archive_name"]
     store = Store(spark, output)
-    names = checkpoint(visible_files(spark, landing, suffix).select(F.col("path").alias(*by)))
+    landed = visible_files(spark, landing, suffix).select(F.col("path").alias("archive_name"))
+    replaced = checkpoint(landed) if store.tables() else None
 
     def put(name: str, rows: DataFrame) -> DataFrame:
-        return store.upsert(name, rows, by, remove=names)
+        return store.upsert(name, rows, by, remove=replaced)
 
     archives = read_archives(spark, landing, suffix)
     with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as narrow:
