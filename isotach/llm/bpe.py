@@ -6,11 +6,11 @@ ids do not depend on what the lexicon holds.
 """
 
 import itertools
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.llm.batches import as_unicode, map_texts
@@ -21,6 +21,7 @@ from isotach.sources.paths import create_file, qualified_uri
 from isotach.workspace import new_folder, spooled
 
 LEXICON_WORD_BYTES = 64
+ENCODED = "doc_id long, ids array<int>"
 
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,19 +65,28 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None)
     text gets its id. Rows are encoded on their own, whatever their ``doc_id``. Without the path of
     a ``lexicon``, one is built from ``docs``.
     """
-    lexicon = lexicon or build_lexicon(docs, vocabulary)
-    docs.sparkSession.sparkContext.addFile(qualified_uri(docs.sparkSession, lexicon))
-    file_name = lexicon.rpartition("/")[2]
+    to_ids = _encoder(docs.sparkSession, vocabulary, lexicon or build_lexicon(docs, vocabulary))
 
     def task(piece: pa.RecordBatch) -> list:
-        words, firsts = vocabulary.split(piece["text"])
-        coded = words.dictionary_encode()
-        known, looked_up = Lexicon(SparkFiles.get(file_name)).look_up(coded.dictionary)
-        unseen = vocabulary.merge(coded.dictionary.filter(~known))
-        ids = interleave(known, looked_up, unseen).take(coded.indices)
-        return [piece["doc_id"], pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)]
+        return [piece["doc_id"], to_ids(piece["text"])]
 
-    return map_texts(as_unicode(texts_of(docs)), task, "doc_id long, ids array<int>")
+    return map_texts(as_unicode(texts_of(docs)), task, ENCODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None) -> DataFrame:
+    """:func:`encode`, with the text ``decoded`` from the ids and with the ids ``packed``.
+
+    Packed ids are little-endian unsigned 32-bit integers, as training loaders read them. Doing all
+    three in one step takes one Python worker per core, where a chain of steps would take two.
+    """
+    to_ids = _encoder(docs.sparkSession, vocabulary, lexicon or build_lexicon(docs, vocabulary))
+
+    def task(piece: pa.RecordBatch) -> list:
+        ids = to_ids(piece["text"])
+        packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+        return [piece["doc_id"], ids, packed, vocabulary.decode(ids)]
+
+    return map_texts(as_unicode(texts_of(docs)), task, f"{ENCODED}, packed binary, decoded string")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -92,13 +102,19 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(spell, "string")(ids)
 
 
-def packed(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, as training loaders read them."""
+def _encoder(
+    spark: SparkSession, vocabulary: Vocabulary, lexicon: str
+) -> Callable[[pa.Array], pa.ListArray]:
+    """Have every executor fetch the lexicon, and give what turns texts into ids there."""
+    spark.sparkContext.addFile(qualified_uri(spark, lexicon))
+    file_name = lexicon.rpartition("/")[2]
 
-    def pack(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy().astype("<u4")
-        bounds = 4 * np.append(0, np.cumsum(lists.value_lengths().fill_null(0))).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(flat)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+    def to_ids(texts: pa.Array) -> pa.ListArray:
+        words, firsts = vocabulary.split(texts)
+        coded = words.dictionary_encode()
+        known, looked_up = Lexicon(SparkFiles.get(file_name)).look_up(coded.dictionary)
+        unseen = vocabulary.merge(coded.dictionary.filter(~known))
+        ids = interleave(known, looked_up, unseen).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
-    return F.arrow_udf(pack, "binary")(ids)
+    return to_ids

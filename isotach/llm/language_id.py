@@ -15,8 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.llm import batches
-from isotach.llm.batches import Characters, as_unicode, changes, map_texts
+from isotach.llm.batches import (
+    LETTER,
+    OTHER,
+    SPACE,
+    Characters,
+    as_unicode,
+    changes,
+    character_classes,
+    map_texts,
+)
 from isotach.llm.corpus import drop_documents, sample_per_class, texts_of
 from isotach.llm.crf import Posterior, forward_backward
 
@@ -136,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probable language, by character from 0 and without their ends. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no language.
     """
-    classes = batches.character_classes()
+    classes = character_classes()
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     def task(piece: pa.RecordBatch) -> list:
@@ -177,8 +185,8 @@ def _words(texts: pa.Array, classes: np.ndarray) -> tuple:
     """The words of some texts, the number of the text of each, and its start and end there."""
     characters = Characters(texts)
     kinds = characters.kinds(classes)
-    letters = kinds == batches.LETTER
-    words, starts, ends = characters.runs((kinds != batches.OTHER) & (kinds != batches.SPACE))
+    letters = kinds == LETTER
+    words, starts, ends = characters.runs((kinds != OTHER) & (kinds != SPACE))
     lettered = np.logical_or.reduceat(letters, starts)
     owners = characters.owners(starts[lettered])
     origins = characters.starts[owners]
@@ -186,7 +194,7 @@ def _words(texts: pa.Array, classes: np.ndarray) -> tuple:
 
 
 def _sample_phrases(docs: DataFrame, documents: int, phrases: int) -> pa.Table:
-    classes = batches.character_classes()
+    classes = character_classes()
 
     def task(piece: pa.RecordBatch) -> list:
         words, owners, _, _ = _words(piece["text"], classes)

@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 
 from isotach.arrays import from_matrix, to_matrix
 from isotach.joins import join_on, salted_lookup
-from isotach.llm import batches
-from isotach.llm.batches import Characters, as_unicode, changes, map_texts
+from isotach.llm.batches import (
+    LETTER,
+    NUMBER,
+    OTHER,
+    SPACE,
+    Characters,
+    as_unicode,
+    changes,
+    character_classes,
+    map_texts,
+)
 from isotach.llm.corpus import sample_per_class
 from isotach.workspace import Spool, checkpoint, spools
 
@@ -69,7 +78,7 @@ def score_quality(
 
 
 def _measure(rows: DataFrame) -> DataFrame:
-    classes = batches.character_classes()
+    classes = character_classes()
 
     def task(piece: pa.RecordBatch) -> list:
         words, statistics = _text_statistics(piece["text"], classes)
@@ -83,7 +92,7 @@ def _text_statistics(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray,
     """Per text, its number of words and a row of sizes and shares that suit any language."""
     characters = Characters(texts)
     kinds = characters.kinds(classes)
-    words, starts, ends = characters.runs(kinds != batches.SPACE)
+    words, starts, ends = characters.runs(kinds != SPACE)
     owners, coded = characters.owners(starts), words.dictionary_encode()
     counts = np.bincount(owners, minlength=len(texts))
     printed = np.bincount(owners, ends - starts, len(texts)).clip(min=1)
@@ -99,10 +108,10 @@ def _text_statistics(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray,
     favourite = np.zeros(len(texts), np.int64)
     np.maximum.at(favourite, distinct >> 32, repeats - 1)
     shares = [
-        of_characters(batches.OTHER),
-        of_characters(batches.NUMBER),
+        of_characters(OTHER),
+        of_characters(NUMBER),
         of_words(pc.utf8_is_upper(coded.dictionary).take(coded.indices)),
-        of_words(~np.logical_or.reduceat(kinds == batches.LETTER, starts)),
+        of_words(~np.logical_or.reduceat(kinds == LETTER, starts)),
         of_words(~changes(uses)),
         np.bincount(distinct >> 32, repeats - 1, len(texts)) / counts.clip(min=1),
         favourite / counts.clip(min=1),

@@ -83,11 +83,11 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     ``tokenizer`` is a file's path, by default that of the standard one in ``TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

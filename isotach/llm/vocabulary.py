@@ -10,8 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from isotach.llm import batches
-from isotach.llm.batches import Characters, byte_view, changes
+from isotach.llm.batches import (
+    MARK,
+    OTHER,
+    SPACE,
+    Characters,
+    byte_view,
+    changes,
+    character_classes,
+)
 
 # The endings that byte-level tokenizers split off with their apostrophe.
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
@@ -43,7 +50,7 @@ class Vocabulary:
         pairs = np.array([*(ids[a] << 32 | ids[b] for a, b in merges), np.iinfo(np.int64).max])
         self._merged = np.array([ids[a + b] for a, b in merges], np.int32)
         self._pairs, self._pair_ranks = np.sort(pairs), np.argsort(pairs).astype(np.int32)
-        self._classes = batches.character_classes()
+        self._classes = character_classes()
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and where each text's words start, with the end of the last.
@@ -147,13 +154,13 @@ def interleave(chosen: np.ndarray, where_true: pa.Array, where_false: pa.Array)
 
 
 def _word_openings(characters: Characters, kinds: np.ndarray) -> np.ndarray:
-    codes, kinds = characters.codes, np.where(kinds == batches.MARK, batches.OTHER, kinds)
+    codes, kinds = characters.codes, np.where(kinds == MARK, OTHER, kinds)
     opens, within = changes(kinds), np.ones(len(codes) + 1, bool)
     within[characters.starts] = False
     opens |= ~within[:-1]
 
     # The last white space before a word stands apart, and joins the word if it is a plain space.
-    white = kinds == batches.SPACE
+    white = kinds == SPACE
     last = np.flatnonzero(white[:-1] & ~white[1:] & within[1:-1])
     opens[last] = True
     opens[last[codes[last] == ord(" ")] + 1] = False

@@ -67,10 +67,10 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     assert found == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
 
 
-def test_ids_are_packed_little_endian(spark):
-    rows = spark.createDataFrame(zip([[1, 258], [], None]), "ids array<int>").coalesce(1)
-    found = [bytes(data) for data, in rows.select(bpe.packed("ids")).collect()]
-    assert found == [b"\1\0\0\0\2\1\0\0", b"", b""]
+def test_a_round_trip_packs_the_ids_little_endian(spark, vocabulary):
+    found = bpe.round_trip(documents(spark, [(1, '"he'), (2, ""), (3, None)]), vocabulary)
+    expected = [(1, [1, 258], b"\1\0\0\0\2\1\0\0", '"he'), (2, [], b"", ""), (3, [], b"", "")]
+    assert_same_rows(found, expected)
 
 
 def test_the_transducer_shares_suffixes_and_knows_only_its_words(tmp_path):
