@@ -3,11 +3,15 @@ nor a retried task changes the outcome."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.joins import top_rows
+from isotach.joins import salted_lookup, top_rows
+from isotach.operators.numbering import hash_blocks, number_rows
 from isotach.schema import LOCATION
+from isotach.workspace import checkpoint, shuffle_width
+
+DRAWS_PER_LOT = 100_000
 
 
 def sample_files(
@@ -15,22 +19,32 @@ def sample_files(
 ) -> DataFrame:
     """Exactly ``draws`` uniform draws with replacement from each group's distinct ``file_url``.
 
-    A draw is won by the URL with the least hash, which needs no numbering of a large group.
+    Prefix sums number the URLs in the order of their hashes, and a draw is one of those numbers.
+    So the work grows with the files plus the draws, and no task holds a whole group of either.
     """
-    ticket = F.struct(F.xxhash64(F.lit(seed), *by, "draw", "file_url"), "file_url")
-    return (
-        manifest.select(*by, "file_url")
-        .distinct()
-        .withColumn("draw", _each_draw(draws))
-        .groupBy(*by, "draw")
-        .agg(F.count("*").alias("population"), F.min(ticket)["file_url"].alias("file_url"))
-    )
+    _check(draws)
+    urls = manifest.select(*by, "file_url").distinct()
+    blocked = checkpoint(hash_blocks(urls.withColumn("hash", F.xxhash64("file_url")), "hash"))
+    numbered = number_rows(blocked, by, ["hash", "file_url"]).drop("hash")
+
+    groups = blocked.groupBy(*by).agg(F.count("*").alias("population")).where("population > 0")
+    first, last = F.col("first"), F.lit(draws - 1)
+    lots = groups.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(DRAWS_PER_LOT))))
+    if draws > DRAWS_PER_LOT:
+        lots = lots.repartition(shuffle_width(manifest.sparkSession), *by, "first")
+    lot = F.sequence(first, first + F.least(last - first, F.lit(DRAWS_PER_LOT - 1)))
+    number = F.pmod(F.xxhash64(F.lit(seed), *by, "draw"), F.col("population"))
+    tickets = lots.withColumn("draw", F.explode(lot)).withColumn("number", number)
+    drawn = salted_lookup(tickets, numbered, [*by, "number"], ["draw"], "inner")
+    return drawn.select(*by, "draw", "population", "file_url")
 
 
 def draw_from_pages(listed: DataFrame, draws: int = 10, seed: int = 0) -> DataFrame:
     """Exactly ``draws`` uniform draws with replacement from each page's ``names``."""
+    _check(draws)
+    each_draw = F.explode(F.sequence(F.lit(0), F.lit(draws - 1)))
     index = F.pmod(F.xxhash64(F.lit(seed), "page_id", "draw"), F.size("names")).cast("int")
-    drawn = listed.withColumn("draw", _each_draw(draws)).withColumn("name", F.get("names", index))
+    drawn = listed.withColumn("draw", each_draw).withColumn("name", F.get("names", index))
     return drawn.select("page_id", "draw", "name", F.concat("url", "name").alias("file_url"))
 
 
@@ -51,7 +65,6 @@ def sample_readings(tally: DataFrame, size: int = 200, seed: int = 0) -> DataFra
     return drawn.select(*LOCATION, (F.col("rank") - 1).alias("draw"), "value")
 
 
-def _each_draw(draws: int) -> Column:
+def _check(draws: int) -> None:
     if draws < 1:
         raise ValueError(f"the number of draws must be at least 1, not {draws}")
-    return F.explode(F.sequence(F.lit(0), F.lit(draws - 1)))

@@ -1,12 +1,13 @@
 """Builders of small inputs, and a comparison of results that ignores row order."""
 
+import contextlib
 import csv
 import datetime
 import io
 import math
 import warnings
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import duckdb
 import pyarrow as pa
@@ -107,6 +108,18 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
