@@ -1,7 +1,8 @@
 """The corpus operators with production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents``, ``benchmark`` and ``labels``. Where SQL can state a result, a
-constant beside the function does so in DuckDB's dialect; the tests hold the function to it.
+The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``. Where SQL
+can state a result, a constant beside the function does so in DuckDB's dialect; the tests hold the
+function to it.
 """
 
 import os
@@ -13,9 +14,12 @@ from isotach.llm import bpe
 from isotach.llm.corpus import held_out, load
 from isotach.llm.decontamination import find_contamination
 from isotach.llm.exact_dedup import duplicate_groups
+from isotach.llm.hard_negatives import mine_hard_negatives
 from isotach.llm.language_id import fit_language_model, identify_languages
+from isotach.llm.mixing import Recipe, cycled_weights, plan_mix
 from isotach.llm.quality import score_quality
 from isotach.llm.simhash import near_duplicate_groups
+from isotach.llm.spelling import group_spelling_variants, letter_runs
 from isotach.llm.substring_dedup import remove_repeated_passages
 from isotach.llm.surrogates import replace_personal_data
 from isotach.llm.vocabulary import Vocabulary
@@ -24,6 +28,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SURROGATE_KEY_SETTING = "spark.isotach.surrogates.secret"
 # Anyone can test guesses against this key. It only makes trial runs repeatable.
 TRIAL_KEY = "isotach trial key"
+# Shorter words are too often one edit away from a different word.
+VARIANT_LENGTH = 6
 
 
 def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,3 +172,34 @@ FROM (
 )
 WINDOW equal AS (PARTITION BY spaced)
 """
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes from each document, in at most two epochs.
+
+    The sources, in code-point order with null last, weigh 5, 2, 1, 5, 2, 1 and so on.
+    """
+    docs = load(spark, tables, "documents")
+    plan = plan_mix(docs, cycled_weights(docs, [5, 2, 1]), Recipe(share=1.5, max_epochs=2))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """The :func:`variant_groups` of the words in all documents."""
+    return variant_groups(letter_runs(load(spark, tables, "documents"), VARIANT_LENGTH))
+
+
+def variant_groups(occurrences: DataFrame) -> DataFrame:
+    """Each long word that occurs five times, under a near word that is five times as frequent."""
+    return group_spelling_variants(occurrences, VARIANT_LENGTH, min_count=5, dominance=5)
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """The :func:`training_triples` of all embeddings."""
+    return training_triples(load(spark, tables, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, five positives with ten negatives each at 30 to 90% of its score."""
+    is_anchor = F.col("vec_id") % 100 == 0
+    return mine_hard_negatives(embeddings, is_anchor, positives=5, negatives=10, band=(30, 90))

@@ -15,6 +15,7 @@ CLASHING = """
     row rows run leaf digest witness first kept keep_id fingerprint cell mask component shard words
     start length hash version spans listed count rank type value pattern score host label features
     file directory license prediction probability lang_pred ids _lane _total
+    key size block copies offset target taken cap n counts node spent near id vector anchor tile
 """.split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "...", "\0", "x" * 70_000, "Ünï\u00a0cödé 字 🙂"]
@@ -41,6 +42,6 @@ def by_id(rows: DataFrame) -> dict:
 
 def run_sql(tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(tables, name)}'")
         return connection.sql(sql).to_arrow_table()

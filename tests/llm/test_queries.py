@@ -45,7 +45,7 @@ def test_token_digests_equal_the_library(spark, sample_tables):
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, sample_tables, tmp_path, query):
-    for name in ("documents", "benchmark", "labels"):
+    for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
         empty = pq.read_schema(table_path(sample_tables, name)).empty_table()
         pq.write_table(empty, table_path(tmp_path, name))
     assert query(spark, str(tmp_path)).collect() == []
