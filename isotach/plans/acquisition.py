@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from isotach.functions.names import NOAA_BASE_URL, source_url
 from isotach.joins import join_files, join_on, newest_rows, salted, shuffle_join
 from isotach.operators.sampling import draw_from_pages
-from isotach.sources.archives import describe_members, zip_bundles
+from isotach.sources.archives import StoredArchives, describe_members, gather_bundles
 from isotach.sources.downloads import Source, fetch_urls
-from isotach.sources.files import fingerprints, load_files, write_files
+from isotach.sources.files import SharedFolder, fingerprints, load_files
 from isotach.sources.listings import listed_names, listing_entries
 from isotach.sources.mirror import Mirror, mirrored_files, with_digest
+from isotach.sources.publishing import publish_bundles
 from isotach.sources.store import Store, publish
 from isotach.sources.web import OK
-from isotach.workspace import checkpoint, spooled
+from isotach.workspace import checkpoint, spooled, task_count
 
 PAGES_PER_COPY = 64
 
@@ -51,16 +52,20 @@ def acquire_station_archives(
 ) -> DataFrame:
     """Draw files from each listing page, download them and make one ZIP archive per page.
 
-    The archives go to ``output/archives``. A URL is downloaded once however often it is drawn, and
-    a failure goes to the table ``failed_downloads`` instead of an archive. Returns the table
-    ``draws``, which describes each drawn member as it was read back from its archive.
+    The archives go to ``output/archives``, where a job that fails while packing shows none of them.
+    A URL is downloaded once however often it is drawn, and a failure goes to the table
+    ``failed_downloads`` instead of an archive. Returns the table ``draws``, which describes each
+    drawn member as it was read back from its archive.
     """
     if years is not None:
         pages = pages.where(F.col("data_year").isin(list(years)))
     drawn = checkpoint(draw_from_pages(listed_names(pages), draws, seed))
-    store = Store(pages.sparkSession, output)
+    store, folder = Store(pages.sparkSession, output), f"{output}/archives"
     with spooled(fetch_urls(drawn, source)) as downloads:
-        packed = write_archives(zip_bundles(_members(drawn, downloads)), f"{output}/archives")
+        bundles = gather_bundles(_members(drawn, downloads))
+        written = publish_bundles(bundles, folder, ledger=f"{output}/_ledger")
+        written = written.repartition(task_count(store.spark), "path")
+        packed = read_back(written.withColumnRenamed("path", "archive_name"), folder)
         store.replace_all(draws=_describe(drawn, packed), failed_downloads=failures(downloads))
     store.commit()
     return store.read("draws")
@@ -86,10 +91,10 @@ def mirror_listed_files(pages: DataFrame, source: Source, output: str) -> DataFr
     return publish(newest_rows(outcomes, ["file_url"], ["size"]), output, "log")
 
 
-def write_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Write archives as files, and describe each ``member`` as read back from them."""
-    written = write_files(archives.withColumn("path", F.col("archive_name")), folder)
-    return describe_members(load_files(written, folder).drop("path"))
+def read_back(written: DataFrame, folder: str) -> DataFrame:
+    """Describe each ``member`` of the archives that were just written, as read from their files."""
+    stored = StoredArchives(SharedFolder(written.sparkSession, folder), written.drop("size"))
+    return describe_members(stored)
 
 
 def failures(downloads: DataFrame) -> DataFrame:

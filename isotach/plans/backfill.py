@@ -12,7 +12,6 @@ from isotach.plans.acquisition import failures
 from isotach.plans.analysis import KEPT_FIELDS, build_heatmap, build_series
 from isotach.sources import archives
 from isotach.sources.downloads import Source, fetch_urls
-from isotach.sources.files import write_files
 from isotach.sources.station_csv import flag_undated, problems, records
 from isotach.sources.store import Store
 from isotach.workspace import side_by_side, spooled
@@ -53,11 +52,11 @@ def _archive(store: Store, year: int, max_bytes: int) -> None:
     downloads = store.read("downloads")
     fetched = downloads.where(F.col("outcome") == "stored")
     files = fetched.select(escape_name("file_url").alias("member"), "content")
-    path = F.concat(F.lit(f"{year}-"), "archive_name").alias("path")
-    packed = archives.pack_archives(files, [], max_bytes).select(path, "content")
+    bundles = archives.bundle_files(files, [])
+    bundles = bundles.withColumn("bundle", F.concat(F.lit(f"{year}-"), "bundle"))
     side_by_side(
         store.spark,
-        lambda: write_files(packed, store.new_folder("archives")),
+        lambda: archives.write_bundles(bundles, store.new_folder("archives"), max_bytes),
         lambda: store.replace("failed_downloads", failures(downloads)),
     )
     store.commit()

@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotach.operators.deliveries import newest_downloads
-from isotach.plans.acquisition import write_archives
+from isotach.functions.names import escape_name
+from isotach.joins import join_on
+from isotach.operators.deliveries import STATION_FILE, newest_downloads
+from isotach.plans.acquisition import read_back
 from isotach.sources import paths
 from isotach.sources.archives import (
     MAX_ARCHIVE_BYTES,
+    bundle_files,
     extract_members,
-    pack_archives,
+    list_members,
+    open_archives,
+    parse_archives,
     read_archives,
+    write_bundles,
+)
+from isotach.sources.files import fingerprint_files, is_hidden, list_files
+from isotach.sources.publishing import has_manifest, publish_files, read_manifest
+from isotach.sources.station_csv import (
+    parse_listed_files,
+    parse_station_files,
+    problems,
+    with_status,
 )
-from isotach.sources.files import fingerprint_files, list_files
-from isotach.sources.station_csv import parse_station_files, problems, with_status
 from isotach.sources.store import Store, publish
 
+# Some tens of gigabytes, which one task writes in minutes.
+FILES_PER_YEARLY_ARCHIVE = 4_096
+
 
 def pack_downloads(files: DataFrame, output: str, max_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
     """Bundle each day's downloads of each data year into ZIP files.
@@ -28,13 +43,64 @@ def pack_downloads(files: DataFrame, output: str, max_bytes: int = MAX_ARCHIVE_B
     dated = files.withColumn("fetch_day", F.col("fetched_at").cast("date"))
     newest = newest_downloads(dated, [*group, "file_name"]).withColumnRenamed("file_name", "member")
     store = Store(files.sparkSession, output)
-    members = write_archives(pack_archives(newest, group, max_bytes), store.new_folder("archives"))
+    folder = store.new_folder("archives")
+    members = read_back(write_bundles(bundle_files(newest, group), folder, max_bytes), folder)
     members = members.select(*group, F.col("member").alias("name"), "archive_name", "size", "md5")
     store.replace("members", members)
     store.commit()
     return store.read("members")
 
 
+def archive_years(
+    files: DataFrame, output: str, files_per_archive: int = FILES_PER_YEARLY_ARCHIVE
+) -> DataFrame:
+    """Put the newest download of every file into a few large archives per year, for keeping.
+
+    The archives are streamed into a new folder ``archives`` and may have any size. Each is then
+    read by many tasks, to prove that it can be. Returns the table ``members``, with each file's
+    ``records`` as read from its archive, or its ``problem``.
+    """
+    store = Store(files.sparkSession, output)
+    folder = store.new_folder("archives")
+    newest = newest_downloads(files, STATION_FILE).withColumnRenamed("file_name", "member")
+    written = write_bundles(bundle_files(newest, ["data_year"], files_per_archive), folder)
+    archives = open_archives(written, folder)
+    member = ["data_year", "archive_name", "member"]
+    parsed = parse_archives(archives, ["DATE"], names="")
+    counts = parsed.groupBy(member).agg(
+        F.count_if(F.isnull("problem")).alias("records"), F.max("problem").alias("problem")
+    )
+    members = join_on(list_members(archives).select(member), counts, member, "left")
+    store.replace("members", members.fillna({"records": 0}))
+    store.commit()
+    return store.read("members")
+
+
+def export_station_files(files: DataFrame, folder: str) -> DataFrame:
+    """Publish the newest download of every file as ``<year>/<name>``; return this job's manifest.
+
+    Either all of them appear or none. A name that no file can have is escaped.
+    """
+    path = F.concat_ws("/", "data_year", escape_name("file_name")).alias("path")
+    return publish_files(newest_downloads(files, STATION_FILE).select(path, "content"), folder)
+
+
+def load_station_tree(
+    spark: SparkSession, folder: str, output: str, manifest: DataFrame | None = None
+) -> DataFrame:
+    """:func:`load_station_files` for the files under a folder, each named by its ``path``.
+
+    They are those of ``manifest``, or else of the folder's own if they were published there. Only
+    without either is the folder searched for ``.csv`` files, each subfolder by a task of its own.
+    """
+    if manifest is None and has_manifest(spark, folder):
+        manifest = read_manifest(spark, folder)
+    elif manifest is None:
+        found = list_files(spark, folder, levels=2)
+        manifest = found.where(F.col("path").endswith(".csv") & ~is_hidden("path"))
+    return _store_parsed(parse_listed_files(manifest, folder), output)
+
+
 def extract_archives(
     spark: SparkSession, landing: str, output: str, suffix: str = ".zip"
 ) -> DataFrame:
@@ -64,5 +130,9 @@ def load_station_files(files: DataFrame, output: str) -> DataFrame:
     Records keep all 125 fields and their file's other columns. The same pass puts one row per
     rejected file, with its ``problem``, under ``status=quarantined``.
     """
-    stored = publish(with_status(parse_station_files(files)), output, "observations", ["status"])
+    return _store_parsed(parse_station_files(files), output)
+
+
+def _store_parsed(parsed: DataFrame, output: str) -> DataFrame:
+    stored = publish(with_status(parsed), output, "observations", ["status"])
     return stored.where(F.col("status") == "accepted").drop("status", "problem")

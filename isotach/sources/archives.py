@@ -1,18 +1,17 @@
-"""ZIP archives as rows of ``archive_name`` and ``content``: packing, unpacking and checking.
+"""ZIP archives: packing, unpacking and checking.
 
-An archive is readable if its directory and every member can be read with the right checksum.
-Members are streamed, so they may unpack to any size.
+Archives come as rows of ``archive_name`` and ``content``, or as :class:`StoredArchives`, which stay
+in their folder and may have any size. An archive is readable if its directory and every member can
+be read with the right checksum. Members are streamed, so they may unpack to any size.
 """
 
 import hashlib
 import io
-import itertools
-import lzma
+import math
 import re
-import struct
 import zipfile
-import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,32 +20,59 @@ from pyspark.sql import functions as F
 from isotach.functions.names import STATION_NAME, escape_name, is_station_name, is_unsafe_name
 from isotach.joins import salted
 from isotach.schema import FIELDS
-from isotach.sources.files import RefusedName, SharedFolder, read_folder
-from isotach.sources.station_csv import header_verdict, parse_station_files
+from isotach.sources import paths
+from isotach.sources.files import RefusedName, SharedFolder, visible_files
+from isotach.sources.ranges import byte_range
+from isotach.sources.station_csv import cut_between_lines, header_verdict, parse_parts
 from isotach.sources.tasks import Rows, columns_except, map_files
+from isotach.sources.zip_splits import UNREADABLE, ZIP_ERRORS, MemberTask, Splits, split_archives
+from isotach.sources.zip_writer import by_archive, stream_archives, write_zip
+from isotach.workspace import checkpoint, task_count
 
 MAX_ARCHIVE_BYTES = 128 << 20
+# A stored archive of more than this is divided among tasks.
+SPLIT_BYTES = 160 << 20
 FILES_PER_BUNDLE = 256
 CHUNK_BYTES = 16 << 20
 # This much of what checking an archive unpacks is kept, so that it need not be unpacked again.
 HELD_BYTES = 64 << 20
-# What the standard library raises for a damaged, encrypted or exotic archive.
-ZIP_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-
-def read_archives(spark: SparkSession, folder: str, suffix: str = ".zip") -> DataFrame:
+
+
+@dataclass(frozen=True)
+class StoredArchives:
+    """Archives that tasks read where they lie: most of them ``whole``, large ones by ``splits``."""
+
+    folder: SharedFolder
+    whole: DataFrame
+    splits: Splits | None = None
+
+
+Archives = DataFrame | StoredArchives
+
+
+def read_archives(
+    spark: SparkSession, folder: str, suffix: str = ".zip", split_bytes: int = SPLIT_BYTES
+) -> StoredArchives:
     """The archives in a folder, under their file names."""
-    return read_folder(spark, folder, suffix).withColumnRenamed("path", "archive_name")
+    listed = visible_files(spark, folder, suffix).withColumnRenamed("path", "archive_name")
+    return open_archives(listed, folder, split_bytes)
+
+
+def open_archives(listed: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> StoredArchives:
+    """The archives of a folder that ``listed`` has, each once, by ``archive_name`` and ``size``.
+
+    Its other columns go with every member. Those over ``split_bytes`` are checked here, and then
+    read by many tasks each; that changes no result.
+    """
+    spark, size = listed.sparkSession, F.col("size")
+    shared, listed, large = SharedFolder(spark, folder), checkpoint(listed), size > split_bytes
+    any_large, small_bytes = listed.agg(F.bool_or(large), F.sum(F.when(~large, size))).first()
+    tasks = max(math.ceil((small_bytes or 0) / split_bytes), task_count(spark))
+    whole = listed.where(~large).drop("size").repartition(tasks, "archive_name")
+    if not any_large:
+        return StoredArchives(shared, whole)
+    splits = split_archives(listed.where(large).drop("size"), shared, split_bytes, CHUNK_BYTES)
+    return StoredArchives(shared, whole, splits)
 
 
 def pack_archives(
@@ -55,17 +81,30 @@ def pack_archives(
     max_bytes: int = MAX_ARCHIVE_BYTES,
     files_per_bundle: int = FILES_PER_BUNDLE,
 ) -> DataFrame:
-    """Bundle files (``member``, ``content``) into archives that never mix two groups of ``by``.
+    """The archives of :func:`bundle_files` as rows of ``by``, ``archive_name`` and ``content``.
 
-    A large group is dealt by name into bundles of about ``files_per_bundle`` that are packed in
-    parallel. The same files always give the same archives. Returns ``by``, ``archive_name`` and
-    ``content``.
+    The same files always give the same archives.
+    """
+    return zip_bundles(bundle_files(files, by, files_per_bundle), max_bytes)
+
+
+def bundle_files(
+    files: DataFrame, by: Sequence[str], files_per_bundle: int = FILES_PER_BUNDLE
+) -> DataFrame:
+    """Give files (``member``, ``content``) a ``bundle`` that never mixes two groups of ``by``.
+
+    A large group is dealt by name into bundles of about ``files_per_bundle``, which are packed in
+    parallel.
     """
     values = [F.coalesce(escape_name(F.col(name).cast("string")), F.lit("")) for name in by]
     labels = [F.replace(value, F.lit("_"), F.lit("%5F")) for value in values]
     bundle = F.concat_ws("_", *labels, F.col("part").cast("string")).alias("bundle")
-    parts = salted(files, by, ["member"], files_per_bundle)
-    return zip_bundles(parts.select(*by, bundle, "member", "content"), max_bytes)
+    return salted(files, by, ["member"], files_per_bundle).select(*by, bundle, "member", "content")
+
+
+def gather_bundles(files: DataFrame) -> DataFrame:
+    """Bring each ``bundle``'s files together, in the order in which they are packed."""
+    return files.repartition("bundle").sortWithinPartitions("bundle", "member")
 
 
 def zip_bundles(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -77,18 +116,31 @@ def zip_bundles(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """
 
     def pack(rows: Rows) -> Rows:
-        for bundle, members in itertools.groupby(rows, lambda row: row["bundle"]):
-            first = next(members)
-            for part, content in enumerate(_zip(itertools.chain([first], members), max_bytes)):
-                name = f"{bundle}-{part}.zip" if part else f"{bundle}.zip"
-                yield {**first, "archive_name": name, "content": content}
+        for _, members in by_archive(rows, max_bytes):
+            buffer = io.BytesIO()
+            yield {**write_zip(members, buffer), "content": buffer.getvalue()}
+
+    kept = columns_except(files, "bundle", "member", "content")
+    return map_files(gather_bundles(files), pack, kept, "archive_name string, content binary")
+
+
+def write_bundles(files: DataFrame, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """Stream the archives of :func:`zip_bundles` into a folder; each has a ``size``, no content.
+
+    No task holds an archive, so one may have any size.
+    """
+    shared = SharedFolder(files.sparkSession, folder)
+    paths.create_folder(files.sparkSession, folder)
+
+    def pack(rows: Rows) -> Rows:
+        return stream_archives(rows, shared, max_bytes)
 
-    ordered = files.repartition("bundle").sortWithinPartitions("bundle", "member")
     kept = columns_except(files, "bundle", "member", "content")
-    return map_files(ordered, pack, kept, "archive_name string, content binary")
+    added = "archive_name string, size bigint"
+    return checkpoint(map_files(gather_bundles(files), pack, kept, added))
 
 
-def unpack_archives(archives: DataFrame, names: str = "") -> DataFrame:
+def unpack_archives(archives: Archives, names: str = "") -> DataFrame:
     """The content of the directory entries whose names match, with the archive's other columns.
 
     A ``member`` comes as one or more rows, numbered by ``chunk``, whose ``content`` put together is
@@ -96,15 +148,22 @@ def unpack_archives(archives: DataFrame, names: str = "") -> DataFrame:
     entries gives one row with a null member. So does an unreadable one, with its ``problem``.
     """
 
-    def read(_: dict, member: BinaryIO) -> Rows:
-        yield {"chunk": 0, "content": member.read(CHUNK_BYTES)}
-        for chunk, content in enumerate(_chunks(member), 1):
+    def read(entry: dict, member: BinaryIO) -> Rows:
+        chunk = member.seek(entry["start"]) // CHUNK_BYTES if entry["start"] else 0
+        yield {"chunk": chunk, "content": member.read(CHUNK_BYTES)}
+        while (chunk + 1) * CHUNK_BYTES < entry["end"] and (content := member.read(CHUNK_BYTES)):
+            chunk += 1
             yield {"chunk": chunk, "content": content}
 
-    return _map_members(archives, read, "chunk int, content binary", names)
+    return _map_members(archives, read, "chunk int, content binary", names, ranged=True)
 
 
-def describe_members(archives: DataFrame) -> DataFrame:
+def list_members(archives: Archives) -> DataFrame:
+    """Like :func:`unpack_archives`, but one row per entry, without content."""
+    return _map_members(archives, lambda entry, member: iter([{}]))
+
+
+def describe_members(archives: Archives) -> DataFrame:
     """Like :func:`unpack_archives`, but one row per entry with its ``size`` and two digests."""
 
     def describe(_: dict, member: BinaryIO) -> Rows:
@@ -118,12 +177,13 @@ def describe_members(archives: DataFrame) -> DataFrame:
     return _map_members(archives, describe, "size bigint, md5 string, sha256 string")
 
 
-def extract_members(archives: DataFrame, folder: str) -> DataFrame:
+def extract_members(archives: Archives, folder: str) -> DataFrame:
     """Copy each current member that is no folder to ``<archive_name>/<member>`` under ``folder``.
 
     Every action on the result copies anew. A member whose name is refused gets a ``problem``.
     """
-    shared = SharedFolder(archives.sparkSession, folder)
+    rows = archives.whole if isinstance(archives, StoredArchives) else archives
+    shared = SharedFolder(rows.sparkSession, folder)
 
     def extract(entry: dict, member: BinaryIO) -> Rows:
         try:
@@ -136,7 +196,7 @@ def extract_members(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def parse_archives(
-    archives: DataFrame, fields: Sequence[str] = FIELDS, names: str = STATION_NAME
+    archives: Archives, fields: Sequence[str] = FIELDS, names: str = STATION_NAME
 ) -> DataFrame:
     """The records of all station members, plus a ``problem`` row per bad archive or member.
 
@@ -144,18 +204,11 @@ def parse_archives(
     """
 
     def cut(entry: dict, member: BinaryIO) -> Rows:
-        if entry["superseded"]:
-            return
-        header = member.readline(CHUNK_BYTES)
-        # A first line that lacks a field's name is refused whatever follows, so that is not read.
-        bodies = _chunks(member) if all(name.encode() in header for name in fields) else iter(())
-        whole_lines = (body + member.readline() for body in bodies)
-        yield {"first": True, "content": header + next(whole_lines, b"")}
-        yield from ({"first": False, "content": header + lines} for lines in whole_lines)
+        if not entry["superseded"]:
+            yield from cut_between_lines(member, fields, CHUNK_BYTES, entry["start"], entry["end"])
 
-    parts = _map_members(archives, cut, "first boolean, content binary", names)
-    wanted = F.col("problem").isNotNull() | F.col("first") | (header_verdict() == "accepted")
-    return parse_station_files(parts.where(wanted).drop("superseded", "first"), fields)
+    parts = _map_members(archives, cut, "first boolean, content binary", names, ranged=True)
+    return parse_parts(parts.drop("superseded"), fields)
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
@@ -180,23 +233,6 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     return entries.groupBy("archive_name", "size", "readable").agg(*counts)
 
 
-def _zip(members: Rows, max_bytes: int | None) -> Iterator[bytes]:
-    """Members carry the format's default time stamp, so equal input gives equal bytes."""
-    buffer = io.BytesIO()
-    archive = zipfile.ZipFile(buffer, "w")
-    for row in members:
-        if row["content"] is None:
-            continue
-        if max_bytes and archive.filelist and buffer.tell() + len(row["content"]) > max_bytes:
-            archive.close()
-            yield buffer.getvalue()
-            buffer = io.BytesIO()
-            archive = zipfile.ZipFile(buffer, "w")
-        archive.writestr(zipfile.ZipInfo(row["member"]), row["content"])
-    archive.close()
-    yield buffer.getvalue()
-
-
 def _chunks(member: BinaryIO) -> Iterator[bytes]:
     return iter(lambda: member.read(CHUNK_BYTES), b"")
 
@@ -206,16 +242,21 @@ def _first_line(_: dict, member: BinaryIO) -> Rows:
 
 
 def _map_members(
-    archives: DataFrame, task: Callable[[dict, BinaryIO], Rows], add: str = "", names: str = ""
+    archives: Archives, task: MemberTask, add: str = "", names: str = "", ranged: bool = False
 ) -> DataFrame:
-    """Give ``task`` each entry of each readable archive whose name matches, with its content."""
+    """Give ``task`` each entry of each readable archive whose name matches, with its content.
+
+    A ``ranged`` task can do its work on a member in pieces.
+    """
+    stored = isinstance(archives, StoredArchives)
+    whole, folder = (archives.whole, archives.folder) if stored else (archives, None)
 
-    def visit(row: dict) -> Rows:
+    def visit(row: dict, file: BinaryIO) -> Rows:
         try:
-            archive = zipfile.ZipFile(io.BytesIO(row.pop("content")))
+            archive = zipfile.ZipFile(file)
             held = _check(archive, names)
         except ZIP_ERRORS as error:
-            yield {**row, "problem": f"unreadable_archive: {error}"}
+            yield {**row, "problem": f"{UNREADABLE}{error}"}
             return
         if not held:
             yield row
@@ -223,13 +264,23 @@ def _map_members(
             superseded = archive.getinfo(info.filename) is not info
             entry = {**row, "member": info.filename, "superseded": superseded}
             with archive.open(info) if content is None else io.BytesIO(content) as member:
-                yield from ({**entry, **result} for result in task(entry, member))
+                results = task({**entry, "start": 0, "end": math.inf}, member)
+                yield from ({**entry, **result} for result in results)
 
     def run(rows: Rows) -> Rows:
-        return itertools.chain.from_iterable(map(visit, rows))
-
+        for row in rows:
+            if stored:
+                with folder.open(row["archive_name"]) as file:
+                    yield from visit(row, byte_range(file))
+            else:
+                yield from visit(row, io.BytesIO(row.pop("content")))
+
+    kept = columns_except(whole, "content")
     added = f"problem string, member string, superseded boolean, {add}".rstrip(", ")
-    return map_files(archives, run, columns_except(archives, "content"), added)
+    members = map_files(whole, run, kept, added)
+    if stored and archives.splits:
+        return members.union(archives.splits.map_members(task, kept, added, names, ranged))
+    return members
 
 
 def _check(archive: zipfile.ZipFile, names: str) -> dict[zipfile.ZipInfo, bytes | None]:

@@ -1,5 +1,6 @@
 """Whole files in a shared folder, as rows of ``path`` (relative to it) and ``content``."""
 
+import contextlib
 import errno
 import functools
 import hashlib
@@ -7,14 +8,17 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.names import UNSAFE_NAME
 from isotach.sources import paths
+from isotach.sources.ranges import BUFFER_BYTES
 from isotach.sources.tasks import Rows, columns_except, map_files
 from isotach.workspace import checkpoint, task_count
 
@@ -22,6 +26,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 LISTING_SCHEMA = "path string, size bigint"
 # Files being written carry this prefix, which hides them from every reader.
 DRAFT_PREFIX = ".draft-"
+# The subfolder in which jobs that publish files keep their records.
+LEDGER = "_ledger"
 # Errors that say the file system cannot hold a name, as opposed to being unwell.
 NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 # Left alone, a file stream ignores files a week older than the newest that it has seen.
@@ -38,38 +44,61 @@ class SharedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.uri = re.sub(r"\As3[an]:", "s3:", paths.qualified_uri(spark, folder)).rstrip("/")
 
+    @classmethod
+    def at(cls, uri: str) -> "SharedFolder":
+        """The folder with this ``uri``, for code that has no session."""
+        folder = cls.__new__(cls)
+        folder.uri = uri
+        return folder
+
+    def subfolder(self, name: str) -> "SharedFolder":
+        """A folder inside this one, by a name that needs no escaping."""
+        return self.at(f"{self.uri}/{name}")
+
     @functools.cached_property
     def _opened(self) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.FileSystem.from_uri(self.uri)
 
     def has(self, path: str) -> bool:
         """Whether a finished file is there."""
+        return self.size(path) is not None
+
+    def size(self, path: str) -> int | None:
+        """The bytes of a file, or None if there is none."""
         filesystem, root = self._opened
-        return filesystem.get_file_info(f"{root}/{path}").is_file
+        info = filesystem.get_file_info(f"{root}/{path}")
+        return info.size if info.is_file else None
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file for reading at any position."""
+        filesystem, root = self._opened
+        return filesystem.open_input_file(f"{root}/{path}")
 
     def read(self, path: str) -> bytes:
         """The content of a file."""
-        filesystem, root = self._opened
-        with filesystem.open_input_file(f"{root}/{path}") as file:
+        with self.open(path) as file:
             return file.read()
 
     def first_line(self, path: str) -> bytes:
         """A file's first line with its end, found without reading the rest."""
-        filesystem, root = self._opened
-        with io.BufferedReader(filesystem.open_input_file(f"{root}/{path}")) as file:
+        with io.BufferedReader(self.open(path)) as file:
             return file.readline()
 
+    def chunks(self, path: str) -> Iterator[bytes]:
+        """The content of a file of any size."""
+        with self.open(path) as file:
+            yield from iter(lambda: file.read(BUFFER_BYTES), b"")
+
     def md5(self, path: str) -> str:
         """The digest of a file of any size."""
-        filesystem, root = self._opened
         digest = hashlib.md5(usedforsecurity=False)
-        with filesystem.open_input_stream(f"{root}/{path}", compression=None) as file:
-            while chunk := file.read(1 << 20):
-                digest.update(chunk)
+        for chunk in self.chunks(path):
+            digest.update(chunk)
         return digest.hexdigest()
 
-    def write(self, path: str, chunks: Iterable[bytes], within: str = ".") -> None:
-        """Write a draft and rename it into place, so that the file appears whole or not at all.
+    @contextlib.contextmanager
+    def create(self, path: str, within: str = ".") -> Iterator[pa.NativeFile]:
+        """A draft that is renamed into place after the block, so the file is whole or absent.
 
         ``path`` may not leave the subfolder ``within``.
         """
@@ -83,30 +112,56 @@ class SharedFolder:
         try:
             filesystem.create_dir(posixpath.dirname(target))
             with filesystem.open_output_stream(draft, compression=None) as file:
-                file.writelines(chunks)
+                yield file
             filesystem.move(draft, target)
-        except OSError as error:
+        except Exception as error:
             if filesystem.get_file_info(draft).is_file:
                 filesystem.delete_file(draft)
-            if error.errno in NAME_ERRORS:
+            if isinstance(error, OSError) and error.errno in NAME_ERRORS:
                 raise RefusedName("impossible_name", path) from error
             raise
 
-    def entries(self, subfolder: str | None = None) -> Rows:
-        """What lies at the top, or anywhere under one subfolder. Folders have no ``size``."""
+    def write(self, path: str, chunks: Iterable[bytes], within: str = ".") -> None:
+        """:meth:`create` a file from its chunks."""
+        with self.create(path, within) as file:
+            file.writelines(chunks)
+
+    def check_room(self, path: str) -> None:
+        """Refuse a path at which there is a folder, or that leads through a file."""
+        filesystem, root = self._opened
+        taken = filesystem.get_file_info(f"{root}/{path}").type == arrow_fs.FileType.Directory
+        if taken or any(self.has(str(parent)) for parent in PurePosixPath(path).parents[:-1]):
+            raise RefusedName("impossible_name", path)
+
+    def hand_over(self, path: str, other: "SharedFolder") -> None:
+        """Move a file to the same path in another folder, unless it has gone already."""
+        (filesystem, root), path = self._opened, posixpath.normpath(path)
+        target = f"{other._opened[1]}/{path}"
+        filesystem.create_dir(posixpath.dirname(target))
+        try:
+            filesystem.move(f"{root}/{path}", target)
+        except OSError:
+            if self.has(path) or not other.has(path):
+                raise
+
+    def entries(self, subfolder: str = "", recursive: bool = False) -> Rows:
+        """What lies directly in a subfolder, or anywhere under it. Folders have no ``size``."""
         filesystem, root = self._opened
-        base = root if subfolder is None else f"{root}/{subfolder}"
-        selector = arrow_fs.FileSelector(base, allow_not_found=True, recursive=bool(subfolder))
+        base = f"{root}/{subfolder}" if subfolder else root
+        selector = arrow_fs.FileSelector(base, allow_not_found=True, recursive=recursive)
         for info in filesystem.get_file_info(selector):
             path = info.path[len(root) + 1 :]
-            if not path.startswith(DRAFT_PREFIX):
-                yield {"path": path, "size": info.size if info.is_file else None}
+            if not path.startswith(DRAFT_PREFIX) and path != LEDGER:
+                size = info.size if info.is_file else None
+                yield {"path": path, "size": size, "modified": info.mtime_ns}
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write every non-null ``content`` to its ``path`` in a folder, and return the other columns.
 
     The executors write. A repeated task or run leaves the same files; a refused name fails the job.
+    Each file appears as it is written, which suits a folder that nobody reads yet. For any other,
+    see :mod:`~isotach.sources.publishing`.
     """
     shared = SharedFolder(files.sparkSession, folder)
     paths.create_folder(files.sparkSession, folder)
@@ -120,20 +175,37 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return checkpoint(map_files(files, write, columns_except(files, "content")))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, levels: int = 1) -> DataFrame:
     """``path`` and ``size`` of every finished file under a folder, empty and hidden ones included.
 
-    The subfolders are spread over tasks and walked in parallel.
+    The first ``levels`` are listed a folder at a time, and what each shows is dealt out anew. The
+    tasks then walk the rest in parallel. So where files are sharded into subfolders, by year or by
+    the start of their names, no task sees more than its own shards.
     """
-    shared = SharedFolder(spark, folder)
+    return list_for_each(spark.range(1, numPartitions=1), folder, levels).select("path", "size")
+
+
+def list_for_each(rows: DataFrame, folder: str, levels: int = 1) -> DataFrame:
+    """:func:`list_files` anew for each row, also of a stream, with when each was ``modified``."""
+    shared, kept = SharedFolder(rows.sparkSession, folder), rows.columns
+    added = f"{LISTING_SCHEMA}, modified bigint"
+
+    def expand(found: Rows, recursive: bool = False) -> Rows:
+        for row in found:
+            is_file = row.get("size") is not None
+            inside = [row] if is_file else shared.entries(row.get("path", ""), recursive)
+            yield from ({**row, **entry} for entry in inside)
+
+    for _ in range(levels):
+        rows = map_files(rows, expand, kept, added)
+        rows = rows.repartition(task_count(rows.sparkSession), "path")
+    walked = map_files(rows, functools.partial(expand, recursive=True), kept, added)
+    return walked.where(F.isnotnull("size"))
 
-    def walk(rows: Rows) -> Rows:
-        for row in rows:
-            found = shared.entries(row["path"]) if row["size"] is None else [row]
-            yield from (entry for entry in found if entry["size"] is not None)
 
-    top = _top_level(spark, shared).repartition(task_count(spark), "path")
-    return map_files(top, walk, [], LISTING_SCHEMA)
+def is_hidden(path: str) -> Column:
+    """Whether Spark's own readers would pass over this path."""
+    return F.col(path).rlike(r"(\A|/)[._]")
 
 
 def load_files(listed: DataFrame, folder: str) -> DataFrame:
@@ -171,9 +243,8 @@ def load_first_lines(listed: DataFrame, folder: str) -> DataFrame:
 
 def visible_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """``path`` and ``size`` of the files at the top of a folder that Spark would not hide."""
-    path = F.col("path")
     listed = _top_level(spark, SharedFolder(spark, folder)).dropna(subset="size")
-    return listed.where(path.endswith(suffix) & ~path.rlike(r"\A[._]"))
+    return listed.where(F.col("path").endswith(suffix) & ~is_hidden("path"))
 
 
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:

@@ -4,18 +4,25 @@ The text is UTF-8 with an optional byte-order mark, lines end in LF or CRLF, and
 lines. So files are first cut into lines, and a broken quote can spoil no line but its own.
 """
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
+from isotach.functions.names import UNSAFE_NAME
 from isotach.joins import join_on
 from isotach.schema import FIELDS, is_header, text_schema
-from isotach.sources.files import load_first_lines, read_lines, visible_files
-from isotach.sources.tasks import columns_except
-from isotach.workspace import checkpoint
+from isotach.sources.files import SharedFolder, load_first_lines, read_lines, visible_files
+from isotach.sources.ranges import byte_range
+from isotach.sources.tasks import Rows, columns_except, map_files
+from isotach.workspace import checkpoint, task_count
 
+SPLIT_BYTES = 64 << 20
+PART_BYTES = 8 << 20
 CSV_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
@@ -87,6 +94,81 @@ def parse_station_folder(
     return rejected.unionByName(_parse_lines(lines, fields), allowMissingColumns=True)
 
 
+def parse_listed_files(
+    manifest: DataFrame, folder: str, fields: Sequence[str] = FIELDS, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """:func:`parse_station_files` for the files under a folder that a manifest names by ``path``.
+
+    The folder is never listed, so neither the driver nor any task sees all names, and filtering the
+    manifest prunes the read. A large file is read in ranges of ``split_bytes`` by many tasks. A
+    ``size`` in the manifest saves asking for it, and a wrong one loses nothing. A path that has no
+    file or leaves the folder gets the problem ``missing`` or ``unsafe_name``.
+    """
+    shared, cores = SharedFolder(manifest.sparkSession, folder), task_count(manifest.sparkSession)
+    origin = columns_except(manifest, "size")
+
+    def problem(path: str | None) -> str | None:
+        if re.search(UNSAFE_NAME, path or ""):
+            return "unsafe_name"
+        return None if path and "\0" not in path and shared.has(path) else "missing"
+
+    def measure(rows: Rows) -> Rows:
+        for row in rows:
+            yield {**row, "size": 0 if problem(row["path"]) else shared.size(row["path"])}
+
+    def read(rows: Rows) -> Rows:
+        for row in rows:
+            start = row["start"]
+            end = start + split_bytes if start + split_bytes < row["size"] else math.inf
+            if not (fault := problem(row["path"])):
+                with shared.open(row["path"]) as file:
+                    parts = cut_between_lines(byte_range(file), fields, PART_BYTES, start, end)
+                    yield from ({**row, **part} for part in parts)
+            elif not start:
+                yield {**row, "problem": fault}
+
+    if "size" not in manifest.columns:
+        manifest = map_files(manifest.repartition(cores, "path"), measure, origin, "size bigint")
+    sized = checkpoint(manifest.withColumn("size", F.greatest("size", F.lit(1))))
+    tasks = max(math.ceil((sized.agg(F.sum("size")).first()[0] or 0) / split_bytes), cores)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
+    ranges = sized.withColumn("start", starts).repartition(tasks, "path", "start")
+    added = "problem string, first boolean, content binary"
+    return parse_parts(map_files(ranges, read, origin, added), fields)
+
+
+def cut_between_lines(
+    file: BinaryIO, fields: Sequence[str], part_bytes: int, start: int = 0, end: float = math.inf
+) -> Rows:
+    """The lines that begin in a range of a file's bytes, as parts that each start with its header.
+
+    The range at the start gives at least one part, which is marked as the ``first``.
+    """
+    header = file.readline(part_bytes)
+
+    def bodies(at: int) -> Iterator[bytes]:
+        # A first line that lacks a field's name is refused whatever follows, so that is not read.
+        if not all(name.encode() in header for name in fields):
+            return
+        if start > at:
+            at = file.seek(start - 1) + len(file.readline())
+        while at < end and (body := file.read(min(part_bytes, end - at))):
+            body += b"" if body.endswith(b"\n") else file.readline()
+            at += len(body)
+            yield body
+
+    rest = bodies(len(header))
+    if not start:
+        yield {"first": True, "content": header + next(rest, b"")}
+    yield from ({"first": False, "content": header + body} for body in rest)
+
+
+def parse_parts(parts: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """:func:`parse_station_files` for the parts of files, with one problem per rejected file."""
+    wanted = F.col("problem").isNotNull() | F.col("first") | (header_verdict() == "accepted")
+    return parse_station_files(parts.where(wanted).drop("first"), fields)
+
+
 def read_observations(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The records of the accepted files, each with its file's other columns."""
     return records(parse_station_files(files, fields))

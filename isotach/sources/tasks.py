@@ -26,19 +26,34 @@ def map_files(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for row in task(row for batch in batches for row in batch.to_pylist()):
-            pending.append(row)
-            size += len(row.get("content") or b"")
-            if size >= BATCH_BYTES or len(pending) >= BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+        return to_batches(task(to_rows(batches)), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def to_rows(batches: Iterator[pa.RecordBatch]) -> Rows:
+    """The rows of some batches, as dictionaries."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def to_batches(rows: Rows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of bounded size."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row.get("content") or b"")
+        if size >= BATCH_BYTES or len(pending) >= BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def drain(rows: DataFrame) -> None:
+    """Compute all rows for the sake of what their tasks do."""
+    rows.write.format("noop").mode("append").save()
+
+
 def columns_except(rows: DataFrame, *names: str) -> list[str]:
     """The columns that a step passes on untouched."""
     return [name for name in rows.columns if name not in names]

@@ -12,6 +12,7 @@ from isotach.sources import paths
 from isotach.sources.files import ANY_FILE_AGE
 from isotach.sources.store import Store
 from isotach.sources.tables import load_table, table_path
+from isotach.sources.tasks import drain
 from isotach.workspace import task_count, writer_for
 
 MAX_FILES_PER_BATCH = 10_000
@@ -60,7 +61,7 @@ def commit_batches(
         check_progress(store)
         if number <= store.notes.get("batch", -1):
             # Spark saves a batch's state only once all its rows have been read.
-            batch.write.format("noop").mode("append").save()
+            drain(batch)
             return
         apply(store, batch)
         store.notes["batch"] = number
