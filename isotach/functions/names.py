@@ -19,6 +19,12 @@ def source_url(base: Column | str, year: Column | str, name: Column | str | None
     return folder if name is None else F.concat(folder, name)
 
 
+def url_host(url: Column | str) -> Column:
+    """The machine that a URL names, in lower case and without user or port; empty if none."""
+    host = F.regexp_extract(url, r"\A[^:/?#]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)", 1)
+    return F.rtrim(F.lower(host), F.lit("."))
+
+
 def is_unsafe_name(name: Column | str) -> Column:
     """Whether a relative path could leave its folder."""
     return as_column(name).rlike(UNSAFE_NAME)

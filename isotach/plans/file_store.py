@@ -1,22 +1,36 @@
 """A store of usable station files, kept up to date with the sites' listings.
 
 The table ``held`` has the downloads that the store was started from, which are known by name and
-year. ``added`` has those made since, each with its ``file_url``. Both hold accepted files only.
+year. ``added`` has those made since, which are known by their ``file_url`` too. Both hold accepted
+files only. Each has an index that describes its files as they were read back when stored, so no run
+opens the files of an earlier one.
+
+Every answer goes to a journal as soon as it is in. A run that was stopped is resumed by running it
+again, and then requests only the URLs that have no answer yet.
 """
 
-from pyspark.sql import DataFrame
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.names import is_station_name
-from isotach.joins import join_on
-from isotach.operators.deliveries import STATION_FILE, current_entries, newest_downloads
-from isotach.sources.downloads import Source, fetch_urls
+from isotach.joins import join_on, newest_rows
+from isotach.operators.deliveries import PAGE_ORDER, STATION_FILE, current_entries, newest_downloads
+from isotach.sources.downloads import VALIDATORS, Source
+from isotach.sources.journal import Journal
 from isotach.sources.parts import by_period
 from isotach.sources.station_csv import accepted_files, audit_station_files, header_verdict
 from isotach.sources.store import Store
 from isotach.sources.tables import SCHEMAS
 from isotach.workspace import checkpoint, side_by_side, spooled
 
+ORIGIN = [*STATION_FILE, "file_url"]
+KEYS = {"held": STATION_FILE, "added": ORIGIN}
+DESCRIPTION = ["md5", "sha256", "records"]
+INDEX = [*ORIGIN, "fetched_at", "attempts", *VALIDATORS, *DESCRIPTION]
+
 
 def start_file_store(downloads: DataFrame, output: str) -> None:
     """Fill a new store with the newest accepted of these downloads per name and year.
@@ -24,33 +38,38 @@ def start_file_store(downloads: DataFrame, output: str) -> None:
     A store that has been started is left as it is.
     """
     store = Store(downloads.sparkSession, output)
-    if "held" not in store:
-        held = store.replace("held", newest_downloads(accepted_files(downloads), STATION_FILE))
-        store.replace("held_index", _described(held.select(*STATION_FILE, "content")))
-        store.commit()
+    if "held" in store:
+        return
+    unknown = F.lit(None).cast("string")
+    newest = newest_downloads(accepted_files(downloads), STATION_FILE)
+    files = newest.select(*STATION_FILE, unknown.alias("file_url"), "fetched_at", "content")
+    index = _described(store.create("held", files, _yearly(store.spark)))
+    index = index.withColumns({"attempts": F.lit(0), **dict.fromkeys(VALIDATORS, unknown)})
+    store.replace("held_index", index.select(INDEX))
+    store.commit()
 
 
-def sync_station_files(pages: DataFrame, source: Source, output: str) -> DataFrame:
+def sync_station_files(
+    pages: DataFrame, source: Source, output: str, now: datetime.datetime | None = None
+) -> DataFrame:
     """Download the station files of the latest listings that the store lacks; return a ``report``.
 
     An error page or an empty body is a failure like a missing answer. Each goes to the table
-    ``failures`` with its ``error`` and ``message``, and is tried again by the next run. Files are
-    described once, as read back when they are stored, so a run never opens those of earlier runs.
+    ``failures`` with its ``error`` and ``message``, and is tried again by the next run. ``now`` is
+    the time of the run in UTC.
     """
-    spark = pages.sparkSession
-    start_file_store(spark.createDataFrame([], SCHEMAS["station_files"]), output)
-    store = Store(spark, output)
+    run = _Run(pages.sparkSession, output, "sync", now)
     listed = current_entries(pages).where(is_station_name("name"))
-    listed = listed.select("url", F.col("name").alias("file_name"), "data_year", "file_url")
-    listed = checkpoint(join_on(listed.distinct(), store.read("held_index"), STATION_FILE, "left"))
-    lacking = missing = listed.where(F.isnull("md5")).drop("md5", "records")
-    if "added_index" in store:
-        missing = join_on(lacking, store.read("added_index"), ["file_url"], "left_anti")
-    failed = _download(store, missing, source).select("file_url", "attempts", "error")
-    store.commit()
+    listed = listed.withColumnRenamed("name", "file_name").select("url", *ORIGIN).distinct()
+    held = run.index("held").select(*STATION_FILE, "md5", "records")
+    listed = checkpoint(join_on(listed, held, STATION_FILE, "left"))
+    lacking = listed.where(F.isnull("md5")).drop("md5", "records")
+    known = join_on(lacking.select(ORIGIN), run.index("added"), ORIGIN, "left")
+    fetched = run.fetch_into("added", known.where(F.isnull("md5")), source)
 
-    tried = store.read("added_index").unionByName(failed, allowMissingColumns=True)
-    rows = join_on(lacking, tried, ["file_url"])
+    failed = fetched.dropna(subset="error").select(*ORIGIN, "attempts", "error")
+    tried = run.index("added").unionByName(failed, allowMissingColumns=True)
+    rows = join_on(lacking, tried, ORIGIN)
     rows = rows.unionByName(listed.where(F.isnotnull("md5")), allowMissingColumns=True)
     outcome = F.when(F.isnull("attempts"), "held").when(F.isnull("error"), "added")
     report = rows.select(
@@ -63,33 +82,130 @@ def sync_station_files(pages: DataFrame, source: Source, output: str) -> DataFra
         "md5",
         "records",
     )
-    store.replace("report", report)
-    store.commit()
-    return store.read("report")
+    return run.finish("report", report)
+
+
+def refresh_growing_files(
+    pages: DataFrame, source: Source, output: str, now: datetime.datetime | None = None
+) -> DataFrame:
+    """Request again the files that were fetched before their year ended; return ``refreshed``.
+
+    That table has one row per stored file. Its ``outcome`` is ``complete`` if the copy is from a
+    later year, and ``unlisted`` if no folder's latest listing names it. The others are requested,
+    a held file from the newest listing that names it and an added one from its own URL. They are
+    ``unchanged``, ``replaced`` by a different accepted file, or ``failed``, which keeps the copy
+    and goes to the table ``failures``. Where the URL gave validators with the copy, the request is
+    conditional and an unchanged file sends no body.
+
+    A copy that is confirmed or replaced counts as fetched ``now``, in UTC. So later runs ask for it
+    until one succeeds after the end of its year.
+    """
+    run = _Run(pages.sparkSession, output, "refresh", now)
+    entries = current_entries(pages).withColumnRenamed("name", "file_name")
+    entries = checkpoint(entries.select(*ORIGIN, *PAGE_ORDER))
+    report = _refresh(run, "held", entries, source)
+    if "added" in run.store:
+        report = report.union(_refresh(run, "added", entries, source))
+    return run.finish("refreshed", report)
+
+
+class _Run:
+    """A run of one ``kind``, whose tables become visible together when it finishes.
+
+    Until then the store's notes name its journal and its time, and a new run takes those over.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, kind: str, now: datetime.datetime | None):
+        start_file_store(spark.createDataFrame([], SCHEMAS["station_files"]), output)
+        self.store, self._kind = Store(spark, output), kind
+        if kind not in self.store.notes:
+            now = now or datetime.datetime.now(datetime.timezone.utc)
+            journal = f"_journals/{kind}-{uuid.uuid4().hex}"
+            self.store.notes[kind] = {"journal": journal, "time": f"{now:%Y-%m-%d %H:%M:%S}"}
+            self.store.commit()
+        self._journal = f"{self.store.root}/{self.store.notes[kind]['journal']}"
+        self._time = F.lit(self.store.notes[kind]["time"]).cast("timestamp_ntz")
+
+    def index(self, table: str) -> DataFrame:
+        """What is known of each file in a table, which need not exist yet."""
+        if table in self.store:
+            return self.store.read(f"{table}_index")
+        return self.store.read("held_index").limit(0)
 
+    def fetch_into(self, table: str, wanted: DataFrame, source: Source) -> DataFrame:
+        """Download files, each given with what the index knows of its copy, and store the new ones.
 
-def _download(store: Store, urls: DataFrame, source: Source) -> DataFrame:
-    """Add the accepted answers to the store, and log and return the others."""
-    verdict = header_verdict()
+        Returns them as they are stored now, with any ``error`` and whether they are ``new``.
+        """
+        store, key = self.store, KEYS[table]
+        wanted = checkpoint(wanted.select(*ORIGIN, *VALIDATORS, *DESCRIPTION))
+        downloads = Journal(store.spark, f"{self._journal}/{table}").fetch(wanted, source)
+        with spooled(_inspected(downloads).withColumn("fetched_at", self._time)) as answers:
+            files = answers.where("new").select(*ORIGIN, "fetched_at", "content")
+            stored = store.upsert(table, files, key, part=_yearly(store.spark)).drop("fetched_at")
+            new = join_on(answers.drop("content", *DESCRIPTION), _described(stored), ORIGIN)
+            settled = checkpoint(new.unionByName(answers.where("NOT new").drop("content")))
+
+        failed = settled.dropna(subset="error").withColumn("fetched_on", self._time.cast("date"))
+        failed = failed.select("file_url", "attempts", "status", "error", "message", "fetched_on")
+        current = settled.where(F.isnull("error")).select(INDEX)
+        side_by_side(
+            store.spark,
+            lambda: store.upsert(f"{table}_index", current, key),
+            lambda: store.append("failures", failed, by_period(store.spark, "fetched_on")),
+        )
+        return settled
+
+    def finish(self, name: str, report: DataFrame) -> DataFrame:
+        """Commit the run with its report, and return that as stored."""
+        stored = self.store.replace(name, report)
+        del self.store.notes[self._kind]
+        self.store.commit()
+        return stored
+
+
+def _refresh(run: _Run, table: str, entries: DataFrame, source: Source) -> DataFrame:
+    key, offer = KEYS[table], F.col("offer")
+    offers = newest_rows(entries, key, PAGE_ORDER).select(*key, F.col("file_url").alias("offer"))
+    complete = F.year("fetched_at") > F.col("data_year")
+    outcome = F.when(complete, "complete").when(offer.isNull(), "unlisted")
+    files = join_on(run.index(table), offers, key, "left")
+    files = checkpoint(files.withColumn("outcome", outcome))
+
+    # Validators mean something only to the URL that gave them.
+    conditions = {name: F.when(offer == F.col("file_url"), F.col(name)) for name in VALIDATORS}
+    growing = files.where(F.isnull("outcome")).withColumns({**conditions, "file_url": offer})
+    result = F.when(F.isnotnull("error"), "failed").when(F.col("new"), "replaced")
+    before = growing.select(*key, F.col("records").alias("records_before"))
+    asked = join_on(run.fetch_into(table, growing, source), before, key)
+    asked = asked.withColumn("outcome", result.otherwise("unchanged"))
+
+    unasked = {"file_url": F.lit(None), "attempts": F.lit(0), "records_before": F.col("records")}
+    left_alone = files.dropna(subset="outcome").withColumns(unasked)
+    columns = [*STATION_FILE, "outcome", "file_url", "attempts", "records_before", "records", "md5"]
+    return asked.select(columns).union(left_alone.select(columns))
+
+
+def _inspected(downloads: DataFrame) -> DataFrame:
+    """Fail the bodies that are no station files, and keep only those that are ``new``."""
+    verdict = F.when(F.isnotnull("content"), header_verdict())
     refusal = F.when(verdict == "empty", "empty").when(verdict != "accepted", "bad_header")
+    differs = ~F.sha2("content", 256).eqNullSafe(F.col("sha256"))
     judged = {
         "error": F.coalesce("error", refusal),
         "message": F.coalesce("message", F.concat(F.lit("no station file: "), verdict)),
-        "fetched_on": F.current_date(),
+        "new": verdict.eqNullSafe("accepted") & differs,
     }
-    daily = by_period(store.spark, "fetched_on")
-    with spooled(fetch_urls(urls, source).withColumns(judged)) as answers:
-        good = answers.where(F.isnull("error")).drop("status", "outcome", "error", "message")
-        failed = checkpoint(answers.where(F.isnotnull("error")).drop("content", "outcome"))
-        side_by_side(
-            store.spark,
-            lambda: store.append("added_index", _described(store.append("added", good, daily))),
-            lambda: store.append("failures", failed, daily),
-        )
-    return failed
+    return downloads.withColumns(judged).withColumn("content", F.expr("if(new, content, NULL)"))
 
 
 def _described(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``md5`` and its number of ``records``."""
-    audit = audit_station_files(files.withColumn("md5", F.md5("content")))
-    return audit.select(*files.drop("content").columns, "md5", "records")
+    """Replace ``content`` by its digests and its number of ``records``."""
+    digests = {"md5": F.md5("content"), "sha256": F.sha2("content", 256)}
+    audit = audit_station_files(files.withColumns(digests))
+    return audit.select(*files.drop("content").columns, *DESCRIPTION)
+
+
+def _yearly(spark: SparkSession) -> str:
+    """Only the files of recent years are replaced, so only their parts are ever compacted."""
+    return by_period(spark, "data_year", "file_name")

@@ -1,40 +1,51 @@
 """Downloading a table of URLs, from the network or from recorded answers."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotach.functions.names import url_host
 from isotach.joins import join_files, shuffle_join
 from isotach.sources.tasks import Rows, map_files
-from isotach.sources.web import FAILURES, OK, WebTransport, cause_of
+from isotach.sources.web import FAILURES, NOT_MODIFIED, OK, Response, WebTransport, cause_of
 
 NOT_FOUND, THROTTLED = 404, 429
-ANSWER = "attempts int, status int, cause string, message string, content binary"
-
-# Takes a URL and a timeout in seconds, and gives the status and the body. Without an answer it
-# raises one of the FAILURES, or gives None twice for a timeout.
-Transport = Callable[[str, float], tuple[int | None, bytes | None]]
+# Each validator's column, with the header that brings it and the one that sends it back.
+VALIDATORS = {
+    "etag": ("ETag", "If-None-Match"),
+    "last_modified": ("Last-Modified", "If-Modified-Since"),
+}
+ANSWER = """
+    attempts int, status int, unchanged boolean, cause string, message string,
+    etag string, last_modified string, content binary
+"""
+DOWNLOAD = ["file_url", "attempts", "status", "outcome", "error", "message"]
+
+# Takes a URL, a timeout in seconds and, for a conditional request alone, its headers. Gives the
+# fields of a Response. Without an answer it raises one of the FAILURES, or gives None twice for a
+# timeout.
+Transport = Callable[..., tuple]
 
 
 class Sink(Protocol):
-    """Where tasks put each body as soon as it is in."""
+    """Where tasks put each answer as soon as it is in."""
 
-    def store(self, url: str, attempts: int, body: bytes) -> None:
-        """Keep a body, with the number of attempts that it took."""
+    def keep(self, answer: dict) -> None:
+        """Take a URL's last answer, with ``file_url`` and the columns of ``ANSWER``."""
 
-    def holds(self, url: str, attempts: int) -> bool:
-        """Whether :meth:`store` has finished for these arguments."""
+    def recall(self, url: str, max_attempts: int) -> dict | None:
+        """The answer without its body if :meth:`keep` has stored it, or else None."""
 
 
 class Source(Protocol):
     """Where downloads come from."""
 
     def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
-        """For distinct values of ``file_url``, add the columns of ``ANSWER``."""
+        """For distinct values of ``file_url`` and any ``VALIDATORS``, the columns of ``ANSWER``."""
 
 
 def fetch_urls(urls: DataFrame, source: Source, sink: Sink | None = None) -> DataFrame:
@@ -49,10 +60,30 @@ def fetch_urls(urls: DataFrame, source: Source, sink: Sink | None = None) -> Dat
     Given a ``sink``, each body goes there as soon as it is in, and there is no ``content``. Every
     action on the result downloads anew: write it once and reread that.
     """
-    answers = source.answer(urls.select("file_url").distinct(), sink)
+    downloads = judge_answers(source.answer(urls.select("file_url").distinct(), sink))
+    return downloads.select(DOWNLOAD if sink else [*DOWNLOAD, "content"])
+
+
+def refresh_urls(held: DataFrame, source: Source, sink: Sink | None = None) -> DataFrame:
+    """:func:`fetch_urls` for files of which there is a copy, so that unchanged ones send no body.
+
+    ``held`` has the ``etag`` and ``last_modified`` that each URL gave with the copy, or null, and
+    the result has the current ones. ``outcome`` is ``not_modified`` where the site confirms the
+    copy. A URL whose rows disagree on them is requested without conditions.
+    """
+    known = F.struct(*VALIDATORS)
+    agreed = F.when(F.min(known) == F.max(known), F.min(known)).alias("known")
+    urls = held.groupBy("file_url").agg(agreed).select("file_url", "known.*")
+    downloads = judge_answers(source.answer(urls, sink))
+    return downloads.select(*DOWNLOAD, *VALIDATORS, *([] if sink else ["content"]))
+
+
+def judge_answers(answers: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``error`` to the columns of ``ANSWER``, and drop error pages."""
     status = F.col("status")
     error = (
-        F.when(status.isNull(), F.coalesce("cause", F.lit("timeout")))
+        F.when(F.col("unchanged"), None)
+        .when(status.isNull(), F.coalesce("cause", F.lit("timeout")))
         .when(status == NOT_FOUND, "not_found")
         .when(status == THROTTLED, "throttled")
         .when(status.between(500, 599), "server_error")
@@ -60,28 +91,43 @@ def fetch_urls(urls: DataFrame, source: Source, sink: Sink | None = None) -> Dat
     )
     outcome = (
         F.when(status == OK, "stored")
+        .when(F.col("unchanged"), "not_modified")
         .when(status.isNotNull(), "http_error")
         .when(error == "timeout", "timeout")
         .otherwise("unreachable")
     )
     message = F.coalesce("message", F.concat(F.lit("HTTP status "), status), F.lit("no answer"))
-    downloads = answers.select(
-        "file_url",
-        "attempts",
-        "status",
-        outcome.alias("outcome"),
-        error.alias("error"),
-        F.when(error.isNotNull(), message).alias("message"),
-        F.when(status == OK, F.coalesce("content", F.lit(b""))).alias("content"),
-    )
-    return downloads.drop("content") if sink else downloads
+    judged = {
+        "outcome": outcome,
+        "error": error,
+        "message": F.when(error.isNotNull(), message),
+        "content": F.when(status == OK, F.coalesce("content", F.lit(b""))),
+    }
+    return answers.withColumns(judged).drop("unchanged", "cause")
+
+
+@dataclass(frozen=True)
+class HostBudget:
+    """What one host may be asked: so many requests at a time, and so many ``per_second``."""
+
+    connections: int = 4
+    per_second: float = float("inf")
+
+    def __post_init__(self):
+        if self.connections < 1 or not self.per_second > 0:
+            raise ValueError("a host needs at least one connection and a positive rate")
 
 
 @dataclass(frozen=True)
 class HttpSource:
     """Live downloads from the executors, with at most ``concurrency`` requests at a time.
 
-    A failed request is repeated, after ``retry_delay`` seconds if waiting can help.
+    Each host gets the ``budget``, or its own among ``budgets``. Its URLs are dealt to as many tasks
+    as it allows connections, and a task makes one request at a time, so the whole cluster keeps to
+    the budget without talking to itself. Speculative copies of tasks would add to it.
+
+    A failed request is repeated. If waiting can help, that is after ``retry_delay`` seconds, or as
+    many up to ``max_delay`` as the site asks for.
     """
 
     concurrency: int = 16
@@ -89,37 +135,59 @@ class HttpSource:
     max_attempts: int = 2
     retry_delay: float = 5.0
     transport: Transport = field(default_factory=WebTransport)
+    budget: HostBudget = HostBudget()
+    budgets: Mapping[str, HostBudget] = field(default_factory=dict)
+    max_delay: float = 300.0
 
     def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
         def download(rows: Rows) -> Rows:
             for row in rows:
-                yield self._held(row, sink) or _hand_over(self._download(row), sink)
-
-        spread = urls.repartition(self.concurrency, "file_url").sortWithinPartitions("file_url")
-        return map_files(spread, download, ["file_url"], ANSWER)
-
-    def _held(self, row: dict, sink: Sink | None) -> dict | None:
-        """A task that has to run again does not ask for what it stored the first time."""
-        for attempt in range(1, self.max_attempts + 1):
-            if sink and sink.holds(row["file_url"], attempt):
-                return {**row, "attempts": attempt, "status": OK}
-        return None
+                # A task that has to run again does not ask for what it stored the first time.
+                kept = sink and sink.recall(row["file_url"], self.max_attempts)
+                yield kept or _hand_over(self._download(row), sink)
+
+        host = url_host("file_url")
+        share = self._share(self.budget)
+        if self.budgets:
+            names = F.lit([name.lower() for name in self.budgets])
+            own = F.map_from_arrays(names, F.array(*map(self._share, self.budgets.values())))
+            share = F.coalesce(F.try_element_at(own, host), share)
+        first = F.pmod(F.xxhash64(host), self.concurrency)
+        task = (first + F.pmod(F.xxhash64("file_url"), share["lanes"])) % self.concurrency
+        paced = urls.withColumn("pause", share["pause"])
+        spread = paced.repartitionById(self.concurrency, task.cast("int"))
+        return map_files(spread.sortWithinPartitions("file_url"), download, ["file_url"], ANSWER)
+
+    def _share(self, budget: HostBudget) -> Column:
+        """How many tasks serve a host, and the seconds that each lets pass before a request."""
+        lanes = min(budget.connections, self.concurrency)
+        pause = F.lit(lanes / budget.per_second)
+        return F.struct(F.lit(lanes).alias("lanes"), pause.alias("pause"))
 
     def _download(self, row: dict) -> dict:
         for attempt in range(1, self.max_attempts + 1):
-            answer = {**row, "attempts": attempt, **self._request(row["file_url"])}
-            if answer["status"] == OK:
+            _wait(row.get("pause"))
+            answer, asked_delay = self._request(row)
+            if answer["status"] == OK or answer.get("unchanged"):
                 break
-            if attempt < self.max_attempts and _may_pass(answer):
-                time.sleep(self.retry_delay)
-        return answer
-
-    def _request(self, url: str) -> dict:
+            # A site that asks for a delay gets it after the last attempt too, before the next URL.
+            own_delay = self.retry_delay if attempt < self.max_attempts else 0
+            if _may_pass(answer):
+                _wait(max(own_delay, min(asked_delay, self.max_delay)))
+        return {"file_url": row["file_url"], "attempts": attempt, **answer}
+
+    def _request(self, row: dict) -> tuple[dict, float]:
+        known = {name: row[name] for name in VALIDATORS if row.get(name)}
+        conditions = [{VALIDATORS[name][1]: known[name] for name in known}] if known else []
         try:
-            status, content = self.transport(url, self.timeout)
+            response = Response(*self.transport(row["file_url"], self.timeout, *conditions))
         except FAILURES as failure:
-            return {"status": None, "cause": cause_of(failure), "message": str(failure)}
-        return {"status": status, "content": content}
+            return {"status": None, "cause": cause_of(failure), "message": str(failure)}, 0
+        unchanged = bool(known) and response.status == NOT_MODIFIED
+        answer = {"status": response.status, "unchanged": unchanged, "content": response.body}
+        for name, (header, _) in VALIDATORS.items():
+            answer[name] = response.header(header) or (known.get(name) if unchanged else None)
+        return answer, response.retry_after()
 
 
 @dataclass(frozen=True)
@@ -128,7 +196,8 @@ class RecordedSource:
 
     A URL's rows answer its successive requests in the order of their ids; a missing row is a
     timeout. The deciding row is found on the narrow columns, so unwanted bodies stay out of that
-    shuffle, and each task passes on only a URL's first few rows however many there are.
+    shuffle, and each task passes on only a URL's first few rows however many there are. No headers
+    are recorded, so conditions are ignored.
     """
 
     responses: DataFrame
@@ -145,11 +214,12 @@ class RecordedSource:
             .groupBy("file_url")
             .agg(F.min("attempts").alias("attempts"), F.min("response_id").alias("response_id"))
         )
-        asked = shuffle_join(urls, deciding, ["file_url"], "left")
+        asked = shuffle_join(urls.select("file_url"), deciding, ["file_url"], "left")
         asked = asked.fillna({"attempts": self.max_attempts})
         bodies = self.responses.withColumnsRenamed({"url": "file_url", "body": "content"})
         answers = join_files(asked, bodies, ["file_url", "response_id"], "left").drop("response_id")
-        answers = answers.withColumns(dict.fromkeys(["cause", "message"], F.expr("string(NULL)")))
+        unknown = dict.fromkeys(["cause", "message", *VALIDATORS], F.expr("string(NULL)"))
+        answers = answers.withColumns({**unknown, "unchanged": F.lit(False)})
 
         def hand_over(rows: Rows) -> Rows:
             return (_hand_over(row, sink) for row in rows)
@@ -157,6 +227,11 @@ class RecordedSource:
         return map_files(answers, hand_over, ["file_url"], ANSWER) if sink else answers
 
 
+def _wait(seconds: float | None) -> None:
+    if seconds:
+        time.sleep(seconds)
+
+
 def _may_pass(answer: dict) -> bool:
     if answer["status"] is None:
         return answer.get("cause") not in ("tls", "malformed_url")
@@ -164,6 +239,7 @@ def _may_pass(answer: dict) -> bool:
 
 
 def _hand_over(answer: dict, sink: Sink | None) -> dict:
-    if sink and answer["status"] == OK:
-        sink.store(answer["file_url"], answer["attempts"], answer.pop("content") or b"")
+    if sink:
+        sink.keep(answer)
+        answer.pop("content", None)
     return answer

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.sources.files import SharedFolder, list_files
+from isotach.sources.web import OK
 
 READABLE_LENGTH = 100
 
@@ -20,13 +21,18 @@ class Mirror:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = SharedFolder(spark, folder)
 
-    def store(self, url: str, attempts: int, body: bytes) -> None:
-        """Write a URL's file, whole or not at all."""
-        self._folder.write(_path(url, attempts), [body])
-
-    def holds(self, url: str, attempts: int) -> bool:
-        """Whether the URL's file is there, from a download of so many attempts."""
-        return self._folder.has(_path(url, attempts))
+    def keep(self, answer: dict) -> None:
+        """Write the file of a successful download, whole or not at all."""
+        if answer["status"] == OK:
+            path = _path(answer["file_url"], answer["attempts"])
+            self._folder.write(path, [answer["content"] or b""])
+
+    def recall(self, url: str, max_attempts: int) -> dict | None:
+        """What the name of the URL's file tells of its download, if the file is there."""
+        for attempts in range(1, max_attempts + 1):
+            if self._folder.has(_path(url, attempts)):
+                return {"file_url": url, "attempts": attempts, "status": OK}
+        return None
 
 
 def with_digest(urls: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """HTTP with the standard library, and the causes for which a request gets no answer."""
 
+import email.utils
 import http.client
 import socket
 import ssl
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Mapping
+from typing import NamedTuple
 
-OK = 200
+OK, NOT_MODIFIED = 200, 304
 REDIRECTS = (301, 302, 303, 307, 308)
 CONNECTIONS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 FAILURES = (OSError, ValueError, http.client.HTTPException)
@@ -21,6 +25,28 @@ CAUSES = {
 }
 
 
+class Response(NamedTuple):
+    """A site's answer to one request."""
+
+    status: int | None
+    body: bytes | None
+    headers: Mapping[str, str] = {}
+
+    def header(self, name: str) -> str | None:
+        """A header's value, whatever the case of its name."""
+        return {key.lower(): value for key, value in self.headers.items()}.get(name.lower())
+
+    def retry_after(self) -> float:
+        """The seconds that the site asks to be left alone, which it gives as such or as a date."""
+        asked = (self.header("Retry-After") or "").strip()
+        if asked.isdecimal():
+            return float(asked)
+        try:
+            return max(email.utils.parsedate_to_datetime(asked).timestamp() - time.time(), 0)
+        except (ValueError, OverflowError):
+            return 0
+
+
 def cause_of(failure: Exception) -> str:
     """Which of the ``CAUSES`` one of the ``FAILURES`` stands for."""
     reason = failure.reason if isinstance(failure, urllib.error.URLError) else failure
@@ -36,29 +62,32 @@ class WebTransport:
     def __init__(self):
         self._site = self._connection = None
 
-    def __call__(self, url: str, timeout: float) -> tuple[int, bytes | None]:
+    def __call__(
+        self, url: str, timeout: float, conditions: Mapping[str, str] | None = None
+    ) -> Response:
         escaped = urllib.parse.quote(url, safe="%/:?&=@+,;~!$'()*[]")
-        request = urllib.request.Request(escaped)
+        headers = {"User-Agent": "isotach", **(conditions or {})}
+        request = urllib.request.Request(escaped, headers=headers)
         if request.type in CONNECTIONS and request.host and not urllib.request.getproxies():
-            status, body = self._get(request, timeout)
-            if status not in REDIRECTS:
-                return status, body
+            answer = self._get(request, timeout)
+            if answer.status not in REDIRECTS:
+                return answer
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
-                return response.status or OK, response.read()
+                return Response(response.status or OK, response.read(), response.headers)
         except urllib.error.HTTPError as error:
-            return error.code, None
+            return Response(error.code, None, error.headers)
 
-    def _get(self, request: urllib.request.Request, timeout: float) -> tuple[int, bytes]:
+    def _get(self, request: urllib.request.Request, timeout: float) -> Response:
         reused = self._site == (request.type, request.host)
         if not reused:
             self._close()
             self._connection = CONNECTIONS[request.type](request.host, timeout=timeout)
             self._site = request.type, request.host
         try:
-            self._connection.request("GET", request.selector, headers={"User-Agent": "isotach"})
+            self._connection.request("GET", request.selector, headers=request.headers)
             response = self._connection.getresponse()
-            return response.status, response.read()
+            return Response(response.status, response.read(), response.headers)
         except FAILURES as failure:
             self._close()
             # A site may close an idle connection at any time, which is no fault of this request.

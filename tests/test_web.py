@@ -24,9 +24,10 @@ def connections(monkeypatch):
             if len(self) == 2:
                 raise http.client.RemoteDisconnected("closed while idle")
             self.append(path)
+            self.sent = headers
 
         def getresponse(self):
-            return SimpleNamespace(status=200, read=self[-1].encode)
+            return SimpleNamespace(status=200, read=self[-1].encode, headers={"etag": "v1"})
 
         def close(self):
             pass
@@ -42,6 +43,12 @@ def test_one_connection_serves_a_site_until_the_site_closes_it(connections):
     assert connections == [("a.test", ["/1", "/2%20x"]), ("a.test", ["/3"]), ("b.test", ["/4"])]
 
 
+def test_conditions_are_sent_and_validators_received(connections):
+    response = web.WebTransport()("https://a.test/1", 1, {"If-None-Match": "v0"})
+    [(_, connection)] = connections
+    assert (connection.sent["If-none-match"], response.header("ETag")) == ("v0", "v1")
+
+
 @pytest.mark.parametrize("url", ["no url", "nope://a.test/", "https:///x", "https://a.test:port/"])
 def test_malformed_urls(url):
     with pytest.raises(web.FAILURES) as failure:
@@ -76,3 +83,20 @@ def test_a_retry_waits_only_if_that_can_help(monkeypatch, status, waits):
     monkeypatch.setattr(downloads, "time", SimpleNamespace(sleep=waited.append))
     source = downloads.HttpSource(transport=lambda url, timeout: (status, None))
     assert source._download({"file_url": "any"})["attempts"] == 2 and waited == waits
+
+
+@pytest.mark.parametrize(
+    "asked, waits",
+    [
+        ("20", [20, 20]),
+        ("1", [5, 1]),
+        ("Fri, 31 Dec 9999 23:59:59 GMT", [300, 300]),
+        ("Thu, 01 Jan 1970 00:00:00 GMT", [5]),
+        ("soon", [5]),
+    ],
+)
+def test_a_site_gets_the_delay_that_it_asks_for(monkeypatch, asked, waits):
+    waited = []
+    monkeypatch.setattr(downloads, "time", SimpleNamespace(sleep=waited.append))
+    source = downloads.HttpSource(transport=lambda *_: (429, None, {"retry-after": asked}))
+    assert source._download({"file_url": "any"})["status"] == 429 and waited == waits
