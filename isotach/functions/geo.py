@@ -15,6 +15,10 @@ from isotach.functions.numbers import to_number
 EARTH_RADIUS_KM = 6371.0
 # Towards longitude 0 and longitude 90 on the equator, and towards the North Pole.
 AXES = ("front", "side", "up")
+# A Hilbert curve crosses a square in one of four ways. For each way and each quarter (south-west,
+# north-west, south-east, north-east): when the quarter is visited, and the way it is crossed.
+HILBERT_VISITS = [[0, 1, 3, 2], [2, 1, 3, 0], [2, 3, 1, 0], [0, 3, 1, 2]]
+HILBERT_WAYS = [[3, 0, 1, 0], [1, 1, 0, 2], [2, 3, 2, 1], [0, 2, 3, 3]]
 
 
 def to_point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
@@ -27,6 +31,23 @@ def is_on_globe(x: Column | str = "x", y: Column | str = "y") -> Column:
     return (F.abs(x) <= 180) & (F.abs(y) <= 90)
 
 
+def hilbert_index(x: Column | str = "x", y: Column | str = "y", levels: int = 24) -> Column:
+    """Where a point lies along a Hilbert curve over the map. Near numbers are near places."""
+    cells = 1 << levels
+    column, row = (
+        F.least(F.floor((as_column(degrees) / span + 0.5) * cells), F.lit(cells - 1))
+        for degrees, span in ((x, 360), (y, 180))
+    )
+
+    def descend(at: Column, level: Column) -> Column:
+        quarter = 2 * F.getbit(column, level) + F.getbit(row, level)
+        visit, way = (F.lit(table)[at["way"]][quarter] for table in (HILBERT_VISITS, HILBERT_WAYS))
+        return F.struct((4 * at["index"] + visit).alias("index"), way.alias("way"))
+
+    top = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("way"))
+    return F.aggregate(F.lit(list(reversed(range(levels)))), top, descend)["index"]
+
+
 def position(x: Column | str = "x", y: Column | str = "y") -> Column:
     """The point as a struct of its distances from the Earth's centre along the axes, in km.
 
