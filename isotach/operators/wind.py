@@ -1,11 +1,14 @@
 """Wind in detail: regular series, trailing peaks, episodes, roses, vectors and percentiles."""
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import DAY, HOUR, from_seconds, slot, to_seconds
 from isotach.functions.numbers import to_number
-from isotach.operators.observations import dated_readings, readings
+from isotach.operators.lookup import nearest_recent_readings
+from isotach.operators.observations import dated_readings, on_globe, readings
 from isotach.operators.timeline import find_runs, trailing_summary, with_adjacent
 from isotach.schema import LOCATION, WIND_DIRECTION, WIND_SPEED
 
@@ -15,6 +18,27 @@ SPEED_BANDS = (0, 5, 10, 20, 30)
 COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
 
+def reported_winds(observations: DataFrame) -> DataFrame:
+    """Per location on the globe and time with rows, the greatest speed as ``value``, or null."""
+    speeds = dated_readings(observations, value=to_number(WIND_SPEED))
+    greatest = speeds.groupBy(*LOCATION, "observed_at").agg(F.max("value").alias("value"))
+    return on_globe(greatest).select(greatest.columns)
+
+
+def wind_at_places(
+    places: DataFrame,
+    winds: DataFrame,
+    radius_km: float = 100.0,
+    max_age: datetime.timedelta = datetime.timedelta(hours=3),
+) -> DataFrame:
+    """Any table with ``lat``, ``lon`` and ``observed_at``, plus the ``wind_speed`` there and then.
+
+    That is the nearest recent one of the :func:`reported_winds`, chosen and described as by
+    :func:`~isotach.operators.lookup.nearest_recent_readings`.
+    """
+    return nearest_recent_readings(places, winds, radius_km, max_age, name="wind_speed")
+
+
 def wind_tally(observations: DataFrame) -> DataFrame:
     """Per location and distinct wind speed ``value``, the number of ``readings``.
 
