@@ -64,8 +64,8 @@ def _segmented(
 
     series = checkpoint(series.withColumns({"reference": reference, "trusted": trusted}))
     sound = F.when(F.col("trusted"), F.col("reference"))
-    median = F.when(F.count(sound) >= MIN_STATIONS - 1, _median(sound))
-    median = median.otherwise(_median(F.col("reference"))).alias("median")
+    median = F.when(F.count(sound) >= MIN_STATIONS - 1, F.median(sound))
+    median = median.otherwise(F.median("reference")).alias("median")
     summaries = [F.count("reference").alias("around"), median]
     compared = with_summaries_around(series, summaries, ["month"], NEARBY_KM)
     difference = F.when(F.col("around") >= MIN_STATIONS, F.col("departure") - F.col("median"))
@@ -83,12 +83,6 @@ def _segmented(
     )
 
 
-def _median(value: Column) -> Column:
-    """From a sketch of bounded size, which is exact for up to some hundred stations."""
-    middle = F.percentile_approx(value, [0.499, 0.501])
-    return (middle[0] + middle[1]) / 2
-
-
 def _station_days(observations: DataFrame) -> DataFrame:
     """Per station and day, the mean temperature and where most of its readings were taken."""
     value = F.col("value")

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
-from isotach.joins import BROADCAST_ROWS
 from isotach.schema import is_header
 from isotach.sources.tasks import columns_except
 from isotach.workspace import checkpoint
 
 # A valid DATE has only one spelling, so its text identifies the time.
 REPORT_KEY = ["STATION", "DATE", "REPORT_TYPE"]
+# The most 64-bit words in the filter of repeated reports. Ten million keys let 1% of the rest pass.
+FILTER_WORDS = 1 << 21
 
 
 def unusable_reason() -> Column:
@@ -37,16 +38,19 @@ def unusable_rows(observations: DataFrame) -> DataFrame:
 def latest_reports(observations: DataFrame, version: Sequence[str]) -> DataFrame:
     """Per report, the whole row that is greatest by ``version``, and the count of ``versions``.
 
-    Nearly every report comes once. The others are found on the key columns alone, and only their
-    rows are sorted and compared.
+    Nearly every report comes once. The others are found on the key columns alone and broadcast as a
+    Bloom filter of bounded size, so only their rows are shuffled. A single report that passes the
+    filter by chance is compared with itself.
     """
     reports = usable_reports(observations)
-    counts = reports.groupBy(F.xxhash64(*REPORT_KEY).alias("repeated")).count()
-    repeated = checkpoint(counts.where(F.col("count") > 1).drop("count"))
-    repeated = repeated.hint("broadcast" if repeated.count() <= BROADCAST_ROWS else "shuffle_hash")
-    same = F.xxhash64(*REPORT_KEY) == F.col("repeated")
-    single = reports.join(repeated, same, "left_anti").withColumn("versions", F.lit(1).cast("long"))
-    return single.union(greatest_versions(reports.join(repeated, same, "left_semi"), version))
+    counts = reports.groupBy(F.xxhash64(*REPORT_KEY).alias("hash")).count()
+    word, bits = _filter_bits(F.col("hash"))
+    repeated = counts.where(F.col("count") > 1).groupBy(word.alias("_word"))
+    bloom = F.broadcast(checkpoint(repeated.agg(F.bit_or(bits).alias("_bits"))))
+    word, bits = _filter_bits(F.xxhash64(*REPORT_KEY))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    single = reports.join(bloom, passes, "left_anti").withColumn("versions", F.lit(1).cast("long"))
+    return single.union(greatest_versions(reports.join(bloom, passes, "left_semi"), version))
 
 
 def greatest_versions(observations: DataFrame, version: Sequence[str]) -> DataFrame:
@@ -79,3 +83,13 @@ def report_identity() -> list[Column]:
         F.col("DATE").cast("timestamp_ntz").alias("observed_at"),
         F.col("REPORT_TYPE").alias("report_type"),
     ]
+
+
+def _filter_bits(key_hash: Column) -> tuple[Column, Column]:
+    """A key's word in the Bloom filter and its three bits there. Shifts count modulo 64."""
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(key_hash, shift).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    return F.pmod(key_hash, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)

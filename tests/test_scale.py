@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.joins import BROADCAST_ROWS, join_on
-from isotach.operators import checks, stations, wind
+from isotach.operators import checks, reports, stations, wind
 from isotach.operators.nesting import cluster_by_location
 from isotach.plans import analysis, loading
-from isotach.queries import catalog, maps
+from isotach.queries import catalog, maps, quality
 from isotach.schema import WIND_SPEED
 from isotach.sources.station_csv import parse_station_folder, records
 from isotach.sources.store import Store
@@ -110,6 +110,16 @@ def test_the_readings_of_one_busy_location_are_shared_out(spark, small_partition
     assert sum(sizes) == 600_000 and max(sizes) <= 100_000
 
 
+def test_repeated_reports_are_found_by_a_filter_of_any_size(
+    spark, awkward_tables, plan_of, monkeypatch
+):
+    monkeypatch.setattr(reports, "FILTER_WORDS", 8)
+    latest = quality.latest_reports(spark, awkward_tables)
+    assert_same_rows(latest, run_sql(awkward_tables, quality.LATEST_REPORTS_SQL))
+    plan = plan_of(reports.latest_reports(load_observations(spark, awkward_tables), ["arrived_at"]))
+    assert len(re.findall("hashpartitioning", plan)) == 1 and "partial_max_by" in plan
+
+
 def test_the_analysis_survives_failing_tasks(spark, awkward_tables, output):
     rows = load_observations(spark, awkward_tables).select(*analysis.KEPT_FIELDS, WIND_SPEED)
     heatmap = analysis.analyse_observations(failing_once(rows), output)
