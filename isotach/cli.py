@@ -1,6 +1,7 @@
 """The jobs as commands, for a shell or a scheduler."""
 
 import argparse
+import datetime
 import inspect
 from collections.abc import Sequence
 
@@ -8,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
 from isotach.functions.names import NOAA_BASE_URL
+from isotach.operators import wind
 from isotach.plans import acquisition, analysis, cleaning, file_store, loading
 from isotach.plans.backfill import backfill_year
 from isotach.queries import catalog
 from isotach.session import build_session
-from isotach.sources.downloads import HttpSource, RecordedSource, Source
-from isotach.sources.series import FORMATS, series_schema
+from isotach.sources import regions
+from isotach.sources.downloads import HostBudget, HttpSource, RecordedSource, Source
+from isotach.sources.series import FORMATS, read_series, series_schema
 from isotach.sources.store import Store, publish
 from isotach.sources.tables import SCHEMAS, load_table
-from isotach.streaming import deliveries, observations
+from isotach.streaming import deliveries, observations, versions
 from isotach.streaming.runner import watch_table
+from isotach.workspace import checkpoint
 
 # What the watch command can keep current, and the table whose loads each job takes.
 WATCHERS = {
@@ -37,6 +41,14 @@ OPTIONS = {
     "base-url": {"default": NOAA_BASE_URL, "help": "the site's folder of yearly folders"},
     "recorded": {"help": "use the listings and answers in this folder of tables, not the network"},
     "concurrency": {"type": int, "default": HttpSource.concurrency, "help": "requests at a time"},
+    "per-host": {"type": int, "default": HostBudget.connections, "help": "of those, to one host"},
+    "rate": {"type": float, "default": HostBudget.per_second, "help": "per second, to one host"},
+    "refresh": {"action": "store_true", "help": "also renew the files whose year was still open"},
+    "trust-stamps": {"action": "store_true", "help": "skip files that kept their size and time"},
+    "box": {"nargs": 4, "type": float, "required": True, "help": "south, north, west and east"},
+    "places": {"required": True, "help": "a Parquet table with lat, lon and observed_at"},
+    "radius": {"type": float, "default": 100.0, "help": "how far to look, in km"},
+    "hours": {"type": float, "default": 3.0, "help": "how far back to look"},
     "timeout": {"type": float, "default": HttpSource.timeout, "help": "seconds per request"},
     "draws": {"type": int, "default": 10, "help": "files drawn from each listing"},
     "seed": {"type": int, "default": 0, "help": "fixes the draws"},
@@ -48,7 +60,7 @@ OPTIONS = {
     "name": {"required": True, "help": "one of the names that 'list' shows"},
     "tables": {"required": True, "help": "the folder of input tables"},
 }
-SOURCE_OPTIONS = "years base-url recorded concurrency timeout"
+SOURCE_OPTIONS = "years base-url recorded concurrency per-host rate timeout"
 EMPTY_FILE_CHECK_SECONDS = 300
 
 
@@ -65,7 +77,10 @@ def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download the listed station files that the output folder lacks, keeping the usable ones."""
-    file_store.sync_station_files(*_listings(spark, args), args.output)
+    pages, source = _listings(spark, args)
+    if args.refresh:
+        file_store.refresh_growing_files(pages, source, args.output)
+    file_store.sync_station_files(pages, source, args.output)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,6 +105,19 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         deliveries.quarantine_empty_archives(spark, args.input, args.output)
 
 
+def ingest_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the records of each new version of archives that are overwritten as they land."""
+    running = versions.ingest_versions(
+        spark, args.input, args.output, args.every, trust_stamps=args.trust_stamps
+    )
+    running.awaitTermination()
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the CSV files under a folder into a table, by its manifest if it has one."""
+    loading.load_station_tree(spark, args.input, args.output)
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a result current from a folder in which Parquet loads arrive."""
     store = Store(spark, args.output)
@@ -146,6 +174,25 @@ def heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
         analysis.draw_maps(points, args.output)
 
 
+def index_series(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store series by place, so that 'region' reads only a few of their files."""
+    schema = series_schema(resolve_measures(args.fields))
+    regions.write_series_by_place(read_series(spark, args.input, schema, args.format), args.output)
+
+
+def region(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extract the stored series inside a box of latitudes and longitudes."""
+    found = regions.read_regions(spark, args.input, {"box": args.box})
+    publish(found.drop("region"), args.output, "series")
+
+
+def wind_at(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up the wind at places and times in a Parquet table of observations."""
+    winds = checkpoint(wind.reported_winds(spark.read.parquet(args.input)))
+    places, age = spark.read.parquet(args.places), datetime.timedelta(hours=args.hours)
+    publish(wind.wind_at_places(places, winds, args.radius, age), args.output, "places")
+
+
 def clean_temperatures(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the quality-controlled temperatures of a Parquet table of observations."""
     cleaning.publish_clean_temperatures(spark.read.parquet(args.input), args.output)
@@ -162,10 +209,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 COMMANDS = {
     acquire: f"{SOURCE_OPTIONS} output draws seed",
     mirror: f"{SOURCE_OPTIONS} output",
-    sync: f"{SOURCE_OPTIONS} output",
+    sync: f"{SOURCE_OPTIONS} output refresh",
     backfill: f"{SOURCE_OPTIONS} output fields draw",
     extract: "input output",
     ingest: "input output every",
+    ingest_versions: "input output every trust-stamps",
+    load: "input output",
     watch: "keep input output every",
     analyse: "input output fields draw",
     analyse_archives: "input output fields draw",
@@ -174,6 +223,9 @@ COMMANDS = {
     series: "input output fields format strict",
     merge_series: "input output fields format",
     heatmap: "input output fields format draw",
+    index_series: "input output fields format",
+    region: "input output box",
+    wind_at: "input places output radius hours",
     clean_temperatures: "input output",
     query: "name tables output",
 }
@@ -226,7 +278,7 @@ def _listings(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame,
         pages = load_table(spark, args.recorded, "listing_pages")
         answers = load_table(spark, args.recorded, "http_responses")
         return pages.where(pages.data_year.isin(args.years)), RecordedSource(answers)
-    source = HttpSource(args.concurrency, args.timeout)
+    source = HttpSource(args.concurrency, args.timeout, budget=HostBudget(args.per_host, args.rate))
     return acquisition.fetch_listings(spark, args.years, source, args.base_url), source
 
 

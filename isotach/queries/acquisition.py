@@ -116,6 +116,18 @@ def sync_station_files(spark: SparkSession, tables: str, output: str | None = No
     return file_store.sync_station_files(_pages(spark, tables), _recorded(spark, tables), output)
 
 
+def refresh_growing_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The held station files downloaded again where their year was still open, and what changed.
+
+    One row per file name and year. ``outcome`` is ``complete`` or ``unlisted`` for a file that is
+    not requested, and otherwise ``unchanged``, ``replaced`` or ``failed``. ``records`` and ``md5``
+    describe the copy that the store has afterwards.
+    """
+    output = output or new_folder(spark, "files")
+    file_store.start_file_store(load_table(spark, tables, "station_files"), output)
+    return file_store.refresh_growing_files(_pages(spark, tables), _recorded(spark, tables), output)
+
+
 def year_listing_to_heatmap(
     spark: SparkSession, tables: str, output: str | None = None, year: int = 2023
 ) -> DataFrame:

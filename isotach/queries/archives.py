@@ -22,6 +22,16 @@ def pack_archives(spark: SparkSession, tables: str, output: str | None = None) -
     return loading.pack_downloads(files, output or new_folder(spark, "packed"))
 
 
+def yearly_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each year's newest downloads streamed into large archives, and proved to be readable.
+
+    One row per member, with its number of ``records`` as read from the archive. A file with a wrong
+    header is kept too, and has its ``problem``.
+    """
+    files = load_table(spark, tables, "station_files")
+    return loading.archive_years(files, output or new_folder(spark, "years"))
+
+
 def unpack_archives(spark: SparkSession, tables: str) -> DataFrame:
     """The size and digest of every entry of every readable archive.
 

@@ -16,12 +16,21 @@ from isotach.schema import (
     WIND_GUST,
     WIND_SPEED,
 )
-from isotach.sources import series
+from isotach.sources import regions, series
 from isotach.sources.store import Store
 from isotach.sources.tables import load_observations
 from isotach.workspace import new_folder
 
 TEMPERATURE_AND_WIND = [TEMPERATURE, WIND_SPEED]
+# South, north, west and east, in degrees.
+WORLD_REGIONS = {
+    "americas": (-60, 75, -170, -30),
+    "europe": (35, 72, -25, 45),
+    "asia": (0, 80, 45, 180),
+    "tropics": (-23.5, 23.5, -180, 180),
+    "oceania": (-60, 0, 110, -130),
+    "antarctic": (-90, -60, -180, 180),
+}
 
 
 def drop_header_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -212,6 +221,31 @@ FROM ({MONTHLY_SERIES_SQL}) GROUP BY ALL
 """
 
 
+def regional_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The monthly mean winds of six world regions, read from series that are stored by place.
+
+    One row per region, location inside it and month with rows. The regions overlap, and Oceania
+    crosses longitude 180.
+    """
+    output = output or new_folder(spark, "series")
+    worldwide = build_series(load_observations(spark, tables), [WIND_SPEED])
+    regions.write_series_by_place(worldwide, output)
+    found = regions.read_regions(spark, output, WORLD_REGIONS)
+    return found.select("region", *LOCATION, F.inline("series").alias("month", "mean_wind"))
+
+
+REGIONAL_SERIES_SQL = f"""{OBSERVATIONS},
+regions (region, south, north, west, east) AS (
+    VALUES {", ".join(str((name, *bounds)) for name, bounds in WORLD_REGIONS.items())}
+)
+SELECT region, lat, lon, month, avg(wind) AS mean_wind
+FROM dated, regions
+WHERE on_globe AND y BETWEEN south AND north
+  AND if(west <= east, x BETWEEN west AND east, x >= west OR x <= east)
+GROUP BY ALL
+"""
+
+
 def location_means(spark: SparkSession, tables: str) -> DataFrame:
     """The mapped value beside the mean of all readings, to expose uneven sampling.
 

@@ -3,31 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotach.functions.clock import is_time
 from isotach.joins import join_on
 from isotach.operators.deliveries import file_revisions
 from isotach.operators.means import series_months
 from isotach.operators.observations import readings
 from isotach.operators.reports import report_identity
-from isotach.plans import analysis, upkeep
-from isotach.plans.loading import load_station_files
+from isotach.plans import analysis, loading, upkeep
 from isotach.queries.staging import as_csv_files, staged
 from isotach.schema import FIELDS, LOCATION, WIND_SPEED
 from isotach.sources import files
+from isotach.sources.publishing import publish_files
 from isotach.sources.station_csv import audit_station_files
 from isotach.sources.tables import load_for_parsing, load_observations, load_table
 from isotach.workspace import new_folder
 
 
 def write_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every download written to a folder as a file, and described as it is read back.
+    """Every download published in a folder as a file, and described as it is read back.
 
-    One row per file, with its size and digest. Empty files are written and read back too.
+    One row per file, with its size and digest. Empty files are written and read back too. A job
+    that fails publishes none.
     """
     folder = f"{output or new_folder(spark, 'export')}/files"
-    files.write_files(_csv_files(spark, tables), folder)
+    publish_files(_csv_files(spark, tables), folder)
     return files.fingerprints(files.read_folder(spark, folder))
 
 
+def published_file_coverage(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """The newest downloads published by year and loaded by their manifest; shows what each covers.
+
+    One row per ``path`` with records: their number, and the first and last valid time among them.
+    """
+    output = output or new_folder(spark, "published")
+    loading.export_station_files(load_table(spark, tables, "station_files"), f"{output}/files")
+    time = F.when(is_time("DATE"), F.col("DATE").try_cast("timestamp_ntz"))
+    loaded = loading.load_station_tree(spark, f"{output}/files", output)
+    return loaded.groupBy("path").agg(
+        F.count("*").alias("records"), F.min(time).alias("first_at"), F.max(time).alias("last_at")
+    )
+
+
 def station_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each file's header is right, and how many of its lines are malformed.
 
@@ -44,7 +62,7 @@ def read_observations(spark: SparkSession, tables: str, output: str | None = Non
     deduplicated. The other files are quarantined with the reason.
     """
     downloads = _files(spark, tables).select("file_id", "content")
-    return load_station_files(downloads, output or new_folder(spark, "loaded")).select(
+    return loading.load_station_files(downloads, output or new_folder(spark, "loaded")).select(
         "file_id",
         F.col("STATION").alias("station"),
         F.col("DATE").alias("date_text"),

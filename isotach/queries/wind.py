@@ -208,3 +208,32 @@ SELECT min(observed_at) AS started_at, arg_min(lat, id) AS first_lat, arg_min(lo
 FROM sightings JOIN (SELECT id, min(origin) AS storm FROM reached GROUP BY id) USING (id)
 GROUP BY storm HAVING locations > 1
 """
+
+
+def wind_at_places(spark: SparkSession, tables: str) -> DataFrame:
+    """For each report without a wind speed, the nearest one of the three hours before.
+
+    One row per location on the globe and time that has rows but no speed. The source lies within
+    100 km and may be the location itself; without one, its columns are null.
+    """
+    reported = checkpoint(wind.reported_winds(load_observations(spark, tables)))
+    return wind.wind_at_places(reported.where(F.isnull("value")).drop("value"), reported)
+
+
+WIND_AT_PLACES_SQL = f"""{OBSERVATIONS},
+moments AS (
+    SELECT lat, lon, x, y, observed_at, max(wind) AS wind FROM dated WHERE on_globe GROUP BY ALL
+),
+offers AS (
+    SELECT a.lat, a.lon, a.observed_at, b.lat AS source_lat, b.lon AS source_lon,
+           b.observed_at AS source_at, {distance_km("a", "b")} AS km,
+           CAST(round(km * 1000) AS BIGINT) AS distance_m, b.wind AS wind_speed
+    FROM moments a JOIN moments b
+      ON b.observed_at BETWEEN a.observed_at - INTERVAL 3 HOUR AND a.observed_at
+    WHERE a.wind IS NULL AND b.wind IS NOT NULL AND km <= 100
+    UNION ALL BY NAME
+    SELECT lat, lon, observed_at FROM moments WHERE wind IS NULL
+)
+SELECT DISTINCT ON (lat, lon, observed_at) * EXCLUDE (km)
+FROM offers ORDER BY distance_m NULLS LAST, source_at DESC, source_lat, source_lon
+"""

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # Tasks cannot import from the checkout, so all their code has to travel with the job.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving exposes any step that shifts wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",

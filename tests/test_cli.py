@@ -8,7 +8,7 @@ from isotach.cli import main
 from isotach.queries import catalog
 from isotach.sources.store import Store
 from isotach.streaming.deliveries import read_ingested
-from tests.support import assert_same_rows, observations, report
+from tests.support import assert_same_rows, observations, report, station_csv, zip_of
 
 
 def test_from_recorded_listings_to_images(spark, sample_tables, tmp_path, capsys):
@@ -41,6 +41,31 @@ def test_a_table_is_analysed_for_a_field_list(spark, awkward_tables, output):
     assert drawn == ["WindDirection", "WindGustSpeed", "WindSpeed"]
 
 
+def test_from_a_tree_of_files_to_a_region_and_a_lookup(spark, tmp_path):
+    def run(command: str, source: Path, *options) -> Store:
+        output = str(tmp_path / command)
+        main([command, "--input", str(source), "--output", output, *map(str, options)], spark)
+        return Store(spark, output)
+
+    year = tmp_path / "files/2023"
+    year.mkdir(parents=True)
+    content = station_csv(report(wind=4), report(wind=8, lat=50))
+    (year / "A.csv").write_bytes(content)
+    (year / "weather.zip").write_bytes(zip_of([("A.csv", content)]))
+    log = run("ingest-versions", year.parent).read("versions")
+    assert_same_rows(log.select("folder", "records"), [("2023", 2)])
+
+    indexed = run("index-series", run("series", year).root)
+    found = run("region", indexed.root, "--box", 0, 20, -30, -10)
+    assert_same_rows(run("heatmap", found.root).read("heatmap").select("value"), [(4,)])
+
+    [loaded] = run("load", year.parent).folders("observations")
+    place = spark.sql("SELECT 50.1 lat, -20.25 lon, TIMESTAMP_NTZ '2023-01-01 05:00' observed_at")
+    place.write.parquet(str(tmp_path / "places"))
+    winds = run("wind-at", loaded, "--places", tmp_path / "places", "--hours", 5).read("places")
+    assert_same_rows(winds.select("wind_speed"), [(8,)])
+
+
 def test_watching_a_folder_takes_in_each_load_once(spark, tmp_path, output):
     loads = str(tmp_path / "loads")
     for wind in (2, 6):

@@ -4,12 +4,13 @@ Each test is named after the query whose ``result`` it gets.
 """
 
 from collections import Counter
+from urllib.parse import unquote_plus
 
 import numpy as np
 
 from isotach.schema import COORDINATES, FIELDS, HOURLY_MEASURES, WIND_SPEED
 from tests import brute_force as slow
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 def pages_in_order(tables):
@@ -126,6 +127,59 @@ def test_sync_station_files(tables, result):
     assert_same_rows(result.rows, expected)
 
 
+def test_refresh_growing_files(tables, result):
+    responses, expected = slow.table(tables, "http_responses"), []
+    pages = pages_in_order(tables)
+    latest = {page["url"]: page for page in pages}
+    offers = {
+        (name, page["data_year"]): page["url"] + name
+        for page in pages
+        if latest[page["url"]] is page
+        for name in slow.entries(page)
+    }
+    for *_, file in versions_by_file(tables):
+        key, before = (file["file_name"], file["data_year"]), file["content"]
+        outcome, url, attempts, after = "unlisted", None, 0, before
+        if file["fetched_at"].year > file["data_year"]:
+            outcome = "complete"
+        elif url := offers.get(key):
+            attempts, status, body = slow.download(responses, url)
+            outcome = "failed"
+            if status == 200 and slow.accepted(body):
+                outcome, after = "unchanged" if body == before else "replaced", body
+        counts = len(slow.records(before)), len(slow.records(after))
+        expected.append((*key, outcome, url, attempts, *counts, slow.fingerprint(after)[1]))
+    assert_same_rows(result.rows, expected)
+
+
+def newest_downloads(tables):
+    files = slow.table(tables, "station_files")
+    files.sort(key=lambda file: (file["fetched_at"], file["file_id"]))
+    return {(file["data_year"], file["file_name"]): file["content"] for file in files}
+
+
+def test_yearly_archives(tables, result):
+    rows = result.rows.to_pylist()
+    assert_same_rows(
+        [(row["data_year"], row["member"], row["records"], not row["problem"]) for row in rows],
+        [
+            (*key, len(slow.records(content)), slow.accepted(content))
+            for key, content in newest_downloads(tables).items()
+        ],
+    )
+    assert all(row["archive_name"] == f"{row['data_year']}_0.zip" for row in rows)
+
+
+def test_published_file_coverage(tables, result):
+    expected = []
+    for (year, name), content in newest_downloads(tables).items():
+        if rows := slow.records(content):
+            times = sorted(filter(None, [slow.time(row["DATE"]) for row in rows])) or [None]
+            expected.append((f"{year}/{name}", len(rows), times[0], times[-1]))
+    found = [(unquote_plus(path), *rest) for path, *rest in tuples(result.rows)]
+    assert_same_rows(found, expected)
+
+
 def test_render_archive_maps(tables, result):
     expected = []
     for name, rows in slow.grouped(archived_records(tables), lambda r: r["archive_name"]).items():
