@@ -1,6 +1,5 @@
 """Handing texts to Python tasks in pieces of bounded size, and viewing them as flat arrays."""
 
-import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +19,8 @@ CLASS_PATTERNS = {LETTER: r"\p{L}+", MARK: r"\p{M}+", NUMBER: r"\p{N}+", SPACE:
 # Unicode has no letters, numbers or spaces beyond its first four planes.
 CLASSIFIED_CODE_POINTS = 0x40000
 SURROGATES = range(0xD800, 0xE000)
+# A function under functools.cache would go by name to executors that may lack this package.
+_CLASSES: list[np.ndarray] = []
 
 
 def map_texts(rows: DataFrame, task: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
@@ -79,11 +80,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(values))
 
 
-@functools.cache
 def character_classes() -> np.ndarray:
-    """The class of each code point.
+    """The class of each code point, worked out once."""
+    if not _CLASSES:
+        _CLASSES.append(_classify())
+    return _CLASSES[0]
 
-    It comes from the regex engine of ``tokenizers``. Python's engines follow other versions of
+
+def _classify() -> np.ndarray:
+    """Put every code point in its class.
+
+    That comes from the regex engine of ``tokenizers``. Python's engines follow other versions of
     Unicode, and would split thousands of characters differently.
     """
     points = range(CLASSIFIED_CODE_POINTS)

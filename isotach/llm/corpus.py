@@ -1,15 +1,18 @@
 """The tables of a corpus, and applying an operator's verdicts to its documents."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on, sized, top_rows
+from isotach.joins import BROADCAST_ROWS, join_on, salted_lookup, sized, top_rows
+from isotach.operators.numbering import hash_blocks, number_rows
 from isotach.sources.tables import table_path
 from isotach.workspace import checkpoint
 
-ROWS_PER_LANE = 10
+# With these, the chance that thinning leaves a class short of its sample is under 1e-20.
+SPARE_DRAWS = 64
 
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -35,19 +38,30 @@ def held_out(folds: int = 5) -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` rows of each non-null ``label``, chosen by a hash of ``doc_id``.
+    """``size`` documents of each non-null ``label``, or all if no more, by a hash of ``doc_id``.
 
-    A threshold on the hash first thins each class where it lies, so only about twice the sample is
-    ever shuffled. That is dealt into many lanes, each of which takes its share.
+    A threshold on the hash first thins each class where it lies, so only the ids of about twice the
+    sample are ever numbered. Of the rows that share a label and an id, the least is taken.
     """
-    labelled = rows.where(F.col(label).isNotNull())
+    labelled, document = rows.where(F.col(label).isNotNull()), [label, "doc_id"]
     totals = checkpoint(labelled.groupBy(label).agg(F.count("*").alias("_total")))
-    draw = F.pmod(F.xxhash64("doc_id"), F.col("_total"))
-    thinned = join_on(labelled, totals, [label], right_rows=totals.count()).where(draw < 2 * size)
-    lanes = max(size // ROWS_PER_LANE, 1)
-    dealt = thinned.withColumn("_lane", F.pmod(F.xxhash64(label, "doc_id"), lanes))
-    chosen = top_rows(dealt, [label, "_lane"], [draw, *rows.columns], size // lanes)
-    return chosen.select(rows.columns)
+    classes = totals.count()
+    keyed = labelled.select(*document, F.xxhash64("doc_id").alias("_key"))
+    counted = join_on(keyed, totals, [label], right_rows=classes)
+    thinned = counted.where(F.pmod("_key", "_total") < 2 * size + SPARE_DRAWS).distinct()
+    numbered = number_rows(checkpoint(hash_blocks(thinned, "_key")), [label], ["_key", "doc_id"])
+    ids = numbered.where(F.col("number") < size).select(document)
+    chosen = join_on(labelled, ids, document, "left_semi", classes * size)
+    return top_rows(chosen, document, rows.columns).select(rows.columns)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join stored rows with a stored table: broadcast if that is counted as small, else salted."""
+    if (size := table.count()) <= BROADCAST_ROWS:
+        return join_on(rows, table, keys, how, size)
+    return salted_lookup(rows, table, keys, by, how)
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

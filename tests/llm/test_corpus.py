@@ -17,6 +17,12 @@ def test_a_sample_is_bounded_per_class_and_keeps_a_rare_class_whole(spark):
     assert_same_rows(sample_per_class(rows.repartition(3), "label", 100), sample)
 
 
+def test_a_class_near_the_bound_loses_nothing_below_it(spark):
+    rows = spark.range(901).select(F.col("id").alias("doc_id"), (F.col("id") < 400).alias("small"))
+    sample = sample_per_class(rows.union(rows), "small", 500)
+    assert_same_rows(sample.groupBy("small").count(), [(True, 400), (False, 500)])
+
+
 @pytest.mark.parametrize(
     "find", [duplicate_groups, near_duplicate_groups, remove_repeated_passages]
 )
