@@ -2,15 +2,19 @@
 
 The hashes of the benchmark's normalised n-grams are broadcast as a set. Every window of every
 document is tested against it where the document lies, and the few hits are verified word by word.
-A benchmark too large to broadcast is joined by a shuffle instead, with the same result.
+The set of a large benchmark goes out in shards of bounded size, with one pass over the documents
+for each. So only hits are ever shuffled.
 """
 
+import functools
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on, sized
-from isotach.llm.corpus import drop_documents, lower_ascii, texts_of
-from isotach.workspace import checkpoint
+from isotach.joins import join_on, salted_lookup
+from isotach.llm.corpus import drop_documents, look_up, lower_ascii, texts_of
+from isotach.workspace import Spool, checkpoint, spools
 
 # Words are separated by the ASCII characters that are neither letters nor digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -18,6 +22,7 @@ WORD = f"[^{SEPARATORS}]+"
 
 BROADCAST_HASHES = 4_000_000
 BROADCAST_NGRAM_BYTES = 64 << 20
+DOCUMENT = ["doc_id", "version"]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -31,12 +36,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     Null has no words, in either table. An item with a null id contaminates but is not listed.
     Repeats of a document get the same result, and a null ``doc_id`` is an id like any other.
     """
-    return _each_row(_scan(docs, benchmark, window)).drop("version")
+    with spools() as stored:
+        ngrams = stored(_ngrams(benchmark, window))
+        listed = stored(_numbered(ngrams))
+        occurrences = _occurrences(docs, listed, stored)
+        owners = stored(salted_lookup(ngrams, listed, ["ngram"], ["item_id"]).drop("ngram"))
+        # Many items can share an n-gram, so they meet a document once for it, not once per hit.
+        leaked = occurrences.dropna(subset="number").select(*DOCUMENT, "number").distinct()
+        items = look_up(leaked, owners, ["number"], DOCUMENT).groupBy(DOCUMENT)
+        item_ids = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        found = checkpoint(join_on(_summarised(occurrences), item_ids, DOCUMENT, "left"))
+    return found.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "spans",
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents without any benchmark n-gram, with all their columns."""
-    return drop_documents(docs, _scan(docs, benchmark, window).where("contaminated"))
+    with spools() as stored:
+        hits = _hits(docs, benchmark, window, stored)
+        return drop_documents(docs, hits.select("doc_id").distinct())
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -44,10 +68,11 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int
 
     A word goes with the separators that follow it; everything else stays as it was written.
     """
-    found = _scan(docs, benchmark, window).where("contaminated")
-    hits = checkpoint(found.select("doc_id", "version", "spans"))
+    with spools() as stored:
+        found = _summarised(_hits(docs, benchmark, window, stored))
+        hits = checkpoint(found.select(*DOCUMENT, "spans"))
     spans = hits.agg(F.sum(F.size("spans"))).first()[0] or 0
-    marked = join_on(_versions(docs), hits, ["doc_id", "version"], "left", spans)
+    marked = join_on(_versions(docs), hits, DOCUMENT, "left", spans)
 
     pieces = F.regexp_extract_all("text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
     starts = F.array_prepend("spans.end", 0)
@@ -69,6 +94,8 @@ def _versions(docs: DataFrame) -> DataFrame:
 
 
 def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
+    if window < 1:
+        raise ValueError("window must be positive")
     items = benchmark.select("item_id", _words(F.col("text").cast("string")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     ngrams = F.transform(starts, lambda start: F.slice("words", start, window))
@@ -76,58 +103,63 @@ def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
     return worded.select("item_id", F.explode(ngrams).alias("ngram")).distinct()
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    if window < 1:
-        raise ValueError("window must be positive")
-    return _summarised(_occurrences(_versions(docs), checkpoint(_ngrams(benchmark, window))))
+def _numbered(ngrams: DataFrame) -> DataFrame:
+    return ngrams.select("ngram").distinct().withColumn("number", F.monotonically_increasing_id())
 
 
-def _occurrences(texts: DataFrame, ngrams: DataFrame) -> DataFrame:
-    """The verified hits by ``start``, ``length`` and item, and one row per text with start -1."""
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, stored: Spool) -> DataFrame:
+    listed = stored(_numbered(_ngrams(benchmark, window)))
+    return _occurrences(docs, listed, stored).dropna(subset="number")
+
+
+def _occurrences(docs: DataFrame, listed: DataFrame, stored: Spool) -> DataFrame:
+    """The verified hits by ``start``, ``length`` and ``number``, and each text with start -1."""
     weight = F.octet_length(F.concat_ws("", "ngram")) + 16 * F.size("ngram") + 64
-    count, size = ngrams.agg(F.count("*"), F.coalesce(F.sum(weight), F.lit(0))).first()
+    count, size = listed.agg(F.count("*"), F.coalesce(F.sum(weight), F.lit(0))).first()
+    shards, found = max(math.ceil(count / BROADCAST_HASHES), 1), []
+    for shard in range(shards):
+        ngrams = listed.where(F.pmod(F.xxhash64("ngram"), shards) == shard)
+        suspects = _suspects(_versions(docs), ngrams, first_start=0 if shard else -1)
+        if size <= BROADCAST_NGRAM_BYTES:
+            checked = suspects.join(F.broadcast(ngrams), "ngram", "left")
+        else:
+            checked = salted_lookup(stored(suspects), ngrams, ["ngram"], [*DOCUMENT, "start"])
+        found.append(stored(checked.where("start < 0 OR number IS NOT NULL").drop("ngram")))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def _suspects(texts: DataFrame, ngrams: DataFrame, first_start: int) -> DataFrame:
+    """The windows that have the hash of one of a shard's n-grams, each with its own ``ngram``."""
     ngram, start = F.col("ngram"), F.col("start")
     # A word that opens no n-gram ends the test early, and one that does tells the lengths to try.
     openings = ngrams.select(F.xxhash64(ngram[0]).alias("opening"), F.size(ngram).alias("length"))
     hashes = ngrams.select(F.xxhash64(ngram).alias("hash"), F.lit(True).alias("listed"))
-    originals = ngrams.withColumn("verified", F.lit(True))
-
-    positions = (
-        texts.select("doc_id", "version", _words(F.col("text")).alias("words"))
+    tried = (
+        texts.select(*DOCUMENT, _words(F.col("text")).alias("words"))
         .withColumn("start", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
+        .where(start >= first_start)
         .withColumn("opening", F.xxhash64(F.get("words", start)))
+        .join(F.broadcast(openings.distinct()), "opening", "left")
     )
-    if count <= BROADCAST_HASHES:
-        tried = positions.join(F.broadcast(openings.distinct()), "opening", "left")
-    else:
-        lengths = [row.length for row in openings.select("length").distinct().collect()]
-        tried = positions.withColumn("length", F.explode_outer(F.when(start >= 0, F.lit(lengths))))
     windows = tried.where((start < 0) | (start + F.col("length") <= F.size("words"))).select(
-        "doc_id",
-        "version",
+        *DOCUMENT,
         F.size("words").cast("long").alias("n_words"),
         "start",
         "length",
         F.when(start >= 0, F.slice("words", start + 1, F.col("length"))).alias("ngram"),
     )
     return (
-        windows.withColumn("hash", F.when(start < 0, F.col("doc_id")).otherwise(F.xxhash64(ngram)))
-        .join(sized(hashes.distinct(), count, BROADCAST_HASHES), "hash", "left")
+        windows.withColumn("hash", F.xxhash64(ngram))
+        .join(F.broadcast(hashes.distinct()), "hash", "left")
         .where((start < 0) | F.col("listed"))
-        .join(
-            sized(originals.withColumn("hash", F.xxhash64(ngram)), size, BROADCAST_NGRAM_BYTES),
-            ["hash", "ngram"],
-            "left",
-        )
-        .where((start < 0) | F.col("verified"))
-        .select("doc_id", "version", "n_words", "start", "length", "item_id")
+        .drop("hash", "listed")
     )
 
 
 def _summarised(occurrences: DataFrame) -> DataFrame:
     """One row per distinct document, with the number of ``rows`` that it stands for."""
     start, end, reach = F.col("start"), F.col("end"), F.col("reach")
-    in_order = Window.partitionBy("doc_id", "version").orderBy(start, end)
+    in_order = Window.partitionBy(DOCUMENT).orderBy(start, end)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     swept = occurrences.withColumn("end", F.when(start >= 0, start + F.col("length"))).withColumn(
         "reach", F.max(end).over(before)
@@ -138,15 +170,9 @@ def _summarised(occurrences: DataFrame) -> DataFrame:
     spans = F.zip_with(
         starts, F.array_compact(ends), lambda a, b: F.struct(a.alias("start"), b.alias("end"))
     )
-    summary = swept.groupBy("doc_id", "version").agg(
+    return swept.groupBy(DOCUMENT).agg(
         F.count_if(start < 0).alias("rows"),
         F.max("n_words").alias("n_words"),
         F.sum(F.greatest(end - F.greatest(start, reach), F.lit(0))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         spans.alias("spans"),
     )
-    return summary.withColumn("contaminated", F.col("n_hit") > 0)
-
-
-def _each_row(summary: DataFrame) -> DataFrame:
-    return summary.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")

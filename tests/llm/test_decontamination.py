@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from isotach.llm import decontamination
+from isotach.llm import corpus, decontamination
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -35,10 +35,11 @@ def benchmark(spark, items):
     return with_clashes(spark.createDataFrame(items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_hits_equal_brute_force(spark, broadcast, monkeypatch):
-    if not broadcast:
-        monkeypatch.setattr(decontamination, "BROADCAST_HASHES", 0)
+@pytest.mark.parametrize("in_shards", [False, True])
+def test_hits_equal_brute_force(spark, in_shards, monkeypatch):
+    if in_shards:
+        monkeypatch.setattr(decontamination, "BROADCAST_HASHES", 15)
+        monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
         monkeypatch.setattr(decontamination, "BROADCAST_NGRAM_BYTES", 0)
     chance = random.Random(4)
     items = [(n, " ".join(prose(n, n + 1, vocabulary=300))) for n in range(16)]
@@ -54,6 +55,21 @@ def test_hits_equal_brute_force(spark, broadcast, monkeypatch):
     assert_same_rows(found, brute_force(rows, items))
 
 
+def test_a_preamble_that_all_items_share_multiplies_no_rows(spark, monkeypatch):
+    sorted_rows, summarised = [], decontamination._summarised
+
+    def counting(occurrences):
+        sorted_rows.append(occurrences.count())
+        return summarised(occurrences)
+
+    monkeypatch.setattr(decontamination, "_summarised", counting)
+    preamble = " ".join(prose("preamble", 10))
+    items = benchmark(spark, [(n, f"{preamble} question{n}") for n in range(3000)])
+    docs = documents(spark, [(1, f"{preamble} and " * 1000)])
+    [found] = decontamination.find_contamination(docs, items).collect()
+    assert (found.n_hit, found.item_ids, sorted_rows) == (10_000, list(range(3000)), [1001])
+
+
 def test_spans_or_whole_documents_are_removed(spark):
     rows = [(1, "“Keep, the LEAKED answer! Rest... leaked answer"), (2, "- leaked answer")]
     docs = documents(spark, [*rows, (3, "ok."), (4, None)])
