@@ -8,36 +8,55 @@ from pyspark.sql import functions as F
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): """
-        Alice Amanda Ana Anna Barbara Camille Carmen Catherine Chloé Claire Claudia Elena Elizabeth
-        Emily Emma Fatima Hannah Helga Isabel Jane Jennifer Jessica Julia Karen Katrin Laura Linda
-        Lisa Lucía Margaret Maria María Marie Mary Monika Nathalie Olivia Patricia Priya Sabine
-        Sarah Sofia Sophie Susan Ursula
+        Alice Amanda Ana Angela Anna Anne Barbara Camille Carmen Catherine Chloé Claire Claudia
+        Elena Elizabeth Emily Emma Fatima Hannah Helen Helga Isabel Jane Jennifer Jessica Julia
+        Karen Katrin Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle Monika Nancy
+        Nathalie Olivia Patricia Priya Rachel Rebecca Sabine Sandra Sarah Sofia Sophie Susan Ursula
     """.split(),
     ("Latin", "male"): """
-        Ahmed Alejandro Andreas Andrew Antoine Antonio Bob Carlos Charles Christopher Daniel David
-        Diego François Hans Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis
-        Lukas Manuel Matthew Michael Michel Miguel Mohammed Nicolas Paul Peter Philippe Pierre
-        Rahul Richard Robert Stefan Thomas William Wolfgang
+        Ahmed Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Bob Brian Carlos Charles
+        Christopher Daniel David Diego Edward Eric François George Hans Henry Jacques James Jason
+        Javier John José Joseph Juan Jürgen Kevin Klaus Luis Lukas Manuel Matthew Michael Michel
+        Miguel Mohammed Nicolas Patrick Paul Peter Philippe Pierre Rahul Richard Robert Samuel
+        Stefan Stephen Steven Thomas William Wolfgang
     """.split(),
     ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Άννα Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
+    ("Arabic", "female"): "خديجة زينب سلمى عائشة فاطمة ليلى مريم".split(),
+    ("Arabic", "male"): "أحمد إبراهيم حسين خالد علي محمد محمود مصطفى يوسف".split(),
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-# Forms of address that announce a surname.
-TITLES = """
-    Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Señor Señora господин госпожа κύριος κυρία
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Mme Mlle Sra Señora госпожа κυρία".split(),
+    "male": "Mr Herr Sr Señor господин κύριος".split(),
+    None: ["Dr", "Prof"],
+}
+# Common surnames that stand before the given name.
+LEADING_SURNAMES = "Chen Huang Li Liu Nguyen Wang Wu Zhang Zhao Zhou".split()
+# Common Chinese surnames, and common characters of women's and of men's given names.
+HAN_SURNAMES, HAN_FEMALE, HAN_MALE = "王李张刘陈杨赵吴孙郭", "芳娜敏静丽艳娟秀英霞", "伟强磊军勇杰涛明刚辉"
+# Small words inside a name, and capitalised words that follow a name without belonging to it.
+PARTICLES = "al bin da de del der di du la le van von".split()
+NOT_NAMES = """
+    An And As At But For From He Her His How If In Is It Its Of On Our Please She Thanks That The
+    Then There These They This Those To Was We What When Where Who Why With You Your
 """.split()
 # Endings by which a surname shows its bearer's gender.
-SURNAME_ENDINGS = "ski|ska|ová|dóttir|ова|ов|ева|ев|ина|ин|ская|ский|ος|ου|ης|η|ας"
+SURNAME_ENDINGS = "(?iu:ski|ska|ová|dóttir|ова|ов|ева|ев|ина|ин|ская|ский|ος|ου|ης|η|ας)"
+# International calling codes have one digit, these two digits, or else three.
+CALLING_CODE = r"[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
 OPENING, CLOSING = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+HEXTET = "[0-9a-fA-F]{1,4}+"
 LABEL = r"[\p{L}\p{N}-]{1,63}+"
 KEY_PREFIXES = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
-SURNAME = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
+# Words after which a long number is no card's.
+OTHER_NUMBERS = "order|invoice|tracking|serial|reference"
 
 
 class EntityType(NamedTuple):
@@ -48,6 +67,10 @@ class EntityType(NamedTuple):
     kept_end: str = ""
 
 
+def _any_of(words: list[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
 # Where two patterns fit at one place, the first wins.
 STRUCTURED = {
     "email": EntityType(
@@ -55,62 +78,101 @@ STRUCTURED = {
         kept_end=r"[.][^.]+",
     ),
     "secret": EntityType(
-        rf"""(?<=[:=] ?["']?)(?<=(?i:{SECRET_NAMES})["']? ?[:=] ?["']?)[A-Za-z0-9][\w+/-]{{7,}}+"""
-        rf"|(?:{KEY_PREFIXES})[A-Za-z0-9][\w-]{{15,}}+"
-        # Without a name or prefix, hexadecimal digits are taken for a key of 128 to 4096 bits.
-        r"|(?=[a-fA-F]{0,31}+\d)[0-9a-fA-F]{32,1024}+",
+        rf"""(?<=[:=] ?["']?)(?<=(?i:{SECRET_NAMES})["']? ?[:=] ?["']?)"""
+        r"[A-Za-z0-9][\w+/!@#$%^*~-]{7,}+"
+        rf"|(?:{KEY_PREFIXES})[A-Za-z0-9][\w-]{{15,}}+",
         kept_start=KEY_PREFIXES,
+        kept_end=r"[!@#$%^*~]+",
+    ),
+    "iban": EntityType(
+        r"[A-Z]{2}\d\d(?=[A-Z ]{0,6}+\d\d)(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?", "[A-Z]{2}"
+    ),
+    # A mistyped card number still gives the card away, so its check digit is not asked for.
+    "card": EntityType(
+        rf"(?=\d{{4}})(?<!(?i:(?:{OTHER_NUMBERS})(?: number| no[.]?| id)?(?: is)?)[ :#]{{1,3}})"
+        r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
     ),
-    "card": EntityType(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     "ipv4": EntityType(rf"(?<!\d[.])(?:{OCTET}[.]){{3}}{OCTET}(?![.]\d)"),
-    "ipv6": EntityType(r"(?:[0-9a-fA-F]{1,4}+:){7}[0-9a-fA-F]{1,4}"),
+    "ipv6": EntityType(
+        rf"(?:{HEXTET}:){{7}}{HEXTET}"
+        rf"|(?=[\da-fA-F]{{3}}\d:)(?:{HEXTET}:){{1,6}}(?::{HEXTET}){{1,6}}"
+    ),
     "national_id": EntityType(r"\d{3}-\d\d-\d{4}"),
     "phone": EntityType(
-        r"(?:[+]1[ .-]?)?(?:[(]\d{3}[)] ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"(?:[+]1[ .-]?)?(?:[(]\d{3}[)] ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|[+](?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:[(]\d{1,4}[)][ .-]?)?\d{1,4}"
         r"(?:[ .-]?\d{2,4}){1,4}",
-        kept_start=r"[+](?:[17]|\d{2,3}(?!\d)|\d\d)",
+        kept_start=CALLING_CODE,
     ),
 }
-ANY_STRUCTURED = "|".join(kind.pattern for kind in STRUCTURED.values())
-GIVEN_NAME = rf"(?=\p{{Lu}})(?:{'|'.join(ALL_GIVEN_NAMES)})"
-TITLE = rf"(?:{'|'.join(TITLES)})[.]? "
-# Its one group is the name without titles. The look ahead spares most words the long lists.
+# Chinese has no spaces, so a name in it is known by its characters alone.
+HAN_NAME = f"[{HAN_SURNAMES}][{HAN_FEMALE}{HAN_MALE}]{{1,2}}"
+ANY_STRUCTURED = f"{OPENING}{_any_of([kind.pattern for kind in STRUCTURED.values()])}{CLOSING}"
+ANY_STRUCTURED += f"|{HAN_NAME}"
+
+ARABIC_GIVEN = _any_of(GIVEN_NAMES["Arabic", "female"] + GIVEN_NAMES["Arabic", "male"])
+ARABIC_WORD = rf"(?=\p{{InArabic}})(?:{ARABIC_GIVEN}|ال\p{{L}}{{2,40}}+){CLOSING}"
+CAPITALISED = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
+UPPER_CASE = r"\p{Lu}{2,40}+"
+# A word that may be part of a name.
+NAME_WORD = f"{OPENING}(?:{CAPITALISED}|{UPPER_CASE}|{ARABIC_WORD}){CLOSING}"
+TITLE = rf"{_any_of([title for titles in TITLES.values() for title in titles])}[.]? "
+
+_GIVEN = _any_of([name for name in ALL_GIVEN_NAMES if name.istitle()])
+_BETWEEN = rf"(?:\p{{Lu}}[.] ){{0,2}}(?:{_any_of(PARTICLES)} ){{0,2}}"
+_NO_OTHER_WORD = f"(?!{TITLE}|(?i:{_any_of(NOT_NAMES)}){CLOSING})"
+_PART = f"{_BETWEEN}{_NO_OTHER_WORD}{CAPITALISED}{CLOSING}"
+# A name with any titles before it. The look ahead spares most words the long lists.
 PERSON = (
-    rf"(?=\p{{L}}++[.]? \p{{Lu}})(?:(?:{TITLE}){{1,3}}+|(?={GIVEN_NAME} {SURNAME}))"
-    rf"((?:{GIVEN_NAME} ){{0,3}}{SURNAME}(?: (?!{TITLE}){SURNAME})?)"
+    rf"{OPENING}(?:(?=[\p{{Lu}}гκ]\p{{L}}++[.]? (?:\p{{Ll}}{{2,3}} ){{0,2}}\p{{Lu}})(?:"
+    rf"(?:(?:{TITLE}){{1,3}}+|{_GIVEN} |{_any_of(LEADING_SURNAMES)} (?=\p{{Lu}}))"
+    rf"(?:{_GIVEN} ){{0,2}}{_PART}(?: {_PART})?"
+    rf"|(?=\p{{Lu}}++ )(?iu:{_GIVEN}) {_BETWEEN}{_NO_OTHER_WORD}{UPPER_CASE}{CLOSING})"
+    rf"|(?=\p{{InArabic}}){ARABIC_GIVEN}(?:(?: بن| بنت)? {ARABIC_WORD}){{1,3}})"
 )
 
 
-def has_entities(text: Column) -> Column:
-    """Whether :func:`mention_pattern` finds anything in a text."""
-    return text.rlike(f"{OPENING}(?:{ANY_STRUCTURED}|{PERSON}){CLOSING}")
+def name_words(text: Column) -> Column:
+    """The words of a text that may be parts of names, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(NAME_WORD), 0), lambda word: F.lower(word))
+
 
+def name_parts(person: Column) -> Column:
+    """Each ``name`` in a match of ``PERSON``; the first of several has the title's ``gender``."""
+    words = name_words(F.regexp_replace(person, f"^(?:{TITLE})+", ""))
+    shown = [
+        F.when(person.rlike(f"{OPENING}{_any_of(titles)}[.]? "), gender)
+        for gender, titles in TITLES.items()
+        if gender
+    ]
+    genders = F.array(F.when(F.size(words) > 1, F.coalesce(*shown)))
+    return F.arrays_zip(words.alias("name"), genders.alias("gender"))
 
-def mention_pattern(text: Column) -> Column:
-    """The regular expression for all mentions in a text.
 
-    A person is recognised by a title or a known given name before a surname. Each part of that
-    name is then a mention wherever the text has it, also on its own.
-    """
-    people = F.regexp_extract_all(text, F.lit(f"{OPENING}{PERSON}{CLOSING}"), 1)
-    names = F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
-    choices = F.concat_ws("|", F.lit(ANY_STRUCTURED), F.sort_array(names, asc=False))
-    return F.concat(F.lit(f"{OPENING}(?:"), choices, F.lit(f"){CLOSING}"))
+def name_pool(name: Column, gender: Column) -> Column:
+    """The script and gender of a given name, as listed or as its title shows, or else null."""
+    pairs = [f"{n.lower()}:{' '.join(pool)}" for pool, names in GIVEN_NAMES.items() for n in names]
+    scripts = dict.fromkeys(script for script, _ in GIVEN_NAMES)
+    script = F.coalesce(*[F.when(name.rlike(rf"^\p{{Is{script}}}"), script) for script in scripts])
+    listed = F.try_element_at(F.str_to_map(F.lit(",".join(pairs))), name)
+    return F.coalesce(listed, F.concat(script, F.lit(" "), gender))
 
 
-def entity_type(mention: Column) -> Column:
-    """The type of a mention. One that has no shape of its own followed the name of a secret."""
-    shapes = {name: kind.pattern for name, kind in STRUCTURED.items()}
-    shapes |= {"given_name": GIVEN_NAME, "surname": SURNAME}
+def structured_type(mention: Column, before: Column) -> Column:
+    """The type of a mention by its shape and the text ``before`` it; null for a mere word."""
+    shapes = {name: kind.pattern for name, kind in STRUCTURED.items()} | {"full_name": HAN_NAME}
     fitting = [F.when(mention.rlike(f"^(?:{shape})$"), name) for name, shape in shapes.items()]
-    return F.coalesce(*fitting, F.lit("secret"))
+    announced = F.concat(F.right(before, F.lit(16)), mention).rlike(STRUCTURED["secret"].pattern)
+    return F.coalesce(*fitting, F.when(announced | ~mention.rlike(f"^{NAME_WORD}$"), "secret"))
 
 
 def mention_parts(mention: Column, kind: Column) -> list[Column]:
     """A mention as its identifying ``stem`` between a ``start`` and an ``end`` that stay."""
-    types = {**STRUCTURED, "surname": EntityType(SURNAME, kept_end=SURNAME_ENDINGS)}
+    types = {**STRUCTURED, "surname": EntityType(NAME_WORD, kept_end=SURNAME_ENDINGS)}
     forms = {name: f"^({start}|)(..+?)({end}|)$" for name, (_, start, end) in types.items()}
-    form = F.coalesce(*[F.when(kind == name, forms[name]) for name in forms], F.lit("()(.+)()"))
-    parts = enumerate(["start", "stem", "end"], 1)
-    return [F.regexp_extract_all(mention, form, group)[0].alias(name) for group, name in parts]
+
+    def part(group: int) -> Column:
+        cuts = [F.when(kind == n, F.regexp_extract(mention, forms[n], group)) for n in forms]
+        return F.coalesce(*cuts, mention if group == 2 else F.lit(""))
+
+    return [part(group).alias(name) for group, name in enumerate(["start", "stem", "end"], 1)]

@@ -1,21 +1,22 @@
 """Replacing personal data by realistic stand-ins. No Python runs on the executors.
 
 A surrogate is drawn from an HMAC of the entity under a secret key. It has the entity's type, script
-and format: digits stay digits, vowels stay vowels of their alphabet, a card number gets a valid
-check digit, a given name keeps its gender and a surname its gendered ending. Mentions that differ
-only in case or punctuation are one entity, and an entity has one surrogate in the whole corpus.
+and format: digits stay digits, vowels stay vowels of their alphabet, card and account numbers get
+valid check digits, a given name keeps its gender and a surname its gendered ending. Mentions that
+differ only in case or punctuation are one entity, which has one surrogate in the whole corpus.
 """
 
 import functools
 import hashlib
-import hmac
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on, salted_lookup
+from isotach.joins import join_on, salted_lookup, top_rows
 from isotach.llm import entities
-from isotach.workspace import Spool, checkpoint, spools
+from isotach.llm.corpus import look_up
+from isotach.sources.store import publish
+from isotach.workspace import Spool, checkpoint, new_folder, spools
 
 # A character is replaced from the alphabet of the first class it is in, and otherwise stays.
 ALPHABETS = {
@@ -33,97 +34,177 @@ ALPHABETS = {
     r"\p{IsHiragana}": "あいうかきさしたちなはまみやらり",
     r"\p{IsKatakana}": "アイウカキサシタチナハマミヤラリ",
     r"\p{IsHangul}": "김이박최정강조윤민서지현수영",
+    f"[{entities.HAN_SURNAMES}]": entities.HAN_SURNAMES,
+    f"[{entities.HAN_FEMALE}]": entities.HAN_FEMALE,
+    f"[{entities.HAN_MALE}]": entities.HAN_MALE,
     r"\p{IsHan}": "王李张刘陈杨黄赵周吴明华文平安林",
     r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
-NUMBERS = ["card", "national_id", "phone"]
+# How an invented given name ends, by script and gender.
+GIVEN_ENDINGS = {
+    "Latin female": "ia",
+    "Latin male": "o",
+    "Cyrillic female": "ия",
+    "Cyrillic male": "ий",
+    "Greek female": "ία",
+    "Greek male": "ος",
+    "Arabic female": "ة",
+    "Arabic male": "ان",
+}
+NUMBERS = ["card", "iban", "national_id", "phone"]
 ENTITY = ["type", "value"]
 
-# After this many collisions an entity's format counts as used up, and each draw is one longer.
-SAME_LENGTH_DRAWS = 6
-MAX_DRAWS = 64
+# A word is a name everywhere if at least this share of the texts that have it show it to be one.
+NAME_SHARE = 0.1
+# A format counts as full for an entity once this many draws in a row are all taken.
+DRAWS_PER_FORMAT = 1024
+MAX_PASSES = 64
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Per row: ``doc_id``, the rewritten ``text``, ``n_entities`` and the ``entities`` in order.
 
-    E-mail addresses, phone, card and national id numbers, IP addresses, secrets and personal names
-    are replaced; ``entities`` holds the ``type`` and ``surrogate`` of each, never the original. All
-    other text stays as it is, and a null text stays null. Rows are rewritten on their own, whatever
-    their ``doc_id``, so repeats get the same text.
-
-    Different entities never share a surrogate, and no surrogate is an entity found in the corpus.
-    Given names, which identify nobody alone, are instead exchanged among themselves. If IPv4
-    addresses are too many to keep that promise, this raises ``RuntimeError``. Query plans and event
-    logs hold values derived from ``key``, and must be kept as secret as it is.
+    E-mail addresses, phone, card, account and national id numbers, IP addresses, secrets and
+    personal names are replaced; ``entities`` holds the ``type`` and ``surrogate`` of each, never
+    the original. A person is recognised by a title or a common given name. Each part of that name
+    is then replaced throughout the text, and in all others too unless they mostly use it as an
+    ordinary word. All other text stays as it is, and a null text stays null. Rows are rewritten
+    whatever their ``doc_id``, and repeats get the same text.
+
+    Different entities never share a surrogate, and no surrogate is an entity found in the corpus. A
+    given name becomes a listed one that no text has, or an invented one when those run out. A
+    surrogate grows by a character only where its format is full, as ``DRAWS_PER_FORMAT`` decides.
+    IPv4 addresses cannot grow, and raise ``RuntimeError`` then. Query plans and event logs hold
+    values derived from ``key``, and must be kept as secret as it is. The result reads a copy of the
+    original texts in the session's shared folder, so let that folder expire.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    personal = F.coalesce(entities.has_entities(F.col("text")), F.lit(False))
-    pattern = entities.mention_pattern(F.col("text"))
-    cut = texts.where(personal).withColumn("pattern", pattern)
+    scanned = publish(_scan(docs), new_folder(docs.sparkSession, "scanned"), "texts")
     with spools() as stored:
-        marked = stored(
-            cut.select(
-                F.monotonically_increasing_id().alias("row"),
-                "doc_id",
-                F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
-                F.split("text", F.col("pattern")).alias("gaps"),
-            )
-        )
-        mentions = stored(_mentions(marked))
-        surrogates = _assign(stored(mentions.select(*ENTITY).distinct()), key, stored)
+        names = _names(scanned, stored)
+        named = checkpoint(names.select("row", F.lit(True).alias("named")).distinct())
+        flagged = join_on(scanned, named, ["row"], "left", named.count())
+        personal = F.col("structured") | F.isnotnull("named")
+        marked = stored(_cut(flagged.where(personal)))
+        mentions = stored(_mentions(marked, names))
+        found = stored(mentions.dropna(subset="type").select(*ENTITY, "pool").distinct())
+        surrogates = _assign(found, _unused_given_names(scanned), key, stored)
         replaced = salted_lookup(mentions, surrogates, ENTITY, ["row"])
         rewritten = checkpoint(_rewrite(marked, replaced))
     nothing = F.array().cast(rewritten.schema["entities"].dataType)
-    untouched = texts.where(~personal).withColumn("entities", nothing)
+    untouched = flagged.where(~personal).select("doc_id", "text", nothing.alias("entities"))
     count = F.size("entities").cast("long").alias("n_entities")
     return untouched.unionByName(rewritten).select("doc_id", "text", count, "entities")
 
 
-def _mentions(marked: DataFrame) -> DataFrame:
-    """Each mention in parts, with the ``value`` that all spellings of its entity share."""
-    mention, kind = F.col("mention"), F.col("type")
-    found = marked.select("row", F.posexplode("mentions").alias("place", "mention"))
-    typed = found.withColumn("type", entities.entity_type(mention))
+def _scan(docs: DataFrame) -> DataFrame:
+    """The one pass of the patterns over all texts."""
+    text = F.col("text").cast("string")
+    return docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        text,
+        F.coalesce(text.rlike(entities.ANY_STRUCTURED), F.lit(False)).alias("structured"),
+        F.array_distinct(F.regexp_extract_all(text, F.lit(entities.PERSON), 0)).alias("people"),
+        F.array_distinct(entities.name_words(text)).alias("words"),
+    )
+
+
+def _names(scanned: DataFrame, stored: Spool) -> DataFrame:
+    """Each word that is a ``name`` in a ``row``, with its ``pool`` if it is a given name."""
+    people = scanned.select("row", F.explode("people").alias("person"))
+    shown = stored(people.select("row", F.inline(entities.name_parts(F.col("person")))))
+    pool = entities.name_pool(F.col("name"), F.min("gender")).alias("pool")
+    known = stored(shown.groupBy("name").agg(pool, F.count_distinct("row").alias("shown")))
+    words = scanned.select("row", F.explode("words").alias("name"))
+    uses = stored(look_up(words, known, ["name"], ["row"], "inner"))
+    usual = F.max("shown") >= NAME_SHARE * F.count("*")
+    everywhere = stored(uses.groupBy("name").agg(usual.alias("everywhere")))
+    here = shown.select("row", "name", F.lit(True).alias("here")).distinct()
+    judged = join_on(look_up(uses, everywhere, ["name"], ["row"]), here, ["row", "name"], "left")
+    return stored(judged.where("everywhere OR here").select("row", "name", "pool"))
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    """Each text as ``mentions`` and the ``gaps`` around them; with names, at every possible one."""
+    plain = entities.ANY_STRUCTURED
+
+    def by_pattern(cut) -> Column:
+        return F.when(F.col("named"), cut(f"{plain}|{entities.NAME_WORD}")).otherwise(cut(plain))
+
+    mentions = by_pattern(lambda pattern: F.regexp_extract_all("text", F.lit(pattern), 0))
+    gaps = by_pattern(lambda pattern: F.split("text", pattern))
+    return texts.select("row", "doc_id", mentions.alias("mentions"), gaps.alias("gaps"))
+
+
+def _mentions(marked: DataFrame, names: DataFrame) -> DataFrame:
+    """Each mention in parts, with the ``value`` that all spellings of its entity share.
+
+    A word that turns out to be no name has no ``type``.
+    """
+    mention, kind, place = F.col("mention"), F.col("type"), F.col("place")
+    found = marked.select("*", F.posexplode("mentions").alias("place", "mention"))
+    before = F.concat_ws("", F.get("mentions", place - 1), F.get("gaps", place)).alias("before")
+    found = found.select("row", "place", "mention", before, F.lower(mention).alias("name"))
+    role = F.when(F.isnull("pool"), "surname").otherwise("given_name")
+    typed = join_on(found, names.withColumn("role", role), ["row", "name"], "left").withColumn(
+        "type", F.coalesce(entities.structured_type(mention, F.col("before")), "role")
+    )
     value = (
-        F.when(kind.isin(NUMBERS), F.regexp_replace("stem", r"\D", ""))
+        F.when(kind == "iban", F.replace(F.concat("start", "stem"), F.lit(" ")))
+        .when(kind.isin(NUMBERS), F.regexp_replace("stem", r"\D", ""))
         .when(kind == "secret", F.col("stem"))
         .when(kind == "ipv4", F.regexp_replace("stem", r"\b0+(?=\d)", ""))
         .otherwise(F.lower("stem"))
     )
-    parts = typed.select("row", "place", "type", *entities.mention_parts(mention, kind))
-    return parts.withColumn("value", value)
+    pool = F.when(kind == "given_name", F.col("pool")).alias("pool")
+    parts = typed.select("row", "place", "type", pool, *entities.mention_parts(mention, kind))
+    return parts.withColumn("value", F.when(kind.isNotNull(), value))
+
+
+def _unused_given_names(scanned: DataFrame) -> DataFrame:
+    """The ``pool`` and ``value`` of the listed given names that no text has."""
+    pools = entities.GIVEN_NAMES.items()
+    pairs = [(" ".join(pool), name.lower()) for pool, names in pools for name in names]
+    rows = ", ".join(f"('{pool}', '{name}')" for pool, name in pairs)
+    listed = scanned.sparkSession.sql(f"VALUES {rows} AS listed (pool, value)")
+    words = scanned.select(F.explode("words").alias("value"))
+    used = join_on(words, listed, ["value"], "left_semi", len(pairs)).distinct()
+    return join_on(listed, used, ["value"], "left_anti", len(pairs))
 
 
-def _assign(found: DataFrame, key: bytes, stored: Spool) -> DataFrame:
-    """The ``surrogate`` of each distinct entity. One whose draw collides draws again."""
-    given = F.col("type") == "given_name"
-    settled = [found.where(given).withColumn("surrogate", _other_given_name(key))]
-    pending = found.where(~given)
-    real = pending.select("type", F.col("value").alias("surrogate"))
-    for attempt in range(MAX_DRAWS):
+def _assign(found: DataFrame, unused_names: DataFrame, key: bytes, stored: Spool) -> DataFrame:
+    """The ``surrogate`` of each distinct entity.
+
+    Each pass gives every entity that is left more draws than the last. It claims the first that is
+    free, and of several claims to one surrogate the least entity's wins.
+    """
+    settled = [stored(_real_given_names(found, unused_names, key))]
+    real = found.select("type", F.col("value").alias("surrogate"))
+    pending = found.withColumn("extra", F.lit(0))
+    for attempt in range(MAX_PASSES):
         assigned = functools.reduce(DataFrame.unionByName, settled)
-        if not pending.count():
+        pending = stored(join_on(pending, settled[-1].select(*ENTITY), ENTITY, "left_anti"))
+        if pending.isEmpty():
             return assigned
-        drawn = pending.withColumn("seed", _hmac(key, F.concat_ws(":", F.lit(attempt), *ENTITY)))
-        claims = drawn.select(*ENTITY, _draw(attempt).alias("surrogate"))
+        draws = min(4**attempt, DRAWS_PER_FORMAT)
         taken = real.unionByName(assigned.drop("value"))
-        contests = claims.unionByName(taken, allowMissingColumns=True).groupBy("type", "surrogate")
-        outcomes = contests.agg(
-            F.min("value").alias("value"), F.bool_and(F.isnotnull("value")).alias("free")
-        )
-        settled.append(stored(outcomes.where(F.col("free") & ~_ambiguous()).drop("free")))
-        pending = stored(join_on(pending, settled[-1].select(*ENTITY), ENTITY, "left_anti"))
+        free = join_on(_draws(pending, key, attempt, draws), taken, taken.columns, "left_anti")
+        claims = stored(free.groupBy(*ENTITY).agg(F.min_by("surrogate", "draw").alias("surrogate")))
+        winners = claims.groupBy("type", "surrogate").agg(F.min("value").alias("value"))
+        settled.append(stored(winners))
+        if draws == DRAWS_PER_FORMAT:
+            grown = F.col("extra") + F.isnull("surrogate").cast("int")
+            pending = join_on(pending, claims, ENTITY, "left").withColumn("extra", grown)
+            pending = pending.drop("surrogate")
     raise RuntimeError("too few free values to give every entity a surrogate of its own")
 
 
-def _other_given_name(key: bytes) -> Column:
-    """The next name of the same script and gender, in a circle whose order depends on the key."""
-    pairs = []
-    for names in entities.GIVEN_NAMES.values():
-        circle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        pairs += [f"{a}:{b}".lower() for a, b in zip(circle, [*circle[1:], circle[0]])]
-    return F.str_to_map(F.lit(",".join(pairs)))[F.col("value")]
+def _real_given_names(found: DataFrame, unused: DataFrame, key: bytes) -> DataFrame:
+    """Pair off given names with the unused ones of their pool, both in an order set by the key."""
+    order, most = [_hmac(key, F.col("value"))], max(map(len, entities.GIVEN_NAMES.values()))
+    given = top_rows(found.dropna(subset="pool"), ["pool"], order, most)
+    offered = top_rows(unused, ["pool"], order, most).withColumnRenamed("value", "surrogate")
+    return join_on(given, offered, ["pool", "rank"]).select(*ENTITY, "surrogate")
 
 
 def _hmac(key: bytes, message: Column) -> Column:
@@ -134,35 +215,58 @@ def _hmac(key: bytes, message: Column) -> Column:
     return digest
 
 
-def _draw(attempt: int) -> Column:
-    """A surrogate for ``value``, decided by ``seed``."""
+def _draws(pending: DataFrame, key: bytes, attempt: int, count: int) -> DataFrame:
+    """So many numbered draws of a ``surrogate`` for each entity."""
     kind, value = F.col("type"), F.col("value")
 
-    def random(place: Column, size: int) -> Column:
-        return F.pmod(F.xxhash64("seed", place), size).cast("int")
+    def random(place: Column, size: Column | int) -> Column:
+        return F.pmod(F.xxhash64("seed", "draw", place), size).cast("int")
 
-    def pick(alphabet: str, place: Column) -> Column:
-        return F.substr(F.lit(alphabet), random(place, len(alphabet)) + 1, F.lit(1))
+    def pick(alphabet: Column, place: Column) -> Column:
+        return F.substr(alphabet, random(place, F.length(alphabet)) + 1, F.lit(1))
 
-    def substitute(alphabets: dict[str, str]) -> Column:
-        def replace(character: Column, place: Column) -> Column:
-            small = F.lower(character)
-            picks = [F.when(small.rlike(a), pick(b, place)) for a, b in alphabets.items()]
-            return _cased_like(character, F.coalesce(*picks, character))
-
-        extra = max(0, attempt + 1 - SAME_LENGTH_DRAWS)
-        shape = F.concat(value, F.repeat(F.regexp_extract(value, r".*([\p{L}\d])", 1), extra))
-        return F.array_join(F.transform(F.split(shape, ""), replace), "")
-
-    digits = {r"\d": ALPHABETS[r"\d"]}
+    seed = _hmac(key, F.concat_ws(":", F.lit(attempt), *ENTITY))
+    drawn = (
+        pending.withColumns({"seed": seed, "alphabets": _alphabets()})
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .withColumn("picked", F.array_join(F.transform("alphabets", pick), ""))
+    )
     octets = [1 + random(F.lit(0), 223), *[random(F.lit(n), 255) for n in (1, 2, 3)]]
-    hexadecimal = kind.isin("secret", "ipv6") & value.rlike("^[0-9a-fA-F:]+$")
-    return (
+    endings = [F.when(F.col("pool") == pool, ending) for pool, ending in GIVEN_ENDINGS.items()]
+    surrogate = (
         F.when(kind == "ipv4", F.concat_ws(".", *octets))
-        .when(kind == "card", _with_check_digit(F.left(value, F.lit(1)), substitute(digits)))
-        .when(hexadecimal, substitute({**digits, "[a-f]": "abcdef"}))
-        .otherwise(substitute(ALPHABETS))
+        .when(kind == "card", _with_check_digit(F.left(value, F.lit(1)), F.col("picked")))
+        .when(kind == "iban", _as_iban(F.left(value, F.lit(2)), F.substr("picked", F.lit(5))))
+        .otherwise(F.concat_ws("", "picked", *endings))
     )
+    return drawn.select(*ENTITY, "draw", surrogate.alias("surrogate")).where(~_ambiguous())
+
+
+def _alphabets() -> Column:
+    """For each character of ``value`` and each ``extra`` one, those that may take its place."""
+    value = F.col("value")
+
+    def by_class(alphabets: dict[str, str]) -> Column:
+        def alphabet(character: Column) -> Column:
+            fitting = [F.when(F.lower(character).rlike(a), b) for a, b in alphabets.items()]
+            return _cased_like(character, F.coalesce(*fitting, character))
+
+        more = F.repeat(F.regexp_extract(value, r".*([\p{L}\d])", 1), F.col("extra"))
+        return F.transform(F.split(F.concat(value, more), ""), alphabet)
+
+    hexadecimal = F.col("type").isin("secret", "ipv6") & value.rlike("^[0-9a-fA-F:]+$")
+    digits = {r"\d": ALPHABETS[r"\d"], "[a-f]": "abcdef"}
+    return F.when(hexadecimal, by_class(digits)).otherwise(by_class(ALPHABETS))
+
+
+def _as_iban(country: Column, account: Column) -> Column:
+    """An account number after its country and the check digits that make the whole 1 modulo 97."""
+
+    def append(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.concat(country, F.format_string("%02d", 98 - rest), account)
 
 
 def _with_check_digit(network: Column, digits: Column) -> Column:
@@ -195,14 +299,19 @@ def _interleaved(first: Column, second: Column) -> Column:
 
 def _rewrite(marked: DataFrame, mentions: DataFrame) -> DataFrame:
     """Spell each surrogate as its mention was spelled, and put the texts together again."""
-    kind, characters = F.col("type"), F.split("surrogate", "")
-    stem = (
-        F.when(kind.isin(NUMBERS), _interleaved(F.split("stem", r"\d"), characters))
-        .when(kind.isin("secret", "ipv4"), F.col("surrogate"))
-        .otherwise(F.array_join(F.zip_with(F.split("stem", ""), characters, _cased_like), ""))
+    kind, stem, surrogate = F.col("type"), F.col("stem"), F.col("surrogate")
+    characters = F.split(F.substr(surrogate, F.when(kind == "iban", 3).otherwise(1)), "")
+    spelled = (
+        F.when(kind.isNull(), stem)
+        .when(kind.isin(NUMBERS), _interleaved(F.split(stem, r"[\dA-Z]"), characters))
+        .when(kind.isin("secret", "ipv4"), surrogate)
+        .when(stem.rlike(r"^\p{Lu}+$"), F.upper(surrogate))
+        .when(kind == "given_name", F.initcap(surrogate))
+        .otherwise(F.array_join(F.zip_with(F.split(stem, ""), characters, _cased_like), ""))
     )
-    entity = F.struct("type", F.concat("start", stem, "end").alias("surrogate")).alias("entity")
+    entity = F.struct("type", F.concat("start", spelled, "end").alias("surrogate")).alias("entity")
     in_order = F.sort_array(F.collect_list(F.struct("place", entity)))["entity"]
-    by_row = mentions.groupBy("row").agg(in_order.alias("entities"))
-    text = _interleaved(F.col("gaps"), F.col("entities.surrogate")).alias("text")
-    return marked.join(by_row.hint("shuffle_hash"), "row").select("doc_id", text, "entities")
+    by_row = mentions.groupBy("row").agg(in_order.alias("parts"))
+    text = _interleaved(F.col("gaps"), F.col("parts.surrogate")).alias("text")
+    replaced = F.filter("parts", lambda part: part["type"].isNotNull()).alias("entities")
+    return marked.join(by_row.hint("shuffle_hash"), "row").select("doc_id", text, replaced)
