@@ -13,6 +13,10 @@ NAMES = {
         "CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "CC-BY-NC-SA-4.0": [
         "CC BY-NC-SA 4.0",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
@@ -26,16 +30,20 @@ NAMES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "GPL-1.0": ["GNU General Public License, version 1", "GNU GPL v1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU LGPL v2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "Unlicense": ["Unlicense"],
 }
 NOTICE_FORMS = [
+    "{}",
     "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",
@@ -46,8 +54,10 @@ NOTICE_FORMS = [
 # The title, version and date of each GNU licence, and the header that they all recommend.
 GNU_LICENSES = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
@@ -98,6 +108,7 @@ WORDINGS = [
     ),
     ("BSD-2-Clause", BSD_CLAUSES + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
@@ -121,8 +132,26 @@ WORDINGS = [
     (RESERVED, "All rights reserved."),
 ]
 
+# The words by which one licence differs from its nearest neighbours, each in all its spellings.
+MARKS = [
+    "apache",
+    "mozilla|mpl",
+    "general public|[al]?gpl",
+    "lesser|library general|lgpl",
+    "affero|agpl",
+    "mit",
+    "bsd",
+    "isc",
+    "cc|creative commons",
+    "nc|non ?commercial",
+    r"nd|no ?deriv\w*",
+    "sa|share ?alike",
+    "unlicense",
+]
+
+TAG = "SPDX-License-Identifier: "
 TEMPLATES = [
-    *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES],
+    *[(spdx, TAG + spdx) for spdx in NAMES],
     *[(spdx, form.format(name)) for spdx in NAMES for name in NAMES[spdx] for form in NOTICE_FORMS],
     *[(spdx, GNU_HEADER.format(*facts)) for spdx, facts in GNU_LICENSES.items()],
     *[(spdx, "{} Version {}, {}".format(*facts)) for spdx, facts in GNU_LICENSES.items()],

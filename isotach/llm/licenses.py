@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on, salted_lookup, sized, top_rows
-from isotach.llm.license_templates import RESERVED, TEMPLATES
-from isotach.workspace import Spool, checkpoint, spools
+from isotach.joins import join_on, salted_lookup, shuffle_join, sized, top_rows
+from isotach.llm.license_templates import MARKS, RESERVED, TAG, TEMPLATES
+from isotach.workspace import Spool, checkpoint, shuffle_width, spools
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -21,13 +21,25 @@ LICENSE_FILE = (
 )
 LEGAL_WORDS = (
     r"(?i)licen[cs]|rights reserved|permission|public domain|redistribut|warrant"
-    r"|(released|distributed) under"
+    r"|(released|distributed) under|cc0 1"
 )
 BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 SENTENCE_END = r"[\r\n]|(?<=[\p{L}\p{N}]{2})[.] "
 WORD = r"\p{L}+|\p{N}+(?:[.][1-9]\p{N}*)?"
 # Spellings that mean the same in a notice.
-SYNONYMS = {"licenc": "licens", r"(?<=\d)[.]0\b": "", r"v[.]? ?(?=\d)": " version "}
+SYNONYMS = {
+    "licenc": "licens",
+    r"(?<=\d)([.]0\b|-only|-or-later)": "",
+    r"v[.]? ?(?=\d)": " version ",
+}
+# A version is a small number just after one of these words.
+VERSIONED = "version|license|apache|mpl|gpl|lgpl|agpl|mit|bsd|by|attribution|nc|nd|sa"
+VERSIONED += "|noncommercial|noderivatives|noderivs|sharealike"
+# One licence in a tag, with any exception to it, and what joins several.
+TAGGED = r"[(]*([\w.+-]+)(?: WITH [\w.-]+)?[)]*"
+JOINED = " (?:OR|AND) "
+# A licence's own text goes on to speak of others, so only this many paragraphs speak for it alone.
+TITLE_PARAGRAPHS = 2
 
 
 def scan_licenses(
@@ -41,11 +53,15 @@ def scan_licenses(
     (``header``, ``license_file`` or ``inherited``) and the ``license_path`` that states it. These
     four are null if nothing applies. A header may stand anywhere in a text.
 
-    Of several notices the one that shares most with its template wins, then the first licence by
-    name; "all rights reserved" counts only if there is no other. A licence file that matches no
-    template is ``NOASSERTION`` and still hides the directories above it. A null or empty text has
-    no notice, a file with a null path inherits nothing, and a null ``repo`` is a repository of its
-    own. Rows are scanned on their own, whatever their ``doc_id``.
+    A notice must also name the same family, variant and version as its template. One that only
+    resembles a licence is ``NOASSERTION``, as is an unknown SPDX tag or a licence file that matches
+    nothing, and that still hides the directories above. A licence file is judged as a whole and by
+    its title. A tag decides before any notice; one that joins several licences is given as written
+    if each is known. Of several notices the one that shares most with its template wins, then the
+    first licence by name; "all rights reserved" counts only if there is no other.
+
+    A null or empty text has no notice, a file with a null path inherits nothing, and a null
+    ``repo`` is a repository of its own. Rows are scanned on their own, whatever their ``doc_id``.
     """
     named = [F.col(name).cast("string") for name in ("repo", "path", "text")]
     governs = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)).alias("governs")
@@ -57,6 +73,7 @@ def scan_licenses(
         _directory(F.col("path")).alias("directory"),
         governs,
         _notices(F.col("text"), governs).alias("notices"),
+        F.regexp_extract("text", f"{TAG}((?:{TAGGED}{JOINED}){{0,99}}{TAGGED})", 1).alias("tag"),
     )
     wordings = files.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit([list(template) for template in templates]).cast("array<array<string>>"))
@@ -65,8 +82,11 @@ def scan_licenses(
     with spools() as stored:
         listed = stored(described)
         index = _template_index(wordings.toDF("template", "license", "text"), len(templates))
-        matches = _best_matches(listed, index, len(templates), min_similarity)
-        stated = join_on(listed.drop("notices"), matches, ["file"], "left")
+        notices = stored(_each_notice(listed))
+        distinct = notices.select("notice", "text").distinct()
+        nearest = stored(_nearest(distinct, index, len(templates), min_similarity, stored))
+        matches = _best_matches(salted_lookup(notices.drop("text"), nearest, ["notice"], ["file"]))
+        stated = join_on(listed.drop("notices", "tag"), matches, ["file"], "left")
         unknown = F.when(F.col("governs"), UNRECOGNISED)
         stated = stored(stated.withColumn("license", F.coalesce("license", unknown)))
         inherited = _inherited(stated, stored)
@@ -87,21 +107,48 @@ def _directory(path: Column) -> Column:
 def _notices(text: Column, whole: Column) -> Column:
     """The sentences and paragraphs with legal words, those paragraphs together, and whole files."""
 
-    def legal(pattern: str) -> Column:
-        return F.filter(F.split(text, pattern), lambda part: part.rlike(LEGAL_WORDS))
+    def legal(whole_text: Column, pattern: str) -> Column:
+        return F.filter(F.split(whole_text, pattern), lambda part: part.rlike(LEGAL_WORDS))
+
+    def of(paragraphs: Column) -> Column:
+        single = F.when(whole, F.slice(paragraphs, 1, TITLE_PARAGRAPHS)).otherwise(paragraphs)
+        sentences = legal(F.array_join(single, "\n"), SENTENCE_END)
+        together = F.array(F.array_join(paragraphs, "\n"), F.when(whole, text))
+        return F.array_distinct(F.array_compact(F.concat(sentences, single, together)))
 
-    paragraphs = legal(BLANK_LINE)
-    together = F.array(F.array_join(paragraphs, "\n"), F.when(whole, text))
-    notices = F.array_distinct(F.array_compact(F.concat(legal(SENTENCE_END), paragraphs, together)))
+    # Passed through a function of its own, the text is split into paragraphs only once.
+    notices = F.transform(F.array(legal(text, BLANK_LINE)), of)[0]
     return F.when(whole | text.rlike(LEGAL_WORDS), notices)
 
 
-def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """The damped ``frequency`` of each hashed word or pair of words in each text."""
+def _each_notice(files: DataFrame) -> DataFrame:
+    """Each ``file`` with each ``text`` to score and its digest; a ``tag`` gives one per licence."""
+    parts = F.transform(
+        F.split("tag", JOINED), lambda part: F.concat(F.lit(TAG), F.regexp_extract(part, TAGGED, 1))
+    )
+    texts = F.when(F.col("tag") != "", parts).otherwise(F.col("notices"))
+    notices = files.select("file", "tag", F.explode(texts).alias("text"))
+    return notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
+
+
+def _words() -> Column:
     plain = F.lower("text")
     for pattern, replacement in SYNONYMS.items():
         plain = F.regexp_replace(plain, pattern, replacement)
-    split = texts.select(*keys, F.regexp_extract_all(plain, F.lit(WORD), 0).alias("words"))
+    return F.regexp_extract_all(plain, F.lit(WORD), 0)
+
+
+def _marks() -> Column:
+    """Which of the ``MARKS`` and which versions the ``words`` have; null without any mark."""
+    spaced = F.array_join("words", " ")
+    found = [F.when(spaced.rlike(rf"\b(?:{mark})\b"), mark) for mark in MARKS]
+    versions = F.regexp_extract_all(spaced, F.lit(rf"\b(?:{VERSIONED}) (\d(?:[.]\d+)?)\b"), 1)
+    named = F.nullif(F.concat_ws(",", *found), F.lit(""))
+    return F.concat(named, F.array_join(F.sort_array(F.array_distinct(versions)), ","))
+
+
+def _term_frequencies(split: DataFrame, keys: list[str]) -> DataFrame:
+    """The damped ``frequency`` of each hashed word or pair of ``words`` in each text."""
     placed = split.select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
     following = F.get("words", F.col("place") + 1)
     both = F.array(F.xxhash64("word"), F.when(following.isNotNull(), F.xxhash64("word", following)))
@@ -119,37 +166,52 @@ def _template_index(wordings: DataFrame, templates: int) -> DataFrame:
 
     Rarity is not taken from the files, so that a licence is found however common it is there.
     """
-    terms = _term_frequencies(wordings, ["template", "license"])
+    split = wordings.withColumn("words", _words()).withColumn("required", _marks())
+    terms = _term_frequencies(split, ["template", "license", "required"])
     rarity = _rarity(F.count("*").over(Window.partitionBy("term")), templates)
     weight = F.col("frequency") * F.col("rarity")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
     return checkpoint(terms.withColumn("rarity", rarity).withColumn("share", weight / length))
 
 
-def _best_matches(files: DataFrame, index: DataFrame, templates: int, floor: float) -> DataFrame:
-    """Per ``file`` with a recognised notice, its ``license`` and ``similarity``."""
-    # One shuffle of the notices serves every grouping below, so no term is ever shuffled.
-    notices = files.select("file", F.posexplode("notices").alias("notice", "text"))
-    terms = _term_frequencies(notices.repartition("file"), ["file", "notice"])
-    weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), templates))
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("file", "notice")))
-    entries = index.count()
+def _nearest(
+    notices: DataFrame, index: DataFrame, templates: int, floor: float, stored: Spool
+) -> DataFrame:
+    """Per distinct ``notice`` that is close to a template, its ``license`` and ``similarity``."""
+    # One shuffle of the notices serves each grouping below, so no term is ever shuffled.
+    split = stored(notices.select("notice", _words().alias("words")))
+    spread = split.repartition(shuffle_width(split.sparkSession), "notice")
+    entries, template = index.count(), ["template", "license", "required"]
     rarities = sized(index.select("term", "rarity").distinct(), entries)
-    postings = sized(index.select("term", "template", "license", "share"), entries)
-    products = (
-        terms.join(rarities, "term", "left")
-        .withColumn("weight", weight)
-        .withColumn("length", length)
-        .join(postings, "term")
-        .groupBy("file", "notice", "length", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("shared"))
-        .withColumn("similarity", F.round(F.col("shared") / F.col("length"), 6))
-    )
-    close = products.where(F.col("similarity") >= floor)
-    nearest = top_rows(close, ["file", "notice"], [F.desc("similarity"), "license"]).drop("rank")
-    order = [F.col("license") == RESERVED, F.desc(F.round("shared", 6)), "license"]
-    best = top_rows(nearest, ["file"], [*order, F.desc("similarity")])
-    return best.select("file", "license", "similarity")
+    postings = sized(index.select("term", "template", "share"), entries)
+    weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), templates))
+    terms = _term_frequencies(spread, ["notice"]).join(rarities, "term", "left")
+    lengths = terms.groupBy("notice").agg(F.sqrt(F.sum(weight**2)).alias("length"))
+    shared = F.sum(weight * F.col("share")).alias("shared")
+    products = terms.join(postings, "term").groupBy("notice", "template").agg(shared)
+    similarity = F.round(F.col("shared") / F.col("length"), 6)
+    close = shuffle_join(products, lengths, ["notice"]).withColumn("similarity", similarity)
+    close = close.where(F.col("similarity") >= floor)
+
+    marked = shuffle_join(close, split.select("notice", _marks().alias("marks")), ["notice"])
+    marked = marked.join(sized(index.select(template).distinct(), templates), "template")
+    agrees = F.isnull("required") | F.col("required").eqNullSafe(F.col("marks"))
+    nearest = top_rows(marked, ["notice"], [~agrees, F.desc("similarity"), "license"])
+    named = F.when(agrees, F.col("license")).otherwise(UNRECOGNISED).alias("license")
+    return nearest.select("notice", named, "similarity", F.round("shared", 6).alias("shared"))
+
+
+def _best_matches(notices: DataFrame) -> DataFrame:
+    """Per ``file`` with a tag or a notice like a licence, its ``license`` and ``similarity``."""
+    name, tag = F.col("license"), F.col("tag")
+    order = [name == RESERVED, name == UNRECOGNISED, F.desc("shared"), name, F.desc("similarity")]
+    worded = top_rows(notices.where((tag == "") & name.isNotNull()), ["file"], order)
+    known = F.bool_and(F.coalesce(name != UNRECOGNISED, F.lit(False)))
+    spelled = F.when(F.count("*") > 1, tag).otherwise(F.min(name))
+    tagged = notices.where(tag != "").groupBy("file", "tag")
+    tagged = tagged.agg(F.when(known, spelled).otherwise(UNRECOGNISED), F.min("similarity"))
+    best = worded.select("file", "license", "similarity").union(tagged.drop("tag"))
+    return best.withColumn("similarity", F.when(name != UNRECOGNISED, F.col("similarity")))
 
 
 def _finding(origin: Column) -> Column:

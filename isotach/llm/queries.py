@@ -1,8 +1,8 @@
 """The corpus operators with production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``. Where SQL
-can state a result, a constant beside the function does so in DuckDB's dialect; the tests hold the
-function to it.
+The folder holds ``documents``, ``benchmark``, ``labels`` and ``embeddings``; URL labels and file
+paths are passed as DataFrames. Where SQL can state a result, a constant beside the function does so
+in DuckDB's dialect; the tests hold the function to it.
 """
 
 import os
@@ -16,12 +16,14 @@ from isotach.llm.decontamination import find_contamination
 from isotach.llm.exact_dedup import duplicate_groups
 from isotach.llm.hard_negatives import mine_hard_negatives
 from isotach.llm.language_id import fit_language_model, identify_languages
+from isotach.llm.licenses import scan_licenses
 from isotach.llm.mixing import Recipe, cycled_weights, plan_mix
 from isotach.llm.quality import score_quality
 from isotach.llm.simhash import near_duplicate_groups
 from isotach.llm.spelling import group_spelling_variants, letter_runs
 from isotach.llm.substring_dedup import remove_repeated_passages
 from isotach.llm.surrogates import replace_personal_data
+from isotach.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from isotach.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,6 +32,13 @@ SURROGATE_KEY_SETTING = "spark.isotach.surrogates.secret"
 TRIAL_KEY = "isotach trial key"
 # Shorter words are too often one edit away from a different word.
 VARIANT_LENGTH = 6
+URL_RULES = [
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+]
 
 
 def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,6 +47,16 @@ def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
     return replace_personal_data(load(spark, tables, "documents"), key.encode())
 
 
+def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """The verdict on every page's URL: that of the longest fitting rule, else a classifier's."""
+    return judge_urls(pages, fit_url_model(labelled_urls), URL_RULES)
+
+
+def file_licenses(files: DataFrame) -> DataFrame:
+    """The licence that each file of some repositories states or inherits."""
+    return scan_licenses(files, min_similarity=0.7)
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the words lost to 50-word windows of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(load(spark, tables, "documents"), window=50)

@@ -4,6 +4,7 @@ import textwrap
 
 from isotach.llm import license_templates as known
 from isotach.llm.licenses import scan_licenses
+from isotach.llm.queries import file_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows
 
@@ -40,6 +41,32 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert [found[n].license for n in range(len(cases))] == list(cases.values())
 
 
+def test_no_licence_is_taken_for_its_neighbour(spark):
+    # Made-up abridgements, with the passages that resemble other licences.
+    exhibit = known.WORDINGS[1][1].partition("; ")[2]
+    clauses = "\n\n".join(f"{n}. This License grants no warranty {n}." for n in range(5))
+    gnu = "GNU General Public License"
+    cases = {
+        f"MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n{clauses}\n\n{exhibit}": "MPL-1.1",
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{clauses}": "LGPL-2.0",
+        f"{gnu}\nVersion 1, February 1989\n\n{known.GNU_HEADER.format(gnu, 1)}": "GPL-1.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nNo warranty.": "CC0-1.0",
+        f"Made Up Public License\n\n{clauses}\n\nSee the {gnu}, version 2.": "NOASSERTION",
+    }
+    headers = {
+        known.GNU_HEADER.format(gnu, 4): "NOASSERTION",
+        "This work is licensed under the CC BY-NC-SA 2.5": "NOASSERTION",
+        f"# {known.TAG}CC-BY-NC-ND-4.0": "CC-BY-NC-ND-4.0",
+        f"/* {known.TAG}GPL-2.0-or-later WITH Linux-syscall-note */": "GPL-2.0",
+        f"// {known.TAG}MIT OR Apache-2.0\nint x;": "MIT OR Apache-2.0",
+        f"// {known.TAG}(MIT AND EUPL-1.2)": "NOASSERTION",
+        f"// {known.TAG}MIT-0": "NOASSERTION",
+    }
+    rows = [(text, "LICENSE" if text in cases else "a.c") for text in cases | headers]
+    found = scan_licenses(files(spark, [(n, t, str(n), path) for n, (t, path) in enumerate(rows)]))
+    assert [row.license for row in sorted(found.collect())] == list((cases | headers).values())
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = [("A", "license to copy and to share"), ("B", "license to sell")]
     notice = "a license to copy and to copy"
@@ -83,4 +110,4 @@ def test_files_inherit_from_the_nearest_directory_of_their_repository(spark):
 
 
 def test_an_empty_table_has_no_licences(spark):
-    assert scan_licenses(files(spark, [])).collect() == []
+    assert file_licenses(files(spark, [])).collect() == []

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -43,6 +44,27 @@ def test_token_digests_equal_the_library(spark, sample_tables):
     assert_same_rows(queries.token_digests(spark, sample_tables), expected)
 
 
+def test_fingerprints_are_spelled_in_sixteen_digits(spark, tmp_path):
+    texts = [f"one two w{n}" for n in range(40)]
+    docs = pa.table({"doc_id": range(41), "text": [*texts, None]})
+    pq.write_table(docs, table_path(tmp_path, "documents"))
+    expected = [xxhash.xxh64_hexdigest(text.encode(), 42) for text in texts] + ["0" * 16]
+    found = queries.near_duplicates(spark, str(tmp_path)).select("doc_id", "fingerprint")
+    assert_same_rows(found, enumerate(expected))
+
+
+def test_rules_come_before_the_url_classifier(spark):
+    # Made-up sites.
+    kinds = {"casino": True, "news": False}
+    labels = [(f"https://{word}{n}.net/", kinds[word]) for word in kinds for n in range(30)]
+    labelled = spark.createDataFrame(labels, "url string, blocked boolean")
+    urls = ["https://casino.org/", "https://a.example.org/es/1", "https://casino99.net/"]
+    pages = spark.createDataFrame(enumerate(urls), "page_id long, url string")
+    found = queries.page_verdicts(pages, labelled).select("rule", "verdict")
+    assert_same_rows(found, [("org/", "allow"), ("example.org/es/", "block"), (None, "block")])
+    assert queries.page_verdicts(pages.limit(0), labelled.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, sample_tables, tmp_path, query):
     for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
