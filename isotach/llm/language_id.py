@@ -42,6 +42,22 @@ PHRASES_PER_STEP = 512
 SWITCH_CHANCE = 0.15
 RESTART_CHANCE = 0.15
 LEARNING_RATE = 0.2
+STEPS_PER_LANGUAGE = 10
+
+# Most scripts have blocks of 128 code points to themselves. These ranges belong with another block:
+# extended Latin twice, the three ranges of Chinese characters, and Hangul.
+SCRIPT_BLOCK = 128
+SCRIPT_RANGES = {
+    range(0x80, 0x300): 0,
+    range(0x1E00, 0x1F00): 0,
+    range(0x3400, 0xA000): 0x3400,
+    range(0xF900, 0xFB00): 0x3400,
+    range(0x20000, 0x40000): 0x3400,
+    range(0xAC00, 0xD800): 0xAC00,
+}
+# Blocks of scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, both kana and Chinese.
+UNSPACED = [0xE00, 0xE80, 0xF00, 0x1000, 0x1780, 0x3000, 0x3080, 0x3400]
+CHARACTERS_PER_UNSPACED_WORD = 2
 
 RESULT = """
     doc_id long, lang_pred string, score double,
@@ -54,6 +70,7 @@ class LanguageModel:
     """Weights by language and feature, transition scores, and the lexicon with its entries."""
 
     languages: list[str]
+    scripts: np.ndarray
     lexicon: pa.Array
     entries: np.ndarray
     weights: np.ndarray
@@ -95,30 +112,40 @@ class _Chain:
         by_position = np.array(scores).take(self._words, axis=1)
         return forward_backward(by_position, self._model.transitions, self._fresh)
 
-    def gradients(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slopes of the log-likelihood of ``labels`` by the weights and the transitions."""
+    def gradients(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The slopes of the log-likelihood by weights and transitions, and the expected error."""
         expected = self.posterior()
         seen = (labels == np.arange(len(self._model.languages))[:, None]).astype(float)
         by_word = [np.bincount(self._words, row) for row in seen - expected.labels]
         slopes = [np.bincount(self._places, row[self._owners], 2**FEATURE_BITS) for row in by_word]
         moves = (seen[:, :-1] * ~self._fresh[1:]) @ seen[:, 1:].T
-        return np.array(slopes), moves - expected.transitions
+        error = 1 - (seen * expected.labels).sum() / len(labels)
+        return np.array(slopes), moves - expected.transitions, error
 
 
 def fit_language_model(
-    docs: DataFrame, sample_documents: int = 500, sample_phrases: int = 16, steps: int = 120
+    docs: DataFrame,
+    sample_documents: int = 500,
+    sample_phrases: int = 16,
+    tolerance: float = 0.002,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null ``lang`` or without letters teach nothing.
 
     The fit sees a bounded sample: up to ``sample_documents`` per language, and from each up to
-    ``sample_phrases`` phrases spread over its whole text. It takes so many ``steps`` of AdaGrad on
-    the conditional log-likelihood, and is the same for any order or partitioning of the rows.
+    ``sample_phrases`` phrases spread over its whole text. Over ``max_languages`` labels raise
+    ``ValueError``. AdaGrad climbs the conditional log-likelihood until some steps for each language
+    no longer lower the expected share of wrong labels by ``tolerance``. The result is the same for
+    any order or partitioning of the rows.
     """
+    if docs.select("lang").dropna().distinct().count() > max_languages:
+        raise ValueError(f"there are more than {max_languages} values of lang")
     sample = _sample_phrases(docs, sample_documents, sample_phrases)
     languages, language = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     phrases = pc.split_pattern(sample["phrase"].combine_chunks().cast(pa.large_string()), " ")
     model = LanguageModel(
         languages.tolist(),
+        np.unique(_scripts(Characters(phrases.flatten()).codes)),
         *_lexicon(phrases, language, len(languages)),
         weights=np.zeros((len(languages), 2**FEATURE_BITS), np.float32),
         transitions=np.zeros((len(languages), len(languages))),
@@ -126,13 +153,19 @@ def fit_language_model(
     chance = np.random.default_rng(0)
     parameters = [model.weights, model.transitions]
     energies = [np.ones_like(values) for values in parameters]
-    for _ in range(steps if model.languages else 0):
+
+    def step() -> float:
         words, labels, fresh = _code_switched(phrases, language, chance)
-        slopes = _Chain(model, words, fresh).gradients(labels)
+        *slopes, error = _Chain(model, words, fresh).gradients(labels)
         # A word's score is the sum of dozens of weights, while a transition's is a single one.
         for values, energy, slope, pace in zip(parameters, energies, slopes, (1, 5)):
             energy += slope**2
             values += pace * LEARNING_RATE * slope / np.sqrt(energy)
+        return error
+
+    before, now = np.inf, 1.0
+    while model.languages and before - now > tolerance:
+        before, now = now, np.mean([step() for _ in range(STEPS_PER_LANGUAGE * len(languages))])
     return model
 
 
@@ -143,21 +176,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that share; ties go to the first by name. ``segments`` are the runs of words with one most
     probable language, by character from 0 and without their ends. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no language.
+
+    A run in a script without spaces counts as one word for every two characters. Words in a script
+    that the model never saw count for no language, and their segments are ``und``.
     """
     classes = character_classes()
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     def task(piece: pa.RecordBatch) -> list:
-        words, owners, starts, ends = _words(piece["text"], classes)
+        words, owners, starts, ends, scripts = _words(piece["text"], classes)
         if not (len(words) and model.languages):
             return [piece["doc_id"], *[[value] * len(piece) for value in (UNDETERMINED, 0.0, [])]]
         probabilities = _Chain(model, words, changes(owners)).posterior().labels
-        counts = np.bincount(owners, minlength=len(piece))
-        expected = np.array([np.bincount(owners, row, len(piece)) for row in probabilities])
+        unspaced = np.isin(scripts, UNSPACED) * (ends - starts) / CHARACTERS_PER_UNSPACED_WORD
+        worth, familiar = unspaced.clip(min=1), np.isin(scripts, model.scripts)
+        counts, votes = np.bincount(owners, worth, len(piece)), probabilities * (worth * familiar)
+        expected = np.array([np.bincount(owners, row, len(piece)) for row in votes])
         shares = (expected / counts.clip(min=1)).round(6)
         best = np.where(counts > 0, shares.argmax(axis=0), len(model.languages))
 
-        labels = probabilities.argmax(axis=0)
+        labels = np.where(familiar, probabilities.argmax(axis=0), len(model.languages))
         first = np.flatnonzero(changes(labels) | changes(owners))
         last = np.append(first[1:], len(labels)) - 1
         fields = [starts[first], ends[last], names.take(labels[first])]
@@ -182,22 +220,32 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _words(texts: pa.Array, classes: np.ndarray) -> tuple:
-    """The words of some texts, the number of the text of each, and its start and end there."""
+    """The words of some texts, each with its text's number, its start and end, and its script."""
     characters = Characters(texts)
     kinds = characters.kinds(classes)
     letters = kinds == LETTER
     words, starts, ends = characters.runs((kinds != OTHER) & (kinds != SPACE))
     lettered = np.logical_or.reduceat(letters, starts)
-    owners = characters.owners(starts[lettered])
+    starts, ends = starts[lettered], ends[lettered]
+    owners = characters.owners(starts)
     origins = characters.starts[owners]
-    return words.filter(lettered), owners, starts[lettered] - origins, ends[lettered] - origins
+    scripts = _scripts(characters.codes[(starts + ends) // 2])
+    return words.filter(lettered), owners, starts - origins, ends - origins, scripts
+
+
+def _scripts(codes: np.ndarray) -> np.ndarray:
+    """For each code point, the first of the block that stands for its script."""
+    scripts = codes - codes % SCRIPT_BLOCK
+    for points, block in SCRIPT_RANGES.items():
+        scripts[(codes >= points.start) & (codes < points.stop)] = block
+    return scripts
 
 
 def _sample_phrases(docs: DataFrame, documents: int, phrases: int) -> pa.Table:
     classes = character_classes()
 
     def task(piece: pa.RecordBatch) -> list:
-        words, owners, _, _ = _words(piece["text"], classes)
+        words, owners, *_ = _words(piece["text"], classes)
         bounds = np.searchsorted(owners, np.arange(len(piece) + 1))
         languages, chosen = [], []
         for language, first, end in zip(piece["lang"].to_pylist(), bounds, bounds[1:]):

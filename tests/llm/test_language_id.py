@@ -1,3 +1,4 @@
+import dataclasses
 import itertools
 import random
 
@@ -84,6 +85,29 @@ def test_a_long_code_counts_as_one_word(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "cc"
 
 
+def test_unspaced_text_counts_by_length_and_an_unseen_script_for_nothing(spark):
+    def unspaced(seed):
+        return "".join(random.Random(seed).choices("天地人山水火木金土日月风", k=120))
+
+    rows = [(n, unspaced(n), "zz") if n % 2 else (n, speak("aa", 60, n), "aa") for n in range(40)]
+    model = fit_language_model(documents(spark, rows, "lang string"))
+    texts = [f"{unspaced('x')} {speak('aa', 5)}", "совсем другой язык"]
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), model))
+    assert found[0].lang_pred == "zz" and found[0].score > 0.9
+    assert tuple(found[1][1:]) == ("aa", 0, [(0, 18, "und")])
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blank = dataclasses.replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    found = identify_languages(documents(spark, [(1, speak("cc", 9))]), blank).first()
+    assert (found.lang_pred, found.score) == ("aa", pytest.approx(1 / 3, abs=1e-6))
+
+
+def test_too_many_languages_are_refused(labelled):
+    with pytest.raises(ValueError, match="more than 3"):
+        fit_language_model(labelled, max_languages=3)
+
+
 def test_without_labels_texts_are_undetermined_but_not_rejected(spark):
     docs = documents(spark, [(1, "words", None), (2, "12", None)], "lang string")
     model = fit_language_model(docs)
