@@ -1,22 +1,25 @@
 """Document quality by hierarchical empirical Bayes.
 
-A logistic regression on statistics of the text gives each document's evidence. Its prior is the
-share of good documents under its path, shrunk toward the share on its host, which is shrunk toward
-the share in the corpus. How far each level shrinks is estimated from all documents by the method of
-moments: sites that differ much keep their own shares, and a sparse site stays near its parent.
+A logistic regression gives each document's evidence, from the shape of its text and from how usual
+its hashed words are in good and in bad documents. Its prior is the share of good documents under
+its path, shrunk toward the share on its host, which is shrunk toward the share in the corpus. How
+far each level shrinks is estimated from all documents by the method of moments: sites that differ
+much keep their own shares, and a sparse site stays near its parent.
 """
 
 import math
+import string
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.arrays import from_matrix, to_matrix
-from isotach.joins import join_on, salted_lookup
+from isotach.joins import join_on, salted_lookup, top_rows
 from isotach.llm.batches import (
     LETTER,
     NUMBER,
@@ -34,11 +37,16 @@ from isotach.workspace import Spool, checkpoint, spools
 # A parent counts for at least one document, and for this many where its children do not differ.
 FULL_POOLING = 1e12
 EDGE = 1e-6
+WORD_BUCKETS = 1 << 19
 
 
 class TextModel(NamedTuple):
-    """The log-likelihood ratio of good to bad as a linear function, and the labels' log-odds."""
+    """The log-likelihood ratio of good to bad as a linear function, and the labels' log-odds.
 
+    ``usage`` counts the bad and the good examples that have a word of each hash.
+    """
+
+    usage: np.ndarray
     weights: list[float]
     offset: float
     base_odds: float
@@ -55,8 +63,9 @@ def score_quality(
     """Per row: ``doc_id``, ``host``, ``path``, four probabilities of being good, and ``keep``.
 
     ``text_score`` judges by the text alone. ``host_prior`` and ``path_prior`` are the posterior
-    shares of good documents at the two levels, without the document itself. ``score`` combines the
-    text with ``path_prior``, and the document is kept from ``threshold`` on.
+    shares of good documents at the two levels, without the document itself; the others count by
+    their labels where they have any. ``score`` combines the text with ``path_prior``, and the
+    document is kept from ``threshold`` on.
 
     The text model is fitted on at most ``sample_labels`` good and as many bad rows of ``labels``
     (``doc_id``, ``quality`` 1 or 0); everything else covers all documents. Null labels are skipped,
@@ -66,10 +75,13 @@ def score_quality(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     places = [host.cast("string").alias("host"), path.cast("string").alias("path")]
+    texts = docs.select(F.col("doc_id").cast("long"), *places, text)
+    known = labels.select("doc_id", "quality").dropna()
     with spools() as stored:
-        measured = stored(_measure(docs.select(F.col("doc_id").cast("long"), *places, text)))
-        judged = stored(_judge(measured, _fit_text_model(measured, labels, sample_labels)))
-        priors = _site_priors(judged, stored)
+        verdicts = stored(known.groupBy("doc_id").agg(F.min(F.col("quality") > 0).alias("good")))
+        model = _fit_text_model(texts, verdicts, sample_labels, stored)
+        judged = salted_lookup(stored(_judge(texts, model)), verdicts, ["doc_id"], ["evidence"])
+        priors = _site_priors(stored(judged), stored)
         posterior = _sigmoid(F.col("evidence") + _logit(F.col("path_prior")))
         scores = priors.withColumn("score", F.coalesce(posterior, F.lit(0.0)))
         shown = ["text_score", "host_prior", "path_prior", "score"]
@@ -77,19 +89,38 @@ def score_quality(
         return checkpoint(rounded.withColumn("keep", F.col("score") >= threshold))
 
 
-def _measure(rows: DataFrame) -> DataFrame:
+def _vocabulary(coded: pa.DictionaryArray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the hash of one of its words."""
+    bare = pc.utf8_trim(pc.utf8_lower(coded.dictionary), string.punctuation)
+    hashes = pd.util.hash_array(bare.to_numpy(zero_copy_only=False), categorize=False)
+    buckets = (hashes % WORD_BUCKETS).astype(np.int64)[coded.indices.to_numpy()]
+    pairs = np.sort(owners * WORD_BUCKETS + buckets)
+    return np.divmod(pairs[changes(pairs)], WORD_BUCKETS)
+
+
+def _word_usage(sample: DataFrame) -> np.ndarray:
     classes = character_classes()
 
     def task(piece: pa.RecordBatch) -> list:
-        words, statistics = _text_statistics(piece["text"], classes)
-        return [*piece.drop_columns("text").columns, words > 0, from_matrix(statistics)]
+        characters = Characters(piece["text"])
+        words, starts, _ = characters.runs(characters.kinds(classes) != SPACE)
+        owners, buckets = _vocabulary(words.dictionary_encode(), characters.owners(starts))
+        cells = np.asarray(piece["good"])[owners] * WORD_BUCKETS + buckets
+        return list(np.unique(cells, return_counts=True))
+
+    cells = map_texts(sample, task, "cell long, texts long").groupBy("cell").sum("texts").toArrow()
+    usage = np.zeros(2 * WORD_BUCKETS, np.int32)
+    usage[cells[0].to_numpy()] = cells[1].to_numpy()
+    return usage.reshape(2, -1)
 
-    schema = "doc_id long, host string, path string, worded boolean, statistics array<double>"
-    return map_texts(as_unicode(rows), task, schema)
 
+def _text_statistics(
+    texts: pa.Array, classes: np.ndarray, usage: np.ndarray, good: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, its number of words and a row of sizes and shares that suit any language.
 
-def _text_statistics(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its number of words and a row of sizes and shares that suit any language."""
+    Examples come with whether they are ``good``, and are then left out of their words' ``usage``.
+    """
     characters = Characters(texts)
     kinds = characters.kinds(classes)
     words, starts, ends = characters.runs(kinds != SPACE)
@@ -117,22 +148,36 @@ def _text_statistics(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray,
         favourite / counts.clip(min=1),
     ]
     sizes = [np.log1p(counts), np.log1p(printed / counts.clip(min=1))]
+    users, buckets = _vocabulary(coded, owners)
+    different = np.bincount(users, minlength=len(texts)).clip(min=1)
+    for kind, used in enumerate(usage[:, buckets]):
+        by_others = used if good is None else used - (good[users] == kind)
+        sizes.append(np.bincount(users, np.log1p(by_others), len(texts)) / different)
     return counts, np.column_stack([*sizes, *shares, *np.sqrt(shares)])
 
 
-def _fit_text_model(measured: DataFrame, labels: DataFrame, sample_size: int) -> TextModel:
-    known = labels.select("doc_id", "quality").dropna()
-    verdicts = known.groupBy("doc_id").agg(F.min(F.col("quality") > 0).alias("good"))
-    usable = measured.where("worded").select("doc_id", "statistics")
-    examples = checkpoint(join_on(usable, verdicts, ["doc_id"]))
+def _fit_text_model(
+    texts: DataFrame, verdicts: DataFrame, sample_size: int, stored: Spool
+) -> TextModel:
+    examples = stored(join_on(verdicts, texts.select("doc_id").distinct(), ["doc_id"], "left_semi"))
     totals = dict(examples.groupBy("good").count().collect())
     base_odds = math.log((totals.get(True, 0) + 1) / (totals.get(False, 0) + 1))
-    sample = sample_per_class(examples, "good", sample_size).toArrow().sort_by("doc_id")
-    good = sample["good"].to_numpy()
+    chosen = sample_per_class(examples, "good", sample_size)
+    sample = join_on(texts.select("doc_id", "text"), chosen, ["doc_id"], right_rows=2 * sample_size)
+    sample = stored(as_unicode(top_rows(sample, ["doc_id"], ["text"])))
+    classes, usage = character_classes(), _word_usage(sample)
+
+    def task(piece: pa.RecordBatch) -> list:
+        words, rows = _text_statistics(piece["text"], classes, usage, np.asarray(piece["good"]))
+        return [piece["doc_id"], piece["good"], words > 0, from_matrix(rows)]
+
+    schema = "doc_id long, good boolean, worded boolean, statistics array<double>"
+    measured = map_texts(sample, task, schema).where("worded").toArrow().sort_by("doc_id")
+    good = measured["good"].to_numpy()
     if good.all() or not good.any():
-        return TextModel([], 0.0, base_odds)
-    weights, intercept = _logistic_regression(to_matrix(sample["statistics"]), good)
-    return TextModel(weights, intercept - math.log(good.sum() / (~good).sum()), base_odds)
+        return TextModel(usage, [], 0.0, base_odds)
+    weights, intercept = _logistic_regression(to_matrix(measured["statistics"]), good)
+    return TextModel(usage, weights, intercept - math.log(good.sum() / (~good).sum()), base_odds)
 
 
 def _logistic_regression(inputs: np.ndarray, outcomes: np.ndarray) -> tuple[list[float], float]:
@@ -156,16 +201,22 @@ def _logistic_regression(inputs: np.ndarray, outcomes: np.ndarray) -> tuple[list
     return weights.tolist(), float(fitted[-1] - weights @ mean)
 
 
-def _judge(measured: DataFrame, model: TextModel) -> DataFrame:
-    terms = [F.col("statistics")[n] * weight for n, weight in enumerate(model.weights)]
-    evidence = F.when(F.col("worded"), sum(terms, F.lit(model.offset))).alias("evidence")
+def _judge(texts: DataFrame, model: TextModel) -> DataFrame:
+    classes = character_classes()
+
+    def task(piece: pa.RecordBatch) -> list:
+        words, rows = _text_statistics(piece["text"], classes, model.usage)
+        evidence = rows[:, : len(model.weights)] @ model.weights + model.offset
+        return [*piece.drop_columns("text").columns, pa.array(evidence, mask=words == 0)]
+
+    schema = "doc_id long, host string, path string, evidence double"
     text_score = F.coalesce(_sigmoid(F.col("evidence") + model.base_odds), F.lit(0.0))
-    return measured.select("doc_id", "host", "path", evidence).withColumn("text_score", text_score)
+    return map_texts(as_unicode(texts), task, schema).withColumn("text_score", text_score)
 
 
 def _site_priors(judged: DataFrame, stored: Spool) -> DataFrame:
     """Add ``host_prior`` and ``path_prior``, from sums that are aggregated before each shuffle."""
-    own = F.col("text_score")
+    own = F.coalesce(F.col("good").cast("double"), "text_score")
     paths = stored(
         judged.groupBy("host", "path").agg(
             F.count("*").cast("double").alias("path_docs"),
