@@ -205,9 +205,8 @@ def _verify_crowds(words: DataFrame) -> DataFrame:
 def _roots(forms: DataFrame) -> DataFrame:
     """The ``root`` of each word that has a form. Every pass doubles the steps followed."""
     links = forms.select("word", F.col("form").alias("root")).dropna()
-    count = links.count()
     while True:
-        jumped = checkpoint(join_on(links, links.toDF("root", "further"), ["root"], "left", count))
+        jumped = checkpoint(shuffle_join(links, links.toDF("root", "further"), ["root"], "left"))
         links = jumped.select("word", F.coalesce("further", "root").alias("root"))
         if jumped.dropna(subset="further").isEmpty():
             return links
