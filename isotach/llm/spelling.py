@@ -14,12 +14,12 @@ from isotach.arrays import from_matrix
 from isotach.joins import join_on, shuffle_join
 from isotach.llm.corpus import lower_ascii, texts_of
 from isotach.llm.count_trie import DETOURS, GROUPS, CountTrie, Words
-from isotach.workspace import Spool, checkpoint, spools, task_count
+from isotach.workspace import Spool, checkpoint, shuffle_width, spools
 
 LATIN_LETTERS = "A-Za-zÀ-ÿ"
-SUBTREE_WORDS = 50_000
+SUBTREE_WORDS = 15_000
 LEAF_WORDS = 128
-SEARCHES_PER_WORD = 4
+SEARCHES_PER_WORD = 2
 
 
 def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTERS) -> DataFrame:
@@ -141,17 +141,15 @@ def _search_subtrees(searches: DataFrame, subtree_words: int) -> DataFrame:
     copies = F.ceil(F.count("*") / (SEARCHES_PER_WORD * subtree_words)).alias("copies")
     subtrees = searches.groupBy("node").agg(copies, F.bool_or(at_home).alias("exists"))
     subtrees = checkpoint(subtrees.where("exists").drop("exists"))
-    n_subtrees, n_copies = subtrees.agg(F.count("*"), F.sum("copies")).first()
 
     chosen = F.pmod(F.xxhash64("word"), F.col("copies"))
     every = F.sequence(F.lit(0), F.col("copies") - 1)
-    dealt = join_on(searches, subtrees, ["node"], right_rows=n_subtrees)
+    dealt = join_on(searches, subtrees, ["node"], right_rows=subtrees.count())
     dealt = dealt.withColumn("copy", F.explode(F.when(at_home, every).otherwise(F.array(chosen))))
     roles = at_home.alias("resident"), (F.col("copy") == chosen).alias("searching")
-    tasks = max(n_copies or 0, task_count(searches.sparkSession))
     return (
         dealt.select("node", "copy", "word", "n", "crowded", *roles)
-        .repartition(tasks, "node", "copy")
+        .repartition(shuffle_width(searches.sparkSession), "node", "copy")
         .groupBy("node", "copy")
         .applyInArrow(_search_subtree, "word string, near string, near_n long")
     )
