@@ -14,8 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.clock import EPOCH
-from isotach.functions.geo import AXES, chord_km, great_circle_km, is_on_globe, length, position
-from isotach.functions.numbers import to_number
+from isotach.functions.geo import (
+    AXES,
+    chord_km,
+    great_circle_km,
+    is_on_globe,
+    length,
+    position,
+    to_point,
+)
 from isotach.joins import join_on, salted_lookup
 from isotach.operators.grid import CELL, bounding_box, in_cell, in_cells_around
 from isotach.operators.proximity import TIE_KM
@@ -49,9 +56,9 @@ def nearest_recent_readings(
     age = max_age // datetime.timedelta(microseconds=1)
     if age < 0 or not radius_km >= 0:
         raise ValueError("neither the radius nor the age may be negative")
-    asked = requests.withColumn("_moment", _moment())
-    known = readings.select(*LOCATION, "observed_at", "value", _moment().alias("moment"))
-    known = known.dropna(subset=["moment", "value"]).select("*", "moment.*").drop("moment")
+    asked = _with_moment(requests)
+    known = _with_moment(readings.select(*LOCATION, "observed_at", "value"))
+    known = known.dropna(subset=["_moment", "value"]).select("*", "_moment.*").drop("_moment")
 
     moments = asked.dropna(subset="_moment").select("_moment.*").distinct()
     nearest = checkpoint(_nearest_sites(moments, _sites(known, age), radius_km, age))
@@ -70,13 +77,16 @@ def nearest_recent_readings(
     return join_on(asked, chosen, ["_moment"], "left").withColumns(found).drop(*chosen.columns)
 
 
-def _moment() -> Column:
-    """A row's ``position`` and its ``time`` in microseconds, or null if it lacks either."""
-    y, x = (to_number(F.col(name).cast("string")) for name in LOCATION)
+def _with_moment(rows: DataFrame) -> DataFrame:
+    """Add ``_moment``: the ``position`` and the ``time`` in microseconds; null without either."""
+    point = to_point(*[F.col(name).cast("string") for name in LOCATION])
+    x, y = F.col("_point.x"), F.col("_point.y")
     seconds = (F.col("observed_at").cast("timestamp_ntz") - F.expr(EPOCH)).cast("decimal(19, 6)")
     time = (seconds * 1_000_000).cast("long")
     moment = F.struct(position(x, y).alias("position"), time.alias("time"))
-    return F.when(is_on_globe(x, y) & time.isNotNull(), moment)
+    # Behind a generator it is worked out once, whatever filters are pushed towards it.
+    once = F.explode_outer(F.when(is_on_globe(x, y) & F.isnotnull("observed_at"), F.array(moment)))
+    return rows.withColumn("_point", point).withColumn("_moment", once).drop("_point")
 
 
 def _period(time: Column, span: int) -> Column:

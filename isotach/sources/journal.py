@@ -26,8 +26,8 @@ class Journal:
     def keep(self, answer: dict) -> None:
         """Write a URL's answer, whole or not at all."""
         head = json.dumps({name: value for name, value in answer.items() if name != "content"})
-        body = answer["status"] == OK and answer["content"] or b""
-        self._folder.write(_path(answer["file_url"]), [head.encode(), b"\n", body])
+        body = answer["content"] if answer["status"] == OK else None
+        self._folder.write(_path(answer["file_url"]), [head.encode(), b"\n", body or b""])
 
     def recall(self, url: str, max_attempts: int) -> dict | None:
         """The URL's answer without its body, if it has one."""

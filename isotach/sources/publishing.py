@@ -32,7 +32,6 @@ from isotach.sources import paths
 from isotach.sources.files import LEDGER, LISTING_SCHEMA, SharedFolder
 from isotach.sources.tasks import Rows, columns_except, drain, map_files, to_batches, to_rows
 from isotach.sources.zip_writer import stream_archives
-from isotach.workspace import task_count
 
 
 def publish_files(files: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
@@ -143,7 +142,7 @@ class _Job:
             return iter(())
 
         listed = self.spark.read.load(self.shards(), "parquet", "path string")
-        drain(map_files(listed.repartition(task_count(self.spark), "path"), move, ["path"]))
+        drain(map_files(listed, move, ["path"]))
         paths.create_file(self.spark, f"{self.folder}/done", b"")
 
 

@@ -14,7 +14,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,8 @@ def ingest_versions(
         files = files.repartition(task_count(spark), "path")
     vault = _Vault(*(SharedFolder(spark, folder) for folder in (landing, f"{output}/archives")))
     found = map_files(files, vault.capture, ["sweep"], CAPTURE)
-    found_before = map_files(sweeps, vault.recall, ["sweep"], CAPTURE)
+    left = map_files(sweeps, vault.left_behind, [], "path string").repartition("path")
+    found_before = map_files(left, vault.recall, [], f"sweep bigint, {CAPTURE}")
     unseen = found.union(found_before).dropDuplicates(VERSION)
     return triggered(unseen.writeStream.foreachBatch(run), output, every).start()
 
@@ -103,10 +104,15 @@ def read_versions(
 
 @dataclass(frozen=True)
 class _Vault:
-    """The ``copies`` of what has lain in ``landing``, each with a receipt from its sweep."""
+    """The ``copies`` of what has lain in ``landing``, each with a receipt from its sweep and run.
+
+    A sweep that is repeated after a stop finds by the receipts what it had copied before, even if
+    that has been overwritten since.
+    """
 
     landing: SharedFolder
     copies: SharedFolder
+    run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def capture(self, files: Rows) -> Rows:
         """Digest each file, and copy it unless its version is there already."""
@@ -114,8 +120,8 @@ class _Vault:
             try:
                 found = {"sweep": file["sweep"], **_identify(self.landing, file["path"])}
                 if not self.copies.has(found["archive_name"]):
-                    receipt = f"_receipts/{file['sweep']}/{uuid.uuid4().hex}"
-                    self.copies.write(receipt, [json.dumps(found).encode()])
+                    pile = f"_receipts/{file['sweep']}/{found['version'][:2]}-{self.run}"
+                    self.copies.write(f"{pile}/{uuid.uuid4().hex}", [json.dumps(found).encode()])
                     chunks = _unchanged(self.landing.chunks(file["path"]), found["version"])
                     self.copies.write(found["archive_name"], chunks)
             except _Overwritten:
@@ -126,10 +132,16 @@ class _Vault:
                 continue
             yield found
 
-    def recall(self, sweeps: Rows) -> Rows:
-        """What a sweep had copied before it was stopped, which may have been overwritten since."""
+    def left_behind(self, sweeps: Rows) -> Rows:
+        """The piles of receipts from earlier runs of these sweeps, which are usually none."""
         for row in sweeps:
-            for receipt in self.copies.entries(f"_receipts/{row['sweep']}"):
+            piles = self.copies.entries(f"_receipts/{row['sweep']}")
+            yield from (pile for pile in piles if not pile["path"].endswith(self.run))
+
+    def recall(self, piles: Rows) -> Rows:
+        """The versions whose receipts lie in some piles, if their copies were finished."""
+        for pile in piles:
+            for receipt in self.copies.entries(pile["path"]):
                 found = json.loads(self.copies.read(receipt["path"]))
                 if self.copies.has(found["archive_name"]):
                     yield found
