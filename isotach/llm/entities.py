@@ -162,7 +162,7 @@ def structured_type(mention: Column, before: Column) -> Column:
     """The type of a mention by its shape and the text ``before`` it; null for a mere word."""
     shapes = {name: kind.pattern for name, kind in STRUCTURED.items()} | {"full_name": HAN_NAME}
     fitting = [F.when(mention.rlike(f"^(?:{shape})$"), name) for name, shape in shapes.items()]
-    announced = F.concat(F.right(before, F.lit(16)), mention).rlike(STRUCTURED["secret"].pattern)
+    announced = F.concat(F.right(before, F.lit(16)), mention).rlike(f"(?:{shapes['secret']})$")
     return F.coalesce(*fitting, F.when(announced | ~mention.rlike(f"^{NAME_WORD}$"), "secret"))
 
 
