@@ -12,9 +12,9 @@ import string
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +92,9 @@ def score_quality(
 def _vocabulary(coded: pa.DictionaryArray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the hash of one of its words."""
     bare = pc.utf8_trim(pc.utf8_lower(coded.dictionary), string.punctuation)
-    hashes = pd.util.hash_array(bare.to_numpy(zero_copy_only=False), categorize=False)
-    buckets = (hashes % WORD_BUCKETS).astype(np.int64)[coded.indices.to_numpy()]
+    spellings = bare.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64, len(bare))
+    buckets = (hashes % WORD_BUCKETS)[coded.indices.to_numpy()]
     pairs = np.sort(owners * WORD_BUCKETS + buckets)
     return np.divmod(pairs[changes(pairs)], WORD_BUCKETS)
 
@@ -172,7 +173,7 @@ def _fit_text_model(
         return [piece["doc_id"], piece["good"], words > 0, from_matrix(rows)]
 
     schema = "doc_id long, good boolean, worded boolean, statistics array<double>"
-    measured = map_texts(sample, task, schema).where("worded").toArrow().sort_by("doc_id")
+    measured = stored(map_texts(sample, task, schema)).where("worded").toArrow().sort_by("doc_id")
     good = measured["good"].to_numpy()
     if good.all() or not good.any():
         return TextModel(usage, [], 0.0, base_odds)
