@@ -48,7 +48,7 @@ def test_splits_give_the_same_rows_as_whole_archives(spark, tmp_path, monkeypatc
     # One byte deep inside a made-up archive is corrupted.
     contents["damaged"] = contents["method-0"].replace(b'"149"', b'"148"', 1)
     contents |= {"notes": zip_of([("notes.txt", bytes(20_000))]), "small": zip_of([]), "none": b""}
-    split, whole = both_ways(spark, tmp_path / "landing", contents, 15_000)
+    split, whole = both_ways(spark, tmp_path / "landing", contents, 4000)
     assert split.whole.count() == 2
 
     for read in (archives.unpack_archives, archives.describe_members, archives.parse_archives):
