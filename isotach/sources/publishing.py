@@ -2,7 +2,7 @@
 
 The tasks of a Spark data source stage their files out of sight and list them in a manifest. Its
 commit records which attempts count, and its abort clears the stage. Only after the commit does a
-second job move the files into place, so neither contents nor names pass through the driver::
+second job move the files into place, so neither contents nor names are ever collected::
 
     folder/_ledger/00000003-9c1e77d0/staged/...         until the job is over
     folder/_ledger/00000003-9c1e77d0/<attempt>.parquet  the manifest
@@ -16,7 +16,7 @@ job at a time may publish to a folder.
 import contextlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -41,7 +41,7 @@ def publish_files(files: DataFrame, folder: str, ledger: str | None = None) -> D
     refused name fails the job. ``ledger`` puts the bookkeeping elsewhere on the same file system.
     """
     kept = files.select(columns_except(files, "path", "size", "content"))
-    return _publish(files, _WholeFiles, kept.schema, folder, ledger)
+    return _publish(files, _WholeFiles, kept.schema, folder, ledger, _save_as_format)
 
 
 def publish_bundles(
@@ -49,7 +49,9 @@ def publish_bundles(
 ) -> DataFrame:
     """:func:`publish_files` for the archives of files that are gathered by ``bundle``."""
     kept = ordered.select(columns_except(ordered, "bundle", "member", "content"))
-    return _publish(ordered, _ZipArchives, kept.schema, folder, ledger, max_bytes=max_bytes or 0)
+    return _publish(
+        ordered, _ZipArchives, kept.schema, folder, ledger, _save_directly, max_bytes=max_bytes or 0
+    )
 
 
 def read_manifest(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
@@ -120,7 +122,7 @@ class _StagingWriter(DataSourceArrowWriter):
 
 @dataclass(frozen=True)
 class _Job:
-    """One job's folder in the ledger, as the driver sees it."""
+    """One job's folder in the ledger."""
 
     spark: SparkSession
     folder: str
@@ -168,12 +170,36 @@ def _committed_jobs(spark: SparkSession, folder: str, ledger: str | None) -> lis
     return committed
 
 
+def _save_as_format(rows: DataFrame, source: type[_WholeFiles], options: dict) -> None:
+    spark = rows.sparkSession
+    # Spark looks a Python data source up in the thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+    rows.write.save(format=source.name(), mode="append", **options)
+
+
+def _save_directly(rows: DataFrame, source: type[_WholeFiles], options: dict) -> None:
+    """The same steps without the seconds that Spark takes to plan a Python data source."""
+    writer = _StagingWriter(source(options))
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"shard": [writer.write(batches).shard]})
+
+    try:
+        attempts = [_Attempt(*row) for row in rows.mapInArrow(stage, "shard string").collect()]
+    except Exception:
+        writer.abort([])
+        raise
+    writer.commit(attempts)
+
+
 def _publish(
     rows: DataFrame,
     source: type[_WholeFiles],
     kept: StructType,
     folder: str,
     ledger: str | None,
+    save: Callable[[DataFrame, type[_WholeFiles], dict], None],
     **options: object,
 ) -> DataFrame:
     spark, ledger = rows.sparkSession, ledger or f"{folder}/{LEDGER}"
@@ -184,11 +210,8 @@ def _publish(
     manifest = StructType(kept.fields + StructType.fromDDL(f"{LISTING_SCHEMA}, job string").fields)
     paths.create_folder(spark, folder)
 
-    # Spark looks a Python data source up in the thread's active session, which a new thread lacks.
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(source)
-    writer = rows.write.format(source.name()).mode("append").options(**options)
-    writer.save(job=own.uri, target=SharedFolder(spark, folder).uri, manifest=manifest.json())
+    target = SharedFolder(spark, folder).uri
+    save(rows, source, {"job": own.uri, "target": target, "manifest": manifest.json(), **options})
     job.move_into(folder)
     _clear(own.subfolder("staged"))
     return spark.read.load(job.shards(), "parquet", manifest).drop("job")

@@ -62,7 +62,7 @@ def read_regions(
     store = Store(spark, folder)
     if "series" in store and store.notes.get("extents_of") == _version(store):
         touched = store.read("extents").where(F.exists(wanted, lambda box: _meets(box, *SIDES)))
-        # The driver plans the scan, so it has to know these names, and no others.
+        # Planning the scan takes the names of these files, and no others are collected.
         [root] = store.folders("series")
         files = [f"{root}/{row.file}" for row in touched.select("file").collect()]
         series = spark.read.load(files, "parquet", store.read("series", lambda _: False).schema)

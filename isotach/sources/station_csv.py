@@ -99,7 +99,7 @@ def parse_listed_files(
 ) -> DataFrame:
     """:func:`parse_station_files` for the files under a folder that a manifest names by ``path``.
 
-    The folder is never listed, so neither the driver nor any task sees all names, and filtering the
+    The folder is never listed, so no process has to see all of its names, and filtering the
     manifest prunes the read. A large file is read in ranges of ``split_bytes`` by many tasks. A
     ``size`` in the manifest saves asking for it, and a wrong one loses nothing. A path that has no
     file or leaves the folder gets the problem ``missing`` or ``unsafe_name``.

@@ -1,7 +1,7 @@
 """Taking in archives that are delivered again and again under the same name.
 
-Spark's file stream knows a file by its path, so it misses new bytes under an old name, and its
-driver remembers every path. Here each trigger is a sweep in which the executors list the landing
+Spark's file stream knows a file by its path, so it misses new bytes under an old name, and one
+process remembers every path. Here each trigger is a sweep in which the executors list the landing
 folders and digest the files. A version is a folder and a digest, and the versions seen so far are
 keyed state, which is spread over the executors too.
 

@@ -41,7 +41,16 @@ def test_a_failed_job_publishes_nothing(spark, tmp_path):
     assert_same_rows(read_manifest(spark, str(tmp_path)), [("old", 4)])
 
 
-def test_only_the_attempts_that_count_are_published(spark, tmp_path):
+def test_a_failed_packing_job_publishes_no_archive(spark, tmp_path):
+    rows = [("fine", "a", b"1"), ("../escapes", "a", b"2")]
+    bundles = spark.createDataFrame(rows, ["bundle", "member", "content"]).coalesce(1)
+    with pytest.raises(Exception, match="unsafe_name"):
+        publishing.publish_bundles(bundles, str(tmp_path))
+    assert on_disk(tmp_path) == {}
+
+
+@pytest.mark.parametrize("save", [publishing._save_as_format, publishing._save_directly])
+def test_only_the_attempts_that_count_are_published(spark, tmp_path, save):
     class Unsteady(publishing._WholeFiles):
         def stage(self, rows, staged):
             if TaskContext.get().attemptNumber() == 0:
@@ -50,7 +59,7 @@ def test_only_the_attempts_that_count_are_published(spark, tmp_path):
             return super().stage(rows, staged)
 
     rows = named(spark, [("a", b"1")])
-    publishing._publish(rows, Unsteady, rows.select().schema, str(tmp_path), None)
+    publishing._publish(rows, Unsteady, rows.select().schema, str(tmp_path), None, save)
     assert visible(tmp_path) == {"a": b"1"} and not list(tmp_path.rglob("of-a-lost-task"))
 
 
