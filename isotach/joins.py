@@ -6,6 +6,7 @@ joins broadcast only rows that have been counted, and otherwise shuffle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from isotach.workspace import checkpoint, shuffle_width
 
 # About 30 MB of keys and a few numbers.
 BROADCAST_ROWS = 200_000
+# A key with more rows than this is hot. One row in SAMPLE_ONE_IN is counted to find such keys.
+LANE_ROWS = 10_000
+SAMPLE_ONE_IN = 64
 
 
 def sized(side: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -68,6 +72,52 @@ def salted_lookup(
     return join_on(lanes, copies, [*keys, "_lane"], how).drop("_lane")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` with too many rows for one task, and over how many ``lanes`` each goes.
+
+    Only these are salted, so unlike :func:`salted_lookup` a join by key and ``lane`` shuffles each
+    side once. Which keys count as hot changes where rows meet, and never a result.
+    """
+
+    key: str
+    lanes: DataFrame
+
+    @classmethod
+    def seen_in(cls, sample: DataFrame, key: str) -> "HotKeys":
+        """Find them among :func:`sampled` rows. As they are broadcast, only the hottest count."""
+        lanes = F.ceil(F.count("*") * SAMPLE_ONE_IN / LANE_ROWS).cast("int").alias("_lanes")
+        hot = checkpoint(sample.groupBy(key).agg(lanes).where("_lanes > 1"))
+        if hot.count() > BROADCAST_ROWS:
+            hot = hot.where(F.col("_lanes") > hot.agg(F.sum("_lanes")).first()[0] / BROADCAST_ROWS)
+        return cls(key, F.broadcast(hot))
+
+    def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add ``lane``: 0 for an ordinary key, and from 1 by a hash of ``by`` for a hot one."""
+        lane = F.zeroifnull(1 + F.pmod(F.hash(*by), F.col("_lanes")))
+        return rows.join(self.lanes, self.key, "left").withColumn("lane", lane).drop("_lanes")
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every ``lane`` of its key."""
+        lane = F.explode(F.coalesce(F.sequence(F.lit(1), "_lanes"), F.lit([0])))
+        return table.join(self.lanes, self.key, "left").withColumn("lane", lane).drop("_lanes")
+
+
+def sampled(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row in ``SAMPLE_ONE_IN``, by a hash of ``by``."""
+    return rows.where(F.pmod(F.xxhash64(*by), SAMPLE_ONE_IN) == 0)
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`shuffle_join` that spreads the :class:`HotKeys` of ``rows``, which is read twice."""
+    hot = HotKeys.seen_in(sampled(rows, [key, *by]), key)
+    if hot.lanes.isEmpty():
+        return shuffle_join(rows, table, [key], how)
+    return shuffle_join(hot.deal(rows, by), hot.copy(table), [key, "lane"], how).drop("lane")
+
+
 def salted(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
     """Add ``part``, which splits each group into parts of about ``size`` rows, and its ``total``.
 

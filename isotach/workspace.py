@@ -9,13 +9,13 @@ import contextlib
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from isotach.sources.paths import temporary_folder
+from isotach.sources.paths import qualified_path, temporary_folder
 
 # Parquet looks at its sizes only every hundred rows, and Spark unpacks thousands of rows at once.
 # Where each row holds a whole file, row groups have to be closed much sooner.
@@ -25,6 +25,8 @@ WHOLE_FILE_OPTIONS = {
     "parquet.page.size.row.check.max": 16,
 }
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 # Stores rows for the time being, and gives them back as stored.
 Spool = Callable[[DataFrame], DataFrame]
@@ -91,6 +93,23 @@ def spools() -> Iterator[Spool]:
         yield lambda rows: folders.enter_context(spooled(rows))
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str], parent: str) -> DataFrame:
+    """Shuffle rows once by ``keys`` and store them so, in a new folder under ``parent``.
+
+    Any number of joins and groupings by those keys then leave the rows where they lie. There is a
+    bucket for each shuffle partition. Spark learns of buckets only from its catalog, so the current
+    database holds a table for a moment.
+    """
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    count = min(shuffle_width(spark), int(spark.conf.get(MAX_BUCKETS)))
+    writer = writer_for(rows.repartition(count, *keys)).bucketBy(count, *keys)
+    writer.saveAsTable(name, format="parquet", path=qualified_path(spark, f"{parent}/{name}"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
     """``rows.write``, set up for whole files if the rows have a ``content``."""
     return rows.write.options(**WHOLE_FILE_OPTIONS) if "content" in rows.columns else rows.write
@@ -113,7 +132,20 @@ def task_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
+
+
+@contextlib.contextmanager
+def widened_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the shuffles of the block at least so many partitions, for work of a measured size."""
+    before = shuffle_width(spark)
+    if partitions > before:
+        spark.conf.set(SHUFFLE_WIDTH, partitions)
+    try:
+        yield
+    finally:
+        if partitions > before:
+            spark.conf.set(SHUFFLE_WIDTH, before)
 
 
 @contextlib.contextmanager
