@@ -8,9 +8,14 @@
 3. Documents are dealt into shards. Each shard compiles the passages that may recur in it into
    automata and streams all its documents through them. So a document is scanned once, however many
    shards the corpus needs, and only an exact match of the words removes anything.
+
+Texts, blocks and windows are each shuffled once, into buckets that serve all their later steps. The
+corpus's size sets the number of tasks, and the keys of boilerplate are spread over several.
 """
 
+import contextlib
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -22,11 +27,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotach.joins import join_on, shuffle_join
+from isotach.joins import HotKeys, sampled, shuffle_join, spread_join
 from isotach.llm.batches import arrow_schema, as_bytes, map_texts, run_starts
 from isotach.llm.corpus import texts_of
-from isotach.workspace import Spool, checkpoint, releasing_shuffles, shuffle_width, spooled, spools
-
+from isotach.workspace import (
+    Spool,
+    bucketed,
+    checkpoint,
+    releasing_shuffles,
+    scratch_folder,
+    shared_folder,
+    shuffle_width,
+    spools,
+    widened_shuffles,
+)
+
+SHARDS_PER_TASK = 4
 # A window's place is the number of its block, followed by this many bits for its offset there.
 OFFSET_BITS = 8
 BLOCK_WINDOWS = 1 << OFFSET_BITS
@@ -51,27 +67,28 @@ def remove_repeated_passages(
     words that a document with a smaller ``doc_id`` has too. Spans count words from 0 and exclude
     their ends; the words that stay are joined by one space. A null text has no words. Repeats
     within a document or among rows with one id stay, and a row with a null id neither loses words
-    nor takes any from others. ``shard_bytes`` of text share their automata.
+    nor takes any from others. ``shard_bytes`` of text share their automata. The result reads a
+    copy of the texts, which stays in the session's shared folder.
     """
     if window < 1:
         raise ValueError("window must be positive")
     spark, texts = docs.sparkSession, as_bytes(texts_of(docs))
-    with releasing_shuffles(spark), spools() as stored:
-        with spooled(_anchors(texts, window)) as anchors:
-            size = anchors.agg(F.sum("bytes")).first()[0] or 0
-            suspects = stored(_suspect_windows(anchors))
-        shards = max(math.ceil(size / shard_bytes), 4 * shuffle_width(spark))
-        shard = F.pmod(F.xxhash64("doc_id"), shards).alias("shard")
-        excerpts = stored(_excerpts(texts, suspects, window))
-        patterns = checkpoint(_patterns_by_shard(excerpts, shard, window, stored))
+    with releasing_shuffles(spark), spools() as stored, contextlib.ExitStack() as settings:
+        anchors = stored(_anchors(texts, window))
+        size = anchors.agg(F.sum("bytes")).first()[0] or 0
+        tasks = max(math.ceil(size / shard_bytes / SHARDS_PER_TASK), shuffle_width(spark))
+        settings.enter_context(widened_shuffles(spark, tasks))
+        shard = F.pmod(F.xxhash64("doc_id"), SHARDS_PER_TASK * tasks).alias("shard")
+        sharded = bucketed(texts.select(shard, "*"), ["shard"], shared_folder(spark))
+        excerpts = stored(_excerpts(sharded, _suspect_runs(anchors).select(shard, "*"), window))
+        patterns = _patterns_by_shard(excerpts, window, stored)
 
     result = arrow_schema(RESULT)
 
     def scan(documents: pa.Table, blocks: pa.Table) -> pa.Table:
         return pa.table(_scan_shard(documents, blocks, window), schema=result)
 
-    dealt = texts.select(shard, "doc_id", "text").groupBy("shard")
-    scanned = dealt.cogroup(patterns.groupBy("shard")).applyInArrow(scan, RESULT)
+    scanned = sharded.groupBy("shard").cogroup(patterns.groupBy("shard")).applyInArrow(scan, RESULT)
     return scanned.withColumn("text", F.col("text").cast("string"))
 
 
@@ -107,61 +124,84 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
     return map_texts(texts, task, schema)
 
 
-def _suspect_windows(anchors: DataFrame) -> DataFrame:
-    """Per document, the ``runs`` of windows whose anchor another document has too."""
+def _suspect_runs(anchors: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the runs of windows whose anchor others have too."""
     count = F.size("anchors")
     bounded = F.arrays_zip("anchors", F.slice("bounds", 1, count), F.slice("bounds", 2, count))
     runs = anchors.select("doc_id", F.inline(bounded)).toDF("doc_id", "anchor", "start", "end")
     spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    suspects = join_on(runs, spread.where("shared").select("anchor"), ["anchor"], "left_semi")
-    return suspects.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    shared = spread.where("shared").select("anchor")
+    return spread_join(runs, shared, "anchor", ["doc_id", "start"], "left_semi").drop("anchor")
 
 
-def _excerpts(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """The words of the suspect windows, as texts of at most ``BLOCK_WINDOWS`` windows each."""
+def _excerpts(sharded: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """Each distinct ``text`` of up to ``BLOCK_WINDOWS`` suspect windows in each ``shard``."""
+    schema = "shard long, text binary, first_doc long, last_doc long"
+    result = arrow_schema(schema)
 
-    def task(piece: pa.RecordBatch) -> list:
-        owners, excerpts = [], []
-        for row in piece.to_pylist():
-            words = row["text"].split()
-            for start, end in _merged([(run["start"], run["end"]) for run in row["runs"]]):
-                end = min(end, len(words) - window + 1)
-                for first in range(start, end, BLOCK_WINDOWS):
-                    last = min(first + BLOCK_WINDOWS, end) - 1
-                    owners.append(row["doc_id"])
-                    excerpts.append(b" ".join(words[first : last + window]))
-        return [owners, excerpts]
-
-    marked = texts.join(suspects.hint("shuffle_hash"), "doc_id")
-    return map_texts(marked, task, "doc_id long, text binary")
-
-
-def _patterns_by_shard(excerpts: DataFrame, shard: Column, window: int, stored: Spool) -> DataFrame:
+    def cut(key: tuple, documents: pa.Table, runs: pa.Table) -> pa.Table:
+        spans, owners = defaultdict(list), defaultdict(list)
+        for run in runs.drop_null().to_pylist():
+            spans[run["doc_id"]].append((run["start"], run["end"]))
+        for doc_id, text in zip(documents["doc_id"].to_pylist(), documents["text"]):
+            if doc_id in spans:
+                for block in _blocks(text.as_py().split(), spans[doc_id], window):
+                    owners[block].append(doc_id)
+        ends = [list(map(end, owners.values())) for end in (min, max)]
+        return pa.table([pa.repeat(key[0], len(owners)), list(owners), *ends], schema=result)
+
+    return sharded.groupBy("shard").cogroup(suspects.groupBy("shard")).applyInArrow(cut, schema)
+
+
+def _blocks(words: list[bytes], spans: list[tuple[int, int]], window: int) -> Iterator[bytes]:
+    for start, end in _merged(spans):
+        # The span may come from a longer row with the same id.
+        end = min(end, len(words) - window + 1)
+        for first in range(start, end, BLOCK_WINDOWS):
+            last = min(first + BLOCK_WINDOWS, end) - 1
+            yield b" ".join(words[first : last + window])
+
+
+def _patterns_by_shard(excerpts: DataFrame, window: int, stored: Spool) -> DataFrame:
     """Per ``shard``, each block's ``text`` and those of its ``passages`` that may recur there."""
     content = F.xxhash64("text").alias("content")
-    distinct = excerpts.groupBy("text").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
-    blocks = stored(distinct.select("*", content, F.monotonically_increasing_id().alias("block")))
-    windows = _windows(blocks.repartition(shuffle_width(blocks.sparkSession), "block"), window)
-    passages = stored(_chained(stored(_recurring(windows))))
-
-    openings = windows.select("content", F.xxhash64("left", "right").alias("key"))
-    contained = join_on(openings, passages, ["key"]).groupBy("content", "block")
-    needs = contained.agg(F.collect_set("passage").alias("passages"))
-    users = excerpts.groupBy(content, shard).agg(F.max("doc_id").alias("last_doc"))
-    by_shard = (
-        shuffle_join(users, stored(needs), ["content"])
-        .withColumn("passage", F.explode("passages"))
-        .where(F.col("passage.first_doc") < F.col("last_doc"))
-        .groupBy("shard", "block")
-        .agg(F.collect_set("passage").alias("passages"))
-    )
-    return join_on(by_shard, blocks, ["block"]).select("shard", "text", "passages")
+    distinct = excerpts.groupBy("text").agg(*_first_and_last_doc())
+    numbered = stored(distinct.select("*", content, F.monotonically_increasing_id().alias("block")))
+    with scratch_folder(excerpts.sparkSession, "spool") as folder:
+        blocks = bucketed(numbered, ["block"], folder)
+        contents = blocks.select(F.col("block").alias("user"), "content")
+        needs = shuffle_join(_passages_in(blocks, window, stored), contents, ["user"])
+        by_shard = (
+            spread_join(excerpts.select(content, "shard", "last_doc"), needs, "content", ["shard"])
+            .withColumn("passage", F.explode("passages"))
+            .where(F.col("passage.first_doc") < F.col("last_doc"))
+            .groupBy("shard", "block")
+            .agg(F.collect_set("passage").alias("passages"))
+        )
+        worded = spread_join(stored(by_shard), blocks, "block", ["shard"])
+        return checkpoint(worded.select("shard", "text", "passages"))
+
+
+def _passages_in(blocks: DataFrame, window: int, stored: Spool) -> DataFrame:
+    """The recurring ``passages`` in each block, the ``user``, by the ``block`` that spells them."""
+    hot = HotKeys.seen_in(_windows(sampled(blocks, ["content"]), window), "key")
+    with scratch_folder(blocks.sparkSession, "spool") as folder:
+        windows = bucketed(hot.deal(_windows(blocks, window), ["place"]), ["key", "lane"], folder)
+        passages = _chained(_recurring(windows, stored))
+        openings = windows.select("key", "lane", F.shiftright("place", OFFSET_BITS).alias("user"))
+        found = shuffle_join(openings, hot.copy(passages), ["key", "lane"]).groupBy("user", "block")
+        return stored(found.agg(F.collect_set("passage").alias("passages")))
+
+
+def _first_and_last_doc() -> list[Column]:
+    return [F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")]
 
 
 def _windows(blocks: DataFrame, window: int) -> DataFrame:
-    """Each window's halves, its ``place``, and a hash of the ``next`` one in its block, or 0."""
+    """Each window's ``place``, and a hash of the ``next`` one in its block, or 0.
+
+    ``key`` mixes the hashes of its two halves, and with ``check`` it tells both.
+    """
     halves, shift = _half_hasher(window), window // 2
 
     def task(piece: pa.RecordBatch) -> list:
@@ -173,26 +213,31 @@ def _windows(blocks: DataFrame, window: int) -> DataFrame:
         following[ends - 1] = 0
         origins = (piece["block"].to_numpy() << OFFSET_BITS) - (ends - counts)
         places = np.repeat(origins, counts) + np.arange(len(left))
-        owners = piece.select(["first_doc", "last_doc", "content"])
+        owners = piece.select(["first_doc", "last_doc"])
         inherited = owners.take(np.repeat(np.arange(len(piece)), counts))
-        return [left, right, following.astype(np.int32), places, *inherited.columns]
+        return [left ^ right >> 1, right, following.astype(np.int32), places, *inherited.columns]
 
-    own = "left long, right long, next int, place long"
-    return map_texts(blocks, task, f"{own}, first_doc long, last_doc long, content long")
+    schema = "key long, check long, next int, place long, first_doc long, last_doc long"
+    return map_texts(blocks, task, schema)
 
 
-def _recurring(windows: DataFrame) -> DataFrame:
-    """One ``place`` of each window that several documents have; ``steady`` if it has one sequel."""
-    grouped = windows.groupBy("left", "right").agg(
+def _recurring(windows: DataFrame, stored: Spool) -> DataFrame:
+    """One ``place`` of each window that several documents have; ``steady`` if it has one sequel.
+
+    An ordinary window lies in one bucket and is summed up there. Only hot ones meet again.
+    """
+    summary = [
+        *_first_and_last_doc(),
         F.min("place").alias("place"),
-        F.min("first_doc").alias("first_doc"),
-        F.max("last_doc").alias("last_doc"),
-        F.count("*").alias("places"),
-        ((F.min("next") == F.max("next")) & (F.min("next") != 0)).alias("steady"),
-    )
-    confirmed = grouped.where(F.col("first_doc") < F.col("last_doc"))
-    key = F.xxhash64("left", "right").alias("key")
-    return confirmed.select(key, "place", "first_doc", "places", "steady")
+        F.sum("places").alias("places"),
+        F.when(F.min("next") == F.max("next"), F.min("next")).otherwise(0).alias("next"),
+    ]
+    confirmed, hot = F.col("first_doc") < F.col("last_doc"), F.col("lane") > 0
+    by_lane = windows.withColumn("places", F.lit(1)).groupBy("key", "lane", "check").agg(*summary)
+    by_lane = stored(by_lane.where(confirmed | hot))
+    merged = by_lane.where(hot).groupBy("key", "check").agg(*summary).where(confirmed)
+    whole = by_lane.where(~hot).drop("lane").unionByName(merged)
+    return whole.select("key", "place", "first_doc", "places", (F.col("next") != 0).alias("steady"))
 
 
 def _chained(recurring: DataFrame) -> DataFrame:

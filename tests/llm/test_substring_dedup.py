@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from isotach import joins
 from isotach.llm import substring_dedup
 from isotach.llm.substring_dedup import remove_repeated_passages
+from isotach.workspace import shuffle_width
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows
 
@@ -49,6 +51,22 @@ def test_a_tiny_vocabulary_in_many_automata_equals_brute_force(spark, window, mo
     check(spark, [*rows, rows[60], (60, rows[90][1]), (None, rows[50][1])], window)
 
 
+def test_boilerplate_spread_over_lanes_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 4)
+    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 2)
+    footer = prose("footer", 40)
+    rows = [(n, " ".join(prose(n, n % 9) + footer[n % 3 : 40 - n % 5])) for n in range(300)]
+    check(spark, rows, 8)
+
+
+def test_tasks_grow_with_the_corpus_and_the_scan_moves_no_document(spark):
+    rows, width = [(n, " ".join(prose(n % 150, 200))) for n in range(200)], shuffle_width(spark)
+    found = remove_repeated_passages(documents(spark, rows), shard_bytes=3000).drop("removed")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.rdd.getNumPartitions() > 2 * width and shuffle_width(spark) == width
+    assert_same_rows(found, brute_force(rows, 50))
+
+
 def test_spans_name_the_removed_words(spark):
     rows = [(1, "a b c d a b c d"), (2, "x a b c d y b c d"), (3, "A B C D")]
     found = by_id(remove_repeated_passages(documents(spark, rows), window=3))
