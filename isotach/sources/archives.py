@@ -30,8 +30,10 @@ from isotach.sources.zip_writer import by_archive, stream_archives, write_zip
 from isotach.workspace import checkpoint, task_count
 
 MAX_ARCHIVE_BYTES = 128 << 20
-# A stored archive of more than this is divided among tasks.
+# A stored archive of more than this is always divided among tasks.
 SPLIT_BYTES = 160 << 20
+# One of less than this is read sooner than it is divided, even where cores are idle.
+MIN_SPLIT_BYTES = 8 << 20
 FILES_PER_BUNDLE = 256
 CHUNK_BYTES = 16 << 20
 # This much of what checking an archive unpacks is kept, so that it need not be unpacked again.
@@ -61,17 +63,18 @@ def read_archives(
 def open_archives(listed: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> StoredArchives:
     """The archives of a folder that ``listed`` has, each once, by ``archive_name`` and ``size``.
 
-    Its other columns go with every member. Those over ``split_bytes`` are checked here, and then
-    read by many tasks each; that changes no result.
+    Its other columns go with every member. Those over ``split_bytes``, or over one core's share of
+    all the bytes, are checked here and then read by many tasks each; that changes no result.
     """
     spark, size = listed.sparkSession, F.col("size")
-    shared, listed, large = SharedFolder(spark, folder), checkpoint(listed), size > split_bytes
-    any_large, small_bytes = listed.agg(F.bool_or(large), F.sum(F.when(~large, size))).first()
-    tasks = max(math.ceil((small_bytes or 0) / split_bytes), task_count(spark))
-    whole = listed.where(~large).drop("size").repartition(tasks, "archive_name")
-    if not any_large:
-        return StoredArchives(shared, whole)
-    splits = split_archives(listed.where(large).drop("size"), shared, split_bytes, CHUNK_BYTES)
+    shared, listed, cores = SharedFolder(spark, folder), checkpoint(listed), task_count(spark)
+    largest, total = (found or 0 for found in listed.agg(F.max(size), F.sum(size)).first())
+    limit = min(split_bytes, max(math.ceil(total / cores), MIN_SPLIT_BYTES))
+    small, splits = listed.where(size <= limit), None
+    if largest > limit:
+        splits = split_archives(listed.where(size > limit).drop("size"), shared, limit, CHUNK_BYTES)
+        total = small.agg(F.sum(size)).first()[0] or 0
+    whole = small.drop("size").repartition(max(math.ceil(total / limit), cores), "archive_name")
     return StoredArchives(shared, whole, splits)
 
 

@@ -119,3 +119,15 @@ def test_an_archive_past_the_classic_limits_is_written_and_split(spark, tmp_path
     split, _ = both_ways(spark, tmp_path / "landing", {"a": content.getvalue()}, 1 << 18)
     members = archives.unpack_archives(split)
     assert members.where("member = string(content)").count() == 66_000
+
+
+def test_an_archive_is_divided_where_it_would_leave_cores_idle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MIN_SPLIT_BYTES", 10_000)
+    content = zip_of([(f"{n}.bin", random.Random(n).randbytes(2000)) for n in range(80)])
+    few, rows = both_ways(spark, tmp_path / "few", {"large": content, "small": zip_of([])}, 1 << 30)
+    assert_same_rows(few.whole, [("small",)])
+    members = archives.describe_members(few)
+    assert members.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(members, archives.describe_members(rows))
+    many, _ = both_ways(spark, tmp_path / "many", dict.fromkeys("abcdefghi", content), 1 << 30)
+    assert many.splits is None
