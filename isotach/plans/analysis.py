@@ -78,19 +78,16 @@ def analyse_archives(
     heatmaps of this run.
     """
     measures = resolve_measures(patterns)
-    unselected = dict.fromkeys(set(HOURLY_MEASURES) - set(measures), F.lit(None).cast("string"))
     by = ["archive_name"]
     store = Store(spark, output)
-    landed = visible_files(spark, landing, suffix).select(F.col("path").alias("archive_name"))
-    replaced = checkpoint(landed) if store.tables() else None
+    replaced = _replaced_archives(store, landing, suffix)
 
     def put(name: str, rows: DataFrame) -> DataFrame:
         return store.upsert(name, rows, by, remove=replaced)
 
     archives = read_archives(spark, landing, suffix)
     with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as narrow:
-        parsed = narrow.withColumns(unselected)
-        parsed = parsed.select(*by, "member", "problem", *KEPT_FIELDS, *HOURLY_MEASURES)
+        parsed = _with_every_measure(narrow)
         series = build_series(records(narrow), measures, by).withColumn("measures", F.lit(measures))
         series, *_ = side_by_side(
             spark,
@@ -184,10 +181,16 @@ def merge_series_shards(
 
 
 def draw_maps(values: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Write one PNG per measure and ``by`` under ``output/images``; returns the index ``maps``."""
+    """Draw one PNG per measure and ``by``, and return their index ``maps``.
+
+    Every run publishes a folder ``images`` of its own, so none of an earlier run is among them.
+    """
     markers = place_markers(values.select("measure", *by, *LOCATION, "value"), by)
     images = render_maps(markers, by).withColumn("size", F.length("content").cast("long"))
-    return publish(write_files(images, f"{output}/images"), output, "maps")
+    store = Store(values.sparkSession, output)
+    index = store.replace("maps", write_files(images, store.new_folder("images")))
+    store.commit()
+    return index
 
 
 def map_archives(
@@ -199,12 +202,19 @@ def map_archives(
 ) -> DataFrame:
     """Draw one PNG per archive in ``landing`` and selected measure that has something to show.
 
-    Every run publishes a folder ``images`` of its own, so none of an earlier run is among them.
-    ``output`` also receives ``quarantine``, the ``undrawn`` locations with their ``problem``, and
-    ``markers``, which is returned: each drawn location with its pixel and its image's ``path``.
+    ``output`` receives ``images``, ``quarantine``, the ``undrawn`` locations, each with its
+    ``problem``, and ``markers``: each drawn location with its pixel and its image's ``path``. As in
+    :func:`analyse_archives`, an archive drawn again has its results replaced, and those that have
+    left the landing folder keep theirs. Every run publishes a new folder ``images`` and copies the
+    kept ones there, so none is stale. Returns the markers of this run.
     """
     measures, by = resolve_measures(patterns), ["archive_name"]
     store = Store(spark, output)
+    replaced = _replaced_archives(store, landing, suffix)
+
+    def put(name: str, rows: DataFrame) -> DataFrame:
+        return store.upsert(name, rows, by, remove=replaced)
+
     archives = read_archives(spark, landing, suffix)
     with spooled(parse_archives(archives, KEPT_FIELDS + measures)) as parsed:
         monthly = means.monthly_means(records(parsed), measures, by)
@@ -212,18 +222,24 @@ def map_archives(
         values, _ = side_by_side(
             spark,
             lambda: checkpoint(with_point(values)),
-            lambda: store.replace("quarantine", problems(flag_undated(parsed))),
+            lambda: put("quarantine", problems(flag_undated(_with_every_measure(parsed)))),
         )
     problem = F.when(~is_on_globe().eqNullSafe(True), "off_globe")
     judged = values.withColumn("problem", problem.when(F.isnull("value"), "no_value"))
     markers = place_markers(records(judged), by)
+    earlier = store.folders("images") if "markers" in store else []
     folder, image = store.new_folder("images"), ["measure", *by]
+    for old_folder in earlier:
+        images = store.read("markers").select(*by, "path").distinct()
+        write_files(load_files(join_on(images, replaced, by, "left_anti"), old_folder), folder)
     written = write_files(render_maps(markers, by), folder).select(*image, "path")
     sizes = load_files(written, folder).withColumns(image_size()).drop("content")
     drawn = join_on(markers, sizes, image, right_rows=written.count())
-    store.replace_all(markers=drawn, undrawn=problems(judged))
+    stored, _ = side_by_side(
+        spark, lambda: put("markers", drawn), lambda: put("undrawn", problems(judged))
+    )
     store.commit()
-    return store.read("markers")
+    return stored
 
 
 def build_series(
@@ -240,3 +256,17 @@ def build_heatmap(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         labels = F.transform("measures", measure_label)
         values = values.where(F.array_contains(labels, F.col("measure")))
     return heatmap_points(values, by).select(*by, "measure", "title", *POINT_COLUMNS)
+
+
+def _replaced_archives(store: Store, landing: str, suffix: str) -> DataFrame | None:
+    """The ``archive_name`` of all whose stored rows a run replaces; None in a first run."""
+    if not store.tables():
+        return None
+    landed = visible_files(store.spark, landing, suffix)
+    return checkpoint(landed.select(F.col("path").alias("archive_name")))
+
+
+def _with_every_measure(parsed: DataFrame) -> DataFrame:
+    unselected = set(HOURLY_MEASURES) - set(parsed.columns)
+    padded = parsed.withColumns(dict.fromkeys(unselected, F.lit(None).cast("string")))
+    return padded.select("archive_name", "member", "problem", *KEPT_FIELDS, *HOURLY_MEASURES)

@@ -181,7 +181,7 @@ def wind_contours(spark: SparkSession, tables: str) -> DataFrame:
 def render_measure_maps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A PNG map with title and legend of each hourly measure over the whole record.
 
-    One row per image, with its ``path`` under ``output/images`` and its colour scale.
+    One row per image, with its ``path`` in the run's ``images`` and its colour scale.
     """
     return analysis.draw_maps(_all_values(spark, tables), output or new_folder(spark, "maps"))
 
@@ -189,7 +189,7 @@ def render_measure_maps(spark: SparkSession, tables: str, output: str | None = N
 def render_heatmap_images(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A PNG map with title and legend of each hourly measure in each month.
 
-    One row per image, with its ``path`` under ``output/images``, its colour scale and the number of
+    One row per image, with its ``path`` in the run's ``images``, its colour scale and the number of
     ``points`` on it. A location without a value is drawn in grey.
     """
     monthly = means.monthly_means(load_observations(spark, tables), HOURLY_MEASURES)

@@ -18,26 +18,26 @@ def test_from_recorded_listings_to_images(spark, sample_tables, tmp_path, capsys
 
     landing = run("acquire", "a", "--recorded", sample_tables, "--years", 2023) / "archives"
     analysed = run("analyse-archives", "b", "--input", landing, "--fields", "gust", "--draw")
-    assert list(analysed.glob("images/WindGustSpeed/page-*.png"))
+    assert list(analysed.glob("images/*/WindGustSpeed/page-*.png"))
     ingested = read_ingested(spark, str(run("ingest", "c", "--input", landing)))
     assert ingested.count() == Store(spark, str(analysed)).read("readings").count() > 0
 
     folder = min(run("extract", "d", "--input", landing).glob("files/*/*"))
     run("heatmap", "f", "--input", run("series", "e", "--input", folder), "--draw")
-    assert (tmp_path / "f/images/WindSpeed.png").exists()
+    assert list(tmp_path.glob("f/images/*/WindSpeed.png"))
     assert "failed_downloads" in capsys.readouterr().out
 
 
 def test_a_year_is_backfilled_and_drawn(spark, awkward_tables, output):
     source = ["--recorded", awkward_tables, "--years", "2023"]
     main(["backfill", *source, "--output", output, "--draw"], spark)
-    assert Path(output, "2023/images/WindSpeed.png").exists()
+    assert list(Path(output).glob("2023/images/*/WindSpeed.png"))
 
 
 def test_a_table_is_analysed_for_a_field_list(spark, awkward_tables, output):
     table = f"{awkward_tables}/observations.parquet"
     main(["analyse", "--input", table, "--output", output, "--fields", "wind", "--draw"], spark)
-    drawn = sorted(path.stem for path in Path(output, "images").iterdir())
+    drawn = sorted(path.stem for path in Path(output).glob("images/*/*"))
     assert drawn == ["WindDirection", "WindGustSpeed", "WindSpeed"]
 
 

@@ -27,6 +27,10 @@ def decode(path: Path) -> np.ndarray:
     return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[lines[:, 1:]]
 
 
+def images_in(spark, output: str) -> Path:
+    return Path(*Store(spark, output).folders("images"))
+
+
 def colour_at(image: np.ndarray, lat: float, lon: float) -> tuple:
     """On a map of the whole world."""
     row = canvas.CENTRE_Y - lat / 360 * canvas.MAP_WIDTH
@@ -47,8 +51,9 @@ def test_markers_title_and_legend(spark, output):
             ("Nowhere Heatmap", 0, None, None),
         ],
     )
+    folder = images_in(spark, output)
     wind, flat, nowhere = (
-        decode(Path(output, "images", f"{name}.png")) for name in ("WindSpeed", "Flat", "Nowhere")
+        decode(folder / f"{name}.png") for name in ("WindSpeed", "Flat", "Nowhere")
     )
     lowest, highest = canvas.VIRIDIS[0], canvas.VIRIDIS[-1]
     assert (colour_at(wind, 90, -180), colour_at(wind, -90, 180)) == (lowest, highest)
@@ -66,7 +71,7 @@ def test_one_image_per_measure_and_month(spark, tables, output):
                min(mean) FILTER (on_globe), max(mean) FILTER (on_globe)
         FROM monthly GROUP BY ALL"""
     assert_same_rows(index.select("path", "points", "vmin", "vmax"), run_sql(tables, expected))
-    folder = Path(output, "images")
+    folder = images_in(spark, output)
     written = [(str(path.relative_to(folder)), path.stat().st_size) for path in folder.glob("*/*")]
     assert_same_rows(index.select("path", "size"), written)
 
@@ -74,7 +79,7 @@ def test_one_image_per_measure_and_month(spark, tables, output):
 def test_one_image_per_measure(spark, awkward_tables, output):
     names = [row.path for row in maps.render_measure_maps(spark, awkward_tables, output).collect()]
     assert len(names) == 16
-    assert {decode(Path(output, "images", name)).shape for name in names} == {(500, 1000, 3)}
+    assert {decode(images_in(spark, output) / name).shape for name in names} == {(500, 1000, 3)}
 
 
 def test_a_regional_archive_fills_its_map_and_a_rerun_leaves_no_old_image(spark, tmp_path, output):
@@ -95,3 +100,28 @@ def test_a_regional_archive_fills_its_map_and_a_rerun_leaves_no_old_image(spark,
     undrawn = store.read("undrawn").select("lat", "problem")
     assert_same_rows(undrawn, [("48.2", "no_value"), ("95", "off_globe")])
     assert_same_rows(store.read("quarantine").select("archive_name"), [("b.zip",)])
+
+
+def test_drawing_again_leaves_no_old_image(spark, output):
+    for measure in ("Old", "New"):
+        values = spark.sql(f"SELECT '{measure}' AS measure, '1' AS lat, '2' AS lon, 3D AS value")
+        draw_maps(values, output)
+    assert [path.name for path in images_in(spark, output).iterdir()] == ["New.png"]
+
+
+def test_an_archive_that_has_left_keeps_its_map(spark, tmp_path, output):
+    rows = [report(wind=4, HourlyVisibility=9), report(lat="95", wind=4), report(date="never")]
+    for day, names in {"monday": "ab", "tuesday": "bc"}.items():
+        (tmp_path / day).mkdir()
+        for name in names:
+            (tmp_path / day / name).write_bytes(zip_of([("A.csv", station_csv(*rows))]))
+    map_archives(spark, str(tmp_path / "monday"), output, suffix="")
+    drawn = map_archives(spark, str(tmp_path / "tuesday"), output, ["Visibility"], suffix="")
+    assert_same_rows(drawn.select("archive_name"), [("b",), ("c",)])
+
+    store, folder = Store(spark, output), images_in(spark, output)
+    expected = [("WindSpeed/a.png",), ("Visibility/b.png",), ("Visibility/c.png",)]
+    assert_same_rows(store.read("markers").select("path"), expected)
+    assert_same_rows([(str(path.relative_to(folder)),) for path in folder.glob("*/*")], expected)
+    for table in ("undrawn", "quarantine"):
+        assert_same_rows(store.read(table).select("archive_name"), zip("abc"))
