@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
 from isotach.functions.names import NOAA_BASE_URL
 from isotach.operators import wind
-from isotach.plans import acquisition, analysis, cleaning, file_store, loading
+from isotach.plans import acquisition, analysis, cleaning, file_store, loading, version_analysis
 from isotach.plans.backfill import backfill_year
 from isotach.queries import catalog
 from isotach.session import build_session
@@ -139,11 +139,17 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyse_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn each archive in a folder into readings, monthly series and heatmaps."""
-    heatmaps = analysis.analyse_archives(spark, args.input, args.output, args.fields)
+    analysis.analyse_archives(spark, args.input, args.output, args.fields)
     if args.draw:
+        heatmaps = Store(spark, args.output).read("heatmap")
         analysis.draw_maps(heatmaps, args.output, by=["archive_name"])
 
 
+def analyse_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add monthly series and a heatmap for each version that ingest-versions has newly taken in."""
+    version_analysis.analyse_versions(spark, args.input, args.output, args.fields)
+
+
 def map_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     """Draw a map of each archive in a folder."""
     analysis.map_archives(spark, args.input, args.output, args.fields)
@@ -218,6 +224,7 @@ COMMANDS = {
     watch: "keep input output every",
     analyse: "input output fields draw",
     analyse_archives: "input output fields draw",
+    analyse_versions: "input output fields",
     map_archives: "input output fields",
     readings: "input output fields",
     series: "input output fields format strict",
