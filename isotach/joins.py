@@ -16,7 +16,7 @@ from isotach.workspace import checkpoint, shuffle_width
 # About 30 MB of keys and a few numbers.
 BROADCAST_ROWS = 200_000
 # A key with more rows than this is hot. One row in SAMPLE_ONE_IN is counted to find such keys.
-LANE_ROWS = 10_000
+LANE_ROWS = 1_000
 SAMPLE_ONE_IN = 64
 
 

@@ -103,7 +103,8 @@ def bucketed(rows: DataFrame, keys: Sequence[str], parent: str) -> DataFrame:
     spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
     count = min(shuffle_width(spark), int(spark.conf.get(MAX_BUCKETS)))
     writer = writer_for(rows.repartition(count, *keys)).bucketBy(count, *keys)
-    writer.saveAsTable(name, format="parquet", path=qualified_path(spark, f"{parent}/{name}"))
+    path = qualified_path(spark, f"{parent}/{name}")
+    writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
     try:
         return spark.table(name)
     finally:
