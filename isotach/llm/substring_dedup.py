@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.joins import HotKeys, sampled, shuffle_join, spread_join
@@ -38,6 +38,7 @@ from isotach.workspace import (
     scratch_folder,
     shared_folder,
     shuffle_width,
+    spooled,
     spools,
     widened_shuffles,
 )
@@ -74,13 +75,13 @@ def remove_repeated_passages(
         raise ValueError("window must be positive")
     spark, texts = docs.sparkSession, as_bytes(texts_of(docs))
     with releasing_shuffles(spark), spools() as stored, contextlib.ExitStack() as settings:
-        anchors = stored(_anchors(texts, window))
-        size = anchors.agg(F.sum("bytes")).first()[0] or 0
-        tasks = max(math.ceil(size / shard_bytes / SHARDS_PER_TASK), shuffle_width(spark))
-        settings.enter_context(widened_shuffles(spark, tasks))
-        shard = F.pmod(F.xxhash64("doc_id"), SHARDS_PER_TASK * tasks).alias("shard")
-        sharded = bucketed(texts.select(shard, "*"), ["shard"], shared_folder(spark))
-        excerpts = stored(_excerpts(sharded, _suspect_runs(anchors).select(shard, "*"), window))
+        with spooled(_anchors(texts, window)) as anchors:
+            size = anchors.agg(F.sum("bytes")).first()[0] or 0
+            tasks = max(math.ceil(size / shard_bytes / SHARDS_PER_TASK), shuffle_width(spark))
+            settings.enter_context(widened_shuffles(spark, tasks))
+            shard = F.pmod(F.xxhash64("doc_id"), SHARDS_PER_TASK * tasks).alias("shard")
+            sharded = bucketed(texts.select(shard, "*"), ["shard"], shared_folder(spark))
+            excerpts = stored(_excerpts(sharded, _suspect_runs(anchors).select(shard, "*"), window))
         patterns = _patterns_by_shard(excerpts, window, stored)
 
     result = arrow_schema(RESULT)
@@ -125,13 +126,14 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_runs(anchors: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of the runs of windows whose anchor others have too."""
+    """``doc_id``, ``start`` and ``end`` of the runs of windows whose anchor is shared or hot."""
     count = F.size("anchors")
     bounded = F.arrays_zip("anchors", F.slice("bounds", 1, count), F.slice("bounds", 2, count))
     runs = anchors.select("doc_id", F.inline(bounded)).toDF("doc_id", "anchor", "start", "end")
-    spread = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    shared = spread.where("shared").select("anchor")
-    return spread_join(runs, shared, "anchor", ["doc_id", "start"], "left_semi").drop("anchor")
+    run, together = ["doc_id", "start"], Window.partitionBy("anchor", "lane")
+    dealt = HotKeys.seen_in(sampled(runs, run), "anchor").deal(runs, run)
+    shared = F.min("doc_id").over(together) < F.max("doc_id").over(together)
+    return dealt.withColumn("shared", shared).where("shared OR lane > 0").select(*run, "end")
 
 
 def _excerpts(sharded: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
@@ -165,10 +167,15 @@ def _blocks(words: list[bytes], spans: list[tuple[int, int]], window: int) -> It
 def _patterns_by_shard(excerpts: DataFrame, window: int, stored: Spool) -> DataFrame:
     """Per ``shard``, each block's ``text`` and those of its ``passages`` that may recur there."""
     content = F.xxhash64("text").alias("content")
-    distinct = excerpts.groupBy("text").agg(*_first_and_last_doc())
-    numbered = stored(distinct.select("*", content, F.monotonically_increasing_id().alias("block")))
+    distinct = excerpts.groupBy("text").agg(
+        F.min("first_doc").alias("first_doc"),
+        (F.min("first_doc") < F.max("last_doc")).alias("shared"),
+    )
+    block = F.monotonically_increasing_id().alias("block")
     with scratch_folder(excerpts.sparkSession, "spool") as folder:
-        blocks = bucketed(numbered, ["block"], folder)
+        # Numbers are stored before they are shuffled, or a retried task could give out others.
+        with spooled(distinct.select("*", content, block)) as numbered:
+            blocks = bucketed(numbered, ["block"], folder)
         contents = blocks.select(F.col("block").alias("user"), "content")
         needs = shuffle_join(_passages_in(blocks, window, stored), contents, ["user"])
         by_shard = (
@@ -193,10 +200,6 @@ def _passages_in(blocks: DataFrame, window: int, stored: Spool) -> DataFrame:
         return stored(found.agg(F.collect_set("passage").alias("passages")))
 
 
-def _first_and_last_doc() -> list[Column]:
-    return [F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")]
-
-
 def _windows(blocks: DataFrame, window: int) -> DataFrame:
     """Each window's ``place``, and a hash of the ``next`` one in its block, or 0.
 
@@ -213,11 +216,11 @@ def _windows(blocks: DataFrame, window: int) -> DataFrame:
         following[ends - 1] = 0
         origins = (piece["block"].to_numpy() << OFFSET_BITS) - (ends - counts)
         places = np.repeat(origins, counts) + np.arange(len(left))
-        owners = piece.select(["first_doc", "last_doc"])
+        owners = piece.select(["first_doc", "shared"])
         inherited = owners.take(np.repeat(np.arange(len(piece)), counts))
         return [left ^ right >> 1, right, following.astype(np.int32), places, *inherited.columns]
 
-    schema = "key long, check long, next int, place long, first_doc long, last_doc long"
+    schema = "key long, check long, next int, place long, first_doc long, shared boolean"
     return map_texts(blocks, task, schema)
 
 
@@ -227,12 +230,13 @@ def _recurring(windows: DataFrame, stored: Spool) -> DataFrame:
     An ordinary window lies in one bucket and is summed up there. Only hot ones meet again.
     """
     summary = [
-        *_first_and_last_doc(),
+        F.min("first_doc").alias("first_doc"),
+        (F.bool_or("shared") | (F.min("first_doc") < F.max("first_doc"))).alias("shared"),
         F.min("place").alias("place"),
         F.sum("places").alias("places"),
         F.when(F.min("next") == F.max("next"), F.min("next")).otherwise(0).alias("next"),
     ]
-    confirmed, hot = F.col("first_doc") < F.col("last_doc"), F.col("lane") > 0
+    confirmed, hot = F.col("shared"), F.col("lane") > 0
     by_lane = windows.withColumn("places", F.lit(1)).groupBy("key", "lane", "check").agg(*summary)
     by_lane = stored(by_lane.where(confirmed | hot))
     merged = by_lane.where(hot).groupBy("key", "check").agg(*summary).where(confirmed)
