@@ -70,13 +70,18 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, per ``doc_id`` that ``groups`` has ``kept``."""
+    """One row of ``docs``, with all its columns, per ``doc_id`` that ``groups`` has ``kept``.
+
+    Of rows that share an id, the one whose JSON text sorts first stays, whatever their order.
+    """
     ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     surplus = checkpoint(ids.where(~F.col("kept") | (F.col("rows") > 1)))
     single, repeated = drop_documents(docs, surplus), surplus.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(_by_id(docs, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    rivals = _by_id(docs, repeated, "left_semi").select("doc_id", F.struct("*").alias("row"))
+    first = rivals.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(first.select("row.*"))
 
 
 def _by_id(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
