@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+import regex
 
-from isotach.llm import crf
+from isotach.llm import crf, language_id
 from isotach.llm.corpus import held_out, load
 from isotach.llm.language_id import fit_language_model, identify_languages, keep_identified
 from tests.llm.support import by_id, documents
@@ -50,6 +51,47 @@ def test_forward_backward_equals_summing_over_all_labellings(lane_length, monkey
     assert np.allclose(found.transitions, moves / labels[:, 0].sum())
 
 
+def plain_scores(model, word):
+    def hashed(letters):
+        powers = enumerate(reversed(letters))
+        return sum(ord(letter) * multiplier**power for power, letter in powers)
+
+    multiplier, lexicon = int(language_id.MULTIPLIER), model.lexicon.to_pylist()
+    families = [[int(model.entries[lexicon.index(word) if word in lexicon else -1])]]
+    for length in (1, 2, 3, 4):
+        ngrams = [hashed(word[at : at + length]) for at in range(len(word) - length + 1)]
+        families += [ngrams] * (length < 4) + [ngrams[:1], ngrams[-1:]]
+    keys = [value * len(families) + n for n, family in enumerate(families) for value in family]
+    places = [key * multiplier % 2**64 >> 64 - language_id.FEATURE_BITS for key in keys]
+    return model.weights[:, places].sum(axis=1, dtype=float)
+
+
+def plain_identification(model, text):
+    words = [w for w in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text) if regex.search(r"\p{L}", w[0])]
+    scores = np.array([plain_scores(model, word[0].lower()) for word in words])
+    forward, backward, log_sum = scores.copy(), np.zeros_like(scores), np.logaddexp.reduce
+    for n in range(1, len(words)):
+        forward[n] += log_sum(forward[n - 1][:, None] + model.transitions, axis=0)
+        backward[-n - 1] = log_sum(model.transitions + scores[-n] + backward[-n], axis=1)
+    probabilities, segments = np.exp(forward + backward - log_sum(forward[-1])), []
+    for label, run in itertools.groupby(zip(probabilities.argmax(axis=1), words), lambda w: w[0]):
+        spans = [word.span() for _, word in run]
+        segments.append((spans[0][0], spans[-1][1], model.languages[label]))
+    shares = probabilities.mean(axis=0).round(6)
+    return model.languages[shares.argmax()], pytest.approx(shares.max(), abs=2e-6), segments
+
+
+def test_identification_equals_brute_force(spark, model):
+    chance, texts = random.Random(5), []
+    for seed in range(40):
+        spoken = chance.choices(list(SYLLABLES), k=chance.randint(1, 6))
+        parts = [speak(language, chance.choice([1, 2, 7, 150]), seed) for language in spoken]
+        texts.append(chance.choice([" ", ", 12 ", " No7\n"]).join(map(str.capitalize, parts)))
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), model))
+    for doc_id, text in enumerate(texts):
+        assert tuple(found[doc_id][1:]) == plain_identification(model, text)
+
+
 def test_code_switched_text_is_cut_at_its_switches(spark, model):
     parts = [(lang, speak(lang, n, "x")) for lang, n in (("aa", 20), ("cc", 8), ("bb", 12))]
     text = "... ".join(part for _, part in parts)

@@ -1,6 +1,9 @@
 import collections
+import itertools
 import math
+import random
 import textwrap
+from pathlib import PurePosixPath
 
 from isotach.llm import license_templates as known
 from isotach.llm.licenses import scan_licenses
@@ -111,3 +114,63 @@ def test_files_inherit_from_the_nearest_directory_of_their_repository(spark):
 
 def test_an_empty_table_has_no_licences(spark):
     assert file_licenses(files(spark, [])).collect() == []
+
+
+def plain_match(notices, templates):
+    """The licence and cosine of the notice that shares most with its nearest template."""
+
+    def terms(text):
+        return collections.Counter([*text.split(), *itertools.pairwise(text.split())])
+
+    def vector(text):
+        return {
+            term: (1 + math.log(count)) * (1 + math.log((1 + len(templates)) / (1 + uses[term])))
+            for term, count in terms(text).items()
+        }
+
+    uses, found = collections.Counter(t for _, text in templates for t in terms(text)), []
+    for notice in map(vector, notices):
+        scored = []
+        for name, template in ((name, vector(text)) for name, text in templates):
+            shared = sum(weight * template.get(term, 0) for term, weight in notice.items())
+            shared /= math.hypot(*template.values())
+            scored.append((shared, name, round(shared / math.hypot(*notice.values()), 6)))
+        found.append(max(scored))
+    return max((match for match in found if match[2] >= 0.7), default=(0, None, None))[1:]
+
+
+def test_random_trees_equal_brute_force(spark):
+    # Made-up licences in a made-up vocabulary.
+    chance, words = random.Random(4), [f"x{a}{b}" for a in "abcdef" for b in "ghijkl"]
+    templates = [(name, " ".join(["permission", *chance.choices(words, k=20)])) for name in "ABCDE"]
+    rows, stated = [], {}
+    for doc_id in range(200):
+        folders = "".join(chance.choices(["a/", "ab/", "b/"], k=chance.randrange(5)))
+        governs = chance.random() < 0.12
+        first, *rest = chance.choice(templates)[1].split()
+        noise = chance.choice([0, 0.1, 0.3, 1] if governs else [0.1, 1, 1])
+        edited = [chance.choice(words) if chance.random() < noise else word for word in rest]
+        notice = " ".join([first, *edited])
+        text = f"{notice}\n\n{' '.join(chance.choices(words, k=5))}"
+        path = folders + (f"LICENSE-{doc_id}" if governs else f"{doc_id}.c")
+        rows.append((doc_id, text, chance.choice(["r", "s", None]), path))
+        name, similarity = plain_match([notice, text][: 1 + governs], templates)
+        if name or governs:
+            origin = "license_file" if governs else "header"
+            stated[doc_id] = name or "NOASSERTION", similarity, origin, path
+
+    def inherited(repo, path):
+        for folder in PurePosixPath(path).parents:
+            offers = [
+                (name, similarity, "inherited", source)
+                for doc_id, (name, similarity, origin, source) in stated.items()
+                if origin == "license_file"
+                and (rows[doc_id][2], PurePosixPath(source).parent) == (repo, folder)
+            ]
+            if offers:
+                return min(offers, key=lambda offer: (-(offer[1] or 0), offer[0], offer[3]))
+        return (None,) * 4
+
+    expected = [(n, *place, *(stated.get(n) or inherited(*place))) for n, _, *place in rows]
+    assert {row[5] for row in expected} >= {"header", "license_file", "inherited"}
+    assert_same_rows(scan_licenses(files(spark, rows), templates), expected, tolerance=2e-6)
