@@ -34,7 +34,9 @@ class Recipe:
             raise ValueError("share and max_epochs must be finite and not negative")
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), size: str | None = None
+) -> DataFrame:
     """Per row of ``docs``, how many of its words the mix takes, repeats counted.
 
     ``weights`` has a ``weight`` for each ``source``. The sources share the mix by weight. What one
@@ -45,13 +47,17 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     ``source_size``, ``target``, ``offset`` (the words before it in each epoch) and ``taken``. One
     document per source is cut, so that ``taken`` sums to the budget.
 
+    To budget in a tokenizer's tokens, name the column of their counts as ``size``. No text is then
+    read, and a null or negative count is zero.
+
     A null text has no words, and a null source or ``doc_id`` is a value like any other. Weights of
     one source add up; a source without a positive, finite weight gives nothing. Repeated rows all
     count and get the same result, so a cut among them may fall short by under a word for each. The
     result depends only on the seed and the rows, not on their order.
     """
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    rows = _plan(docs, weights, recipe).withColumn("copy", each_copy)
+    measure = F.col(size) if size else _word_count()
+    rows = _plan(docs, weights, recipe, measure).withColumn("copy", each_copy)
     taken = (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken")
     return rows.select("doc_id", "source", "size", "source_size", "target", "offset", taken)
 
@@ -64,10 +70,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     unless the sources are too many to broadcast.
     """
     place, size, epochs = F.struct(*ORDER), F.col("size"), F.col("epochs")
-    cuts = _plan(docs, weights, recipe).where("cut")
+    cuts = _plan(docs, weights, recipe, _word_count()).where("cut")
     cuts = checkpoint(cuts.select("source", place.alias("cut"), "epochs", "extra"))
-    texts, sources = _keyed(docs, recipe.seed), cuts.count()
-    if sources <= BROADCAST_ROWS:
+    texts = _keyed(docs, recipe.seed, _word_count(), F.col("text").cast("string"))
+    if (sources := cuts.count()) <= BROADCAST_ROWS:
         marked = join_on(texts, cuts, ["source"], right_rows=sources)
     else:
         marked = salted_lookup(texts, cuts, ["source"], ["doc_id"], "inner")
@@ -118,17 +124,21 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _keyed(docs: DataFrame, seed: int) -> DataFrame:
-    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
-    size = F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
+def _word_count() -> Column:
+    return F.regexp_count(F.col("text").cast("string"), F.lit(f"[^{SPACE}]+"))
+
+
+def _keyed(docs: DataFrame, seed: int, measure: Column, *carried: Column) -> DataFrame:
+    doc_id, size = F.col("doc_id").cast("long"), F.greatest(measure.cast("long"), F.lit(0))
     key = F.xxhash64(F.lit(seed), doc_id)
-    return docs.select(doc_id, _source(), text, key.alias("key"), size.alias("size"))
+    return docs.select(doc_id, _source(), *carried, key.alias("key"), size.alias("size"))
 
 
-def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe, measure: Column) -> DataFrame:
     """Per distinct document, its ``copies``, its whole ``epochs`` and the ``extra`` words after."""
     copies, size = F.col("copies"), F.col("size")
-    counted = _keyed(docs, recipe.seed).groupBy("source", *ORDER).agg(F.count("*").alias("copies"))
+    keyed = _keyed(docs, recipe.seed, measure)
+    counted = keyed.groupBy("source", *ORDER).agg(F.count("*").alias("copies"))
     with spooled(counted) as stored:
         ranged = hash_blocks(stored.withColumn("words", copies * size), "key")
         offsets = checkpoint(block_offsets(ranged, ["source"], ["words"]))

@@ -131,3 +131,13 @@ def test_the_mix_of_the_sample(spark, sample_tables):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in table.to_pylist()]
     weights = {name: (5, 2, 1)[n % 3] for n, name in enumerate(sorted({row[2] for row in rows}))}
     assert_mixed(queries.source_mix(spark, sample_tables).collect(), rows, weights, Recipe(1.5, 2))
+
+
+def test_budgets_can_be_counted_in_tokens_without_any_text(spark, rows):
+    counts = [(doc_id, len(text or "") // 3, source) for doc_id, text, source in rows]
+    counts += [(-1, None, "hot"), (-2, -7, "small")]
+    tokens = with_clashes(spark.createDataFrame(counts, "doc_id long, n_tokens int, source string"))
+    recipe = Recipe(1.5, 2)
+    plan = plan_mix(tokens, weight_table(spark), recipe, size="n_tokens").collect()
+    as_words = [(doc_id, "w " * (count or 0), source) for doc_id, count, source in counts]
+    assert_mixed(plan, as_words, WEIGHTS, recipe)
