@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from isotach.llm import count_trie, queries
+from isotach.llm import corpus, count_trie, queries
 from isotach.llm.count_trie import CountTrie, Words
+from isotach.llm.respelling import respell
 from isotach.llm.spelling import group_spelling_variants, letter_runs
 from isotach.sources.tables import table_path
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
@@ -118,3 +119,32 @@ def test_the_variants_of_the_sample(spark, sample_tables):
     counts = Counter(run for text in texts for run in lower_runs(text))
     found = queries.spelling_variants(spark, sample_tables)
     assert_same_rows(found, brute_force(counts, find=near_by_editing))
+
+
+def test_respelling_keeps_case_and_everything_between_the_words(spark):
+    pairs = [("wether", "weather"), ("wether", "whether"), ("écoes", "écoles"), ("kept", "kept")]
+    pairs += [(None, "nothing"), ("rootless", None)]
+    groups = with_clashes(spark.createDataFrame(pairs, "word string, root string"))
+    before = "Wether,\tWETHER 2wether wethers 🙂écoes kept rootless"
+    after = "Weather,\tWEATHER 2weather wethers 🙂écoles kept rootless"
+    rows = [(None, before), (None, before), *enumerate(ODD_TEXTS)]
+    expected = [(None, after, 4)] * 2 + [(*row, 0) for row in enumerate(ODD_TEXTS)]
+    assert_same_rows(respell(documents(spark, rows), groups), expected)
+    assert respell(documents(spark, []), groups.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_respelled_texts_equal_brute_force(spark, dense, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    counts = {word: n for word, n in dense.items() if word.isalpha()}
+    roots = {word: root for word, _, root, *_ in brute_force(counts, 1, 1, 2)}
+    chance = random.Random(1)
+    texts = [chance.choices(list(roots), k=length) for length in [*range(60), 50_000]]
+    texts += [texts[20]] * 5000
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = respell(docs, spark.createDataFrame(roots.items(), "word string, root string"))
+    expected = [
+        (doc_id, " ".join(map(roots.get, words)), sum(roots[word] != word for word in words))
+        for doc_id, words in enumerate(texts)
+    ]
+    assert_same_rows(found, expected)
