@@ -1,15 +1,18 @@
 """ZIP archives: making, checking, extracting and analysing them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isotach.functions.names import escape_name
 from isotach.operators import deliveries
 from isotach.operators.rendering import EXTENT
-from isotach.plans import analysis, loading
+from isotach.plans import analysis, loading, recovery
 from isotach.queries.staging import as_zip_files, staged, with_table_names
 from isotach.schema import LOCATION
 from isotach.sources import archives
 from isotach.sources.tables import load_for_parsing, load_table
-from isotach.workspace import new_folder
+from isotach.sources.zip_index import index_archives
+from isotach.workspace import checkpoint, new_folder
 
 
 def pack_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -70,6 +73,29 @@ def extract_archives(spark: SparkSession, tables: str, output: str | None = None
         return with_table_names(loading.extract_archives(spark, landing, output, suffix=""))
 
 
+def newest_archived_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each station's last delivered usable file, loaded without unpacking the older copies.
+
+    One row per member that was loaded, with its ``records``, and one per newer copy that had to be
+    passed over, with its ``problem``. Archives are ordered by arrival and then by name.
+    """
+    output, table = output or new_folder(spark, "newest"), load_table(spark, tables, "zip_archives")
+    with staged(as_zip_files(table)) as folder:
+        index, age = _index(table, folder), ["arrived_at", "delivered_as"]
+        return _member_outcomes(recovery.load_newest_copies(index, folder, output, age=age))
+
+
+def salvage_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The station files that can still be loaded from cut-off and damaged archives.
+
+    One row per station member found in an unreadable archive, with its ``records`` if it is sound
+    and has the right header, and otherwise with its ``problem``.
+    """
+    output, table = output or new_folder(spark, "saved"), load_table(spark, tables, "zip_archives")
+    with staged(as_zip_files(table)) as folder:
+        return _member_outcomes(recovery.salvage_archives(_index(table, folder), folder, output))
+
+
 def analyse_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The daily analysis: readings, monthly series and a wind heatmap for each archive alone.
 
@@ -97,3 +123,15 @@ def render_archive_maps(spark: SparkSession, tables: str, output: str | None = N
 
 def _archives(spark: SparkSession, tables: str) -> DataFrame:
     return load_for_parsing(spark, tables, "zip_archives")
+
+
+def _index(table: DataFrame, folder: str) -> DataFrame:
+    listed = table.select(escape_name("archive_name"), "archive_name", "arrived_at")
+    listed = listed.toDF("archive_name", "delivered_as", "arrived_at")
+    return checkpoint(index_archives(listed, folder))
+
+
+def _member_outcomes(members: DataFrame) -> DataFrame:
+    kind = F.substring_index("problem", ":", 1).alias("problem")
+    named = with_table_names(members)
+    return named.select("archive_name", "member", "has_directory", kind, "records")

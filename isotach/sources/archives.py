@@ -166,6 +166,11 @@ def list_members(archives: Archives) -> DataFrame:
     return _map_members(archives, lambda entry, member: iter([{}]))
 
 
+def first_lines(archives: Archives) -> DataFrame:
+    """Like :func:`unpack_archives`, but one row per entry with its first line as ``content``."""
+    return _map_members(archives, _first_line, "content binary")
+
+
 def describe_members(archives: Archives) -> DataFrame:
     """Like :func:`unpack_archives`, but one row per entry with its ``size`` and two digests."""
 
@@ -231,8 +236,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
         F.when(F.col("readable"), F.count_if(test)).cast("int").alias(name)
         for name, test in counted.items()
     ]
-    headers = _map_members(sized, _first_line, "content binary")
-    entries = headers.withColumn("readable", F.col("problem").isNull())
+    entries = first_lines(sized).withColumn("readable", F.col("problem").isNull())
     return entries.groupBy("archive_name", "size", "readable").agg(*counts)
 
 

@@ -13,7 +13,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -47,11 +47,18 @@ HEADER_BYTES = struct.calcsize(MEMBER_HEADER)
 UTF8_FLAG, UNSUPPORTED_FLAGS = 0x800, 0x61
 CRC_POLYNOMIAL = 0xEDB88320
 
-PIECE = """
+# A damaged archive can claim any size. What counts is the checksum of what is there.
+MAX_SIZE = 1 << 62
+
+ENTRY = """struct<
+    name string, offset bigint, limit bigint, method int, flags int, packed bigint, size bigint,
+    crc bigint
+>"""
+PIECE = f"""
     problem string, member string, superseded boolean, split bigint, start bigint, end bigint,
-    entry struct<name string, offset bigint, limit bigint, method int, flags int, packed bigint,
-                 size bigint, crc bigint>
+    entry {ENTRY}
 """
+MEMBER = ["archive_name", "entry"]
 
 # Takes a directory entry and its content. The entry's ``start`` and ``end`` say which bytes are
 # this call's business; where that is not all of them, the content can seek.
@@ -60,12 +67,23 @@ MemberTask = Callable[[dict, BinaryIO], Rows]
 
 @dataclass(frozen=True)
 class Splits:
-    """The checked ``pieces`` of some archives, and one row without a member for each archive."""
+    """The ``pieces`` of some members. A row without a member stands for its archive as a whole."""
 
     folder: SharedFolder
     pieces: DataFrame
     tasks: int
 
+    @classmethod
+    def of(cls, folder: SharedFolder, pieces: DataFrame, split_bytes: int) -> "Splits":
+        """With a task for every ``split_bytes`` of the pieces, and at least one for each core."""
+        work = F.least(F.col("end") - F.col("start"), F.lit(split_bytes)) + HEADER_BYTES
+        total = pieces.dropna(subset="member").agg(F.sum(work)).first()[0] or 0
+        return cls(folder, pieces, max(total // split_bytes, task_count(pieces.sparkSession)))
+
+    def faults(self) -> DataFrame:
+        """Read all pieces, and give the ``fault`` of each ``MEMBER`` that has one."""
+        return _faults(_dealt(self.pieces.dropna(subset="member"), self.tasks), self.folder)
+
     def map_members(
         self, task: MemberTask, keep: list[str], add: str, names: str, ranged: bool
     ) -> DataFrame:
@@ -73,13 +91,17 @@ class Splits:
         folder = self.folder
 
         def run(rows: Rows) -> Rows:
-            for archive, piece in _opened(rows, folder):
+            for archive, piece in opened_archives(rows, folder):
                 if piece["member"] is None:
                     if piece["problem"] or not archive.has_member(names):
                         yield piece
-                elif re.search(names, piece["member"]):
+                elif not re.search(names, piece["member"]):
+                    continue
+                elif not piece["problem"]:
                     with archive.member(piece) as member:
                         yield from ({**piece, **result} for result in task(piece, member))
+                elif not piece["start"]:
+                    yield piece
 
         pieces = self.pieces if ranged else self.pieces.where(F.zeroifnull("start") == 0)
         return map_files(_dealt(pieces, self.tasks), run, keep, add)
@@ -94,7 +116,7 @@ def split_archives(
     """
 
     def plan(rows: Rows) -> Rows:
-        for archive, row in _opened(rows, folder):
+        for archive, row in opened_archives(rows, folder):
             try:
                 directory = archive.directory()
             except ZIP_ERRORS as error:
@@ -103,26 +125,24 @@ def split_archives(
             yield row
             yield from ({**row, **piece} for piece in _pieces(directory, split_bytes, piece_bytes))
 
-    cores = task_count(listed.sparkSession)
-    spread = listed.repartition(cores, "archive_name")
+    spread = listed.repartition(task_count(listed.sparkSession), "archive_name")
     pieces = checkpoint(map_files(spread, plan, listed.columns, PIECE))
-    work = F.least(F.col("end") - F.col("start"), F.lit(split_bytes)) + HEADER_BYTES
-    total = pieces.dropna(subset="member").agg(F.sum(work)).first()[0] or 0
-    tasks = max(total // split_bytes, cores)
-    damaged = checkpoint(_damage(_dealt(pieces.dropna(subset="member"), tasks), folder))
+    splits = Splits.of(folder, pieces, split_bytes)
+    first = F.concat(F.lit(UNREADABLE), F.min_by("fault", "entry.offset"))
+    damaged = checkpoint(splits.faults().groupBy("archive_name").agg(first.alias("damage")))
     judged = join_on(pieces, damaged, ["archive_name"], "left", damaged.count())
     usable = judged.where(F.isnull("damage") | F.isnull("member"))
-    return Splits(folder, usable.withColumn("problem", F.coalesce("problem", "damage")), tasks)
+    return replace(splits, pieces=usable.withColumn("problem", F.coalesce("problem", "damage")))
 
 
-class _Archive:
+class Archive:
     """An open archive whose members are found by their pieces, without reading its directory."""
 
     def __init__(self, file: pa.NativeFile):
-        self._file, self._whole = file, byte_range(file)
+        self._file, self.whole = file, byte_range(file)
 
     def directory(self) -> zipfile.ZipFile:
-        directory = zipfile.ZipFile(self._whole)
+        directory = zipfile.ZipFile(self.whole)
         for info in directory.infolist():
             if not 0 <= info.header_offset <= directory.start_dir - info.compress_size:
                 raise zipfile.BadZipFile(f"{info.filename!r} lies outside the archive")
@@ -139,15 +159,15 @@ class _Archive:
         info = zipfile.ZipInfo(entry["name"])
         info.compress_type, info.compress_size = entry["method"], entry["packed"]
         info.file_size, info.CRC = entry["size"], entry["crc"]
-        self._whole.seek(start)
-        return zipfile.ZipExtFile(self._whole, "r", info)
+        self.whole.seek(start)
+        return zipfile.ZipExtFile(self.whole, "r", info)
 
     def _find_content(self, entry: dict) -> int:
-        self._whole.seek(entry["offset"])
-        header = struct.unpack(MEMBER_HEADER, self._whole.read(HEADER_BYTES))
+        self.whole.seek(entry["offset"])
+        header = struct.unpack(MEMBER_HEADER, self.whole.read(HEADER_BYTES))
         signature, flags, name_bytes, extra_bytes = header
-        name = self._whole.read(name_bytes).decode("utf-8" if flags & UTF8_FLAG else "cp437")
-        start = self._whole.tell() + extra_bytes
+        name = self.whole.read(name_bytes).decode("utf-8" if flags & UTF8_FLAG else "cp437")
+        start = self.whole.tell() + extra_bytes
         if (signature, name) != (MEMBER_SIGNATURE, entry["name"]):
             raise zipfile.BadZipFile(f"the header of {entry['name']!r} is damaged")
         if entry["flags"] & UNSUPPORTED_FLAGS:
@@ -157,18 +177,18 @@ class _Archive:
         return start
 
 
-def _opened(rows: Rows, folder: SharedFolder) -> Iterator[tuple[_Archive, dict]]:
+def opened_archives(rows: Rows, folder: SharedFolder) -> Iterator[tuple[Archive, dict]]:
+    """Each row with its archive, which stays open for as long as the rows name it."""
     for name, same in itertools.groupby(rows, lambda row: row["archive_name"]):
         with folder.open(name) as file:
-            yield from zip(itertools.repeat(_Archive(file)), same)
+            yield from zip(itertools.repeat(Archive(file)), same)
 
 
-def _pieces(directory: zipfile.ZipFile, split_bytes: int, piece_bytes: int) -> Rows:
+def directory_members(directory: zipfile.ZipFile) -> Rows:
+    """Each ``member`` with its ``entry``, in the order in which they lie."""
     offsets = sorted({info.header_offset for info in directory.infolist()})
-    limits, unpacked = dict(itertools.pairwise([*offsets, directory.start_dir])), 0
+    limits = dict(itertools.pairwise([*offsets, directory.start_dir]))
     for info in sorted(directory.infolist(), key=lambda info: info.header_offset):
-        # A damaged directory can claim any size. What counts is the checksum of what is there.
-        size = min(info.file_size, 1 << 62)
         entry = {
             "name": info.orig_filename,
             "offset": info.header_offset,
@@ -176,12 +196,18 @@ def _pieces(directory: zipfile.ZipFile, split_bytes: int, piece_bytes: int) -> R
             "method": info.compress_type,
             "flags": info.flag_bits,
             "packed": info.compress_size,
-            "size": size,
+            "size": min(info.file_size, MAX_SIZE),
             "crc": info.CRC,
         }
         superseded = directory.getinfo(info.filename) is not info
-        member = {"member": info.filename, "superseded": superseded, "entry": entry}
-        plain = info.compress_type == zipfile.ZIP_STORED and size == info.compress_size
+        yield {"member": info.filename, "superseded": superseded, "entry": entry}
+
+
+def _pieces(directory: zipfile.ZipFile, split_bytes: int, piece_bytes: int) -> Rows:
+    unpacked = 0
+    for member in directory_members(directory):
+        entry, size = member["entry"], member["entry"]["size"]
+        plain = entry["method"] == zipfile.ZIP_STORED and size == entry["packed"]
         cuts = range(piece_bytes, size, piece_bytes) if plain else ()
         for start, end in itertools.pairwise([0, *cuts, size]):
             yield {**member, "split": unpacked // split_bytes, "start": start, "end": end}
@@ -197,11 +223,11 @@ def _dealt(pieces: DataFrame, tasks: int) -> DataFrame:
     return spread.sortWithinPartitions("archive_name", "entry.offset", "start")
 
 
-def _damage(pieces: DataFrame, folder: SharedFolder) -> DataFrame:
-    """The first ``damage`` of each archive that has any. Sound, whole members send no row."""
+def _faults(pieces: DataFrame, folder: SharedFolder) -> DataFrame:
+    """Sound members that are in one piece send no row into the shuffle."""
 
     def check(rows: Rows) -> Rows:
-        for archive, piece in _opened(rows, folder):
+        for archive, piece in opened_archives(rows, folder):
             try:
                 with archive.member(piece) as member:
                     if _is_cut(piece):
@@ -212,13 +238,10 @@ def _damage(pieces: DataFrame, folder: SharedFolder) -> DataFrame:
             except ZIP_ERRORS as error:
                 yield {**piece, "fault": str(error)}
 
-    member = ["archive_name", "entry"]
-    found = map_files(pieces, check, [*member, "start"], "fault string, share bigint").distinct()
+    found = map_files(pieces, check, [*MEMBER, "start"], "fault string, share bigint").distinct()
     mismatch = F.format_string("Bad CRC-32 for file '%s'", "entry.name")
     fault = F.coalesce(F.min("fault"), F.when(F.bit_xor("share") != F.col("entry.crc"), mismatch))
-    faulty = found.groupBy(*member).agg(fault.alias("fault")).dropna(subset="fault")
-    first = F.concat(F.lit(UNREADABLE), F.min_by("fault", "entry.offset"))
-    return faulty.groupBy("archive_name").agg(first.alias("damage"))
+    return found.groupBy(*MEMBER).agg(fault.alias("fault")).dropna(subset="fault")
 
 
 def _share_of_checksum(piece: dict, member: BinaryIO) -> int:

@@ -9,6 +9,7 @@ import math
 import re
 import statistics
 import zipfile
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
@@ -83,6 +84,31 @@ def members(content: bytes) -> list[tuple[str, bytes]] | None:
         return None
 
 
+def remains(content: bytes) -> tuple[bool, dict[str, bytes | None]]:
+    """Whether an archive has its directory, and each member's content, or None if it is damaged."""
+    found = {}
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:
+        for part in content.split(b"PK\x03\x04")[1:]:
+            method, crc, packed, name_bytes, extra_bytes = (
+                int.from_bytes(part[at : at + width], "little")
+                for at, width in [(4, 2), (10, 4), (14, 4), (22, 2), (24, 2)]
+            )
+            if len(part) >= (start := 26 + name_bytes + extra_bytes):
+                data = part[start : start + packed]
+                data = zlib.decompressobj(-15).decompress(data) if method else data
+                whole = len(part) >= start + packed and zlib.crc32(data) == crc
+                found[part[26 : 26 + name_bytes].decode()] = data if whole else None
+        return False, found
+    for name in archive.namelist():
+        try:
+            found[name] = archive.read(name)
+        except (zipfile.BadZipFile, zlib.error):
+            found[name] = None
+    return True, found
+
+
 def station_name(name: str) -> bool:
     return name.endswith(".csv") and "/" not in name and "\\" not in name
 

@@ -296,6 +296,41 @@ def test_extract_archives(tables, result):
     assert_same_rows(result.rows, expected)
 
 
+def member_outcomes(archives):
+    for archive in archives:
+        has_directory, members = slow.remains(archive["content"])
+        for name in filter(slow.station_name, members):
+            content, problem = members[name], None
+            if not content:
+                problem = "damaged_member" if content is None else "empty"
+            elif not slow.accepted(content):
+                reordered = sorted(slow.lines(content)[0]) == sorted(FIELDS)
+                problem = "reordered" if reordered else "no_header"
+            records = 0 if problem else len(slow.records(content))
+            yield archive["archive_name"], name, has_directory, problem, records
+
+
+def test_newest_archived_files(tables, result):
+    archives = slow.table(tables, "zip_archives")
+    archives.sort(key=lambda archive: (archive["arrived_at"], archive["archive_name"]))
+    expected, loaded = [], set()
+    for row in member_outcomes(reversed(archives)):
+        _, name, _, problem, _ = row
+        if name not in loaded:
+            expected.append(row)
+        if not problem:
+            loaded.add(name)
+    assert_same_rows(result.rows, expected)
+
+
+def test_salvage_archives(tables, result):
+    archives = slow.table(tables, "zip_archives")
+    unreadable = [archive for archive in archives if slow.members(archive["content"]) is None]
+    expected = list(member_outcomes(unreadable))
+    assert any(records for *_, records in expected)
+    assert_same_rows(result.rows, expected)
+
+
 def test_analyse_archives(tables, result):
     by_archive = slow.grouped(archived_records(tables), lambda row: row["archive_name"])
     expected = [
