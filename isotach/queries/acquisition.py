@@ -80,6 +80,38 @@ def fetch_urls(spark: SparkSession, tables: str) -> DataFrame:
     return fingerprints(downloads.fetch_urls(entries, _recorded(spark, tables)))
 
 
+def host_reliability(spark: SparkSession, tables: str) -> DataFrame:
+    """How reliably each host serves its files, for choosing its budget of requests.
+
+    One row per host, over a download of every URL that has a recorded answer. Each file counts as
+    ``succeeded`` or under the cause of its last failure.
+    """
+    source = _recorded(spark, tables)
+    urls = source.responses.select(F.col("url").alias("file_url"))
+    return downloads.host_reliability(downloads.fetch_urls(urls, source))
+
+
+HOST_RELIABILITY_SQL = r"""
+WITH answered AS (
+    SELECT url, list(status ORDER BY response_id) AS statuses FROM http_responses GROUP BY url
+), downloads AS (
+    SELECT regexp_extract(url, '^[^:/?#]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)', 1) AS machine,
+           if(statuses[1] = 200, 1, 2) AS attempts, statuses[attempts] AS status
+    FROM answered
+)
+SELECT rtrim(lower(machine), '.') AS host, count(*) AS files,
+       CAST(sum(attempts) AS BIGINT) AS requests,
+       count(*) FILTER (status = 200) AS succeeded,
+       count(*) FILTER (status = 200 AND attempts > 1) AS saved_by_retry,
+       count(*) FILTER (status = 404) AS not_found,
+       count(*) FILTER (status = 429) AS throttled,
+       count(*) FILTER (status // 100 = 5) AS server_errors,
+       count(*) FILTER (status NOT IN (200, 404, 429) AND status // 100 != 5) AS other_statuses,
+       count(*) FILTER (status IS NULL) AS unanswered
+FROM downloads GROUP BY ALL
+"""
+
+
 def acquire_station_archives(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Downloading a table of URLs, from the network or from recorded answers."""
 
 import time
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -55,7 +56,7 @@ def fetch_urls(urls: DataFrame, source: Source, sink: Sink | None = None) -> Dat
     ``http_error``, ``timeout`` or ``unreachable``, and only ``stored`` has ``content``, so an error
     page is never mistaken for a file. A failure has a ``message`` and its cause as ``error``:
     ``not_found``, ``throttled``, ``server_error``, ``other_status``, ``timeout``, ``name_lookup``,
-    ``tls``, ``malformed_url`` or ``connection``.
+    ``tls``, ``malformed_url`` or ``connection``; or ``host_down`` if the source did not even ask.
 
     Given a ``sink``, each body goes there as soon as it is in, and there is no ``content``. Every
     action on the result downloads anew: write it once and reread that.
@@ -106,6 +107,29 @@ def judge_answers(answers: DataFrame) -> DataFrame:
     return answers.withColumns(judged).drop("unchanged", "cause")
 
 
+def host_reliability(downloads: DataFrame) -> DataFrame:
+    """Per ``host`` of some downloads, its ``files`` and ``requests`` and how those files ended.
+
+    Many that are ``throttled`` call for a smaller :class:`HostBudget`, and many ``saved_by_retry``
+    for more attempts. A file counts under the cause of its last attempt.
+    """
+    error = F.col("error")
+    counted = {
+        "succeeded": error.isNull(),
+        "saved_by_retry": error.isNull() & (F.col("attempts") > 1),
+        "not_found": error == "not_found",
+        "throttled": error == "throttled",
+        "server_errors": error == "server_error",
+        "other_statuses": error == "other_status",
+        "unanswered": F.isnull("status"),
+    }
+    return downloads.groupBy(url_host("file_url").alias("host")).agg(
+        F.count("*").alias("files"),
+        F.sum("attempts").alias("requests"),
+        *[F.count_if(test).alias(name) for name, test in counted.items()],
+    )
+
+
 @dataclass(frozen=True)
 class HostBudget:
     """What one host may be asked: so many requests at a time, and so many ``per_second``."""
@@ -128,6 +152,11 @@ class HttpSource:
 
     A failed request is repeated. If waiting can help, that is after ``retry_delay`` seconds, or as
     many up to ``max_delay`` as the site asks for.
+
+    A host that is down costs a timeout for every request, while the other hosts of its tasks wait.
+    Given a ``patience``, a task that sees so many of a host's URLs fail in a row asks it ever more
+    rarely until it answers again. The URLs in between fail as ``host_down`` without an attempt, for
+    a later run to fetch.
     """
 
     concurrency: int = 16
@@ -138,13 +167,19 @@ class HttpSource:
     budget: HostBudget = HostBudget()
     budgets: Mapping[str, HostBudget] = field(default_factory=dict)
     max_delay: float = 300.0
+    patience: int | None = None
+
+    def __post_init__(self):
+        if self.patience is not None and self.patience < 1:
+            raise ValueError("patience must last for at least one failure")
 
     def answer(self, urls: DataFrame, sink: Sink | None) -> DataFrame:
         def download(rows: Rows) -> Rows:
+            outages = _Outages(self.patience)
             for row in rows:
                 # A task that has to run again does not ask for what it stored the first time.
                 kept = sink and sink.recall(row["file_url"], self.max_attempts)
-                yield kept or _hand_over(self._download(row), sink)
+                yield kept or _hand_over(outages.guard(self._download, row), sink)
 
         host = url_host("file_url")
         share = self._share(self.budget)
@@ -154,7 +189,7 @@ class HttpSource:
             share = F.coalesce(F.try_element_at(own, host), share)
         first = F.pmod(F.xxhash64(host), self.concurrency)
         task = (first + F.pmod(F.xxhash64("file_url"), share["lanes"])) % self.concurrency
-        paced = urls.withColumn("pause", share["pause"])
+        paced = urls.withColumns({"host": host, "pause": share["pause"]})
         spread = paced.repartitionById(self.concurrency, task.cast("int"))
         return map_files(spread.sortWithinPartitions("file_url"), download, ["file_url"], ANSWER)
 
@@ -227,6 +262,29 @@ class RecordedSource:
         return map_files(answers, hand_over, ["file_url"], ANSWER) if sink else answers
 
 
+class _Outages:
+    """One task's view of its hosts. Each failure past the patience doubles the URLs passed over."""
+
+    def __init__(self, patience: int | None):
+        self._patience, self._failures, self._to_pass = patience, Counter(), Counter()
+
+    def guard(self, download: Callable[[dict], dict], row: dict) -> dict:
+        host = row["host"]
+        if self._to_pass[host]:
+            self._to_pass[host] -= 1
+            message = f"not requested after {self._failures[host]} failures in a row"
+            unasked = {"attempts": 0, "status": None, "cause": "host_down", "message": message}
+            return {"file_url": row["file_url"], **unasked}
+        answer = download(row)
+        if self._patience and _may_pass(answer):
+            self._failures[host] += 1
+            if self._failures[host] >= self._patience:
+                self._to_pass[host] = 1 << (self._failures[host] - self._patience)
+        else:
+            del self._failures[host]
+        return answer
+
+
 def _wait(seconds: float | None) -> None:
     if seconds:
         time.sleep(seconds)

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from isotach.functions.names import url_host
 from isotach.plans import file_store
-from isotach.sources.downloads import HostBudget, HttpSource, fetch_urls, refresh_urls
+from isotach.sources.downloads import (
+    HostBudget,
+    HttpSource,
+    fetch_urls,
+    host_reliability,
+    refresh_urls,
+)
 from isotach.sources.store import Store
 from isotach.sources.tables import SCHEMAS
 from tests.brute_force import grouped
@@ -147,3 +153,39 @@ def test_stopped_runs_ask_only_for_the_rest(spark, tmp_path, output):
     store = Store(spark, output)
     assert_same_rows(store.read("added").select("file_name", "content"), grown.items())
     assert_same_rows(store.read("added_index").select("fetched_at"), [(JUNE,)] * 6)
+
+
+def test_a_host_that_is_down_is_asked_ever_more_rarely_until_it_answers(spark):
+    def transport(url, timeout):
+        host, number = url.split("/")[2:]
+        if host == "dead.test" or (host == "back.test" and int(number) < 10):
+            raise TimeoutError("no answer")
+        return (404, None) if host == "bare.test" else (200, b"")
+
+    hosts = ["dead.test", "back.test", "bare.test", "fine.test"]
+    urls = [(f"https://{host}/{number:04}",) for host in hosts for number in range(1000)]
+    source = HttpSource(2, max_attempts=1, transport=transport, budget=HostBudget(1), patience=3)
+    fetched = fetch_urls(spark.createDataFrame(urls, "file_url string"), source)
+    assert_same_rows(
+        host_reliability(fetched).select("host", "files", "requests", "succeeded", "unanswered"),
+        [
+            # Asked for the files 0, 1, 2, 4, 7, 12, 21, 38, 71, 136, 265 and 522.
+            ("dead.test", 1000, 12, 0, 1000),
+            ("back.test", 1000, 993, 988, 12),
+            ("bare.test", 1000, 1000, 0, 0),
+            ("fine.test", 1000, 1000, 1000, 0),
+        ],
+    )
+    unasked = fetched.where("attempts = 0").select("outcome", "error").distinct()
+    assert_same_rows(unasked, [("unreachable", "host_down")])
+
+
+def test_the_next_sync_fetches_what_was_not_asked_of_a_host_that_was_down(spark, tmp_path, output):
+    names = [f"{n}.csv" for n in range(6)]
+    down = HttpSource(1, max_attempts=1, transport=lambda url, timeout: (503, None), patience=1)
+    first = file_store.sync_station_files(pages(spark, *names), down, output, JUNE)
+    expected = [("failed", "server_error", 3), ("failed", "host_down", 3)]
+    assert_same_rows(first.groupBy("outcome", "error").count(), expected)
+    back = site(tmp_path / "log", dict.fromkeys(names, SHORT))
+    second = file_store.sync_station_files(pages(spark, *names), back, output, JULY)
+    assert_same_rows(second.groupBy("outcome").count(), [("added", 6)])
