@@ -15,6 +15,7 @@ from isotach.plans.analysis import build_heatmap, build_series
 from isotach.schema import LOCATION
 from isotach.sources.parts import by_month
 from isotach.sources.store import Store
+from isotach.streaming.names import SEQUENCE
 from isotach.streaming.versions import VERSION, read_versions
 from isotach.workspace import checkpoint
 
@@ -61,6 +62,19 @@ def newest_heatmaps(spark: SparkSession, output: str) -> DataFrame:
     return join_on(store.read("heatmap"), newest, VERSION, right_rows=newest.count())
 
 
+def current_heatmaps(spark: SparkSession, ingested: str, output: str) -> DataFrame:
+    """:func:`newest_heatmaps` for an ingestion that follows names.
+
+    Bytes that return under a name make their old map current again, and so does a copy of another
+    name's. Deliveries that are unreadable or not yet analysed are passed over.
+    """
+    store = Store(spark, output)
+    deliveries = Store(spark, ingested).read("deliveries").select(*ARCHIVE, *SEQUENCE, "version")
+    drawn = join_on(deliveries, _readable(store).select(VERSION), VERSION, "left_semi")
+    current = checkpoint(newest_rows(drawn, ARCHIVE, SEQUENCE).drop("turn"))
+    return join_on(store.read("heatmap"), current, VERSION, right_rows=current.count())
+
+
 def heatmap_changes(spark: SparkSession, output: str) -> DataFrame:
     """How each readable version's map differs from that of the one before it under its name.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotach.joins import join_on
+from isotach.joins import join_on, top_rows
 from isotach.schema import FIELDS, text_schema
 from isotach.sources.archives import SPLIT_BYTES, open_archives, parse_archives
 from isotach.sources.files import SharedFolder, is_hidden, list_for_each
@@ -28,6 +28,7 @@ from isotach.sources.parts import by_month
 from isotach.sources.station_csv import with_status
 from isotach.sources.store import Store
 from isotach.sources.tasks import Rows, map_files
+from isotach.streaming.names import changes_by_name, log_deliveries
 from isotach.streaming.runner import check_progress, triggered
 from isotach.workspace import checkpoint, task_count
 
@@ -49,6 +50,7 @@ def ingest_versions(
     suffix: str = ".zip",
     trust_stamps: bool = False,
     split_bytes: int = SPLIT_BYTES,
+    follow_names: bool = False,
 ) -> StreamingQuery:
     """Start taking in each version of the archives in ``landing`` and its subfolders, exactly once.
 
@@ -58,14 +60,26 @@ def ingest_versions(
     file that is caught half-written is an unreadable version, and a later sweep takes the whole.
 
     Every sweep reads every file, because an overwrite may keep both size and time. Where it never
-    does, ``trust_stamps`` skips the files that kept both. That choice is part of the stream's
-    state, so an output folder must stay with it.
+    does, ``trust_stamps`` skips the files that kept both.
+
+    ``follow_names`` also logs ``deliveries``: every change of the bytes under a name, even back to
+    older ones; see :mod:`~isotach.streaming.names`. It rules out ``trust_stamps``, as a restored
+    file may have its old time. Both choices are part of the stream's state, so an output folder
+    must stay with them.
     """
+    if trust_stamps and follow_names:
+        raise ValueError("names cannot be followed by trusted stamps")
 
-    def run(unseen: DataFrame, _: int) -> None:
-        store = Store(unseen.sparkSession, output)
+    def run(batch: DataFrame, sweep: int) -> None:
+        store = Store(batch.sparkSession, output)
         check_progress(store)
-        _take_in(store, checkpoint(unseen), split_bytes)
+        batch = checkpoint(batch)
+        if follow_names:
+            distinct = top_rows(batch, VERSION, ["name"]).drop("rank", "turn")
+            _take_in(store, checkpoint(distinct), split_bytes)
+            log_deliveries(store, batch, sweep)
+        else:
+            _take_in(store, batch, split_bytes)
 
     check_progress(Store(spark, output))
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -80,8 +94,11 @@ def ingest_versions(
     found = map_files(files, vault.capture, ["sweep"], CAPTURE)
     left = map_files(sweeps, vault.left_behind, [], "path string").repartition("path")
     found_before = map_files(left, vault.recall, [], f"sweep bigint, {CAPTURE}")
-    unseen = found.union(found_before).dropDuplicates(VERSION)
-    return triggered(unseen.writeStream.foreachBatch(run), output, every).start()
+    if follow_names:
+        news = changes_by_name(found, found_before)
+    else:
+        news = found.union(found_before).dropDuplicates(VERSION)
+    return triggered(news.writeStream.foreachBatch(run), output, every).start()
 
 
 def read_versions(
