@@ -6,12 +6,14 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotach.functions.measures import DEFAULT_PATTERNS, resolve_measures
 from isotach.functions.names import NOAA_BASE_URL
 from isotach.operators import wind
 from isotach.plans import acquisition, analysis, cleaning, file_store, loading, version_analysis
 from isotach.plans.backfill import backfill_year
+from isotach.plans.recovery import load_newest_copies, salvage_archives, update_index
 from isotach.queries import catalog
 from isotach.session import build_session
 from isotach.sources import regions
@@ -43,8 +45,11 @@ OPTIONS = {
     "concurrency": {"type": int, "default": HttpSource.concurrency, "help": "requests at a time"},
     "per-host": {"type": int, "default": HostBudget.connections, "help": "of those, to one host"},
     "rate": {"type": float, "default": HostBudget.per_second, "help": "per second, to one host"},
+    "patience": {"type": int, "help": "failures in a row after which a host is asked more rarely"},
     "refresh": {"action": "store_true", "help": "also renew the files whose year was still open"},
     "trust-stamps": {"action": "store_true", "help": "skip files that kept their size and time"},
+    "follow-names": {"action": "store_true", "help": "also log every change under each name"},
+    "stations": {"nargs": "+", "help": "only the files of these stations"},
     "box": {"nargs": 4, "type": float, "required": True, "help": "south, north, west and east"},
     "places": {"required": True, "help": "a Parquet table with lat, lon and observed_at"},
     "radius": {"type": float, "default": 100.0, "help": "how far to look, in km"},
@@ -60,7 +65,7 @@ OPTIONS = {
     "name": {"required": True, "help": "one of the names that 'list' shows"},
     "tables": {"required": True, "help": "the folder of input tables"},
 }
-SOURCE_OPTIONS = "years base-url recorded concurrency per-host rate timeout"
+SOURCE_OPTIONS = "years base-url recorded concurrency per-host rate patience timeout"
 EMPTY_FILE_CHECK_SECONDS = 300
 
 
@@ -98,6 +103,20 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.extract_archives(spark, args.input, args.output)
 
 
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the newest usable copy of each station file from each subfolder's archives."""
+    index = update_index(spark, args.input, args.output)
+    if args.stations:
+        index = index.where(index.member.isin([f"{station}.csv" for station in args.stations]))
+    index = index.withColumn("folder", F.regexp_replace("archive_name", r"/?[^/]*\z", ""))
+    load_newest_copies(index, args.input, args.output, by=["folder", "member"])
+
+
+def salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the sound station files of the cut-off and damaged archives under a folder."""
+    salvage_archives(update_index(spark, args.input, args.output), args.input, args.output)
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of newly landed archives to a table."""
     running = deliveries.ingest_arrivals(spark, args.input, args.output, args.every)
@@ -107,9 +126,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of each new version of archives that are overwritten as they land."""
-    running = versions.ingest_versions(
-        spark, args.input, args.output, args.every, trust_stamps=args.trust_stamps
-    )
+    state = {"trust_stamps": args.trust_stamps, "follow_names": args.follow_names}
+    running = versions.ingest_versions(spark, args.input, args.output, args.every, **state)
     running.awaitTermination()
 
 
@@ -218,8 +236,10 @@ COMMANDS = {
     sync: f"{SOURCE_OPTIONS} output refresh",
     backfill: f"{SOURCE_OPTIONS} output fields draw",
     extract: "input output",
+    restore: "input output stations",
+    salvage: "input output",
     ingest: "input output every",
-    ingest_versions: "input output every trust-stamps",
+    ingest_versions: "input output every trust-stamps follow-names",
     load: "input output",
     watch: "keep input output every",
     analyse: "input output fields draw",
@@ -285,7 +305,8 @@ def _listings(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame,
         pages = load_table(spark, args.recorded, "listing_pages")
         answers = load_table(spark, args.recorded, "http_responses")
         return pages.where(pages.data_year.isin(args.years)), RecordedSource(answers)
-    source = HttpSource(args.concurrency, args.timeout, budget=HostBudget(args.per_host, args.rate))
+    budget = HostBudget(args.per_host, args.rate)
+    source = HttpSource(args.concurrency, args.timeout, budget=budget, patience=args.patience)
     return acquisition.fetch_listings(spark, args.years, source, args.base_url), source
 
 
