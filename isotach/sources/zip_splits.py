@@ -17,14 +17,14 @@ from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.joins import join_on
 from isotach.sources.files import SharedFolder
 from isotach.sources.ranges import BUFFER_BYTES, byte_range
 from isotach.sources.tasks import Rows, map_files
-from isotach.workspace import checkpoint, task_count
+from isotach.workspace import checkpoint, shuffle_width, task_count
 
 # What the standard library raises for a damaged, encrypted or exotic archive.
 ZIP_ERRORS = (
@@ -72,13 +72,17 @@ class Splits:
     folder: SharedFolder
     pieces: DataFrame
     tasks: int
+    # Set if a compressed member unpacks to more than this, which is more than a task should parse.
+    bulky_bytes: int | None = None
 
     @classmethod
     def of(cls, folder: SharedFolder, pieces: DataFrame, split_bytes: int) -> "Splits":
         """With a task for every ``split_bytes`` of the pieces, and at least one for each core."""
         work = F.least(F.col("end") - F.col("start"), F.lit(split_bytes)) + HEADER_BYTES
-        total = pieces.dropna(subset="member").agg(F.sum(work)).first()[0] or 0
-        return cls(folder, pieces, max(total // split_bytes, task_count(pieces.sparkSession)))
+        members = pieces.dropna(subset="member")
+        total, bulky = members.agg(F.sum(work), F.bool_or(_is_bulky(split_bytes))).first()
+        tasks = max((total or 0) // split_bytes, task_count(pieces.sparkSession))
+        return cls(folder, pieces, tasks, split_bytes if bulky else None)
 
     def faults(self) -> DataFrame:
         """Read all pieces, and give the ``fault`` of each ``MEMBER`` that has one."""
@@ -87,7 +91,11 @@ class Splits:
     def map_members(
         self, task: MemberTask, keep: list[str], add: str, names: str, ranged: bool
     ) -> DataFrame:
-        """Give ``task`` each member whose name matches: whole, or if ``ranged`` piece by piece."""
+        """Give ``task`` each member whose name matches: whole, or if ``ranged`` piece by piece.
+
+        Only one task can inflate a member, but that is quick beside parsing it. So the rows of
+        ``content`` that a ranged task makes of a bulky member are dealt out to all.
+        """
         folder = self.folder
 
         def run(rows: Rows) -> Rows:
@@ -103,8 +111,13 @@ class Splits:
                 elif not piece["start"]:
                     yield piece
 
-        pieces = self.pieces if ranged else self.pieces.where(F.zeroifnull("start") == 0)
-        return map_files(_dealt(pieces, self.tasks), run, keep, add)
+        def read(wanted: Column) -> DataFrame:
+            return map_files(_dealt(self.pieces.where(wanted), self.tasks), run, keep, add)
+
+        if not (ranged and self.bulky_bytes):
+            return read(F.lit(ranged) | (F.zeroifnull("start") == 0))
+        bulky, width = _is_bulky(self.bulky_bytes), shuffle_width(self.pieces.sparkSession)
+        return read(~bulky).union(read(bulky).repartition(width, "content"))
 
 
 def split_archives(
@@ -218,6 +231,11 @@ def _is_cut(piece: dict) -> bool:
     return piece["end"] - piece["start"] < piece["entry"]["size"]
 
 
+def _is_bulky(limit: int) -> Column:
+    compressed = F.col("entry.method") != zipfile.ZIP_STORED
+    return (compressed & (F.col("entry.size") > limit)).eqNullSafe(True)
+
+
 def _dealt(pieces: DataFrame, tasks: int) -> DataFrame:
     spread = pieces.repartition(tasks, "archive_name", "split")
     return spread.sortWithinPartitions("archive_name", "entry.offset", "start")

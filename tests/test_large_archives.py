@@ -131,3 +131,13 @@ def test_an_archive_is_divided_where_it_would_leave_cores_idle(spark, tmp_path,
     assert_same_rows(members, archives.describe_members(rows))
     many, _ = both_ways(spark, tmp_path / "many", dict.fromkeys("abcdefghi", content), 1 << 30)
     assert many.splits is None
+
+
+def test_one_large_compressed_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 5000)
+    large = station_csv(*[report(wind=n) for n in range(1000)])
+    content = zip_of([("A.csv", large), ("B.csv", b"")], zipfile.ZIP_DEFLATED)
+    split, whole = both_ways(spark, tmp_path / "landing", {"a": content}, 1000)
+    parsed = archives.parse_archives(split, [WIND_SPEED])
+    assert_same_rows(parsed, archives.parse_archives(whole, [WIND_SPEED]))
+    assert len(set(parsed.where("member = 'A.csv'").select(F.spark_partition_id()).collect())) > 6
