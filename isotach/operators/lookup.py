@@ -1,10 +1,13 @@
 """Looking up the nearest recent reading for many places and times, without pairing them all.
 
-Time is cut into slots as long as a reading stays usable. Within a slot, a site has a usable reading
-``until`` its last one of the slot before expires, and again ``since`` its first of this one. The
-extremes of those two times tell the same of a whole cell of sites. So a search descends only into
-cells that are sure to answer it and may hold its nearest site, and meets just a few sites however
-dense the network. The reading itself is then fetched from the winning site alone.
+Time is cut into slots as long as a reading stays usable. A block is one cell of space during a few
+slots. Most blocks hold few rows: those are shuffled once, and compared where they meet.
+
+Crowded blocks are searched instead. Within a slot, a site has a usable reading ``until`` its last
+one of the slot before expires, and again ``since`` its first of this one. The extremes of those two
+times tell the same of a whole cell of sites. So a search descends only into cells that are sure to
+answer it and may hold its nearest site, and meets just a few sites however dense the network. The
+reading itself is then fetched from the winning site alone.
 """
 
 import datetime
@@ -21,6 +24,7 @@ from isotach.functions.geo import (
     is_on_globe,
     length,
     position,
+    straight_km,
     to_point,
 )
 from isotach.joins import join_on, salted_lookup
@@ -31,6 +35,9 @@ from isotach.workspace import checkpoint
 
 # A cell with more sites is divided, so many times along each edge, unless all in it would tie.
 CELL_SITES, DIVISIONS = 32, 4
+# A block lasts so many slots, and is crowded with more than so many readings and requests.
+BLOCK_SLOTS, BLOCK_ROWS = 8, 4_096
+READING = [*LOCATION, "observed_at", "value"]
 MOMENT = ["position", "time"]
 SLOT_CELL = ["slot", *CELL]
 
@@ -45,9 +52,9 @@ def nearest_recent_readings(
     """Each row of ``requests`` with the nearest reading that was taken shortly before it.
 
     Both tables have ``lat``, ``lon`` and a zoneless ``observed_at``; ``readings`` has a ``value``
-    too. Each is read twice. A reading qualifies if it lies within ``radius_km`` over the surface
-    and is between zero and ``max_age`` old, bounds included. The choice goes by the least distance
-    in whole metres, the latest time, the least coordinate texts and the greatest value.
+    too. Each is read several times. A reading qualifies if it lies within ``radius_km`` over the
+    surface and is between zero and ``max_age`` old, bounds included. The choice goes by the least
+    distance in whole metres, the latest time, the least coordinate texts and the greatest value.
 
     Adds ``source_lat``, ``source_lon``, ``source_at``, ``distance_m`` and the value under ``name``.
     They are null where nothing qualifies, as for a request without a time or a place on the globe.
@@ -57,22 +64,32 @@ def nearest_recent_readings(
     if age < 0 or not radius_km >= 0:
         raise ValueError("neither the radius nor the age may be negative")
     asked = _with_moment(requests)
-    known = _with_moment(readings.select(*LOCATION, "observed_at", "value"))
-    known = known.dropna(subset=["_moment", "value"]).select("*", "_moment.*").drop("_moment")
-
-    moments = asked.dropna(subset="_moment").select("_moment.*").distinct()
-    nearest = checkpoint(_nearest_sites(moments, _sites(known, age), radius_km, age))
-    latest = _latest_readings(nearest.select("site", "time").distinct(), known, age)
-    offers = salted_lookup(nearest, latest, ["site", "time"], ["position"], "inner")
-    chosen = offers.groupBy(F.struct(*MOMENT).alias("_moment")).agg(
-        F.min("reading").alias("_reading"), F.min("distance_m").alias("_distance_m")
+    known = _with_moment(readings.select(READING)).dropna(subset=["_moment", "value"])
+    moments, known = _in_blocks(
+        asked.dropna(subset="_moment").select("_moment.*"),
+        known.select(*READING, "_moment.*"),
+        radius_km,
+        age,
     )
+    sizes = moments.select("block").union(known.select("block")).groupBy("block").count()
+    crowded = checkpoint(sizes.where(F.col("count") > BLOCK_ROWS).select("block"))
+    if count := crowded.count():
+        sparse, dense = (
+            [join_on(rows, crowded, ["block"], how, count) for rows in (moments, known)]
+            for how in ("left_anti", "left_semi")
+        )
+        offers = _compare(*sparse, radius_km, age).unionByName(_search(*dense, radius_km, age))
+    else:
+        offers = _compare(moments, known, radius_km, age)
+
+    best = F.min(F.struct("distance_m", "reading")).alias("_best")
+    chosen = offers.groupBy(F.struct(*MOMENT).alias("_moment")).agg(best)
     found = {
-        "source_lat": F.col("_reading.lat"),
-        "source_lon": F.col("_reading.lon"),
-        "source_at": F.col("_reading.observed_at"),
-        "distance_m": F.col("_distance_m"),
-        name: F.col("_reading.value"),
+        "source_lat": F.col("_best.reading.lat"),
+        "source_lon": F.col("_best.reading.lon"),
+        "source_at": F.col("_best.reading.observed_at"),
+        "distance_m": F.col("_best.distance_m"),
+        name: F.col("_best.reading.value"),
     }
     return join_on(asked, chosen, ["_moment"], "left").withColumns(found).drop(*chosen.columns)
 
@@ -93,6 +110,79 @@ def _period(time: Column, span: int) -> Column:
     return F.call_function("div", time - F.pmod(time, span), F.lit(span))
 
 
+def _periods_of_use(age: int) -> Column:
+    """One row for each stretch of ``BLOCK_SLOTS`` slots during which a reading is usable."""
+    span, time = BLOCK_SLOTS * (age + 1), F.col("time")
+    return F.explode(F.sequence(_period(time, span), _period(time + age, span)))
+
+
+def _whole_metres(km: Column) -> Column:
+    return F.floor(km * 1000 + 0.5).alias("distance_m")
+
+
+def _in_blocks(
+    moments: DataFrame, readings: DataFrame, radius_km: float, age: int
+) -> list[DataFrame]:
+    """Repeat both by ``block``, so that a moment shares one with every reading that qualifies.
+
+    Blocks go by a hash. Two that collide act as one larger block, which changes no answer.
+    """
+    reach = chord_km(radius_km) + TIE_KM
+    size, period = DIVISIONS * reach, _period(F.col("time"), BLOCK_SLOTS * (age + 1))
+    moments = in_cells_around(moments, size, reach).withColumn("period", period)
+    readings = in_cell(readings, size).withColumn("period", _periods_of_use(age))
+    block = F.hash("period", *CELL)
+    return [rows.withColumn("block", block).drop("period", *CELL) for rows in (moments, readings)]
+
+
+def _compare(moments: DataFrame, readings: DataFrame, radius_km: float, age: int) -> DataFrame:
+    """Per moment and small block, the best ``reading`` there, which starts with its age."""
+    reach = chord_km(radius_km) + TIE_KM
+
+    def best(moment: Column) -> Column:
+        here, time = moment["position"], moment["time"]
+
+        def is_close(known: Column) -> Column:
+            recent = (known["time"] <= time) & (known["time"] >= time - age)
+            return recent & (straight_km(here, known["position"]) <= reach)
+
+        def offer(known: Column, index: Column) -> Column:
+            km = great_circle_km(here, known["position"])
+            lat, lon, *rest = (known[name].alias(name) for name in READING)
+            # Readings come in falling order, so the lesser index has the greater value.
+            order = [_whole_metres(km), (time - known["time"]).alias("time"), lat, lon, index]
+            return F.when(km <= radius_km, F.struct(*order, *rest, moment.alias("moment")))
+
+        return F.array_min(F.transform(F.filter("known", is_close), offer))
+
+    # A position does not compress, so a reading's is worked out again after the shuffle.
+    asking = moments.select("block", F.struct(*MOMENT).alias("moment"))
+    both = readings.select("block", *READING).unionByName(asking, True).repartition("block")
+    is_reading, slot = F.isnull("moment"), F.col("slot")
+    slots = (
+        _with_moment(both)
+        .withColumn("slot", _period(F.coalesce("moment.time", "_moment.time"), age + 1))
+        .withColumn("slot", F.explode(F.sequence(slot, slot + is_reading.cast("long"))))
+        .groupBy("block", "slot")
+        .agg(
+            F.collect_list(F.when(is_reading, F.struct("_moment.*", *READING))).alias("known"),
+            F.collect_list("moment").alias("moments"),
+        )
+        .where(F.size("moments") > 0)
+        .withColumn("known", F.sort_array("known", asc=False))
+    )
+    offers = slots.select(F.inline(F.array_compact(F.transform("moments", best))))
+    return offers.select("moment.*", "distance_m", F.struct("time", *READING).alias("reading"))
+
+
+def _search(moments: DataFrame, readings: DataFrame, radius_km: float, age: int) -> DataFrame:
+    """:func:`_compare` for blocks of any size: the latest reading of each nearest site."""
+    moments, sites = moments.select(MOMENT).distinct(), _sites(readings, age)
+    nearest = checkpoint(_nearest_sites(moments, sites, radius_km, age))
+    latest = _latest_readings(nearest.select("site", "time").distinct(), readings, age)
+    return salted_lookup(nearest, latest, ["site", "time"], ["position"], "inner").drop("site")
+
+
 def _sites(readings: DataFrame, age: int) -> DataFrame:
     """Each position in each ``slot`` during which it has a usable reading, and when it has one."""
     time = F.col("time")
@@ -132,7 +222,7 @@ def _nearest_sites(moments: DataFrame, sites: DataFrame, radius_km: float, age:
     distance = great_circle_km("position", "site")
     usable = functools.reduce(lambda a, b: a.unionByName(b), offers).where(_is_usable())
     near = usable.where(distance <= radius_km)
-    near = near.select(*MOMENT, "site", F.floor(distance * 1000 + 0.5).alias("distance_m"))
+    near = near.select(*MOMENT, "site", _whole_metres(distance))
     rank = F.rank().over(Window.partitionBy(*MOMENT).orderBy("distance_m"))
     return near.withColumn("rank", rank).where("rank = 1").drop("rank")
 
@@ -165,9 +255,9 @@ def _latest_readings(wanted: DataFrame, readings: DataFrame, age: int) -> DataFr
 
     A site's readings are sorted a few slots at a time, so a busy one is spread over many tasks.
     """
-    span, time = 8 * (age + 1), F.col("time")
-    periods = F.explode(F.sequence(_period(time, span), _period(time + age, span))).alias("period")
-    reading = F.struct("time", *LOCATION, "observed_at", "value").alias("reading")
+    span, time = BLOCK_SLOTS * (age + 1), F.col("time")
+    periods = _periods_of_use(age).alias("period")
+    reading = F.struct("time", *READING).alias("reading")
     offered = readings.select(F.col("position").alias("site"), time, reading, periods)
     both = offered.unionByName(wanted.withColumn("period", _period(time, span)), True)
     # Of the readings at one time the preferred comes last, and the requests come after them all.

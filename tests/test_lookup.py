@@ -90,3 +90,36 @@ def test_a_request_meets_few_of_the_sites_of_a_crowded_town(spark, monkeypatch):
     requests = spark.range(500).selectExpr("id / 499 lat", "id % 23 / 22 lon", now)
     assert nearest_recent_readings(requests, town, 100, HOUR).dropna().count() == 500
     assert sum(met) < 500 * 200
+
+
+@pytest.mark.parametrize(
+    "block_rows, radius_km, max_age", [(0, 100, HOUR), (400, 100, HOUR), (3, 0.01, 0 * HOUR)]
+)
+def test_answers_are_the_same_whichever_blocks_are_crowded(
+    spark, monkeypatch, block_rows, radius_km, max_age
+):
+    monkeypatch.setattr(lookup, "BLOCK_ROWS", block_rows)
+    test_lookups_equal_brute_force(spark, radius_km, max_age)
+
+
+def test_bounds_and_ties_hold_in_crowded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BLOCK_ROWS", 0)
+    test_bounds_ties_and_unusable_rows(spark)
+
+
+def test_the_readings_of_a_sparse_network_are_shuffled_once_and_never_stored(spark, monkeypatch):
+    stored, checkpoint = [], lookup.checkpoint
+
+    def noting(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(lookup, "checkpoint", noting)
+    readings = [(str(n % 20), "0", at(START, hours=n // 20), float(n)) for n in range(1000)]
+    requests = [(n % 23 + 0.3, 0.0, at(START, minutes=35 * n), str(n)) for n in range(100)]
+    tables = spark.createDataFrame(requests, REQUESTS), spark.createDataFrame(readings, READINGS)
+    found = nearest_recent_readings(*tables, 100, HOUR)
+    assert sum(rows.count() for rows in stored) == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(block") == 1
+    assert_same_rows(found, brute_force(requests, readings, 100, HOUR))
