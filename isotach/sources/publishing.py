@@ -30,7 +30,15 @@ from pyspark.sql.types import StructType
 
 from isotach.sources import paths
 from isotach.sources.files import LEDGER, LISTING_SCHEMA, SharedFolder
-from isotach.sources.tasks import Rows, columns_except, drain, map_files, to_batches, to_rows
+from isotach.sources.tasks import (
+    Rows,
+    bound_input_batches,
+    columns_except,
+    drain,
+    map_files,
+    to_batches,
+    to_rows,
+)
 from isotach.sources.zip_writer import stream_archives
 
 
@@ -211,6 +219,7 @@ def _publish(
     paths.create_folder(spark, folder)
 
     target = SharedFolder(spark, folder).uri
+    bound_input_batches(spark)
     save(rows, source, {"job": own.uri, "target": target, "manifest": manifest.json(), **options})
     job.move_into(folder)
     _clear(own.subfolder("staged"))

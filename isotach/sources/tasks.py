@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,9 @@ Rows = Iterator[dict]
 
 BATCH_ROWS = 1024
 BATCH_BYTES = 8 << 20
+INPUT_BYTES_SETTING, INPUT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# About this much of a batch is turned into Python objects at a time.
+SLICE_BYTES = 1 << 20
 
 
 def map_files(
@@ -19,8 +22,9 @@ def map_files(
     """Stream each partition through ``task``, which takes and yields rows as dictionaries.
 
     The result has the input columns ``keep`` followed by the columns declared in ``add``; those
-    that a yielded row lacks are null. Results go back in batches of bounded size.
+    that a yielded row lacks are null. Rows come and go in batches of bounded size.
     """
+    bound_input_batches(rows.sparkSession)
     kept = [rows.schema[name] for name in keep]
     schema = StructType(kept + (StructType.fromDDL(add).fields if add else [])).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -31,9 +35,22 @@ def map_files(
     return rows.mapInArrow(run, schema)
 
 
+def bound_input_batches(spark: SparkSession) -> None:
+    """Give the session a size for Arrow batches that suits whole files, unless it has chosen one.
+
+    A worker needs several times the bytes of a batch, and keeps that memory for its next tasks.
+    Spark looks at the setting only when a job runs, so it has to stay set.
+    """
+    if spark.conf.get(INPUT_BYTES_SETTING, None) is None:
+        spark.conf.set(INPUT_BYTES_SETTING, INPUT_BYTES)
+
+
 def to_rows(batches: Iterator[pa.RecordBatch]) -> Rows:
-    """The rows of some batches, as dictionaries."""
-    return (row for batch in batches for row in batch.to_pylist())
+    """The rows of some batches, as dictionaries. No large batch is copied whole."""
+    for batch in batches:
+        step = max(len(batch) * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES), 1)
+        for start in range(0, len(batch), step):
+            yield from batch[start : start + step].to_pylist()
 
 
 def to_batches(rows: Rows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
