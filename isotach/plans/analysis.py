@@ -108,13 +108,13 @@ def collect_location_readings(
 
     Files with a wrong header go to the table ``quarantine``.
     """
-    parsed = parse_station_folder(spark, folder, KEPT_FIELDS + resolve_measures(patterns))
+    fields = KEPT_FIELDS + resolve_measures(patterns)
     store = Store(spark, output)
-    # Rejections come from the headers alone, so only the first table scans the files.
-    store.replace_all(
-        readings=cluster_by_location(records(parsed)),
-        quarantine=problems(parsed).select("file", "problem"),
-    )
+    with spooled(parse_station_folder(spark, folder, fields)) as parsed:
+        store.replace_all(
+            readings=cluster_by_location(records(parsed)),
+            quarantine=problems(parsed).select("file", "problem"),
+        )
     store.commit()
     return store.read("readings")
 

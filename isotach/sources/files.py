@@ -229,18 +229,6 @@ def fingerprint_files(listed: DataFrame, folder: str) -> DataFrame:
     return map_files(listed, digest, listed.columns, "md5 string")
 
 
-def load_first_lines(listed: DataFrame, folder: str) -> DataFrame:
-    """Like :func:`load_files`, with each file's first line alone as its ``content``."""
-    shared = SharedFolder(listed.sparkSession, folder)
-
-    def load(rows: Rows) -> Rows:
-        for row in rows:
-            yield {**row, "content": shared.first_line(row["path"])}
-
-    spread = listed.repartition(task_count(listed.sparkSession), "path")
-    return map_files(spread, load, listed.columns, "content binary")
-
-
 def visible_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """``path`` and ``size`` of the files at the top of a folder that Spark would not hide."""
     listed = _top_level(spark, SharedFolder(spark, folder)).dropna(subset="size")
@@ -258,14 +246,6 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
     return _relative(scan).unionByName(empty.select("path", F.lit(b"").alias("content")))
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """Every ``line`` of the :func:`visible_files`, up to its line feed, with its ``file``."""
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
-    # Spark gives the name as part of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scan.select(name.alias("file"), F.col("value").alias("line"))
-
-
 def watch_folder(
     spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int = 10_000
 ) -> DataFrame:

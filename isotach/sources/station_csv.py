@@ -6,7 +6,7 @@ lines. So files are first cut into lines, and a broken quote can spoil no line b
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from isotach.functions.clock import is_time
 from isotach.functions.names import UNSAFE_NAME
-from isotach.joins import join_on
 from isotach.schema import FIELDS, is_header, text_schema
-from isotach.sources.files import SharedFolder, load_first_lines, read_lines, visible_files
+from isotach.sources import paths
+from isotach.sources.files import SharedFolder, visible_files
 from isotach.sources.ranges import byte_range
 from isotach.sources.tasks import Rows, columns_except, map_files
-from isotach.workspace import checkpoint, task_count
+from isotach.workspace import checkpoint, scan_bytes, task_count
 
 SPLIT_BYTES = 64 << 20
 PART_BYTES = 8 << 20
@@ -82,16 +82,14 @@ def parse_station_folder(
 ) -> DataFrame:
     """:func:`parse_station_files` for the ``.csv`` files in a folder, each named by ``file``.
 
-    The headers are checked first. The files are then scanned line by line, so a large one is split
-    over many tasks and none has to fit in memory.
+    The files are dealt to tasks by their bytes, however many they are. Thousands of small ones
+    share a task, a large one is split over many, and none has to fit in memory.
     """
-    # The scan fixes its files first, so one that arrives meanwhile cannot be read unchecked.
-    lines = read_lines(spark, folder, ".csv")
-    headers = load_first_lines(visible_files(spark, folder, ".csv"), folder)
-    rejected = checkpoint(problems(headers.select(F.col("path").alias("file"), _header_problem())))
-    lines = join_on(lines, rejected, ["file"], "left_anti", rejected.count())
-    lines = lines.withColumn("line", _without_return(F.make_valid_utf8("line")))
-    return rejected.unionByName(_parse_lines(lines, fields), allowMissingColumns=True)
+    if not paths.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    listed, shared = visible_files(spark, folder, ".csv"), SharedFolder(spark, folder)
+    parsed = _parse_ranges(listed, shared, fields, min(SPLIT_BYTES, scan_bytes(spark)))
+    return parsed.withColumnRenamed("path", "file")
 
 
 def parse_listed_files(
@@ -116,6 +114,21 @@ def parse_listed_files(
         for row in rows:
             yield {**row, "size": 0 if problem(row["path"]) else shared.size(row["path"])}
 
+    if "size" not in manifest.columns:
+        manifest = map_files(manifest.repartition(cores, "path"), measure, origin, "size bigint")
+    return _parse_ranges(manifest, shared, fields, split_bytes, problem)
+
+
+def _parse_ranges(
+    listed: DataFrame,
+    shared: SharedFolder,
+    fields: Sequence[str],
+    split_bytes: int,
+    problem: Callable[[str | None], str | None] = lambda path: None,
+) -> DataFrame:
+    """Parse the files that are given by ``path`` and ``size``, but for those with a ``problem``."""
+    origin, cores = columns_except(listed, "size"), task_count(listed.sparkSession)
+
     def read(rows: Rows) -> Rows:
         for row in rows:
             start = row["start"]
@@ -127,9 +140,7 @@ def parse_listed_files(
             elif not start:
                 yield {**row, "problem": fault}
 
-    if "size" not in manifest.columns:
-        manifest = map_files(manifest.repartition(cores, "path"), measure, origin, "size bigint")
-    sized = checkpoint(manifest.withColumn("size", F.greatest("size", F.lit(1))))
+    sized = checkpoint(listed.withColumn("size", F.greatest("size", F.lit(1))))
     tasks = max(math.ceil((sized.agg(F.sum("size")).first()[0] or 0) / split_bytes), cores)
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
     ranges = sized.withColumn("start", starts).repartition(tasks, "path", "start")

@@ -6,6 +6,7 @@
 
 import atexit
 import contextlib
+import re
 import shutil
 import tempfile
 import uuid
@@ -27,6 +28,7 @@ WHOLE_FILE_OPTIONS = {
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Stores rows for the time being, and gives them back as stored.
 Spool = Callable[[DataFrame], DataFrame]
@@ -136,6 +138,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
+def scan_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session lets one task read."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SCAN_BYTES).lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 @contextlib.contextmanager
 def widened_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Give the shuffles of the block at least so many partitions, for work of a measured size."""

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from isotach.plans import loading
 from isotach.schema import FIELDS
@@ -193,3 +194,19 @@ def test_any_number_of_surplus_fields_is_ignored(spark):
 @given(st.lists(st.lists(st.text(st.characters(codec="utf-8", exclude_characters="\r\n")))))
 def test_any_text_survives_csv(spark, rows):
     assert_parsed_as_by_python(spark, [support.csv_line(fields) for fields in rows])
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    for number in range(2_000):
+        (tmp_path / f"{number}.csv").write_bytes(support.station_csv(support.report(name=number)))
+    with support.settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        parsed = station_csv.parse_station_folder(spark, str(tmp_path), ["NAME"])
+        found = parsed.select("NAME", F.spark_partition_id()).collect()
+    assert sorted(int(name) for name, _ in found) == list(range(2_000))
+    assert len({task for _, task in found}) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_missing_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    assert station_csv.parse_station_folder(spark, str(tmp_path), ["NAME"]).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        station_csv.parse_station_folder(spark, str(tmp_path / "absent"))
