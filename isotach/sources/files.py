@@ -5,6 +5,7 @@ import errno
 import functools
 import hashlib
 import io
+import os
 import posixpath
 import re
 import uuid
@@ -148,8 +149,7 @@ class SharedFolder:
         """What lies directly in a subfolder, or anywhere under it. Folders have no ``size``."""
         filesystem, root = self._opened
         base = f"{root}/{subfolder}" if subfolder else root
-        selector = arrow_fs.FileSelector(base, allow_not_found=True, recursive=recursive)
-        for info in filesystem.get_file_info(selector):
+        for info in _listing(filesystem, base, recursive):
             path = info.path[len(root) + 1 :]
             if not path.startswith(DRAFT_PREFIX) and path != LEDGER:
                 size = info.size if info.is_file else None
@@ -263,6 +263,19 @@ def fingerprints(files: DataFrame) -> DataFrame:
     return files.withColumns(described).drop("content")
 
 
+def _listing(
+    filesystem: arrow_fs.FileSystem, base: str, recursive: bool
+) -> Iterator[arrow_fs.FileInfo]:
+    """Arrow gives a listing only whole, so one level of a mounted folder is streamed instead."""
+    if recursive or not isinstance(filesystem, arrow_fs.LocalFileSystem):
+        selector = arrow_fs.FileSelector(base, allow_not_found=True, recursive=recursive)
+        yield from filesystem.get_file_info(selector)
+        return
+    with contextlib.suppress(FileNotFoundError), os.scandir(base) as found:
+        infos = (filesystem.get_file_info(f"{base}/{entry.name}") for entry in found)
+        yield from (info for info in infos if info.type != arrow_fs.FileType.NotFound)
+
+
 def _relative(scan: DataFrame) -> DataFrame:
     return scan.select(F.substring_index("path", "/", -1).alias("path"), "content")
 

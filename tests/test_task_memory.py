@@ -60,3 +60,12 @@ def test_a_session_keeps_the_batch_size_that_it_chose(spark):
     with support.settings(spark, {tasks.INPUT_BYTES_SETTING: "32m"}):
         tasks.bound_input_batches(spark)
         assert spark.conf.get(tasks.INPUT_BYTES_SETTING) == "32m"
+
+
+def test_a_folder_is_listed_without_holding_all_its_names(spark, tmp_path):
+    for number in range(5_000):
+        (tmp_path / f"{number}.csv").touch()
+    folder = files.SharedFolder(spark, str(tmp_path))
+    assert not list(folder.entries("absent"))
+    count, peak = count_and_peak_bytes(folder.entries())
+    assert count == 5_000 and peak < 100_000
