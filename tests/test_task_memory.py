@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotach.sources import files, tasks
+from isotach.sources.archives import audit_archives
 from tests import support
 
 FILES, FILE_BYTES = 48, 1 << 19
@@ -69,3 +70,13 @@ def test_a_folder_is_listed_without_holding_all_its_names(spark, tmp_path):
     assert not list(folder.entries("absent"))
     count, peak = count_and_peak_bytes(folder.entries())
     assert count == 5_000 and peak < 100_000
+
+
+def large_archives(spark):
+    members = [("A.csv", support.station_csv(support.report())), ("padding", bytes(FILE_BYTES))]
+    return copies(spark, support.zip_of(members))
+
+
+def test_archives_are_audited_a_few_at_a_time(spark, small_batches_only):
+    audit = audit_archives(large_archives(spark)).select("readable", "members", "accepted_members")
+    support.assert_same_rows(audit, [(True, 2, 1)] * FILES)
