@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from isotach.operators.deliveries import redelivered_members
 from isotach.sources import files, tasks
 from isotach.sources.archives import audit_archives
 from tests import support
@@ -80,3 +81,8 @@ def large_archives(spark):
 def test_archives_are_audited_a_few_at_a_time(spark, small_batches_only):
     audit = audit_archives(large_archives(spark)).select("readable", "members", "accepted_members")
     support.assert_same_rows(audit, [(True, 2, 1)] * FILES)
+
+
+def test_redeliveries_are_digested_a_few_at_a_time(spark, small_batches_only):
+    found = redelivered_members(large_archives(spark)).drop("md5", "size")
+    support.assert_same_rows(found, [("A.csv", FILES, "00", str(FILES - 1))])
