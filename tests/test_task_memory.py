@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from isotach.operators.deliveries import redelivered_members
 from isotach.sources import files, tasks
 from isotach.sources.archives import audit_archives
+from isotach.streaming.versions import ingest_versions, read_versions
 from tests import support
 
 FILES, FILE_BYTES = 48, 1 << 19
@@ -86,3 +87,12 @@ def test_archives_are_audited_a_few_at_a_time(spark, small_batches_only):
 def test_redeliveries_are_digested_a_few_at_a_time(spark, small_batches_only):
     found = redelivered_members(large_archives(spark)).drop("md5", "size")
     support.assert_same_rows(found, [("A.csv", FILES, "00", str(FILES - 1))])
+
+
+def test_archives_are_landed_and_taken_in_a_few_at_a_time(
+    spark, small_batches_only, tmp_path, output
+):
+    landing, path = str(tmp_path / "landing"), F.format_string("%s/weather.zip", "archive_name")
+    files.write_files(large_archives(spark).select(path.alias("path"), "content"), landing)
+    ingest_versions(spark, landing, output).awaitTermination()
+    assert read_versions(spark, output).count() == FILES
