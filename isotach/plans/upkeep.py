@@ -7,7 +7,13 @@ from isotach.functions.numbers import to_number
 from isotach.joins import join_on, newer_than, newest_rows
 from isotach.operators.deliveries import DOWNLOAD_ORDER, STATION_FILE
 from isotach.operators.observations import dated_readings
-from isotach.operators.reports import REPORT_KEY, greatest_versions, latest_reports, unusable_rows
+from isotach.operators.reports import (
+    REPORT_KEY,
+    greatest_versions,
+    latest_reports,
+    unusable_rows,
+    usable_reports,
+)
 from isotach.schema import LOCATION, TEMPERATURE, WIND_SPEED
 from isotach.sources.parts import by_year, stored_beside
 from isotach.sources.station_csv import accepted_files, read_observations
@@ -37,7 +43,9 @@ def create_report_table(observations: DataFrame, output: str) -> None:
     reports = _versioned(latest_reports(observations, ["arrived_at", WIND_SPEED]), "arrived_at")
     reports = reports.withColumn("replaced_version_at", F.lit(None).cast("timestamp_ntz"))
     store = Store(observations.sparkSession, output)
-    store.create("reports", reports, by_year(store.spark, "DATE", "STATION"))
+    yearly = by_year(store.spark, "DATE", "STATION")
+    parts = usable_reports(observations).select(F.expr(yearly)).distinct().count()
+    store.create("reports", reports, yearly, parts)
     store.commit()
 
 

@@ -27,12 +27,14 @@ from pyspark.sql.types import StructType
 
 from isotach.joins import join_on
 from isotach.sources import paths
-from isotach.workspace import side_by_side, writer_for
+from isotach.workspace import open_writers, side_by_side, writer_for
 
 # Upserts are stored as sets of changes and applied on reading. After this many writes the parts
 # that they touched are rewritten, or, if under a share of those rows changed, just the sets merged.
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.1
+# A task can keep a file open for each part if there are fewer than this.
+OPEN_PARTS = 64
 
 
 @dataclass
@@ -106,9 +108,17 @@ class Store:
         self._entries[name] = _Entry([folder], rows.schema.jsonValue(), format)
         return self.read(name)
 
-    def create(self, name: str, rows: DataFrame, part: str | None) -> DataFrame:
-        """:meth:`replace` a table by one in parts. A key that is upserted must decide its part."""
-        folders = self._write_parts(name, rows, part)
+    def create(
+        self, name: str, rows: DataFrame, part: str | None, parts: int | None = None
+    ) -> DataFrame:
+        """:meth:`replace` a table by one in parts. A key that is upserted must decide its part.
+
+        If ``parts``, a bound on their number, is small, every task writes its own rows to each.
+        They are then neither shuffled nor sorted, which suits a large load of wide rows.
+        """
+        in_place = parts is not None and parts < OPEN_PARTS
+        with open_writers(self.spark, OPEN_PARTS if in_place else 0):
+            folders = self._write_parts(name, rows, part, in_place)
         self._entries[name] = _Entry(folders, rows.schema.jsonValue(), part=part)
         return self.read(name)
 
@@ -219,11 +229,13 @@ class Store:
         writer.partitionBy(list(partition_by)).save(f"{self.root}/{folder}")
         return folder
 
-    def _write_parts(self, name: str, rows: DataFrame, part: str | None) -> list[str]:
+    def _write_parts(
+        self, name: str, rows: DataFrame, part: str | None, in_place: bool = False
+    ) -> list[str]:
         if not part:
             return [self._write(name, rows)]
-        gathered = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
-        folder = self._write(name, gathered, ["part"])
+        rows = rows.withColumn("part", F.expr(part))
+        folder = self._write(name, rows if in_place else rows.hint("rebalance", "part"), ["part"])
         leaves = paths.subfolders(self.spark, f"{self.root}/{folder}")
         return [f"{folder}/{leaf}" for leaf in leaves]
 

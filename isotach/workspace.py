@@ -29,6 +29,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Stores rows for the time being, and gives them back as stored.
 Spool = Callable[[DataFrame], DataFrame]
@@ -157,6 +158,19 @@ def widened_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
             spark.conf.set(SHUFFLE_WIDTH, before)
 
 
+@contextlib.contextmanager
+def open_writers(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let each task of the block write so many partitions at once, instead of sorting by them."""
+    before = int(spark.conf.get(OPEN_WRITERS))
+    if files > before:
+        spark.conf.set(OPEN_WRITERS, files)
+    try:
+        yield
+    finally:
+        if files > before:
+            spark.conf.set(OPEN_WRITERS, before)
+
+
 @contextlib.contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each action in the block as soon as that action ends.

@@ -76,3 +76,22 @@ def test_rows_read_stay_level_when_history_grows_tenfold(spark, tmp_path, monkey
         return sum(arrow_dataset.dataset(path).count_rows() for path in opened)
 
     assert 0 < rows_opened(2) == rows_opened(20)
+
+
+@pytest.mark.parametrize("years, gathered", [(3, False), (70, True)])
+def test_a_first_load_is_shuffled_only_if_it_has_many_parts(
+    spark, output, monkeypatch, years, gathered
+):
+    seen, write, setting = [], Store._write, "spark.sql.maxConcurrentOutputFileWriters"
+
+    def noting(store: Store, name: str, rows, *layout):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        seen.append(("hashpartitioning(part#" in plan, int(spark.conf.get(setting)) <= years))
+        return write(store, name, rows, *layout)
+
+    monkeypatch.setattr(Store, "_write", noting)
+    merged(spark, output, 0, history(years))
+    assert seen == [(gathered, gathered)] and spark.conf.get(setting) == "0"
+    store = Store(spark, output)
+    assert len(store.folders("reports")) == years and store.read("reports").count() == 3 * years
+    assert store.read("reports", lambda part: part.endswith("_2023")).count() == 3
