@@ -33,7 +33,7 @@ CSV_OPTIONS = {
     "maxColumns": str(1 << 21),
 }
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
-QUOTED_NAME = r'(?<![^,])"(\w+)(?:"(?![^,])|\z)'
+QUOTED_NAME = r'(?<![^,])"(\w+)(?:"(?![^,])|(?![\s\S]))'
 # How nearly all files spell their first line. Comparing with these spares them the patterns.
 USUAL_HEADERS = [
     ",".join(quote + field + quote for field in FIELDS) + end
@@ -61,6 +61,19 @@ def header_verdict() -> Column:
     )
 
 
+def judge_header(line: bytes) -> str:
+    """:func:`header_verdict` for a task that holds a file's first line, with its end."""
+    if line.count(b",") != len(FIELDS) - 1:
+        return "no_header" if line else "empty"
+    text = line.decode(errors="replace").removeprefix("\ufeff").removesuffix("\n")
+    if text in USUAL_HEADERS:
+        return "accepted"
+    names = re.sub(QUOTED_NAME, r"\1", text.removesuffix("\r")).split(",")
+    if names == FIELDS:
+        return "accepted"
+    return "reordered" if sorted(names) == sorted(FIELDS) else "no_header"
+
+
 def accepted_files(files: DataFrame) -> DataFrame:
     """The files whose header is right."""
     return files.where(header_verdict() == "accepted")
