@@ -15,6 +15,7 @@ job at a time may publish to a folder.
 
 import contextlib
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -41,6 +42,9 @@ from isotach.sources.tasks import (
 )
 from isotach.sources.zip_writer import stream_archives
 
+# Spark can refuse a data source as already there if two threads register it at the same moment.
+_REGISTERING = threading.Lock()
+
 
 def publish_files(files: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
     """Publish every non-null ``content`` at its ``path``, in place of any file that is there.
@@ -182,7 +186,8 @@ def _save_as_format(rows: DataFrame, source: type[_WholeFiles], options: dict) -
     spark = rows.sparkSession
     # Spark looks a Python data source up in the thread's active session, which a new thread lacks.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(source)
+    with _REGISTERING:
+        spark.dataSource.register(source)
     rows.write.save(format=source.name(), mode="append", **options)
 
 
