@@ -96,16 +96,23 @@ def nearest_recent_readings(
 
 def _with_moment(rows: DataFrame) -> DataFrame:
     """Add ``_moment``: the ``position`` and the ``time`` in microseconds; null without either."""
-    point = to_point(*[F.col(name).cast("string") for name in LOCATION])
+    point = _point(*map(F.col, LOCATION))
     x, y = F.col("_point.x"), F.col("_point.y")
-    seconds = (F.col("observed_at").cast("timestamp_ntz") - F.expr(EPOCH)).cast("decimal(19, 6)")
-    time = (seconds * 1_000_000).cast("long")
-    moment = F.struct(position(x, y).alias("position"), time.alias("time"))
+    moment = F.struct(position(x, y).alias("position"), _time())
     # Behind a generator it is worked out once, whatever filters are pushed towards it.
     once = F.explode_outer(F.when(is_on_globe(x, y) & F.isnotnull("observed_at"), F.array(moment)))
     return rows.withColumn("_point", point).withColumn("_moment", once).drop("_point")
 
 
+def _point(lat: Column, lon: Column) -> Column:
+    return to_point(lat.cast("string"), lon.cast("string"))
+
+
+def _time() -> Column:
+    seconds = (F.col("observed_at").cast("timestamp_ntz") - F.expr(EPOCH)).cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("long").alias("time")
+
+
 def _period(time: Column, span: int) -> Column:
     return F.call_function("div", time - F.pmod(time, span), F.lit(span))
 
@@ -155,24 +162,44 @@ def _compare(moments: DataFrame, readings: DataFrame, radius_km: float, age: int
 
         return F.array_min(F.transform(F.filter("known", is_close), offer))
 
-    # A position does not compress, so a reading's is worked out again after the shuffle.
+    slots = _by_slot(moments, readings, age).withColumn("known", _located(F.col("known")))
+    offers = slots.select(F.inline(F.array_compact(F.transform("moments", best))))
+    return offers.select("moment.*", "distance_m", F.struct("time", *READING).alias("reading"))
+
+
+def _by_slot(moments: DataFrame, readings: DataFrame, age: int) -> DataFrame:
+    """Per block and slot, its ``moments`` and the readings ``known`` from it and the slot before.
+
+    To collect them, a task sorts all its rows and then all its lists. So whole blocks of bare
+    readings are collected, and only then, one block at a time, are they repeated by slot.
+    """
+
+    def slot_of(row: Column) -> Column:
+        return _period(row["time"], age + 1)
+
     asking = moments.select("block", F.struct(*MOMENT).alias("moment"))
     both = readings.select("block", *READING).unionByName(asking, True).repartition("block")
-    is_reading, slot = F.isnull("moment"), F.col("slot")
-    slots = (
-        _with_moment(both)
-        .withColumn("slot", _period(F.coalesce("moment.time", "_moment.time"), age + 1))
-        .withColumn("slot", F.explode(F.sequence(slot, slot + is_reading.cast("long"))))
-        .groupBy("block", "slot")
-        .agg(
-            F.collect_list(F.when(is_reading, F.struct("_moment.*", *READING))).alias("known"),
-            F.collect_list("moment").alias("moments"),
+    known = F.collect_list(F.when(F.isnull("moment"), F.struct(_time(), *READING)))
+    blocks = both.groupBy("block").agg(
+        F.sort_array(known, asc=False).alias("known"), F.collect_list("moment").alias("moments")
+    )
+    slot, slots = F.col("slot"), F.array_distinct(F.transform("moments", slot_of))
+    return (
+        blocks.where(F.size("known") > 0)
+        .withColumn("slot", F.explode(slots))
+        .select(
+            F.filter("moments", lambda row: slot_of(row) == slot).alias("moments"),
+            F.filter("known", lambda row: (slot - slot_of(row)).isin(0, 1)).alias("known"),
         )
-        .where(F.size("moments") > 0)
-        .withColumn("known", F.sort_array("known", asc=False))
     )
-    offers = slots.select(F.inline(F.array_compact(F.transform("moments", best))))
-    return offers.select("moment.*", "distance_m", F.struct("time", *READING).alias("reading"))
+
+
+def _located(known: Column) -> Column:
+    """A list of readings, each with its ``position``."""
+    points = F.transform(known, lambda row: row.withField("at", _point(row["lat"], row["lon"])))
+    return F.transform(
+        points, lambda row: row.withField("position", position(row["at"]["x"], row["at"]["y"]))
+    )
 
 
 def _search(moments: DataFrame, readings: DataFrame, radius_km: float, age: int) -> DataFrame:

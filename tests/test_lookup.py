@@ -123,3 +123,26 @@ def test_the_readings_of_a_sparse_network_are_shuffled_once_and_never_stored(spa
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(block") == 1
     assert_same_rows(found, brute_force(requests, readings, 100, HOUR))
+
+
+def test_a_task_collects_each_reading_once_and_without_its_position(spark):
+    readings = spark.createDataFrame([("0", "0", at(START), 1.0)], READINGS)
+    requests = spark.createDataFrame([(0.0, 0.0, at(START), "here")], REQUESTS)
+    found = nearest_recent_readings(requests, readings, 100, HOUR)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    held = plan[plan.index("partial_collect_list") : plan.index("Exchange hashpartitioning(block")]
+    assert "Generate" not in held and "position" not in held
+
+
+@pytest.mark.parametrize("with_readings", [True, False])
+def test_repeated_rows_across_slots_and_blocks(spark, with_readings):
+    # One reading every five hours leaves some slots without any, and only one place has requests.
+    times = [at(START, hours=hours) for hours in range(0, 40, 5)]
+    usable = [(lat, "0", time, float(time.hour)) for lat in ("0", "50") for time in times] * 2
+    odd = [(None, "0", at(START), 9.0), ("0", "", at(START), 9.0), (None, None, None, None)]
+    requests = [(0.1, 0.0, at(START, minutes=30 * n), None) for n in range(-2, 100)] * 2
+    readings = spark.createDataFrame(usable + odd if with_readings else [], READINGS)
+    found = nearest_recent_readings(spark.createDataFrame(requests, REQUESTS), readings, 100, HOUR)
+    unanswered = [(*row, *[None] * 5) for row in requests]
+    expected = brute_force(requests, usable, 100, HOUR) if with_readings else unanswered
+    assert_same_rows(found, expected)
