Shuffle readings by week in rolling_wind_24h

Symptom: rolling_wind_24h shuffled about four times the bytes of its input table.
Evidence: Every instant was copied into the next day's slot before the window's shuffle. On 3 million observations that shuffle carried 4.9 million rows and 158 of the query's 219 MB.
Fix: Shuffle by location and week, so that only a week's last day travels twice, and copy rows inside the task once their own day is summed up. Repeated instants are still added up before any shuffle.
Effect: at 1 GB of input CPU 650 -> 612 s, shuffle 3.02 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2791 -> 2246 s, shuffle 18.29 -> 9.97 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 598 -> 578 s, shuffle 3.02 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isotach.functions.clock import DAY
 from isotach.joins import shuffle_join
-from isotach.workspace import checkpoint
+from isotach.workspace import checkpoint, shuffle_width
 
 BLOCK_SECONDS = 7 * DAY
 
@@ -126,30 +126,44 @@ def trailing_summary(instants: DataFrame, keys: Sequence[str], span: int) -> Dat
     With time cut into slots as long as the span, a row's window is the start of its own slot plus
     the end of the one before. Both are running aggregates, so the cost per row is constant, where
     a sliding frame would add up the whole window again for every row.
+
+    Rows are shuffled in blocks of whole slots, so only a block's last slot travels twice. They are
+    copied to the next slot as late as possible, once their own slot is summed up.
     """
-    own = F.col("own")
-    copies = instants.withColumn("own", F.explode(F.lit([True, False])))
-    copies = copies.withColumn("at", F.col("second") + F.when(own, 0).otherwise(span))
-    slot = Window.partitionBy(*keys, "slot").rowsBetween(Window.unboundedPreceding, 0)
-    forward, backward = slot.orderBy("at", own), slot.orderBy(F.desc("at"), own.desc())
-
-    def halves(aggregate, name: str) -> list[Column]:
-        return [
-            aggregate(F.when(own, F.col(name))).over(forward),
-            aggregate(F.when(~own, F.col(name))).over(backward),
-        ]
-
-    def summed(name: str) -> Column:
-        this_slot, slot_before = halves(F.sum, name)
-        return this_slot + F.coalesce(slot_before, F.lit(0))
+    second, own = F.col("second"), F.col("own")
+    length = max(BLOCK_SECONDS // span, 1) * span
+    block, slot = F.floor(second / length), F.floor(second / span)
+    seen_by = F.sequence(block, F.floor((second + span) / length))
+    running = Window.partitionBy(*keys, "block", "slot").rowsBetween(Window.unboundedPreceding, 0)
+    forward, backward = running.orderBy(second), running.orderBy(second.desc(), own.desc())
+    this_slot = {
+        "slot_readings": F.sum("readings").over(forward),
+        "slot_total": F.sum("total").over(forward),
+        "slot_peak": F.max("peak").over(forward),
+    }
+
+    def slot_before(aggregate, name: str) -> Column:
+        return aggregate(F.when(~own, F.col(name))).over(backward)
 
     summary = {
-        "readings": summed("readings"),
-        "total": summed("total"),
-        "peak": F.greatest(*halves(F.max, "peak")),
+        "readings": F.col("slot_readings") + F.zeroifnull(slot_before(F.sum, "readings")),
+        "total": F.col("slot_total") + F.zeroifnull(slot_before(F.sum, "total")),
+        "peak": F.greatest("slot_peak", slot_before(F.max, "peak")),
     }
-    slotted = copies.withColumn("slot", F.floor(F.col("at") / span))
-    return slotted.withColumns(summary).where(own).drop("own", "at", "slot")
+    return (
+        instants.withColumn("block", F.explode(seen_by))
+        # Without a number, Spark would merge partitions by their size before the rows are copied.
+        .repartition(shuffle_width(instants.sparkSession), *keys, "block")
+        .withColumn("slot", slot)
+        .withColumns(this_slot)
+        .withColumn("own", F.explode(F.lit([True, False])))
+        .withColumn("second", second + F.when(own, 0).otherwise(span))
+        .where(F.col("block") == block)
+        .withColumn("slot", slot)
+        .withColumns(summary)
+        .where(own)
+        .select(instants.columns)
+    )
 
 
 def _block(second: Column) -> Column:

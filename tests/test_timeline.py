@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from isotach.operators import timeline
-from tests.support import assert_same_rows
+from isotach.operators import timeline, wind
+from tests.support import assert_same_rows, at, observations, report
 
 CHANCE = random.Random(4)
 SECONDS = range(-150, 150)
@@ -65,8 +65,8 @@ def test_find_runs(series):
     assert_same_rows(found, expected)
 
 
-def test_trailing_summary(series):
-    span = timeline.BLOCK_SECONDS
+@pytest.mark.parametrize("span", [1, 3, 7, 1000])
+def test_trailing_summary(series, span):
     expected = [
         (key, second, len(window), sum(window), max(window))
         for key, points in SERIES.items()
@@ -75,3 +75,41 @@ def test_trailing_summary(series):
     ]
     instants = series.selectExpr("key", "second", "1L readings", "value total", "value peak")
     assert_same_rows(timeline.trailing_summary(instants, ["key"], span), expected)
+
+
+def shuffled_rows(rows) -> list[int]:
+    """Run a plan without joins, and count the rows that each of its shuffles wrote, in order."""
+    rows.collect()
+    step, counts = rows._jdf.queryExecution().executedPlan().executedPlan(), []
+    while step.nodeName().endswith("QueryStage") or step.children().nonEmpty():
+        if step.nodeName() == "Exchange":
+            counts.insert(0, step.metrics().apply("shuffleRecordsWritten").value())
+        step = step.plan() if step.nodeName().endswith("QueryStage") else step.children().head()
+    return counts
+
+
+def test_rolling_wind_shuffles_only_one_day_a_week_twice(spark):
+    hours = 4 * 7 * 24
+    rows = [report(date=at("2023-01-01", hours=hour), wind=5) for hour in range(hours)]
+    rolling = wind.rolling_wind(observations(spark, rows))
+    assert shuffled_rows(rolling) == [hours, hours + hours // 7]
+
+
+def test_rolling_wind_adds_up_a_crowded_instant_before_shuffling(spark):
+    rolling = wind.rolling_wind(observations(spark, [report(wind=5)] * 1000))
+    assert max(shuffled_rows(rolling)) <= spark.sparkContext.defaultParallelism
+    assert_same_rows(rolling.select("readings", "mean_wind"), [(1000, 5)])
+
+
+def test_rolling_wind_of_odd_rows_at_the_edge_of_a_block(spark):
+    edge = "1970-01-01"
+    speeds = [(-12, 8), (-12, 8), (0, 2), (3, None), (4, ""), (5, "7s"), (12, 4)]
+    rows = [report(lat=None, date=at(edge, hours=hour), wind=speed) for hour, speed in speeds]
+    rows += [report(lat="", date=at(edge), wind=1), report(lat=None, date=None, wind=9)]
+    expected = [
+        (None, at(edge, hours=-12), 2, 8, 8),
+        (None, at(edge), 3, 6, 8),
+        (None, at(edge, hours=12), 2, 3, 4),
+        ("", at(edge), 1, 1, 1),
+    ]
+    assert_same_rows(wind.rolling_wind(observations(spark, rows)).drop("lon"), expected)
