@@ -31,13 +31,18 @@ def join_on(
     keys: Sequence[str],
     how: str = "inner",
     right_rows: int | None = None,
+    never_null: bool = False,
 ) -> DataFrame:
     """An equi-join in which null equals null, as it does for coordinates.
 
     A narrow ``right`` is broadcast if ``right_rows``, a bound on its rows, is small. Otherwise
     Spark shuffles both sides afresh, even one already grouped by ``keys``. That is the shape
     adaptive execution needs to split a hot key over many tasks.
+
+    Keys that are ``never_null`` are compared plainly, so a side grouped by them stays where it is.
     """
+    if never_null:
+        return left.join(sized(right, right_rows), list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     other = sized(right.withColumnsRenamed(renamed), right_rows)

@@ -69,14 +69,34 @@ def keep_sessions(stream: DataFrame, output: str, every: str | None = None) -> S
 
 
 def _append_new_reports(store: Store, batch: DataFrame) -> None:
-    reports = batch.groupBy(*REPORT).agg(F.max("wind_speed").alias("wind_speed"))
+    """One shuffle of the batch serves both to merge its copies and to drop stored reports."""
     if "reports" in store:
-        reports = checkpoint(reports)
-        known = _same_days(reports, store, "reports", ["station"]).select(REPORT)
-        reports = join_on(reports, known, REPORT, "left_anti")
+        batch = checkpoint(batch)
+    reports = batch.groupBy(_report_key()).agg(F.max("wind_speed").alias("wind_speed"))
+    if "reports" in store:
+        known = _same_days(batch, store, "reports", ["station"]).select(_report_key())
+        # Spark may run an anti join before the grouping, and so shuffle every copy of a report.
+        marked = known.withColumn("stored", F.lit(True))
+        reports = join_on(reports, marked, known.columns, "left", never_null=True)
+        reports = reports.where(F.isnull("stored"))
+    derived = {
+        "day": F.col("observed_at").cast("date"),
+        "report_type": F.when(F.col("has_type"), F.col("type_text")),
+    }
+    reports = reports.withColumns(derived).select(*REPORT, "wind_speed")
     store.append("reports", reports, by_month(store.spark, "day", "station"))
 
 
+def _report_key() -> list[Column]:
+    """What tells reports apart, without nulls. Rows sorted by station first compress best."""
+    return [
+        F.col("station"),
+        F.col("observed_at"),
+        F.col("report_type").isNotNull().alias("has_type"),
+        F.coalesce("report_type", F.lit("")).alias("type_text"),
+    ]
+
+
 def _same_days(batch: DataFrame, store: Store, name: str, place: list[str]) -> DataFrame:
     """The stored rows of the batch's places and days, which are far fewer than its rows."""
     days = checkpoint(batch.select("day", *place).distinct())

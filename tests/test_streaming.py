@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -113,6 +114,44 @@ def test_distinct_reports_of_a_replayed_table(spark, sample_tables, output):
     assert Store(spark, output).notes["batch"] >= 1
 
 
+def pass_on_reports(spark, folder: Path, *loads: list[dict]):
+    for rows in loads:
+        observations(spark, rows).coalesce(1).write.parquet(str(folder / "loads"), "append")
+        stream = watch_table(spark, str(folder / "loads"), SCHEMAS["observations"])
+        live.keep_distinct_reports(stream, str(folder / "output")).awaitTermination()
+    return Store(spark, str(folder / "output")).read("reports")
+
+
+def test_a_grouped_batch_is_not_shuffled_again_to_meet_stored_reports(spark, tmp_path, monkeypatch):
+    plans, append = [], Store.append
+
+    def noting(store: Store, name: str, rows, part: str):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(store, name, rows, part)
+
+    monkeypatch.setattr(Store, "append", noting)
+    assert pass_on_reports(spark, tmp_path, [report()], [report()]).count() == 1
+    steps = re.findall("SortMergeJoin|Exchange|partial_max", plans[1])
+    assert steps[:3] == ["SortMergeJoin", "Exchange", "partial_max"]
+
+
+def test_reports_with_null_or_blank_fields_stay_as_first_seen(spark, tmp_path):
+    late = at("1969-12-31T23:59:59")
+    first = [report(date=late, type=None, wind=speed) for speed in (3, 5, None)]
+    first += [report(date=late, station="", type=""), report(station=None), report(date=None)]
+    second = [report(date=late, type=text, wind=9) for text in (None, "", "", " ")]
+    second += [report(date=late, station="", type=text, wind=7) for text in (None, "")]
+    expected = [
+        ("A", late, None, "5"),
+        ("A", late, "", "9"),
+        ("A", late, " ", "9"),
+        ("", late, "", None),
+        ("", late, None, "7"),
+    ]
+    passed = pass_on_reports(spark, tmp_path, first, [report(date="2023-02-30T00:00:00")], second)
+    assert_same_rows(passed, [(late.date(), *row) for row in expected])
+
+
 def test_replaying_a_table_again_doubles_nothing(spark, awkward_tables, output):
     expected = run_sql(awkward_tables, streams.STREAM_MONTHLY_MEANS_SQL)
     for _ in range(2):
